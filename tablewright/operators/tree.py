@@ -1,0 +1,216 @@
+"""A classification tree that splits by entropy gain, learned with one aggregate per level.
+
+The tree is used to select attributes, so it has to show every split and every node's class counts.
+MLlib's tree shows neither from Python, and it folds away splits whose two sides predict the same
+class, which changes the importances. Here Spark counts rows per node, feature, bin and class, and
+the splits are read from those counts, whose number does not depend on the table's.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.frames import small_frame
+from tablewright.functions.columns import all_finite, col
+from tablewright.functions.tickets import unit_ticket
+
+ROOT = 1
+MAX_CLASSES = 1000
+MAX_DEPTH = 8
+SAMPLES_PER_BIN = 16
+
+# A split that gains fewer bits per row than this separates nothing but rounding noise.
+MIN_GAIN = 1e-12
+
+
+def _bits(counts: np.ndarray) -> np.ndarray:
+    """Row count times entropy, in bits, of the class counts along the last axis."""
+    counts = np.asarray(counts, dtype=float)
+    shares = counts / counts.sum(axis=-1, keepdims=True)
+    return (counts * np.log2(1 / np.where(counts > 0, shares, 1))).sum(axis=-1)
+
+
+@dataclass(frozen=True)
+class Node:
+    """Node k sends rows whose ``feature`` is at most ``threshold`` to node 2k, the others to 2k + 1."""
+
+    class_counts: tuple[int, ...]
+    feature: str | None = None
+    threshold: float | None = None
+
+    @property
+    def n_rows(self) -> int:
+        return sum(self.class_counts)
+
+    @property
+    def bits(self) -> float:
+        return float(_bits(self.class_counts))
+
+    @property
+    def majority(self) -> int:
+        return int(np.argmax(self.class_counts))
+
+
+def _with_bins(rows: DataFrame, features: Sequence[str], in_sample: Column, max_bins: int) -> DataFrame:
+    """Add ``_bin0``, ``_bin1``, ...: quantile bins of each feature, with edges taken from a sample."""
+    sample = rows.where(in_sample).select(*map(col, features)).toArrow()
+    shares = np.arange(1, max_bins) / max_bins
+    edges = [np.unique(np.quantile(values.to_numpy(), shares, method="higher")) for values in sample.columns]
+    inputs = {f"_value{place}": col(name) for place, name in enumerate(features)}
+    return Bucketizer(
+        splitsArray=[[-np.inf, *inner.tolist(), np.inf] for inner in edges],
+        inputCols=list(inputs),
+        outputCols=[f"_bin{place}" for place in range(len(features))],
+    ).transform(rows.withColumns(inputs))
+
+
+def _bin_counts(binned: DataFrame, tree: DecisionTree, open_nodes: Sequence[int]) -> pd.DataFrame:
+    """Row count and value range per open node, feature, bin and class."""
+    entries = [f"{place}, _bin{place}, _value{place}" for place in range(len(tree.features))]
+    return (
+        binned.withColumn("_node", tree.leaf())
+        .where(F.col("_node").isin(list(open_nodes)))
+        .selectExpr("_node AS node", "_label AS label", f"stack({len(entries)}, {', '.join(entries)}) AS (feature, bin, x)")
+        .groupBy("node", "feature", "bin", "label")
+        .agg(F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"))
+        .toArrow()
+        .to_pandas()
+    )
+
+
+def _best_cut(cells: pd.DataFrame, classes: Sequence[str]) -> tuple[float, float, np.ndarray] | None:
+    """Bits left, threshold and lower side's class counts of the best cut between one feature's bins."""
+    bins, bin_of_cell = np.unique(cells["bin"], return_inverse=True)
+    if len(bins) < 2:
+        return None
+    counts = np.zeros((len(bins), len(classes)), dtype=np.int64)
+    counts[bin_of_cell, pd.Index(classes).get_indexer(cells["label"])] = cells["n"]
+    lower = counts.cumsum(axis=0)[:-1]
+    bits_left = _bits(lower) + _bits(counts.sum(axis=0) - lower)
+    best = int(np.argmin(bits_left))
+    below, above = cells["high"][bin_of_cell == best].max(), cells["low"][bin_of_cell == best + 1].min()
+    midway = below / 2 + above / 2
+    return float(bits_left[best]), float(midway if below <= midway < above else below), lower[best]
+
+
+@dataclass(frozen=True)
+class DecisionTree:
+    """A learned tree. ``classes`` are the labels as text, in code-point order; without training rows it has no nodes."""
+
+    features: Sequence[str]
+    classes: Sequence[str]
+    nodes: Mapping[int, Node]
+
+    @classmethod
+    def fit(
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        label: str,
+        *,
+        key: str,
+        max_depth: int = 3,
+        max_bins: int = 1024,
+        seed: int = 0,
+    ) -> DecisionTree:
+        """Learn from every row with a label and all features, trying up to ``max_bins`` thresholds per feature."""
+        if not 0 <= max_depth <= MAX_DEPTH or max_bins < 2:
+            raise ValueError(f"needs a depth from 0 to {MAX_DEPTH} and at least two bins")
+        # Adding zero turns -0.0 into 0.0, which binning would otherwise keep apart.
+        rows = df.where(all_finite(features) & col(label).isNotNull()).select(
+            col(key), col(label).cast("string").alias("_label"), *((col(name) + 0.0).alias(name) for name in features)
+        )
+        class_rows = dict(sorted(rows.groupBy("_label").count().limit(MAX_CLASSES + 1).collect()))
+        if len(class_rows) > MAX_CLASSES:
+            raise ValueError(f"{label!r} has over {MAX_CLASSES} values; it is not a class label")
+        if not class_rows:
+            return cls(features, (), {})
+
+        tree = cls(features, tuple(class_rows), {ROOT: Node(tuple(class_rows.values()))})
+        sample_share = SAMPLES_PER_BIN * max_bins / tree.nodes[ROOT].n_rows
+        binned = _with_bins(rows, features, unit_ticket(rows, key, f"bins-{seed}") <= sample_share, max_bins)
+        for depth in range(max_depth):
+            open_nodes = [number for number, node in tree.nodes.items() if number >= 2**depth and node.bits > 0]
+            if not open_nodes:
+                break
+            for number, cells in _bin_counts(binned, tree, open_nodes).groupby("node"):
+                tree = tree._split(int(number), cells)
+        return tree
+
+    def _split(self, number: int, cells: pd.DataFrame) -> DecisionTree:
+        """The tree with one leaf split at its best cut, if any cut gains. A tie goes to the earlier feature."""
+        node = self.nodes[number]
+        cuts = {place: cut for place, part in cells.groupby("feature") if (cut := _best_cut(part, self.classes))}
+        if not cuts:
+            return self
+        place = min(cuts, key=lambda candidate: cuts[candidate][0])
+        bits_left, threshold, lower = cuts[place]
+        if node.bits - bits_left <= MIN_GAIN * node.n_rows:
+            return self
+        grown = {
+            number: Node(node.class_counts, self.features[place], threshold),
+            2 * number: Node(tuple(lower.tolist())),
+            2 * number + 1: Node(tuple((node.class_counts - lower).tolist())),
+        }
+        return DecisionTree(self.features, self.classes, {**self.nodes, **grown})
+
+    def leaf(self, number: int = ROOT) -> Column:
+        """The number of the leaf that a complete row reaches."""
+        node = self.nodes.get(number)
+        if node is None or node.feature is None:
+            return F.lit(number)
+        return F.when(col(node.feature) <= node.threshold, self.leaf(2 * number)).otherwise(self.leaf(2 * number + 1))
+
+    def classify(self, df: DataFrame) -> DataFrame:
+        """The rows with all features, plus their leaf's majority as ``predicted`` and its share as ``confidence``."""
+        nodes = [self.nodes.get(number) for number in range(max(self.nodes, default=ROOT) + 1)]
+        predicted = F.lit([node and self.classes[node.majority] for node in nodes]).cast("array<string>")
+        confidence = F.lit([node and max(node.class_counts) / node.n_rows for node in nodes]).cast("array<double>")
+        leaf = self.leaf()
+        complete = df.where(all_finite(self.features) & F.lit(bool(self.nodes)))
+        return complete.withColumns({"predicted": F.get(predicted, leaf), "confidence": F.get(confidence, leaf)})
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the entropy that the splits remove; all 0 without a split."""
+        gains = dict.fromkeys(self.features, 0.0)
+        for number, node in self.nodes.items():
+            if node.feature:
+                gains[node.feature] += node.bits - self.nodes[2 * number].bits - self.nodes[2 * number + 1].bits
+        total = sum(gains.values()) or 1.0
+        return {feature: gain / total for feature, gain in gains.items()}
+
+    def profile(self, spark: SparkSession) -> DataFrame:
+        """The tree as a table with one row per node."""
+        return small_frame(
+            spark,
+            [
+                (number, n.feature, n.threshold, n.n_rows, n.class_counts, n.bits / n.n_rows, self.classes[n.majority])
+                for number, n in sorted(self.nodes.items())
+            ],
+            "node_id int, feature string, threshold double, n_rows long, "
+            "class_counts array<long>, entropy double, majority string",
+        )
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The profile together with the feature and class names, for storing."""
+        names = {"features": self.features, "classes": self.classes}
+        return self.profile(spark).withColumns({name: F.lit(list(v)).cast("array<string>") for name, v in names.items()})
+
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> DecisionTree:
+        """Read back what ``to_frame`` gave."""
+        rows = stored.collect()
+        nodes = {row.node_id: Node(tuple(row.class_counts), row.feature, row.threshold) for row in rows}
+        return cls(tuple(rows[0].features), tuple(rows[0].classes), nodes) if rows else cls((), (), {})
+
+
+def accuracy(classified: DataFrame, label: str, predicted: str = "predicted") -> float | None:
+    """The share of labelled rows that are predicted correctly; None without any."""
+    return classified.agg(F.avg((col(label).cast("string") == col(predicted)).cast("double"))).first()[0]
