@@ -155,14 +155,16 @@ class Clustering:
         """
         if min(k, restarts, max_passes) < 1:
             raise ValueError("k, restarts and max_passes must be at least 1")
-        rows = df.where(all_finite(features)).select(col(key), *(col(f).cast("double").alias(f) for f in features))
-        scaler = Scaler.fit(rows, features)
+        axes = [col(name).cast("double").alias(f"x{place}") for place, name in enumerate(features)]
+        rows = df.where(all_finite(features)).select(col(key).alias("key"), *axes)
+        points = rows.drop("key")
+        scaler = Scaler.fit(points, points.columns)
         if not any(column.n_values for column in scaler.stats.values()):
             nothing = np.empty((0, len(features)))
             return cls(features, nothing, nothing, np.empty(0, dtype=np.int64))
 
-        summary, weights = _coreset(rows, scaler, key, CORESET_ROWS_PER_CLUSTER * k, seed)
-        random, points = np.random.default_rng(seed), rows.drop(key)
+        summary, weights = _coreset(rows, scaler, "key", CORESET_ROWS_PER_CLUSTER * k, seed)
+        random = np.random.default_rng(seed)
         starts = [_seed_centres(summary, weights, k, random) for _ in range(restarts)]
         if len(starts[0]) == k:
             anchors = min((_settle(summary, weights, start) for start in starts), key=lambda run: run[0])[1]

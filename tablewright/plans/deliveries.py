@@ -13,7 +13,7 @@ from tablewright.operators.upsert import latest_rows, upsert
 from tablewright.plans.job import tagged_union
 from tablewright.schema import ROW_ID
 from tablewright.scratch import materialize
-from tablewright.sources.csv_lines import check_lines, infer_types, sort_out
+from tablewright.sources.csv_lines import PLAIN_SPELLINGS, check_lines, infer_types, sort_out, without_good_bytes
 from tablewright.sources.datasets import CSV_LINES, DELIVERED, PORT_MEASURES, PORT_TRAFFIC, UNIVERSITIES
 from tablewright.sources.readers import read_table
 from tablewright.sources.warehouse import Warehouse
@@ -23,15 +23,14 @@ CURRENT_PORTS = "ports_current"
 
 
 def _checked_delivery(lines: DataFrame, dataset: str) -> DataFrame:
-    """One dataset's lines, parsed once for both the good and the bad ones to be taken from."""
     own_lines = lines.where(F.col("dataset") == dataset).drop("dataset")
-    return materialize(check_lines(own_lines, DELIVERED[dataset].fields))
+    return check_lines(own_lines, DELIVERED[dataset].fields, spellings=PLAIN_SPELLINGS)
 
 
 def scan_delivery(lines: DataFrame, dataset: str, warehouse: Warehouse) -> DataFrame:
     """A dataset's good lines as typed rows. The bad ones go to ``<dataset>_bad_lines``, each with its reason."""
     schema = DELIVERED[dataset]
-    rows, bad_lines = sort_out(_checked_delivery(lines, dataset), schema.fields)
+    rows, bad_lines = sort_out(materialize(without_good_bytes(_checked_delivery(lines, dataset))), schema.fields)
     warehouse.replace(f"{dataset}_bad_lines", bad_lines)
     return rows.select(schema.names)
 
@@ -42,7 +41,7 @@ def reload_ports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Lines that cannot be read, or that break the key or a declared size, go to ``ports_rejected``.
     The table changes last and in one step, so a load that stopped anywhere can simply run again.
     """
-    checked = _checked_delivery(lines, "ports")
+    checked = materialize(_checked_delivery(lines, "ports"))
     unreadable = F.col(REASON).isNotNull()
     accepted, refused = screen(checked.where(~unreadable).drop(REASON), PORT_TRAFFIC)
     rejected = checked.where(unreadable).unionByName(refused).drop(*PORT_TRAFFIC.names)
@@ -79,10 +78,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line that cannot be read, with the reason, to send back to whoever delivered it."""
     lines = read_table(spark, data_dir, CSV_LINES)
-    checked = {
-        dataset: check_lines(lines.where(F.col("dataset") == dataset), schema.fields).select("file_name", "line_id", REASON)
-        for dataset, schema in DELIVERED.items()
-    }
+    checked = {name: _checked_delivery(lines, name).select("file_name", "line_id", REASON) for name in DELIVERED}
     return tagged_union(checked, "dataset").dropna(subset=REASON)
 
 

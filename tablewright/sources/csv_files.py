@@ -57,11 +57,13 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _layouts(lines: DataFrame, encoding: str) -> list[_Layout]:
     first_lines = lines.where("_split = 0").groupBy("file_name").agg(F.min_by("line_bytes", "_place").alias("line_bytes"))
     files = materialize(split_lines(first_lines, encoding))
-    headers = files.select("_text", F.transform("_fields", field_value)).distinct().limit(MAX_HEADERS + 1).collect()
+    distinct = files.groupBy("_text", "_fields").agg(F.min("file_name").alias("first_file"))
+    headers = distinct.orderBy("first_file").limit(MAX_HEADERS + 1)
+    headers = headers.select("_text", F.transform("_fields", field_value)).collect()
     if not 0 < len(headers) <= MAX_HEADERS:
         raise ValueError(f"the files must start with a header, and have at most {MAX_HEADERS} different ones")
     layouts = []
-    for header, titles in sorted(headers, key=lambda row: row[0]):
+    for header, titles in headers:
         # The list of files is no larger than the one Spark already holds to plan the scan.
         own_files = F.broadcast(files.where(F.col("_text") == header).select("file_name"))
         own_lines = lines if len(headers) == 1 else lines.join(own_files, "file_name", "left_semi")

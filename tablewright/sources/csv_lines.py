@@ -30,6 +30,9 @@ REPLACEMENT_CHARACTER = r"\x{FFFD}"
 
 NUMBER_SPELLINGS = {"bigint": csv_text.INTEGER, "double": csv_text.FLOATING_POINT}
 
+# For sources that report plain decimals, in which an exponent or "inf" marks a damaged line.
+PLAIN_SPELLINGS = {"bigint": csv_text.INTEGER, "double": csv_text.SHORT_DECIMAL}
+
 _DECODER_SETTINGS = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
 _decoder_settings_lock = Lock()
 

@@ -6,23 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.functions import csv_text
 from tablewright.operators.constraints import Screened
-from tablewright.sources.csv_lines import check_lines, sort_out, without_good_bytes
+from tablewright.sources.csv_lines import PLAIN_SPELLINGS, check_lines, sort_out, without_good_bytes
 from tablewright.sources.datasets import CSV_LINES, SPRING_TESTS
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming.runner import keep_appended, read_appended, stream_table
 
 LINES_TABLE = "spring_test_lines"
 
-# Laboratories report plain decimals; an exponent or "inf" in a measure is a damaged line.
-SPELLINGS = {"bigint": csv_text.INTEGER, "double": csv_text.SHORT_DECIMAL}
-
 
 def keep_spring_tests(lines: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
     """Append each arriving spring line exactly once. Good and bad lines share one commit, so neither can be lost alone."""
     springs = lines.where(F.col("dataset") == "springs").select("line_id", "file_name", "line_bytes")
-    checked = without_good_bytes(check_lines(springs, SPRING_TESTS.fields, spellings=SPELLINGS))
+    checked = without_good_bytes(check_lines(springs, SPRING_TESTS.fields, spellings=PLAIN_SPELLINGS))
     return keep_appended(checked, warehouse, LINES_TABLE, every=every)
 
 
