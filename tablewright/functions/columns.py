@@ -71,11 +71,16 @@ def row_total(names: Iterable[str]) -> Column:
     return F.expr(" + ".join(map(quote, names)))
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` for a ``select``, in a form that the optimizer does not copy into later filters and joins."""
+    return F.explode(F.array(value))
+
+
 def double_sql(value: float) -> str:
     """A finite number as a SQL double literal, without loss."""
     return f"({float(value)!r}D)"
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
+def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

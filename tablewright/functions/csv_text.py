@@ -35,7 +35,7 @@ def raw_fields(line: Column) -> Column:
 
 def covers_line(fields: Column, line: Column) -> Column:
     """Whether ``raw_fields`` reached the end of the line, so that every quote is closed."""
-    return F.array_join(fields, ",") == line
+    return ~line.contains('"') | (F.array_join(fields, ",") == line)
 
 
 def field_value(raw: Column) -> Column:

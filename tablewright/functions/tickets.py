@@ -18,6 +18,6 @@ def ticket(df: DataFrame, key: str, seed: int | str) -> Column:
     return F.xxhash64(F.lit(str(seed)), col(key).cast("long"))
 
 
-def unit_ticket(df: DataFrame, key: str, seed: int | str) -> Column:
-    """The ticket as a number between 0 and 1, in the same order."""
-    return ticket(df, key, seed) / float(2**64) + 0.5
+def unit_interval(tickets: Column) -> Column:
+    """Tickets as numbers between 0 and 1, in the same order."""
+    return tickets / float(2**64) + 0.5

@@ -24,7 +24,7 @@ from tablewright.functions.distributions import chi_square_p_value
 from tablewright.operators.discretize.equal_depth import DEFAULT_SIZE
 from tablewright.operators.ranking import with_rank
 from tablewright.scratch import materialize
-from tablewright.session import ship_with_tasks, shuffle_partitions
+from tablewright.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
@@ -131,7 +131,7 @@ def _sweep(intervals: DataFrame, n_intervals: int, block_size: int, significance
     def sweep(block: pa.Table) -> pa.Table:
         return _sweep_block(block, significance, sweeps)
 
-    n_tasks = min(n_intervals // block_size + 1, shuffle_partitions(intervals.sparkSession))
+    n_tasks = task_count(intervals.sparkSession, math.ceil(n_intervals / block_size))
     return blocks.repartition(n_tasks, "block").groupBy("block").applyInArrow(sweep, blocks.schema.simpleString())
 
 

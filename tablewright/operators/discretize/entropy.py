@@ -12,18 +12,19 @@ cluster, all those of one depth together. Once a segment is short enough, one ta
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.functions.numbers import weight_entropy, x_log_x
-from tablewright.operators.discretize.runs import sorted_runs, value_counts
+from tablewright.functions.numbers import int_div, weight_entropy, x_log_x
+from tablewright.operators.discretize.runs import Tally, sorted_runs, tally_values
 from tablewright.scratch import materialize
-from tablewright.session import broadcast_limit, ship_with_tasks, shuffle_partitions
+from tablewright.session import broadcast_limit, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
@@ -87,18 +88,18 @@ def _priced_ranks(runs: DataFrame, segment_blocks: DataFrame) -> DataFrame:
 class _Splitter:
     """The sorted runs of one column, and the steps that find cuts in segments of them."""
 
-    def __init__(self, counts: DataFrame, n_rows: int, n_distinct: int, task_ranks: int):
+    def __init__(self, tally: Tally, sums: Mapping[str, Column], task_ranks: int):
+        spark = tally.counts.sparkSession
         self.block_size = max(task_ranks // BLOCKS_PER_TASK, 1)
-        value, repeats = F.col("value").cast("double"), F.col("repeats")
-        sums = {"sum_before": value * repeats, "logs_before": x_log_x(value) * repeats}
-        runs = sorted_runs(counts, self.block_size, sums, n_distinct).withColumn("value_log", x_log_x(value))
-        self.runs = materialize(runs) if n_rows > task_ranks else runs
+        runs = sorted_runs(tally, self.block_size, sums).withColumn("value_log", x_log_x(F.col("value")))
+        self.runs = materialize(runs) if tally.n_rows > task_ranks else runs
+        self.n_tasks = task_count(spark, 2 * tally.n_rows // task_ranks + 1)
         # Long segments overlap only at their ends, so they touch no block more than twice.
-        segment_bytes = 2 * (n_rows // self.block_size + 1) * _SEGMENT_ROW_BYTES
-        self.broadcasts = segment_bytes <= broadcast_limit(counts.sparkSession)
+        self.broadcasts = 2 * (tally.n_rows // self.block_size + 1) * _SEGMENT_ROW_BYTES <= broadcast_limit(spark)
 
     def _blocks_of(self, segments: DataFrame) -> DataFrame:
-        return segments.selectExpr("*", f"explode(sequence(low DIV {self.block_size}, high DIV {self.block_size})) AS block")
+        first, last = (int_div(F.col(end), self.block_size) for end in ("low", "high"))
+        return segments.withColumn("block", F.explode(F.sequence(first, last)))
 
     def _priced(self, segment_blocks: DataFrame) -> DataFrame:
         return _priced_ranks(self.runs, F.broadcast(segment_blocks) if self.broadcasts else segment_blocks)
@@ -134,7 +135,7 @@ class _Splitter:
             self.runs.join(self._blocks_of(segments.where("high - low >= 2")), "block")
             .select("low", "depths_left", "first_rank", "value", n_ranks)
             .where("n_ranks > 0")
-            .repartition(shuffle_partitions(segments.sparkSession), "low")
+            .repartition(self.n_tasks, "low")
             .groupBy("low")
             .applyInArrow(split, f"cut_rank long, cut_value {self.runs.schema['value'].dataType.simpleString()}")
         )
@@ -161,19 +162,18 @@ def entropy_cuts(
     ``max_depth`` the number of cuts grows with the table. ``task_ranks`` is the longest segment
     that one task takes; it does not affect the result.
     """
-    counts = value_counts(df, column)
+    tally = tally_values(df, column)
+    if not tally.n_rows:
+        return tally.counts.selectExpr("repeats AS cut_rank", "value AS cut_value")
     value, repeats = F.col("value").cast("double"), F.col("repeats")
-    n_distinct, n_rows, least, total, logs = counts.agg(
-        F.count("*"), F.sum(repeats), F.min(value), F.sum(value * repeats), F.sum(x_log_x(value) * repeats)
-    ).first()
-    if not n_distinct:
-        return counts.select(repeats.alias("cut_rank"), F.col("value").alias("cut_value"))
+    sums = {"sum_before": value * repeats, "logs_before": x_log_x(value) * repeats}
+    least, total, logs = tally.counts.agg(F.min(value), *map(F.sum, sums.values())).first()
     if least < 0:
         raise ValueError(f"entropy takes the values as weights, so {column!r} must not be negative")
 
-    splitter = _Splitter(counts, n_rows, n_distinct, task_ranks)
+    splitter = _Splitter(tally, sums, task_ranks)
     is_long = F.expr(f"high - low >= {task_ranks}")
-    segments = small_frame(df.sparkSession, [(0, n_rows - 1, 0.0, 0.0, total, logs)], _SEGMENT)
+    segments = small_frame(df.sparkSession, [(0, tally.n_rows - 1, 0.0, 0.0, total, logs)], _SEGMENT)
     depths_left = math.inf if max_depth is None else float(max_depth)
     found, short = [], []
     while True:
@@ -183,4 +183,5 @@ def entropy_cuts(
         cuts = materialize(splitter.best_cuts(segments.where(is_long)))
         found.append(cuts.select("cut_rank", "cut_value"))
         segments, depths_left = _halves(cuts, threshold), depths_left - 1
-    return reduce(DataFrame.unionByName, found, splitter.remaining_cuts(reduce(DataFrame.unionByName, short), threshold))
+    found.append(splitter.remaining_cuts(reduce(DataFrame.unionByName, short), threshold))
+    return reduce(DataFrame.unionByName, found)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.discretize.runs import sorted_runs, value_counts
+from tablewright.operators.discretize.runs import sorted_runs, tally_values
 
 DEFAULT_SIZE = 30
 INTERVALS_PER_BLOCK = 2**14
@@ -19,7 +19,7 @@ def equal_depth_intervals(df: DataFrame, column: str, size: int = DEFAULT_SIZE)
     """
     if size < 1:
         raise ValueError(f"an interval holds at least one row, not {size}")
-    runs = sorted_runs(value_counts(df, column), size * INTERVALS_PER_BLOCK)
+    runs = sorted_runs(tally_values(df, column), size * INTERVALS_PER_BLOCK)
     start = f"interval_no * {size}"
     return (
         runs.selectExpr("*", f"explode(sequence(first_rank DIV {size}, last_rank DIV {size})) AS interval_no")

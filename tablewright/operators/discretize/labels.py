@@ -36,9 +36,10 @@ def _label_by_merge(rows: DataFrame, cuts: DataFrame) -> DataFrame:
         .selectExpr(bounds)
         .unionByName(values.select("interval_no", "_is_cut"), allowMissingColumns=True)
         .groupBy("interval_no")
-        .agg(F.max("low_cut").alias("low_cut"), F.max("high_cut").alias("high_cut"), F.count("_is_cut").alias(GROUP_ROWS))
+        .agg(*(F.max(bound).alias(bound) for bound in LABELS[1:]), F.count("_is_cut").alias(GROUP_ROWS))
     )
-    labelled = attach(values.select("_value", "interval_no", F.col(GROUP_ROWS).alias("_rows")), intervals, ["interval_no"])
+    numbered = values.select("_value", "interval_no", F.col(GROUP_ROWS).alias("_rows"))
+    labelled = attach(numbered, intervals, ["interval_no"])
     return attach(rows, labelled.withColumnRenamed("_rows", GROUP_ROWS), ["_value"])
 
 

@@ -41,7 +41,8 @@ def _split(ranges: DataFrame) -> DataFrame:
     by_count = {count: marks for counts, marks in STEPS_BY_LEADING_CHARACTERS.items() for count in counts}
     rules = literal_array([by_count[count] for count in sorted(by_count)], "array<long>")
     step = div_half_even(high - low, F.element_at(steps, -1))
-    edges = F.array_append(F.transform(F.slice(steps, 1, F.size(steps) - 1), lambda n: F.least(low + n * step, high)), high)
+    starts = F.transform(F.slice(steps, 1, F.size(steps) - 1), lambda n_steps: F.least(low + n_steps * step, high))
+    edges = F.array_append(starts, high)
     return (
         ranges.withColumn("_steps", F.element_at(rules, leading_character_count(low, high)))
         .withColumn("_edges", edges)
@@ -65,5 +66,6 @@ def natural_edges(df: DataFrame, columns: Sequence[str], *, by: Sequence[str] =
     return (
         parts.groupBy(*cols(by), "column_no")
         .agg(edges.alias("edges"))
-        .select(*cols(by), name_at(columns, "column_no").alias("column_name"), F.posexplode("edges").alias("edge_no", "edge"))
+        .withColumn("column_name", name_at(columns, "column_no"))
+        .select(*cols(by), "column_name", F.posexplode("edges").alias("edge_no", "edge"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +11,38 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import present
 from tablewright.operators.ranking import with_running_totals
 from tablewright.scratch import materialize
-from tablewright.session import shuffle_partitions
+from tablewright.session import task_count
 
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """Each present ``value`` and its ``repeats``. This is the only pass over ``df``."""
+class Tally(NamedTuple):
+    """Each present ``value`` of a column with its ``repeats``, and how many there are of both."""
+
+    counts: DataFrame
+    n_distinct: int
+    n_rows: int
+
+
+def tally_values(df: DataFrame, column: str) -> Tally:
+    """Count a column's values. This is the only pass over ``df``."""
     values = df.select(present(df, column).alias("value")).dropna()
-    return materialize(values.groupBy("value").agg(F.count("*").alias("repeats")))
+    counts = materialize(values.groupBy("value").agg(F.count("*").alias("repeats")))
+    return Tally(counts, *counts.selectExpr("count(*)", "coalesce(sum(repeats), 0)").first())
 
 
-def sorted_runs(
-    counts: DataFrame, block_size: int, sums: Mapping[str, Column] | None = None, n_distinct: int | None = None
-) -> DataFrame:
-    """Lay ``value_counts`` out along the ranks, cut at every multiple of ``block_size``.
+def sorted_runs(tally: Tally, block_size: int, sums: Mapping[str, Column] | None = None) -> DataFrame:
+    """Lay a tally out along the ranks, cut at every multiple of ``block_size``.
 
     A row says that ranks ``first_rank`` to ``last_rank``, all in one ``block``, hold ``value``, whose
     whole run begins at ``run_start``. Each of ``sums`` becomes its total over the smaller values.
     Blocks are spread over the tasks, so even a value that fills a third of the table is shared work.
     """
-    runs = with_running_totals(counts, ["value"], {"run_start": F.col("repeats"), **(sums or {})}, n_rows=n_distinct)
+    weights = {"run_start": F.col("repeats"), **(sums or {})}
+    runs = with_running_totals(tally.counts, ["value"], weights, n_rows=tally.n_distinct)
     blocks = f"explode(sequence(run_start DIV {block_size}, (run_start + repeats - 1) DIV {block_size})) AS block"
     return (
         runs.selectExpr("*", blocks)
         .withColumn("first_rank", F.expr(f"greatest(run_start, block * {block_size})"))
         .withColumn("last_rank", F.expr(f"least(run_start + repeats, (block + 1) * {block_size}) - 1"))
         .drop("repeats")
-        .repartition(shuffle_partitions(counts.sparkSession), "block")
+        .repartition(task_count(runs.sparkSession, tally.n_rows // block_size + 1), "block")
     )

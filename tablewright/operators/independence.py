@@ -18,7 +18,7 @@ from tablewright.functions.columns import col, cols, present, quote
 from tablewright.functions.distributions import chi_square_p_value
 from tablewright.operators.joins import GROUP_ROWS, attach, with_group_stats
 from tablewright.scratch import materialize
-from tablewright.session import shuffle_partitions
+from tablewright.session import task_count
 
 # A sum of squared deviations below this share of its rows is rounding noise.
 NOISE = 1e-14
@@ -111,7 +111,8 @@ class Contingency:
         """Each row category's ``n_rows`` and ``contribution`` to the statistic, beside the whole test."""
         row_sums = materialize(self.row_sums(cells))
         test = self.test(row_sums)
-        contribution = _above_noise(F.col("_squares") / F.col("n_rows") * test.n_rows - F.col("n_rows"), F.col("n_rows"))
+        row_total = F.col("n_rows")
+        contribution = _above_noise(F.col("_squares") / row_total * test.n_rows - row_total, row_total)
         return row_sums.select(col(self.row), "n_rows", contribution.alias("contribution")).withColumns(test.columns())
 
     def table(self, cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -134,7 +135,7 @@ class Contingency:
         wanted = cells.groupBy(row).agg(F.sum("observed").alias("_row_total"))
         wanted = wanted.withColumn("_strip", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_strips - 1))))
         if height * width > tile_side**2:
-            wanted = wanted.repartition(shuffle_partitions(cells.sparkSession), row, "_strip")
+            wanted = wanted.repartition(task_count(cells.sparkSession, height * width // tile_side**2), row, "_strip")
         grid = attach(wanted, strips, ["_strip"], "inner").select(row, "_row_total", F.inline("_columns"))
         return grid.join(cells, [self.row, self.column], "left").select(
             row,

@@ -86,7 +86,9 @@ def take_rows(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     columns = cols([*requests.columns, *(name for name in table.columns if name != key)])
     if fits_broadcast(requests):
         return table.join(F.broadcast(requests), key).select(columns)
-    return attach(requests, table.join(_request_counts(requests, key), key), [key], "inner").select(columns)
+    # Keys that match nothing stay listed, so that a hot one is recognised and never shuffled.
+    wanted = _request_counts(requests, key).join(table.withColumn("_found", F.lit(True)), key, "left")
+    return attach(requests, wanted, [key], "inner").where("_found").select(columns)
 
 
 def unmatched_requests(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:

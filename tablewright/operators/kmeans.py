@@ -1,9 +1,9 @@
 """k-means clustering in a few passes over the table.
 
-On heavy-tailed data a single k-means run often ends far from the best of several, and every MLlib
-run costs some twenty-five passes and cannot start from given centres. So the restarts are tried on
-a small weighted summary of the table, a lightweight coreset (Bachem, Lucic and Krause, 2018), and
-Lloyd's iterations over all rows then continue from the best start until almost no row moves.
+On heavy-tailed data a single k-means run often ends far from the best of several, and an MLlib run
+costs a pass per iteration and cannot start from given centres. So the restarts are tried on a small
+weighted summary of the table, a lightweight coreset (Bachem, Lucic and Krause, 2018), and Lloyd's
+iterations over all rows then continue from the best start until almost no row would move.
 """
 
 from __future__ import annotations
@@ -19,24 +19,27 @@ from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
 from tablewright.functions.columns import all_finite, col, double_sql, literal_array, quote
-from tablewright.functions.tickets import unit_ticket
-from tablewright.operators.scale import Scaler
+from tablewright.functions.tickets import ticket, unit_interval
+from tablewright.operators.scale import ColumnStats, Scaler
 from tablewright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 CORESET_ROWS_PER_CLUSTER = 400
-SEEDING_TRIALS = 4
 CORESET_ITERATIONS = 100
 CORESET_TOLERANCE = 1e-4
+SEEDING_TRIALS = 4
+
+# A uniform sample of this size measures a share of 2% to within 0.15 points.
+PROBE_ROWS = 10_000
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A centres-by-points matrix. ``points`` has a row per feature; equal points get equal results in any batch."""
-    distances = np.zeros((len(centres), points.shape[1]))
+    distances, difference = np.zeros((len(centres), points.shape[1])), np.empty(points.shape[1])
     for distance, centre in zip(distances, centres):
         for values, coordinate in zip(points, centre):
-            distance += np.square(values - coordinate)
+            distance += np.square(np.subtract(values, coordinate, out=difference), out=difference)
     return distances
 
 
@@ -63,72 +66,85 @@ def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.ra
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
     """Weighted Lloyd's iterations on the coreset; returns the cost and the centres."""
-    cost = np.inf
+    cost, weighted = np.inf, points * weights
     for _ in range(CORESET_ITERATIONS):
         distances = _squared_distances(points, centres)
         clusters = distances.argmin(axis=0)
         mass = np.bincount(clusters, weights, len(centres))[:, None]
-        centres = np.divide(_sums(points * weights, clusters, len(centres)), mass, out=centres.copy(), where=mass > 0)
+        centres = np.divide(_sums(weighted, clusters, len(centres)), mass, out=centres.copy(), where=mass > 0)
         previous, cost = cost, (distances.min(axis=0) * weights).sum()
         if cost >= previous * (1 - CORESET_TOLERANCE):
             break
     return cost, centres
 
 
-def _squared_distance_to(features: Sequence[str], centre: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"pow({quote(name)} - {double_sql(x)}, 2)" for name, x in zip(features, centre)))
+def _squared_distance_to(centre: Sequence[float]) -> Column:
+    return F.expr(" + ".join(f"pow(x{place} - {double_sql(x)}, 2)" for place, x in enumerate(centre)))
 
 
-def _coreset(rows: DataFrame, scaler: Scaler, key: str, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` weighted points, half drawn evenly and half by squared distance from the mean."""
-    features, stats = list(scaler.stats), list(scaler.stats.values())
-    variance = sum(column.std**2 for column in stats) or 1.0
-    remoteness = _squared_distance_to(features, [column.mean for column in stats]) / variance
-    chance = F.least((remoteness + 1) * (size / 2 / stats[0].n_rows), F.lit(1.0))
-    drawn = rows.where(unit_ticket(rows, key, f"coreset-{seed}") <= chance)
-    table = drawn.select(col(key), (1 / chance).alias("_weight"), *map(col, features)).toArrow().sort_by(key)
-    return np.array([table[name].to_numpy() for name in features]), table["_weight"].to_numpy()
+class _Samples(NamedTuple):
+    coreset: np.ndarray
+    weights: np.ndarray
+    probe: np.ndarray
 
 
-class _Pass(NamedTuple):
-    sizes: np.ndarray
-    sums: np.ndarray
-    n_moved: int
+def _draw_samples(rows: DataFrame, stats: Sequence[ColumnStats], size: int, seed: int) -> _Samples:
+    """A coreset of about ``size`` points, half drawn evenly and half by remoteness, and a separate uniform probe."""
+    n_rows, variance = stats[0].n_rows, sum(axis.std**2 for axis in stats) or 1.0
+    remoteness = _squared_distance_to([axis.mean for axis in stats]) / variance
+    chance = F.least((remoteness + 1) * (size / 2 / n_rows), F.lit(1.0))
+    marks = {
+        "weight": 1 / chance,
+        "in_coreset": unit_interval(ticket(rows, "key", f"coreset-{seed}")) <= chance,
+        "in_probe": unit_interval(ticket(rows, "key", f"probe-{seed}")) <= PROBE_ROWS / n_rows,
+    }
+    drawn = rows.withColumns(marks).where("in_coreset OR in_probe").toArrow().sort_by("key")
+    weights, in_coreset, in_probe = (drawn[name].to_numpy() for name in marks)
+    points = np.array([drawn[f"x{place}"].to_numpy() for place in range(len(stats))])
+    return _Samples(points.compress(in_coreset, axis=1), weights[in_coreset], points.compress(in_probe, axis=1))
 
 
-def _lloyd_pass(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) -> _Pass:
-    """Assign every row; sum each cluster and count the rows that had another under the ``earlier`` centres."""
-    k = len(centres)
-    names = ["cluster", "size", "moved", *(f"sum{place}" for place in range(centres.shape[1]))]
+def _cluster_totals(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of Lloyd's iterations over all rows: the size and coordinate sums of each centre's cluster."""
+    k, width = centres.shape
+    names = ["cluster", "size", *(f"sum{place}" for place in range(width))]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((k, len(names) - 1))
+        sizes, sums = np.zeros(k), np.zeros((k, width))
         for batch in batches:
             values = np.array([column.to_numpy() for column in batch.columns])
             clusters = _nearest(values, centres)
-            moved = clusters != (clusters if earlier is None else _nearest(values, earlier))
-            totals += _sums(np.vstack([np.ones(len(clusters)), moved, values]), clusters, k)
-        yield pa.record_batch([np.arange(k, dtype=float), *totals.T], names)
+            sizes += np.bincount(clusters, minlength=k)
+            sums += _sums(values, clusters, k)
+        yield pa.record_batch([np.arange(k, dtype=float), sizes, *sums.T], names)
 
     partials = points.mapInArrow(summarize, ", ".join(f"{name} double" for name in names))
     totals = np.array(sorted(partials.groupBy("cluster").sum(*names[1:]).collect()))
-    return _Pass(totals[:, 1].astype(np.int64), totals[:, 3:], int(totals[:, 2].sum()))
+    return totals[:, 1].astype(np.int64), totals[:, 2:]
 
 
 def _with_far_points(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
     """Make up a shortfall of centres with the rows farthest from them, for as long as distinct ones remain."""
     while len(centres) < k:
-        gap = F.array_min(F.array(*(_squared_distance_to(points.columns, centre) for centre in centres)))
-        farthest = points.where(gap > 0).orderBy(gap.desc(), *map(col, points.columns)).first()
+        gap = F.array_min(F.array(*map(_squared_distance_to, centres)))
+        farthest = points.where(gap > 0).orderBy(gap.desc(), *points.columns).first()
         if farthest is None:
             break
         centres = np.vstack([centres, farthest])
     return centres
 
 
+def _best_start(points: DataFrame, samples: _Samples, k: int, restarts: int, seed: int) -> np.ndarray:
+    random = np.random.default_rng(seed)
+    starts = [_seed_centres(samples.coreset, samples.weights, k, random) for _ in range(restarts)]
+    if len(starts[0]) < k:
+        return _with_far_points(points, starts[0], k)
+    return min((_settle(samples.coreset, samples.weights, start) for start in starts), key=lambda run: run[0])[1]
+
+
 @dataclass(frozen=True, eq=False)
 class Clustering:
-    """Fitted clusters. A row belongs to its nearest ``anchor``; ``centres`` and ``sizes`` are exact for those rows."""
+    """Fitted clusters. A row belongs to its nearest anchor; ``centres`` and ``sizes`` are exact for those rows."""
 
     features: Sequence[str]
     anchors: np.ndarray
@@ -150,40 +166,33 @@ class Clustering:
     ) -> Clustering:
         """Divide the complete rows into ``k`` clusters; fewer only if there are fewer distinct points.
 
-        Stops once at most ``tolerance`` of the rows lie nearer to another cluster's centre than to
-        their own, or after ``max_passes``. ``key`` is a unique integer column.
+        Stops once, in a uniform sample, at most ``tolerance`` of the rows lie nearer to another
+        cluster's centre than to their own, or after ``max_passes``. ``key`` is a unique integer column.
         """
         if min(k, restarts, max_passes) < 1:
             raise ValueError("k, restarts and max_passes must be at least 1")
         axes = [col(name).cast("double").alias(f"x{place}") for place, name in enumerate(features)]
         rows = df.where(all_finite(features)).select(col(key).alias("key"), *axes)
         points = rows.drop("key")
-        scaler = Scaler.fit(points, points.columns)
-        if not any(column.n_values for column in scaler.stats.values()):
+        stats = list(Scaler.fit(points, points.columns).stats.values())
+        if not any(axis.n_values for axis in stats):
             nothing = np.empty((0, len(features)))
             return cls(features, nothing, nothing, np.empty(0, dtype=np.int64))
 
-        summary, weights = _coreset(rows, scaler, "key", CORESET_ROWS_PER_CLUSTER * k, seed)
-        random = np.random.default_rng(seed)
-        starts = [_seed_centres(summary, weights, k, random) for _ in range(restarts)]
-        if len(starts[0]) == k:
-            anchors = min((_settle(summary, weights, start) for start in starts), key=lambda run: run[0])[1]
-        else:
-            anchors = _with_far_points(points, starts[0], k)
-
-        fitted = None
+        samples = _draw_samples(rows, stats, CORESET_ROWS_PER_CLUSTER * k, seed)
+        anchors = _best_start(points, samples, k, restarts, seed)
         for _ in range(max_passes):
-            complete = fitted is not None and len(fitted.anchors) == len(anchors)
-            sizes, sums, n_moved = _lloyd_pass(points, anchors, fitted.anchors if complete else None)
-            if complete and n_moved <= tolerance * sizes.sum():
-                break
+            sizes, sums = _cluster_totals(points, anchors)
             filled = sizes > 0
             fitted = cls(features, anchors[filled], sums[filled] / sizes[filled, None], sizes[filled])
+            would_move = _nearest(samples.probe, fitted.anchors) != _nearest(samples.probe, fitted.centres)
+            if filled.all() and would_move.mean() <= tolerance:
+                break
             anchors = _with_far_points(points, fitted.centres, len(anchors))
         return fitted
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """The complete rows of ``df`` with their ``cluster_no``, its fitted ``cluster_rows`` and ``centre_distance``."""
+        """The complete rows with their ``cluster_no``, its fitted ``cluster_rows`` and their ``centre_distance``."""
         anchors = self.anchors
         if not len(anchors):
             types = {"cluster_no": "int", "cluster_rows": "long", "centre_distance": "double"}
@@ -194,14 +203,17 @@ class Clustering:
             values = np.array([column.to_numpy(zero_copy_only=False) for column in columns])
             return pa.array(_nearest(values, anchors), pa.int32())
 
-        values = [col(name).cast("double") for name in self.features]
-        own_centre = [F.get(literal_array(axis.tolist(), "double"), "cluster_no") for axis in self.centres.T]
-        squares = [F.pow(value - coordinate, 2) for value, coordinate in zip(values, own_centre)]
+        squares = [f"pow({quote(name)} - _centre[{place}], 2)" for place, name in enumerate(self.features)]
+        of_cluster = {
+            "cluster_rows": F.get(literal_array(self.sizes.tolist(), "long"), "cluster_no"),
+            "_centre": F.get(literal_array(self.centres.tolist(), "array<double>"), "cluster_no"),
+        }
         return (
             df.where(all_finite(self.features))
-            .withColumn("cluster_no", nearest_anchor(*values))
-            .withColumn("cluster_rows", F.get(literal_array(self.sizes.tolist(), "long"), "cluster_no"))
-            .withColumn("centre_distance", F.sqrt(sum(squares, F.lit(0.0))))
+            .withColumn("cluster_no", nearest_anchor(*(col(name).cast("double") for name in self.features)))
+            .withColumns(of_cluster)
+            .withColumn("centre_distance", F.sqrt(F.expr(" + ".join(squares))))
+            .drop("_centre")
         )
 
     def summary(self, spark: SparkSession) -> DataFrame:

@@ -47,7 +47,8 @@ class PrincipalComponents:
         width, pair = len(features), PairMoments.stored()
         cells = matrix_moments(df.where(all_finite(features)), features)
         correlations, means, stds = np.zeros((width, width)), np.zeros(width), np.zeros(width)
-        for a, b, r, mean, variance in cells.select("a", "b", pair.r, pair.mean_x, F.try_divide("sxx", "n_rows")).collect():
+        figures = cells.select("a", "b", pair.r, pair.mean_x, F.try_divide(pair.sxx, pair.n_rows))
+        for a, b, r, mean, variance in figures.collect():
             if r is not None:
                 correlations[a, b], means[a], stds[a] = r, mean, variance**0.5
         if not stds.any():

@@ -12,17 +12,13 @@ from tablewright.functions.numbers import weight_entropy, x_log_x
 from tablewright.operators.reshape import name_at
 
 
-def _present_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*(present(df, name).alias(f"v{place}") for place, name in enumerate(columns)))
-
-
 def _per_column(df: DataFrame, columns: Sequence[str], **figures: str) -> DataFrame:
     """One row per column, from one pass. Each figure is a SQL aggregate in which ``{v}`` stands for the column."""
-    values = _present_values(df, columns)
+    values = {f"_v{place}": present(df, name) for place, name in enumerate(columns)}
     template = "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in figures.items()) + ")"
-    summaries = F.array(*(F.expr(template.format(v=value)) for value in values.columns))
     return (
-        values.agg(summaries.alias("summaries"))
+        df.withColumns(values)
+        .agg(F.array(*(F.expr(template.format(v=value)) for value in values)).alias("summaries"))
         .select(F.posexplode("summaries").alias("column_no", "summary"))
         .select(name_at(columns, "column_no").alias("column_name"), "summary.*")
     )

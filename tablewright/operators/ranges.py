@@ -12,17 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tablewright.functions.columns import quote
+from tablewright.functions.columns import computed_once, quote
 from tablewright.session import shuffle_partitions
 
 RANGE = "_range"
 
+# Several small ranges per shuffle partition sort faster, and balance better, than one large one.
+MIN_RANGES = 8
+MIN_RANGE_ROWS = 2**17
+MAX_RANGES_PER_PARTITION = 8
 MAX_RANGES = 2**16
-MIN_RANGE_ROWS = 64
-RANGES_PER_PARTITION = 8
-SAMPLES_PER_RANGE = 8
+SAMPLES_PER_RANGE = 64
+MAX_SAMPLES = 2**19
 
 _KEY = "_search_key"
+_PLACE = "_search_place"
 
 
 def sort_key(names: Sequence[str]) -> Column:
@@ -45,26 +49,28 @@ def with_points_below(df: DataFrame, key: Column, points: Sequence[str], name: s
     """
     steps = len(points).bit_length()
     padded = [*points, *["null"] * (2**steps - 1 - len(points))]
-    df = df.withColumns({_KEY: key, name: F.lit(0)})
+    df = df.withColumns({_KEY: key, _PLACE: F.lit(0)})
     pivot_type = ArrayType(df.schema[_KEY].dataType)
-    place, searched = F.col(name), F.col(_KEY)
+    place, searched = F.col(_PLACE), F.col(_KEY)
     doubled = place * 2
     for stride in (2**step for step in range(steps, 0, -1)):
         pivots = F.from_json(F.lit("[" + ",".join(padded[stride // 2 - 1 :: stride]) + "]"), pivot_type)
-        df = df.withColumn(name, doubled + F.when(searched > F.get(pivots, place), 1).otherwise(0))
-    return df.drop(_KEY)
+        df = df.withColumn(_PLACE, doubled + F.when(searched > F.get(pivots, place), 1).otherwise(0))
+    # A filter pushed beneath the steps would double in size at each of them.
+    return df.select("*", computed_once(place).alias(name)).drop(_KEY, _PLACE)
 
 
-def with_ranges(df: DataFrame, order_by: Sequence[str], n_rows: int | None = None) -> DataFrame:
-    """Add ``RANGE``, a number below ``MAX_RANGES`` that never falls along ``order_by``.
+def with_ranges(df: DataFrame, order_by: Sequence[str], n_rows: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` with ``RANGE``, a 0-based number that never falls along ``order_by``, and the number of ranges.
 
     Rows that tie on all of ``order_by`` share a range, so end it with a unique key to split a
     frequent value. Passing ``n_rows`` saves counting them.
     """
     n_rows = df.count() if n_rows is None else n_rows
-    wanted = min(RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_RANGES, 2 + n_rows // MIN_RANGE_ROWS)
-    n_samples = wanted * SAMPLES_PER_RANGE
+    most = min(MAX_RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_RANGES)
+    wanted = max(MIN_RANGES, min(n_rows // MIN_RANGE_ROWS, most))
+    n_samples = min(wanted * SAMPLES_PER_RANGE, MAX_SAMPLES)
     key = sort_key(order_by)
     sample = lowest_keys(df.sample(min(1.0, n_samples / max(n_rows, 1)), seed=0), key, 2 * n_samples)
-    points = dict.fromkeys(sample[len(sample) * place // wanted] for place in range(1, wanted) if sample)
-    return with_points_below(df, key, list(points), RANGE)
+    points = list(dict.fromkeys(sample[len(sample) * place // wanted] for place in range(1, wanted) if sample))
+    return with_points_below(df, key, points, RANGE), wanted

@@ -71,7 +71,7 @@ def with_running_totals(
     Weights are integers or doubles, and ``order_by`` must be unique within a group. ``totals`` maps
     a weight's name to a further column that receives its sum over the whole group.
     """
-    ranged = with_ranges(df, [*by, *order_by], n_rows)
+    ranged, n_ranges = with_ranges(df, [*by, *order_by], n_rows)
     slices = ranged.groupBy(RANGE, *cols(by)).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
     totals, names = totals or {}, list(weights)
 
@@ -79,7 +79,7 @@ def with_running_totals(
     whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = {f"_local_{name}": _sum_before(weight, window) for name, weight in weights.items()}
     local |= {f"_slice_{name}": F.sum(weights[name]).over(whole_slice) for name in totals}
-    rows = ranged.withColumns(local)
+    rows = ranged.repartitionById(n_ranges, RANGE).withColumns(local)
     rows = _carry_through_groups(rows, slices, names, by) if by else _carry_through_table(rows, slices, names)
 
     return rows.select(
@@ -114,7 +114,7 @@ def values_at_ranks(
     """
     order_by = ["ranked_value", key]
     values = df.select(*cols(by), col(key), present(df, column).alias("ranked_value")).dropna(subset="ranked_value")
-    ranged = with_ranges(values, [*by, *order_by])
+    ranged, _ = with_ranges(values, [*by, *order_by])
 
     group = Window.partitionBy(cols(by))
     size, start = F.col(GROUP_ROWS), F.col("_start")

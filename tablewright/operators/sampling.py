@@ -1,16 +1,19 @@
 """Uniform samples of exact size, without replacement and without sorting the table.
 
 A sample of size q is the q rows with the lowest tickets. Tickets are uniform, so a row's ticket
-tells its rank to within a few times sqrt(q). Rows are counted in narrow cells around rank q; the
-cells below the one that holds rank q are taken whole, and only that one cell is sorted. Both the
-number of cells and their size grow as the fourth root of q: some thousands for a trillion rows.
-Should rank q ever fall outside the narrow cells, a wide one is sorted and the size is still exact.
+tells its rank to within a few times sqrt(q). There are two ways to the same rows:
+
+- A small sample is sorted out of a shortlist of the rows with low tickets. If the shortlist proves
+  too short, which is very unlikely, it is widened.
+- For a large one, rows are counted in narrow cells around rank q. The cells below the one that holds
+  rank q are taken whole, and only that cell is sorted. Both the number of cells and their size grow
+  as the fourth root of q: some thousands for a trillion rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,15 +21,54 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import cols
 from tablewright.functions.numbers import scaled_down
-from tablewright.functions.tickets import ticket, unit_ticket
-from tablewright.operators.joins import GROUP_ROWS, attach
+from tablewright.functions.tickets import ticket, unit_interval
+from tablewright.operators.joins import GROUP_ROWS, attach, join_on_groups
+from tablewright.scratch import materialize
+
+SMALL_SAMPLE = 20_000
+SHORTLIST_FACTOR = 16
+
+
+def _shortlists(tickets: Column, size: int, n_rows: int) -> Iterator[Column]:
+    """Ever wider conditions on the ticket, of which the last holds for every row."""
+    share = SHORTLIST_FACTOR * max(size, 1) / max(n_rows, 1)
+    while share < 1:
+        yield unit_interval(tickets) < share
+        share *= 2
+    yield F.lit(True)
+
 
+def _first_complete(attempts: Iterator[DataFrame], size: int) -> DataFrame:
+    for drawn in map(materialize, attempts):
+        if drawn.count() == size:
+            return drawn
+    raise ValueError("the table has fewer rows than were counted for it")
 
-def _cell(draw: Column, n_rows: Column, quota: Column) -> Column:
-    """The cell of a row's unit ticket. Together the narrow cells reach eight deviations either side of the quota."""
+
+def _cell(tickets: Column, n_rows: Column, quota: Column) -> Column:
+    """A ticket's cell. The narrow ones reach eight deviations either side of the quota; two wide ones hold the rest."""
     root = F.sqrt(F.sqrt(quota))
     reach = F.ceil(root * 2) + 8
-    return F.greatest(-reach, F.least(reach, F.floor((draw * n_rows - quota) / (root * 4))))
+    return F.greatest(-reach, F.least(reach, F.floor((unit_interval(tickets) * n_rows - quota) / (root * 4))))
+
+
+def _highest_of_lowest(df: DataFrame, tickets: Column, size: int) -> int | None:
+    """The ``size``-th lowest ticket; None if there are fewer rows."""
+    found = df.select(tickets.alias("ticket")).orderBy("ticket").offset(size - 1).limit(1).collect()
+    return found[0].ticket if found else None
+
+
+def _last_ticket(df: DataFrame, tickets: Column, size: int, n_rows: int) -> int:
+    if size <= SMALL_SAMPLE:
+        shortlists = map(df.where, _shortlists(tickets, size, n_rows))
+        attempts = (_highest_of_lowest(shortlist, tickets, size) for shortlist in shortlists)
+        return next(found for found in attempts if found is not None)
+    cell, missing = _cell(tickets, F.lit(n_rows), F.lit(size)), size
+    for last_cell, cell_rows in sorted(df.groupBy(cell).count().collect()):
+        if missing <= cell_rows:
+            break
+        missing -= cell_rows
+    return _highest_of_lowest(df.where(cell == last_cell), tickets, missing)
 
 
 def is_drawn(df: DataFrame, size: int, *, key: str, seed: int | str = 0, n_rows: int | None = None) -> Column:
@@ -34,21 +76,18 @@ def is_drawn(df: DataFrame, size: int, *, key: str, seed: int | str = 0, n_rows:
     n_rows = df.count() if n_rows is None else n_rows
     if size <= 0 or size >= n_rows:
         return F.lit(size > 0)
-    drawn = ticket(df, key, seed)
-    cell = _cell(unit_ticket(df, key, seed), F.lit(n_rows), F.lit(size))
-    tickets = df.select(drawn.alias("ticket"), cell.alias("cell"))
-    missing = size
-    for last_cell, cell_rows in sorted(tickets.groupBy("cell").count().collect()):
-        if missing <= cell_rows:
-            break
-        missing -= cell_rows
-    lowest = tickets.where(F.col("cell") == last_cell).orderBy("ticket").limit(missing).collect()
-    return drawn <= lowest[-1].ticket
+    tickets = ticket(df, key, seed)
+    return tickets <= _last_ticket(df, tickets, size, n_rows)
 
 
-def sample_random(df: DataFrame, size: int, *, key: str, seed: int | str = 0) -> DataFrame:
+def sample_random(df: DataFrame, size: int, *, key: str, seed: int | str = 0, n_rows: int | None = None) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer. ``key`` is a unique integer column."""
-    return df.where(is_drawn(df, size, key=key, seed=seed))
+    n_rows = df.count() if n_rows is None else n_rows
+    if size > SMALL_SAMPLE:
+        return df.where(is_drawn(df, size, key=key, seed=seed, n_rows=n_rows))
+    tickets = ticket(df, key, seed)
+    attempts = (df.where(listed).orderBy(tickets).limit(size) for listed in _shortlists(tickets, size, n_rows))
+    return _first_complete(attempts, min(size, n_rows))
 
 
 def split_train_test(df: DataFrame, *, key: str, test_share: float = 0.3, seed: int = 0) -> DataFrame:
@@ -66,42 +105,60 @@ def proportional_quota(stratum_rows: Column, size: int, n_rows: int) -> Column:
     return scaled_down(stratum_rows, min(size, n_rows), max(n_rows, 1))
 
 
-def sample_stratified(
-    df: DataFrame, by: Sequence[str], size: int | Callable[[int], int], *, key: str, seed: int | str = 0
+def _lowest_per_stratum(rows: DataFrame, by: Sequence[str], tickets: Column, how_many: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(cols(by)).orderBy(tickets))
+    return rows.withColumn("_place", place).where(F.col("_place") <= F.col(how_many)).drop("_place")
+
+
+def _draw_few(
+    df: DataFrame, by: Sequence[str], quotas: DataFrame, tickets: Column, shortlists: Iterator[Column]
 ) -> DataFrame:
-    """Draw each stratum's ``proportional_quota`` exactly; null is a stratum like any other.
+    # No more strata have a quota than the small sample has rows.
+    candidates = (join_on_groups(df.where(listed), F.broadcast(quotas), by, "inner") for listed in shortlists)
+    attempts = (_lowest_per_stratum(rows, by, tickets, "quota") for rows in candidates)
+    return _first_complete(attempts, quotas.agg(F.sum("quota")).first()[0] or 0)
 
-    ``size`` is the target for the whole sample, or a function of the row count. Quotas are rounded
-    down, so the sample may be smaller. Adds ``stratum_rows`` and ``quota``.
-    """
-    n_rows = df.count()
-    quota = proportional_quota(F.count("*"), size(n_rows) if callable(size) else size, n_rows)
-    strata = df.groupBy(cols(by)).agg(
-        F.count("*").alias(GROUP_ROWS), F.count("*").alias("stratum_rows"), quota.alias("quota")
-    )
-    cell = _cell(unit_ticket(df, key, seed), F.col("stratum_rows"), F.greatest("quota", F.lit(1))).alias("_cell")
 
-    stratum = Window.partitionBy(cols(by))
+def _draw_many(df: DataFrame, by: Sequence[str], quotas: DataFrame, tickets: Column) -> DataFrame:
+    cell = _cell(tickets, F.col("stratum_rows"), F.col("quota")).alias("_cell")
+    through = F.sum("_cell_rows").over(Window.partitionBy(cols(by)).orderBy("_cell"))
     last_cells = (
-        attach(df, strata, by)
+        attach(df, quotas.withColumn(GROUP_ROWS, F.col("stratum_rows")), by, "inner")
         .groupBy(*cols(by), "stratum_rows", "quota", cell)
         .agg(F.count("*").alias("_cell_rows"))
-        .withColumn("_before", F.sum("_cell_rows").over(stratum.orderBy("_cell")) - F.col("_cell_rows"))
-        .where("greatest(quota, 1) BETWEEN _before + 1 AND _before + _cell_rows")
-        .select(
-            *cols(by),
-            "stratum_rows",
-            "quota",
-            F.col("stratum_rows").alias(GROUP_ROWS),
-            F.col("_cell").alias("_last_cell"),
-            F.expr("quota - _before AS _missing"),
-        )
-    )
-    rows = attach(df, last_cells, by).select("*", cell)
-    from_last_cell = (
-        rows.where("_cell = _last_cell AND _missing > 0")
-        .withColumn("_place", F.row_number().over(stratum.orderBy(ticket(df, key, seed))))
-        .where("_place <= _missing")
+        .withColumn("_missing", F.col("quota") - through + F.col("_cell_rows"))
+        .where("_missing BETWEEN 1 AND _cell_rows")
+        .withColumn(GROUP_ROWS, F.col("stratum_rows"))
+        .withColumnRenamed("_cell", "_last_cell")
     )
-    columns = cols([*df.columns, "stratum_rows", "quota"])
-    return rows.where("_cell < _last_cell").select(columns).unionByName(from_last_cell.select(columns))
+    rows = attach(df, last_cells, by, "inner").select("*", cell)
+    from_last_cell = _lowest_per_stratum(rows.where("_cell = _last_cell"), by, tickets, "_missing")
+    return rows.where("_cell < _last_cell").unionByName(from_last_cell)
+
+
+def sample_stratified(
+    df: DataFrame,
+    by: Sequence[str],
+    size: int | Callable[[int], int],
+    *,
+    key: str,
+    seed: int | str = 0,
+    strata: DataFrame | None = None,
+) -> DataFrame:
+    """Draw each stratum's ``proportional_quota`` exactly; null is a stratum like any other.
+
+    ``size`` is the target for the whole sample, or a function of the row count. Quotas are rounded
+    down, so the sample may be smaller. Adds ``stratum_rows`` and ``quota``. If the strata are already
+    counted, passing their ``by`` and ``stratum_rows`` as ``strata`` saves a pass.
+    """
+    if strata is None:
+        strata = materialize(df.groupBy(cols(by)).agg(F.count("*").alias("stratum_rows")))
+    n_rows = strata.agg(F.sum("stratum_rows")).first()[0] or 0
+    size = size(n_rows) if callable(size) else size
+    quotas = strata.withColumn("quota", proportional_quota(F.col("stratum_rows"), size, n_rows)).where("quota > 0")
+    tickets = ticket(df, key, seed)
+    if size <= SMALL_SAMPLE:
+        drawn = _draw_few(df, by, quotas, tickets, _shortlists(tickets, size, n_rows))
+    else:
+        drawn = _draw_many(df, by, quotas, tickets)
+    return drawn.select(cols([*df.columns, "stratum_rows", "quota"]))

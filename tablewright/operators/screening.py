@@ -15,6 +15,8 @@ from tablewright.operators.reshape import name_at
 # Correlations that agree to this many decimals count as tied, so summation order cannot decide a rank.
 TIE_DECIMALS = 9
 
+ROLES = ("feature", "target")
+
 
 def _mean_filled_moments() -> PairMoments:
     """The moments that ``x`` and ``y`` would have with their gaps filled by their own means.
@@ -42,25 +44,25 @@ def _mean_filled_moments() -> PairMoments:
 def target_moments(
     df: DataFrame, features: Sequence[str], target: str, *, by: Sequence[str] = (), fill: bool = False
 ) -> DataFrame:
-    """The stored ``PairMoments`` of each group and ``feature`` (x) against the target (y), from one pass.
+    """The stored ``PairMoments`` of each group and ``feature`` (x) against the ``target`` (y), from one pass.
 
     A feature uses the rows where it and the target are present. With ``fill`` it uses all rows, as
     if every gap held the mean of its column in the group.
     """
     moments = _mean_filled_moments() if fill else PairMoments.aggregate(F.col("x"), F.col("y"))
-    values = pair_values(df, [(feature, target) for feature in features], by)
-    summary = values.groupBy(*cols(by), "pair_no").agg(*moments.columns())
+    pairs = [(feature, target) for feature in features]
+    summary = pair_values(df, pairs, by).groupBy(*cols(by), "pair_no").agg(*moments.columns())
     if fill and not by:
         # The blank row that keeps every feature listed is not a row of the table.
         summary = summary.withColumn("n_rows", F.col("n_rows") - 1)
-    return summary.withColumn("feature", name_at(features, "pair_no"))
+    return summary.withColumns({role: name_at(names, "pair_no") for role, names in zip(ROLES, zip(*pairs))})
 
 
 def rank_features(moments: DataFrame, keep: int, *, by: Sequence[str] = ()) -> DataFrame:
     """Add ``r``, ``rank_no`` by falling ``|r|`` (ties to the earlier feature) and ``selected`` for the top ``keep``."""
     strength = F.round(F.abs("r"), TIE_DECIMALS)
     # A partition holds one row per feature, whatever the size of the table.
-    ranking = Window.partitionBy(cols(by)).orderBy(strength.desc_nulls_last(), "pair_no")
+    ranking = Window.partitionBy(*cols(by), "target").orderBy(strength.desc_nulls_last(), "pair_no")
     return (
         moments.withColumn("r", PairMoments.stored().r)
         .withColumn("rank_no", F.row_number().over(ranking))

@@ -8,22 +8,27 @@ the splits are read from those counts, whose number does not depend on the table
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Bucketizer
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.functions.columns import all_finite, col
-from tablewright.functions.tickets import unit_ticket
+from tablewright.functions.columns import all_finite, col, literal_array
+from tablewright.functions.tickets import ticket, unit_interval
+from tablewright.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ROOT = 1
 MAX_CLASSES = 1000
 MAX_DEPTH = 8
+MAX_COUNTS_PER_PASS = 2**24
 SAMPLES_PER_BIN = 16
 
 # A split that gains fewer bits per row than this separates nothing but rounding noise.
@@ -58,51 +63,62 @@ class Node:
         return int(np.argmax(self.class_counts))
 
 
-def _with_bins(rows: DataFrame, features: Sequence[str], in_sample: Column, max_bins: int) -> DataFrame:
-    """Add ``_bin0``, ``_bin1``, ...: quantile bins of each feature, with edges taken from a sample."""
-    sample = rows.where(in_sample).select(*map(col, features)).toArrow()
-    shares = np.arange(1, max_bins) / max_bins
-    edges = [np.unique(np.quantile(values.to_numpy(), shares, method="higher")) for values in sample.columns]
-    inputs = {f"_value{place}": col(name) for place, name in enumerate(features)}
-    return Bucketizer(
-        splitsArray=[[-np.inf, *inner.tolist(), np.inf] for inner in edges],
-        inputCols=list(inputs),
-        outputCols=[f"_bin{place}" for place in range(len(features))],
-    ).transform(rows.withColumns(inputs))
-
-
-def _bin_counts(binned: DataFrame, tree: DecisionTree, open_nodes: Sequence[int]) -> pd.DataFrame:
-    """Row count and value range per open node, feature, bin and class."""
-    entries = [f"{place}, _bin{place}, _value{place}" for place in range(len(tree.features))]
-    return (
-        binned.withColumn("_node", tree.leaf())
-        .where(F.col("_node").isin(list(open_nodes)))
-        .selectExpr("_node AS node", "_label AS label", f"stack({len(entries)}, {', '.join(entries)}) AS (feature, bin, x)")
-        .groupBy("node", "feature", "bin", "label")
-        .agg(F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"))
-        .toArrow()
-        .to_pandas()
-    )
-
-
-def _best_cut(cells: pd.DataFrame, classes: Sequence[str]) -> tuple[float, float, np.ndarray] | None:
-    """Bits left, threshold and lower side's class counts of the best cut between one feature's bins."""
-    bins, bin_of_cell = np.unique(cells["bin"], return_inverse=True)
-    if len(bins) < 2:
+def _thresholds(sample: np.ndarray, max_bins: int) -> np.ndarray:
+    """Candidate thresholds: midway between neighbouring sampled values, thinned to quantiles if there are too many."""
+    distinct = np.unique(sample)
+    below = distinct[:-1]
+    if len(distinct) > max_bins:
+        below = np.intersect1d(below, np.quantile(sample, np.arange(1, max_bins) / max_bins, method="lower"))
+    above = distinct[np.searchsorted(distinct, below) + 1]
+    midway = below / 2 + above / 2
+    return np.where(midway < above, midway, below)
+
+
+def _bin_counts(
+    rows: DataFrame, nodes: Sequence[int], thresholds: Sequence[np.ndarray], classes: Sequence[str]
+) -> np.ndarray:
+    """Count rows of ``node``, ``label`` and features by node, feature, bin and class. A bin ends at its threshold."""
+    shape = (len(nodes), len(thresholds), max(map(len, thresholds)) + 1, len(classes))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(np.prod(shape), dtype=np.int64)
+        for batch in batches:
+            node = np.searchsorted(nodes, batch["node"].to_numpy())
+            label = pc.index_in(batch["label"], pa.array(classes)).to_numpy()
+            for place, candidates in enumerate(thresholds):
+                bins = np.searchsorted(candidates, batch[f"x{place}"].to_numpy())
+                np.add.at(counts, np.ravel_multi_index((node, place, bins, label), shape), 1)
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch([cells, counts[cells]], ["cell", "n"])
+
+    totals = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(shape, dtype=np.int64)
+    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    return counts
+
+
+class _Cut(NamedTuple):
+    bits_left: float
+    threshold: float
+    lower_counts: np.ndarray
+
+
+def _best_cut(counts: np.ndarray, thresholds: np.ndarray) -> _Cut | None:
+    """The best cut of one feature in one node, from its counts by bin and class."""
+    filled = np.flatnonzero(counts.sum(axis=1))
+    if len(filled) < 2:
         return None
-    counts = np.zeros((len(bins), len(classes)), dtype=np.int64)
-    counts[bin_of_cell, pd.Index(classes).get_indexer(cells["label"])] = cells["n"]
-    lower = counts.cumsum(axis=0)[:-1]
+    lower = counts[filled].cumsum(axis=0)[:-1]
     bits_left = _bits(lower) + _bits(counts.sum(axis=0) - lower)
     best = int(np.argmin(bits_left))
-    below, above = cells["high"][bin_of_cell == best].max(), cells["low"][bin_of_cell == best + 1].min()
-    midway = below / 2 + above / 2
-    return float(bits_left[best]), float(midway if below <= midway < above else below), lower[best]
+    # Every threshold up to the next filled bin divides the rows alike; the middle one has most room.
+    middle = (filled[best] + filled[best + 1] - 1) // 2
+    return _Cut(float(bits_left[best]), float(thresholds[middle]), lower[best])
 
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """A learned tree. ``classes`` are the labels as text, in code-point order; without training rows it has no nodes."""
+    """A learned tree. ``classes`` are the labels as text, in code-point order. No training rows give no nodes."""
 
     features: Sequence[str]
     classes: Sequence[str]
@@ -123,11 +139,8 @@ class DecisionTree:
         """Learn from every row with a label and all features, trying up to ``max_bins`` thresholds per feature."""
         if not 0 <= max_depth <= MAX_DEPTH or max_bins < 2:
             raise ValueError(f"needs a depth from 0 to {MAX_DEPTH} and at least two bins")
-        # Adding zero turns -0.0 into 0.0, which binning would otherwise keep apart.
-        rows = df.where(all_finite(features) & col(label).isNotNull()).select(
-            col(key), col(label).cast("string").alias("_label"), *((col(name) + 0.0).alias(name) for name in features)
-        )
-        class_rows = dict(sorted(rows.groupBy("_label").count().limit(MAX_CLASSES + 1).collect()))
+        rows, labels = df.where(all_finite(features) & col(label).isNotNull()), col(label).cast("string").alias("label")
+        class_rows = dict(sorted(rows.groupBy(labels).count().limit(MAX_CLASSES + 1).collect()))
         if len(class_rows) > MAX_CLASSES:
             raise ValueError(f"{label!r} has over {MAX_CLASSES} values; it is not a class label")
         if not class_rows:
@@ -135,27 +148,32 @@ class DecisionTree:
 
         tree = cls(features, tuple(class_rows), {ROOT: Node(tuple(class_rows.values()))})
         sample_share = SAMPLES_PER_BIN * max_bins / tree.nodes[ROOT].n_rows
-        binned = _with_bins(rows, features, unit_ticket(rows, key, f"bins-{seed}") <= sample_share, max_bins)
-        for depth in range(max_depth):
-            open_nodes = [number for number, node in tree.nodes.items() if number >= 2**depth and node.bits > 0]
-            if not open_nodes:
-                break
-            for number, cells in _bin_counts(binned, tree, open_nodes).groupby("node"):
-                tree = tree._split(int(number), cells)
+        values = [col(name).cast("double").alias(f"x{place}") for place, name in enumerate(features)]
+        sample = rows.where(unit_interval(ticket(rows, key, f"bins-{seed}")) <= sample_share).select(values).toArrow()
+        thresholds = [_thresholds(column.to_numpy(), max_bins) for column in sample.columns]
+        nodes_per_pass = max(MAX_COUNTS_PER_PASS // (len(features) * max_bins * len(tree.classes)), 1)
+
+        pending = [ROOT]
+        while pending := [n for n in pending if n in tree.nodes and n < 2**max_depth and tree.nodes[n].bits > 0]:
+            leaves, pending = pending[:nodes_per_pass], pending[nodes_per_pass:]
+            placed = rows.select(tree.leaf().alias("node"), labels, *values).where(F.col("node").isin(leaves))
+            for number, counts in zip(leaves, _bin_counts(placed, leaves, thresholds, tree.classes)):
+                tree = tree._split(number, list(map(_best_cut, counts, thresholds)))
+                pending += [2 * number, 2 * number + 1]
         return tree
 
-    def _split(self, number: int, cells: pd.DataFrame) -> DecisionTree:
-        """The tree with one leaf split at its best cut, if any cut gains. A tie goes to the earlier feature."""
+    def _split(self, number: int, best_cuts: Sequence[_Cut | None]) -> DecisionTree:
+        """The tree with one leaf split at the best of its features' cuts, if that gains; ties go to the first."""
         node = self.nodes[number]
-        cuts = {place: cut for place, part in cells.groupby("feature") if (cut := _best_cut(part, self.classes))}
+        cuts = {feature: cut for feature, cut in zip(self.features, best_cuts) if cut}
         if not cuts:
             return self
-        place = min(cuts, key=lambda candidate: cuts[candidate][0])
-        bits_left, threshold, lower = cuts[place]
+        feature = min(cuts, key=lambda candidate: cuts[candidate].bits_left)
+        bits_left, threshold, lower = cuts[feature]
         if node.bits - bits_left <= MIN_GAIN * node.n_rows:
             return self
         grown = {
-            number: Node(node.class_counts, self.features[place], threshold),
+            number: Node(node.class_counts, feature, threshold),
             2 * number: Node(tuple(lower.tolist())),
             2 * number + 1: Node(tuple((node.class_counts - lower).tolist())),
         }
@@ -171,8 +189,8 @@ class DecisionTree:
     def classify(self, df: DataFrame) -> DataFrame:
         """The rows with all features, plus their leaf's majority as ``predicted`` and its share as ``confidence``."""
         nodes = [self.nodes.get(number) for number in range(max(self.nodes, default=ROOT) + 1)]
-        predicted = F.lit([node and self.classes[node.majority] for node in nodes]).cast("array<string>")
-        confidence = F.lit([node and max(node.class_counts) / node.n_rows for node in nodes]).cast("array<double>")
+        predicted = literal_array([node and self.classes[node.majority] for node in nodes], "string")
+        confidence = literal_array([node and max(node.class_counts) / node.n_rows for node in nodes], "double")
         leaf = self.leaf()
         complete = df.where(all_finite(self.features) & F.lit(bool(self.nodes)))
         return complete.withColumns({"predicted": F.get(predicted, leaf), "confidence": F.get(confidence, leaf)})
@@ -200,8 +218,8 @@ class DecisionTree:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The profile together with the feature and class names, for storing."""
-        names = {"features": self.features, "classes": self.classes}
-        return self.profile(spark).withColumns({name: F.lit(list(v)).cast("array<string>") for name, v in names.items()})
+        names = {"features": literal_array(self.features, "string"), "classes": literal_array(self.classes, "string")}
+        return self.profile(spark).withColumns(names)
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> DecisionTree:

@@ -4,52 +4,44 @@ A level turns its input x into approximations ``(x[2k] + x[2k+1]) / sqrt(2)``, w
 level, and details ``(x[2k] - x[2k+1]) / sqrt(2)``. An input of odd length first gets its own first
 element appended.
 
-Sixteen neighbouring samples decide four levels. So each pass pivots such a block into one row,
-before the shuffle, and works out the four levels as column arithmetic; the next pass sees a
-sixteenth of the rows. Only a signal's last block can be odd, and it receives a copy of the signal's
-first samples to extend itself with.
+A block of ``2 ** levels`` neighbouring samples decides its own coefficients at every level, so
+blocks are gathered by one shuffle and transformed independently, however long a signal is. Only a
+signal's last block can be odd, and it receives a copy of the signal's first samples to extend itself with.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import cols, finite, quote
+from tablewright.functions.columns import cols, finite
 from tablewright.operators.ranking import with_rank, with_running_totals
+from tablewright.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DEFAULT_LEVELS = 12
-LEVELS_PER_PASS = 4
-
-
-def _blocks(signals: DataFrame, by: Sequence[str], n_levels: int) -> DataFrame:
-    """A row per block: its samples ``x0_0``, ``x0_1``, ... and, in the last one, the signal's head ``h0_0``, ..."""
-    size = 2**n_levels
-    slots = [f"x0_{place}" for place in range(size)] + [f"h0_{place}" for place in range(size // 2)]
-    copies = signals.selectExpr("*", f"explode(IF(pos < {size // 2}, array(false, true), array(false))) AS is_head")
-    placed = copies.selectExpr(
-        *map(quote, by),
-        f"shiftright(IF(is_head, length - 1, pos), {n_levels}) AS pos",
-        f"shiftright(length - 1, {n_levels}) + 1 AS length",
-        f"IF(is_head, {size}, 0) + (pos & {size - 1}) AS slot",
-        "value",
-    )
-    pivoted = [F.expr(f"max(value) FILTER (WHERE slot = {place}) AS {name}") for place, name in enumerate(slots)]
-    return placed.groupBy(*cols(by), "pos", "length").agg(*pivoted)
+
+# Bounds a block, which one task holds, at about a million samples.
+MAX_LEVELS = 20
 
 
-def _with_level(blocks: DataFrame, level: int, n_pairs: int) -> DataFrame:
-    """Add one level's approximations ``x``, details ``d`` and head ``h``. Slots past the signal's end stay null."""
-    x, h = f"x{level - 1}", f"h{level - 1}"
-    added = []
-    for k in range(n_pairs):
-        even, odd = f"{x}_{2 * k}", f"coalesce({x}_{2 * k + 1}, {h}_0, {x}_0)"
-        added += [f"({even} + {odd}) / sqrt(2) AS x{level}_{k}", f"({even} - {odd}) / sqrt(2) AS d{level}_{k}"]
-    added += [f"({h}_{2 * k} + {h}_{2 * k + 1}) / sqrt(2) AS h{level}_{k}" for k in range(n_pairs // 2)]
-    return blocks.selectExpr("*", *added)
+def _transform_block(slots: np.ndarray, values: np.ndarray, levels: int) -> list[np.ndarray]:
+    """A block's details of each level, then its approximation. Negative slots hold the head of a longer signal."""
+    head, signal = np.split(values[np.argsort(slots, kind="stable")], [np.count_nonzero(slots < 0)])
+    bands = []
+    for level in range(levels):
+        if len(signal) % 2:
+            first = head[: 2**level].sum() / np.sqrt(2**level) if len(head) else signal[0]
+            signal = np.append(signal, first)
+        even, odd = signal[::2], signal[1::2]
+        bands.append((even - odd) / np.sqrt(2))
+        signal = (even + odd) / np.sqrt(2)
+    return [*bands, signal]
 
 
 def haar_decompose(signals: DataFrame, *, by: Sequence[str] = (), levels: int = DEFAULT_LEVELS) -> DataFrame:
@@ -58,21 +50,33 @@ def haar_decompose(signals: DataFrame, *, by: Sequence[str] = (), levels: int =
     Returns ``by``, ``kind``, ``level_no``, ``idx`` and ``coefficient``: the details of every level and
     the approximation of the last. No value may be missing.
     """
-    if levels < 1:
-        raise ValueError(f"needs at least one level, not {levels}")
-    keys, parts = [quote(name) for name in by], []
-    for levels_done in range(0, levels, LEVELS_PER_PASS):
-        n_levels = min(LEVELS_PER_PASS, levels - levels_done)
-        blocks, details = _blocks(signals, by, n_levels), []
-        for level in range(1, n_levels + 1):
-            n_pairs = 2 ** (n_levels - level)
-            blocks = _with_level(blocks, level, n_pairs)
-            details += [f"{levels_done + level}, pos * {n_pairs}L + {k}, d{level}_{k}" for k in range(n_pairs)]
-        stacked = f"stack({len(details)}, {', '.join(details)}) AS (level_no, idx, coefficient)"
-        parts.append(blocks.selectExpr(*keys, "'detail' AS kind", stacked).dropna(subset="coefficient"))
-        signals = blocks.selectExpr(*keys, "pos", f"x{n_levels}_0 AS value", "length")
-    last = ["'approximation' AS kind", f"{levels} AS level_no", "pos AS idx", "value AS coefficient"]
-    return reduce(DataFrame.unionByName, [*parts, signals.selectExpr(*keys, *last)])
+    if not 1 <= levels <= MAX_LEVELS:
+        raise ValueError(f"levels must be from 1 to {MAX_LEVELS}, not {levels}")
+    size = 2**levels
+
+    @F.arrow_udf("array<array<double>>")
+    def transform(slots: pa.Array, values: pa.Array) -> pa.Array:
+        blocks = ((s.values.to_numpy(), v.values.to_numpy()) for s, v in zip(slots, values))
+        return pa.array([_transform_block(*block, levels) for block in blocks], pa.list_(pa.list_(pa.float64())))
+
+    copies = f"explode(IF(pos < {size // 2} AND length > {size}, array(false, true), array(false))) AS _is_head"
+    blocks = (
+        signals.selectExpr("*", copies)
+        .groupBy(*cols(by), F.expr(f"shiftright(IF(_is_head, length - 1, pos), {levels}) AS _block"))
+        .agg(
+            F.expr(f"collect_list(int(IF(_is_head, pos - {size}, pos % {size}))) AS _slots"),
+            F.expr("collect_list(coalesce(double(value), raise_error('a signal has a gap'))) AS _values"),
+        )
+    )
+    bands = blocks.select(*cols(by), "_block", F.posexplode(transform("_slots", "_values")).alias("_band", "_values"))
+    level_no = f"least(_band + 1, {levels})"
+    return bands.select("*", F.posexplode("_values").alias("_place", "coefficient")).select(
+        *cols(by),
+        F.expr(f"IF(_band < {levels}, 'detail', 'approximation') AS kind"),
+        F.expr(f"{level_no} AS level_no"),
+        F.expr(f"shiftleft(bigint(_block), {levels} - {level_no}) + _place AS idx"),
+        "coefficient",
+    )
 
 
 def group_signals(df: DataFrame, column: str, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -94,7 +98,7 @@ def column_signals(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame
         totals={f"_pos{place}": f"_length{place}" for place in places},
     )
     samples = [
-        F.struct(F.col(f"_pos{place}").alias("pos"), finite(name).alias("value"), F.col(f"_length{place}").alias("length"))
+        F.struct(F.expr(f"_pos{place} AS pos"), finite(name).alias("value"), F.expr(f"_length{place} AS length"))
         for place, name in zip(places, columns)
     ]
     stacked = numbered.select(F.posexplode(F.array(*samples)).alias("column_no", "sample"))

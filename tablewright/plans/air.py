@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import all_finite, finite
 from tablewright.operators import impute, reshape, wavelet
 from tablewright.operators.profile import column_moments
-from tablewright.plans.job import JobResult
+from tablewright.plans.job import JobResult, tagged_union
 from tablewright.schema import ROW_ID
 from tablewright.sources.datasets import AIR_READINGS, POLLUTANTS
 from tablewright.sources.readers import read_source, read_table, table_path
@@ -61,17 +60,13 @@ def fill_regression_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How dropping rows and three ways of filling change each pollutant's count, mean and spread.
-
-    The treatments stand side by side as ``<pollutant>:<technique>`` columns, so one aggregate describes them all.
-    """
-    readings = read_table(spark, data_dir, AIR_READINGS)
-    treated = impute.fill_mean(readings, POLLUTANTS, suffix=":mean")
-    treated = impute.fill_mean(treated, POLLUTANTS, by=["station_id"], suffix=":class_mean")
-    treated = treated.withColumn("is_complete", all_finite(POLLUTANTS)).withColumns(
-        {f"{name}:drop": F.when(F.col("is_complete"), F.col(name)) for name in POLLUTANTS}
-        | {f"{name}:constant": F.coalesce(finite(name), F.lit(0.0)) for name in POLLUTANTS}
-    )
-    report = column_moments(treated, [name for name in treated.columns if ":" in name])
-    pollutant, technique = (F.split("column_name", ":")[part] for part in (0, 1))
-    return report.select(technique.alias("technique"), pollutant.alias("pollutant"), "*").drop("column_name")
+    """How dropping rows and three ways of filling change each pollutant's count, mean and spread."""
+    readings = read_table(spark, data_dir, AIR_READINGS).select("station_id", *POLLUTANTS)
+    treated = {
+        "drop": impute.drop_missing(readings, POLLUTANTS),
+        "constant": impute.fill_constant(readings, dict.fromkeys(POLLUTANTS, 0.0)),
+        "mean": impute.fill_mean(readings, POLLUTANTS),
+        "class_mean": impute.fill_mean(readings, POLLUTANTS, by=["station_id"]),
+    }
+    reports = {technique: column_moments(rows, POLLUTANTS) for technique, rows in treated.items()}
+    return tagged_union(reports).withColumnRenamed("column_name", "pollutant")

@@ -49,7 +49,7 @@ def _trend_lines(colleges: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def run_college_screening(spark: SparkSession, path: str, *, candidates: Sequence[str | int] = CANDIDATES) -> JobResult:
-    """Fill and standardize the indicators, correlate all twelve with the employment rate, and regress it on each candidate.
+    """Fill and standardize college indicators, correlate them with the employment rate, regress it on each candidate.
 
     Candidates are given by name or 0-based position. Side outputs are the ``standardized`` table and
     the candidates' ``trend_lines``.
@@ -102,7 +102,7 @@ def target_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screening_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screening within each province: its own fills, its six strongest indicators and their lines in original units."""
+    """The screening within each province: its own fills, its six strongest indicators and their unscaled lines."""
     colleges, by = read_table(spark, data_dir, COLLEGE_INDICATORS).where("province IS NOT NULL"), ["province"]
     ranked = rank_features(target_moments(colleges, INDICATORS, EMPLOYMENT_RATE, by=by, fill=True), N_SELECTED, by=by)
     pair, selected = PairMoments.stored(), F.col("selected")

@@ -16,7 +16,7 @@ CATEGORIES = ("city", "designation", "industry", "listed_year")
 
 
 def run_firm_independence(spark: SparkSession, path: str, warehouse: Warehouse) -> JobResult:
-    """Load the firms' cities and designations, tabulate observed against expected counts, and test their independence."""
+    """Load the firms' cities and designations, tabulate observed and expected counts, and test their independence."""
     layout = Contingency("city", "designation")
     schema = FIRMS.select(*layout.keys)
     rows, bad_lines = read_source(spark, path, schema)

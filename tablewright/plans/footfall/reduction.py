@@ -13,7 +13,7 @@ from tablewright.operators.joins import take_rows
 from tablewright.operators.kmeans import Clustering
 from tablewright.operators.pca import PrincipalComponents
 from tablewright.operators.profile import column_moments
-from tablewright.operators.sampling import is_drawn, sample_random, sample_stratified, split_train_test
+from tablewright.operators.sampling import sample_random, sample_stratified, split_train_test
 from tablewright.plans.footfall.tables import BUCKET_WIDTH, SAMPLE_SIZE, read_footfall, with_total
 from tablewright.plans.job import JobResult, tagged_union
 from tablewright.schema import ROW_ID
@@ -37,29 +37,27 @@ def run_footfall_sampling(
     shown = [name for name in (ROW_ID, "site_id", "total") if name in totals.columns]
     clustering = Clustering.fit(footfall, FOOTFALL_COUNTS, n_clusters, key=ROW_ID, seed=seed)
 
-    at_random = totals.where(is_drawn(totals, size, key=ROW_ID, seed=f"random-{seed}", n_rows=n_rows))
-    samples = {"random": at_random.select(*shown, F.lit(0).alias("stratum"), F.lit(n_rows).alias("stratum_rows"))}
-    bucket = bin_number(F.col("total"), BUCKET_WIDTH)
-    stratified = {
-        "histogram": totals.where("total IS NOT NULL").select(*shown, bucket.alias("stratum")),
-        "cluster": materialize(clustering.assign(totals).select(*shown, F.col("cluster_no").alias("stratum"))),
+    at_random = sample_random(totals.select(shown), size, key=ROW_ID, seed=f"random-{seed}", n_rows=n_rows)
+    bucketed = totals.dropna(subset="total").select(*shown, bin_number(F.col("total"), BUCKET_WIDTH).alias("stratum"))
+    clustered = clustering.assign(totals).select(*shown, F.col("cluster_no").alias("stratum"))
+    cluster_sizes = clustering.summary(spark).selectExpr("cluster_no AS stratum", "cluster_rows AS stratum_rows")
+    stratified = partial(sample_stratified, by=["stratum"], size=size, key=ROW_ID)
+    samples = {
+        "random": at_random.select(*shown, F.lit(0).alias("stratum"), F.lit(n_rows).alias("stratum_rows")),
+        "histogram": stratified(bucketed, seed=f"histogram-{seed}").drop("quota"),
+        "cluster": stratified(clustered, seed=f"cluster-{seed}", strata=cluster_sizes).drop("quota"),
     }
-    for name, candidates in stratified.items():
-        samples[name] = sample_stratified(candidates, ["stratum"], size, key=ROW_ID, seed=f"{name}-{seed}").drop("quota")
-    drawn = materialize(tagged_union(samples))
 
     def whole_rows(technique: str) -> DataFrame:
-        ids = drawn.where(F.col("technique") == technique).select(ROW_ID)
-        return take_rows(footfall, ids, ROW_ID).orderBy(ROW_ID)
+        return take_rows(footfall, samples[technique].select(ROW_ID), ROW_ID).orderBy(ROW_ID)
 
     def sample_sizes() -> list[str]:
-        sizes = dict(drawn.groupBy("technique").count().collect())
-        return [f"{technique} sample: {sizes.get(technique, 0)} rows" for technique in samples]
+        return [f"{technique} sample: {sample.count()} rows" for technique, sample in samples.items()]
 
     side_outputs = {technique: partial(whole_rows, technique) for technique in samples}
     side_outputs["buckets"] = lambda: bucket_frequencies(totals, "total", BUCKET_WIDTH)
     side_outputs["clusters"] = lambda: clustering.summary(spark)
-    return JobResult(drawn, side_outputs, sample_sizes, bad_lines)
+    return JobResult(tagged_union(samples), side_outputs, sample_sizes, bad_lines)
 
 
 def footfall_sampling_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +75,11 @@ def sample_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_mean_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each count's mean in a random sample of the complete rows, beside its mean and spread in all of them."""
     complete = read_footfall(spark, data_dir).where("total IS NOT NULL")
-    full = column_moments(complete, FOOTFALL_COUNTS).toDF("column_name", "n_rows", "full_mean", "full_std")
-    sample = column_moments(sample_random(complete, SAMPLE_SIZE, key=ROW_ID), FOOTFALL_COUNTS)
-    both = full.join(sample.toDF("column_name", "n_sample", "sample_mean", "sample_std"), "column_name")
-    return both.where("n_rows > 0").select("column_name", "n_sample", "full_mean", "full_std", "sample_mean")
+    full = materialize(column_moments(complete, FOOTFALL_COUNTS).toDF("column_name", "n_rows", "full_mean", "full_std"))
+    sample = sample_random(complete, SAMPLE_SIZE, key=ROW_ID, n_rows=full.first()["n_rows"])
+    estimates = column_moments(sample, FOOTFALL_COUNTS).toDF("column_name", "n_sample", "sample_mean", "sample_std")
+    both = full.join(estimates, "column_name").where("n_rows > 0")
+    return both.select("column_name", "n_sample", "full_mean", "full_std", "sample_mean")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

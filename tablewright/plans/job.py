@@ -41,10 +41,10 @@ class JobResult:
 
 
 def load_table(warehouse: Warehouse, rows: DataFrame, schema: TableSchema) -> Screened:
-    """Create or replace the schema's table with the rows that fit it, and ``<table>_rejected`` with the others."""
+    """Create or replace ``<table>_loaded`` with the rows that fit the schema, ``<table>_rejected`` with the rest."""
     accepted, rejected = screen(rows, schema)
     rejected = warehouse.replace(f"{schema.name}_rejected", rejected)
-    return Screened(warehouse.replace(schema.name, accepted), rejected)
+    return Screened(warehouse.replace(f"{schema.name}_loaded", accepted), rejected)
 
 
 def tagged_union(tables: Mapping[str, DataFrame], tag: str = "technique") -> DataFrame:

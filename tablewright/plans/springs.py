@@ -17,7 +17,7 @@ SPOT_CHECK_SERIALS = (4, 17, 20)
 
 
 def run_spring_missing_values(spark: SparkSession, path: str) -> JobResult:
-    """Treat the gaps in spring-water tests five ways: drop the row, or fill by constant, mean, class mean or regression.
+    """Treat the gaps in spring tests five ways: drop the row, or fill by constant, mean, class mean or regression.
 
     Every treatment starts from the original rows and is a side output of its own, with all columns.
     """

@@ -1,6 +1,8 @@
 -- Every spring test under each of the five treatments of its gaps.
 WITH tests AS (
-    SELECT * REPLACE (if(isfinite(bacteria), bacteria, NULL) AS bacteria, if(isfinite(nitrate), nitrate, NULL) AS nitrate)
+    SELECT * REPLACE (
+        if(isfinite(bacteria), bacteria, NULL) AS bacteria, if(isfinite(nitrate), nitrate, NULL) AS nitrate
+    )
     FROM spring_tests
 ),
 complete AS (SELECT * FROM tests WHERE bacteria IS NOT NULL AND nitrate IS NOT NULL),

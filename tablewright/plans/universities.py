@@ -17,6 +17,7 @@ from tablewright.sources.warehouse import Warehouse
 # "총계" is Korean for "total".
 STUDENTS = Cube(("province", "school_type", "founder"), ("attending",), count="n_schools", total_label="총계")
 CUBE_TABLE = "student_cube"
+RAW_TABLE = "universities_unchecked"
 
 
 def clear_unreported(universities: DataFrame) -> DataFrame:
@@ -69,5 +70,5 @@ def cuboid_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentinel_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored university table after an update that turns the -1 marker into null."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(UNIVERSITIES.name, read_table(spark, data_dir, UNIVERSITIES))
-    return warehouse.update(UNIVERSITIES.name, clear_unreported)
+    warehouse.replace(RAW_TABLE, read_table(spark, data_dir, UNIVERSITIES))
+    return warehouse.update(RAW_TABLE, clear_unreported)

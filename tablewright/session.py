@@ -38,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_pieces: int) -> int:
+    """How many tasks to give pieces of work whose cost Spark cannot tell from their size in bytes."""
+    return max(1, min(2 * n_pieces - 1, shuffle_partitions(spark)))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The measured size, in bytes, up to which a lookup table is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))

@@ -55,7 +55,8 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _layouts(lines: DataFrame, encoding: str) -> list[_Layout]:
-    first_lines = lines.where("_split = 0").groupBy("file_name").agg(F.min_by("line_bytes", "_place").alias("line_bytes"))
+    first_line = F.min_by("line_bytes", "_place").alias("line_bytes")
+    first_lines = lines.where("_split = 0").groupBy("file_name").agg(first_line)
     files = materialize(split_lines(first_lines, encoding))
     distinct = files.groupBy("_text", "_fields").agg(F.min("file_name").alias("first_file"))
     headers = distinct.orderBy("first_file").limit(MAX_HEADERS + 1)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import csv_text
-from tablewright.functions.columns import col, cols, literal_array
+from tablewright.functions.columns import col, cols, computed_once, literal_array
 from tablewright.operators.constraints import REASON, Screened
 from tablewright.schema import Field
 
@@ -38,7 +38,7 @@ _decoder_settings_lock = Lock()
 
 
 @contextmanager
-def _lenient_decoding(spark: SparkSession) -> Iterator[None]:
+def any_charset(spark: SparkSession) -> Iterator[None]:
     """Allow any JVM charset and replace bad bytes. Spark fixes both when a ``decode`` call is analysed."""
     with _decoder_settings_lock:
         before = {name: spark.conf.get(name) for name in _DECODER_SETTINGS}
@@ -52,17 +52,15 @@ def _lenient_decoding(spark: SparkSession) -> Iterator[None]:
 
 
 def split_lines(lines: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """Add each line's ``_text``, its raw ``_fields`` and ``_damage``, which is null if it decodes and closes its quotes."""
+    """Add each line's ``_text``, raw ``_fields`` and ``_damage``: null if it decodes and closes its quotes."""
     charset = JVM_CHARSETS.get(encoding.upper(), encoding.upper())
     text, fields = F.col("_text"), F.col("_fields")
     damage = F.when(text.rlike(UNDECODABLE.get(charset, REPLACEMENT_CHARACTER)), "undecodable").when(
         ~csv_text.covers_line(fields, text), "bad_quoting"
     )
-    # Exploding a one-element array keeps later filters from being pushed beneath the decoding and
-    # splitting, where they would repeat that work for every field they mention.
-    with _lenient_decoding(lines.sparkSession):
-        decoded = lines.select("*", F.explode(F.array(F.decode("line_bytes", charset))).alias("_text"))
-    split = decoded.select("*", F.explode(F.array(csv_text.raw_fields(text))).alias("_fields"))
+    with any_charset(lines.sparkSession):
+        decoded = lines.select("*", computed_once(F.decode("line_bytes", charset)).alias("_text"))
+    split = decoded.select("*", computed_once(csv_text.raw_fields(text)).alias("_fields"))
     return split.withColumn("_damage", damage)
 
 
@@ -124,7 +122,7 @@ def infer_types(
     field is an integer, else ``double`` if each is a decimal number or none is present, else ``string``.
     Returns ``by``, ``field_no`` from 1, ``column_name``, ``inferred_type``, ``n_lines`` and ``n_missing``.
     """
-    headers = F.map_from_arrays(literal_array(list(titles), "string"), literal_array(list(titles.values()), "array<string>"))
+    headers = F.map_from_arrays(literal_array(titles, "string"), literal_array(titles.values(), "array<string>"))
     header = F.try_element_at(headers, col(by))
     usable = (
         split_lines(lines.where(col(by).isin(list(titles))).select(col(by), "line_bytes"), encoding)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,27 +40,25 @@ class Database:
         if url:
             login = {name: spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("user", "password")}
             return cls(url, {name: value for name, value in login.items() if value is not None})
-        if not runs_on_one_machine(spark):
+        folder = urlparse(shared_folder(spark)) if runs_on_one_machine(spark) else None
+        if folder is None or folder.scheme not in ("", "file"):
             raise RuntimeError(f"set {SETTINGS}.url to a database that every executor can reach")
-        log_file = f"{shared_folder(spark).removeprefix('file:')}/derby.log"
-        spark.sparkContext._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)
-        return cls("jdbc:derby:memory:tablewright;create=true", connections=4)
+        home = f"{folder.path}/derby-{spark.sparkContext.applicationId}"
+        spark.sparkContext._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}.log")
+        return cls(f"jdbc:derby:{home};create=true", connections=4)
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL spells it."""
         mark = self.identifier_quote
         return mark + column.replace(mark, mark * 2) + mark
 
-    def replace_table(self, table: str, rows: DataFrame, column_types: str | None = None) -> int:
+    def replace_table(self, table: str, rows: DataFrame) -> int:
         """Create ``table`` or empty it, insert ``rows`` in batches, and return their number.
 
         Each task commits its own rows, so a task that is lost after its commit inserts them twice
         when it runs again. The load therefore counts the table and starts over if it holds too many.
-        ``column_types`` overrides the types of a new table, as in ``name VARCHAR(20)``.
         """
         options = {**self.options, "truncate": "true", "batchsize": str(self.batch_size)}
-        if column_types:
-            options["createTableColumnTypes"] = column_types
         expected = rows.count()
         spread = rows.repartition(self.connections)
         for _ in range(LOAD_ATTEMPTS):
@@ -74,7 +73,8 @@ class Database:
         options = {"fetchsize": str(self.batch_size), **self.options}
         if split_by:
             column = self.quote(split_by)
-            low, high = self.read_query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM ({sql}) a").first()
+            bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM ({sql}) answer"
+            low, high = self.read_query(spark, bounds).first()
             if low is not None:
                 options |= {"partitionColumn": split_by, "lowerBound": str(int(low)), "upperBound": str(int(high))}
                 options["numPartitions"] = str(self.connections)

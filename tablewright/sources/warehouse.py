@@ -28,7 +28,7 @@ class _Version(NamedTuple):
 
 
 class Warehouse:
-    """A folder of tables. Each is also readable in SQL: in ``database`` if one is named, else as a temporary view.
+    """A folder of tables. SQL can read each as a temporary view, and in the catalog ``database`` if one is named.
 
     Of the versions that this object itself wrote it keeps the last ``keep_versions``, so that a
     long-running stream does not fill the disk. Versions from other runs are never removed.
@@ -74,9 +74,11 @@ class Warehouse:
         """Create the table or replace its rows, and return it. A write that stops midway changes nothing."""
         number = max((version.number for version in self._versions(name)), default=0) + 1
         path = f"{self.path(name)}/v{number:08d}" + ("" if batch_id is None else f"-batch{batch_id}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="errorifexists")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         stored = self.spark.read.schema(rows.schema).parquet(path)
-        self._publish(name, stored, path)
+        stored.createOrReplaceTempView(quote(name))
+        if self.database:
+            self._register(name, stored, path)
         self._written[name].append(path)
         self._drop_own_old_versions(name)
         return stored
@@ -97,10 +99,7 @@ class Warehouse:
     def _current(self, name: str) -> _Version | None:
         return max(self._versions(name, "/_SUCCESS"), key=lambda version: version.number, default=None)
 
-    def _publish(self, name: str, stored: DataFrame, path: str) -> None:
-        if self.database is None:
-            stored.createOrReplaceTempView(quote(name))
-            return
+    def _register(self, name: str, stored: DataFrame, path: str) -> None:
         catalog, table = self.spark.catalog, f"{quote(self.database)}.{quote(name)}"
         system, located = filesystem.hadoop_path(self.spark, path)
         location = system.makeQualified(located).toString()

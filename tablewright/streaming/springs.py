@@ -16,7 +16,7 @@ LINES_TABLE = "spring_test_lines"
 
 
 def keep_spring_tests(lines: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
-    """Append each arriving spring line exactly once. Good and bad lines share one commit, so neither can be lost alone."""
+    """Append each arriving spring line exactly once. Good and bad lines share one commit, so neither is lost alone."""
     springs = lines.where(F.col("dataset") == "springs").select("line_id", "file_name", "line_bytes")
     checked = without_good_bytes(check_lines(springs, SPRING_TESTS.fields, spellings=PLAIN_SPELLINGS))
     return keep_appended(checked, warehouse, LINES_TABLE, every=every)

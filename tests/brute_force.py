@@ -32,7 +32,8 @@ def split_line(line: bytes, schema: TableSchema) -> list[str | None] | None:
 def parse_line(line: bytes, schema: TableSchema) -> tuple | None:
     """A good line's typed values, or None."""
     texts = split_line(line, schema)
-    readers = {"string": (r"(?s).*", str), "bigint": (r"-?[0-9]{1,18}", int), "double": (r"-?[0-9]{1,18}(\.[0-9]+)?", float)}
+    integer = r"-?[0-9]{1,18}"
+    readers = {"string": (r"(?s).*", str), "bigint": (integer, int), "double": (integer + r"(\.[0-9]+)?", float)}
     values = []
     for text, field in zip(texts or (), schema.fields):
         pattern, convert = readers[field.type]
@@ -145,7 +146,10 @@ def best_kmeans_cost(points: np.ndarray, k: int, runs: int = 10) -> float:
         while len(centres) < k and (gaps := squared_distances(points, centres).min(axis=1)).any():
             centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
         clusters = None
-        while not np.array_equal(clusters, clusters := ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)):
+        while True:
+            before, clusters = clusters, ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+            if np.array_equal(before, clusters):
+                break
             centres = np.array([points[clusters == number].mean(axis=0) for number in np.unique(clusters)])
         costs.append(squared_distances(points, centres).min(axis=1).sum())
     return min(costs)

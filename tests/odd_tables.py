@@ -18,11 +18,12 @@ TABLES = [schema.name for schema in vars(datasets).values() if isinstance(schema
 KEYS = ("row_id", "line_id", "dataset", "file_name")
 HOT_COLUMNS = ("site_id", "station_id", "port", "enrolled", "debt_ratio", "spring_name", "broker_name")
 UNREPORTED_COLUMNS = ("o3", "sc9", "out_ships", "nitrate", "industry")
+DECOMPOSED_TOTAL = unicodedata.normalize("NFD", "총계")
 
 ODD_VALUES = {
     pa.int64(): [None, None, 0, -1, -250, -251, -500, 250, 499, 500, 99_999, 100_000, -100_000, 10**10],
     pa.float64(): [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -0.5, -499.5, 500.0, 1e4],
-    pa.string(): [None, "", " ", "총계", "-1", "0", "a", "A", "a ", "😀" * 10, "긴" * 101, unicodedata.normalize("NFD", "총계")],
+    pa.string(): [None, "", " ", "총계", DECOMPOSED_TOTAL, "-1", "0", "a", "A", "a ", "😀" * 10, "긴" * 101],
     pa.timestamp("us"): [None],
     pa.binary(): [
         b"",

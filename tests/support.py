@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -52,6 +55,20 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence], tolerance: float =
         assert all(_same(a, b, tolerance) for a, b in zip(left, right, strict=True)), f"{left} instead of {right}"
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def assert_scalable_plan(df: DataFrame) -> None:
+    """The plan has no join without keys, no row-at-a-time Python and no window without partitions."""
+    plan = plan_of(df)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window \[.*\n(.*Sort \[.*\n)?.*Exchange SinglePartition", plan), plan
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The table has the columns, types and rows that DuckDB gives for ``sql`` over the folder's tables."""
     with duckdb.connect() as connection:

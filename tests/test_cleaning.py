@@ -71,7 +71,8 @@ def test_integer_bins_are_smoothed_exactly(spark, values, width):
         bins[value // width].append(Fraction(value))
     table = small_frame(spark, zip(values), "x long")
     table = smooth.smooth_integer_bins(table, "x", mean="tallied_mean", median="median", width=width)
-    table = smooth.smooth_bin_boundary(smooth.smooth_bin_mean(table, "x", "mean", width=width), "x", "edge", width=width)
+    table = smooth.smooth_bin_mean(table, "x", "mean", width=width)
+    table = smooth.smooth_bin_boundary(table, "x", "edge", width=width)
     centres = (statistics.mean, statistics.median, statistics.mean)
     expected = [
         (x, *(half_away(centre(bins[x // width])) for centre in centres), (2 * x + width) // (2 * width) * width)
@@ -82,13 +83,15 @@ def test_integer_bins_are_smoothed_exactly(spark, values, width):
 
 def test_continuous_bins_keep_their_edges_at_any_magnitude(spark, either_join):
     below_500 = math.nextafter(500, 0)
-    medians = {-1e-300: -1e-300, -0.0: 1.0, 1.0: 1.0, below_500: 1.0, 500.0: 500.5, 501.0: 500.5, 1e30: 1e30, 2e30: 2e30}
+    medians = {-0.0: 1.0, 1.0: 1.0, below_500: 1.0, 500.0: 500.5, 501.0: 500.5}
+    medians |= {alone: alone for alone in (-1e-300, 1e30, 2e30)}
     table = small_frame(spark, enumerate([*medians, None]), "id long, x double")
     assert_rows(smooth.with_bin_median(table, "x", "median", key="id").drop("id"), [*medians.items(), (None, None)])
 
 
 def test_a_very_wide_integer_bin_takes_its_median_by_rank(spark):
-    smoothed = smooth.smooth_bin_median(spark.range(1000).selectExpr("id", "id * id AS x"), "x", "m", key="id", width=10**9)
+    squares = spark.range(1000).selectExpr("id", "id * id AS x")
+    smoothed = smooth.smooth_bin_median(squares, "x", "m", key="id", width=10**9)
     assert set(rows_of(smoothed.select("m"))) == {(half_away(Fraction(499**2 + 500**2, 2)),)}
 
 

@@ -41,7 +41,8 @@ def test_typed_scan_returns_exactly_the_good_lines(spark, data_dir):
 
 
 def test_streamed_ingest_returns_exactly_the_good_lines(spark, data_dir):
-    parsed = [(line, brute_force.parse_line(line["line_bytes"], SPRING_TESTS)) for line in delivered(data_dir, "springs")]
+    lines = delivered(data_dir, "springs")
+    parsed = [(line, brute_force.parse_line(line["line_bytes"], SPRING_TESTS)) for line in lines]
     expected = [(line["line_id"], line["file_name"], *row) for line, row in parsed if row]
     assert_rows(stream_csv_ingest(spark, data_dir), expected)
 
@@ -73,13 +74,15 @@ def test_port_reload_keeps_the_lines_that_fit_the_table(spark, data_dir):
 def test_types_are_inferred_from_all_usable_lines(spark, data_dir):
     expected = []
     for dataset, schema in DELIVERED.items():
-        lines = filter(None, (brute_force.split_line(line["line_bytes"], schema) for line in delivered(data_dir, dataset)))
+        split = (brute_force.split_line(line["line_bytes"], schema) for line in delivered(data_dir, dataset))
+        lines = [fields for fields in split if fields]
         for field_no, (title, texts) in enumerate(zip(schema.titles, zip(*lines)), 1):
             present = [text for text in texts if text is not None]
             if not all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) for text in present):
                 kind = "string"
             else:
-                kind = "bigint" if present and all(re.fullmatch(r"-?[0-9]{1,18}", text) for text in present) else "double"
+                are_integers = present and all(re.fullmatch(r"-?[0-9]{1,18}", text) for text in present)
+                kind = "bigint" if are_integers else "double"
             expected.append((dataset, field_no, title, kind, len(texts), len(texts) - len(present)))
     assert_rows(deliveries.csv_schema_inference(spark, data_dir), expected)
 

@@ -53,9 +53,10 @@ def test_enrolment_cuts_and_labels(spark, data_dir):
     together += [("rule_345", None, edge) for edge in edges]
     assert_rows(enrolment.enrolment_discretization_job(spark, data_dir), together)
 
-    cuts, reported = sorted({value for _, value in by_entropy}), {school["row_id"] for school in schools}
+    cuts = sorted({value for _, value in by_entropy})
+    reported = {school["row_id"]: school["enrolled"] for school in schools}
     expected = [
-        (school["row_id"], school["enrolled"], *labels(school["enrolled"] if school["row_id"] in reported else None, cuts))
+        (school["row_id"], school["enrolled"], *labels(reported.get(school["row_id"]), cuts))
         for school in records(data_dir, "universities")
     ]
     assert_rows(enrolment.entropy_interval_labels(spark, data_dir), expected)
@@ -100,7 +101,11 @@ def test_natural_edges_of_many_ranges(spark):
     draw = random.Random(3)
     ranges = [sorted(draw.randint(-reach // 4, reach) for _ in "lh") for reach in (12, 130, 2500) for _ in range(100)]
     ends = small_frame(spark, [(number, end) for number, both in enumerate(ranges) for end in both], "id long, x long")
-    expected = [(n, "x", *edge) for n, both in enumerate(ranges) for edge in enumerate(brute_force.natural_edges(*both))]
+    expected = [
+        (number, "x", *edge)
+        for number, both in enumerate(ranges)
+        for edge in enumerate(brute_force.natural_edges(*both))
+    ]
     assert_rows(natural_edges(ends, ["x"], by=["id"]), expected)
 
 
@@ -137,11 +142,14 @@ def test_chimerge_worked_by_hand(spark):
     assert_rows(chimerge_cuts(rows, "값", "도", size=2), [(3, 4), (7, 8)])
 
 
-@pytest.mark.parametrize(("block_pairs", "max_sweeps"), [(3, None), (30, None), (1000, None), (3, 2), (1000, 2), (3, 0)])
+@pytest.mark.parametrize(
+    ("block_pairs", "max_sweeps"), [(3, None), (30, None), (1000, None), (3, 2), (1000, 2), (3, 0)]
+)
 def test_chimerge_does_not_depend_on_the_blocks(spark, block_pairs, max_sweeps):
     draw = random.Random(11)
     values = [draw.choice([50, draw.randrange(200)]) for _ in range(803)]
-    rows = [(value, key, "가" if value < 20 else draw.choice("가나다라" + "마" * (value // 60))) for key, value in enumerate(values)]
+    classes = ["가" if value < 20 else draw.choice("가나다라" + "마" * (value // 60)) for value in values]
+    rows = list(zip(values, range(len(values)), classes))
     cuts = chimerge_cuts(ranked(spark, rows), "값", "도", size=8, max_sweeps=max_sweeps, block_pairs=block_pairs)
     assert_rows(cuts, brute_force.chimerge(rows, 8, 0.35, math.inf if max_sweeps is None else max_sweeps))
 

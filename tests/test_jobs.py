@@ -81,7 +81,7 @@ def test_each_treatment_of_the_springs_is_a_whole_table(spark, sample_dir):
 def test_every_port_row_is_loaded_or_rejected_also_after_a_rerun(spark, sample_dir, warehouse):
     for _ in range(2):
         result = ports.run_port_smoothing(spark, table_path(sample_dir, datasets.PORT_TRAFFIC), warehouse)
-    ids = warehouse.read("port_traffic").select("row_id").union(result.side("rejected").select("row_id"))
+    ids = warehouse.read("port_traffic_loaded").select("row_id").union(result.side("rejected").select("row_id"))
     assert_rows(ids, [(row["row_id"],) for row in records(sample_dir, "port_traffic")])
     assert ("port: duplicate_key",) in rows_of(result.side("rejected").select("reason"))
 
@@ -93,7 +93,7 @@ def test_the_independence_report_has_three_and_five_decimals(spark, sample_dir,
 
 def test_every_cuboid_can_be_read_alone_and_sums_to_the_grand_total(spark, sample_dir, warehouse):
     result = universities.run_university_cube(spark, table_path(sample_dir, datasets.UNIVERSITIES), warehouse)
-    assert not any(-1 in row for row in rows_of(warehouse.read("universities")))
+    assert not any(-1 in row for row in rows_of(warehouse.read("universities_loaded")))
     (grand_total,) = spark.sql("SELECT attending FROM student_cube WHERE cuboid = 7").first()
     cuboids = [result.side(name) for name in result.side_outputs if name != "rejected"]
     assert [tuple(cuboid.columns[:-1]) for cuboid in cuboids] == universities.STUDENTS.cuboids()
@@ -132,7 +132,8 @@ def test_samples_are_delivered_whole_and_in_source_order(spark, sample_dir):
         ids = sorted(row[1] for row in rows_of(result.table) if row[0] == technique)
         assert rows_of(result.side(technique)) == [source[row_id] for row_id in ids]
         assert line == f"{technique} sample: {len(ids)} rows"
-    assert sum(row[1] for row in rows_of(result.side("buckets"))) == sum(row[1] for row in rows_of(result.side("clusters")))
+    in_buckets, in_clusters = (sum(row[1] for row in rows_of(result.side(name))) for name in ("buckets", "clusters"))
+    assert in_buckets == in_clusters
 
 
 def test_every_pick_is_fetched_or_reported(spark, sample_dir):

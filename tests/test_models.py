@@ -63,7 +63,8 @@ def test_profile_importances_and_scores_describe_one_good_tree(spark, data_dir):
         assert entropy == pytest.approx(brute_force.entropy(class_counts) / math.log(2))
         assert counts[majority] == max(class_counts)
         if feature:
-            reaching |= {2 * node_id: here[here[feature] <= threshold], 2 * node_id + 1: here[here[feature] > threshold]}
+            is_lower = here[feature] <= threshold
+            reaching |= {2 * node_id: here[is_lower], 2 * node_id + 1: here[~is_lower]}
         else:
             scores += [(row_id, majority, counts[majority] / n_rows) for row_id in here.index[here["species"].isna()]]
     assert_rows(flowers.tree_score_unlabelled(spark, data_dir), scores)
@@ -81,7 +82,8 @@ def test_profile_importances_and_scores_describe_one_good_tree(spark, data_dir):
 
 def test_a_tree_finds_a_planted_rule_and_survives_storage(spark, warehouse):
     rule = "CASE WHEN id % 50 <= 15 THEN 1 WHEN id % 11 < 5 THEN 2 ELSE 3 END AS `종`"
-    table = spark.range(40_000).selectExpr("id", "id % 50 AS `길이.1`", "1e12 + id % 11 AS width", "id % 7 AS noise", rule)
+    features = ["id % 50 AS `길이.1`", "1e12 + id % 11 AS width", "id % 7 AS noise"]
+    table = spark.range(40_000).selectExpr("id", *features, rule)
     tree = DecisionTree.fit(table, ["길이.1", "width", "noise"], "종", key="id")
     assert {node.threshold for node in tree.nodes.values()} == {15.5, 1e12 + 4.5, None}
     assert tree == DecisionTree.fit(table.repartition(3), tree.features, "종", key="id")

@@ -1,4 +1,4 @@
-"""Every query that has SQL beside it returns what that SQL does."""
+"""Every query that has SQL beside it returns what that SQL does, by a plan that scales."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tablewright import plans, streaming
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable_plan
 
 
 def queries_with_sql() -> list:
@@ -29,4 +29,6 @@ def queries_with_sql() -> list:
 
 @pytest.mark.parametrize(("query", "sql_file"), queries_with_sql())
 def test_query_matches_its_sql(spark, data_dir, query, sql_file):
-    assert_matches_sql(query(spark, data_dir), sql_file.read_text(encoding="utf-8"), data_dir)
+    result = query(spark, data_dir)
+    assert_scalable_plan(result)
+    assert_matches_sql(result, sql_file.read_text(encoding="utf-8"), data_dir)

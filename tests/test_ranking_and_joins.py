@@ -53,9 +53,9 @@ def test_ranks_follow_the_sort_order_of_every_type(spark, kind):
 
 
 def test_a_frequent_value_is_spread_over_many_ranges(spark):
-    rows = spark.range(200_000).selectExpr("id", "IF(id % 2 = 0, 7, id) AS value")
-    sizes = [size for _, size in rows_of(with_ranges(rows, ["value", "id"]).groupBy(RANGE).count())]
-    assert max(sizes) < 200_000 / 16
+    rows = spark.range(8_000_000).selectExpr("id", "IF(id % 2 = 0, 7, id) AS value")
+    ranged, _ = with_ranges(rows, ["value", "id"])
+    assert max(size for _, size in rows_of(ranged.groupBy(RANGE).count())) < 8_000_000 / 16
 
 
 def test_running_totals_carry_across_ranges_within_each_group(spark):
@@ -110,7 +110,8 @@ def test_taking_rows_repeats_them_and_reports_misses(spark, either_join):
 
 def test_upsert_keeps_the_highest_version_with_its_nulls(spark, either_join):
     ddl = "key string, version long, value long"
-    current = latest_rows(small_frame(spark, [("a", 1, 1), ("a", 2, 2), ("b", 9, 9), ("c", 3, 3)], ddl), "key", "version")
+    versions = small_frame(spark, [("a", 1, 1), ("a", 2, 2), ("b", 9, 9), ("c", 3, 3)], ddl)
+    current = latest_rows(versions, "key", "version")
     delivery = small_frame(spark, [("a", 5, None), ("a", 4, 4), ("b", 6, 6), ("A", 7, 7)], ddl)
     merged = upsert(current, delivery, "key", "version")
     expected = [("a", 5, None), ("b", 9, 9), ("c", 3, 3), ("A", 7, 7)]

@@ -21,7 +21,8 @@ SIGNALS = "`길이` long, pos long, value double, length long"
 
 def test_haar_worked_by_hand(spark):
     signal = small_frame(spark, [(5, pos, pos + 1, 5) for pos in range(5)], SIGNALS)
-    expected = [("approximation", 2, 0, 5.0), ("approximation", 2, 1, 4.5), ("detail", 2, 0, -2.0), ("detail", 2, 1, 1.5)]
+    expected = [("approximation", 2, 0, 5.0), ("approximation", 2, 1, 4.5)]
+    expected += [("detail", 2, 0, -2.0), ("detail", 2, 1, 1.5)]
     expected += [("detail", 1, index, value / 2**0.5) for index, value in enumerate([-1, -1, 4])]
     assert_rows(wavelet.haar_decompose(signal, levels=2), expected)
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tablewright.operators import sampling
 from tablewright.operators.sampling import sample_random, sample_stratified, split_train_test
 from tablewright.plans.footfall import reduction
 from tablewright.sources.datasets import FOOTFALL_COUNTS
@@ -28,10 +29,21 @@ def assert_spread_evenly(drawn, candidates, allowance):
         assert abs(len(set(tenth) & set(drawn)) - len(drawn) / 10) <= allowance
 
 
+@pytest.fixture(params=["shortlist", "shortlist too short", "cells"])
+def either_way(request, monkeypatch):
+    """Draw from a shortlist, from one that has to be widened, and as if the sample were large."""
+    if request.param == "shortlist too short":
+        monkeypatch.setattr(sampling, "SHORTLIST_FACTOR", 0.7)
+    if request.param == "cells":
+        monkeypatch.setattr(sampling, "SMALL_SAMPLE", 0)
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 777, 4999, 5000, 6000])
-def test_a_random_sample_has_exactly_its_size(spark, size):
-    drawn = rows_of(sample_random(spark.range(5000), size, key="id"))
+def test_a_random_sample_has_exactly_its_size(spark, either_way, size):
+    table = spark.range(5000)
+    drawn = rows_of(sample_random(table, size, key="id"))
     assert len(set(drawn)) == len(drawn) == min(size, 5000)
+    assert set(drawn) == set(rows_of(table.where(sampling.is_drawn(table, size, key="id"))))
 
 
 def test_samples_depend_on_the_seed_and_not_on_the_layout(spark):
@@ -57,7 +69,7 @@ def test_quotas_are_rounded_down(spark):
     assert Counter(drawn) == {("a", 5, 2): 2, ("b", 3, 1): 1, (None, 2, 1): 1}
 
 
-def test_each_stratum_gives_the_rows_that_a_full_sort_would(spark, either_join):
+def test_each_stratum_gives_the_rows_that_a_full_sort_would(spark, either_join, either_way):
     table = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, NULL, int(sqrt(id))) AS kind")
     expected = table.selectExpr(
         "id",

@@ -41,7 +41,8 @@ def test_p_values_keep_their_precision_far_into_the_tail(spark):
 
 def test_p_values_approach_the_normal_limit_for_billions_of_rows(spark):
     dof, normal_tail = 10**10, math.erfc(2 / math.sqrt(2)) / 2
-    tails = chi_square_p_value(F.lit(dof + 2 * (2 * dof) ** 0.5), F.lit(dof)), slope_p_value(F.lit(1 - 4 / dof), F.lit(dof))
+    statistic, unexplained = F.lit(dof + 2 * (2 * dof) ** 0.5), F.lit(1 - 4 / dof)
+    tails = chi_square_p_value(statistic, F.lit(dof)), slope_p_value(unexplained, F.lit(dof))
     assert list(spark.range(1).select(*tails).first()) == pytest.approx([normal_tail, 2 * normal_tail], rel=1e-3)
 
 
@@ -62,7 +63,8 @@ def test_regression_worked_by_hand(spark, points, expected):
 
 
 def test_correlations_ignore_even_a_huge_shift(spark):
-    table = spark.range(3000).selectExpr("nullif(id % 13, 5) AS a", "id % 13 + id % 3 AS b", "IF(id % 13 = 5, id, 1) AS c")
+    columns = ["nullif(id % 13, 5) AS a", "id % 13 + id % 3 AS b", "IF(id % 13 = 5, id, 1) AS c"]
+    table = spark.range(3000).selectExpr(columns)
     shifted = table.withColumn("a", F.col("a") + 10**17)
     matrix = rows_of(correlation_matrix(table, "abc"))
     assert_rows(correlation_matrix(shifted, "abc"), matrix)
@@ -101,7 +103,8 @@ def test_exactly_independent_columns_have_a_statistic_of_zero(spark):
 def test_histogram_lists_empty_bins_and_widens_a_flat_range(spark):
     histogram = equal_width_histogram(small_frame(spark, zip([0, 1, 6, 9, None]), "x long"), "x", 3)
     assert_rows(histogram, [(0, 0.0, 3.0, 2), (1, 3.0, 6.0, 0), (2, 6.0, 9.0, 2)])
-    assert_rows(equal_width_histogram(small_frame(spark, zip([4, 4]), "x long"), "x"), [(0, 3.5, 4.0, 0), (1, 4.0, 4.5, 2)])
+    widened = equal_width_histogram(small_frame(spark, zip([4, 4]), "x long"), "x")
+    assert_rows(widened, [(0, 3.5, 4.0, 0), (1, 4.0, 4.5, 2)])
 
 
 def test_grid_cells_are_exact_over_the_whole_bigint_range(spark):
@@ -111,7 +114,8 @@ def test_grid_cells_are_exact_over_the_whole_bigint_range(spark):
 
 def test_cube_keeps_null_and_a_member_spelled_like_the_total_apart_from_subtotals(spark):
     cube = Cube(("지역", "a.b"), ("n",), total_label="총계")
-    built = cube.build(small_frame(spark, [("총계", 1, 5), (None, 1, 7), (None, 2, None)], "`지역` string, `a.b` int, n long"))
+    rows = [("총계", 1, 5), (None, 1, 7), (None, 2, None)]
+    built = cube.build(small_frame(spark, rows, "`지역` string, `a.b` int, n long"))
     assert_rows(cube.slice(built, ["지역"]), [("총계", 1, 5), (None, 2, 7)])
     assert_rows(cube.slice(built, ["a.b"]), [("1", 2, 12), ("2", 1, None)])
     assert_rows(cube.slice(cube.merge(built, built), []), [(6, 24)])

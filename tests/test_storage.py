@@ -107,7 +107,8 @@ def test_port_deliveries_merge_in_any_order_and_report_ignored_rows(spark, wareh
 def test_the_login_comes_from_the_session_and_stays_out_of_logs():
     # The address and login are made up for the test.
     login = {"user": "loader", "password": "not-a-real-secret"}
-    settings = {f"spark.tablewright.jdbc.{name}": value for name, value in {"url": "jdbc:example:stats", **login}.items()}
+    settings = {f"spark.tablewright.jdbc.{name}": value for name, value in login.items()}
+    settings["spark.tablewright.jdbc.url"] = "jdbc:example:stats"
     database = Database.from_session(session_on("yarn", settings))
     assert (database.url, database.options) == ("jdbc:example:stats", login)
     assert "secret" not in repr(database)
