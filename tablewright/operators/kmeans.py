@@ -1,9 +1,9 @@
 """k-means clustering in a few passes over the table.
 
-On heavy-tailed data a single k-means run often ends far from the best of several, and an MLlib run
-costs a pass per iteration and cannot start from given centres. So the restarts are tried on a small
-weighted summary of the table, a lightweight coreset (Bachem, Lucic and Krause, 2018), and Lloyd's
-iterations over all rows then continue from the best start until almost no row would move.
+A single k-means run can end in a poor local optimum, and every MLlib run costs a pass per iteration
+and cannot start from given centres. So the restarts are tried on a small weighted summary of the
+table, a lightweight coreset (Bachem, Lucic and Krause, 2018), and Lloyd's iterations over all rows
+then continue from the best start until almost no row would move.
 """
 
 from __future__ import annotations

@@ -27,6 +27,8 @@ MAX_SAMPLES = 2**19
 
 _KEY = "_search_key"
 _PLACE = "_search_place"
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": _MICROSECONDS + "XXX"}
 
 
 def sort_key(names: Sequence[str]) -> Column:
@@ -38,7 +40,7 @@ def sort_key(names: Sequence[str]) -> Column:
 def lowest_keys(df: DataFrame, key: Column, limit: int) -> list[str]:
     """Up to ``limit`` values of a struct ``key``, ascending, as the JSON that ``with_points_below`` takes."""
     ordered = df.select(key.alias(_KEY)).orderBy(_KEY).limit(limit)
-    return [row[0] for row in ordered.select(F.to_json(_KEY)).collect()]
+    return [row[0] for row in ordered.select(F.to_json(_KEY, _EXACT_TIMES)).collect()]
 
 
 def with_points_below(df: DataFrame, key: Column, points: Sequence[str], name: str) -> DataFrame:

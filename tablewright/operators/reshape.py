@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols, finite, literal_array, present
 from tablewright.operators.ranking import with_rank
+from tablewright.session import run_together
 
 
 def name_at(names: Sequence[str], position: Column | str) -> Column:
@@ -45,4 +46,7 @@ def align_by_position(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, name: str = "row_no"
 ) -> DataFrame:
     """Put two tables side by side, each in the order of its unique key; the shorter is padded with nulls."""
-    return with_rank(left, [left_key], name).join(with_rank(right, [right_key], name), name, "full")
+    numbered_left, numbered_right = run_together(
+        left.sparkSession, lambda: with_rank(left, [left_key], name), lambda: with_rank(right, [right_key], name)
+    )
+    return numbered_left.join(numbered_right, name, "full")

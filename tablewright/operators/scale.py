@@ -48,10 +48,6 @@ class ColumnStats:
         digits = len(str(int(max(abs(low), abs(high)))))
         return cls(n_rows, n_values, float(mean), float(std), float(low), float(high), digits)
 
-    @property
-    def varies(self) -> bool:
-        return bool(self.std)
-
     def scale(self, value: Column, technique: str) -> Column:
         """``value`` scaled by these statistics; null if they describe no values."""
         if not self.n_values:

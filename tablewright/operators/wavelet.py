@@ -30,17 +30,22 @@ DEFAULT_LEVELS = 12
 MAX_LEVELS = 20
 
 
+def _level(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The approximations and details of the complete pairs."""
+    even, odd = values[:-1:2], values[1::2]
+    return (even + odd) / np.sqrt(2), (even - odd) / np.sqrt(2)
+
+
 def _transform_block(slots: np.ndarray, values: np.ndarray, levels: int) -> list[np.ndarray]:
     """A block's details of each level, then its approximation. Negative slots hold the head of a longer signal."""
     head, signal = np.split(values[np.argsort(slots, kind="stable")], [np.count_nonzero(slots < 0)])
     bands = []
-    for level in range(levels):
+    for _ in range(levels):
         if len(signal) % 2:
-            first = head[: 2**level].sum() / np.sqrt(2**level) if len(head) else signal[0]
-            signal = np.append(signal, first)
-        even, odd = signal[::2], signal[1::2]
-        bands.append((even - odd) / np.sqrt(2))
-        signal = (even + odd) / np.sqrt(2)
+            signal = np.append(signal, head[0] if len(head) else signal[0])
+        signal, details = _level(signal)
+        head, _ = _level(head)
+        bands.append(details)
     return [*bands, signal]
 
 

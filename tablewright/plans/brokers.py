@@ -35,7 +35,8 @@ def _component_grid(statements: DataFrame, components: PrincipalComponents) -> D
 def run_broker_pca(spark: SparkSession, path: str, *, variance_target: float = VARIANCE_TARGET) -> JobResult:
     """Standardize five financial ratios and project the statements onto the fewest components that keep the variance.
 
-    Side outputs are each component's ``variance``, the ratios' ``loadings`` and the ``scatter`` grid.
+    Side outputs are the ``scores`` with a column per component, each component's ``variance``, the
+    ratios' ``loadings`` and the ``scatter`` grid.
     """
     statements, bad_lines = read_source(spark, path, BROKER_RATIOS)
     components = PrincipalComponents.fit(statements, RATIOS, variance_target)
@@ -50,6 +51,7 @@ def run_broker_pca(spark: SparkSession, path: str, *, variance_target: float = V
             F.get(literal_array(shares.tolist(), "double"), "place").alias("variance_ratio"),
         ),
         {
+            "scores": lambda: components.project(statements).select(ROW_ID, *components.kept),
             "variance": lambda: components.variance(spark),
             "loadings": lambda: components.loadings(spark),
             "scatter": lambda: _component_grid(statements, components),

@@ -12,6 +12,7 @@ from tablewright.operators.discretize.labels import LABELS, label_intervals
 from tablewright.operators.discretize.natural import natural_edges
 from tablewright.plans.job import JobResult, tagged_union
 from tablewright.schema import ROW_ID
+from tablewright.session import run_together
 from tablewright.sources.datasets import UNIVERSITIES
 from tablewright.sources.readers import Source, read_source, read_table, table_path
 from tablewright.sources.warehouse import Warehouse
@@ -35,6 +36,11 @@ def _ranked(schools: DataFrame) -> DataFrame:
     return chimerge.rank_classified(_reported(schools), "enrolled", "province", key=ROW_ID)
 
 
+def _merged_cuts(schools: DataFrame, warehouse: Warehouse, size: int, significance: float) -> DataFrame:
+    ranked = warehouse.replace(RANKED_TABLE, _ranked(schools))
+    return chimerge.chimerge_cuts(ranked, "enrolled", "province", size=size, significance=significance)
+
+
 def _natural_edges(schools: DataFrame) -> DataFrame:
     return natural_edges(_reported(schools), ["enrolled"]).select("edge_no", "edge")
 
@@ -57,9 +63,7 @@ def run_chimerge_discretization(
 ) -> JobResult:
     """Load and rank enrolment, then merge neighbouring intervals while their provinces cannot be told apart."""
     schools, bad_lines = _load(spark, path, warehouse)
-    ranked = warehouse.replace(RANKED_TABLE, _ranked(schools))
-    cuts = chimerge.chimerge_cuts(ranked, "enrolled", "province", size=size, significance=significance)
-    return JobResult(cuts, bad_lines=bad_lines)
+    return JobResult(_merged_cuts(schools, warehouse, size, significance), bad_lines=bad_lines)
 
 
 def run_natural_discretization(spark: SparkSession, path: str) -> JobResult:
@@ -83,10 +87,14 @@ def run_enrolment_discretization(
     the rows, so its cuts have no rank. Each technique is also a side output.
     """
     schools, bad_lines = _load(spark, path, warehouse)
-    ranked = warehouse.replace(RANKED_TABLE, _ranked(schools))
+    by_entropy, by_merging = run_together(
+        spark,
+        lambda: entropy.entropy_cuts(_reported(schools), "enrolled", threshold=threshold),
+        lambda: _merged_cuts(schools, warehouse, size, significance),
+    )
     cuts = {
-        "entropy": entropy.entropy_cuts(_reported(schools), "enrolled", threshold=threshold),
-        "chimerge": chimerge.chimerge_cuts(ranked, "enrolled", "province", size=size, significance=significance),
+        "entropy": by_entropy,
+        "chimerge": by_merging,
         "rule_345": _natural_edges(schools).selectExpr("bigint(NULL) AS cut_rank", "edge AS cut_value"),
     }
     return JobResult(tagged_union(cuts), {name: partial(cuts.get, name) for name in cuts}, bad_lines=bad_lines)

@@ -8,6 +8,7 @@ from tablewright.operators import profile
 from tablewright.operators.independence import Contingency, pairwise_independence
 from tablewright.plans.job import JobResult, figure, load_table
 from tablewright.scratch import materialize
+from tablewright.session import run_together
 from tablewright.sources.datasets import FIRMS
 from tablewright.sources.readers import read_source, read_table, table_path
 from tablewright.sources.warehouse import Warehouse
@@ -22,9 +23,9 @@ def run_firm_independence(spark: SparkSession, path: str, warehouse: Warehouse)
     rows, bad_lines = read_source(spark, path, schema)
     firms, rejected = load_table(warehouse, rows.select(schema.names), schema)
     cells = materialize(layout.count(firms))
-    test = layout.test(layout.row_sums(cells))
+    table, test = run_together(spark, lambda: layout.table(cells), lambda: layout.test(layout.row_sums(cells)))
     return JobResult(
-        layout.table(cells).withColumns(test.columns()),
+        table.withColumns(test.columns()),
         {"rejected": lambda: rejected},
         lambda: [f"statistic = {figure(test.statistic, 3)}, p-value = {figure(test.p_value, 5)}"],
         bad_lines,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.binning import bin_number
-from tablewright.operators.histogram import bucket_frequencies
+from tablewright.operators.histogram import bucket_frequencies, equal_width_histogram
 from tablewright.operators.joins import take_rows
 from tablewright.operators.kmeans import Clustering
 from tablewright.operators.pca import PrincipalComponents
@@ -18,35 +18,58 @@ from tablewright.plans.footfall.tables import BUCKET_WIDTH, SAMPLE_SIZE, read_fo
 from tablewright.plans.job import JobResult, tagged_union
 from tablewright.schema import ROW_ID
 from tablewright.scratch import materialize
+from tablewright.session import run_together
 from tablewright.sources.datasets import FOOTFALL, FOOTFALL_COUNTS
 from tablewright.sources.readers import read_source, table_path
 
 N_CLUSTERS = 10
 
 
+def _shown(totals: DataFrame, stratum: Column) -> DataFrame:
+    """The columns that say which row was drawn from where. A CSV source may have no sites."""
+    names = [name for name in (ROW_ID, "site_id", "total") if name in totals.columns]
+    return totals.select(*names, stratum.cast("long").alias("stratum"))
+
+
+def _sample_at_random(totals: DataFrame, size: int, seed: int) -> DataFrame:
+    n_rows = totals.count()
+    drawn = sample_random(_shown(totals, F.lit(0)), size, key=ROW_ID, seed=f"random-{seed}", n_rows=n_rows)
+    return drawn.withColumn("stratum_rows", F.lit(n_rows))
+
+
+def _sample_by_bucket(totals: DataFrame, size: int, seed: int) -> DataFrame:
+    bucketed = _shown(totals.dropna(subset=FOOTFALL_COUNTS), bin_number(F.col("total"), BUCKET_WIDTH))
+    return sample_stratified(bucketed, ["stratum"], size, key=ROW_ID, seed=f"histogram-{seed}").drop("quota")
+
+
+def _sample_by_cluster(totals: DataFrame, size: int, seed: int, n_clusters: int) -> tuple[DataFrame, DataFrame]:
+    """The sample and the clusters. Their sizes are known from fitting, so only shortlisted rows are assigned."""
+    clustering = Clustering.fit(totals, FOOTFALL_COUNTS, n_clusters, key=ROW_ID, seed=seed)
+    clusters = clustering.summary(totals.sparkSession)
+    clustered = _shown(clustering.assign(totals), F.col("cluster_no"))
+    strata = clusters.selectExpr("cluster_no AS stratum", "cluster_rows AS stratum_rows")
+    drawn = sample_stratified(clustered, ["stratum"], size, key=ROW_ID, seed=f"cluster-{seed}", strata=strata)
+    return drawn.drop("quota"), clusters
+
+
 def run_footfall_sampling(
     spark: SparkSession, path: str, *, size: int = SAMPLE_SIZE, n_clusters: int = N_CLUSTERS, seed: int = 0
 ) -> JobResult:
-    """Reduce foot traffic to about ``size`` rows at random, in proportion to histogram buckets, and to clusters.
+    """Reduce foot traffic to a sample three ways: at random, in proportion to histogram buckets, and to clusters.
 
-    Each sample is also a side output, with all source columns and in source order, as are the
-    ``buckets`` and ``clusters`` that served as strata.
+    Each sample is also a side output, with all source columns and in source order. So are the
+    ``buckets`` and ``clusters`` that served as strata, and the ``chart`` of the buckets' frequencies.
     """
     footfall, bad_lines = read_source(spark, path, FOOTFALL)
-    totals, n_rows = with_total(footfall), footfall.count()
-    shown = [name for name in (ROW_ID, "site_id", "total") if name in totals.columns]
-    clustering = Clustering.fit(footfall, FOOTFALL_COUNTS, n_clusters, key=ROW_ID, seed=seed)
-
-    at_random = sample_random(totals.select(shown), size, key=ROW_ID, seed=f"random-{seed}", n_rows=n_rows)
-    bucketed = totals.dropna(subset="total").select(*shown, bin_number(F.col("total"), BUCKET_WIDTH).alias("stratum"))
-    clustered = clustering.assign(totals).select(*shown, F.col("cluster_no").alias("stratum"))
-    cluster_sizes = clustering.summary(spark).selectExpr("cluster_no AS stratum", "cluster_rows AS stratum_rows")
-    stratified = partial(sample_stratified, by=["stratum"], size=size, key=ROW_ID)
-    samples = {
-        "random": at_random.select(*shown, F.lit(0).alias("stratum"), F.lit(n_rows).alias("stratum_rows")),
-        "histogram": stratified(bucketed, seed=f"histogram-{seed}").drop("quota"),
-        "cluster": stratified(clustered, seed=f"cluster-{seed}", strata=cluster_sizes).drop("quota"),
-    }
+    totals = with_total(footfall)
+    at_random, by_bucket, (by_cluster, clusters) = run_together(
+        spark,
+        lambda: _sample_at_random(totals, size, seed),
+        lambda: _sample_by_bucket(totals, size, seed),
+        lambda: _sample_by_cluster(totals, size, seed, n_clusters),
+    )
+    samples = {"random": at_random, "histogram": by_bucket, "cluster": by_cluster}
+    buckets = bucket_frequencies(totals, "total", BUCKET_WIDTH)
 
     def whole_rows(technique: str) -> DataFrame:
         return take_rows(footfall, samples[technique].select(ROW_ID), ROW_ID).orderBy(ROW_ID)
@@ -55,8 +78,9 @@ def run_footfall_sampling(
         return [f"{technique} sample: {sample.count()} rows" for technique, sample in samples.items()]
 
     side_outputs = {technique: partial(whole_rows, technique) for technique in samples}
-    side_outputs["buckets"] = lambda: bucket_frequencies(totals, "total", BUCKET_WIDTH)
-    side_outputs["clusters"] = lambda: clustering.summary(spark)
+    side_outputs["buckets"] = lambda: buckets
+    side_outputs["clusters"] = lambda: clusters
+    side_outputs["chart"] = lambda: equal_width_histogram(materialize(buckets), "frequency")
     return JobResult(tagged_union(samples), side_outputs, sample_sizes, bad_lines)
 
 

@@ -10,31 +10,40 @@ from tablewright.operators import impute
 from tablewright.operators.ranking import distinct_in_order
 from tablewright.plans.job import JobResult, tagged_union
 from tablewright.schema import ROW_ID
+from tablewright.session import run_together
 from tablewright.sources.datasets import SPRING_MEASURES, SPRING_TESTS
 from tablewright.sources.readers import read_source, read_table, table_path
 
 SPOT_CHECK_SERIALS = (4, 17, 20)
+ZEROS = {"string": "0", "bigint": 0, "double": 0.0}
+
+
+def _fill_zeros(tests: DataFrame) -> DataFrame:
+    return impute.fill_constant(tests, {name: ZEROS[kind] for name, kind in tests.dtypes if kind in ZEROS})
+
+
+TREATMENTS = {
+    "drop": impute.drop_missing,
+    "constant": _fill_zeros,
+    "mean": partial(impute.fill_mean, columns=SPRING_MEASURES),
+    "class_mean": partial(impute.fill_mean, columns=SPRING_MEASURES, by=["verdict"]),
+    "regression": partial(impute.fill_regression, first="bacteria", second="nitrate"),
+}
 
 
 def run_spring_missing_values(spark: SparkSession, path: str) -> JobResult:
     """Treat the gaps in spring tests five ways: drop the row, or fill by constant, mean, class mean or regression.
 
     Every treatment starts from the original rows and is a side output of its own, with all columns.
+    ``spot_check`` shows a few serial numbers under all five.
     """
     tests, bad_lines = read_source(spark, path, SPRING_TESTS)
-    zeros = {field.name: "0" if field.type == "string" else 0 for field in SPRING_TESTS.fields}
-    treated = {
-        "drop": impute.drop_missing(tests),
-        "constant": impute.fill_constant(tests, {name: zero for name, zero in zeros.items() if name in tests.columns}),
-        "mean": impute.fill_mean(tests, SPRING_MEASURES),
-        "class_mean": impute.fill_mean(tests, SPRING_MEASURES, by=["verdict"]),
-        "regression": impute.fill_regression(tests, *SPRING_MEASURES),
-    }
-    return JobResult(
-        tagged_union(treated).select("technique", ROW_ID, "verdict", *SPRING_MEASURES),
-        {technique: partial(treated.get, technique) for technique in treated},
-        bad_lines=bad_lines,
-    )
+    treated = dict(zip(TREATMENTS, run_together(spark, *(partial(treat, tests) for treat in TREATMENTS.values()))))
+    together = tagged_union(treated)
+    side_outputs = {technique: partial(treated.get, technique) for technique in treated}
+    side_outputs["spot_check"] = lambda: together.where(together["serial_no"].isin(*SPOT_CHECK_SERIALS))
+    table = together.select("technique", ROW_ID, "verdict", *SPRING_MEASURES)
+    return JobResult(table, side_outputs, bad_lines=bad_lines)
 
 
 def spring_missing_values_job(spark: SparkSession, data_dir: str) -> DataFrame:

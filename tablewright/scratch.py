@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +12,21 @@ from tablewright.session import runs_on_one_machine
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_folder_lock = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a temporary one only on a single machine."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
-    if not folder:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tablewright-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+    with _folder_lock:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
+        if not folder:
+            if not runs_on_one_machine(spark):
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="tablewright-")
+        if not in_use:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.impute import gap_count
@@ -23,13 +24,15 @@ def keep_prepared_readings(
     """Append arriving readings, mean-filled and standardized, with the number of gaps each had.
 
     The statistics are fitted on ``history`` and stored on the first start only, so all rows of the
-    table stay comparable however often the job resumes.
+    table stay comparable however often the job resumes. A pollutant that never varied there comes out 0.
     """
     if not warehouse.exists(SCALER_TABLE):
         warehouse.replace(SCALER_TABLE, Scaler.fit(history, POLLUTANTS).to_frame(warehouse.spark))
     scaler = Scaler.from_frame(warehouse.read(SCALER_TABLE))
     counted = readings.select(ROW_ID, "station_id", *POLLUTANTS, gap_count(readings, POLLUTANTS).alias("n_gaps"))
-    return keep_appended(scaler.apply(counted, fill=True), warehouse, PREPARED_TABLE, every=every)
+    without_scale = {name: F.lit(0.0) for name, stats in scaler.stats.items() if stats.std == 0}
+    prepared = scaler.apply(counted, fill=True).withColumns(without_scale)
+    return keep_appended(prepared, warehouse, PREPARED_TABLE, every=every)
 
 
 def stream_fill_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:

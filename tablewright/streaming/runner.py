@@ -15,10 +15,14 @@ from tablewright.sources.warehouse import Warehouse
 # A backlog is worked off in batches of at most this much input, so a stop loses little work.
 BATCH_BYTES = 64 * 2**30
 
+# By default Spark ignores a file that arrives with a modification time a week behind the others.
+ANY_AGE = "36500d"
+
 
 def read_stream(spark: SparkSession, path: str, *, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file. One must be there already, to give the schema."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
     if not filesystem.is_file(spark, path):
         return reader.parquet(path)
     # Spark streams folders and patterns only, so a file is given as a pattern that matches just it.

@@ -52,8 +52,9 @@ def test_ranks_follow_the_sort_order_of_every_type(spark, kind):
     assert_rows(ranked.select("expected", "rank_no"), [(rank, rank) for rank in range(len(rows))])
 
 
-def test_a_frequent_value_is_spread_over_many_ranges(spark):
-    rows = spark.range(8_000_000).selectExpr("id", "IF(id % 2 = 0, 7, id) AS value")
+@pytest.mark.parametrize("kind", ["bigint({})", "timestamp_micros({})", "to_timestamp_ntz(timestamp_micros({}))"])
+def test_a_frequent_value_is_spread_over_many_ranges(spark, kind):
+    rows = spark.range(8_000_000).withColumn("value", F.expr(kind.format("IF(id % 2 = 0, 7, id)")))
     ranged, _ = with_ranges(rows, ["value", "id"])
     assert max(size for _, size in rows_of(ranged.groupBy(RANGE).count())) < 8_000_000 / 16
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -38,6 +39,8 @@ class Arrivals:
         """Deliver more parts, and return a stream that takes one file per batch."""
         for _ in range(n_parts):
             pq.write_table(self.parts.pop(0), self.folder / ".in-transit")
+            # Each part bears an older date than the one before it, as copied files may.
+            os.utime(self.folder / ".in-transit", (0, 10**9 + 10**7 * len(self.parts)))
             (self.folder / ".in-transit").rename(self.folder / f"part-{len(self.parts)}.parquet")
         return read_stream(self.spark, str(self.folder), batch_bytes=1)
 
