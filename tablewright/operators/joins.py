@@ -50,7 +50,7 @@ def attach(df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "left
     ``HOT_GROUPS_PER_PARTITION`` per shuffle partition; the other rows meet theirs in an even shuffle.
     """
     spark = df.sparkSession
-    groups = materialize(groups)
+    df, groups = df.drop(*(name for name in groups.columns if name not in by)), materialize(groups)
     n_bytes, n_rows = groups.agg(F.sum(_row_bytes(groups)), F.sum(GROUP_ROWS)).first()
     if (n_bytes or 0) <= broadcast_limit(spark):
         return join_on_groups(df, F.broadcast(groups.drop(GROUP_ROWS)), by, how)

@@ -83,7 +83,7 @@ def with_running_totals(
     rows = _carry_through_groups(rows, slices, names, by) if by else _carry_through_table(rows, slices, names)
 
     return rows.select(
-        *cols(df.columns),
+        *cols(name for name in df.columns if name not in (*names, *totals.values())),
         *((col(f"_local_{name}") + F.coalesce(col(f"_carried_{name}"), F.lit(0))).alias(name) for name in names),
         *(F.coalesce(col(f"_total_{name}"), col(f"_slice_{name}")).alias(into) for name, into in totals.items()),
     )

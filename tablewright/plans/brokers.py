@@ -69,15 +69,19 @@ def broker_pca_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_broker_pca(spark, table_path(data_dir, BROKER_RATIOS)).table
 
 
+def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reduced table: one row per complete statement and one column per kept component."""
+    return run_broker_pca(spark, table_path(data_dir, BROKER_RATIOS)).side("scores")
+
+
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each ratio in each kept component."""
-    return PrincipalComponents.fit(read_table(spark, data_dir, BROKER_RATIOS), RATIOS, VARIANCE_TARGET).loadings(spark)
+    return run_broker_pca(spark, table_path(data_dir, BROKER_RATIOS)).side("loadings")
 
 
 def pca_scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements counted on a grid over their first three components."""
-    statements = read_table(spark, data_dir, BROKER_RATIOS)
-    return _component_grid(statements, PrincipalComponents.fit(statements, RATIOS, VARIANCE_TARGET))
+    return run_broker_pca(spark, table_path(data_dir, BROKER_RATIOS)).side("scatter")
 
 
 def kmeans_on_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,52 +4,53 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.binning import bin_number
+from tablewright.functions.columns import cols, row_total
+from tablewright.operators import sampling
 from tablewright.operators.histogram import bucket_frequencies, equal_width_histogram
-from tablewright.operators.joins import take_rows
 from tablewright.operators.kmeans import Clustering
 from tablewright.operators.pca import PrincipalComponents
 from tablewright.operators.profile import column_moments
-from tablewright.operators.sampling import sample_random, sample_stratified, split_train_test
 from tablewright.plans.footfall.tables import BUCKET_WIDTH, SAMPLE_SIZE, read_footfall, with_total
 from tablewright.plans.job import JobResult, tagged_union
 from tablewright.schema import ROW_ID
 from tablewright.scratch import materialize
 from tablewright.session import run_together
 from tablewright.sources.datasets import FOOTFALL, FOOTFALL_COUNTS
-from tablewright.sources.readers import read_source, table_path
+from tablewright.sources.readers import read_source, read_table, table_path
 
 N_CLUSTERS = 10
 
 
-def _shown(totals: DataFrame, stratum: Column) -> DataFrame:
-    """The columns that say which row was drawn from where. A CSV source may have no sites."""
-    names = [name for name in (ROW_ID, "site_id", "total") if name in totals.columns]
-    return totals.select(*names, stratum.cast("long").alias("stratum"))
+def _draw_at_random(footfall: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+    n_rows = footfall.count()
+    drawn = sampling.sample_random(footfall, size, key=ROW_ID, seed=f"random-{seed}", n_rows=n_rows)
+    return drawn.withColumns({"stratum": F.lit(0), "stratum_rows": F.lit(n_rows)})
 
 
-def _sample_at_random(totals: DataFrame, size: int, seed: int) -> DataFrame:
-    n_rows = totals.count()
-    drawn = sample_random(_shown(totals, F.lit(0)), size, key=ROW_ID, seed=f"random-{seed}", n_rows=n_rows)
-    return drawn.withColumn("stratum_rows", F.lit(n_rows))
+def _draw_by_bucket(footfall: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+    bucket = bin_number(row_total(FOOTFALL_COUNTS), BUCKET_WIDTH)
+    bucketed = footfall.dropna(subset=FOOTFALL_COUNTS).withColumn("stratum", bucket)
+    return sampling.sample_stratified(bucketed, ["stratum"], size, key=ROW_ID, seed=f"histogram-{seed}")
 
 
-def _sample_by_bucket(totals: DataFrame, size: int, seed: int) -> DataFrame:
-    bucketed = _shown(totals.dropna(subset=FOOTFALL_COUNTS), bin_number(F.col("total"), BUCKET_WIDTH))
-    return sample_stratified(bucketed, ["stratum"], size, key=ROW_ID, seed=f"histogram-{seed}").drop("quota")
+def _draw_by_cluster(footfall: DataFrame, clustering: Clustering, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+    """The clusters' sizes are known from fitting them, so only shortlisted rows are ever assigned."""
+    assigned = clustering.assign(footfall).withColumnRenamed("cluster_no", "stratum")
+    clusters = clustering.summary(footfall.sparkSession)
+    sizes = clusters.selectExpr("cluster_no AS stratum", "cluster_rows AS stratum_rows")
+    return sampling.sample_stratified(assigned, ["stratum"], size, key=ROW_ID, seed=f"cluster-{seed}", strata=sizes)
 
 
-def _sample_by_cluster(totals: DataFrame, size: int, seed: int, n_clusters: int) -> tuple[DataFrame, DataFrame]:
-    """The sample and the clusters. Their sizes are known from fitting, so only shortlisted rows are assigned."""
-    clustering = Clustering.fit(totals, FOOTFALL_COUNTS, n_clusters, key=ROW_ID, seed=seed)
-    clusters = clustering.summary(totals.sparkSession)
-    clustered = _shown(clustering.assign(totals), F.col("cluster_no"))
-    strata = clusters.selectExpr("cluster_no AS stratum", "cluster_rows AS stratum_rows")
-    drawn = sample_stratified(clustered, ["stratum"], size, key=ROW_ID, seed=f"cluster-{seed}", strata=strata)
-    return drawn.drop("quota"), clusters
+def _clusters(footfall: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = 0) -> Clustering:
+    return Clustering.fit(footfall, FOOTFALL_COUNTS, n_clusters, key=ROW_ID, seed=seed)
+
+
+def _like_source(drawn: DataFrame, footfall: DataFrame) -> DataFrame:
+    return drawn.select(cols(footfall.columns)).orderBy(ROW_ID)
 
 
 def run_footfall_sampling(
@@ -61,27 +62,27 @@ def run_footfall_sampling(
     ``buckets`` and ``clusters`` that served as strata, and the ``chart`` of the buckets' frequencies.
     """
     footfall, bad_lines = read_source(spark, path, FOOTFALL)
-    totals = with_total(footfall)
-    at_random, by_bucket, (by_cluster, clusters) = run_together(
+    at_random, by_bucket, clustering = run_together(
         spark,
-        lambda: _sample_at_random(totals, size, seed),
-        lambda: _sample_by_bucket(totals, size, seed),
-        lambda: _sample_by_cluster(totals, size, seed, n_clusters),
+        lambda: _draw_at_random(footfall, size, seed),
+        lambda: _draw_by_bucket(footfall, size, seed),
+        lambda: _clusters(footfall, n_clusters, seed),
     )
+    by_cluster = _draw_by_cluster(footfall, clustering, size, seed)
     samples = {"random": at_random, "histogram": by_bucket, "cluster": by_cluster}
-    buckets = bucket_frequencies(totals, "total", BUCKET_WIDTH)
-
-    def whole_rows(technique: str) -> DataFrame:
-        return take_rows(footfall, samples[technique].select(ROW_ID), ROW_ID).orderBy(ROW_ID)
-
-    def sample_sizes() -> list[str]:
-        return [f"{technique} sample: {sample.count()} rows" for technique, sample in samples.items()]
-
-    side_outputs = {technique: partial(whole_rows, technique) for technique in samples}
-    side_outputs["buckets"] = lambda: buckets
-    side_outputs["clusters"] = lambda: clusters
-    side_outputs["chart"] = lambda: equal_width_histogram(materialize(buckets), "frequency")
-    return JobResult(tagged_union(samples), side_outputs, sample_sizes, bad_lines)
+    shown = [name for name in (ROW_ID, "site_id") if name in footfall.columns] + ["total", "stratum", "stratum_rows"]
+    buckets = bucket_frequencies(with_total(footfall), "total", BUCKET_WIDTH)
+    return JobResult(
+        tagged_union({technique: with_total(drawn).select(shown) for technique, drawn in samples.items()}),
+        {
+            **{technique: partial(_like_source, drawn, footfall) for technique, drawn in samples.items()},
+            "buckets": lambda: buckets,
+            "clusters": lambda: clustering.summary(spark),
+            "chart": lambda: equal_width_histogram(materialize(buckets), "frequency"),
+        },
+        lambda: [f"{technique} sample: {drawn.count()} rows" for technique, drawn in samples.items()],
+        bad_lines,
+    )
 
 
 def footfall_sampling_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +90,28 @@ def footfall_sampling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_footfall_sampling(spark, table_path(data_dir, FOOTFALL)).table
 
 
+def sample_random(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A simple random sample of exactly 2,000 whole rows, in source order."""
+    footfall = read_table(spark, data_dir, FOOTFALL)
+    return _like_source(_draw_at_random(footfall), footfall)
+
+
+def sample_by_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 2,000 whole rows, drawn in proportion to the buckets of their totals, in source order."""
+    footfall = read_table(spark, data_dir, FOOTFALL)
+    return _like_source(_draw_by_bucket(footfall), footfall)
+
+
+def sample_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 2,000 whole rows, drawn in proportion to ten clusters, in source order."""
+    footfall = read_table(spark, data_dir, FOOTFALL)
+    return _like_source(_draw_by_cluster(footfall, _clusters(footfall)), footfall)
+
+
 def sample_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the rows, with an exact proportional quota for every site."""
     footfall = read_footfall(spark, data_dir)
-    drawn = sample_stratified(footfall, ["site_id"], lambda n_rows: n_rows // 10, key=ROW_ID)
+    drawn = sampling.sample_stratified(footfall, ["site_id"], lambda n_rows: n_rows // 10, key=ROW_ID)
     return drawn.select(ROW_ID, "site_id", "stratum_rows", "quota", *FOOTFALL_COUNTS)
 
 
@@ -100,7 +119,7 @@ def sample_mean_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each count's mean in a random sample of the complete rows, beside its mean and spread in all of them."""
     complete = read_footfall(spark, data_dir).where("total IS NOT NULL")
     full = materialize(column_moments(complete, FOOTFALL_COUNTS).toDF("column_name", "n_rows", "full_mean", "full_std"))
-    sample = sample_random(complete, SAMPLE_SIZE, key=ROW_ID, n_rows=full.first()["n_rows"])
+    sample = sampling.sample_random(complete, SAMPLE_SIZE, key=ROW_ID, n_rows=full.first()["n_rows"])
     estimates = column_moments(sample, FOOTFALL_COUNTS).toDF("column_name", "n_sample", "sample_mean", "sample_std")
     both = full.join(estimates, "column_name").where("n_rows > 0")
     return both.select("column_name", "n_sample", "full_mean", "full_std", "sample_mean")
@@ -108,19 +127,18 @@ def sample_mean_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row assigned, repeatably, to a training or test set of exact size, 70 to 30."""
-    return split_train_test(read_footfall(spark, data_dir).select(ROW_ID, "site_id"), key=ROW_ID)
+    return sampling.split_train_test(read_footfall(spark, data_dir).select(ROW_ID, "site_id"), key=ROW_ID)
 
 
 def kmeans_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete row's cluster among ten, found on the unscaled counts, and that cluster's size."""
     footfall = read_footfall(spark, data_dir)
-    clustering = Clustering.fit(footfall, FOOTFALL_COUNTS, N_CLUSTERS, key=ROW_ID)
-    return clustering.assign(footfall).select(ROW_ID, "cluster_no", "cluster_rows")
+    return _clusters(footfall).assign(footfall).select(ROW_ID, "cluster_no", "cluster_rows")
 
 
 def kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and centre of each of those ten clusters: the typical crowds."""
-    return Clustering.fit(read_footfall(spark, data_dir), FOOTFALL_COUNTS, N_CLUSTERS, key=ROW_ID).summary(spark)
+    return _clusters(read_footfall(spark, data_dir)).summary(spark)
 
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,28 @@ def spring_serial_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The springs' names in the order in which they first appear."""
     return distinct_in_order(read_table(spark, data_dir, SPRING_TESTS), "spring_name", ROW_ID)
+
+
+def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spring tests that have nothing missing."""
+    return TREATMENTS["drop"](read_table(spark, data_dir, SPRING_TESTS))
+
+
+def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spring tests with a zero in every gap."""
+    return TREATMENTS["constant"](read_table(spark, data_dir, SPRING_TESTS))
+
+
+def fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spring tests with each measure's gaps filled by its mean."""
+    return TREATMENTS["mean"](read_table(spark, data_dir, SPRING_TESTS))
+
+
+def fill_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spring tests with each measure's gaps filled by its mean among tests of the same verdict."""
+    return TREATMENTS["class_mean"](read_table(spark, data_dir, SPRING_TESTS))
+
+
+def fill_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spring tests with missing bacteria predicted from nitrate, and missing nitrate from bacteria."""
+    return TREATMENTS["regression"](read_table(spark, data_dir, SPRING_TESTS))

@@ -36,9 +36,8 @@ _RESERVED_NAMES = (ROW_ID, REASON, "file_name", "line_bytes")
 
 
 class _Layout(NamedTuple):
-    """The lines of all files that start with the same header."""
+    """The data lines of all files that start with the same header."""
 
-    header: str
     titles: list[str]
     lines: DataFrame
 
@@ -58,25 +57,27 @@ def _layouts(lines: DataFrame, encoding: str) -> list[_Layout]:
     first_line = F.min_by("line_bytes", "_place").alias("line_bytes")
     first_lines = lines.where("_split = 0").groupBy("file_name").agg(first_line)
     files = materialize(split_lines(first_lines, encoding))
-    distinct = files.groupBy("_text", "_fields").agg(F.min("file_name").alias("first_file"))
+    distinct = files.groupBy("line_bytes", "_fields").agg(F.min("file_name").alias("first_file"))
     headers = distinct.orderBy("first_file").limit(MAX_HEADERS + 1)
-    headers = headers.select("_text", F.transform("_fields", field_value)).collect()
+    headers = headers.select("line_bytes", F.transform("_fields", field_value)).collect()
     if not 0 < len(headers) <= MAX_HEADERS:
         raise ValueError(f"the files must start with a header, and have at most {MAX_HEADERS} different ones")
     layouts = []
     for header, titles in headers:
+        is_header = F.col("line_bytes") == F.lit(header)
         # The list of files is no larger than the one Spark already holds to plan the scan.
-        own_files = F.broadcast(files.where(F.col("_text") == header).select("file_name"))
+        own_files = F.broadcast(files.where(is_header).select("file_name"))
         own_lines = lines if len(headers) == 1 else lines.join(own_files, "file_name", "left_semi")
-        layouts.append(_Layout(header, [title or f"column_{no}" for no, title in enumerate(titles, 1)], own_lines))
+        named = [title or f"column_{field_no}" for field_no, title in enumerate(titles, 1)]
+        layouts.append(_Layout(named, own_lines.where(~is_header)))
     return layouts
 
 
 def _inferred_fields(layouts: Sequence[_Layout], encoding: str) -> list[Field]:
     """A field per title, with the widest type that the title has under any header."""
-    labelled = [layout.lines.withColumn("_header", F.lit(layout.header)) for layout in layouts]
-    lines = split_lines(reduce(DataFrame.unionByName, labelled), encoding).where("_text != _header")
-    found = infer_types(lines, {layout.header: layout.titles for layout in layouts}, by="_header", encoding=encoding)
+    labelled = [layout.lines.withColumn("_layout", F.lit(str(place))) for place, layout in enumerate(layouts)]
+    titles = {str(place): layout.titles for place, layout in enumerate(layouts)}
+    found = infer_types(reduce(DataFrame.unionByName, labelled), titles, by="_layout", encoding=encoding)
     seen = {title: set() for layout in layouts for title in layout.titles}
     for row in found.where("n_missing < n_lines").collect():
         seen[row.column_name].add(row.inferred_type)
@@ -119,9 +120,10 @@ def read_csv(
     layouts = _layouts(_read_lines(spark, path), encoding)
     declared = schema.fields if schema else _inferred_fields(layouts, encoding)
     parts, fields = [], []
-    for header, titles, lines in layouts:
-        fields += _match(titles, declared)
-        parts.append(check_lines(lines, fields[-len(titles) :], header=header, encoding=encoding))
+    for titles, lines in layouts:
+        matched = _match(titles, declared)
+        parts.append(check_lines(lines, matched, encoding=encoding))
+        fields += matched
     checked = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
     accepted, rejected = sort_out(_with_row_ids(materialize(without_good_bytes(checked))), fields)
     return Screened(accepted.drop("file_name"), rejected)

@@ -74,16 +74,14 @@ def check_lines(
     lines: DataFrame,
     fields: Sequence[Field],
     *,
-    header: str | None = None,
     encoding: str = DEFAULT_ENCODING,
     spellings: Mapping[str, str] = NUMBER_SPELLINGS,
 ) -> DataFrame:
     """Every line that is not skipped, with its typed ``fields`` and a ``reason`` that is null for a good line.
 
-    ``header`` is the text of the header line, by default the fields' titles. ``spellings`` gives
-    the pattern that a number of each type must match.
+    ``spellings`` gives the pattern that a number of each type must match.
     """
-    header = ",".join(field.title for field in fields) if header is None else header
+    header = ",".join(field.title for field in fields)
     split = split_lines(lines, encoding).where(~F.col("_text").isin("", header))
     texts = {f"_field{place}": csv_text.field_value(F.get("_fields", place)) for place in range(len(fields))}
     values = list(zip(map(F.col, texts), fields))

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 import re
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,10 +54,8 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence], tolerance: float =
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_scalable_plan(df: DataFrame) -> None:

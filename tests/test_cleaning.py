@@ -56,6 +56,14 @@ def test_smoothing_worked_by_hand(spark):
     assert_rows(table.drop("id", "수"), expected)
 
 
+def test_a_column_can_be_smoothed_in_place(spark):
+    rows = [(1, 1, 1.0), (2, 2, 2.0), (3, 9, 9.0), (4, None, math.nan)]
+    table = small_frame(spark, rows, "id long, n long, x double")
+    means = smooth.smooth_bin_mean(table, "n", "n")
+    smoothed = smooth.smooth_bin_median(means, "x", "x", key="id")
+    assert_rows(smoothed.select("n", "x"), [(4, 2.0)] * 3 + [(None, None)])
+
+
 def test_regression_smoothing_worked_by_hand(spark):
     smoothed = smooth.smooth_regression(small_frame(spark, LINE, "x long, y long"), {"y": ("x", "y")})
     assert_rows(smoothed, enumerate([2.8, 3.4, 4.0, 4.6, 5.2], start=1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -27,8 +28,21 @@ def queries_with_sql() -> list:
     return cases
 
 
-@pytest.mark.parametrize(("query", "sql_file"), queries_with_sql())
-def test_query_matches_its_sql(spark, data_dir, query, sql_file):
+def compare(spark, data_dir, query, sql_file):
     result = query(spark, data_dir)
     assert_scalable_plan(result)
     assert_matches_sql(result, sql_file.read_text(encoding="utf-8"), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons on one folder, running side by side, since each mostly waits for planning."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = {case["query"]: case["sql_file"] for case in cases}
+    with ThreadPoolExecutor(6) as pool:
+        yield {(query, file): pool.submit(compare, spark, data_dir, query, file) for query, file in selected.items()}
+
+
+@pytest.mark.parametrize(("query", "sql_file"), queries_with_sql())
+def test_query_matches_its_sql(comparisons, query, sql_file):
+    comparisons[query, sql_file].result()

@@ -60,6 +60,8 @@ def test_components_of_the_financial_ratios(spark, data_dir):
         for place, score in enumerate(row)
     ]
     assert_rows(brokers.broker_pca_job(spark, data_dir), expected, 1e-8)
+    wide = [(row_id, *row) for row_id, row in zip(statements.index, scores.tolist())]
+    assert_rows(brokers.pca_scores(spark, data_dir), wide, 1e-8)
     loadings = [(f"PC{no}", *entry) for no, row in enumerate(weights.tolist(), 1) for entry in zip(RATIOS, row)]
     assert_rows(brokers.pca_loadings(spark, data_dir), loadings, 1e-8)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from tablewright.operators import sampling
 from tablewright.operators.sampling import sample_random, sample_stratified, split_train_test
 from tablewright.plans.footfall import reduction
+from tablewright.session import run_together
 from tablewright.sources.datasets import FOOTFALL_COUNTS
 from tablewright.streaming.footfall import stream_random_sample
 from tests.support import complete_rows, records, rows_of
@@ -116,6 +118,15 @@ def test_the_three_samples_of_the_sampling_job(spark, data_dir):
     assert len({row[:2] for row in drawn}) == len(drawn)
 
 
+def test_each_sample_alone_is_the_jobs_sample_with_whole_rows_in_source_order(spark, data_dir):
+    source = {row["row_id"]: tuple(row.values()) for row in records(data_dir, "footfall")}
+    queries = [reduction.sample_random, reduction.sample_by_histogram, reduction.sample_by_cluster]
+    steps = [partial(query, spark, data_dir) for query in (reduction.footfall_sampling_job, *queries)]
+    drawn, *alone = map(rows_of, run_together(spark, *steps))
+    for technique, sample in zip(("random", "histogram", "cluster"), alone):
+        assert sample == [source[row_id] for name, row_id, *_ in sorted(drawn) if name == technique]
+
+
 def test_sample_means_lie_near_the_full_means(spark, data_dir):
     complete = complete_rows(data_dir, "footfall", FOOTFALL_COUNTS)
     estimates = rows_of(reduction.sample_mean_estimates(spark, data_dir))
