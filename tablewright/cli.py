@@ -79,5 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = run_job(spark, given.job, given.input, warehouse, **options)
     for table in result.store(warehouse, given.job):
         print(f"stored {table}")
+    if result.bad_lines is not None:
+        print(f"{result.bad_lines.count()} lines could not be read")
     for line in result.report():
         print(line)

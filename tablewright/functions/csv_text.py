@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import literal_array
+
 # What a field holds when its value is missing.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
@@ -27,19 +29,18 @@ def spelled_as(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields, quotes and all, up to the first whose quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def _unquoted(raw: Column) -> Column:
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), inner).otherwise(raw)
 
 
-def covers_line(fields: Column, line: Column) -> Column:
-    """Whether ``raw_fields`` reached the end of the line, so that every quote is closed."""
-    return ~line.contains('"') | (F.array_join(fields, ",") == line)
+def split_fields(line: Column) -> Column:
+    """The line's fields without their quoting, and otherwise untrimmed; null if its quoting is broken."""
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    reaches_the_end = F.array_join(raw, ",") == line
+    return F.when(~line.contains('"'), F.split(line, ",")).when(reaches_the_end, F.transform(raw, _unquoted))
 
 
-def field_value(raw: Column) -> Column:
-    """A raw field without its quoting; null if it is a missing-value token. Nothing is trimmed."""
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    missing = [spelling for token in MISSING_TOKENS for spelling in (token, f'"{token}"')]
-    return F.when(raw.isin(missing), None).when(raw.startswith('"'), inner).otherwise(raw)
+def field_value(text: Column) -> Column:
+    """A field's text; null if it is a missing-value token."""
+    return F.when(~F.array_contains(literal_array(MISSING_TOKENS, "string"), text), text)

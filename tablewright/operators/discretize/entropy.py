@@ -35,11 +35,21 @@ COST_TOLERANCE = 1e-9
 
 TASK_RANKS = 2**20
 BLOCKS_PER_TASK = 16
+MAX_UNIONED_DEPTHS = 32
+
+# A segment's ranks, the running sums of x and x ln x below it and through its end, and how much
+# deeper it may be split.
+_SEGMENT = {
+    "low": "long",
+    "high": "long",
+    "sum_below": "double",
+    "logs_below": "double",
+    "sum_through": "double",
+    "logs_through": "double",
+    "depths_left": "double",
+}
 _SEGMENT_ROW_BYTES = 128
 
-_SEGMENT = "low long, high long, sum_below double, logs_below double, sum_through double, logs_through double"
-_SEGMENT_COLUMNS = [field.split()[0] for field in _SEGMENT.split(",")]
-
 
 def _entropies(weights: np.ndarray, logs: np.ndarray) -> np.ndarray:
     """H of every prefix."""
@@ -109,19 +119,19 @@ class _Splitter:
         segment = Window.partitionBy("low")
         winning_blocks = (
             self._priced(self._blocks_of(segments))
-            .groupBy(*_SEGMENT_COLUMNS, "block")
+            .groupBy(*_SEGMENT, "block")
             .agg(F.min("cost").alias("block_cost"))
             .withColumn("tied_cost", F.min("block_cost").over(segment) + COST_TOLERANCE)
             .where("block_cost <= tied_cost")
-            .groupBy(*_SEGMENT_COLUMNS, "tied_cost")
+            .groupBy(*_SEGMENT, "tied_cost")
             .agg(F.min("block").alias("block"))
         )
         cut = F.struct("cut_rank", F.col("value").alias("cut_value"), "cost", "value_log", "sum_to_cut", "logs_to_cut")
         tied = self._priced(winning_blocks).where("cost <= tied_cost")
-        return tied.groupBy(_SEGMENT_COLUMNS).agg(F.min(cut).alias("cut")).select(*_SEGMENT_COLUMNS, "cut.*")
+        return tied.groupBy(*_SEGMENT).agg(F.min(cut).alias("cut")).select(*_SEGMENT, "cut.*")
 
     def remaining_cuts(self, segments: DataFrame, threshold: float) -> DataFrame:
-        """All cuts of short segments, which carry their ``depths_left``."""
+        """All cuts of short segments."""
 
         def split(runs: pa.Table) -> pa.Table:
             runs = runs.sort_by("first_rank")
@@ -145,7 +155,8 @@ def _halves(cuts: DataFrame, threshold: float) -> DataFrame:
     """The two segments on either side of each cut that is still too costly to stop at."""
     lower = "low, cut_rank, sum_below, logs_below, sum_to_cut, logs_to_cut"
     upper = "cut_rank, high, sum_to_cut - cut_value, logs_to_cut - value_log, sum_through, logs_through"
-    return cuts.where(F.col("cost") >= threshold).selectExpr(f"stack(2, {lower}, {upper})").toDF(*_SEGMENT_COLUMNS)
+    splitting = cuts.where((F.col("cost") >= threshold) & (F.col("depths_left") > 1))
+    return splitting.selectExpr(f"stack(2, {lower}, {upper})", "depths_left - 1").toDF(*_SEGMENT)
 
 
 def entropy_cuts(
@@ -159,9 +170,12 @@ def entropy_cuts(
     """The 0-based ``cut_rank`` and ``cut_value`` of every cut in a non-negative column's present values.
 
     A segment of more than about ``2 * exp(threshold)`` rows is usually split again, so without
-    ``max_depth`` the number of cuts grows with the table. ``task_ranks`` is the longest segment
-    that one task takes; it does not affect the result.
+    ``max_depth`` the number of cuts grows with the table. If a few huge values outweigh all others,
+    each cut only peels a sliver off one end and the splitting goes very deep; screen such values out
+    first. ``task_ranks`` is the longest segment that one task takes; it does not affect the result.
     """
+    if max_depth is not None and max_depth < 1:
+        raise ValueError(f"max_depth must be at least 1, not {max_depth}")
     tally = tally_values(df, column)
     if not tally.n_rows:
         return tally.counts.selectExpr("repeats AS cut_rank", "value AS cut_value")
@@ -172,16 +186,17 @@ def entropy_cuts(
         raise ValueError(f"entropy takes the values as weights, so {column!r} must not be negative")
 
     splitter = _Splitter(tally, sums, task_ranks)
-    is_long = F.expr(f"high - low >= {task_ranks}")
-    segments = small_frame(df.sparkSession, [(0, tally.n_rows - 1, 0.0, 0.0, total, logs)], _SEGMENT)
-    depths_left = math.inf if max_depth is None else float(max_depth)
-    found, short = [], []
-    while True:
-        short.append(segments.where(~is_long).withColumn("depths_left", F.lit(depths_left)))
-        if depths_left < 1 or segments.where(is_long).isEmpty():
-            break
-        cuts = materialize(splitter.best_cuts(segments.where(is_long)))
-        found.append(cuts.select("cut_rank", "cut_value"))
-        segments, depths_left = _halves(cuts, threshold), depths_left - 1
-    found.append(splitter.remaining_cuts(reduce(DataFrame.unionByName, short), threshold))
-    return reduce(DataFrame.unionByName, found)
+    whole = (0, tally.n_rows - 1, 0.0, 0.0, total, logs, max_depth or math.inf)
+    segments = small_frame(df.sparkSession, [whole], ", ".join(f"{name} {kind}" for name, kind in _SEGMENT.items()))
+    if tally.n_rows <= task_ranks:
+        return splitter.remaining_cuts(segments, threshold)
+
+    is_long, found = F.expr(f"high - low >= {task_ranks}"), []
+    while not segments.isEmpty():
+        found.append(materialize(splitter.best_cuts(segments)))
+        segments = _halves(found[-1], threshold).where(is_long)
+        if len(found) == MAX_UNIONED_DEPTHS:
+            found = [materialize(reduce(DataFrame.unionByName, found))]
+    long_cuts = reduce(DataFrame.unionByName, found)
+    short_cuts = splitter.remaining_cuts(_halves(long_cuts, threshold).where(~is_long), threshold)
+    return long_cuts.select(short_cuts.columns).unionByName(short_cuts)

@@ -34,26 +34,33 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(_row_bytes(df))).first()[0] or 0) <= broadcast_limit(df.sparkSession)
 
 
-def join_on_groups(df: DataFrame, groups: DataFrame, by: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null matches null, as it does in ``groupBy``. Keeps ``df``'s key columns."""
+def join_on_groups(
+    df: DataFrame, groups: DataFrame, by: Sequence[str], how: str, *, null_matches: bool = True
+) -> DataFrame:
+    """An equi-join that keeps ``df``'s columns in place. By default null matches null, as it does in ``groupBy``."""
     renamed = {name: f"_group_key_{place}" for place, name in enumerate(by)}
-    same_group = F.expr(" AND ".join(f"{quote(name)} <=> {other}" for name, other in renamed.items()))
+    equals = "<=>" if null_matches else "="
+    same_group = F.expr(" AND ".join(f"{quote(name)} {equals} {other}" for name, other in renamed.items()))
     return df.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def attach(df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "left", *, null_matters: bool = True
+) -> DataFrame:
     """Give each row of ``df`` the columns of its group; ``how="inner"`` drops rows without one.
 
     ``groups`` has one row per value of ``by``, and in ``GROUP_ROWS`` the number of rows of ``df``
     that it matches. It is computed once and measured. If small it is broadcast, and ``df`` is not
     shuffled at all. Otherwise only the hot groups are, of which there can be no more than
     ``HOT_GROUPS_PER_PARTITION`` per shuffle partition; the other rows meet theirs in an even shuffle.
+
+    Turn ``null_matters`` off if groups with a null key hold only nulls; it allows a faster hash table.
     """
     spark = df.sparkSession
     df, groups = df.drop(*(name for name in groups.columns if name not in by)), materialize(groups)
     n_bytes, n_rows = groups.agg(F.sum(_row_bytes(groups)), F.sum(GROUP_ROWS)).first()
     if (n_bytes or 0) <= broadcast_limit(spark):
-        return join_on_groups(df, F.broadcast(groups.drop(GROUP_ROWS)), by, how)
+        return join_on_groups(df, F.broadcast(groups.drop(GROUP_ROWS)), by, how, null_matches=null_matters)
 
     is_hot = F.col(GROUP_ROWS) > n_rows / (HOT_GROUPS_PER_PARTITION * shuffle_partitions(spark))
     hot, cold = groups.where(is_hot).drop(GROUP_ROWS), groups.where(~is_hot).drop(GROUP_ROWS)
@@ -74,7 +81,8 @@ def with_group_stats(df: DataFrame, stats: Mapping[str, Column], by: Sequence[st
         return df.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
     is_group = F.expr(" AND ".join(f"{quote(name)} IS NOT NULL" for name in by))
     aggregates = [F.when(is_group, value).alias(name) for name, value in stats.items()]
-    return attach(df, df.groupBy(cols(by)).agg(F.count("*").alias(GROUP_ROWS), *aggregates), by)
+    groups = df.groupBy(cols(by)).agg(F.count("*").alias(GROUP_ROWS), *aggregates)
+    return attach(df, groups, by, null_matters=False)
 
 
 def _request_counts(requests: DataFrame, key: str) -> DataFrame:

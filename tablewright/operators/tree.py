@@ -139,29 +139,35 @@ class DecisionTree:
         """Learn from every row with a label and all features, trying up to ``max_bins`` thresholds per feature."""
         if not 0 <= max_depth <= MAX_DEPTH or max_bins < 2:
             raise ValueError(f"needs a depth from 0 to {MAX_DEPTH} and at least two bins")
-        rows, labels = df.where(all_finite(features) & col(label).isNotNull()), col(label).cast("string").alias("label")
+        rows = df.where(all_finite(features) & col(label).isNotNull())
+        labels = col(label).cast("string").alias("label")
         class_rows = dict(sorted(rows.groupBy(labels).count().limit(MAX_CLASSES + 1).collect()))
         if len(class_rows) > MAX_CLASSES:
             raise ValueError(f"{label!r} has over {MAX_CLASSES} values; it is not a class label")
         if not class_rows:
             return cls(features, (), {})
 
-        tree = cls(features, tuple(class_rows), {ROOT: Node(tuple(class_rows.values()))})
-        sample_share = SAMPLES_PER_BIN * max_bins / tree.nodes[ROOT].n_rows
         values = [col(name).cast("double").alias(f"x{place}") for place, name in enumerate(features)]
+        sample_share = SAMPLES_PER_BIN * max_bins / sum(class_rows.values())
         sample = rows.where(unit_interval(ticket(rows, key, f"bins-{seed}")) <= sample_share).select(values).toArrow()
         thresholds = [_thresholds(column.to_numpy(), max_bins) for column in sample.columns]
-        nodes_per_pass = max(MAX_COUNTS_PER_PASS // (len(features) * max_bins * len(tree.classes)), 1)
 
-        pending = [ROOT]
-        while pending := [n for n in pending if n in tree.nodes and n < 2**max_depth and tree.nodes[n].bits > 0]:
+        tree = cls(features, tuple(class_rows), {ROOT: Node(tuple(class_rows.values()))})
+        nodes_per_pass = max(MAX_COUNTS_PER_PASS // (len(features) * max_bins * len(class_rows)), 1)
+        pending = tree._worth_splitting([ROOT], max_depth)
+        while pending:
             leaves, pending = pending[:nodes_per_pass], pending[nodes_per_pass:]
             placed = rows.select(tree.leaf().alias("node"), labels, *values).where(F.col("node").isin(leaves))
             for number, counts in zip(leaves, _bin_counts(placed, leaves, thresholds, tree.classes)):
                 tree = tree._split(number, list(map(_best_cut, counts, thresholds)))
-                pending += [2 * number, 2 * number + 1]
+                pending += tree._worth_splitting([2 * number, 2 * number + 1], max_depth)
         return tree
 
+    def _worth_splitting(self, numbers: Sequence[int], max_depth: int) -> list[int]:
+        """Those of the nodes that exist, lie above the depth limit and hold more than one class."""
+        allowed = [number for number in numbers if number in self.nodes and number < 2**max_depth]
+        return [number for number in allowed if self.nodes[number].bits > 0]
+
     def _split(self, number: int, best_cuts: Sequence[_Cut | None]) -> DecisionTree:
         """The tree with one leaf split at the best of its features' cuts, if that gains; ties go to the first."""
         node = self.nodes[number]

@@ -60,8 +60,8 @@ def _layouts(lines: DataFrame, encoding: str) -> list[_Layout]:
     distinct = files.groupBy("line_bytes", "_fields").agg(F.min("file_name").alias("first_file"))
     headers = distinct.orderBy("first_file").limit(MAX_HEADERS + 1)
     headers = headers.select("line_bytes", F.transform("_fields", field_value)).collect()
-    if not 0 < len(headers) <= MAX_HEADERS:
-        raise ValueError(f"the files must start with a header, and have at most {MAX_HEADERS} different ones")
+    if not 0 < len(headers) <= MAX_HEADERS or any(titles is None for _, titles in headers):
+        raise ValueError(f"the files must start with a readable header, and have at most {MAX_HEADERS} different ones")
     layouts = []
     for header, titles in headers:
         is_header = F.col("line_bytes") == F.lit(header)

@@ -23,10 +23,10 @@ DEFAULT_ENCODING = "CP949"
 # The JVM's own "CP949" and "EUC-KR" silently corrupt extended syllables such as 똠; "MS949" reads them.
 JVM_CHARSETS = {"CP949": "MS949", "EUC-KR": "MS949", "UHC": "MS949"}
 
-# What the JVM makes of bytes that spell no character: the replacement character, and in MS949
-# private-use characters for the code page's unassigned rows.
-UNDECODABLE = {"MS949": r"[\x{FFFD}\x{E000}-\x{F8FF}]"}
-REPLACEMENT_CHARACTER = r"\x{FFFD}"
+# What the JVM makes of bytes that spell no character, in UTF-8: the replacement character or, for the
+# unassigned rows of MS949, private-use characters, which all start with one byte.
+REPLACEMENT_CHARACTER = b"\xef\xbf\xbd"
+UNASSIGNED = {"MS949": b"\xee"}
 
 NUMBER_SPELLINGS = {"bigint": csv_text.INTEGER, "double": csv_text.FLOATING_POINT}
 
@@ -52,15 +52,16 @@ def any_charset(spark: SparkSession) -> Iterator[None]:
 
 
 def split_lines(lines: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """Add each line's ``_text``, raw ``_fields`` and ``_damage``: null if it decodes and closes its quotes."""
+    """Add each line's ``_text``, ``_fields`` and ``_damage``: null if it decodes and closes its quotes."""
     charset = JVM_CHARSETS.get(encoding.upper(), encoding.upper())
     text, fields = F.col("_text"), F.col("_fields")
-    damage = F.when(text.rlike(UNDECODABLE.get(charset, REPLACEMENT_CHARACTER)), "undecodable").when(
-        ~csv_text.covers_line(fields, text), "bad_quoting"
-    )
+    undecodable = F.contains(text.cast("binary"), F.lit(REPLACEMENT_CHARACTER))
+    if charset in UNASSIGNED:
+        undecodable |= F.contains(text.cast("binary"), F.lit(UNASSIGNED[charset]))
+    damage = F.when(undecodable, "undecodable").when(fields.isNull(), "bad_quoting")
     with any_charset(lines.sparkSession):
         decoded = lines.select("*", computed_once(F.decode("line_bytes", charset)).alias("_text"))
-    split = decoded.select("*", computed_once(csv_text.raw_fields(text)).alias("_fields"))
+    split = decoded.select("*", computed_once(csv_text.split_fields(text)).alias("_fields"))
     return split.withColumn("_damage", damage)
 
 

@@ -123,7 +123,8 @@ def test_entropy_cuts_worked_by_hand(spark, threshold, ranks):
 
 
 @pytest.mark.parametrize("max_depth", [None, 2])
-def test_entropy_cuts_across_the_cluster_equal_those_within_a_task(spark, either_join, max_depth):
+def test_entropy_cuts_across_the_cluster_equal_those_within_a_task(spark, either_join, max_depth, monkeypatch):
+    monkeypatch.setattr("tablewright.operators.discretize.entropy.MAX_UNIONED_DEPTHS", 2)
     draw = random.Random(5)
     values = [0.0] * 15 + [40.0] * 250 + [round(draw.lognormvariate(4, 0.7), 1) for _ in range(450)]
     table = small_frame(spark, zip([*values, None, math.nan]), "`값` double")
