@@ -9,7 +9,19 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from tablewright.plans import air, brokers, colleges, database, enrolment, firms, flowers, ports, springs, universities
+from tablewright.plans import (
+    air,
+    brokers,
+    colleges,
+    database,
+    deliveries,
+    enrolment,
+    firms,
+    flowers,
+    ports,
+    springs,
+    universities,
+)
 from tablewright.plans.footfall import association, reduction
 from tablewright.plans.job import JobResult
 from tablewright.session import build_session
@@ -18,6 +30,7 @@ from tablewright.sources.warehouse import Warehouse
 
 JOBS: Mapping[str, Callable[..., JobResult]] = {
     "spring_missing_values": springs.run_spring_missing_values,
+    "port_reload": deliveries.run_port_reload,
     "port_smoothing": ports.run_port_smoothing,
     "port_normalization": ports.run_port_normalization,
     "footfall_correlation": association.run_footfall_correlation,

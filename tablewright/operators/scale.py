@@ -70,9 +70,10 @@ class Scaler:
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
         """Fit every technique for every column in one pass over their present values."""
         values = df.select(*(present(df, name).alias(f"v{place}") for place, name in enumerate(columns)))
-        summaries = [f"struct(count({v}), avg({v}), stddev_pop({v}), min({v}), max({v}))" for v in values.columns]
+        summary = "struct(count({v}), avg(double({v})), stddev_pop({v}), min({v}), max({v}))"
+        summaries = [summary.format(v=value) for value in values.columns]
         n_rows, *found = values.selectExpr("count(*)", *summaries).first()
-        return cls({name: ColumnStats.from_summary(n_rows, *summary) for name, summary in zip(columns, found)})
+        return cls({name: ColumnStats.from_summary(n_rows, *figures) for name, figures in zip(columns, found)})
 
     def after_mean_fill(self) -> Scaler:
         """The scaler that fitting on the mean-filled table would give; only the deviation shrinks."""
@@ -112,7 +113,7 @@ def scale_within_groups(df: DataFrame, column: str, by: Sequence[str], outputs:
     low, high = F.min(value), F.max(value)
     origins = {
         "min_max": low.cast("double"),
-        "z_score": F.when(high > low, F.avg(value)).otherwise(low).cast("double"),
+        "z_score": F.when(high > low, F.avg(finite(column))).otherwise(low.cast("double")),
         "decimal": F.lit(0.0),
     }
     units = {

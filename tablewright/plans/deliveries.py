@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
 from tablewright.operators.constraints import REASON, Screened, screen, violations
 from tablewright.operators.upsert import latest_rows, upsert
-from tablewright.plans.job import tagged_union
+from tablewright.plans.job import JobResult, tagged_union
 from tablewright.schema import ROW_ID
 from tablewright.scratch import materialize
 from tablewright.sources.csv_lines import PLAIN_SPELLINGS, check_lines, infer_types, sort_out, without_good_bytes
 from tablewright.sources.datasets import CSV_LINES, DELIVERED, PORT_MEASURES, PORT_TRAFFIC, UNIVERSITIES
-from tablewright.sources.readers import read_table
+from tablewright.sources.readers import read_source, read_table
 from tablewright.sources.warehouse import Warehouse
 
 RELOADED_PORTS = "ports"
 CURRENT_PORTS = "ports_current"
+IGNORED_PORTS = "ports_ignored"
 
 
 def _checked_delivery(lines: DataFrame, dataset: str) -> DataFrame:
@@ -27,41 +26,60 @@ def _checked_delivery(lines: DataFrame, dataset: str) -> DataFrame:
     return check_lines(own_lines, DELIVERED[dataset].fields, spellings=PLAIN_SPELLINGS)
 
 
+def _parsed_delivery(lines: DataFrame, dataset: str) -> Screened:
+    """One dataset's typed rows and bad lines, from a single parse."""
+    return sort_out(materialize(without_good_bytes(_checked_delivery(lines, dataset))), DELIVERED[dataset].fields)
+
+
 def scan_delivery(lines: DataFrame, dataset: str, warehouse: Warehouse) -> DataFrame:
     """A dataset's good lines as typed rows. The bad ones go to ``<dataset>_bad_lines``, each with its reason."""
-    schema = DELIVERED[dataset]
-    rows, bad_lines = sort_out(materialize(without_good_bytes(_checked_delivery(lines, dataset))), schema.fields)
+    rows, bad_lines = _parsed_delivery(lines, dataset)
     warehouse.replace(f"{dataset}_bad_lines", bad_lines)
-    return rows.select(schema.names)
+    return rows.select(DELIVERED[dataset].names)
 
 
-def reload_ports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the port table, whose columns bear the header's Hangul names, by the delivered lines that fit it.
+def _replace_ports(rows: DataFrame, bad_lines: DataFrame | None, warehouse: Warehouse) -> Screened:
+    """Store the rows that fit the port table under the header's Hangul names, and all others in ``ports_rejected``.
 
-    Lines that cannot be read, or that break the key or a declared size, go to ``ports_rejected``.
-    The table changes last and in one step, so a load that stopped anywhere can simply run again.
+    Each table changes in one step, so a load that stopped anywhere can simply run again.
     """
-    checked = materialize(_checked_delivery(lines, "ports"))
-    unreadable = F.col(REASON).isNotNull()
-    accepted, refused = screen(checked.where(~unreadable).drop(REASON), PORT_TRAFFIC)
-    rejected = checked.where(unreadable).unionByName(refused).drop(*PORT_TRAFFIC.names)
-    warehouse.replace(f"{RELOADED_PORTS}_rejected", rejected)
-    titled = [col(field.name).alias(field.title) for field in PORT_TRAFFIC.fields]
-    return warehouse.replace(RELOADED_PORTS, accepted.select(titled))
+    accepted, refused = screen(rows, PORT_TRAFFIC)
+    if bad_lines is not None:
+        refused = refused.unionByName(bad_lines, allowMissingColumns=True)
+    titled = accepted.select(*(col(field.name).alias(field.title) for field in PORT_TRAFFIC.fields))
+    return Screened(*warehouse.replace_all({RELOADED_PORTS: titled, f"{RELOADED_PORTS}_rejected": refused}))
+
+
+def reload_ports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the port table by the delivered lines that can be read and that keep its key and declared sizes."""
+    return _replace_ports(*_parsed_delivery(lines, "ports"), warehouse).accepted
+
+
+def run_port_reload(spark: SparkSession, path: str, warehouse: Warehouse) -> JobResult:
+    """Replace the keyed port table by a delivery, whose columns are matched to the table's by name."""
+    rows, bad_lines = read_source(spark, path, PORT_TRAFFIC)
+    ports, rejected = _replace_ports(rows, bad_lines, warehouse)
+    return JobResult(
+        ports,
+        {"rejected": lambda: rejected},
+        lambda: [f"loaded {ports.count()} ports, rejected {rejected.count()} rows"],
+        bad_lines,
+    )
 
 
 def merge_port_delivery(delivery: DataFrame, warehouse: Warehouse) -> Screened:
     """Merge a delivery into ``ports_current``, where each port keeps its valid row with the highest ``row_id``.
 
-    Returns that table and the delivery's ignored rows with their reasons. Deliveries may come in any
-    order, and merging one again, also after a stop, changes nothing.
+    Returns that table and ``ports_ignored``, this delivery's invalid rows with their reasons.
+    Deliveries may come in any order, and merging one again, also after a stop, changes nothing.
     """
     valid, ignored = screen(delivery, PORT_TRAFFIC, unique_key=False)
-    keys = {"key": PORT_TRAFFIC.primary_key, "version": ROW_ID}
     rows = valid.select("port", ROW_ID, *PORT_MEASURES)
     if warehouse.exists(CURRENT_PORTS):
-        return Screened(warehouse.update(CURRENT_PORTS, partial(upsert, delivery=rows, **keys)), ignored)
-    return Screened(warehouse.replace(CURRENT_PORTS, latest_rows(rows, **keys)), ignored)
+        merged = upsert(warehouse.read(CURRENT_PORTS), rows, "port", ROW_ID)
+    else:
+        merged = latest_rows(rows, "port", ROW_ID)
+    return Screened(*warehouse.replace_all({CURRENT_PORTS: merged, IGNORED_PORTS: ignored}))
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import Screened, screen
 from tablewright.schema import TableSchema
-from tablewright.session import run_together
 from tablewright.sources.warehouse import Warehouse
 
 
@@ -43,8 +42,8 @@ class JobResult:
 
 def load_table(warehouse: Warehouse, rows: DataFrame, schema: TableSchema) -> Screened:
     """Create or replace ``<table>_loaded`` with the rows that fit the schema, ``<table>_rejected`` with the rest."""
-    parts = zip((f"{schema.name}_loaded", f"{schema.name}_rejected"), screen(rows, schema))
-    return Screened(*run_together(warehouse.spark, *(partial(warehouse.replace, name, part) for name, part in parts)))
+    accepted, rejected = screen(rows, schema)
+    return Screened(*warehouse.replace_all({f"{schema.name}_loaded": accepted, f"{schema.name}_rejected": rejected}))
 
 
 def tagged_union(tables: Mapping[str, DataFrame], tag: str = "technique") -> DataFrame:

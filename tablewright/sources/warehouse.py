@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.columns import quote
 from tablewright.scratch import new_scratch_path
+from tablewright.session import run_together
 from tablewright.sources import filesystem
 
 _VERSION = re.compile(r"/v(?P<number>\d{8})(?:-batch(?P<batch_id>\d+))?$")
@@ -83,6 +85,10 @@ class Warehouse:
         self._drop_own_old_versions(name)
         return stored
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Replace several tables side by side, each on its own, and return them in order."""
+        return run_together(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
+
     def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the table by ``change`` of its current rows."""
         return self.replace(name, change(self.read(name)))

@@ -16,6 +16,7 @@ from tests.support import assert_rows, records, rows_of
 
 INPUTS = {
     "spring_missing_values": datasets.SPRING_TESTS,
+    "port_reload": datasets.PORT_TRAFFIC,
     "port_smoothing": datasets.PORT_TRAFFIC,
     "port_normalization": datasets.PORT_TRAFFIC,
     "footfall_correlation": datasets.FOOTFALL,
