@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import present
 from tablewright.operators.joins import GROUP_ROWS, attach
-from tablewright.operators.ranges import MAX_RANGES, lowest_keys, with_points_below
+from tablewright.operators.ranges import MAX_RANGES, lowest_points, point_arrays, with_points_below
 from tablewright.operators.ranking import with_running_totals
 from tablewright.scratch import materialize
 
@@ -16,11 +16,10 @@ LABELS = ("interval_no", "low_cut", "high_cut")
 
 def _label_by_search(rows: DataFrame, points: list[str]) -> DataFrame:
     """Few cuts travel with the plan, and each row finds its place by binary search, without a shuffle."""
-    kind = rows.schema["_value"].dataType.simpleString()
-    cuts = F.from_json(F.lit(f"[{','.join(points)}]"), f"array<struct<_value: {kind}>>").getField("_value")
+    (cuts,) = point_arrays(rows, ["_value"], points)
     place = F.when(F.col("_value").isNotNull(), F.col("_below"))
     labels = dict(zip(LABELS, [place.cast("long"), F.get(cuts, place - 1), F.get(cuts, place)]))
-    return with_points_below(rows, F.struct("_value"), points, "_below").withColumns(labels).drop("_below")
+    return with_points_below(rows, ["_value"], points, "_below").withColumns(labels).drop("_below")
 
 
 def _label_by_merge(rows: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -56,6 +55,6 @@ def label_intervals(
     common_type = values.unionByName(cuts).schema["_value"].dataType
     rows = df.withColumn("_value", present(df, column).cast(common_type))
     cuts = cuts.select(F.col("_value").cast(common_type)).distinct()
-    points = lowest_keys(cuts, F.struct("_value"), max_searched + 1)
+    points = lowest_points(cuts, ["_value"], max_searched + 1)
     labelled = _label_by_search(rows, points) if len(points) <= max_searched else _label_by_merge(rows, cuts)
     return labelled.drop("_value")

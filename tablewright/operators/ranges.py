@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tablewright.functions.columns import computed_once, quote
+from tablewright.functions.columns import col, cols, computed_once
 from tablewright.session import shuffle_partitions
 
 RANGE = "_range"
@@ -25,41 +25,49 @@ MAX_RANGES = 2**16
 SAMPLES_PER_RANGE = 64
 MAX_SAMPLES = 2**19
 
-_KEY = "_search_key"
 _PLACE = "_search_place"
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _EXACT_TIMES = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": _MICROSECONDS + "XXX"}
 
 
-def sort_key(names: Sequence[str]) -> Column:
-    """One struct that sorts like the columns ascending, nulls last."""
-    parts = [part for name in names for part in (f"{quote(name)} IS NULL", quote(name))]
-    return F.expr("struct(" + ", ".join(f"{part} AS k{place}" for place, part in enumerate(parts)) + ")")
+def _key(names: Sequence[str]) -> Column:
+    return F.struct(*(col(name).alias(f"k{place}") for place, name in enumerate(names)))
 
 
-def lowest_keys(df: DataFrame, key: Column, limit: int) -> list[str]:
-    """Up to ``limit`` values of a struct ``key``, ascending, as the JSON that ``with_points_below`` takes."""
-    ordered = df.select(key.alias(_KEY)).orderBy(_KEY).limit(limit)
-    return [row[0] for row in ordered.select(F.to_json(_KEY, _EXACT_TIMES)).collect()]
+def lowest_points(df: DataFrame, order_by: Sequence[str], limit: int) -> list[str]:
+    """The first ``limit`` values of ``order_by``, ascending with nulls last, as JSON that keeps them exactly."""
+    ordered = df.orderBy(*(col(name).asc_nulls_last() for name in order_by)).limit(limit)
+    return [row[0] for row in ordered.select(F.to_json(_key(order_by), _EXACT_TIMES)).collect()]
 
 
-def with_points_below(df: DataFrame, key: Column, points: Sequence[str], name: str) -> DataFrame:
-    """Add the number of sorted ``points`` that lie below each row's struct ``key``.
+def point_arrays(df: DataFrame, order_by: Sequence[str], points: Sequence[str]) -> list[Column]:
+    """``lowest_points`` as one constant array per column."""
+    point = StructType([StructField(f"k{place}", df.schema[name].dataType) for place, name in enumerate(order_by)])
+    parsed = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(point))
+    return [parsed.getField(name) for name in point.names]
+
+
+def _sorts_after(values: Sequence[Column], others: Sequence[Column]) -> Column:
+    """Whether one list of values comes after another, ascending with nulls last."""
+    value, other = values[0], others[0]
+    on_a_tie = _sorts_after(values[1:], others[1:]) if len(values) > 1 else F.lit(False)
+    return F.when(value.eqNullSafe(other), on_a_tie).otherwise(F.coalesce(value > other, value.isNull()))
+
+
+def with_points_below(df: DataFrame, order_by: Sequence[str], points: Sequence[str], name: str) -> DataFrame:
+    """Add the number of sorted ``points`` that lie below each row's ``order_by``.
 
     This is a binary search with one projection per step, which keeps it in generated code;
     a lambda over the same array runs ten times slower.
     """
     steps = len(points).bit_length()
     padded = [*points, *["null"] * (2**steps - 1 - len(points))]
-    df = df.withColumns({_KEY: key, _PLACE: F.lit(0)})
-    pivot_type = ArrayType(df.schema[_KEY].dataType)
-    place, searched = F.col(_PLACE), F.col(_KEY)
-    doubled = place * 2
+    searching, place, values = df.withColumn(_PLACE, F.lit(0)), F.col(_PLACE), cols(order_by)
     for stride in (2**step for step in range(steps, 0, -1)):
-        pivots = F.from_json(F.lit("[" + ",".join(padded[stride // 2 - 1 :: stride]) + "]"), pivot_type)
-        df = df.withColumn(_PLACE, doubled + F.when(searched > F.get(pivots, place), 1).otherwise(0))
-    # A filter pushed beneath the steps would double in size at each of them.
-    return df.select("*", computed_once(place).alias(name)).drop(_KEY, _PLACE)
+        pivot = [F.get(array, place) for array in point_arrays(df, order_by, padded[stride // 2 - 1 :: stride])]
+        searching = searching.withColumn(_PLACE, place * 2 + _sorts_after(values, pivot).cast("int"))
+    # A filter pushed beneath the steps would multiply in size at each of them.
+    return searching.select("*", computed_once(place).alias(name)).drop(_PLACE)
 
 
 def with_ranges(df: DataFrame, order_by: Sequence[str], n_rows: int | None = None) -> tuple[DataFrame, int]:
@@ -72,7 +80,6 @@ def with_ranges(df: DataFrame, order_by: Sequence[str], n_rows: int | None = Non
     most = min(MAX_RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_RANGES)
     wanted = max(MIN_RANGES, min(n_rows // MIN_RANGE_ROWS, most))
     n_samples = min(wanted * SAMPLES_PER_RANGE, MAX_SAMPLES)
-    key = sort_key(order_by)
-    sample = lowest_keys(df.sample(min(1.0, n_samples / max(n_rows, 1)), seed=0), key, 2 * n_samples)
+    sample = lowest_points(df.sample(min(1.0, n_samples / max(n_rows, 1)), seed=0), order_by, 2 * n_samples)
     points = list(dict.fromkeys(sample[len(sample) * place // wanted] for place in range(1, wanted) if sample))
-    return with_points_below(df, key, points, RANGE), wanted
+    return with_points_below(df, order_by, points, RANGE), wanted
