@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import with_blank_row
-from tablewright.functions.columns import col, cols, finite, is_integral
+from tablewright.functions.columns import col, cols, finite, is_integral, name_at
 from tablewright.functions.moments import PairMoments
-from tablewright.operators.reshape import name_at
 
 _MASK_BITS = 62
 

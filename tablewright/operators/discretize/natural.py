@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols, finite, is_integral, literal_array
+from tablewright.functions.columns import col, cols, finite, is_integral, literal_array, name_at
 from tablewright.functions.numbers import div_half_even, leading_character_count
-from tablewright.operators.reshape import name_at
 
 # For each number of distinct leading characters in a range: where its parts begin, in steps from
 # its lower end, and last the number of steps in the whole range.

@@ -7,9 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, finite, present, quote
+from tablewright.frames import with_blank_row
+from tablewright.functions.columns import all_finite, col, finite, name_at, present, quote
 from tablewright.functions.moments import PairMoments
 from tablewright.operators.joins import with_group_stats
+from tablewright.scratch import materialize
 
 
 def gaps_to_null(df: DataFrame) -> DataFrame:
@@ -82,3 +84,54 @@ def missing_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             (F.col("n_rows") / max(df.count(), 1)).alias("row_share"),
         )
     )
+
+
+def _class_summaries(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """Per column and class: its ``gaps``, and the count, mean and variance of its ``present`` and ``complete`` rows."""
+    marked = with_blank_row(df.withColumn("_is_complete", all_finite(columns)))
+    values = F.posexplode(F.array(*map(finite, columns))).alias("column_no", "x")
+    summary = "struct(count({0}) AS n, avg({0}) AS mean, var_pop({0}) AS variance)"
+    return (
+        marked.select(col(by).alias("class"), "_is_complete", values)
+        .groupBy("column_no", "class")
+        .agg(
+            F.expr("count(_is_complete) - count(x)").alias("gaps"),
+            F.expr(summary.format("x")).alias("present"),
+            F.expr(summary.format("IF(_is_complete, x, NULL)")).alias("complete"),
+        )
+    )
+
+
+def treatment_effects(df: DataFrame, columns: Sequence[str], *, by: str, constant: float = 0.0) -> DataFrame:
+    """Each column's count, mean and spread after each ``technique``: drop, constant, mean and class mean.
+
+    No treated table is built. A fill adds equal values to a class, so one pass that summarizes the
+    classes is enough, and every technique is a way of pooling those summaries.
+    """
+
+    def filled_with(value: Column) -> Column:
+        n_filled = F.when(value.isNotNull(), F.col("gaps")).otherwise(0)
+        return F.struct(n_filled.alias("n"), value.alias("mean"), F.lit(0.0).alias("variance"))
+
+    parts_by_technique = {
+        "drop": F.array("complete"),
+        "constant": F.array("present", filled_with(F.lit(float(constant)))),
+        "mean": F.array("present", filled_with(F.col("column_mean"))),
+        "class_mean": F.array("present", filled_with(F.when(F.col("class").isNotNull(), F.col("present.mean")))),
+    }
+    column_mean = F.expr("try_divide(sum(present.n * present.mean), sum(present.n))")
+    parts = (
+        with_group_stats(materialize(_class_summaries(df, columns, by)), {"column_mean": column_mean}, ["column_no"])
+        .withColumns(parts_by_technique)
+        .unpivot("column_no", list(parts_by_technique), "technique", "parts")
+        .select("technique", "column_no", F.inline("parts"))
+    )
+    keys = ["technique", "column_no"]
+    spread = F.expr("sqrt(try_divide(sum(n * (variance + pow(mean - mean_value, 2))), sum(n)))")
+    return (
+        with_group_stats(parts, {"mean_value": F.expr("try_divide(sum(n * mean), sum(n))")}, keys)
+        .groupBy(keys)
+        .agg(F.sum("n").alias("n_values"), F.max("mean_value").alias("mean_value"), spread.alias("std_value"))
+        .withColumn("column_no", name_at(columns, "column_no"))
+        .withColumnRenamed("column_no", "column_name")
+    )

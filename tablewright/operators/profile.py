@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import cols, present
+from tablewright.functions.columns import cols, name_at, present
 from tablewright.functions.numbers import weight_entropy, x_log_x
-from tablewright.operators.reshape import name_at
 
 
 def _per_column(df: DataFrame, columns: Sequence[str], **figures: str) -> DataFrame:

@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols, finite, literal_array, present
+from tablewright.functions.columns import col, cols, finite, name_at, present
 from tablewright.operators.ranking import with_rank
 from tablewright.session import run_together
 
 
-def name_at(names: Sequence[str], position: Column | str) -> Column:
-    """The name at a 0-based position. Long tables carry the cheap number and look its name up last."""
-    return F.get(literal_array(names, "string"), position)
-
-
 def stack_columns(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Concatenate columns, one after another and each in ``key`` order, into one signal.
 

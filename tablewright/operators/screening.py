@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import cols
+from tablewright.functions.columns import cols, name_at
 from tablewright.functions.moments import PairMoments
 from tablewright.operators.correlation import pair_values
-from tablewright.operators.reshape import name_at
 
 # Correlations that agree to this many decimals count as tied, so summation order cannot decide a rank.
 TIE_DECIMALS = 9

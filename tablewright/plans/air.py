@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import name_at
 from tablewright.operators import impute, reshape, wavelet
-from tablewright.operators.profile import column_moments
-from tablewright.plans.job import JobResult, tagged_union
+from tablewright.plans.job import JobResult
 from tablewright.schema import ROW_ID
 from tablewright.sources.datasets import AIR_READINGS, POLLUTANTS
 from tablewright.sources.readers import read_source, read_table, table_path
@@ -50,7 +50,7 @@ def haar_level_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pollutant's energy is spread over the Haar levels, to see which levels a reduction can drop."""
     signals = wavelet.column_signals(read_table(spark, data_dir, AIR_READINGS), POLLUTANTS, ROW_ID)
     energy = wavelet.level_energy(wavelet.haar_decompose(signals, by=["column_no"]), ["column_no"])
-    return energy.select(reshape.name_at(POLLUTANTS, "column_no").alias("pollutant"), "*").drop("column_no")
+    return energy.select(name_at(POLLUTANTS, "column_no").alias("pollutant"), "*").drop("column_no")
 
 
 def fill_regression_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,5 @@ def fill_regression_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dropping rows and three ways of filling change each pollutant's count, mean and spread."""
-    readings = read_table(spark, data_dir, AIR_READINGS).select("station_id", *POLLUTANTS)
-    treated = {
-        "drop": impute.drop_missing(readings, POLLUTANTS),
-        "constant": impute.fill_constant(readings, dict.fromkeys(POLLUTANTS, 0.0)),
-        "mean": impute.fill_mean(readings, POLLUTANTS),
-        "class_mean": impute.fill_mean(readings, POLLUTANTS, by=["station_id"]),
-    }
-    reports = {technique: column_moments(rows, POLLUTANTS) for technique, rows in treated.items()}
-    return tagged_union(reports).withColumnRenamed("column_name", "pollutant")
+    effects = impute.treatment_effects(read_table(spark, data_dir, AIR_READINGS), POLLUTANTS, by="station_id")
+    return effects.withColumnRenamed("column_name", "pollutant")

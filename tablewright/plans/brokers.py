@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import finite, literal_array
+from tablewright.functions.columns import finite, literal_array, name_at
 from tablewright.functions.numbers import int_div
 from tablewright.operators import ranking
 from tablewright.operators.discretize.natural import natural_edges
 from tablewright.operators.histogram import AXES, scatter_density
 from tablewright.operators.kmeans import Clustering
 from tablewright.operators.pca import PrincipalComponents
-from tablewright.operators.reshape import name_at, pivot_min
+from tablewright.operators.reshape import pivot_min
 from tablewright.operators.smooth import with_bin_median
 from tablewright.plans.job import JobResult
 from tablewright.schema import ROW_ID

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import finite, literal_array, pick_columns
+from tablewright.functions.columns import finite, literal_array, name_at, pick_columns
 from tablewright.functions.moments import PairMoments
 from tablewright.operators import reshape
 from tablewright.operators.impute import missing_patterns
@@ -44,7 +44,7 @@ def _trend_lines(colleges: DataFrame, features: Sequence[str]) -> DataFrame:
     xs = F.posexplode(F.array(*(name + SUFFIX for name in features))).alias("place", "x")
     points = _standardized(colleges, features).select(ROW_ID, xs, F.col(EMPLOYMENT_RATE + SUFFIX).alias("y"))
     return points.where(slope.isNotNull()).select(
-        ROW_ID, reshape.name_at(features, "place").alias("feature"), "x", "y", (F.col("x") * slope).alias("fitted")
+        ROW_ID, name_at(features, "place").alias("feature"), "x", "y", (F.col("x") * slope).alias("fitted")
     )
 
 

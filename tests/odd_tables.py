@@ -25,6 +25,7 @@ ODD_VALUES = {
     pa.float64(): [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -0.5, -499.5, 500.0, 1e4],
     pa.string(): [None, "", " ", "총계", DECOMPOSED_TOTAL, "-1", "0", "a", "A", "a ", "😀" * 10, "긴" * 101],
     pa.timestamp("us"): [None],
+    # Damaged and unusual CSV lines, made up for the tests.
     pa.binary(): [
         b"",
         b"\xff,1,2,3,4",

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tablewright.frames import small_frame
 from tablewright.functions.columns import column_run, pick_columns
 from tablewright.operators import impute, smooth
+from tablewright.operators.profile import column_moments
 from tablewright.operators.scale import TECHNIQUES, Scaler, scale_within_groups
 from tests.support import assert_rows, rows_of
 
@@ -47,6 +48,19 @@ def test_dropping_and_constants_treat_nan_and_infinity_as_gaps(spark):
     assert_rows(impute.fill_constant(table, {"a.b": "0", "x": 0}), [("", 1.0), ("0", 2.0), ("c", 0.0), ("d", 0.0)])
 
 
+def test_reported_effects_are_those_of_really_treating_the_table(spark, either_join):
+    gappy = ["IF(id % 5 = 1, NULL, 1e6 + nullif(id % 7, 2)) AS x", "nullif(id % 3, 0) AS y"]
+    table, measures = spark.range(300).selectExpr("nullif(id % 5, 0) AS `a.b`", *gappy), ["x", "y"]
+    treated = {
+        "drop": impute.drop_missing(table, measures),
+        "constant": impute.fill_constant(table, dict.fromkeys(measures, 9)),
+        "mean": impute.fill_mean(table, measures),
+        "class_mean": impute.fill_mean(table, measures, by=["a.b"]),
+    }
+    expected = [(name, *row) for name, rows in treated.items() for row in rows_of(column_moments(rows, measures))]
+    assert_rows(impute.treatment_effects(table, measures, by="a.b", constant=9), expected)
+
+
 def test_smoothing_worked_by_hand(spark):
     table = small_frame(spark, enumerate([10, 21, 250, 499, 500, None]), "id long, `수` long")
     table = smooth.smooth_bin_mean(table, "수", "mean")

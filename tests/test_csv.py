@@ -1,4 +1,4 @@
-"""Reading CSV lines and files. The damaged lines here are made up for the tests."""
+"""Reading CSV lines and files."""
 
 from __future__ import annotations
 
@@ -103,6 +103,7 @@ def test_decoding_leaves_the_session_settings_as_they_were(spark):
 
 
 def test_bad_lines_say_why(spark):
+    # The damage is made up for the test.
     lines = port_lines(
         spark, PORT_HEADER, "", b"\xff,1,2,3,4", '"a,1,2,3,4', '"a"b,1,2,3,4', "a,1,2", 'a,1,"2,000",3,4', "a,1,2,3,4\r"
     )
