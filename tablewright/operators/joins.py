@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, MapType, StringType, StructType
 
 from tablewright.functions.columns import col, cols, quote
 from tablewright.scratch import materialize
@@ -17,6 +17,7 @@ GROUP_ROWS = "_group_rows"
 # A group is hot once it would fill a quarter of an average shuffle partition.
 HOT_GROUPS_PER_PARTITION = 4
 HASH_ENTRY_BYTES = 32
+FIXED_WIDTH_TYPES = (IntegerType(), LongType(), DoubleType())
 
 
 def _row_bytes(df: DataFrame) -> Column:
@@ -24,6 +25,8 @@ def _row_bytes(df: DataFrame) -> Column:
     for field in df.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             sizes.append(f"coalesce(octet_length({quote(field.name)}), 0)")
+        elif isinstance(field.dataType, ArrayType) and field.dataType.elementType in FIXED_WIDTH_TYPES:
+            sizes.append(f"16 + 9L * coalesce(array_size({quote(field.name)}), 0)")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             sizes.append(f"4 * coalesce(octet_length(to_json({quote(field.name)})), 0)")
     return F.expr(" + ".join(sizes))
@@ -44,29 +47,49 @@ def join_on_groups(
     return df.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def attach(
-    df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "left", *, null_matters: bool = True
-) -> DataFrame:
-    """Give each row of ``df`` the columns of its group; ``how="inner"`` drops rows without one.
+class Lookup:
+    """Figures per group, computed once and measured, so that they can be joined to rows without skew.
 
-    ``groups`` has one row per value of ``by``, and in ``GROUP_ROWS`` the number of rows of ``df``
-    that it matches. It is computed once and measured. If small it is broadcast, and ``df`` is not
-    shuffled at all. Otherwise only the hot groups are, of which there can be no more than
+    ``groups`` has one row per value of ``by``, and in ``GROUP_ROWS`` the number of rows that it will
+    match; without that column, one each. If small it is broadcast, and the rows are not shuffled at
+    all. Otherwise only the hot groups are, of which there can be no more than
     ``HOT_GROUPS_PER_PARTITION`` per shuffle partition; the other rows meet theirs in an even shuffle.
-
-    Turn ``null_matters`` off if groups with a null key hold only nulls; it allows a faster hash table.
     """
-    spark = df.sparkSession
-    df, groups = df.drop(*(name for name in groups.columns if name not in by)), materialize(groups)
-    n_bytes, n_rows = groups.agg(F.sum(_row_bytes(groups)), F.sum(GROUP_ROWS)).first()
-    if (n_bytes or 0) <= broadcast_limit(spark):
-        return join_on_groups(df, F.broadcast(groups.drop(GROUP_ROWS)), by, how, null_matches=null_matters)
-
-    is_hot = F.col(GROUP_ROWS) > n_rows / (HOT_GROUPS_PER_PARTITION * shuffle_partitions(spark))
-    hot, cold = groups.where(is_hot).drop(GROUP_ROWS), groups.where(~is_hot).drop(GROUP_ROWS)
-    hot_rows = join_on_groups(df, F.broadcast(hot), by, "inner")
-    other_rows = join_on_groups(df, F.broadcast(hot.select(cols(by))), by, "left_anti")
-    return hot_rows.unionByName(join_on_groups(other_rows, cold, by, how))
+
+    def __init__(self, groups: DataFrame, by: Sequence[str]) -> None:
+        spark = groups.sparkSession
+        self._by = list(by)
+        self._groups = materialize(groups if GROUP_ROWS in groups.columns else groups.withColumn(GROUP_ROWS, F.lit(1)))
+        measures = F.sum(_row_bytes(groups)), F.sum(GROUP_ROWS), F.max(GROUP_ROWS)
+        n_bytes, n_rows, most = self._groups.agg(*measures).first()
+        self._is_small = (n_bytes or 0) <= broadcast_limit(spark)
+        self._hot_above = max(1, (n_rows or 0) / (HOT_GROUPS_PER_PARTITION * shuffle_partitions(spark)))
+        self._has_hot_groups = (most or 0) > self._hot_above
+
+    def join(self, df: DataFrame, how: str = "left", *, null_matters: bool = True) -> DataFrame:
+        """Give each row of ``df`` the columns of its group; ``how="inner"`` drops rows without one.
+
+        Turn ``null_matters`` off if groups with a null key hold only nulls; it allows a faster hash table.
+        """
+        groups, by = self._groups, self._by
+        df = df.drop(*(name for name in groups.columns if name not in by))
+        if self._is_small:
+            return join_on_groups(df, F.broadcast(groups.drop(GROUP_ROWS)), by, how, null_matches=null_matters)
+        if not self._has_hot_groups:
+            return join_on_groups(df, groups.drop(GROUP_ROWS), by, how)
+
+        is_hot = F.col(GROUP_ROWS) > self._hot_above
+        hot, cold = groups.where(is_hot).drop(GROUP_ROWS), groups.where(~is_hot).drop(GROUP_ROWS)
+        hot_rows = join_on_groups(df, F.broadcast(hot), by, "inner")
+        other_rows = join_on_groups(df, F.broadcast(hot.select(cols(by))), by, "left_anti")
+        return hot_rows.unionByName(join_on_groups(other_rows, cold, by, how))
+
+
+def attach(
+    df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "left", *, null_matters: bool = True
+) -> DataFrame:
+    """Join ``groups`` to ``df`` through a ``Lookup`` that is used only once."""
+    return Lookup(groups, by).join(df, how, null_matters=null_matters)
 
 
 def with_group_stats(df: DataFrame, stats: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:

@@ -2,40 +2,56 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from threading import Lock
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.session import runs_on_one_machine
+from tablewright.sources.filesystem import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
 
+_run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _folder_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; a temporary one only on a single machine."""
+    """The folder named by ``spark.checkpoint.dir``; where that is unset, the warehouse, which executors share too."""
+    return (spark.conf.get(CHECKPOINT_DIR, None) or spark.conf.get(WAREHOUSE_DIR)).rstrip("/")
+
+
+def run_folder(spark: SparkSession) -> str:
+    """This application's own subfolder of the shared folder. It is made on first use and removed when the JVM ends."""
     context = spark.sparkContext
     with _folder_lock:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
-        if not folder:
-            if not runs_on_one_machine(spark):
-                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="tablewright-")
-        if not in_use:
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if context not in _run_folders:
+            folder = f"{shared_folder(spark)}/tablewright-{uuid.uuid4().hex}"
+            system, path = hadoop_path(spark, folder)
+            system.mkdirs(path)
+            system.deleteOnExit(path)
+            if not context.getCheckpointDir():
+                context.setCheckpointDir(folder)
+            _run_folders[context] = folder
+        return _run_folders[context]
 
 
 def new_scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tables-{uuid.uuid4().hex}"
+    return f"{run_folder(spark)}/tables-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
-    shared_folder(df.sparkSession)
+    run_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for large tables, and those of which later passes read only a part."""
+    spark = df.sparkSession
+    path = new_scratch_path(spark)
+    df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
