@@ -106,4 +106,5 @@ class RepeatFilter:
         """The rows whose hash in column ``name`` was put in more than once, and a few others."""
         word, bits = _place_of_column(name, self._n_words)
         probed = self._slices.join(df.withColumn("slice", F.floor(word / SLICE_WORDS)), "inner", null_matters=False)
-        return probed.where(F.get("twice", (word % SLICE_WORDS).cast("int")).bitwiseAND(bits) == bits).select(df.columns)
+        seen_twice = F.get("twice", (word % SLICE_WORDS).cast("int"))
+        return probed.where(seen_twice.bitwiseAND(bits) == bits).select(df.columns)

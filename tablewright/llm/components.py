@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high <> low")
     while True:
         nodes = materialize(
-            edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+            edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
             .groupBy("node")
-            .agg(F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"), F.count("*").alias(GROUP_ROWS))
+            .agg(F.min("other").alias("lowest"), F.max("other").alias("highest"), F.count("*").alias(GROUP_ROWS))
             .withColumn("parent", F.least("node", "lowest"))
         )
         if not nodes.where("lowest < node AND lowest < highest").count():

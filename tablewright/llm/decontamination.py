@@ -42,9 +42,9 @@ def _shared_windows(rows: DataFrame, benchmark: DataFrame, window: int, min_item
 
     scan = partial(text_windows, lengths or [window], lambda _, hashes, __: may_contain(words, hashes))
     hits = stage(with_computed(rows, scan, [text_or_empty()], WINDOWS).select(*DOC_KEY, F.inline("windows")))
+    index = index.select("hash", "item_id", "item_hash", F.struct("position", "n_tokens", "values").alias("item"))
     wanted = index.join(hits.groupBy("hash").agg(F.count("*").alias(GROUP_ROWS)), "hash")
-    item = F.struct("position", "n_tokens", "values").alias("item")
-    return attach(hits, wanted.select("hash", "item_id", "item_hash", item, GROUP_ROWS), ["hash"], "inner", null_matters=False)
+    return attach(hits, wanted, ["hash"], "inner", null_matters=False)
 
 
 def _alignments(shared: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def text_or_empty(name: str = "text") -> Column:
 
 def packed(docs: DataFrame) -> DataFrame:
     """``DOC_KEY`` and ``text``, with the whole input row in the struct ``row``, where no working name can clash."""
-    return docs.select(F.struct(*cols(docs.columns)).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    row = F.struct(*cols(docs.columns)).alias("row")
+    return docs.select(row, "doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
 
 def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:

@@ -71,14 +71,19 @@ def _link_visitors(make_test: TestMaker, _: tuple, rows: list[tuple]) -> Iterato
     n_visitors = is_host.count(False)
     if not 0 < n_visitors < len(rows):
         return
-    test, labels = make_test(*payload), np.unique(roots, return_inverse=True)[1]
-    labels = np.unique(labels, return_index=True)[1][labels]
+    _, first_with_root, root_numbers = np.unique(roots, return_index=True, return_inverse=True)
+    test, labels = make_test(*payload), first_with_root[root_numbers]
     for visitor in range(n_visitors):
         _connect(labels, test, visitor, n_visitors, len(rows))
     yield from {(root, lowest) for root, lowest in zip(roots, _lowest_nodes(labels, roots)) if root != lowest}
 
 
-def _map_groups(df: DataFrame, n_keys: int, work: Callable[[tuple, list], Iterator[tuple]], schema: StructType) -> DataFrame:
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+
+
+def _map_groups(df: DataFrame, n_keys: int, work: Callable[..., Iterator[tuple]], schema: StructType) -> DataFrame:
     """Call ``work`` on the rows that share their first ``n_keys`` columns, ordered by the next two.
 
     Most groups have two or three rows, so many of them travel in one Arrow batch.
@@ -86,8 +91,7 @@ def _map_groups(df: DataFrame, n_keys: int, work: Callable[[tuple, list], Iterat
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns)))
-        groups = groupby(rows, lambda row: row[:n_keys])
+        groups = groupby(_rows_of(batches), lambda row: row[:n_keys])
         results = (result for key, members in groups for result in work(key, [row[n_keys:] for row in members]))
         while some := list(islice(results, OUTPUT_BATCH_ROWS)):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
@@ -129,7 +133,8 @@ def spanning_links(members: DataFrame, payload: Sequence[str], make_test: TestMa
     on_panel = (F.col("n_chunks") > 1) & (_draw("panel", "group_size") < PANEL_SIZE)
     home = _draw("chunk", "n_chunks")
     chunks = F.explode(F.when(on_panel, _all_below("n_chunks")).otherwise(F.array(home))).alias("chunk")
-    dealt = members.select("group", chunks, (~on_panel).alias("off_panel"), "node", home.alias("home"), "n_chunks", *payload)
+    off_panel = (~on_panel).alias("off_panel")
+    dealt = members.select("group", chunks, off_panel, "node", home.alias("home"), "n_chunks", *payload)
     schema = StructType.fromDDL("node long, root long, group long, chunk long, n_chunks long, is_stray boolean")
     for name in payload:
         schema.add(name, members.schema[name].dataType)

@@ -24,5 +24,9 @@ def recurring_on_host(
         .where(F.col("n_documents") >= min_documents)
     )
     share = (F.col("n_documents") / F.col("host_documents")).alias("host_share")
-    recurring = attach(counts, hosts, ["host"], "inner").select("host", "hash", share, F.col("n_parts").alias(GROUP_ROWS))
-    return attach(parts, recurring.where(F.col("host_share") >= min_share), ["host", "hash"], "inner")
+    recurring = (
+        attach(counts, hosts, ["host"], "inner")
+        .select("host", "hash", share, F.col("n_parts").alias(GROUP_ROWS))
+        .where(F.col("host_share") >= min_share)
+    )
+    return attach(parts, recurring, ["host", "hash"], "inner")

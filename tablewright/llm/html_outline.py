@@ -12,7 +12,9 @@ from xxhash import xxh3_64_intdigest
 
 # HTML element names, by the part they play in extracting text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
@@ -98,7 +100,7 @@ class _OutlineParser(HTMLParser):
         while tag in BLOCKS and ((inner := self._elements[-1].tag) == "p" or inner in ENDED_BY.get(tag, ())):
             self.handle_endtag(inner)
         values = {name: value or "" for name, value in attrs}
-        is_unseen = tag in UNSEEN or "hidden" in values or ("style" in values and bool(HIDING_STYLE.search(values["style"])))
+        is_unseen = tag in UNSEEN or "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
         is_furniture = self._is_furniture(tag, values)
         if tag in BLOCKS:
             self._end_block()
@@ -124,6 +126,10 @@ class _OutlineParser(HTMLParser):
             if self._open_count["a"]:
                 self._link_chars += sum(map(str.isalnum, data))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment, where the base class raises an error."""
+        return self.parse_bogus_comment(start)
+
     def close(self) -> None:
         super().close()
         while self._open:
@@ -164,7 +170,8 @@ class _OutlineParser(HTMLParser):
         self.subtrees.append((digest, *span))
         parent.content.append(f"\t{digest}")
         parent.holds_title |= element.holds_title
-        parent.holds_article |= element.holds_article or element.is_main or (element.tag == "article" and element.holds_title)
+        is_article = element.is_main or (element.tag == "article" and element.holds_title)
+        parent.holds_article |= element.holds_article or is_article
         if element.tag == "article" or element.is_main:
             self.spans["main" if element.is_main else "article"].append(span)
         elif element.is_furniture and not element.holds_article:
@@ -199,7 +206,8 @@ def outline(html: str) -> Outline:
     for block, kept in zip(page.blocks, is_main):
         chars_by_path[block.path] += kept * len(block.text)
     body_path = max(chars_by_path, key=chars_by_path.get, default=None)
-    prose = bytes(kept and (block.path == body_path or block.tag in prose_tags) for block, kept in zip(page.blocks, is_main))
+    is_running = (block.path == body_path or block.tag in prose_tags for block in page.blocks)
+    prose = bytes(map(all, zip(is_main, is_running)))
     return Outline(
         [block.text if kept else None for block, kept in zip(page.blocks, is_main)],
         [Subtree(digest, start, end - 1, prose.find(1, start, end) >= 0) for digest, start, end in page.subtrees],

@@ -29,7 +29,7 @@ CHANCE_MATCH = 1 / 256
 
 
 def choose_bands(threshold: float, miss_probability: float) -> tuple[int, int]:
-    """The number and width of the widest bands of which a pair at the threshold shares one, but for the given chance."""
+    """The number and width of the widest bands that miss a pair at the threshold with at most that probability."""
     for width in range(N_HASHES, 0, -1):
         collision = threshold**width
         if (1 - collision) ** (N_HASHES // width) <= miss_probability:
@@ -102,7 +102,8 @@ class ShingleSimilarity:
 
     def posterior_test(self, signatures: Sequence[bytes]) -> Test:
         """The test that passes the pairs that may reach the threshold, judged by their signatures."""
-        batches = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1, BATCH_HASHES).swapaxes(0, 1)
+        hashes = np.frombuffer(b"".join(signatures), np.uint8)
+        batches = hashes.reshape(len(signatures), -1, BATCH_HASHES).swapaxes(0, 1)
 
         def test(member: int, others: np.ndarray) -> np.ndarray:
             matches = 0

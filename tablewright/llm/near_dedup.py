@@ -29,8 +29,8 @@ CAN_LINK = "n_shingles > 0 AND doc_id IS NOT NULL"
 
 def _neighbourhoods(texts: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -> DataFrame:
     """The components of the candidate pairs that survive the posterior test."""
-    width = similarity.band_width
-    keys = (f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(similarity.n_bands))
+    n_bands, width = similarity.n_bands, similarity.band_width
+    keys = (f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(n_bands))
     bands = texts.selectExpr("node", "text_hash", f"explode(array({', '.join(keys)})) AS group")
     # Near copies meet in many bands, and buckets with the same members need only one look.
     buckets = (
@@ -51,7 +51,8 @@ def _neighbourhoods(texts: DataFrame, similarity: ShingleSimilarity, chunk_size:
     return connected_components(spanning_links(members, ["signature"], similarity.posterior_test))
 
 
-def _verified_components(rows: DataFrame, texts: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -> DataFrame:
+def _components(rows: DataFrame, texts: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -> DataFrame:
+    """The components of the surviving pairs that the full shingle sets confirm."""
     neighbours = attach(texts, _neighbourhoods(texts, similarity, chunk_size), ["node"], "inner", null_matters=False)
     places = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
     groups = neighbours.groupBy("component").agg(
@@ -67,8 +68,8 @@ def _verified_components(rows: DataFrame, texts: DataFrame, similarity: ShingleS
 
 
 def _verdicts(rows: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -> DataFrame:
-    sketched = with_computed(rows, similarity.sketch, [text_or_empty()], "n_shingles long, digest binary, signature binary")
-    sketches = stage(sketched.drop("row", "text"))
+    ddl = "n_shingles long, digest binary, signature binary"
+    sketches = stage(with_computed(rows, similarity.sketch, [text_or_empty()], ddl).drop("row", "text"))
     first_copy = F.min(F.struct(F.col("doc_id").cast("long").alias("node"), "text_hash", "n_shingles", "signature"))
     texts = stage(
         sketches.where(CAN_LINK)
@@ -77,7 +78,7 @@ def _verdicts(rows: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -
         .select("digest", "n_copies", "first.*")
     )
     grouped = (
-        attach(texts, _verified_components(rows, texts, similarity, chunk_size), ["node"], null_matters=False)
+        attach(texts, _components(rows, texts, similarity, chunk_size), ["node"], null_matters=False)
         .where("n_copies > 1 OR component < node")
         .select("digest", F.coalesce("component", "node").alias("component"), F.col("n_copies").alias(GROUP_ROWS))
     )
@@ -89,7 +90,12 @@ def _verdicts(rows: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -
 
 
 def near_duplicate_components(
-    docs: DataFrame, *, threshold: float = 0.8, shingle_words: int = 5, miss_probability: float = 1e-5, chunk_size: int = 1000
+    docs: DataFrame,
+    *,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    miss_probability: float = 1e-5,
+    chunk_size: int = 1000,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -107,7 +113,12 @@ def near_duplicate_components(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, threshold: float = 0.8, shingle_words: int = 5, miss_probability: float = 1e-5, chunk_size: int = 1000
+    docs: DataFrame,
+    *,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    miss_probability: float = 1e-5,
+    chunk_size: int = 1000,
 ) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_components`` keeps; of a repeated row with words, only one."""
     rows = packed(docs)

@@ -51,6 +51,8 @@ class PieceModel:
         """The text as the model's normalisation rules leave it, with a plain space for each space mark."""
         return self.normalizer.normalize(text).replace(SPACE_MARK.encode(), b" ") if text else b""
 
-    def fallback_ids(self, character: str) -> list[int]:
-        """The ids that stand for a character that is no piece."""
-        return [self.byte_ids[byte] for byte in character.encode()] if self.byte_ids else [self.unknown_id]
+    def ids_of(self, piece: str) -> list[int]:
+        """The id of a piece, or the ids that stand for a character that is none."""
+        if piece in self.ids:
+            return [self.ids[piece]]
+        return [self.byte_ids[byte] for byte in piece.encode()] if self.byte_ids else [self.unknown_id]

@@ -43,7 +43,7 @@ class PrefixViterbi:
         self._moves = _Memo(self._move)
         self._histories = _Memo(self._merge_history)
         self._steps = _Memo(lambda piece: _Memo(partial(self._step_score, piece)))
-        self._reversed_ids = _Memo(lambda piece: [model.ids[piece]] if piece in model.ids else model.fallback_ids(piece)[::-1])
+        self._reversed_ids = _Memo(lambda piece: model.ids_of(piece)[::-1])
 
     def encode_sorted(self, words: Iterable[str]) -> tuple[list[int], list[int]]:
         """The ids of all words, one after another, and their offsets. Any order is right; sorted order is fast."""
@@ -81,7 +81,7 @@ class PrefixViterbi:
         return ids, offsets
 
     def _move(self, text: str) -> tuple[str, list[tuple[int, str, _Memo]]]:
-        """The longest suffix of ``text`` that can still grow into a piece, and the pieces that end it, longest first."""
+        """The longest suffix of ``text`` that begins some piece, and the pieces that end it, longest first."""
         suffixes = [text[start:] for start in range(len(text))]
         pieces = [suffix for suffix in suffixes if suffix in self._model.ids or len(suffix) == 1]
         still_open = next((suffix for suffix in suffixes if suffix in self._prefixes), "")

@@ -46,7 +46,7 @@ class SparseRows:
 
 
 def _statistics(texts: pa.Array, words: Words, word_texts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-    """A row of ``N_STATISTICS`` numbers from 0 to 1 for each text. Roots spread out the shares that are mostly small."""
+    """A row of ``N_STATISTICS`` numbers from 0 to 1 for each text. Roots spread out the small shares."""
     raw, n_words = as_bytes(texts), np.maximum(words.counts, 1)
     byte_counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in raw])
     n_bytes = np.maximum(byte_counts.sum(axis=1), 1)

@@ -148,6 +148,6 @@ def assign_shards(docs: DataFrame, n_shards: int, *, key: Column | None = None,
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, *, tolerance: float = 0.005) -> None:
-    """Write the rows of ``assign_shards`` as Parquet, one folder ``shard=N`` each, to a path that does not exist yet."""
+    """Write the rows of ``assign_shards`` as Parquet, one folder ``shard=N`` each, to a new path."""
     sharded = assign_shards(docs, n_shards, tolerance=tolerance)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

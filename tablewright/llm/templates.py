@@ -25,7 +25,8 @@ GAP, DIGIT, SIGN, SMALL, CAPITAL = 0, 2, 4, 6, 7
 
 # English words for numbers.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"""
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion"""
 # Words that are units of length, mass, volume, time, speed, money or share when they follow a number.
 UNIT_WORDS = """mm cm m km meter meters metre metres centimeter centimeters centimetre centimetres kilometer kilometers
     kilometre kilometres inch inches ft foot feet yard yards mile miles
@@ -109,8 +110,8 @@ def to_template(tokens: Tokens) -> Tokens:
     types[adjoins[:-1] & (np.roll(types, 1) == NUMBER) & _is_among(tokens.values, UNIT_WORDS)] = UNIT
     firsts = np.flatnonzero(~adjoins[:-1] | (types == WORD) | (types != np.roll(types, 1)))
     lasts = np.append(firsts, len(types))[1:] - 1
-    values = np.add.reduceat(tokens.values, firsts)
-    return Tokens(types[firsts], values, tokens.starts[firsts], tokens.ends[lasts], np.searchsorted(firsts, tokens.offsets))
+    values, offsets = np.add.reduceat(tokens.values, firsts), np.searchsorted(firsts, tokens.offsets)
+    return Tokens(types[firsts], values, tokens.starts[firsts], tokens.ends[lasts], offsets)
 
 
 def _windows(tokens: Tokens, is_template: bool, length: int, is_wanted: WindowFilter) -> tuple[np.ndarray, pa.Array]:

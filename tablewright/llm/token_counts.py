@@ -37,8 +37,8 @@ class LongestMatchCounter:
         while waiting:
             parent = waiting.popleft()
             for character, node in self._edges[parent].items():
-                is_piece = node in piece_ends
-                self._failure[node], self._popped[node] = (INSIDE_WORD, 1) if is_piece else self._fail(parent, character)
+                link = (INSIDE_WORD, 1) if node in piece_ends else self._fail(parent, character)
+                self._failure[node], self._popped[node] = link
                 waiting.append(node)
 
     @classmethod
@@ -61,8 +61,8 @@ class LongestMatchCounter:
                 self._edges.append({})
         return node
 
-    def _fail(self, node: int | None, character: str) -> tuple[int | None, int]:
-        """Follow failure links from ``node`` until ``character`` can be read: where that leads, and the pieces popped."""
+    def _fail(self, node: int, character: str) -> tuple[int | None, int]:
+        """Follow failure links until ``character`` can be read: where that leads, and the pieces popped."""
         popped = 0
         while (following := self._failure[node]) is not None:
             node, popped = following, popped + self._popped[node]

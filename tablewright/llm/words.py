@@ -67,7 +67,7 @@ def _renumbered(codes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Characters:
-    """The code points of texts. Text ``i``, with a space added at each end, is ``points[offsets[i]:offsets[i + 1]]``."""
+    """The code points of texts. Text ``i``, between two added spaces, is ``points[offsets[i]:offsets[i + 1]]``."""
 
     points: np.ndarray
     offsets: np.ndarray
