@@ -62,7 +62,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's ``text`` by ``token_ids``, ``n_tokens`` and ``round_trip``. A null or empty text has no ids."""
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trip``. A null or empty text has no ids."""
     return encode_texts(docs, load_piece_model()).drop("text")
 
 
