@@ -6,6 +6,8 @@ Viterbi search, and gathers the ids back into documents. Nothing is shuffled.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,6 +42,10 @@ class PieceCodec:
         for pair in {pair for piece in map(str.encode, model.ids) for pair in zip(piece, piece[1:])}:
             self._parts_words[pair] = False
 
+    @cached_property
+    def _viterbi(self) -> PrefixViterbi:
+        return PrefixViterbi(self._model)
+
     def _marked_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All words of the texts, and the offsets of each text's words."""
         marked = [self._model.marked(text) for text in as_bytes(texts)]
@@ -56,7 +62,7 @@ class PieceCodec:
         """The ids of each text."""
         words, word_offsets = self._marked_words(texts)
         order = pc.sort_indices(words.dictionary).to_numpy()
-        ids, offsets = PrefixViterbi(self._model).encode_sorted(as_strings(words.dictionary.take(order)))
+        ids, offsets = self._viterbi.encode_sorted(as_strings(words.dictionary.take(order)))
         by_word = list_array(offsets, pa.array(ids, pa.int32())).take(np.argsort(order)).take(words.indices)
         ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[word_offsets]
         if not self._model.byte_ids:

@@ -15,11 +15,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import partial
 from math import inf
+from sys import intern
 
 from tablewright.llm.piece_model import PieceModel
 
 # How far a character outside a unigram vocabulary scores below its worst piece.
 UNKNOWN_PENALTY = 10
+MAX_REMEMBERED = 500_000
+IMPOSSIBLE = -inf
 
 
 class _Memo(dict):
@@ -34,7 +37,7 @@ class _Memo(dict):
 
 
 class PrefixViterbi:
-    """The search for one model. It remembers the steps that it has scored, so it should live for bounded input."""
+    """The search for one model. It remembers the steps that it has scored, until they grow too many."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
@@ -47,6 +50,9 @@ class PrefixViterbi:
 
     def encode_sorted(self, words: Iterable[str]) -> tuple[list[int], list[int]]:
         """The ids of all words, one after another, and their offsets. Any order is right; sorted order is fast."""
+        if len(self._moves) + sum(map(len, self._steps.values())) > MAX_REMEMBERED:
+            self._moves.clear()
+            self._steps.clear()
         moves, reversed_ids, one_path = self._moves, self._reversed_ids, self._model.merges
         ids, offsets, previous = [], [0], ""
         # For each prefix of the current word: its best score, the last piece on that path, and its open suffix.
@@ -61,7 +67,7 @@ class PrefixViterbi:
             suffix = branch[-1][2]
             for character in word[shared:]:
                 suffix, endings = moves[suffix + character]
-                best, last = -inf, character
+                best, last = IMPOSSIBLE, character
                 for back, piece, steps in endings:
                     score, before, _ = branch[back]
                     score += steps[before]
@@ -82,7 +88,7 @@ class PrefixViterbi:
 
     def _move(self, text: str) -> tuple[str, list[tuple[int, str, _Memo]]]:
         """The longest suffix of ``text`` that begins some piece, and the pieces that end it, longest first."""
-        suffixes = [text[start:] for start in range(len(text))]
+        suffixes = [intern(text[start:]) for start in range(len(text))]
         pieces = [suffix for suffix in suffixes if suffix in self._model.ids or len(suffix) == 1]
         still_open = next((suffix for suffix in suffixes if suffix in self._prefixes), "")
         return still_open, [(-len(piece), piece, self._steps[piece]) for piece in pieces]
@@ -91,16 +97,16 @@ class PrefixViterbi:
         if not self._model.merges:
             return self._model.scores.get(piece, self._unknown_score)
         is_reached = self._histories[piece][-1][0] == piece
-        return 0.0 if is_reached and (not before or self._stay_apart(before, piece)) else -inf
+        return 0.0 if is_reached and (not before or self._stay_apart(before, piece)) else IMPOSSIBLE
 
     def _merge_history(self, piece: str) -> list[tuple[str, str, float]]:
         """The first and last symbol at each stage of merging the piece's characters, and the next merge's score."""
         symbols, history = list(piece), []
         while True:
-            scores = [self._model.scores.get(left + right, -inf) for left, right in zip(symbols, symbols[1:])]
-            best = max(scores, default=-inf)
+            scores = [self._model.scores.get(left + right, IMPOSSIBLE) for left, right in zip(symbols, symbols[1:])]
+            best = max(scores, default=IMPOSSIBLE)
             history.append((symbols[0], symbols[-1], best))
-            if best == -inf:
+            if best == IMPOSSIBLE:
                 return history
             place = scores.index(best)
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
@@ -110,10 +116,10 @@ class PrefixViterbi:
         lefts, rights = iter(self._histories[left]), iter(self._histories[right])
         (_, left_edge, left_merge), (right_edge, _, right_merge) = next(lefts), next(rights)
         while True:
-            across = self._model.scores.get(left_edge + right_edge, -inf)
+            across = self._model.scores.get(left_edge + right_edge, IMPOSSIBLE)
             if across > left_merge and across >= right_merge:
                 return False
-            if left_merge == right_merge == -inf:
+            if left_merge == right_merge == IMPOSSIBLE:
                 return True
             if left_merge >= right_merge:
                 _, left_edge, left_merge = next(lefts)
