@@ -38,6 +38,8 @@ FURNITURE_WORDS = frozenset(
 )
 LABEL_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Such a reference names no character, and Python refuses to convert so many digits.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 MAX_LINK_SHARE = 0.8
 
 
@@ -199,7 +201,7 @@ def _main_blocks(page: _OutlineParser) -> tuple[list[bool], frozenset[str]]:
 def outline(html: str) -> Outline:
     """Read a page. Blocks end at block-level tags and line breaks; scripts, styles and hidden elements give none."""
     page = _OutlineParser()
-    page.feed(html)
+    page.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     page.close()
     is_main, prose_tags = _main_blocks(page)
     chars_by_path: Counter[int] = Counter()

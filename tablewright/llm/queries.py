@@ -95,8 +95,13 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, learned from the labels that are not held out. Its stated length is metadata."""
+    """Every document's quality score, learned from the labels that are not held out.
+
+    The only metadata is the length, so that no language or source is favoured. It is measured anew,
+    as the stated one may be missing or stale.
+    """
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs = docs.withColumn("n_chars", F.length(text_or_empty()))
     scored = QualityModel.fit(docs, labels.where(~is_held_out()), metadata=["n_chars"]).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

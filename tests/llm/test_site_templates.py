@@ -32,6 +32,8 @@ FRAGMENTS = "<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <nav> <article> <
         ("<div><a>Home</a> | <a>News</a></div><p>see <a>this</a> page</p>", ["see this page"]),
         ("<p hidden>a</p><p style='display: none'>b</p><p>c<span class=ad>d</span><button>e</button>", ["c"]),
         ("<b><p>one</b> two</p></div></span>", ["one two"]),
+        ("<![ broken]>a<![endif]>", ["a"]),
+        pytest.param(f"&#{'9' * 5000};", ["�"], id="endless reference"),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep"),
     ],
 )
