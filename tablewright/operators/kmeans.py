@@ -1,155 +1,92 @@
-"""k-means clustering in a few passes over the table.
+"""k-means clustering in which every step is an aggregate over all rows.
 
-A single k-means run can end in a poor local optimum, and every MLlib run costs a pass per iteration
-and cannot start from given centres. So the restarts are tried on a small weighted summary of the
-table, a lightweight coreset (Bachem, Lucic and Krause, 2018), and Lloyd's iterations over all rows
-then continue from the best start until almost no row would move.
+A single run can end in a poor local optimum, so several runs share each pass: a row meets the
+centres of all of them, and the results are grouped by run. Greedy k-means++ (Arthur and
+Vassilvitskii, 2007) adds one centre per pass. After a few of Lloyd's iterations the cheapest run goes
+on alone, until almost no row would move.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+import warnings
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.functions.columns import all_finite, col, double_sql, literal_array, quote
+from tablewright.functions.columns import all_finite, col, computed_once, literal_array, quote
 from tablewright.functions.tickets import ticket, unit_interval
-from tablewright.operators.scale import ColumnStats, Scaler
-from tablewright.session import ship_with_tasks
+from tablewright.scratch import materialize
 
-ship_with_tasks(__name__)
+SEEDING_TRIALS = 3
+SHARED_PASSES = 3
 
-CORESET_ROWS_PER_CLUSTER = 400
-CORESET_ITERATIONS = 100
-CORESET_TOLERANCE = 1e-4
-SEEDING_TRIALS = 4
 
-# A uniform sample of this size measures a share of 2% to within 0.15 points.
-PROBE_ROWS = 10_000
+def _squared_distance(axes: Sequence[str], centre: str) -> str:
+    return " + ".join(f"pow({quote(axis)} - {centre}[{place}], 2)" for place, axis in enumerate(axes))
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A centres-by-points matrix. ``points`` has a row per feature; equal points get equal results in any batch."""
-    distances, difference = np.zeros((len(centres), points.shape[1])), np.empty(points.shape[1])
-    for distance, centre in zip(distances, centres):
-        for values, coordinate in zip(points, centre):
-            distance += np.square(np.subtract(values, coordinate, out=difference), out=difference)
-    return distances
+def _of_run(centres: Sequence[np.ndarray]) -> Column:
+    """The centres of the row's ``_run``. They are data, so all passes share one piece of generated code."""
+    return F.get(literal_array([own.tolist() for own in centres], "array<array<double>>"), "_run")
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _squared_distances(points, centres).argmin(axis=0)
+def _once_per_run(rows: DataFrame, n_runs: int) -> DataFrame:
+    return rows.withColumn("_run", F.explode(literal_array(range(n_runs), "int")))
 
 
-def _sums(points: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
-    return np.stack([np.bincount(clusters, values, k) for values in points], axis=1)
+def _with_nearest(rows: DataFrame, axes: Sequence[str], centres: Sequence[np.ndarray], name: str) -> DataFrame:
+    """Add the number of the first nearest of the run's centres, and ``_gap``, the squared distance to it."""
+    gaps = F.expr(f"transform(_centres, _one -> {_squared_distance(axes, '_one')})")
+    nearest = {name: F.expr("int(array_position(_gaps, array_min(_gaps)) - 1)"), "_gap": F.array_min("_gaps")}
+    measured = rows.withColumn("_centres", _of_run(centres)).withColumn("_gaps", computed_once(gaps))
+    return measured.withColumns(nearest).drop("_centres", "_gaps")
 
 
-def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Gives fewer centres if the points run out."""
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    gaps = _squared_distances(points, points.T[chosen])[0]
-    while len(chosen) < k and gaps.any():
-        trials = random.choice(len(weights), SEEDING_TRIALS, p=gaps * weights / (gaps * weights).sum())
-        outcomes = np.minimum(gaps, _squared_distances(points, points.T[trials]))
-        best = (outcomes * weights).sum(axis=1).argmin()
-        chosen.append(trials[best])
-        gaps = outcomes[best]
-    return points.T[chosen]
+def _seed_runs(rows: DataFrame, axes: Sequence[str], runs: Sequence[np.ndarray], k: int, seed: int) -> list[np.ndarray]:
+    """Grow runs of equally many centres to ``k``, or until no other point is left.
 
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Weighted Lloyd's iterations on the coreset; returns the cost and the centres."""
-    cost, weighted = np.inf, points * weights
-    for _ in range(CORESET_ITERATIONS):
-        distances = _squared_distances(points, centres)
-        clusters = distances.argmin(axis=0)
-        mass = np.bincount(clusters, weights, len(centres))[:, None]
-        centres = np.divide(_sums(weighted, clusters, len(centres)), mass, out=centres.copy(), where=mass > 0)
-        previous, cost = cost, (distances.min(axis=0) * weights).sum()
-        if cost >= previous * (1 - CORESET_TOLERANCE):
-            break
-    return cost, centres
-
-
-def _squared_distance_to(centre: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"pow(x{place} - {double_sql(x)}, 2)" for place, x in enumerate(centre)))
-
-
-class _Samples(NamedTuple):
-    coreset: np.ndarray
-    weights: np.ndarray
-    probe: np.ndarray
-
-
-def _draw_samples(rows: DataFrame, stats: Sequence[ColumnStats], size: int, seed: int) -> _Samples:
-    """A coreset of about ``size`` points, half drawn evenly and half by remoteness, and a separate uniform probe."""
-    n_rows, variance = stats[0].n_rows, sum(axis.std**2 for axis in stats) or 1.0
-    remoteness = _squared_distance_to([axis.mean for axis in stats]) / variance
-    chance = F.least((remoteness + 1) * (size / 2 / n_rows), F.lit(1.0))
-    marks = {
-        "weight": 1 / chance,
-        "in_coreset": unit_interval(ticket(rows, "key", f"coreset-{seed}")) <= chance,
-        "in_probe": unit_interval(ticket(rows, "key", f"probe-{seed}")) <= PROBE_ROWS / n_rows,
-    }
-    drawn = rows.withColumns(marks).where("in_coreset OR in_probe").toArrow().sort_by("key")
-    weights, in_coreset, in_probe = (drawn[name].to_numpy() for name in marks)
-    points = np.array([drawn[f"x{place}"].to_numpy() for place in range(len(stats))])
-    return _Samples(points.compress(in_coreset, axis=1), weights[in_coreset], points.compress(in_probe, axis=1))
-
-
-def _cluster_totals(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One of Lloyd's iterations over all rows: the size and coordinate sums of each centre's cluster."""
-    k, width = centres.shape
-    names = ["cluster", "size", *(f"sum{place}" for place in range(width))]
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, sums = np.zeros(k), np.zeros((k, width))
-        for batch in batches:
-            values = np.array([column.to_numpy() for column in batch.columns])
-            clusters = _nearest(values, centres)
-            sizes += np.bincount(clusters, minlength=k)
-            sums += _sums(values, clusters, k)
-        yield pa.record_batch([np.arange(k, dtype=float), sizes, *sums.T], names)
-
-    partials = points.mapInArrow(summarize, ", ".join(f"{name} double" for name in names))
-    totals = np.array(sorted(partials.groupBy("cluster").sum(*names[1:]).collect()))
-    return totals[:, 1].astype(np.int64), totals[:, 2:]
-
-
-def _with_far_points(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
-    """Make up a shortfall of centres with the rows farthest from them, for as long as distinct ones remain."""
-    while len(centres) < k:
-        gap = F.array_min(F.array(*map(_squared_distance_to, centres)))
-        farthest = points.where(gap > 0).orderBy(gap.desc(), *points.columns).first()
-        if farthest is None:
+    A pass prices a few trials for each run's newest centre, of which the cheapest stays. Under each
+    trial it also draws a row to try next, with odds in proportion to the squared distance.
+    """
+    runs, trials = list(runs), [run[-1:].repeat(SEEDING_TRIALS, axis=0) for run in runs]
+    for n_centres in range(len(runs[0]), k + 1):
+        luck = unit_interval(F.xxhash64(ticket(rows, "key", f"kmeans-{seed}-{n_centres}"), "_run", "_trial_no"))
+        outcomes = (
+            _with_nearest(_once_per_run(rows, len(runs)), axes, runs, "_cluster")
+            .select("*", F.posexplode(_of_run(trials)).alias("_trial_no", "_trial"))
+            .withColumn("_gap", F.least("_gap", F.expr(_squared_distance(axes, "_trial"))))
+            .withColumn("_race", F.try_divide(-F.log(luck), "_gap"))
+            .groupBy("_run", "_trial_no")
+            .agg(F.sum("_gap"), *(F.min_by(axis, "_race") for axis in axes))
+        )
+        figures = np.array(sorted(outcomes.collect()), dtype=float).reshape(len(runs), SEEDING_TRIALS, -1)
+        costs, drawn = figures[..., 2], figures[..., 3:]
+        newest = [own[best] for own, best in zip(trials, costs.argmin(axis=1))]
+        runs = [np.vstack([run[: n_centres - 1], centre]) for run, centre in zip(runs, newest)]
+        if not costs.all():
             break
-        centres = np.vstack([centres, farthest])
-    return centres
-
-
-def _best_start(points: DataFrame, samples: _Samples, k: int, restarts: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    starts = [_seed_centres(samples.coreset, samples.weights, k, random) for _ in range(restarts)]
-    if len(starts[0]) < k:
-        return _with_far_points(points, starts[0], k)
-    return min((_settle(samples.coreset, samples.weights, start) for start in starts), key=lambda run: run[0])[1]
+        trials = list(drawn)
+    return runs
 
 
 @dataclass(frozen=True, eq=False)
 class Clustering:
-    """Fitted clusters. A row belongs to its nearest anchor; ``centres`` and ``sizes`` are exact for those rows."""
+    """Fitted clusters. A row belongs to its nearest anchor; ``centres`` and ``sizes`` are exact for those rows.
+
+    ``cost`` is the rows' summed squared distance from their centres, and ``moving_share`` the share
+    of them that lie nearer to another cluster's centre than to their own.
+    """
 
     features: Sequence[str]
     anchors: np.ndarray
     centres: np.ndarray
     sizes: np.ndarray
+    cost: float = 0.0
+    moving_share: float = 0.0
 
     @classmethod
     def fit(
@@ -160,60 +97,57 @@ class Clustering:
         *,
         key: str,
         seed: int = 0,
-        restarts: int = 10,
+        restarts: int = 3,
         tolerance: float = 0.02,
         max_passes: int = 50,
     ) -> Clustering:
         """Divide the complete rows into ``k`` clusters; fewer only if there are fewer distinct points.
 
-        Stops once, in a uniform sample, at most ``tolerance`` of the rows lie nearer to another
-        cluster's centre than to their own, or after ``max_passes``. ``key`` is a unique integer column.
+        The cheapest of the ``restarts`` goes on until at most ``tolerance`` of all rows would move, or,
+        with a warning, for ``max_passes``. ``key`` is a unique integer column.
         """
         if min(k, restarts, max_passes) < 1:
             raise ValueError("k, restarts and max_passes must be at least 1")
-        axes = [col(name).cast("double").alias(f"x{place}") for place, name in enumerate(features)]
-        rows = df.where(all_finite(features)).select(col(key).alias("key"), *axes)
-        points = rows.drop("key")
-        stats = list(Scaler.fit(points, points.columns).stats.values())
-        if not any(axis.n_values for axis in stats):
+        axes = [f"x{place}" for place in range(len(features))]
+        values = [col(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
+        rows = materialize(df.where(all_finite(features)).select(col(key).alias("key"), *values).repartition("key"))
+        firsts = rows.orderBy(ticket(rows, "key", f"kmeans-{seed}")).select(axes).head(restarts)
+        if not firsts:
             nothing = np.empty((0, len(features)))
             return cls(features, nothing, nothing, np.empty(0, dtype=np.int64))
 
-        samples = _draw_samples(rows, stats, CORESET_ROWS_PER_CLUSTER * k, seed)
-        anchors = _best_start(points, samples, k, restarts, seed)
+        starts = _seed_runs(rows, axes, [np.array([first]) for first in firsts], k, seed)
+        for _ in range(SHARED_PASSES):
+            runs, _ = _lloyd_pass(rows, axes, starts)
+            starts = [run.centres for run in runs]
+        following = min(runs, key=lambda run: run.cost)
         for _ in range(max_passes):
-            sizes, sums = _cluster_totals(points, anchors)
-            filled = sizes > 0
-            fitted = cls(features, anchors[filled], sums[filled] / sizes[filled, None], sizes[filled])
-            would_move = _nearest(samples.probe, fitted.anchors) != _nearest(samples.probe, fitted.centres)
-            if filled.all() and would_move.mean() <= tolerance:
+            best, anchors = following, following.centres
+            if not best.sizes.all():
+                (anchors,) = _seed_runs(rows, axes, [anchors[best.sizes > 0]], k, seed)
+            (following,), moving_share = _lloyd_pass(rows, axes, [anchors], [best.anchors])
+            if best.sizes.all() and moving_share <= tolerance:
                 break
-            anchors = _with_far_points(points, fitted.centres, len(anchors))
-        return fitted
+        else:
+            message = f"k-means stopped after {max_passes} passes with {moving_share:.1%} of the rows still moving"
+            warnings.warn(message, RuntimeWarning, stacklevel=2)
+        return replace(best, features=features, moving_share=moving_share)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """The complete rows with their ``cluster_no``, its fitted ``cluster_rows`` and their ``centre_distance``."""
-        anchors = self.anchors
-        if not len(anchors):
+        if not len(self.anchors):
             types = {"cluster_no": "int", "cluster_rows": "long", "centre_distance": "double"}
             return df.limit(0).withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
-
-        @F.arrow_udf("int")
-        def nearest_anchor(*columns: pa.Array) -> pa.Array:
-            values = np.array([column.to_numpy(zero_copy_only=False) for column in columns])
-            return pa.array(_nearest(values, anchors), pa.int32())
-
-        squares = [f"pow({quote(name)} - _centre[{place}], 2)" for place, name in enumerate(self.features)]
         of_cluster = {
             "cluster_rows": F.get(literal_array(self.sizes.tolist(), "long"), "cluster_no"),
             "_centre": F.get(literal_array(self.centres.tolist(), "array<double>"), "cluster_no"),
         }
+        complete = df.where(all_finite(self.features)).withColumn("_run", F.lit(0))
         return (
-            df.where(all_finite(self.features))
-            .withColumn("cluster_no", nearest_anchor(*(col(name).cast("double") for name in self.features)))
+            _with_nearest(complete, self.features, [self.anchors], "cluster_no")
             .withColumns(of_cluster)
-            .withColumn("centre_distance", F.sqrt(F.expr(" + ".join(squares))))
-            .drop("_centre")
+            .withColumn("centre_distance", F.sqrt(F.expr(_squared_distance(self.features, "_centre"))))
+            .drop("_run", "_gap", "_centre")
         )
 
     def summary(self, spark: SparkSession) -> DataFrame:
@@ -223,3 +157,25 @@ class Clustering:
             [(number, size, *centre) for number, (size, centre) in enumerate(zip(self.sizes, self.centres))],
             ", ".join(["cluster_no int", "cluster_rows long", *(f"{quote(name)} double" for name in self.features)]),
         )
+
+
+def _lloyd_pass(
+    rows: DataFrame, axes: Sequence[str], anchors: Sequence[np.ndarray], earlier: Sequence[np.ndarray] = ()
+) -> tuple[list[Clustering], float]:
+    """The clusters around each run's anchors, and the share of rows that the ``earlier`` anchors placed otherwise."""
+    placed, has_moved = _once_per_run(rows, len(anchors)), F.lit(False)
+    if earlier:
+        placed, has_moved = _with_nearest(placed, axes, earlier, "_earlier"), F.expr("_earlier <> _cluster")
+    figures = [F.count("*"), F.count_if(has_moved), *map(F.sum, ["_gap", *axes])]
+    clusters = _with_nearest(placed, axes, anchors, "_cluster").groupBy("_run", "_cluster").agg(*figures)
+    totals = np.zeros((len(anchors), len(anchors[0]), len(figures)))
+    for run, cluster, *values in clusters.collect():
+        totals[run, cluster] = values
+
+    def clustering(own_anchors: np.ndarray, own_totals: np.ndarray) -> Clustering:
+        (sizes, _, gaps), sums = own_totals[:, :3].T, own_totals[:, 3:]
+        means = np.divide(sums, sizes[:, None], out=own_anchors.copy(), where=sizes[:, None] > 0)
+        cost = gaps.sum() - sizes @ np.square(means - own_anchors).sum(axis=1)
+        return Clustering(axes, own_anchors, means, sizes.astype(np.int64), float(cost))
+
+    return list(map(clustering, anchors, totals)), float(totals[..., 1].sum() / totals[..., 0].sum())

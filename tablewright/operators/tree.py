@@ -2,37 +2,34 @@
 
 The tree is used to select attributes, so it has to show every split and every node's class counts.
 MLlib's tree shows neither from Python, and it folds away splits whose two sides predict the same
-class, which changes the importances. Here Spark counts rows per node, feature, bin and class, and
-the splits are read from those counts, whose number does not depend on the table's.
+class, which changes the importances. Here the rows are binned and tallied once. For each level Spark
+then scores every cut from the occupied cells alone, and only the best cut of each node is collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
 from tablewright.functions.columns import all_finite, col, literal_array
-from tablewright.functions.tickets import ticket, unit_interval
-from tablewright.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from tablewright.functions.numbers import x_log_x
+from tablewright.scratch import materialize
 
 ROOT = 1
-MAX_CLASSES = 1000
 MAX_DEPTH = 8
-MAX_COUNTS_PER_PASS = 2**24
-SAMPLES_PER_BIN = 16
+SKETCH_ACCURACY_PER_BIN = 10
+
+# Gains, in nats per row, that agree to this many decimals differ by nothing but rounding noise.
+GAIN_DECIMALS = 10
 
-# A split that gains fewer bits per row than this separates nothing but rounding noise.
-MIN_GAIN = 1e-12
+# For each inner node, the position of its feature and the last bin that goes to the lower child.
+Splits = Mapping[int, tuple[int, int]]
 
 
 def _bits(counts: np.ndarray) -> np.ndarray:
@@ -63,57 +60,78 @@ class Node:
         return int(np.argmax(self.class_counts))
 
 
-def _thresholds(sample: np.ndarray, max_bins: int) -> np.ndarray:
-    """Candidate thresholds: midway between neighbouring sampled values, thinned to quantiles if there are too many."""
-    distinct = np.unique(sample)
-    below = distinct[:-1]
-    if len(distinct) > max_bins:
-        below = np.intersect1d(below, np.quantile(sample, np.arange(1, max_bins) / max_bins, method="lower"))
-    above = distinct[np.searchsorted(distinct, below) + 1]
-    midway = below / 2 + above / 2
-    return np.where(midway < above, midway, below)
-
-
-def _bin_counts(
-    rows: DataFrame, nodes: Sequence[int], thresholds: Sequence[np.ndarray], classes: Sequence[str]
-) -> np.ndarray:
-    """Count rows of ``node``, ``label`` and features by node, feature, bin and class. A bin ends at its threshold."""
-    shape = (len(nodes), len(thresholds), max(map(len, thresholds)) + 1, len(classes))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(np.prod(shape), dtype=np.int64)
-        for batch in batches:
-            node = np.searchsorted(nodes, batch["node"].to_numpy())
-            label = pc.index_in(batch["label"], pa.array(classes)).to_numpy()
-            for place, candidates in enumerate(thresholds):
-                bins = np.searchsorted(candidates, batch[f"x{place}"].to_numpy())
-                np.add.at(counts, np.ravel_multi_index((node, place, bins, label), shape), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch([cells, counts[cells]], ["cell", "n"])
-
-    totals = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(shape, dtype=np.int64)
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return counts
-
-
-class _Cut(NamedTuple):
-    bits_left: float
-    threshold: float
-    lower_counts: np.ndarray
-
-
-def _best_cut(counts: np.ndarray, thresholds: np.ndarray) -> _Cut | None:
-    """The best cut of one feature in one node, from its counts by bin and class."""
-    filled = np.flatnonzero(counts.sum(axis=1))
-    if len(filled) < 2:
-        return None
-    lower = counts[filled].cumsum(axis=0)[:-1]
-    bits_left = _bits(lower) + _bits(counts.sum(axis=0) - lower)
-    best = int(np.argmin(bits_left))
+def _thresholds(quantiles: Sequence[float]) -> list[float]:
+    """Candidate thresholds, midway between neighbouring distinct quantiles."""
+    distinct = np.unique(quantiles)
+    midway = distinct[:-1] / 2 + distinct[1:] / 2
+    return np.where(midway < distinct[1:], midway, distinct[:-1]).tolist()
+
+
+def _tally(values: DataFrame, thresholds: Sequence[Sequence[float]]) -> DataFrame:
+    """The ``n`` rows of each ``label`` and array of ``bins``. A bin, found by binary search, ends at its threshold."""
+    bins = [f"bin{place}" for place in range(len(thresholds))]
+    arrays = [literal_array(candidates, "double") for candidates in thresholds]
+    values = values.withColumns(dict.fromkeys(bins, F.lit(0)))
+    for bit in reversed(range(max(map(len, thresholds)).bit_length())):
+        steps = {}
+        for place, (name, array) in enumerate(zip(bins, arrays)):
+            is_above = F.get(array, F.col(name) + (2**bit - 1)) < F.col(f"x{place}")
+            steps[name] = F.col(name) + F.when(is_above, 2**bit).otherwise(0)
+        values = values.withColumns(steps)
+    return values.groupBy("label", *bins).agg(F.count("*").alias("n")).select("label", "n", F.array(bins).alias("bins"))
+
+
+def _node_of_bins(splits: Splits, number: int = ROOT) -> str:
+    """SQL for the node in which a row of the tally ends."""
+    if number not in splits:
+        return str(number)
+    place, last_bin = splits[number]
+    lower, upper = (_node_of_bins(splits, child) for child in (2 * number, 2 * number + 1))
+    return f"IF(bins[{place}] <= {last_bin}, {lower}, {upper})"
+
+
+def _next_splits(tally: DataFrame, splits: Splits, depth: int) -> Splits:
+    """The best split, if any gains, of each node at this depth; ties go to the first feature and bin.
+
+    N rows with class counts c have entropy ``(N ln N - sum of c ln c) / N``. Moving a bin to the lower
+    side changes only the terms of the classes that it holds, so absent classes cost nothing. No window
+    holds more rows than a feature has bins.
+    """
+
+    def sides(lower: Column, window: WindowSpec) -> Column:
+        return x_log_x(lower) + x_log_x(F.sum("n").over(window) - lower)
+
+    feature, of_class = Window.partitionBy("node", "place"), Window.partitionBy("node", "place", "label")
+    lower, class_lower = (F.sum("n").over(window.orderBy("bin")) for window in (feature, of_class))
+    n_rows = F.sum("n").over(feature)
+    gain = (x_log_x(n_rows) - sides(lower, feature) + F.sum("change").over(feature.orderBy("bin"))) / n_rows
     # Every threshold up to the next filled bin divides the rows alike; the middle one has most room.
-    middle = (filled[best] + filled[best + 1] - 1) // 2
-    return _Cut(float(bits_left[best]), float(thresholds[middle]), lower[best])
+    last_bin = F.floor((F.col("bin") + F.lead("bin").over(feature.orderBy("bin")) - 1) / 2)
+    best = (
+        tally.selectExpr(f"{_node_of_bins(splits)} AS node", "label", "n", "posexplode(bins) AS (place, bin)")
+        .where(F.col("node") >= 2**depth)
+        .groupBy("node", "place", "label", "bin")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("change", sides(class_lower, of_class) - sides(class_lower - F.col("n"), of_class))
+        .groupBy("node", "place", "bin")
+        .agg(F.sum("n").alias("n"), F.sum("change").alias("change"))
+        .withColumns({"loss": -F.round(gain, GAIN_DECIMALS), "last_bin": last_bin})
+        .where("loss < 0 AND last_bin IS NOT NULL")
+        .groupBy("node")
+        .agg(F.min(F.struct("loss", "place", "last_bin")))
+    )
+    return {node: (cut.place, cut.last_bin) for node, cut in best.collect()}
+
+
+def _class_counts(tally: DataFrame, splits: Splits) -> tuple[tuple[str, ...], dict[int, list[int]]]:
+    """The classes in order, and the rows of each that reach every node."""
+    cells = tally.selectExpr(f"{_node_of_bins(splits)} AS node", "*").groupBy("node", "label").sum("n").collect()
+    places = {label: place for place, label in enumerate(sorted({cell.label for cell in cells}))}
+    counts = defaultdict(lambda: [0] * len(places))
+    for node, label, n_rows in cells:
+        for height in range(node.bit_length()):
+            counts[node >> height][places[label]] += n_rows
+    return tuple(places), counts
 
 
 @dataclass(frozen=True)
@@ -126,64 +144,32 @@ class DecisionTree:
 
     @classmethod
     def fit(
-        cls,
-        df: DataFrame,
-        features: Sequence[str],
-        label: str,
-        *,
-        key: str,
-        max_depth: int = 3,
-        max_bins: int = 1024,
-        seed: int = 0,
+        cls, df: DataFrame, features: Sequence[str], label: str, *, max_depth: int = 3, max_bins: int = 1024
     ) -> DecisionTree:
-        """Learn from every row with a label and all features, trying up to ``max_bins`` thresholds per feature."""
+        """Learn from every row with a label and all features, in two passes over ``df``.
+
+        Each feature is tried at up to ``max_bins`` thresholds, which lie between its quantiles over all rows.
+        """
         if not 0 <= max_depth <= MAX_DEPTH or max_bins < 2:
             raise ValueError(f"needs a depth from 0 to {MAX_DEPTH} and at least two bins")
-        rows = df.where(all_finite(features) & col(label).isNotNull())
-        labels = col(label).cast("string").alias("label")
-        class_rows = dict(sorted(rows.groupBy(labels).count().limit(MAX_CLASSES + 1).collect()))
-        if len(class_rows) > MAX_CLASSES:
-            raise ValueError(f"{label!r} has over {MAX_CLASSES} values; it is not a class label")
-        if not class_rows:
+        axes = [col(name).cast("double").alias(f"x{place}") for place, name in enumerate(features)]
+        labelled = df.where(all_finite(features) & col(label).isNotNull())
+        values = labelled.select(*axes, col(label).cast("string").alias("label"))
+        shares = literal_array(np.linspace(0, 1, max_bins).tolist(), "double")
+        sketches = [F.percentile_approx(x, shares, SKETCH_ACCURACY_PER_BIN * max_bins) for x in values.columns[:-1]]
+        quantiles = values.agg(*sketches).first()
+        if quantiles[0] is None:
             return cls(features, (), {})
 
-        values = [col(name).cast("double").alias(f"x{place}") for place, name in enumerate(features)]
-        sample_share = SAMPLES_PER_BIN * max_bins / sum(class_rows.values())
-        sample = rows.where(unit_interval(ticket(rows, key, f"bins-{seed}")) <= sample_share).select(values).toArrow()
-        thresholds = [_thresholds(column.to_numpy(), max_bins) for column in sample.columns]
-
-        tree = cls(features, tuple(class_rows), {ROOT: Node(tuple(class_rows.values()))})
-        nodes_per_pass = max(MAX_COUNTS_PER_PASS // (len(features) * max_bins * len(class_rows)), 1)
-        pending = tree._worth_splitting([ROOT], max_depth)
-        while pending:
-            leaves, pending = pending[:nodes_per_pass], pending[nodes_per_pass:]
-            placed = rows.select(tree.leaf().alias("node"), labels, *values).where(F.col("node").isin(leaves))
-            for number, counts in zip(leaves, _bin_counts(placed, leaves, thresholds, tree.classes)):
-                tree = tree._split(number, list(map(_best_cut, counts, thresholds)))
-                pending += tree._worth_splitting([2 * number, 2 * number + 1], max_depth)
-        return tree
-
-    def _worth_splitting(self, numbers: Sequence[int], max_depth: int) -> list[int]:
-        """Those of the nodes that exist, lie above the depth limit and hold more than one class."""
-        allowed = [number for number in numbers if number in self.nodes and number < 2**max_depth]
-        return [number for number in allowed if self.nodes[number].bits > 0]
-
-    def _split(self, number: int, best_cuts: Sequence[_Cut | None]) -> DecisionTree:
-        """The tree with one leaf split at the best of its features' cuts, if that gains; ties go to the first."""
-        node = self.nodes[number]
-        cuts = {feature: cut for feature, cut in zip(self.features, best_cuts) if cut}
-        if not cuts:
-            return self
-        feature = min(cuts, key=lambda candidate: cuts[candidate].bits_left)
-        bits_left, threshold, lower = cuts[feature]
-        if node.bits - bits_left <= MIN_GAIN * node.n_rows:
-            return self
-        grown = {
-            number: Node(node.class_counts, feature, threshold),
-            2 * number: Node(tuple(lower.tolist())),
-            2 * number + 1: Node(tuple((node.class_counts - lower).tolist())),
-        }
-        return DecisionTree(self.features, self.classes, {**self.nodes, **grown})
+        thresholds, splits = list(map(_thresholds, quantiles)), {}
+        tally = materialize(_tally(values, thresholds))
+        for depth in range(max_depth):
+            if not (found := _next_splits(tally, splits, depth)):
+                break
+            splits |= found
+        rules = {node: (features[place], thresholds[place][last_bin]) for node, (place, last_bin) in splits.items()}
+        classes, counts = _class_counts(tally, splits)
+        return cls(features, classes, {node: Node(tuple(own), *rules.get(node, ())) for node, own in counts.items()})
 
     def leaf(self, number: int = ROOT) -> Column:
         """The number of the leaf that a complete row reaches."""

@@ -21,8 +21,8 @@ TREE_TABLE = "species_tree"
 SCALER_TABLE = "flower_scaler"
 
 
-def _learn(flowers: DataFrame, max_depth: int = TREE_DEPTH, seed: int = 0) -> DecisionTree:
-    return DecisionTree.fit(flowers, FLOWER_MEASURES, "species", key=ROW_ID, max_depth=max_depth, seed=seed)
+def _learn(flowers: DataFrame, max_depth: int = TREE_DEPTH) -> DecisionTree:
+    return DecisionTree.fit(flowers, FLOWER_MEASURES, "species", max_depth=max_depth)
 
 
 def run_flower_tree(
@@ -37,7 +37,7 @@ def run_flower_tree(
     usable = flowers.where(all_finite(FLOWER_MEASURES) & F.col("species").isNotNull())
     subsets = split_train_test(usable, key=ROW_ID, test_share=test_share, seed=seed)
     training = subsets.where("subset = 'train'")
-    tree = _learn(training, max_depth, seed)
+    tree = _learn(training, max_depth)
     classified = tree.classify(subsets)
     held_out = accuracy(classified.where("subset = 'test'"), "species")
     return JobResult(

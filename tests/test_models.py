@@ -84,16 +84,19 @@ def test_a_tree_finds_a_planted_rule_and_survives_storage(spark, warehouse):
     rule = "CASE WHEN id % 50 <= 15 THEN 1 WHEN id % 11 < 5 THEN 2 ELSE 3 END AS `종`"
     features = ["id % 50 AS `길이.1`", "1e12 + id % 11 AS width", "id % 7 AS noise"]
     table = spark.range(40_000).selectExpr("id", *features, rule)
-    tree = DecisionTree.fit(table, ["길이.1", "width", "noise"], "종", key="id")
+    tree = DecisionTree.fit(table, ["길이.1", "width", "noise"], "종")
     assert {node.threshold for node in tree.nodes.values()} == {15.5, 1e12 + 4.5, None}
-    assert tree == DecisionTree.fit(table.repartition(3), tree.features, "종", key="id")
+    assert tree == DecisionTree.fit(table.repartition(3), tree.features, "종")
     stored = DecisionTree.from_frame(warehouse.replace("tree", tree.to_frame(spark)))
     assert accuracy(stored.classify(table), "종") == 1
 
 
-def test_an_identifier_is_refused_as_a_class_label(spark):
-    with pytest.raises(ValueError, match="not a class label"):
-        DecisionTree.fit(spark.range(2000).selectExpr("id", "id AS x", "id AS y"), ["x"], "y", key="id")
+def test_many_stray_labels_do_not_hide_the_rule(spark):
+    label = "IF(id < 1300, concat('stray ', id), IF(id % 40 < 25, 'low', 'high')) AS label"
+    table = spark.range(50_000).selectExpr("id % 40 AS x", "id % 7 AS noise", label)
+    tree = DecisionTree.fit(table, ["noise", "x"], "label")
+    assert (len(tree.classes), tree.nodes[1].feature, tree.nodes[1].threshold) == (1302, "x", 24.5)
+    assert accuracy(tree.classify(table), "label") == 48_700 / 50_000
 
 
 def test_foot_traffic_clusters(spark, data_dir):
@@ -119,7 +122,7 @@ def test_clusters_of_principal_components(spark, data_dir):
         assert result["centre_distance"].to_numpy() == pytest.approx(distances, abs=1e-8)
 
 
-def test_rare_points_that_the_coreset_misses_still_get_clusters(spark):
+def test_rare_points_get_clusters_of_their_own(spark):
     table = spark.range(200_000).selectExpr("id", "IF(id < 6, id, 1e6 * (id % 2) - 5e5) AS `값.1`")
     clustering = Clustering.fit(table, ["값.1"], 10, key="id")
     assert sorted(clustering.sizes) == [1] * 6 + [99_997] * 2
@@ -130,3 +133,16 @@ def test_clusters_do_not_depend_on_the_layout(spark):
     table = small_frame(spark, [(key, *point) for key, point in enumerate(points)], "id long, x long, y long")
     one, other = (Clustering.fit(rows, ["x", "y"], 4, key="id") for rows in (table, table.repartition(5)))
     assert np.array_equal(one.centres, other.centres)
+
+
+def test_rows_are_assigned_by_means_of_the_whole_table(spark):
+    table = spark.range(60_000).selectExpr("id", "1e6 * (id % 3) + id DIV 3 AS x")
+    clustering = Clustering.fit(table, ["x"], 3, key="id")
+    assert sorted(clustering.anchors[:, 0]) == [9999.5, 1_009_999.5, 2_009_999.5]
+    assert (clustering.moving_share, clustering.cost) == pytest.approx((0, 60_000 * (20_000**2 - 1) / 12))
+
+
+def test_reaching_the_pass_limit_is_reported(spark):
+    with pytest.warns(RuntimeWarning, match="stopped after 3 passes"):
+        clustering = Clustering.fit(spark.range(5000), ["id"], 6, key="id", restarts=1, tolerance=0, max_passes=3)
+    assert clustering.moving_share > 0
