@@ -5,8 +5,8 @@ them up, first with second, third with fourth, and merges every pair whose test
 class gives a p-value above the significance level. A pair with a single class never merges. Sweeps
 repeat until one merges nothing.
 
-The pairs of a sweep are disjoint, so blocks with an even number of intervals are swept by separate
-tasks and renumbered between sweeps. Once all intervals fit one block, its task sweeps to the end.
+The pairs of a sweep are disjoint, so a sweep is one aggregate over blocks with an even number of
+intervals. Between sweeps, only the number of intervals left in each block is collected.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, literal_array, present, quote
@@ -24,13 +22,10 @@ from tablewright.functions.distributions import chi_square_p_value
 from tablewright.operators.discretize.equal_depth import DEFAULT_SIZE
 from tablewright.operators.ranking import with_rank
 from tablewright.scratch import materialize
-from tablewright.session import ship_with_tasks, task_count
-
-ship_with_tasks(__name__)
+from tablewright.session import shuffle_partitions
 
 DEFAULT_SIGNIFICANCE = 0.35
-BLOCK_PAIRS = 2**14
-MAX_BLOCKS = 2**16
+BLOCKS_PER_PARTITION = 4
 
 
 def rank_classified(df: DataFrame, column: str, label: str, *, key: str) -> DataFrame:
@@ -63,76 +58,44 @@ def adjacent_interval_tests(
     )
 
 
-def _critical_value(dof: int, significance: float) -> float:
-    """The statistic whose p-value is ``significance``, by bisection on the tail's finite series."""
-    if dof < 1:
-        return 0.0
-    orders = np.arange(dof / 2 - 1, -0.25, -1)
-    log_factorials = np.array([math.lgamma(order + 1) for order in orders])
-    low, high = 0.0, dof + 1000.0
-    for _ in range(64):
-        half = (low + high) / 2
-        tail = np.exp(orders * math.log(half) - half - log_factorials).sum() + dof % 2 * math.erfc(math.sqrt(half))
-        low, high = (half, high) if tail > significance else (low, half)
-    return low + high
-
-
-def _tally(intervals: np.ndarray, classes: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Add up the cells that share interval and class; the result is sorted by interval."""
-    span = int(classes.max()) + 1
-    cells, cell_of = np.unique(intervals * span + classes, return_inverse=True)
-    return cells // span, cells % span, *(np.bincount(cell_of, weights) for weights in counts)
-
-
-def _pair_tests(intervals: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Statistic and degrees of freedom of each complete pair."""
-    n_pairs = (intervals[-1] + 1) // 2
-    pairs, _, both, first = _tally(intervals // 2, classes, counts, counts * (intervals % 2 == 0))
-    share = np.bincount(pairs, first) / np.bincount(pairs, both)
-    deviations = np.bincount(pairs, (first - both * share[pairs]) ** 2 / both)[:n_pairs]
-    return deviations / (share * (1 - share))[:n_pairs], np.bincount(pairs)[:n_pairs] - 1
-
-
-def _sweep_block(block: pa.Table, significance: float, sweeps: float) -> pa.Table:
-    """Sweep one block up to ``sweeps`` times. Its remaining intervals are numbered from 0."""
-    block = block.sort_by("interval_no")
-    labels, sizes = block["classes"].combine_chunks(), block["counts"].combine_chunks()
-    coded = labels.flatten().dictionary_encode()
-    cells = _tally(labels.value_parent_indices().to_numpy(), coded.indices.to_numpy(), sizes.flatten().to_numpy())
-    survivors, critical = np.arange(len(block)), {}
-    while sweeps > 0 and len(survivors) > 1:
-        statistics, dofs = _pair_tests(*cells)
-        distinct, place = np.unique(dofs, return_inverse=True)
-        critical |= {dof: _critical_value(dof, significance) for dof in distinct if dof not in critical}
-        merging = np.flatnonzero(statistics < np.array([critical[dof] for dof in distinct])[place])
-        if not len(merging):
-            break
-        keeps_cut = np.ones(len(survivors), dtype=bool)
-        keeps_cut[2 * merging] = False
-        cells = _tally((np.cumsum(keeps_cut) - keeps_cut)[cells[0]], *cells[1:])
-        survivors, sweeps = survivors[keeps_cut], sweeps - 1
-
-    intervals, classes, counts = cells
-    offsets = np.searchsorted(intervals, np.arange(len(survivors) + 1)).astype(np.int32)
+def _first_intervals(ranked: DataFrame, column: str, label: str, size: int, n_intervals: int) -> DataFrame:
+    """Each complete run of ``size`` ranks, with its last rank and value and a map of ``counts`` by class."""
     return (
-        block.select(["block", "cut_rank", "cut_value"])
-        .take(survivors)
-        .append_column("interval_no", pa.array(np.arange(len(survivors))))
-        .append_column("classes", pa.ListArray.from_arrays(offsets, coded.dictionary.take(classes)))
-        .append_column("counts", pa.ListArray.from_arrays(offsets, counts.astype(np.int64)))
+        ranked.where(F.col("rank_no") < n_intervals * size)
+        .groupBy(F.expr(f"rank_no DIV {size} AS interval_no"), col(label).alias("label"))
+        .agg(F.count("*").alias("n_rows"), F.max("rank_no").alias("cut_rank"), F.max(col(column)).alias("cut_value"))
+        .groupBy("interval_no")
+        .agg(
+            F.max("cut_rank").alias("cut_rank"),
+            F.max("cut_value").alias("cut_value"),
+            F.map_from_entries(F.collect_list(F.struct("label", "n_rows"))).alias("counts"),
+        )
     )
 
 
-def _sweep(intervals: DataFrame, n_intervals: int, block_size: int, significance: float, sweeps: float) -> DataFrame:
-    blocks = intervals.selectExpr(
-        f"interval_no DIV {block_size} AS block", "cut_rank", "cut_value", "interval_no", "classes", "counts"
-    )
-
-    def sweep(block: pa.Table) -> pa.Table:
-        return _sweep_block(block, significance, sweeps)
+def sweep(intervals: DataFrame, block_size: int, significance: float) -> DataFrame:
+    """Test and merge all pairs once. The remaining intervals are numbered from 0 within each ``block``.
 
-    n_tasks = task_count(intervals.sparkSession, math.ceil(n_intervals / block_size))
-    return blocks.repartition(n_tasks, "block").groupBy("block").applyInArrow(sweep, blocks.schema.simpleString())
+    In intervals of A and B rows, a class seen a and b times adds ``(aB - bA)^2 / (AB (a + b))``.
+    """
+    member = "first(struct(cut_rank, cut_value, counts)) FILTER (WHERE interval_no % 2 = {}) AS {}"
+    n_rows = "aggregate(map_values({}.counts), 0D, (total, n) -> total + n)"
+    by_class = "map_zip_with(one.counts, other.counts, (label, a, b) -> {})"
+    deviations = by_class.format("pow(nvl(a, 0) * n_other - nvl(b, 0) * n_one, 2) / (nvl(a, 0) + nvl(b, 0))")
+    statistic = F.expr(f"aggregate(map_values({deviations}), 0D, (total, term) -> total + term) / n_one / n_other")
+    merges = chi_square_p_value(F.col("statistic"), F.size("counts") - 1) > significance
+    merged = "struct(other.cut_rank AS cut_rank, other.cut_value AS cut_value, counts)"
+    return (
+        intervals.withColumn("block", F.expr(f"int(interval_no DIV {block_size})"))
+        .repartition("block")
+        .groupBy("block", F.expr("interval_no DIV 2"))
+        .agg(F.expr(member.format(0, "one")), F.expr(member.format(1, "other")))
+        .withColumns({f"n_{side}": F.expr(n_rows.format(side)) for side in ("one", "other")})
+        .withColumns({"statistic": statistic, "counts": F.expr(by_class.format("nvl(a, 0) + nvl(b, 0)"))})
+        .withColumn("merges", merges)
+        .selectExpr("block", f"inline(IF(merges, array({merged}), array_compact(array(one, other))))")
+        .withColumn("interval_no", F.row_number().over(Window.partitionBy("block").orderBy("cut_rank")) - 1)
+    )
 
 
 def chimerge_cuts(
@@ -143,35 +106,18 @@ def chimerge_cuts(
     size: int = DEFAULT_SIZE,
     significance: float = DEFAULT_SIGNIFICANCE,
     max_sweeps: int | None = None,
-    block_pairs: int = BLOCK_PAIRS,
 ) -> DataFrame:
-    """The last ``cut_rank`` and ``cut_value`` of every final interval, from stored ``rank_classified`` rows.
-
-    ``block_pairs`` is the number of pairs that a task tests at a time; it does not affect the result.
-    """
+    """The last ``cut_rank`` and ``cut_value`` of every final interval, from stored ``rank_classified`` rows."""
     if size < 1 or not 0 < significance < 1:
         raise ValueError("needs a positive interval size and a significance level between 0 and 1")
-    n_intervals = ranked.count() // size
-    intervals = (
-        ranked.where(F.col("rank_no") < n_intervals * size)
-        .groupBy(F.expr(f"rank_no DIV {size} AS interval_no"))
-        .agg(
-            F.max("rank_no").alias("cut_rank"),
-            F.max(col(column)).alias("cut_value"),
-            F.collect_list(col(label)).alias("classes"),
-            F.expr(f"array_repeat(1L, {size}) AS counts"),
-        )
-    )
-    block_size = 2 * max(block_pairs, n_intervals // (2 * MAX_BLOCKS) + 1)
+    n_intervals, n_blocks = ranked.count() // size, BLOCKS_PER_PARTITION * shuffle_partitions(ranked.sparkSession)
+    intervals = _first_intervals(ranked, column, label, size, n_intervals)
     sweeps_left = math.inf if max_sweeps is None else max_sweeps
-    while sweeps_left > 0:
-        if n_intervals <= block_size:
-            intervals = _sweep(intervals, n_intervals, block_size, significance, sweeps_left)
-            break
-        swept = materialize(_sweep(intervals, n_intervals, block_size, significance, 1))
+    while sweeps_left > 0 and n_intervals > 1:
+        swept = materialize(sweep(intervals, 2 * math.ceil(n_intervals / (2 * n_blocks)), significance))
         *starts, n_left = accumulate((n for _, n in sorted(swept.groupBy("block").count().collect())), initial=0)
-        block_start = F.get(literal_array(starts, "long"), F.col("block").cast("int"))
-        intervals = swept.withColumn("interval_no", F.col("interval_no") + block_start)
+        block_start = F.get(literal_array(starts, "long"), "block")
+        intervals = swept.withColumn("interval_no", block_start + F.col("interval_no"))
         if n_left == n_intervals:
             break
         n_intervals, sweeps_left = n_left, sweeps_left - 1

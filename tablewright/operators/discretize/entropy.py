@@ -5,8 +5,9 @@ segment of ranks ``low..high``, each rank i strictly inside costs the size-weigh
 ``H(low..i)`` and ``H(i+1..high)``. The first rank with the least cost is a cut. Unless that cost is
 below the threshold, ``low..i`` and ``i..high``, which share rank i, are split in turn.
 
-Running sums of x and ``x ln x`` price any rank in constant time. Long segments are priced across the
-cluster, all those of one depth together. Once a segment is short enough, one task splits it to the end.
+Running sums of x and ``x ln x`` price any rank in constant time. The first depths, and all long
+segments, are priced across the cluster, one depth at a time and only in the blocks of ranks that can
+hold a cut. The many short segments that this leaves are then split to the end side by side.
 """
 
 from __future__ import annotations
@@ -32,13 +33,15 @@ DEFAULT_THRESHOLD = 5.2
 
 # Costs this close to the least count as tied, so summation order cannot decide a cut.
 COST_TOLERANCE = 1e-9
+BOUND_MARGIN = 1e-6
 
 TASK_RANKS = 2**20
-BLOCKS_PER_TASK = 16
+SHARED_DEPTHS = 2
+BLOCKS_PER_TASK = 64
 MAX_UNIONED_DEPTHS = 32
 
-# A segment's ranks, the running sums of x and x ln x below it and through its end, and how much
-# deeper it may be split.
+# A segment's ranks, the running sums of x and x ln x below it and through its end, and the number of
+# cuts that led to it.
 _SEGMENT = {
     "low": "long",
     "high": "long",
@@ -46,7 +49,7 @@ _SEGMENT = {
     "logs_below": "double",
     "sum_through": "double",
     "logs_through": "double",
-    "depths_left": "double",
+    "depth": "int",
 }
 _SEGMENT_ROW_BYTES = 128
 
@@ -78,47 +81,88 @@ def _split_to_the_end(values: np.ndarray, threshold: float, depths_left: float)
     return cuts
 
 
+def _cost(cut_rank: str, left: Column, right: Column) -> Column:
+    return (left * F.expr(f"{cut_rank} - low + 1") + right) / F.expr("high - low + 1")
+
+
+def _sides(cut_rank: str, sum_to_cut: str, logs_to_cut: str) -> tuple[Column, Column]:
+    """The entropy of a segment's ranks up to a cut, and that of the others times their number."""
+    left = weight_entropy(F.expr(f"{sum_to_cut} - sum_below"), F.expr(f"{logs_to_cut} - logs_below"))
+    right = weight_entropy(F.expr(f"sum_through - {sum_to_cut}"), F.expr(f"logs_through - {logs_to_cut}"))
+    return left, right * F.expr(f"high - {cut_rank}")
+
+
+def _running_sums(rank: str) -> dict[str, Column]:
+    """The running sums through a rank of the row's run."""
+    taken = F.expr(f"double({rank} - run_start + 1)")
+    steps = {"sum": "value", "logs": "value_log"}
+    return {name: F.col(f"{name}_before") + taken * F.col(step) for name, step in steps.items()}
+
+
 def _priced_ranks(runs: DataFrame, segment_blocks: DataFrame) -> DataFrame:
     """Every ``cut_rank`` inside the given blocks of segments, with its running sums and ``cost``."""
     first, last = F.expr("greatest(first_rank, low + 1)"), F.expr("least(last_rank, high - 1)")
-    taken = F.expr("double(cut_rank - run_start + 1)")
-    left = weight_entropy(F.expr("sum_to_cut - sum_below"), F.expr("logs_to_cut - logs_below"))
-    right = weight_entropy(F.expr("sum_through - sum_to_cut"), F.expr("logs_through - logs_to_cut"))
-    cost = (left * F.expr("cut_rank - low + 1") + right * F.expr("high - cut_rank")) / F.expr("high - low + 1")
     return (
         runs.join(segment_blocks, "block")
         .where(first <= last)
         .select("*", F.explode(F.sequence(first, last)).alias("cut_rank"))
-        .withColumn("sum_to_cut", F.col("sum_before") + taken * F.col("value"))
-        .withColumn("logs_to_cut", F.col("logs_before") + taken * F.col("value_log"))
-        .withColumn("cost", cost)
+        .withColumns({f"{name}_to_cut": total for name, total in _running_sums("cut_rank").items()})
+        .withColumn("cost", _cost("cut_rank", *_sides("cut_rank", "sum_to_cut", "logs_to_cut")))
     )
 
 
+def _block_summaries(runs: DataFrame) -> DataFrame:
+    """Each block's first and last rank with the running sums through them."""
+    through_run = _running_sums("last_rank")
+    at_end = (F.max_by(total, "last_rank").alias(f"{name}_to_end") for name, total in through_run.items())
+    at_start = F.min(_running_sums("first_rank")["sum"]).alias("sum_to_start")
+    ends = F.min("first_rank").alias("block_start"), F.max("last_rank").alias("block_end")
+    return runs.groupBy("block").agg(*ends, at_start, *at_end)
+
+
+def _promising(segment_blocks: DataFrame) -> DataFrame:
+    """Leave out the blocks in which even a lower bound of the cost exceeds the cost at some block's end.
+
+    Moving a cut up takes the smallest values from the right side, whose entropy therefore falls. On
+    the left, H is ``ln(sum) - logs / sum``, and both of these terms rise.
+    """
+    is_inner = F.expr("low < block_end AND block_end < high")
+    left, right = _sides("block_end", "sum_to_end", "logs_to_end")
+    shortfall = F.log(F.expr("try_divide(sum_to_start - sum_below, sum_to_end - sum_below)"))
+    bound = _cost("greatest(block_start, low)", F.greatest(left + shortfall, F.lit(0.0)), right)
+    reached = F.min(F.when(is_inner, _cost("block_end", left, right))).over(Window.partitionBy("low"))
+    judged = segment_blocks.withColumn("reached", reached)
+    return judged.where(~is_inner | (bound <= F.col("reached") + BOUND_MARGIN)).select(*_SEGMENT, "block")
+
+
 class _Splitter:
     """The sorted runs of one column, and the steps that find cuts in segments of them."""
 
     def __init__(self, tally: Tally, sums: Mapping[str, Column], task_ranks: int):
         spark = tally.counts.sparkSession
-        self.block_size = max(task_ranks // BLOCKS_PER_TASK, 1)
+        self.block_size = max(min(task_ranks, tally.n_rows) // BLOCKS_PER_TASK, 2)
         runs = sorted_runs(tally, self.block_size, sums).withColumn("value_log", x_log_x(F.col("value")))
-        self.runs = materialize(runs) if tally.n_rows > task_ranks else runs
-        self.n_tasks = task_count(spark, 2 * tally.n_rows // task_ranks + 1)
-        # Long segments overlap only at their ends, so they touch no block more than twice.
-        self.broadcasts = 2 * (tally.n_rows // self.block_size + 1) * _SEGMENT_ROW_BYTES <= broadcast_limit(spark)
+        self.runs = materialize(runs)
+        self.blocks = materialize(_block_summaries(self.runs))
+        self.n_tasks = task_count(spark, 2 * tally.n_rows // task_ranks + 2**SHARED_DEPTHS)
+        # The segments of one depth overlap only at their ends, and are no more than the blocks.
+        self.broadcasts = 3 * (tally.n_rows // self.block_size + 1) * _SEGMENT_ROW_BYTES <= broadcast_limit(spark)
 
     def _blocks_of(self, segments: DataFrame) -> DataFrame:
         first, last = (int_div(F.col(end), self.block_size) for end in ("low", "high"))
         return segments.withColumn("block", F.explode(F.sequence(first, last)))
 
+    def _sent(self, per_block: DataFrame) -> DataFrame:
+        return F.broadcast(per_block) if self.broadcasts else per_block
+
     def _priced(self, segment_blocks: DataFrame) -> DataFrame:
-        return _priced_ranks(self.runs, F.broadcast(segment_blocks) if self.broadcasts else segment_blocks)
+        return _priced_ranks(self.runs, self._sent(segment_blocks))
 
     def best_cuts(self, segments: DataFrame) -> DataFrame:
-        """Each long segment's cut: first the block that holds it, then the rank within that block."""
+        """Each segment's cut: first the block that holds it, then the rank within that block."""
         segment = Window.partitionBy("low")
         winning_blocks = (
-            self._priced(self._blocks_of(segments))
+            self._priced(_promising(self._blocks_of(segments).join(self._sent(self.blocks), "block")))
             .groupBy(*_SEGMENT, "block")
             .agg(F.min("cost").alias("block_cost"))
             .withColumn("tied_cost", F.min("block_cost").over(segment) + COST_TOLERANCE)
@@ -130,20 +174,20 @@ class _Splitter:
         tied = self._priced(winning_blocks).where("cost <= tied_cost")
         return tied.groupBy(*_SEGMENT).agg(F.min(cut).alias("cut")).select(*_SEGMENT, "cut.*")
 
-    def remaining_cuts(self, segments: DataFrame, threshold: float) -> DataFrame:
+    def remaining_cuts(self, segments: DataFrame, threshold: float, max_depth: float) -> DataFrame:
         """All cuts of short segments."""
 
         def split(runs: pa.Table) -> pa.Table:
             runs = runs.sort_by("first_rank")
             values = np.repeat(runs["value"].to_numpy(), runs["n_ranks"].to_numpy())
-            cuts = np.array(_split_to_the_end(values, threshold, runs["depths_left"][0].as_py()), dtype=np.int64)
+            cuts = np.array(_split_to_the_end(values, threshold, max_depth - runs["depth"][0].as_py()), np.int64)
             cut_values = pa.array(values[cuts], runs["value"].type)
             return pa.table({"cut_rank": cuts + runs["low"][0].as_py(), "cut_value": cut_values})
 
         n_ranks = F.expr("least(last_rank, high) - greatest(first_rank, low) + 1 AS n_ranks")
         return (
             self.runs.join(self._blocks_of(segments.where("high - low >= 2")), "block")
-            .select("low", "depths_left", "first_rank", "value", n_ranks)
+            .select("low", "depth", "first_rank", "value", n_ranks)
             .where("n_ranks > 0")
             .repartition(self.n_tasks, "low")
             .groupBy("low")
@@ -151,12 +195,12 @@ class _Splitter:
         )
 
 
-def _halves(cuts: DataFrame, threshold: float) -> DataFrame:
+def _halves(cuts: DataFrame, threshold: float, max_depth: float) -> DataFrame:
     """The two segments on either side of each cut that is still too costly to stop at."""
     lower = "low, cut_rank, sum_below, logs_below, sum_to_cut, logs_to_cut"
     upper = "cut_rank, high, sum_to_cut - cut_value, logs_to_cut - value_log, sum_through, logs_through"
-    splitting = cuts.where((F.col("cost") >= threshold) & (F.col("depths_left") > 1))
-    return splitting.selectExpr(f"stack(2, {lower}, {upper})", "depths_left - 1").toDF(*_SEGMENT)
+    splitting = cuts.where((F.col("cost") >= threshold) & (F.col("depth") + 1 < max_depth))
+    return splitting.selectExpr(f"stack(2, {lower}, {upper})", "depth + 1").toDF(*_SEGMENT)
 
 
 def entropy_cuts(
@@ -185,18 +229,16 @@ def entropy_cuts(
     if least < 0:
         raise ValueError(f"entropy takes the values as weights, so {column!r} must not be negative")
 
-    splitter = _Splitter(tally, sums, task_ranks)
-    whole = (0, tally.n_rows - 1, 0.0, 0.0, total, logs, max_depth or math.inf)
+    splitter, max_depth = _Splitter(tally, sums, task_ranks), max_depth or math.inf
+    whole = (0, tally.n_rows - 1, 0.0, 0.0, total, logs, 0)
     segments = small_frame(df.sparkSession, [whole], ", ".join(f"{name} {kind}" for name, kind in _SEGMENT.items()))
-    if tally.n_rows <= task_ranks:
-        return splitter.remaining_cuts(segments, threshold)
-
-    is_long, found = F.expr(f"high - low >= {task_ranks}"), []
+    is_shared, found = F.expr(f"depth < {SHARED_DEPTHS} OR high - low >= {task_ranks}"), []
     while not segments.isEmpty():
         found.append(materialize(splitter.best_cuts(segments)))
-        segments = _halves(found[-1], threshold).where(is_long)
+        segments = _halves(found[-1], threshold, max_depth).where(is_shared)
         if len(found) == MAX_UNIONED_DEPTHS:
             found = [materialize(reduce(DataFrame.unionByName, found))]
-    long_cuts = reduce(DataFrame.unionByName, found)
-    short_cuts = splitter.remaining_cuts(_halves(long_cuts, threshold).where(~is_long), threshold)
-    return long_cuts.select(short_cuts.columns).unionByName(short_cuts)
+    upper_cuts = reduce(DataFrame.unionByName, found)
+    short_segments = _halves(upper_cuts, threshold, max_depth).where(~is_shared)
+    lower_cuts = splitter.remaining_cuts(short_segments, threshold, max_depth)
+    return upper_cuts.select(lower_cuts.columns).unionByName(lower_cuts)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols, finite, is_integral, literal_array, name_at
+from tablewright.functions.columns import cols, literal_array, name_at, present
 from tablewright.functions.numbers import div_half_even, leading_character_count
 
 # For each number of distinct leading characters in a range: where its parts begin, in steps from
@@ -19,16 +19,16 @@ STEPS_BY_LEADING_CHARACTERS = {
     (1, 5, 10, 11): (0, 1, 2, 3, 4, 5),
 }
 
-# Beyond this a double no longer tells its neighbouring integers reliably.
-MAX_MAGNITUDE = 1e15
-
 
 def _integer_ranges(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """``column_no``, ``low`` and ``high`` of each group and column that has values, widened to integers."""
     ranges = []
     for name in columns:
-        value = col(name) if is_integral(df, name) else F.when(F.abs(finite(name)) < MAX_MAGNITUDE, finite(name))
-        ranges.append(F.struct(F.floor(F.min(value)).alias("low"), F.ceil(F.max(value)).alias("high")))
+        value = present(df, name)
+        # Rounding alone would saturate silently where the cast raises an error.
+        low, high = F.min(value), F.max(value)
+        ends = F.least(F.floor(low), low.cast("long")), F.greatest(F.ceil(high), high.cast("long"))
+        ranges.append(F.struct(ends[0].alias("low"), ends[1].alias("high")))
     wide = df.groupBy(cols(by)).agg(F.array(*ranges).alias("ranges"))
     long = wide.select(*cols(by), F.posexplode("ranges").alias("column_no", "range"))
     return long.select(*cols(by), "column_no", "range.*").dropna(subset="low")
@@ -55,7 +55,7 @@ def natural_edges(df: DataFrame, columns: Sequence[str], *, by: Sequence[str] =
     """Split the range of each column in each group ``depth`` levels deep, from one pass over the table.
 
     Returns ``by``, ``column_name`` and each distinct ``edge``, both ends included, with its ascending
-    0-based ``edge_no``.
+    0-based ``edge_no``. Edges are integers, so a range and its width must fit a bigint.
     """
     parts = _integer_ranges(df, columns, by)
     for _ in range(depth):

@@ -23,6 +23,7 @@ VARIANCE_TARGET = 0.95
 GRID_CELLS = 20
 N_CLUSTERS = 10
 RECENT_YEARS = range(2020, 2025)
+IMPLAUSIBLE_RATIO = 1e15
 
 
 def _component_grid(statements: DataFrame, components: PrincipalComponents) -> DataFrame:
@@ -38,7 +39,7 @@ def run_broker_pca(spark: SparkSession, path: str, *, variance_target: float = V
     Side outputs are the ``scores`` with a column per component, each component's ``variance``, the
     ratios' ``loadings`` and the ``scatter`` grid.
     """
-    statements, bad_lines = read_source(spark, path, BROKER_RATIOS)
+    statements, bad_lines = read_source(spark, path, BROKER_RATIOS.select(*RATIOS))
     components = PrincipalComponents.fit(statements, RATIOS, variance_target)
     shares = components.variance_ratios
     scores = F.posexplode(F.array(*components.kept).cast("array<double>")).alias("place", "score")
@@ -120,6 +121,7 @@ def pivot_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discretize_345_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges that the 3-4-5 rule gives each ratio in each fiscal year."""
+    """The edges that the 3-4-5 rule gives each ratio in each fiscal year; magnitudes from 1e15 up count as missing."""
     dated = read_table(spark, data_dir, BROKER_RATIOS).where("fiscal_year IS NOT NULL")
-    return natural_edges(dated, RATIOS, by=["fiscal_year"])
+    plausible = {name: F.when(F.abs(name) < IMPLAUSIBLE_RATIO, F.col(name)) for name in RATIOS}
+    return natural_edges(dated.withColumns(plausible), RATIOS, by=["fiscal_year"])

@@ -14,6 +14,13 @@ from tablewright.sources.warehouse import Warehouse
 from tests.odd_tables import write_empty_tables, write_flat_tables, write_odd_tables
 
 
+def samples_at(scale: str) -> Path:
+    """The folder of sample tables at one scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -31,7 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample extracts, at a size that every test can collect."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples_at("sf0.01"))
 
 
 @pytest.fixture(scope="session", params=["sample", "odd", "flat", "empty"])
@@ -41,7 +48,7 @@ def data_dir(request: pytest.FixtureRequest, sample_dir: str, tmp_path_factory:
         return sample_dir
     folder = tmp_path_factory.mktemp(request.param)
     write = {"odd": write_odd_tables, "flat": write_flat_tables, "empty": write_empty_tables}[request.param]
-    write(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write(samples_at("sf0.001"), folder)
     return str(folder)
 
 

@@ -7,11 +7,13 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
 from tablewright.functions.numbers import leading_character_count
+from tablewright.operators.discretize import chimerge, entropy
 from tablewright.operators.discretize.chimerge import chimerge_cuts, rank_classified
 from tablewright.operators.discretize.entropy import entropy_cuts
 from tablewright.operators.discretize.equal_depth import equal_depth_intervals
@@ -21,6 +23,7 @@ from tablewright.plans import brokers, enrolment
 from tablewright.scratch import materialize
 from tablewright.sources.datasets import RATIOS
 from tests import brute_force
+from tests.conftest import samples_at
 from tests.support import assert_rows, records
 
 
@@ -62,6 +65,29 @@ def test_enrolment_cuts_and_labels(spark, data_dir):
     assert_rows(enrolment.entropy_interval_labels(spark, data_dir), expected)
 
 
+def test_no_group_holds_the_whole_column_at_default_settings(spark, monkeypatch):
+    segment_ranks, block_shares, data_dir = [], [], str(samples_at("sf0.1"))
+    finish, sweep = entropy._Splitter.remaining_cuts, chimerge.sweep
+
+    def watch_segments(splitter, segments, *settings):
+        segment_ranks.extend(segment.high - segment.low + 1 for segment in segments.collect())
+        return finish(splitter, segments, *settings)
+
+    def watch_blocks(intervals, block_size, significance):
+        block_shares.append(block_size / intervals.count())
+        return sweep(intervals, block_size, significance)
+
+    monkeypatch.setattr(entropy._Splitter, "remaining_cuts", watch_segments)
+    monkeypatch.setattr(chimerge, "sweep", watch_blocks)
+    schools = reported_schools(data_dir)
+    values = np.sort([school["enrolled"] for school in schools])
+    classified = [(s["enrolled"], s["row_id"], s["province"]) for s in schools if s["province"] is not None]
+    in_one_piece = entropy._split_to_the_end(values, 5.2, math.inf)
+    assert_rows(enrolment.discretize_entropy(spark, data_dir), zip(in_one_piece, values[in_one_piece].tolist()))
+    assert_rows(enrolment.discretize_chimerge(spark, data_dir), brute_force.chimerge(classified, 30, 0.35))
+    assert max(segment_ranks) < len(values) / 2 and max(block_shares) < 0.1
+
+
 def test_natural_edges_of_enrolment(spark, sample_dir):
     values = [school["enrolled"] for school in reported_schools(sample_dir)]
     expected = enumerate(brute_force.natural_edges(min(values), max(values)))
@@ -97,6 +123,11 @@ def test_natural_edges_worked_by_hand(spark, edges):
     assert_rows(natural_edges(ends, ["x"]).drop("column_name"), enumerate(edges))
 
 
+def test_natural_edges_reach_very_large_values(spark):
+    edges = natural_edges(small_frame(spark, [(0.5,), (4e16,)], "x double"), ["x"], depth=1)
+    assert_rows(edges.select("edge"), [(step * 8 * 10**15,) for step in range(6)])
+
+
 def test_natural_edges_of_many_ranges(spark):
     draw = random.Random(3)
     ranges = [sorted(draw.randint(-reach // 4, reach) for _ in "lh") for reach in (12, 130, 2500) for _ in range(100)]
@@ -132,6 +163,13 @@ def test_entropy_cuts_across_the_cluster_equal_those_within_a_task(spark, either
     assert_rows(cuts, brute_force.entropy_cuts(values, 2.5, max_depth or math.inf))
 
 
+def test_a_few_huge_values_do_not_mislead_the_bounds_on_blocks(spark):
+    draw = random.Random(6)
+    values = [draw.randrange(1000) + 10**8 * (number < 3) for number in range(400)]
+    cuts = entropy_cuts(small_frame(spark, zip(values), "x long"), "x", threshold=1.0, max_depth=6, task_ranks=16)
+    assert_rows(cuts, brute_force.entropy_cuts(values, 1.0, 6))
+
+
 def test_entropy_refuses_negative_values_and_leaves_two_rows_uncut(spark):
     assert entropy_cuts(spark.range(2), "id").isEmpty()
     with pytest.raises(ValueError, match="negative"):
@@ -143,15 +181,14 @@ def test_chimerge_worked_by_hand(spark):
     assert_rows(chimerge_cuts(rows, "값", "도", size=2), [(3, 4), (7, 8)])
 
 
-@pytest.mark.parametrize(
-    ("block_pairs", "max_sweeps"), [(3, None), (30, None), (1000, None), (3, 2), (1000, 2), (3, 0)]
-)
-def test_chimerge_does_not_depend_on_the_blocks(spark, block_pairs, max_sweeps):
+@pytest.mark.parametrize(("n_blocks", "max_sweeps"), [(1, None), (2, None), (99, None), (1, 2), (99, 2), (1, 0)])
+def test_chimerge_does_not_depend_on_the_blocks(spark, monkeypatch, n_blocks, max_sweeps):
+    monkeypatch.setattr(chimerge, "BLOCKS_PER_PARTITION", n_blocks)
     draw = random.Random(11)
     values = [draw.choice([50, draw.randrange(200)]) for _ in range(803)]
     classes = ["가" if value < 20 else draw.choice("가나다라" + "마" * (value // 60)) for value in values]
     rows = list(zip(values, range(len(values)), classes))
-    cuts = chimerge_cuts(ranked(spark, rows), "값", "도", size=8, max_sweeps=max_sweeps, block_pairs=block_pairs)
+    cuts = chimerge_cuts(ranked(spark, rows), "값", "도", size=8, max_sweeps=max_sweeps)
     assert_rows(cuts, brute_force.chimerge(rows, 8, 0.35, math.inf if max_sweeps is None else max_sweeps))
 
 
