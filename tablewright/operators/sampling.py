@@ -8,6 +8,9 @@ tells its rank to within a few times sqrt(q). There are two ways to the same row
 - For a large one, rows are counted in narrow cells around rank q. The cells below the one that holds
   rank q are taken whole, and only that cell is sorted. Both the number of cells and their size grow
   as the fourth root of q: some thousands for a trillion rows.
+
+Tickets depend on the operator and on the number of rows besides the seed. Whatever was drawn or split
+off before, a draw's tickets are therefore uniform, and independent of the earlier ones.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import cols
+from tablewright.functions.columns import col, cols
 from tablewright.functions.numbers import scaled_down
 from tablewright.functions.tickets import ticket, unit_interval
 from tablewright.operators.joins import GROUP_ROWS, attach, join_on_groups
@@ -29,6 +32,10 @@ SMALL_SAMPLE = 20_000
 SHORTLIST_FACTOR = 16
 
 
+def _tickets(df: DataFrame, key: str, operator: str, seed: int | str, n_rows: int) -> Column:
+    return ticket(df, key, f"{operator}-{seed}-{n_rows}")
+
+
 def _shortlists(tickets: Column, size: int, n_rows: int) -> Iterator[Column]:
     """Ever wider conditions on the ticket, of which the last holds for every row."""
     share = SHORTLIST_FACTOR * max(size, 1) / max(n_rows, 1)
@@ -76,7 +83,7 @@ def is_drawn(df: DataFrame, size: int, *, key: str, seed: int | str = 0, n_rows:
     n_rows = df.count() if n_rows is None else n_rows
     if size <= 0 or size >= n_rows:
         return F.lit(size > 0)
-    tickets = ticket(df, key, seed)
+    tickets = _tickets(df, key, "random", seed, n_rows)
     return tickets <= _last_ticket(df, tickets, size, n_rows)
 
 
@@ -85,7 +92,7 @@ def sample_random(df: DataFrame, size: int, *, key: str, seed: int | str = 0, n_
     n_rows = df.count() if n_rows is None else n_rows
     if size > SMALL_SAMPLE:
         return df.where(is_drawn(df, size, key=key, seed=seed, n_rows=n_rows))
-    tickets = ticket(df, key, seed)
+    tickets = _tickets(df, key, "random", seed, n_rows)
     attempts = (df.where(listed).orderBy(tickets).limit(size) for listed in _shortlists(tickets, size, n_rows))
     return _first_complete(attempts, min(size, n_rows))
 
@@ -94,9 +101,10 @@ def split_train_test(df: DataFrame, *, key: str, test_share: float = 0.3, seed:
     """Add ``subset``: ``test`` for exactly ``test_share`` of the rows, rounded up, and ``train`` for the rest."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    n_rows = df.count()
+    keys = materialize(df.select(col(key)))
+    n_rows = keys.count()
     n_test = math.ceil(Fraction(str(test_share)) * n_rows)
-    is_test = is_drawn(df, n_test, key=key, seed=seed, n_rows=n_rows)
+    is_test = is_drawn(keys, n_test, key=key, seed=f"split-{seed}", n_rows=n_rows)
     return df.withColumn("subset", F.when(is_test, "test").otherwise("train"))
 
 
@@ -156,7 +164,7 @@ def sample_stratified(
     n_rows = strata.agg(F.sum("stratum_rows")).first()[0] or 0
     size = size(n_rows) if callable(size) else size
     quotas = strata.withColumn("quota", proportional_quota(F.col("stratum_rows"), size, n_rows)).where("quota > 0")
-    tickets = ticket(df, key, seed)
+    tickets = _tickets(df, key, "stratified", seed, n_rows)
     if size <= SMALL_SAMPLE:
         drawn = _draw_few(df, by, quotas, tickets, _shortlists(tickets, size, n_rows))
     else:

@@ -27,7 +27,7 @@ N_CLUSTERS = 10
 
 def _draw_at_random(footfall: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     n_rows = footfall.count()
-    drawn = sampling.sample_random(footfall, size, key=ROW_ID, seed=f"random-{seed}", n_rows=n_rows)
+    drawn = sampling.sample_random(footfall, size, key=ROW_ID, seed=seed, n_rows=n_rows)
     return drawn.withColumns({"stratum": F.lit(0), "stratum_rows": F.lit(n_rows)})
 
 
@@ -61,7 +61,7 @@ def run_footfall_sampling(
     Each sample is also a side output, with all source columns and in source order. So are the
     ``buckets`` and ``clusters`` that served as strata, and the ``chart`` of the buckets' frequencies.
     """
-    footfall, bad_lines = read_source(spark, path, FOOTFALL)
+    footfall, bad_lines = read_source(spark, path, FOOTFALL.select("site_id", *FOOTFALL_COUNTS))
     at_random, by_bucket, clustering = run_together(
         spark,
         lambda: _draw_at_random(footfall, size, seed),

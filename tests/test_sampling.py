@@ -31,6 +31,14 @@ def assert_spread_evenly(drawn, candidates, allowance):
         assert abs(len(set(tenth) & set(drawn)) - len(drawn) / 10) <= allowance
 
 
+def watch_large_draws(monkeypatch, sorting_step):
+    """Draw as if every sample were large, and list how many rows each call of the sorting step gets."""
+    sizes, sort = [], getattr(sampling, sorting_step)
+    monkeypatch.setattr(sampling, "SMALL_SAMPLE", 0)
+    monkeypatch.setattr(sampling, sorting_step, lambda df, *rest: sizes.append(df.count()) or sort(df, *rest))
+    return sizes
+
+
 @pytest.fixture(params=["shortlist", "shortlist too short", "cells"])
 def either_way(request, monkeypatch):
     """Draw from a shortlist, from one that has to be widened, and as if the sample were large."""
@@ -55,6 +63,27 @@ def test_samples_depend_on_the_seed_and_not_on_the_layout(spark):
     assert len(drawn & set(rows_of(sample_random(table, 300, key="id", seed=2)))) < 60
 
 
+def test_a_sample_of_a_split_table_draws_from_both_subsets_alike(spark):
+    split = split_train_test(spark.range(30_000).selectExpr("id", "id % 3 AS kind"), key="id")
+    for drawn in (sample_random(split, 2000, key="id"), sample_stratified(split, ["kind"], 2000, key="id")):
+        assert drawn.where("subset = 'test'").count() == pytest.approx(600, abs=90)
+
+
+def test_a_training_set_is_split_again_without_sorting_much_of_it(spark, monkeypatch):
+    sorted_rows = watch_large_draws(monkeypatch, "_highest_of_lowest")
+    training = split_train_test(spark.range(100_000), key="id").where("subset = 'train'")
+    assert split_train_test(training, key="id").where("subset = 'test'").count() == 21_000
+    assert max(sorted_rows) < 200
+
+
+def test_a_stratified_sample_of_a_drawn_table_sorts_no_whole_stratum(spark, monkeypatch):
+    sorted_rows = watch_large_draws(monkeypatch, "_lowest_per_stratum")
+    drawn = split_train_test(spark.range(100_000).selectExpr("id", "0 AS kind"), key="id").where("subset = 'train'")
+    for size in (20_000, 5000):
+        drawn = sample_stratified(drawn, ["kind"], size, key="id").select("id", "kind")
+    assert drawn.count() == 5000 and max(sorted_rows) < 200
+
+
 def test_a_text_key_is_refused(spark):
     with pytest.raises(TypeError):
         sample_random(spark.range(9).selectExpr("string(id) AS id"), 3, key="id")
@@ -75,7 +104,7 @@ def test_each_stratum_gives_the_rows_that_a_full_sort_would(spark, either_join,
     table = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, NULL, int(sqrt(id))) AS kind")
     expected = table.selectExpr(
         "id",
-        "row_number() OVER (PARTITION BY kind ORDER BY xxhash64('4', id)) AS place",
+        "row_number() OVER (PARTITION BY kind ORDER BY xxhash64('stratified-4-60000', id)) AS place",
         "count(*) OVER (PARTITION BY kind) * 7000 DIV 60000 AS quota",
     )
     drawn = sample_stratified(table.repartition(3), ["kind"], 7000, key="id", seed=4)
