@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
 
 
 def quote(name: str) -> str:
@@ -39,6 +39,11 @@ def pick_columns(names: Sequence[str], wanted: Iterable[str | int]) -> list[str]
     return picked
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The names of the columns that hold numbers."""
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
 def is_integral(df: DataFrame, name: str) -> bool:
     """Whether the column holds whole numbers by type."""
     return isinstance(df.schema[name].dataType, IntegralType)

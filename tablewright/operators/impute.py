@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import with_blank_row
-from tablewright.functions.columns import all_finite, col, finite, name_at, present, quote
+from tablewright.functions.columns import all_finite, col, finite, name_at, numeric_columns, present, quote
 from tablewright.functions.moments import PairMoments
 from tablewright.operators.joins import with_group_stats
+from tablewright.schema import ROW_ID
 from tablewright.scratch import materialize
 
 
@@ -34,22 +36,26 @@ def fill_constant(df: DataFrame, constants: Mapping[str, object]) -> DataFrame:
     return df.withColumns({name: F.coalesce(present(df, name), F.lit(value)) for name, value in constants.items()})
 
 
-def fill_mean(df: DataFrame, columns: Sequence[str], *, by: Sequence[str] = (), suffix: str = "") -> DataFrame:
-    """Fill each column, as a double, with the mean of its present values in the table or in the row's class.
+class Fill(NamedTuple):
+    """A way of filling gaps: the aggregates that it needs, and each column's filled values given those."""
 
-    A row with a null in ``by`` has no class. With ``suffix`` the filled columns stand beside the originals.
-    """
-    means = {f"_mean_{place}": F.avg(finite(name)) for place, name in enumerate(columns)}
-    filled = {name + suffix: F.coalesce(finite(name), mean) for name, mean in zip(columns, means)}
-    return with_group_stats(df, means, by).withColumns(filled).drop(*means)
+    stats: Mapping[str, Column]
+    values: Mapping[str, Column]
 
+    def apply(self, df: DataFrame, by: Sequence[str] = (), suffix: str = "") -> DataFrame:
+        """Fill ``df`` from the aggregates of the table or of the row's class."""
+        filled = {name + suffix: value for name, value in self.values.items()}
+        return with_group_stats(df, self.stats, by).withColumns(filled).drop(*self.stats) if filled else df
 
-def fill_regression(df: DataFrame, first: str, second: str, *, by: Sequence[str] = ()) -> DataFrame:
-    """Fill each of two columns from the other, by two separate least-squares lines.
 
-    Both lines are fitted on the rows, of the table or of the row's class, that have both values,
-    so a filled value never enters a fit. A predictor that does not vary there fills nothing.
-    """
+def mean_fill(columns: Sequence[str], name: str = "mean") -> Fill:
+    """The fill of ``fill_mean``. Two of them on one table need different names."""
+    means = {f"_{name}_{place}": F.avg(finite(column)) for place, column in enumerate(columns)}
+    return Fill(means, {column: F.coalesce(finite(column), mean) for column, mean in zip(columns, means)})
+
+
+def regression_fill(first: str, second: str) -> Fill:
+    """The fill of ``fill_regression``."""
     x, y = finite(first), finite(second)
     forward = PairMoments.aggregate(x, y)
     backward = forward.swapped()
@@ -63,7 +69,29 @@ def fill_regression(df: DataFrame, first: str, second: str, *, by: Sequence[str]
         first: F.coalesce(x, y * F.col("_first_slope") + F.col("_first_intercept")),
         second: F.coalesce(y, x * F.col("_second_slope") + F.col("_second_intercept")),
     }
-    return with_group_stats(df, lines, by).withColumns(filled).drop(*lines)
+    return Fill(lines, filled)
+
+
+def fill_mean(
+    df: DataFrame, columns: Sequence[str] | None = None, *, by: Sequence[str] = (), suffix: str = ""
+) -> DataFrame:
+    """Fill each column, as a double, with the mean of its present values in the table or in the row's class.
+
+    By default these are all numeric columns but ``row_id`` and ``by``. A row with a null in ``by`` has
+    no class. With ``suffix`` the filled columns stand beside the originals.
+    """
+    if columns is None:
+        columns = [name for name in numeric_columns(df) if name not in (ROW_ID, *by)]
+    return mean_fill(columns).apply(df, by, suffix)
+
+
+def fill_regression(df: DataFrame, first: str, second: str, *, by: Sequence[str] = ()) -> DataFrame:
+    """Fill each of two columns from the other, by two separate least-squares lines.
+
+    Both lines are fitted on the rows, of the table or of the row's class, that have both values,
+    so a filled value never enters a fit. A predictor that does not vary there fills nothing.
+    """
+    return regression_fill(first, second).apply(df, by)
 
 
 def sentinel_to_null(df: DataFrame, columns: Sequence[str], sentinel: int = -1) -> DataFrame:

@@ -84,13 +84,16 @@ class Scaler:
             }
         )
 
+    def scaled(self, technique: str = "z_score", *, fill: bool = False) -> dict[str, Column]:
+        """Each fitted column, scaled. Gaps come out null, or with ``fill`` as the fitted mean would."""
+        return {
+            name: stats.scale(F.coalesce(finite(name), F.lit(stats.mean)) if fill else finite(name), technique)
+            for name, stats in self.stats.items()
+        }
+
     def apply(self, df: DataFrame, technique: str = "z_score", *, fill: bool = False, suffix: str = "") -> DataFrame:
-        """Scale the fitted columns. Gaps come out null, or with ``fill`` as the fitted mean would."""
-        scaled = {}
-        for name, stats in self.stats.items():
-            value = F.coalesce(finite(name), F.lit(stats.mean)) if fill else finite(name)
-            scaled[name + suffix] = stats.scale(value, technique)
-        return df.withColumns(scaled)
+        """Replace the fitted columns by their ``scaled`` values; with ``suffix`` these stand beside the originals."""
+        return df.withColumns({name + suffix: value for name, value in self.scaled(technique, fill=fill).items()})
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The statistics as a table with one row per column, for storing."""

@@ -6,9 +6,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import col, cols
 from tablewright.operators.constraints import Screened, screen
 from tablewright.schema import TableSchema
 from tablewright.sources.warehouse import Warehouse
@@ -51,6 +52,20 @@ def tagged_union(tables: Mapping[str, DataFrame], tag: str = "technique") -> Dat
     return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items()))
 
 
+def variants(df: DataFrame, changes: Mapping[str, Mapping[str, Column]], tag: str = "technique") -> DataFrame:
+    """Every row once for each entry of ``changes``, named in a first column and with its columns replaced.
+
+    Unlike a union of the changed tables, this reads ``df`` once.
+    """
+    changed = [name for name in df.columns if any(name in values for values in changes.values())]
+    versions = [
+        F.struct(F.lit(label).alias(tag), *(values.get(name, col(name)).alias(name) for name in changed))
+        for label, values in changes.items()
+    ]
+    unchanged = [name for name in df.columns if name not in changed]
+    return df.select(*cols(unchanged), F.inline(F.array(*versions))).select(cols([tag, *df.columns]))
+
+
 def figure(value: float | None, decimals: int) -> str:
     """A number for a report."""
     return "undefined" if value is None else f"{value:.{decimals}f}"

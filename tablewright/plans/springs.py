@@ -5,12 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.functions.columns import cols, present
 from tablewright.operators import impute
+from tablewright.operators.joins import with_group_stats
 from tablewright.operators.ranking import distinct_in_order
-from tablewright.plans.job import JobResult, tagged_union
+from tablewright.plans.job import JobResult, variants
 from tablewright.schema import ROW_ID
-from tablewright.session import run_together
 from tablewright.sources.datasets import SPRING_MEASURES, SPRING_TESTS
 from tablewright.sources.readers import read_source, read_table, table_path
 
@@ -18,19 +20,35 @@ SPOT_CHECK_SERIALS = (4, 17, 20)
 ZEROS = {"string": "0", "bigint": 0, "double": 0.0}
 
 
-def _fill_zeros(tests: DataFrame) -> DataFrame:
-    return impute.fill_constant(tests, {name: ZEROS[kind] for name, kind in tests.dtypes if kind in ZEROS})
+def _zeros(tests: DataFrame) -> dict[str, object]:
+    return {name: ZEROS[kind] for name, kind in tests.dtypes if kind in ZEROS}
 
 
 TREATMENTS = {
     "drop": impute.drop_missing,
-    "constant": _fill_zeros,
+    "constant": lambda tests: impute.fill_constant(tests, _zeros(tests)),
     "mean": partial(impute.fill_mean, columns=SPRING_MEASURES),
     "class_mean": partial(impute.fill_mean, columns=SPRING_MEASURES, by=["verdict"]),
     "regression": partial(impute.fill_regression, first="bacteria", second="nitrate"),
 }
 
 
+def _all_treatments(tests: DataFrame) -> DataFrame:
+    """The rows under all ``TREATMENTS``, from one pass for the table's statistics and one for the classes'."""
+    mean, class_mean = (impute.mean_fill(SPRING_MEASURES, name) for name in ("mean", "class_mean"))
+    regression = impute.regression_fill(*SPRING_MEASURES)
+    known = with_group_stats(with_group_stats(tests, {**mean.stats, **regression.stats}), class_mean.stats, ["verdict"])
+    changes = {
+        "drop": {},
+        "constant": {name: F.coalesce(present(tests, name), F.lit(zero)) for name, zero in _zeros(tests).items()},
+        "mean": mean.values,
+        "class_mean": class_mean.values,
+        "regression": regression.values,
+    }
+    treated = variants(known.withColumn("_n_gaps", impute.gap_count(tests, tests.columns)), changes)
+    return treated.where("technique <> 'drop' OR _n_gaps = 0").select(cols(["technique", *tests.columns]))
+
+
 def run_spring_missing_values(spark: SparkSession, path: str) -> JobResult:
     """Treat the gaps in spring tests five ways: drop the row, or fill by constant, mean, class mean or regression.
 
@@ -38,9 +56,8 @@ def run_spring_missing_values(spark: SparkSession, path: str) -> JobResult:
     ``spot_check`` shows a few serial numbers under all five.
     """
     tests, bad_lines = read_source(spark, path, SPRING_TESTS)
-    treated = dict(zip(TREATMENTS, run_together(spark, *(partial(treat, tests) for treat in TREATMENTS.values()))))
-    together = tagged_union(treated)
-    side_outputs = {technique: partial(treated.get, technique) for technique in treated}
+    together = _all_treatments(tests)
+    side_outputs = {technique: partial(treat, tests) for technique, treat in TREATMENTS.items()}
     side_outputs["spot_check"] = lambda: together.where(together["serial_no"].isin(*SPOT_CHECK_SERIALS))
     table = together.select("technique", ROW_ID, "verdict", *SPRING_MEASURES)
     return JobResult(table, side_outputs, bad_lines=bad_lines)

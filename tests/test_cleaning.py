@@ -86,13 +86,14 @@ def test_regression_smoothing_worked_by_hand(spark):
 @A_FEW_EXAMPLES
 @given(values=st.lists(st.integers(-40, 40), min_size=1, max_size=40), width=st.integers(1, 25))
 @example(values=[-2, -1, 1, 2], width=10)
+@example(values=[-7, -2, 0, 5, 5, 5, 8, 199_999, 200_000, 200_003, 399_000], width=200_000)
 @example(values=[2**60 + 1, 2**60 + 2, -(2**60) - 1, -(2**60) - 2], width=500)
 def test_integer_bins_are_smoothed_exactly(spark, values, width):
     bins = defaultdict(list)
     for value in values:
         bins[value // width].append(Fraction(value))
     table = small_frame(spark, zip(values), "x long")
-    table = smooth.smooth_integer_bins(table, "x", mean="tallied_mean", median="median", width=width)
+    table = smooth.smooth_integer_bins(table, {"x": {"mean": "tallied_mean", "median": "median"}}, width=width)
     table = smooth.smooth_bin_mean(table, "x", "mean", width=width)
     table = smooth.smooth_bin_boundary(table, "x", "edge", width=width)
     centres = (statistics.mean, statistics.median, statistics.mean)
