@@ -19,13 +19,19 @@ def latest_rows(df: DataFrame, key: str, version: str) -> DataFrame:
     return df.groupBy(col(key)).agg(*newest).select(cols(df.columns))
 
 
-def upsert(current: DataFrame, delivery: DataFrame, key: str, version: str) -> DataFrame:
-    """Insert new keys and replace rows by higher versions. Merging a delivery again changes nothing.
-
-    If the delivery's keys are few enough to broadcast, the rows it does not touch are not shuffled.
-    """
+def _delivered_keys(delivery: DataFrame, key: str) -> DataFrame:
+    """The delivery's keys; broadcast if they are few enough, so that rows it does not touch are not shuffled."""
     keys = delivery.select(col(key))
-    if not fits_broadcast(keys):
-        return latest_rows(current.unionByName(delivery), key, version)
-    touched, untouched = (join_on_groups(current, F.broadcast(keys), [key], how) for how in ("left_semi", "left_anti"))
-    return untouched.unionByName(latest_rows(touched.unionByName(delivery), key, version))
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+
+
+def changed_rows(current: DataFrame, delivery: DataFrame, key: str, version: str) -> DataFrame:
+    """The rows that ``upsert`` gives for the delivery's keys."""
+    touched = join_on_groups(current, _delivered_keys(delivery, key), [key], "left_semi")
+    return latest_rows(touched.unionByName(delivery), key, version)
+
+
+def upsert(current: DataFrame, delivery: DataFrame, key: str, version: str) -> DataFrame:
+    """Insert new keys and replace rows by higher versions. Merging a delivery again changes nothing."""
+    untouched = join_on_groups(current, _delivered_keys(delivery, key), [key], "left_anti")
+    return untouched.unionByName(changed_rows(current, delivery, key, version))

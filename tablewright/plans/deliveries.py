@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
 from tablewright.operators.constraints import REASON, Screened, screen, violations
-from tablewright.operators.upsert import latest_rows, upsert
+from tablewright.operators.upsert import changed_rows, latest_rows
 from tablewright.plans.job import JobResult, tagged_union
 from tablewright.schema import ROW_ID
-from tablewright.scratch import materialize
+from tablewright.scratch import stage
+from tablewright.session import run_together
 from tablewright.sources.csv_lines import PLAIN_SPELLINGS, check_lines, infer_types, sort_out, without_good_bytes
 from tablewright.sources.datasets import CSV_LINES, DELIVERED, PORT_MEASURES, PORT_TRAFFIC, UNIVERSITIES
 from tablewright.sources.readers import read_source, read_table
@@ -28,7 +29,7 @@ def _checked_delivery(lines: DataFrame, dataset: str) -> DataFrame:
 
 def _parsed_delivery(lines: DataFrame, dataset: str) -> Screened:
     """One dataset's typed rows and bad lines, from a single parse."""
-    return sort_out(materialize(without_good_bytes(_checked_delivery(lines, dataset))), DELIVERED[dataset].fields)
+    return sort_out(stage(without_good_bytes(_checked_delivery(lines, dataset))), DELIVERED[dataset].fields)
 
 
 def scan_delivery(lines: DataFrame, dataset: str, warehouse: Warehouse) -> DataFrame:
@@ -70,16 +71,21 @@ def run_port_reload(spark: SparkSession, path: str, warehouse: Warehouse) -> Job
 def merge_port_delivery(delivery: DataFrame, warehouse: Warehouse) -> Screened:
     """Merge a delivery into ``ports_current``, where each port keeps its valid row with the highest ``row_id``.
 
-    Returns that table and ``ports_ignored``, this delivery's invalid rows with their reasons.
+    Returns that table and ``ports_ignored``, all deliveries' invalid rows with their reasons.
     Deliveries may come in any order, and merging one again, also after a stop, changes nothing.
     """
     valid, ignored = screen(delivery, PORT_TRAFFIC, unique_key=False)
     rows = valid.select("port", ROW_ID, *PORT_MEASURES)
     if warehouse.exists(CURRENT_PORTS):
-        merged = upsert(warehouse.read(CURRENT_PORTS), rows, "port", ROW_ID)
+        changed = changed_rows(warehouse.read(CURRENT_PORTS), rows, "port", ROW_ID)
     else:
-        merged = latest_rows(rows, "port", ROW_ID)
-    return Screened(*warehouse.replace_all({CURRENT_PORTS: merged, IGNORED_PORTS: ignored}))
+        changed = latest_rows(rows, "port", ROW_ID)
+    stored = run_together(
+        warehouse.spark,
+        lambda: warehouse.merge(CURRENT_PORTS, changed, "port"),
+        lambda: warehouse.merge(IGNORED_PORTS, ignored, ROW_ID),
+    )
+    return Screened(*stored)
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

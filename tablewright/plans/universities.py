@@ -26,7 +26,7 @@ def clear_unreported(universities: DataFrame) -> DataFrame:
 
 
 def store_cube(universities: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store and publish all eight cuboids, sorted so that reading one skips the others' row groups."""
+    """Store all eight cuboids, sorted so that reading one skips the others' row groups."""
     return warehouse.replace(CUBE_TABLE, STUDENTS.build(universities).sortWithinPartitions("cuboid"))
 
 
@@ -43,6 +43,7 @@ def run_university_cube(spark: SparkSession, path: str, warehouse: Warehouse) ->
     rows, bad_lines = read_source(spark, path, UNIVERSITIES)
     universities, rejected = load_table(warehouse, clear_unreported(rows), UNIVERSITIES)
     cube = store_cube(universities, warehouse)
+    warehouse.publish(CUBE_TABLE)
     cuboids = {
         "by_" + "_".join(kept) if kept else "grand_total": partial(read_cuboid, warehouse, kept)
         for kept in STUDENTS.cuboids()

@@ -1,89 +1,124 @@
-"""Named Parquet tables that can be replaced or updated without ever being half written.
+"""Named Parquet tables that can be replaced, merged into or appended to without ever being half written.
 
 Plain Parquet cannot be overwritten safely: Spark deletes the old rows before the new ones exist,
-and refuses to write a table that it is reading. So each write goes to a new numbered folder, and a
-table is its highest folder that Spark has marked complete. A table has one writer at a time.
+and refuses to write a table that it is reading. So each write goes to a new numbered folder, which
+counts once Spark has marked it complete. A folder holds the whole table, or rows added to it, or all
+rows that have changed, by some key, since the last whole one. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions.columns import quote
+from tablewright.functions.columns import cols, quote
+from tablewright.operators.joins import join_on_groups
 from tablewright.scratch import new_scratch_path
 from tablewright.session import run_together
 from tablewright.sources import filesystem
 
-_VERSION = re.compile(r"/v(?P<number>\d{8})(?:-batch(?P<batch_id>\d+))?$")
+_VERSION = re.compile(r"/v(?P<number>\d{8})(?:-batch(?P<batch_id>\d+))?(?:-(?P<added>added)|-by-(?P<key>\w+))?$")
 
 
 class _Version(NamedTuple):
     path: str
     number: int
     batch_id: int | None
+    is_added: bool
+    key: str | None
+
+
+def _needed(history: Sequence[_Version]) -> list[_Version]:
+    """The versions that make up a table after these writes."""
+    needed = []
+    for version in history:
+        if not (version.is_added or version.key):
+            needed.clear()
+        elif needed and needed[-1].key:
+            needed.pop()
+        needed.append(version)
+    return needed
+
+
+def _with_changes(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    return join_on_groups(rows, changed.select(cols([key])), [key], "left_anti").unionByName(changed)
+
+
+def _checked_name(name: str) -> str:
+    if not re.fullmatch(r"\w+", name):
+        raise ValueError(f"names of tables and keys are made of letters, digits and underscores, unlike {name!r}")
+    return name
 
 
 class Warehouse:
     """A folder of tables. SQL can read each as a temporary view, and in the catalog ``database`` if one is named.
 
-    Of the versions that this object itself wrote it keeps the last ``keep_versions``, so that a
-    long-running stream does not fill the disk. Versions from other runs are never removed.
+    Views belong to the whole session, so turn ``publishes`` off for tables that are nobody else's
+    business. Of the versions that this object itself wrote it keeps what the last ``keep_versions``
+    writes need, so that a long-running stream does not fill the disk. It never removes versions from
+    other runs; ``superseded`` lists those that their owner can.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None, keep_versions: int = 5):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: str | None = None,
+        keep_versions: int = 5,
+        *,
+        publishes: bool = True,
+    ):
         if keep_versions < 2:
             raise ValueError("a table's previous version may still be read, so keep at least two")
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.database = database
         self.keep_versions = keep_versions
-        self._written: dict[str, list[str]] = defaultdict(list)
+        self.publishes = publishes
+        self._written: dict[str, dict[int, str]] = defaultdict(dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the session's shared folder."""
-        return cls(spark, new_scratch_path(spark))
+        """An empty warehouse that publishes no views and lasts as long as the application."""
+        return cls(spark, new_scratch_path(spark), publishes=False)
 
     def path(self, name: str) -> str:
         """The folder that belongs to ``name``."""
-        if not re.fullmatch(r"\w+", name):
-            raise ValueError(f"a table name is made of letters, digits and underscores, unlike {name!r}")
-        return f"{self.folder}/{name}"
+        return f"{self.folder}/{_checked_name(name)}"
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written completely at least once."""
-        return self._current(name) is not None
+        return bool(self._history(name))
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
-        version = self._current(name)
-        if version is None:
+        needed = _needed(self._history(name))
+        if not needed:
             raise LookupError(f"there is no table {name!r} in {self.folder}")
-        return self.spark.read.parquet(version.path)
+        rows, last = self.spark.read.parquet(*(version.path for version in needed if not version.key)), needed[-1]
+        return _with_changes(rows, self.spark.read.parquet(last.path), last.key) if last.key else rows
+
+    def publish(self, name: str) -> None:
+        """Let SQL read the table's current rows as a view of its name."""
+        self.read(name).createOrReplaceTempView(quote(name))
 
     def last_batch(self, name: str) -> int | None:
-        """The streaming batch that the table's current rows were written for, if any."""
-        version = self._current(name)
-        return version.batch_id if version else None
+        """The streaming batch that the table was last written for, if any."""
+        history = self._history(name)
+        return history[-1].batch_id if history else None
+
+    def superseded(self, name: str) -> list[str]:
+        """The complete version folders that none of the table's last ``keep_versions`` states needs."""
+        return [version.path for version in self._superseded(name)]
 
     def replace(self, name: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Create the table or replace its rows, and return it. A write that stops midway changes nothing."""
-        number = max((version.number for version in self._versions(name)), default=0) + 1
-        path = f"{self.path(name)}/v{number:08d}" + ("" if batch_id is None else f"-batch{batch_id}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        stored.createOrReplaceTempView(quote(name))
-        if self.database:
-            self._register(name, stored, path)
-        self._written[name].append(path)
-        self._drop_own_old_versions(name)
-        return stored
+        return self._write(name, rows, batch_id)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side, each on its own, and return them in order."""
@@ -93,17 +128,60 @@ class Warehouse:
         """Replace the table by ``change`` of its current rows."""
         return self.replace(name, change(self.read(name)))
 
+    def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Create the table or add rows to it, and return it. The catalog, which takes one folder, does not list it."""
+        if not all(version.is_added for version in self._history(name)):
+            raise ValueError(f"{name!r} was not made by appending")
+        return self._write(name, rows, batch_id, "-added")
+
+    def merge(self, name: str, changed: DataFrame, key: str, batch_id: int | None = None) -> DataFrame:
+        """Insert the ``changed`` rows, which replace those with their unique ``key``, and return the table.
+
+        Only the rows changed since the last whole version are written, until writing those has cost
+        as much as a new whole version does. A catalog table is one folder and is always written whole.
+        """
+        needed = _needed(self._history(name))
+        if not needed:
+            return self._write(name, changed, batch_id)
+        whole, last = needed[0], needed[-1]
+        spent = (last.number - whole.number) * filesystem.size_of(self.spark, last.path) / 2
+        if self.database or last.key not in (None, key) or spent >= filesystem.size_of(self.spark, whole.path):
+            return self._write(name, _with_changes(self.read(name), changed, key), batch_id)
+        if last.key:
+            changed = _with_changes(self.spark.read.parquet(last.path), changed, key)
+        return self._write(name, changed, batch_id, f"-by-{_checked_name(key)}")
+
+    def _write(self, name: str, rows: DataFrame, batch_id: int | None, kind: str = "") -> DataFrame:
+        number = max((version.number for version in self._versions(name)), default=0) + 1
+        path = f"{self.path(name)}/v{number:08d}" + ("" if batch_id is None else f"-batch{batch_id}") + kind
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        stored = self.read(name) if kind else self.spark.read.schema(rows.schema).parquet(path)
+        if self.publishes:
+            stored.createOrReplaceTempView(quote(name))
+        if self.database and not kind:
+            self._register(name, stored, path)
+        self._written[name][number] = path
+        if len(self._written[name]) > self.keep_versions:
+            self._drop_own_old_versions(name)
+        return stored
+
     def _versions(self, name: str, marker: str = "") -> list[_Version]:
         pattern = f"{filesystem.literal_pattern(self.path(name))}/v*{marker}"
-        paths = [path.removesuffix(marker) for path in filesystem.matching_paths(self.spark, pattern)]
-        return [
-            _Version(path, int(found["number"]), int(found["batch_id"]) if found["batch_id"] else None)
-            for path in paths
-            if (found := _VERSION.search(path))
-        ]
-
-    def _current(self, name: str) -> _Version | None:
-        return max(self._versions(name, "/_SUCCESS"), key=lambda version: version.number, default=None)
+        versions = []
+        for path in filesystem.matching_paths(self.spark, pattern):
+            if found := _VERSION.search(path.removesuffix(marker)):
+                number, batch_id, added, key = found.groups()
+                versions.append(_Version(found.string, int(number), batch_id and int(batch_id), bool(added), key))
+        return versions
+
+    def _history(self, name: str) -> list[_Version]:
+        return self._versions(name, "/_SUCCESS")
+
+    def _superseded(self, name: str) -> list[_Version]:
+        history = self._history(name)
+        ends = range(max(len(history) - self.keep_versions, 0), len(history))
+        kept = {version for end in ends for version in _needed(history[: end + 1])}
+        return [version for version in history if version not in kept]
 
     def _register(self, name: str, stored: DataFrame, path: str) -> None:
         catalog, table = self.spark.catalog, f"{quote(self.database)}.{quote(name)}"
@@ -121,7 +199,7 @@ class Warehouse:
         catalog.createTable(table, location, "parquet", stored.schema)
 
     def _drop_own_old_versions(self, name: str) -> None:
-        written = self._written[name]
-        while len(written) > self.keep_versions:
-            system, located = filesystem.hadoop_path(self.spark, written.pop(0))
-            system.delete(located, True)
+        for version in self._superseded(name):
+            if path := self._written[name].pop(version.number, None):
+                system, located = filesystem.hadoop_path(self.spark, path)
+                system.delete(located, True)

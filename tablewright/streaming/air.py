@@ -12,7 +12,7 @@ from tablewright.schema import ROW_ID
 from tablewright.sources.datasets import AIR_READINGS, POLLUTANTS
 from tablewright.sources.readers import read_table
 from tablewright.sources.warehouse import Warehouse
-from tablewright.streaming.runner import keep_appended, read_appended, stream_table
+from tablewright.streaming.runner import keep_appended, stream_table
 
 SCALER_TABLE = "air_scaler"
 PREPARED_TABLE = "air_prepared"
@@ -39,4 +39,4 @@ def stream_fill_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared table once all readings have arrived, with the same readings as history."""
     warehouse, history = Warehouse.scratch(spark), read_table(spark, data_dir, AIR_READINGS)
     keep_prepared_readings(stream_table(spark, data_dir, AIR_READINGS), warehouse, history).awaitTermination()
-    return read_appended(warehouse, PREPARED_TABLE)
+    return warehouse.read(PREPARED_TABLE)

@@ -48,11 +48,11 @@ def keep_site_correlation(footfall: DataFrame, warehouse: Warehouse, *, every: s
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
         merged = PairMoments.stored("stored").merged(PairMoments.stored("new"))
-        both = stored.alias("stored").join(new.alias("new"), "site_id", "full")
+        both = stored.alias("stored").join(new.alias("new"), "site_id", "right")
         return _with_site_figures(both.select("site_id", *merged.columns()))
 
     usable = footfall.select("site_id", *TWENTIES).where(all_finite(["site_id", *TWENTIES]))
-    return keep_merged(usable, warehouse, SITE_CORRELATION, measure, merge, every=every)
+    return keep_merged(usable, warehouse, SITE_CORRELATION, measure, merge, key="site_id", every=every)
 
 
 def keep_random_sample(
@@ -64,7 +64,8 @@ def keep_random_sample(
     """
 
     def lowest(rows: DataFrame, n_seen: int) -> DataFrame:
-        return rows.orderBy(ticket(rows, ROW_ID, seed)).limit(size).withColumn("n_seen", F.lit(n_seen).cast("long"))
+        drawn = rows.orderBy(ticket(rows, ROW_ID, f"running-{seed}")).limit(size)
+        return drawn.withColumn("n_seen", F.lit(n_seen).cast("long"))
 
     def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         if stored is None:

@@ -1,11 +1,11 @@
-"""Reading a folder as a stream, and the two ways of writing one to a warehouse exactly once."""
+"""Reading a folder as a stream, and the ways of writing one to a warehouse exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.schema import TableSchema
 from tablewright.sources import filesystem
@@ -35,38 +35,48 @@ def stream_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> Dat
     return read_stream(spark, table_path(data_dir, schema))
 
 
-def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
+def _start(
+    stream: DataFrame, take_in: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, every: str | None
+) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(take_in)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.path(f"{name}_progress")).start()
 
 
+def _is_new(warehouse: Warehouse, name: str, batch_id: int) -> bool:
+    """Whether the table lacks the batch. Spark replays a batch after a stop, and it must not be taken in twice."""
+    last_batch = warehouse.last_batch(name)
+    if last_batch is not None and last_batch > batch_id:
+        raise RuntimeError(f"{name} holds batch {last_batch}, but the stream's progress is only at {batch_id}")
+    return last_batch != batch_id
+
+
 def keep_current(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     advance: Callable[[DataFrame | None, DataFrame], DataFrame],
     *,
+    key: str | None = None,
     then: Callable[[DataFrame], None] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Replace table ``name`` by ``advance(table, batch)`` for each batch; the table is None at first.
 
-    The table is the whole state: earlier input is never read again, and no row is too late. It records
-    the batch it was written for, so a batch that Spark replays after a stop is not taken in twice.
-    ``then`` receives the table after every batch, replayed ones too, and so must be repeatable.
+    The table is the whole state: earlier input is never read again, and no row is too late. With a
+    ``key``, ``advance`` returns only the changed rows, and these are merged in. ``then`` receives the
+    table after every batch, replayed ones too, and so must be repeatable.
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        last_batch = warehouse.last_batch(name)
-        if last_batch is not None and last_batch > batch_id:
-            raise RuntimeError(f"{name} holds batch {last_batch}, but the stream's progress is only at {batch_id}")
         table = warehouse.read(name) if warehouse.exists(name) else None
-        if last_batch != batch_id:
-            table = warehouse.replace(name, advance(table, batch), batch_id)
+        if _is_new(warehouse, name, batch_id):
+            rows = advance(table, batch)
+            table = warehouse.merge(name, rows, key, batch_id) if key else warehouse.replace(name, rows, batch_id)
         if then:
             then(table)
 
-    return _start(stream.writeStream.foreachBatch(take_in), warehouse, name, every)
+    return _start(stream, take_in, warehouse, name, every)
 
 
 def keep_merged(
@@ -76,6 +86,7 @@ def keep_merged(
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     *,
+    key: str | None = None,
     then: Callable[[DataFrame], None] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -84,14 +95,28 @@ def keep_merged(
     def advance(table: DataFrame | None, batch: DataFrame) -> DataFrame:
         return summarize(batch) if table is None else combine(table, summarize(batch))
 
-    return keep_current(stream, warehouse, name, advance, then=then, every=every)
+    return keep_current(stream, warehouse, name, advance, key=key, then=then, every=every)
 
 
-def keep_appended(stream: DataFrame, warehouse: Warehouse, name: str, *, every: str | None = None) -> StreamingQuery:
-    """Append the stream to ``name``. Spark logs the files of each finished batch, and readers see only those."""
-    return _start(stream.writeStream.format("parquet").option("path", warehouse.path(name)), warehouse, name, every)
+def keep_appended(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    *,
+    divide: Callable[[DataFrame], Mapping[str, DataFrame]] | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append the stream to table ``name``, or each batch's parts to the tables that ``divide`` names.
 
+    A batch is committed once all its parts are stored, and its replay writes just the missing ones.
+    """
 
-def read_appended(warehouse: Warehouse, name: str) -> DataFrame:
-    """What ``keep_appended`` has stored so far."""
-    return warehouse.spark.read.parquet(warehouse.path(name))
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        try:
+            for table, rows in (divide(batch.persist()) if divide else {name: batch}).items():
+                if _is_new(warehouse, table, batch_id):
+                    warehouse.append(table, rows, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(stream, take_in, warehouse, name, every)

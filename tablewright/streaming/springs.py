@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.operators.constraints import Screened
 from tablewright.sources.csv_lines import PLAIN_SPELLINGS, check_lines, sort_out, without_good_bytes
 from tablewright.sources.datasets import CSV_LINES, SPRING_TESTS
 from tablewright.sources.warehouse import Warehouse
-from tablewright.streaming.runner import keep_appended, read_appended, stream_table
+from tablewright.streaming.runner import keep_appended, stream_table
 
-LINES_TABLE = "spring_test_lines"
+TESTS_TABLE = "spring_tests_received"
+BAD_LINES_TABLE = "spring_tests_bad_lines"
 
 
 def keep_spring_tests(lines: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
-    """Append each arriving spring line exactly once. Good and bad lines share one commit, so neither is lost alone."""
-    springs = lines.where(F.col("dataset") == "springs").select("line_id", "file_name", "line_bytes")
-    checked = without_good_bytes(check_lines(springs, SPRING_TESTS.fields, spellings=PLAIN_SPELLINGS))
-    return keep_appended(checked, warehouse, LINES_TABLE, every=every)
+    """Append each arriving spring line exactly once: as a typed row, or to the bad lines with its reason."""
 
+    def by_outcome(batch: DataFrame) -> dict[str, DataFrame]:
+        return dict(zip((TESTS_TABLE, BAD_LINES_TABLE), sort_out(batch, SPRING_TESTS.fields)))
 
-def read_spring_tests(warehouse: Warehouse) -> Screened:
-    """The typed rows taken in so far, and the bad lines with their reasons."""
-    return sort_out(read_appended(warehouse, LINES_TABLE), SPRING_TESTS.fields)
+    springs = lines.where(F.col("dataset") == "springs").select("line_id", "file_name", "line_bytes")
+    checked = without_good_bytes(check_lines(springs, SPRING_TESTS.fields, spellings=PLAIN_SPELLINGS))
+    return keep_appended(checked, warehouse, TESTS_TABLE, divide=by_outcome, every=every)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed spring tests once all delivered lines have arrived."""
     warehouse = Warehouse.scratch(spark)
     keep_spring_tests(stream_table(spark, data_dir, CSV_LINES), warehouse).awaitTermination()
-    return read_spring_tests(warehouse).accepted
+    return warehouse.read(TESTS_TABLE)

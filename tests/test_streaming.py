@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablewright.plans import deliveries
 from tablewright.plans.universities import CUBE_TABLE
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming import air, firms, footfall, springs, universities
-from tablewright.streaming.runner import read_appended, read_stream
+from tablewright.streaming.runner import read_stream
 from tests.support import assert_rows, rows_of
 
 MERGED = {
@@ -48,8 +49,8 @@ class Arrivals:
 class StoppingWarehouse(Warehouse):
     """Stops the stream just after a table is stored, before Spark records the batch as done."""
 
-    def replace(self, name, rows, batch_id=None):
-        super().replace(name, rows, batch_id)
+    def _write(self, *arguments):
+        super()._write(*arguments)
         raise InterruptedError("stopped")
 
 
@@ -74,11 +75,15 @@ def forget_first_commit(warehouse, name):
 def test_spring_lines_are_appended_exactly_once(spark, sample_dir, tmp_path, warehouse):
     arrivals = Arrivals(spark, sample_dir, "csv_lines", tmp_path / "arrivals")
     arrivals.parts.reverse()
-    springs.keep_spring_tests(arrivals.deliver(1), warehouse).awaitTermination()
-    forget_first_commit(warehouse, springs.LINES_TABLE)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        springs.keep_spring_tests(arrivals.deliver(1), StoppingWarehouse(spark, warehouse.folder)).awaitTermination()
+    springs.keep_spring_tests(arrivals.deliver(0), warehouse).awaitTermination()
+    forget_first_commit(warehouse, springs.TESTS_TABLE)
     springs.keep_spring_tests(arrivals.deliver(3), warehouse).awaitTermination()
-    tests, bad_lines = springs.read_spring_tests(warehouse)
+    tests, bad_lines = spark.table(springs.TESTS_TABLE), warehouse.read(springs.BAD_LINES_TABLE)
     assert_rows(tests, rows_of(springs.stream_csv_ingest(spark, sample_dir)))
+    reported = deliveries.csv_bad_lines(spark, sample_dir).where("dataset = 'springs'")
+    assert_rows(bad_lines.select("line_id", "reason"), rows_of(reported.select("line_id", "reason")))
     assert rows_of(bad_lines) and all(line_bytes and reason for *_, line_bytes, reason in rows_of(bad_lines))
 
 
@@ -88,7 +93,7 @@ def test_air_readings_keep_their_first_statistics_after_a_restart(spark, sample_
     air.keep_prepared_readings(arrivals.deliver(1), warehouse, history).awaitTermination()
     forget_first_commit(warehouse, air.PREPARED_TABLE)
     air.keep_prepared_readings(arrivals.deliver(3), warehouse, history.where("pm10 > 90")).awaitTermination()
-    assert_rows(read_appended(warehouse, air.PREPARED_TABLE), rows_of(air.stream_fill_and_scale(spark, sample_dir)))
+    assert_rows(spark.table(air.PREPARED_TABLE), rows_of(air.stream_fill_and_scale(spark, sample_dir)))
 
 
 def test_a_running_stream_takes_in_later_arrivals(spark, sample_dir, tmp_path, warehouse):
