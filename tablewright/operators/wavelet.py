@@ -4,49 +4,53 @@ A level turns its input x into approximations ``(x[2k] + x[2k+1]) / sqrt(2)``, w
 level, and details ``(x[2k] - x[2k+1]) / sqrt(2)``. An input of odd length first gets its own first
 element appended.
 
-A block of ``2 ** levels`` neighbouring samples decides its own coefficients at every level, so
-blocks are gathered by one shuffle and transformed independently, however long a signal is. Only a
-signal's last block can be odd, and it receives a copy of the signal's first samples to extend itself with.
+A coefficient of level l is thus a signed sum of ``2 ** l`` neighbouring samples, once the signal has
+been extended by copies of its first samples. One aggregate gives all of them. It works in tiers of a
+few levels: a group sums the samples in each of its slots, and its coefficients combine those sums.
+Neighbouring samples are added up before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import cols, finite
+from tablewright.functions.columns import col, cols, finite
 from tablewright.operators.ranking import with_rank, with_running_totals
-from tablewright.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 DEFAULT_LEVELS = 12
+TIER_LEVELS = 4
 
-# Bounds a block, which one task holds, at about a million samples.
+# Bounds the samples under one coefficient, which one task rebuilds, at about a million.
 MAX_LEVELS = 20
 
 
-def _level(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The approximations and details of the complete pairs."""
-    even, odd = values[:-1:2], values[1::2]
-    return (even + odd) / np.sqrt(2), (even - odd) / np.sqrt(2)
+def _extended(signals: DataFrame, levels: int) -> DataFrame:
+    """Copy the first samples to wherever a level's odd input needs its first element again.
+
+    An input of one element is left alone: paired with itself, it has no detail and doubles its sum.
+    """
+    n_inputs = "(shiftright(length - 1, below) + 1)"
+    is_copied = f"shiftright(pos, below) = 0 AND {n_inputs} % 2 = 1 AND {n_inputs} > 1"
+    odd_levels = f"filter(sequence(0, {levels - 1}), below -> {is_copied})"
+    copies = f"transform({odd_levels}, below -> pos + shiftleft({n_inputs}, below))"
+    places = F.expr(f"explode(IF(pos < {2 ** (levels - 1)}, array_append({copies}, pos), array(pos)))")
+    return signals.withColumns({name: F.col(name).cast("long") for name in ("pos", "length")}).withColumn("pos", places)
+
+
+def _signed_sums(levels: int) -> str:
+    """SQL for an array of all that a group's slots give: its details, and its share of the approximations."""
 
+    def entry(is_detail: bool, step: int, place: int) -> str:
+        slots = [f"_slot{slot}" for slot in range(place << step, (place + 1) << step)]
+        first, second = (" + ".join(half) for half in (slots[: len(slots) // 2], slots[len(slots) // 2 :]))
+        return f"struct({is_detail}, {step}, {place}, ({first}) {'-' if is_detail else '+'} ({second}))"
 
-def _transform_block(slots: np.ndarray, values: np.ndarray, levels: int) -> list[np.ndarray]:
-    """A block's details of each level, then its approximation. Negative slots hold the head of a longer signal."""
-    head, signal = np.split(values[np.argsort(slots, kind="stable")], [np.count_nonzero(slots < 0)])
-    bands = []
-    for _ in range(levels):
-        if len(signal) % 2:
-            signal = np.append(signal, head[0] if len(head) else signal[0])
-        signal, details = _level(signal)
-        head, _ = _level(head)
-        bands.append(details)
-    return [*bands, signal]
+    steps = [(True, step) for step in range(1, TIER_LEVELS + 1)] + [(False, (levels - 1) % TIER_LEVELS + 1)]
+    entries = [entry(is_detail, step, place) for is_detail, step in steps for place in range(2 ** (TIER_LEVELS - step))]
+    return f"array({', '.join(entries)})"
 
 
 def haar_decompose(signals: DataFrame, *, by: Sequence[str] = (), levels: int = DEFAULT_LEVELS) -> DataFrame:
@@ -57,30 +61,48 @@ def haar_decompose(signals: DataFrame, *, by: Sequence[str] = (), levels: int =
     """
     if not 1 <= levels <= MAX_LEVELS:
         raise ValueError(f"levels must be from 1 to {MAX_LEVELS}, not {levels}")
-    size = 2**levels
-
-    @F.arrow_udf("array<array<double>>")
-    def transform(slots: pa.Array, values: pa.Array) -> pa.Array:
-        blocks = ((s.values.to_numpy(), v.values.to_numpy()) for s, v in zip(slots, values))
-        return pa.array([_transform_block(*block, levels) for block in blocks], pa.list_(pa.list_(pa.float64())))
-
-    copies = f"explode(IF(pos < {size // 2} AND length > {size}, array(false, true), array(false))) AS _is_head"
-    blocks = (
-        signals.selectExpr("*", copies)
-        .groupBy(*cols(by), F.expr(f"shiftright(IF(_is_head, length - 1, pos), {levels}) AS _block"))
-        .agg(
-            F.expr(f"collect_list(int(IF(_is_head, pos - {size}, pos % {size}))) AS _slots"),
-            F.expr("collect_list(coalesce(double(value), raise_error('a signal has a gap'))) AS _values"),
+    n_slots = 2**TIER_LEVELS
+    # The levels above this one pair a lone element with itself.
+    top = f"least(length(bin(length - 1)) - int(length = 1), {levels})"
+    detail = f"IF(level_no > {top}, 0D, _sum * pow(2, -level_no / 2))"
+    return (
+        _extended(signals, levels)
+        .withColumn("value", F.expr("coalesce(double(value), raise_error('a signal has a gap'))"))
+        .withColumn("_below", F.explode(F.lit(list(range(0, levels, TIER_LEVELS)))))
+        .withColumn("_slot", F.expr(f"shiftright(pos, _below) & {n_slots - 1}"))
+        .groupBy(*cols(by), "length", "_below", F.expr(f"shiftright(pos, _below + {TIER_LEVELS}) AS _group"))
+        .agg(*(F.expr(f"sum(IF(_slot = {slot}, value, 0D)) AS _slot{slot}") for slot in range(n_slots)))
+        .selectExpr("*", f"inline({_signed_sums(levels)}) AS (_is_detail, _step, _place, _sum)")
+        .withColumn("level_no", F.expr("_below + _step"))
+        .withColumn("idx", F.expr(f"shiftleft(_group, {TIER_LEVELS} - _step) + _place"))
+        .where(f"level_no = {levels} OR (_is_detail AND level_no < {levels})")
+        .where("idx <= shiftright(length - 1, level_no)")
+        .select(
+            *cols(by),
+            F.expr("IF(_is_detail, 'detail', 'approximation') AS kind"),
+            "level_no",
+            "idx",
+            F.expr(f"IF(_is_detail, {detail}, _sum * pow(2, {levels} / 2 - {top})) AS coefficient"),
         )
     )
-    bands = blocks.select(*cols(by), "_block", F.posexplode(transform("_slots", "_values")).alias("_band", "_values"))
-    level_no = f"least(_band + 1, {levels})"
-    return bands.select("*", F.posexplode("_values").alias("_place", "coefficient")).select(
-        *cols(by),
-        F.expr(f"IF(_band < {levels}, 'detail', 'approximation') AS kind"),
-        F.expr(f"{level_no} AS level_no"),
-        F.expr(f"shiftleft(bigint(_block), {levels} - {level_no}) + _place AS idx"),
-        "coefficient",
+
+
+def haar_reconstruct(coefficients: DataFrame, *, by: Sequence[str] = (), levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """Invert ``haar_decompose``, taking absent details as 0: ``by``, ``pos`` and the ``restored`` value.
+
+    Each coefficient adds a share of itself to the samples under it. The positions run on through the
+    signal's extension, so join the result to those that are wanted.
+    """
+    block = [*cols(by), "_block"]
+    is_negative = "kind = 'detail' AND getbit(pos, level_no - 1) = 1"
+    return (
+        coefficients.withColumn("_block", F.expr(f"shiftright(idx, {levels} - level_no)"))
+        .withColumn("_share", F.expr("coefficient * pow(2, -level_no / 2)"))
+        .repartition(*block)
+        .selectExpr("*", "explode(sequence(shiftleft(idx, level_no), shiftleft(idx + 1, level_no) - 1)) AS pos")
+        .groupBy(*block, "pos")
+        .agg(F.expr(f"sum(IF({is_negative}, -_share, _share)) AS restored"))
+        .drop("_block")
     )
 
 
@@ -93,7 +115,7 @@ def group_signals(df: DataFrame, column: str, by: Sequence[str], order_by: Seque
 def column_signals(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """One signal per ``column_no`` for ``haar_decompose``: the column's present values in ``key`` order.
 
-    One sort of the rows numbers all columns, each skipping its own gaps.
+    One sort of the rows numbers all columns, each skipping its own gaps. Samples keep their ``key``.
     """
     places = range(len(columns))
     numbered = with_running_totals(
@@ -106,8 +128,8 @@ def column_signals(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame
         F.struct(F.expr(f"_pos{place} AS pos"), finite(name).alias("value"), F.expr(f"_length{place} AS length"))
         for place, name in zip(places, columns)
     ]
-    stacked = numbered.select(F.posexplode(F.array(*samples)).alias("column_no", "sample"))
-    return stacked.select("column_no", "sample.*").dropna(subset="value")
+    stacked = numbered.select(col(key), F.posexplode(F.array(*samples)).alias("column_no", "sample"))
+    return stacked.select(col(key), "column_no", "sample.*").dropna(subset="value")
 
 
 def level_energy(coefficients: DataFrame, by: Sequence[str]) -> DataFrame:

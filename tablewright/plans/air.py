@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import name_at
+from tablewright.functions.columns import literal_array, name_at
 from tablewright.operators import impute, reshape, wavelet
+from tablewright.operators.scale import Scaler
 from tablewright.plans.job import JobResult
 from tablewright.schema import ROW_ID
+from tablewright.scratch import stage
 from tablewright.sources.datasets import AIR_READINGS, POLLUTANTS
 from tablewright.sources.readers import read_source, read_table, table_path
+from tablewright.sources.warehouse import Warehouse
+
+KEPT_COEFFICIENTS = "air_kept_coefficients"
+
+# A detail must pass the standard deviation by this much, so that rounding cannot decide whether it is kept.
+KEEP_MARGIN = 1e-9
 
 
 def _as_readings(signal: DataFrame) -> DataFrame:
@@ -22,13 +30,48 @@ def run_air_wavelet(spark: SparkSession, path: str, *, levels: int = wavelet.DEF
 
     Gaps first take their column's mean, or 0 if it has none. The stacked signal is the side output ``signal``.
     """
-    readings, bad_lines = read_source(spark, path, AIR_READINGS)
+    readings, bad_lines = read_source(spark, path, AIR_READINGS.select(*POLLUTANTS))
     filled = impute.fill_mean(readings, POLLUTANTS).fillna(0.0, POLLUTANTS)
     signal = reshape.stack_columns(filled, POLLUTANTS, ROW_ID)
     coefficients = wavelet.haar_decompose(signal, levels=levels)
     return JobResult(coefficients, {"signal": lambda: _as_readings(signal)}, bad_lines=bad_lines)
 
 
+def run_air_wavelet_reduction(
+    spark: SparkSession, path: str, warehouse: Warehouse, *, levels: int = wavelet.DEFAULT_LEVELS
+) -> JobResult:
+    """Reduce each pollutant to its Haar approximations and large details, and rebuild the readings from those.
+
+    A pollutant's signal is its present values in source order, and a detail is large if it exceeds
+    their standard deviation. Only the kept coefficients are stored, as ``air_kept_coefficients``. The
+    table sets each ``reading`` beside what is ``restored`` from them.
+    """
+    readings, bad_lines = read_source(spark, path, AIR_READINGS.select(*POLLUTANTS))
+    stats, by = Scaler.fit(readings, POLLUTANTS).stats.values(), ["column_no"]
+    signals, pollutant = stage(wavelet.column_signals(readings, POLLUTANTS, ROW_ID)), name_at(POLLUTANTS, "column_no")
+    spread = F.get(literal_array([own.std for own in stats], "double"), "column_no")
+    is_kept = (F.col("kind") == "approximation") | (F.abs("coefficient") - spread > KEEP_MARGIN)
+    kept = wavelet.haar_decompose(signals, by=by, levels=levels).where(is_kept)
+    stored = warehouse.replace(KEPT_COEFFICIENTS, kept.withColumn("pollutant", pollutant))
+
+    counts = dict(stored.groupBy(by).count().collect())
+    n_kept = [counts.get(place, 0) for place in range(len(POLLUTANTS))]
+    table = signals.join(wavelet.haar_reconstruct(stored, by=by, levels=levels), [*by, "pos"]).select(
+        pollutant.alias("pollutant"),
+        ROW_ID,
+        F.col("value").alias("reading"),
+        "restored",
+        F.get(literal_array(n_kept, "long"), "column_no").alias("n_kept"),
+    )
+    lines = [f"{name}: {n} coefficients for {own.n_values} readings" for name, n, own in zip(POLLUTANTS, n_kept, stats)]
+    return JobResult(table, report=lambda: lines, bad_lines=bad_lines)
+
+
+def air_wavelet_reduction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading beside the value rebuilt from its pollutant's kept coefficients."""
+    return run_air_wavelet_reduction(spark, table_path(data_dir, AIR_READINGS), Warehouse.scratch(spark)).table
+
+
 def air_wavelet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of twelve Haar levels of the stacked pollutants."""
     return run_air_wavelet(spark, table_path(data_dir, AIR_READINGS)).table

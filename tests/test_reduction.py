@@ -10,9 +10,9 @@ import pytest
 from tablewright.frames import small_frame
 from tablewright.operators import wavelet
 from tablewright.operators.pca import PrincipalComponents
-from tablewright.plans import brokers
+from tablewright.plans import air, brokers
 from tablewright.plans.footfall.reduction import pca_variance
-from tablewright.sources.datasets import FOOTFALL_COUNTS, RATIOS
+from tablewright.sources.datasets import FOOTFALL_COUNTS, POLLUTANTS, RATIOS
 from tests import brute_force
 from tests.support import assert_rows, complete_rows, rows_of
 
@@ -42,6 +42,33 @@ def test_haar_keeps_the_energy_of_a_signal_that_needs_no_extension(spark):
     assert sum(row[-2] for row in energies) == pytest.approx(sum((pos % 7) ** 2 for pos in range(8192)))
 
 
+def test_all_coefficients_give_the_signals_back(spark):
+    rows = [(n, pos, float(pos**2 % 11), n) for n in (1, 2, 3, 5, 31, 32, 33, 100) for pos in range(n)]
+    signals, by = small_frame(spark, rows, SIGNALS), ["길이"]
+    restored = wavelet.haar_reconstruct(wavelet.haar_decompose(signals, by=by, levels=5), by=by, levels=5)
+    assert_rows(signals.join(restored, [*by, "pos"]), [(*row, row[2]) for row in rows])
+
+
+def reduced(signal, least, levels):
+    """The signal rebuilt, level by level, without its details up to ``least``, and the coefficients kept."""
+    if not levels:
+        return signal, len(signal)
+    even, odd = np.resize(signal, len(signal) + len(signal) % 2).reshape(-1, 2).T / np.sqrt(2)
+    details = np.where(abs(even - odd) > least, even - odd, 0)
+    approximations, n_kept = reduced(even + odd, least, levels - 1)
+    pairs = np.column_stack([approximations + details, approximations - details]) / np.sqrt(2)
+    return pairs.ravel()[: len(signal)], n_kept + int(np.count_nonzero(details))
+
+
+def test_readings_are_rebuilt_from_the_large_details(spark, data_dir):
+    expected = []
+    for name in POLLUTANTS:
+        readings = complete_rows(data_dir, "air_readings", [name])[name]
+        restored, n_kept = reduced(readings.to_numpy(float), readings.std(ddof=0) + 1e-9, 12)
+        expected += [(name, *row, n_kept) for row in zip(readings.index, readings, restored.tolist())]
+    assert_rows(air.air_wavelet_reduction_job(spark, data_dir), expected)
+
+
 def test_components_worked_by_hand(spark):
     table = small_frame(spark, zip(range(1, 6), [2, 4, 5, 4, 5], [0.1] * 5), "`가` long, `나.1` long, flat double")
     components = PrincipalComponents.fit(table, table.columns)
