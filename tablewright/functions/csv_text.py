@@ -18,7 +18,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 INTEGER = r"-?[0-9]{1,18}"
 DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 SHORT_DECIMAL = INTEGER + r"(\.[0-9]+)?"
-FLOATING_POINT = r"[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?|(?i:inf|infinity|nan))"
+SIGNED_INTEGER = r"[-+]?[0-9]{1,18}"
+NUMBER = r"[-+]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?"
+FLOATING_POINT = NUMBER + r"|[-+]?(?i:inf|infinity|nan)"
 
 # A quoted field with doubled quotes inside, or one that does not start with a quote; then its comma.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?:[^",][^,]*+)?),'

@@ -7,41 +7,31 @@ does; CP949 and UTF-8 do. A field cannot hold a line break.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.frames import small_frame
 from tablewright.functions.csv_text import field_value
 from tablewright.operators.constraints import REASON, Screened
 from tablewright.operators.joins import GROUP_ROWS, attach
 from tablewright.operators.ranking import with_rank
 from tablewright.schema import ROW_ID, Field, TableSchema
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, stage
 from tablewright.sources.csv_lines import (
     DEFAULT_ENCODING,
-    check_lines,
-    infer_types,
     sort_out,
     split_lines,
+    type_fields,
+    with_inferred_types,
     without_good_bytes,
 )
 
-MAX_HEADERS = 64
-
 # Spark numbers the rows of a partition in the low 33 bits of a monotonically increasing id.
 _PLACES_PER_SPLIT = 2**33
 _RESERVED_NAMES = (ROW_ID, REASON, "file_name", "line_bytes")
 
 
-class _Layout(NamedTuple):
-    """The data lines of all files that start with the same header."""
-
-    titles: list[str]
-    lines: DataFrame
-
-
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty lines as bytes. File, split and place give their order."""
     lines = spark.read.text(path).select(
@@ -53,36 +43,16 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.length("line_bytes") > 0)
 
 
-def _layouts(lines: DataFrame, encoding: str) -> list[_Layout]:
-    first_line = F.min_by("line_bytes", "_place").alias("line_bytes")
-    first_lines = lines.where("_split = 0").groupBy("file_name").agg(first_line)
-    files = materialize(split_lines(first_lines, encoding))
-    distinct = files.groupBy("line_bytes", "_fields").agg(F.min("file_name").alias("first_file"))
-    headers = distinct.orderBy("first_file").limit(MAX_HEADERS + 1)
-    headers = headers.select("line_bytes", F.transform("_fields", field_value)).collect()
-    if not 0 < len(headers) <= MAX_HEADERS or any(titles is None for _, titles in headers):
-        raise ValueError(f"the files must start with a readable header, and have at most {MAX_HEADERS} different ones")
-    layouts = []
-    for header, titles in headers:
-        is_header = F.col("line_bytes") == F.lit(header)
-        # The list of files is no larger than the one Spark already holds to plan the scan.
-        own_files = F.broadcast(files.where(is_header).select("file_name"))
-        own_lines = lines if len(headers) == 1 else lines.join(own_files, "file_name", "left_semi")
-        named = [title or f"column_{field_no}" for field_no, title in enumerate(titles, 1)]
-        layouts.append(_Layout(named, own_lines.where(~is_header)))
-    return layouts
-
-
-def _inferred_fields(layouts: Sequence[_Layout], encoding: str) -> list[Field]:
-    """A field per title, with the widest type that the title has under any header."""
-    labelled = [layout.lines.withColumn("_layout", F.lit(str(place))) for place, layout in enumerate(layouts)]
-    titles = {str(place): layout.titles for place, layout in enumerate(layouts)}
-    found = infer_types(reduce(DataFrame.unionByName, labelled), titles, by="_layout", encoding=encoding)
-    seen = {title: set() for layout in layouts for title in layout.titles}
-    for row in found.where("n_missing < n_lines").collect():
-        seen[row.column_name].add(row.inferred_type)
-    widest = ("bigint", "double", "string").index
-    return [Field(title, max(types, key=widest, default="double"), required=False) for title, types in seen.items()]
+def _titles_by_header(files: DataFrame, encoding: str) -> dict[bytes, list[str]]:
+    """The column titles in each distinct first line, in the order of the files."""
+    distinct = split_lines(files.groupBy("line_bytes").agg(F.min("file_name").alias("first_file")), encoding)
+    headers = sorted(distinct.select("first_file", "line_bytes", F.transform("_fields", field_value)).collect())
+    if not headers or any(titles is None for *_, titles in headers):
+        raise ValueError("the files must start with a readable header")
+    return {
+        bytes(header): [title or f"column_{field_no}" for field_no, title in enumerate(titles, 1)]
+        for _, header, titles in headers
+    }
 
 
 def _match(titles: Sequence[str], declared: Sequence[Field]) -> list[Field]:
@@ -108,22 +78,42 @@ def _with_row_ids(lines: DataFrame) -> DataFrame:
     return attach(lines, splits, order).select(row_id.alias(ROW_ID), "*").drop("_split", "_split_no", "_place")
 
 
+def _with_layouts(lines: DataFrame, declared: Sequence[Field], encoding: str) -> tuple[DataFrame, list[Field]]:
+    """The data lines, with their file's ``_n_fields`` and ``_places`` for all files' fields, and those fields."""
+    first_line = F.min_by("line_bytes", F.when(F.col("_split") == 0, F.col("_place"))).alias("line_bytes")
+    files = materialize(lines.groupBy("file_name").agg(first_line, F.count("*").alias(GROUP_ROWS)))
+    fields, places = {}, {}
+    for header, titles in _titles_by_header(files, encoding).items():
+        matched = {field.name.lower(): field for field in _match(titles, declared)}
+        places[header] = {name: place for place, name in enumerate(matched)}
+        fields |= {name: field for name, field in matched.items() if name not in fields}
+    layouts = small_frame(
+        lines.sparkSession,
+        [(header, len(own), [own.get(name) for name in fields]) for header, own in places.items()],
+        "line_bytes binary, _n_fields int, _places array<int>",
+    )
+    by_file = files.join(layouts, "line_bytes").withColumnRenamed("line_bytes", "_header")
+    return attach(lines, by_file, ["file_name"], "inner").where("line_bytes <> _header"), list(fields.values())
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: TableSchema | None = None, *, encoding: str = DEFAULT_ENCODING
+    spark: SparkSession,
+    path: str,
+    schema: TableSchema | None = None,
+    *,
+    encoding: str = DEFAULT_ENCODING,
+    finite_only: bool = False,
 ) -> Screened:
     """Read CSV files that each start with a header, matching their columns to ``schema`` by name.
 
-    Without a schema the types are inferred from all lines. Each row gets a unique ``row_id`` that
-    rises with file name and line, and undeclared columns are kept as text. Lines are parsed once,
-    into the shared folder, so later passes see the same ids without decoding again.
+    A column that is not declared rejects no line; it is typed by ``with_inferred_types`` from all its
+    values. Each row gets a unique ``row_id`` that rises with file name and line. However many headers
+    there are, lines are parsed in one scan, into the shared folder, and later passes read that.
     """
-    layouts = _layouts(_read_lines(spark, path), encoding)
-    declared = schema.fields if schema else _inferred_fields(layouts, encoding)
-    parts, fields = [], []
-    for titles, lines in layouts:
-        matched = _match(titles, declared)
-        parts.append(check_lines(lines, matched, encoding=encoding))
-        fields += matched
-    checked = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
-    accepted, rejected = sort_out(_with_row_ids(materialize(without_good_bytes(checked))), fields)
-    return Screened(accepted.drop("file_name"), rejected)
+    lines, declared = _read_lines(spark, path), schema.fields if schema else ()
+    laid_out, fields = _with_layouts(lines, declared, encoding)
+    places = {field: F.col("_places")[number] for number, field in enumerate(fields)}
+    checked = type_fields(split_lines(laid_out, encoding), lines.columns, places, F.col("_n_fields"))
+    accepted, rejected = sort_out(_with_row_ids(stage(without_good_bytes(checked))), fields)
+    undeclared = [field.name for field in fields if field.type == "string" and field not in declared]
+    return Screened(with_inferred_types(accepted.drop("file_name"), undeclared, finite_only=finite_only), rejected)

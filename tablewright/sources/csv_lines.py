@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from math import inf
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ JVM_CHARSETS = {"CP949": "MS949", "EUC-KR": "MS949", "UHC": "MS949"}
 REPLACEMENT_CHARACTER = b"\xef\xbf\xbd"
 UNASSIGNED = {"MS949": b"\xee"}
 
-NUMBER_SPELLINGS = {"bigint": csv_text.INTEGER, "double": csv_text.FLOATING_POINT}
+NUMBER_SPELLINGS = {"bigint": csv_text.SIGNED_INTEGER, "double": csv_text.FLOATING_POINT}
 
 # For sources that report plain decimals, in which an exponent or "inf" marks a damaged line.
 PLAIN_SPELLINGS = {"bigint": csv_text.INTEGER, "double": csv_text.SHORT_DECIMAL}
@@ -71,6 +72,29 @@ def _is_misspelled(text: Column, field: Field, spellings: Mapping[str, str]) ->
     return text.isNotNull() & text.try_cast(field.type).isNull()
 
 
+def type_fields(
+    split: DataFrame,
+    kept: Sequence[str],
+    fields: Mapping[Field, Column | int],
+    n_fields: Column | int,
+    spellings: Mapping[str, str] = NUMBER_SPELLINGS,
+) -> DataFrame:
+    """The ``kept`` columns of split lines, each field read from its place, and a ``reason`` if the line is bad."""
+    texts = {f"_field{no}": csv_text.field_value(F.get("_fields", place)) for no, place in enumerate(fields.values())}
+    values = list(zip(map(F.col, texts), fields))
+    reason = F.coalesce(
+        "_damage",
+        F.when(F.size("_fields") != n_fields, "wrong_field_count"),
+        *(
+            F.when(_is_misspelled(text, field, spellings), f"{field.name}: not_a_{field.type}")
+            for text, field in values
+            if field.type != "string"
+        ),
+    )
+    typed = [text.try_cast(field.type).alias(field.name) for text, field in values]
+    return split.withColumns(texts).select(*cols(kept), *typed, reason.alias(REASON))
+
+
 def check_lines(
     lines: DataFrame,
     fields: Sequence[Field],
@@ -84,19 +108,8 @@ def check_lines(
     """
     header = ",".join(field.title for field in fields)
     split = split_lines(lines, encoding).where(~F.col("_text").isin("", header))
-    texts = {f"_field{place}": csv_text.field_value(F.get("_fields", place)) for place in range(len(fields))}
-    values = list(zip(map(F.col, texts), fields))
-    reason = F.coalesce(
-        "_damage",
-        F.when(F.size("_fields") != len(fields), "wrong_field_count"),
-        *(
-            F.when(_is_misspelled(text, field, spellings), f"{field.name}: not_a_{field.type}")
-            for text, field in values
-            if field.type != "string"
-        ),
-    )
-    typed = [text.try_cast(field.type).alias(field.name) for text, field in values]
-    return split.withColumns(texts).select(*cols(lines.columns), *typed, reason.alias(REASON))
+    places = {field: place for place, field in enumerate(fields)}
+    return type_fields(split, lines.columns, places, len(fields), spellings)
 
 
 def without_good_bytes(checked: DataFrame) -> DataFrame:
@@ -112,6 +125,26 @@ def sort_out(checked: DataFrame, fields: Sequence[Field]) -> Screened:
     )
 
 
+def with_inferred_types(rows: DataFrame, columns: Sequence[str], *, finite_only: bool = False) -> DataFrame:
+    """Cast each text column to ``bigint`` if all its values are integers, else to ``double`` if all are numbers.
+
+    Numbers may have a sign, a bare point and an exponent. A column without values is ``double``. With
+    ``finite_only``, a value such as ``inf`` or ``1e999`` is no number.
+    """
+
+    def kind(text: Column) -> Column:
+        is_number = csv_text.spelled_as(text, csv_text.FLOATING_POINT)
+        if finite_only:
+            is_number = csv_text.spelled_as(text, csv_text.NUMBER) & (F.abs(text.try_cast("double")) < inf)
+        are_integers = F.bool_and(csv_text.spelled_as(text, csv_text.SIGNED_INTEGER))
+        return F.when(are_integers, "bigint").when(~F.bool_and(is_number), "string").otherwise("double")
+
+    if not columns:
+        return rows
+    kinds = rows.agg(*map(kind, cols(columns))).first()
+    return rows.withColumns({name: col(name).try_cast(found) for name, found in zip(columns, kinds)})
+
+
 def infer_types(
     lines: DataFrame, titles: Mapping[str, Sequence[str]], *, by: str, encoding: str = DEFAULT_ENCODING
 ) -> DataFrame:

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import gzip
+import math
 import re
+import statistics
 from collections import Counter
 
 import pytest
 
 from tablewright.frames import small_frame
-from tablewright.plans import deliveries
+from tablewright.operators.impute import fill_mean
+from tablewright.plans import air, deliveries, untyped
+from tablewright.scratch import stage
+from tablewright.sources import csv_files
 from tablewright.sources.csv_files import read_csv
 from tablewright.sources.csv_lines import check_lines, sort_out, split_lines
 from tablewright.sources.datasets import DELIVERED, PORT_TRAFFIC, SPRING_TESTS, UNIVERSITIES
 from tablewright.sources.readers import read_source
 from tablewright.streaming.springs import stream_csv_ingest
 from tests import brute_force
-from tests.support import assert_rows, records, rows_of
+from tests.support import assert_rows, plan_of, records, rows_of
 
 PORT_HEADER = ",".join(PORT_TRAFFIC.titles)
 
@@ -157,7 +162,7 @@ def test_files_are_matched_to_the_schema_by_column_name(spark, tmp_path):
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(reordered.encode("cp949")))
     rows = read_source(spark, str(tmp_path), PORT_TRAFFIC).rows.orderBy("row_id").drop("row_id")
     assert rows.columns == [*PORT_TRAFFIC.names, "비고.1", "row_id_7"]
-    assert rows_of(rows) == [("가", 1, 2, 3, 4, None, None), ("나", 5, 6, 7, 8, "메모", "77")]
+    assert rows_of(rows) == [("가", 1, 2, 3, 4, None, None), ("나", 5, 6, 7, 8, "메모", 77)]
 
 
 def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
@@ -171,3 +176,60 @@ def test_without_a_schema_the_types_come_from_the_file(spark, tmp_path):
     rows = read_csv(spark, str(tmp_path), encoding="UTF-8").accepted.drop("row_id")
     assert rows.dtypes == [("수", "bigint"), ("값", "double"), ("말", "string"), ("빈칸", "double")]
     assert_rows(rows, [(1, 2.0, "3", None), (-4, 0.5, "없음", None)])
+
+
+def test_undeclared_numbers_in_any_usual_spelling_are_typed_and_can_be_filled(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("port,rate,n\na,0.004,+7\nb,5e-05,NA\nc,.5,-1\nd,,3\ne,1E3,3\nf,5.,3\n")
+    rows = read_csv(spark, str(tmp_path), PORT_TRAFFIC.select("port")).accepted
+    assert rows.dtypes[1:] == [("port", "string"), ("rate", "double"), ("n", "bigint")]
+    filled = fill_mean(rows).where("port IN ('b', 'd')").drop("row_id")
+    assert_rows(filled, [("b", 5e-05, 3.0), ("d", 1005.50405 / 5, 3.0)])
+
+
+def test_an_unreadable_value_in_an_unused_column_rejects_no_row(spark, tmp_path):
+    lines = ["measured_at,SO2,NO2,CO,O3,PM10", "2024020101,1,1,1,1,1", "2024/02/01 02:00,1,1,1,1,1"]
+    (tmp_path / "air.csv").write_text("\n".join(lines))
+    result = air.run_air_wavelet(spark, str(tmp_path))
+    assert result.bad_lines.isEmpty() and result.side("signal").count() == 10
+
+
+def test_any_number_of_headers_is_parsed_in_one_scan(spark, tmp_path, monkeypatch):
+    for number in range(65):
+        (tmp_path / f"{number:02d}.csv").write_text(f"own{number},shared\n{-number},{number}\nshort\n")
+    plans = []
+    monkeypatch.setattr(csv_files, "stage", lambda parsed: plans.append(plan_of(parsed)) or stage(parsed))
+    rows, bad_lines = read_csv(spark, str(tmp_path))
+    assert [plan.count("FileScan text") for plan in plans] == [1]
+    present = [{name: n for name, n in row.asDict().items() if n is not None} for row in rows.drop("row_id").collect()]
+    assert sorted(present, key=lambda row: row["shared"]) == [{f"own{n}": -n, "shared": n} for n in range(65)]
+    assert_rows(bad_lines.select("reason"), [("wrong_field_count",)] * 65)
+
+
+def is_finite_number(text):
+    return bool(re.fullmatch(r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?", text)) and math.isfinite(float(text))
+
+
+def test_the_numeric_columns_of_untyped_deliveries_are_filled(spark, data_dir):
+    expected = []
+    for dataset, schema in DELIVERED.items():
+        raw = {line["line_id"]: line["line_bytes"] for line in delivered(data_dir, dataset)}
+        lines = {line_id: fields for line_id, line in raw.items() if (fields := brute_force.split_line(line, schema))}
+        for title, texts in zip(schema.titles, zip(*lines.values())):
+            present = [text for text in texts if text is not None]
+            if present and all(map(is_finite_number, present)):
+                mean = statistics.fmean(map(float, present))
+                values = [(mean, None, True) if text is None else (float(text), None, False) for text in texts]
+            else:
+                values = [(None, text, False) for text in texts]
+            expected += [(dataset, line_id, title, *value) for line_id, value in zip(lines, values)]
+    assert_rows(untyped.csv_mean_fill_job(spark, data_dir), expected)
+
+
+def test_a_file_with_any_header_is_filled_where_all_values_are_finite_numbers(spark, tmp_path):
+    (tmp_path / "자료.csv").write_bytes("수.1,huge,word,none\n1e1,1e999,inf,\nNA,,,\nbad\n+2,1,1,\n".encode("cp949"))
+    result = untyped.run_csv_mean_fill(spark, str(tmp_path / "자료.csv"))
+    filled = result.side("filled").drop("row_id")
+    assert filled.dtypes == [("수.1", "double"), ("huge", "string"), ("word", "string"), ("none", "double")]
+    assert rows_of(filled) == [(10.0, "1e999", "inf", None), (6.0, None, None, None), (2.0, "1", "1", None)]
+    assert_rows(result.table.where("filled").select("dataset", "column_name", "number_value"), [("자료", "수.1", 6.0)])
+    assert_rows(result.bad_lines.select("reason"), [("wrong_field_count",)])
