@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,13 +28,18 @@ class _Rule(NamedTuple):
     is_broken: Column
 
 
-def _size_rules(schema: TableSchema) -> list[_Rule]:
+def utf16_length(text: Column) -> Column:
+    """The length of a text as some databases count it: characters beyond U+FFFF count twice."""
+    return F.length(text) + F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]"))
+
+
+def _size_rules(schema: TableSchema, length: Callable[[Column], Column]) -> list[_Rule]:
     rules = []
     for field in schema.fields:
         if field.size is None:
             continue
         if field.type == "string":
-            rules.append(_Rule(field.name, "too_long", F.length(col(field.name)) > field.size))
+            rules.append(_Rule(field.name, "too_long", length(col(field.name)) > field.size))
         else:
             largest = "9" * field.size
             too_large = F.expr(f"{quote(field.name)} NOT BETWEEN -{largest} AND {largest}")
@@ -41,25 +47,29 @@ def _size_rules(schema: TableSchema) -> list[_Rule]:
     return rules
 
 
-def _with_rules(df: DataFrame, schema: TableSchema, unique_key: bool) -> tuple[DataFrame, list[_Rule]]:
+def _with_rules(
+    df: DataFrame, schema: TableSchema, unique_key: bool, portable: bool = False
+) -> tuple[DataFrame, list[_Rule]]:
     """The rules of ``schema``, and ``df`` with what they need to know about other rows."""
     key, rules = schema.primary_key, []
     if key:
         rules.append(_Rule(key, "null_key", col(key).isNull()))
     if key and unique_key:
-        repeated = df.groupBy(col(key)).agg(F.count("*").alias(GROUP_ROWS)).where(F.col(GROUP_ROWS) > 1)
-        df = attach(df, repeated.withColumn("_key_repeats", col(key).isNotNull()), [key])
+        df = df.withColumn("_key", F.rtrim(col(key)) if portable else col(key))
+        repeated = df.groupBy("_key").agg(F.count("*").alias(GROUP_ROWS)).where(F.col(GROUP_ROWS) > 1)
+        df = attach(df, repeated.withColumn("_key_repeats", F.col("_key").isNotNull()), ["_key"])
         rules.append(_Rule(key, "duplicate_key", F.col("_key_repeats")))
-    return df, rules + _size_rules(schema)
+    return df, rules + _size_rules(schema, utf16_length if portable else F.length)
 
 
-def screen(df: DataFrame, schema: TableSchema, *, unique_key: bool = True) -> Screened:
+def screen(df: DataFrame, schema: TableSchema, *, unique_key: bool = True, portable: bool = False) -> Screened:
     """Split ``df`` into the rows that fit ``schema`` and those that do not.
 
     Every row of a repeated key is rejected, unless ``unique_key`` is off. A reason lists each broken
-    rule as ``column: violation``. Null breaks no rule but that of the key.
+    rule as ``column: violation``. Null breaks no rule but that of the key. ``portable`` passes only
+    what any database takes: keys that differ in trailing spaces repeat, and text has its ``utf16_length``.
     """
-    checked, rules = _with_rules(df, schema, unique_key)
+    checked, rules = _with_rules(df, schema, unique_key, portable)
     reason = F.concat_ws("; ", *(F.when(rule.is_broken, f"{rule.column_name}: {rule.violation}") for rule in rules))
     return Screened(
         accepted=checked.where(reason == "").select(cols(df.columns)),

@@ -2,18 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.scratch import shared_folder
+from tablewright.functions.columns import cols
+from tablewright.schema import Field, TableSchema
+from tablewright.scratch import run_folder
 from tablewright.session import runs_on_one_machine
 
 SETTINGS = "spark.tablewright.jdbc"
 LOAD_ATTEMPTS = 3
 
+# The codes of CHAR, VARCHAR, LONGVARCHAR, NCHAR, NVARCHAR and CLOB in java.sql.Types.
+TEXT_TYPES = (1, 12, -1, -15, -9, 2005)
+# A cast cuts text short, so it is made to a length at which the target column still refuses what is too long.
+CAST_LENGTH = 4000
+
+
+class DeclaredColumn(NamedTuple):
+    """A column as the database describes it. ``size`` counts characters of text, or digits."""
+
+    name: str
+    is_text: bool
+    size: int
+    is_key: bool
+
+
+def _sql_type(column: Field) -> str:
+    if column.type == "string":
+        return f"VARCHAR({column.size or CAST_LENGTH})"
+    return {"bigint": f"DECIMAL({column.size or 19}, 0)", "double": "DOUBLE PRECISION"}[column.type]
+
+
+def _records(result: JavaObject, *names: str) -> list[tuple[str, ...]]:
+    with closing(result):
+        return [tuple(map(result.getString, names)) for _ in iter(result.next, False)]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -40,7 +71,7 @@ class Database:
         if url:
             login = {name: spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("user", "password")}
             return cls(url, {name: value for name, value in login.items() if value is not None})
-        folder = urlparse(shared_folder(spark)) if runs_on_one_machine(spark) else None
+        folder = urlparse(run_folder(spark)) if runs_on_one_machine(spark) else None
         if folder is None or folder.scheme not in ("", "file"):
             raise RuntimeError(f"set {SETTINGS}.url to a database that every executor can reach")
         home = f"{folder.path}/derby-{spark.sparkContext.applicationId}"
@@ -68,6 +99,74 @@ class Database:
                 return stored
         raise RuntimeError(f"{table} holds {stored} rows after loading {expected}")
 
+    def load_declared(self, schema: TableSchema, rows: DataFrame) -> int:
+        """Create the schema's table, with its sizes and key, or empty it; insert ``rows`` and return their number.
+
+        The tasks fill an unconstrained table of this load's own, where a repeated task breaks no key.
+        One transaction then moves the rows, and fails if the database refuses any of them.
+        """
+        spark, incoming = rows.sparkSession, f"incoming_{uuid.uuid4().hex[:16]}"
+        names = [self.quote(name) for name in schema.names]
+        self.execute(spark, self._declarations(schema, self.declared_columns(spark, schema.name)))
+        is_text = [column.type == "string" for column in schema.fields]
+        values = [f"CAST({name} AS VARCHAR({CAST_LENGTH}))" if text else name for name, text in zip(names, is_text)]
+        insert = f"INSERT INTO {schema.name} ({', '.join(names)}) SELECT {', '.join(values)} FROM {incoming}"
+        n_rows = self.replace_table(incoming, rows.select(cols(schema.names)))
+        try:
+            self.execute(spark, [f"TRUNCATE TABLE {schema.name}", insert])
+        finally:
+            self.execute(spark, [f"DROP TABLE {incoming}"])
+        return n_rows
+
+    def _declarations(self, schema: TableSchema, existing: Sequence[DeclaredColumn]) -> list[str]:
+        """SQL that creates the table, or lengthens its text columns where the schema has outgrown them."""
+        if not existing:
+            rules = {schema.primary_key: " NOT NULL PRIMARY KEY"}
+            columns = [f"{self.quote(c.name)} {_sql_type(c)}{rules.get(c.name, '')}" for c in schema.fields]
+            return [f"CREATE TABLE {schema.name} ({', '.join(columns)})"]
+        sizes = {column.name: column.size for column in existing if column.is_text}
+        return [
+            f"ALTER TABLE {schema.name} ALTER COLUMN {self.quote(column.name)} SET DATA TYPE {_sql_type(column)}"
+            for column in schema.fields
+            if column.size and column.size > sizes.get(column.name, column.size)
+        ]
+
+    def declared_columns(self, spark: SparkSession, table: str) -> list[DeclaredColumn]:
+        """The columns of a table of the login's own schema, in order; none if there is no such table."""
+        with self._connect(spark) as connection:
+            catalog = connection.getMetaData()
+            stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            where = connection.getCatalog(), connection.getSchema(), stored
+            keys = _records(catalog.getPrimaryKeys(*where), "COLUMN_NAME")
+            found = _records(catalog.getColumns(*where, "%"), "TABLE_NAME", "COLUMN_NAME", "DATA_TYPE", "COLUMN_SIZE")
+        return [
+            DeclaredColumn(name, int(kind) in TEXT_TYPES, int(size), (name,) in keys)
+            for owner, name, kind, size in found
+            if owner == stored
+        ]
+
+    def execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        """Have the database run the statements as one transaction."""
+        with self._connect(spark) as connection, closing(connection.createStatement()) as statement:
+            for sql in statements:
+                statement.execute(sql)
+            connection.commit()
+
+    @contextmanager
+    def _connect(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection on which whatever is not committed is rolled back."""
+        jvm = spark.sparkContext._jvm
+        if "driver" in self.options:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.options["driver"])
+        properties = jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
     def read_query(self, spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
         """Have the database answer ``sql``. Give a large answer an integer column to ``split_by`` between tasks."""
         options = {"fetchsize": str(self.batch_size), **self.options}

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
 from tablewright.plans import deliveries
+from tablewright.plans.database import database_bulk_load, describe_table
 from tablewright.plans.footfall import inspection
 from tablewright.plans.footfall.tables import read_footfall
-from tablewright.scratch import CHECKPOINT_DIR, materialize, shared_folder
+from tablewright.scratch import CHECKPOINT_DIR, WAREHOUSE_DIR, materialize, shared_folder
+from tablewright.sources.datasets import PORT_TRAFFIC
 from tablewright.sources.jdbc import Database
+from tablewright.sources.readers import read_table
 from tablewright.sources.warehouse import Warehouse
-from tests.support import assert_rows
+from tests.support import assert_rows, records, rows_of
 
 
 def session_on(master, settings):
     """A stand-in for a session with these settings."""
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-    return SimpleNamespace(sparkContext=context, conf=settings)
+    return SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf=settings)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -30,13 +34,12 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     before = set(folder.glob("*/rdd-*"))
     kept = materialize(spark.range(5))
     assert set(folder.glob("*/rdd-*")) - before and kept.count() == 5
-    assert Path(Warehouse.scratch(spark).folder).parent == folder
+    assert Path(Warehouse.scratch(spark).folder).parents[1] == folder
 
 
 def test_a_cluster_gets_no_local_folder_or_embedded_database():
     assert shared_folder(session_on("yarn", {CHECKPOINT_DIR: "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        shared_folder(session_on("yarn", {}))
+    assert shared_folder(session_on("yarn", {WAREHOUSE_DIR: "hdfs:///tables"})) == "hdfs:///tables"
     with pytest.raises(RuntimeError, match="jdbc.url"):
         Database.from_session(session_on("yarn", {}))
 
@@ -64,6 +67,19 @@ def test_only_versions_of_the_same_run_are_removed(spark, warehouse):
     for n_rows in (2, 3, 4):
         later_run.replace("t", spark.range(n_rows))
     assert sorted(path.name[-1] for path in Path(warehouse.path("t")).iterdir()) == ["1", "3", "4"]
+    assert [path[-1] for path in later_run.superseded("t")] == ["1"]
+
+
+def test_small_merges_write_little_until_a_whole_version_pays(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), keep_versions=2)
+    warehouse.merge("t", spark.range(10_000).selectExpr("id", "0 AS step"), "id")
+    written = []
+    for step in range(1, 8):
+        warehouse.merge("t", spark.range(9500 + 400 * step, 10_000 + 400 * step).withColumn("step", F.lit(step)), "id")
+        written.append(spark.read.parquet(str(max(tmp_path.glob("t/v*")))).count())
+    assert written[:2] == [500, 900] and sum(n_rows > 10_000 for n_rows in written) == 1
+    assert_rows(spark.table("t"), [(key, min(max((key - 9500) // 400, 0), 7)) for key in range(12_800)])
+    assert len(list(tmp_path.glob("t/v*"))) <= 3
 
 
 def test_a_table_name_cannot_leave_the_warehouse(warehouse):
@@ -104,6 +120,34 @@ def test_port_deliveries_merge_in_any_order_and_report_ignored_rows(spark, wareh
     assert_rows(ignored.select("row_id", "reason"), [(4, "in_ships: too_many_digits"), (5, "port: null_key")])
 
 
+def test_the_ignored_rows_of_all_deliveries_stay_also_after_a_repeated_merge(spark, sample_dir, warehouse):
+    ports = read_table(spark, sample_dir, PORT_TRAFFIC)
+    at_once = deliveries.merge_port_delivery(ports, Warehouse.scratch(spark))
+    for rest in (0, 1, 0):
+        in_parts = deliveries.merge_port_delivery(ports.where(F.col("row_id") % 2 == rest), warehouse)
+    for table, expected in zip(in_parts, at_once):
+        assert_rows(table, rows_of(expected))
+
+
+def test_exported_and_left_out_universities_make_up_the_table(spark, sample_dir):
+    stored, left_out = database_bulk_load(spark, sample_dir), spark.table("university_export_left_out")
+    expected = [(school["row_id"],) for school in records(sample_dir, "universities")]
+    assert_rows(stored.select("row_id").union(left_out.select("row_id")), expected)
+    assert rows_of(left_out) and all(": too_" in row[-1] for row in rows_of(left_out))
+    sizes = {c.name: c.size for c in Database.from_session(spark).declared_columns(spark, "university_export")}
+    assert (sizes["school_name"], sizes["enrolled"]) == (100, 8)
+
+
+def test_the_database_itself_refuses_bad_rows_and_keeps_the_old_ones(spark):
+    database, schema = Database.from_session(spark), replace(PORT_TRAFFIC.select("port", "in_ships"), name="strict")
+    database.load_declared(schema, small_frame(spark, [("똠", None)], "port string, in_ships long"))
+    for rows in ([("긴" * 21, 1)], [("가", 100_000)], [(None, 1)], [("가", 1), ("가", 2)]):
+        with pytest.raises(Py4JJavaError):
+            database.load_declared(schema, small_frame(spark, rows, "port string, in_ships long"))
+    expected = [("port", "text", 20, True, 1, 1), ("in_ships", "number", 5, False, 1, 0)]
+    assert_rows(describe_table(spark, database, "strict"), expected)
+
+
 def test_the_login_comes_from_the_session_and_stays_out_of_logs():
     # The address and login are made up for the test.
     login = {"user": "loader", "password": "not-a-real-secret"}
