@@ -21,6 +21,7 @@ from tablewright.plans import (
     ports,
     springs,
     universities,
+    untyped,
 )
 from tablewright.plans.footfall import association, reduction
 from tablewright.plans.job import JobResult
@@ -30,6 +31,7 @@ from tablewright.sources.warehouse import Warehouse
 
 JOBS: Mapping[str, Callable[..., JobResult]] = {
     "spring_missing_values": springs.run_spring_missing_values,
+    "csv_mean_fill": untyped.run_csv_mean_fill,
     "port_reload": deliveries.run_port_reload,
     "port_smoothing": ports.run_port_smoothing,
     "port_normalization": ports.run_port_normalization,
@@ -41,12 +43,14 @@ JOBS: Mapping[str, Callable[..., JobResult]] = {
     "flower_tree": flowers.run_flower_tree,
     "attribute_selection": flowers.run_attribute_selection,
     "air_wavelet": air.run_air_wavelet,
+    "air_wavelet_reduction": air.run_air_wavelet_reduction,
     "broker_pca": brokers.run_broker_pca,
     "entropy_discretization": enrolment.run_entropy_discretization,
     "chimerge_discretization": enrolment.run_chimerge_discretization,
     "natural_discretization": enrolment.run_natural_discretization,
     "enrolment_discretization": enrolment.run_enrolment_discretization,
     "college_screening": colleges.run_college_screening,
+    "employment_model": colleges.run_employment_model,
 }
 
 
@@ -92,6 +96,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = run_job(spark, given.job, given.input, warehouse, **options)
     for table in result.store(warehouse, given.job):
         print(f"stored {table}")
+        for folder in warehouse.superseded(table):
+            print(f"no longer needed: {folder}")
     if result.bad_lines is not None:
         print(f"{result.bad_lines.count()} lines could not be read")
     for line in result.report():

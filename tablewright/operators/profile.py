@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import cols, name_at, present
+from tablewright.frames import small_frame
+from tablewright.functions.columns import col, cols, is_integral, name_at, present
 from tablewright.functions.numbers import weight_entropy, x_log_x
 
 
@@ -68,14 +69,24 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str], *, precision:
 def approx_quantile_cuts(
     df: DataFrame, columns: Sequence[str], intervals: int, *, rank_error: float = 0.0001
 ) -> DataFrame:
-    """Cut points that divide each column into ``intervals`` parts of nearly equal size, from one sketching pass."""
+    """Values that divide each column into ``intervals`` parts of nearly equal size, from one sketching pass.
+
+    The sketch holds doubles. A cut of an integer column that is too large for one is replaced, in a
+    second pass, by the least value that rounds to it.
+    """
     shares = ", ".join(f"{cut_no}D / {intervals}" for cut_no in range(1, intervals))
-    cuts = f"percentile_approx({{v}}, array({shares}), {round(1 / rank_error)})"
-    return (
-        _per_column(df, columns, n_values="count({v})", cuts=cuts)
+    sketch = f"percentile_approx({{v}}, array({shares}), {round(1 / rank_error)})"
+    table = (
+        _per_column(df, columns, n_values="count({v})", cuts=sketch)
         .select("column_name", "n_values", F.posexplode("cuts").alias("place", "cut_value"))
         .select("column_name", (F.col("place") + 1).alias("cut_no"), "n_values", "cut_value")
     )
+    cuts = table.collect()
+    inexact = sorted({(name, cut) for name, _, _, cut in cuts if is_integral(df, name) and abs(cut) >= 2**53})
+    occurring = [F.min(F.when(col(name).cast("double") == float(cut), col(name))) for name, cut in inexact]
+    exact = dict(zip(inexact, df.agg(*occurring).first())) if inexact else {}
+    rows = [(name, cut_no, n_values, exact.get((name, cut), cut)) for name, cut_no, n_values, cut in cuts]
+    return small_frame(df.sparkSession, rows, table.schema.toDDL())
 
 
 def value_entropy(df: DataFrame, column: str, *, by: Sequence[str] = ()) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import finite, literal_array, name_at, pick_columns
 from tablewright.functions.moments import PairMoments
 from tablewright.operators import reshape
-from tablewright.operators.impute import missing_patterns
+from tablewright.operators.impute import fill_mean, missing_patterns
+from tablewright.operators.regression import standardized_regression
 from tablewright.operators.scale import Scaler
 from tablewright.operators.screening import rank_features, target_moments
 from tablewright.plans.job import JobResult, figure
 from tablewright.schema import ROW_ID
-from tablewright.sources.datasets import COLLEGE_INDICATORS, EMPLOYMENT_RATE, INDICATORS, UNIVERSITIES
+from tablewright.sources.datasets import COLLEGE_INDICATORS, EMPLOYMENT_RATE, INDICATOR_TITLES, INDICATORS, UNIVERSITIES
 from tablewright.sources.readers import read_source, read_table, table_path
 
 # The indicators examined by regression: enrolment fill rate, student-loan rate, spending per student,
@@ -38,6 +39,13 @@ def _filled_correlations(colleges: DataFrame, features: Sequence[str]) -> list[f
     return [found[feature] for feature in features]
 
 
+def _correlation_report(colleges: DataFrame) -> list[str]:
+    return [
+        f"{INDICATOR_TITLES[feature]} ({feature}) against {INDICATOR_TITLES[EMPLOYMENT_RATE]}: r = {figure(r, 3)}"
+        for feature, r in zip(INDICATORS, _filled_correlations(colleges, INDICATORS))
+    ]
+
+
 def _trend_lines(colleges: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each college's standardized point per feature. Between z-scores the fitted line is ``y = r x``."""
     slope = F.get(literal_array(_filled_correlations(colleges, features), "double"), "place")
@@ -72,14 +80,29 @@ def run_college_screening(spark: SparkSession, path: str, *, candidates: Sequenc
     return JobResult(
         table,
         {"standardized": lambda: _standardized(colleges), "trend_lines": lambda: _trend_lines(colleges, candidates)},
-        lambda: [
-            f"{feature} against {EMPLOYMENT_RATE}: r = {figure(r, 3)}"
-            for feature, r in zip(INDICATORS, _filled_correlations(colleges, INDICATORS))
-        ],
+        lambda: _correlation_report(colleges),
         bad_lines,
     )
 
 
+def run_employment_model(spark: SparkSession, path: str, *, candidates: Sequence[str | int] = CANDIDATES) -> JobResult:
+    """Explain the employment rate by all candidates together, and give each one's weight and significance.
+
+    All columns are mean-filled and standardized first, so the weights can be compared with each other.
+    """
+    colleges, bad_lines = read_source(spark, path, COLLEGE_INDICATORS)
+    candidates = pick_columns(INDICATORS, candidates)
+    model = standardized_regression(fill_mean(colleges, [*candidates, EMPLOYMENT_RATE]), candidates, EMPLOYMENT_RATE)
+    title = name_at([INDICATOR_TITLES[name] for name in candidates], "feature_no").alias("title")
+    table = model.select("feature", title, "coefficient", "std_err", "p_value", "r_squared")
+    return JobResult(table, report=lambda: _correlation_report(colleges), bad_lines=bad_lines)
+
+
+def college_employment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tested weight of each of the six candidates in one model of the employment rate."""
+    return run_employment_model(spark, table_path(data_dir, COLLEGE_INDICATORS)).table
+
+
 def college_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator's correlation with the employment rate, and the tested line of each candidate."""
     return run_college_screening(spark, table_path(data_dir, COLLEGE_INDICATORS)).table

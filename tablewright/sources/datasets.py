@@ -106,6 +106,22 @@ RATIOS = tuple(field.name for field in _RATIOS)
 
 INDICATORS = tuple(f"sc{number}" for number in range(1, 13))
 EMPLOYMENT_RATE = "tc"
+# The names under which the indicators and the employment rate are published.
+INDICATOR_TITLES = {
+    "sc1": "학생충원율",
+    "sc2": "중도탈락학생비율",
+    "sc3": "1인당장학금",
+    "sc4": "장학금수혜율",
+    "sc5": "학자금대출 이용학생비율",
+    "sc6": "학생1인당 교육비",
+    "sc7": "전임교원1인당 학생수",
+    "sc8": "전임교원강의담당비율",
+    "sc9": "업체당 실습학생수평균",
+    "sc10": "현장실습이수율",
+    "sc11": "캡스톤디자인이수비율",
+    "sc12": "캡스톤디자인학생당지원금액",
+    "tc": "취업률",
+}
 COLLEGE_INDICATORS = TableSchema(
     "college_indicators",
     (Field("province", required=False), *(Field(name, "double") for name in (*INDICATORS, EMPLOYMENT_RATE))),

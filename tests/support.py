@@ -58,11 +58,11 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable_plan(df: DataFrame) -> None:
-    """The plan has no join without keys, no row-at-a-time Python and no window without partitions."""
-    plan = plan_of(df)
+def assert_scalable_plan(df: DataFrame | str) -> None:
+    """The plan has no join without keys, no row-at-a-time Python, and no window or group function in one task."""
+    plan = df if isinstance(df, str) else plan_of(df)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
-    assert not re.search(r"Window \[.*\n(.*Sort \[.*\n)?.*Exchange SinglePartition", plan), plan
+    assert not re.search(r"(Window|FlatMapGroupsIn\w+) \[.*\n(.*Sort \[.*\n)?.*Exchange SinglePartition", plan), plan
 
 
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:

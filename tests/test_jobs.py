@@ -12,6 +12,7 @@ from tablewright.plans import air, brokers, colleges, firms, flowers, ports, spr
 from tablewright.plans.footfall import inspection, reduction
 from tablewright.sources import datasets
 from tablewright.sources.readers import read_table, table_path
+from tablewright.streaming.universities import stream_cube_refresh
 from tests.support import assert_rows, records, rows_of
 
 INPUTS = {
@@ -27,12 +28,14 @@ INPUTS = {
     "flower_tree": datasets.FLOWERS,
     "attribute_selection": datasets.FLOWERS,
     "air_wavelet": datasets.AIR_READINGS,
+    "air_wavelet_reduction": datasets.AIR_READINGS,
     "broker_pca": datasets.BROKER_RATIOS,
     "entropy_discretization": datasets.UNIVERSITIES,
     "chimerge_discretization": datasets.UNIVERSITIES,
     "natural_discretization": datasets.UNIVERSITIES,
     "enrolment_discretization": datasets.UNIVERSITIES.select("province", "enrolled"),
     "college_screening": datasets.COLLEGE_INDICATORS,
+    "employment_model": datasets.COLLEGE_INDICATORS,
 }
 
 # Random draws follow the row ids, which a file does not carry; these columns do not depend on the draw.
@@ -48,7 +51,7 @@ def write_csv(data_dir, schema, path):
     return str(path)
 
 
-@pytest.mark.parametrize("job", cli.JOBS)
+@pytest.mark.parametrize("job", [job for job in cli.JOBS if job != "csv_mean_fill"])
 def test_a_job_gives_the_same_from_csv_as_from_parquet(spark, sample_dir, tmp_path, warehouse, job):
     from_parquet = cli.run_job(spark, job, table_path(sample_dir, INPUTS[job]), warehouse)
     from_csv = cli.run_job(spark, job, write_csv(sample_dir, INPUTS[job], tmp_path / "자료.csv"), warehouse)
@@ -65,7 +68,7 @@ def test_a_job_gives_the_same_from_csv_as_from_parquet(spark, sample_dir, tmp_pa
 def test_the_command_line_stores_all_outputs_and_prints_the_report(spark, sample_dir, warehouse, capsys):
     path = table_path(sample_dir, datasets.COLLEGE_INDICATORS)
     cli.main(["college_screening", path, warehouse.folder, "--candidates", '[1, "sc7"]'])
-    assert re.search(r"^sc12 against tc: r = -?0\.\d{3}$", capsys.readouterr().out, re.MULTILINE)
+    assert re.search(r"^현장실습이수율 \(sc10\) against 취업률: r = -?0\.\d{3}$", capsys.readouterr().out, re.MULTILINE)
     assert_rows(warehouse.read("college_screening").where("selected").select("feature"), [("sc2",), ("sc7",)])
     n_colleges = len(records(sample_dir, "college_indicators"))
     assert warehouse.read("college_screening_trend_lines").count() == 2 * n_colleges
@@ -101,6 +104,13 @@ def test_every_cuboid_can_be_read_alone_and_sums_to_the_grand_total(spark, sampl
     assert [sum(row[-1] or 0 for row in rows_of(cuboid)) for cuboid in cuboids] == [grand_total] * 8
 
 
+def test_the_published_cube_survives_other_cube_queries(spark, sample_dir):
+    expected = rows_of(universities.university_cube_job(spark, sample_dir))
+    universities.cuboid_slice(spark, sample_dir)
+    stream_cube_refresh(spark, sample_dir)
+    assert_rows(spark.table("student_cube").drop("n_schools"), expected)
+
+
 def test_flower_subsets_are_standardized_by_the_training_rows(spark, sample_dir):
     result = flowers.run_flower_tree(spark, table_path(sample_dir, datasets.FLOWERS))
     subsets = result.side("standardized").toPandas().groupby("subset")["petal_width"]

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.operators.discretize.labels import label_intervals
 from tablewright.operators.ranking import with_rank
-from tablewright.plans import air, deliveries, springs, universities
+from tablewright.plans import air, brokers, deliveries, enrolment, flowers, ports, springs, universities
 from tablewright.plans.footfall import association, cleaning, reduction
 from tests.support import assert_scalable_plan, plan_of
 
@@ -18,6 +19,28 @@ def shuffles(df):
     return len(re.findall(r"\bExchange ", plan_of(df)))
 
 
+@pytest.fixture
+def evaluated(spark, monkeypatch):
+    """The plans of all tables that are collected, counted, checkpointed or written during the test."""
+    plans = []
+
+    def watch(owner, name, table_of):
+        action = getattr(owner, name)
+
+        def watched(self, *arguments, **options):
+            plans.append(plan_of(table_of(self).select("*")))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    for name in ("collect", "count", "checkpoint", "toArrow"):
+        watch(type(spark.range(0)), name, lambda df: df)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    yield plans
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 @pytest.mark.parametrize(
     "query", [cleaning.fill_site_mean, cleaning.scale_by_site, reduction.train_test_split, reduction.kmeans_cluster]
 )
@@ -30,6 +53,43 @@ def test_ranking_shuffles_once_and_the_wavelet_transform_once_more(spark, sample
     assert shuffles(air.air_wavelet_job(spark, sample_dir)) == 2
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "most"),
+    [
+        (ports.port_normalization_job, "port_traffic", 2),
+        (springs.spring_missing_values_job, "spring_tests", 3),
+        (flowers.flower_tree_job, "flowers", 5),
+    ],
+)
+def test_a_job_reads_its_source_only_a_few_times(spark, sample_dir, evaluated, query, table, most):
+    query(spark, sample_dir).collect()
+    assert sum(plan.count(f"{table}.parquet") for plan in evaluated) == most
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        brokers.kmeans_on_components,
+        deliveries.port_csv_reload,
+        enrolment.enrolment_discretization_job,
+        enrolment.entropy_interval_labels,
+        flowers.flower_tree_job,
+        reduction.footfall_sampling_job,
+        reduction.sample_by_site,
+    ],
+)
+def test_every_step_of_a_query_without_sql_has_a_plan_that_scales(spark, sample_dir, evaluated, query):
+    query(spark, sample_dir).collect()
+    for plan in evaluated:
+        assert_scalable_plan(plan)
+
+
+def test_wavelets_trees_and_clusters_run_in_the_jvm(spark, sample_dir, evaluated):
+    for query in (air.air_wavelet_job, flowers.tree_node_profile, reduction.kmeans_cluster):
+        query(spark, sample_dir).collect()
+    assert not re.search("Python|Arrow|Pandas", "".join(evaluated))
+
+
 def test_scans_read_only_the_columns_in_use(spark, sample_dir):
     plan = plan_of(association.site_regressions(spark, sample_dir))
     assert "ReadSchema: struct<site_id:bigint,male_20:bigint,female_20:bigint>" in plan
