@@ -7,6 +7,8 @@ rows for no rows. Texts of any length are processed whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tablewright.llm.near_dedup import drop_near_duplicates
 from tablewright.llm.piece_codec import encode_texts
 from tablewright.llm.queries import load_piece_model, read_corpus_table
 from tablewright.scratch import stage
+from tablewright.session import build_session
 
 # Over four standard deviations above the cosine of a text that has nothing in common with a language.
 MIN_LANGUAGE_SCORE = 0.1
@@ -81,3 +84,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line and write the token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="a folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    given = parser.parse_args()
+    run(build_session(), given.input).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
