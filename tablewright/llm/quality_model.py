@@ -25,7 +25,8 @@ from tablewright.llm.batches import list_array, offsets_of, with_computed
 from tablewright.llm.documents import DOC_KEY, text_or_empty
 from tablewright.llm.quality_features import N_FEATURES, SparseRows, featurize
 from tablewright.operators.joins import attach
-from tablewright.scratch import stage
+from tablewright.operators.sampling import sample_random
+from tablewright.scratch import materialize, stage
 
 BATCH_ROWS = 32
 # A task with few examples goes over them again until it has made this many steps.
@@ -103,7 +104,8 @@ def _scores(parameters: np.ndarray, texts: pa.Array, metadata: pa.ListArray) ->
 
 def _examples(docs: DataFrame, labels: DataFrame, label: str, metadata: Sequence[str], max_examples: int) -> DataFrame:
     known = labels.where(col(label).isNotNull()).groupBy("doc_id").agg(F.avg(col(label).cast("double")).alias("label"))
-    sample = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    usable = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    sample = sample_random(usable, max_examples, key="doc_id", seed="examples")
     tags = _metadata_hashes(docs, metadata).alias("tags")
     rows = attach(docs.select("doc_id", "text", tags), sample, ["doc_id"], "inner", null_matters=False)
     ddl = "indices array<int>, values array<float>"

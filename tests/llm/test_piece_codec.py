@@ -81,5 +81,6 @@ def test_an_empty_table_stays_empty(spark, model):
 
 
 def test_sample_documents_get_the_package_s_ids(spark, sample_dir, model):
-    found = dict(rows_of(queries.sentencepiece_codec(spark, sample_dir).where("round_trip").select("doc_id", "token_ids")))
+    encoded = queries.sentencepiece_codec(spark, sample_dir)
+    found = dict(rows_of(encoded.where("round_trip").select("doc_id", "token_ids")))
     assert all(found[doc["doc_id"]] == model.normalizer.encode(doc["text"]) for doc in records(sample_dir, "documents"))

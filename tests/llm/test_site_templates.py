@@ -16,7 +16,7 @@ from tests.llm.support import assert_same, corpus, prose
 from tests.support import records, rows_of
 
 DDL = "page_id long, url string, html string"
-FRAGMENTS = "<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <nav> <article> <script> <!-- --> <![ < > &# &amp x".split()
+FRAGMENTS = "<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <nav> <article> <script> <!-- --> <![ < > &# &amp x"
 
 
 @pytest.mark.parametrize(
@@ -41,7 +41,7 @@ def test_markup_alone(page, blocks):
     assert [block for block in outline(page).blocks if block] == blocks
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS.split())).map("".join))
 def test_any_tag_soup_has_an_outline(page):
     blocks, subtrees = outline(page)
     assert all(0 <= subtree.first <= subtree.last < len(blocks) for subtree in subtrees)
@@ -54,8 +54,8 @@ def unmarked_page(number, *paragraphs):
 
 
 def test_recurring_subtrees_go_on_their_own_host_only(spark, either_join):
-    articles = [[prose(n, 20), "A much quoted saying." if n % 3 else prose(50 + n, 9)] for n in range(15)]
-    cases = [(n, f"http://News.example:80/{n}", unmarked_page(n, *own), "\n".join(own)) for n, own in enumerate(articles)]
+    articles = [(n, [prose(n, 20), "A much quoted saying." if n % 3 else prose(50 + n, 9)]) for n in range(15)]
+    cases = [(n, f"http://News.example:80/{n}", unmarked_page(n, *own), "\n".join(own)) for n, own in articles]
     whole = "Gazette\nOnly story\nTell a friend.\nOffer 0"
     cases += [(n, f"https://mirror.example/{n}", unmarked_page(0, "Only story"), whole) for n in range(20, 26)]
     cases += [(n, url, unmarked_page(0, "Only story"), whole) for n, url in [(30, None), (None, "no url")]]
