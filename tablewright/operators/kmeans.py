@@ -1,91 +1,110 @@
-"""k-means clustering in which every step is an aggregate over all rows.
+"""k-means clustering in which every iteration runs over all rows.
 
-A single run can end in a poor local optimum, so several runs share each pass: a row meets the
-centres of all of them, and the results are grouped by run. Greedy k-means++ (Arthur and
-Vassilvitskii, 2007) adds one centre per pass. After a few of Lloyd's iterations the cheapest run goes
-on alone, until almost no row would move.
+A single run can end in a poor local optimum, so MLlib makes several and the cheapest is taken. MLlib
+stops by how far centres move, which says little about rows, and it can leave clusters empty. Lloyd's
+iterations therefore go on from its result until every cluster is filled and almost no row would move.
 """
 
 from __future__ import annotations
 
 import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
 from tablewright.functions.columns import all_finite, col, computed_once, literal_array, quote
-from tablewright.functions.tickets import ticket, unit_interval
 from tablewright.scratch import materialize
+from tablewright.session import run_together, task_count
 
-SEEDING_TRIALS = 3
-SHARED_PASSES = 3
+RESTART_ITERATIONS = 8
+TASK_ROWS = 100_000
 
 
 def _squared_distance(axes: Sequence[str], centre: str) -> str:
     return " + ".join(f"pow({quote(axis)} - {centre}[{place}], 2)" for place, axis in enumerate(axes))
 
 
-def _of_run(centres: Sequence[np.ndarray]) -> Column:
-    """The centres of the row's ``_run``. They are data, so all passes share one piece of generated code."""
-    return F.get(literal_array([own.tolist() for own in centres], "array<array<double>>"), "_run")
+def _with_nearest(rows: DataFrame, axes: Sequence[str], centres: np.ndarray, name: str) -> DataFrame:
+    """Add the number of the first nearest centre, and ``_gap``, the squared distance to it."""
+    gaps = computed_once(F.expr(f"transform(_centres, _one -> {_squared_distance(axes, '_one')})"))
+    nearest = {name: F.expr("int(array_position(_gaps, array_min(_gaps)) - 1)"), "_gap": F.array_min("_gaps")}
+    measured = rows.withColumn("_centres", literal_array(centres.tolist(), "array<double>")).withColumn("_gaps", gaps)
+    return measured.withColumns(nearest).drop("_centres", "_gaps")
 
 
-def _once_per_run(rows: DataFrame, n_runs: int) -> DataFrame:
-    return rows.withColumn("_run", F.explode(literal_array(range(n_runs), "int")))
+def _run(vectors: DataFrame, k: int, n_spare: int, seed: int) -> tuple[float, np.ndarray]:
+    """The cost and centres of one run. It fits spare clusters too, and then merges the pairs that add least cost."""
+    model = KMeans(k=max(k + n_spare, 2), maxIter=RESTART_ITERATIONS, seed=seed).fit(vectors)
+    cost, centres = model.summary.trainingCost, np.array(model.clusterCenters())
+    sizes = np.maximum(model.summary.clusterSizes[: len(centres)], 1.0) if len(centres) > k else None
+    while len(centres) > k:
+        one, other = np.triu_indices(len(centres), 1)
+        added = np.square(centres[one] - centres[other]).sum(axis=1) / (1 / sizes[one] + 1 / sizes[other])
+        pair = [one[added.argmin()], other[added.argmin()]]
+        centres[pair], sizes[pair] = np.average(centres[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
+        cost, centres, sizes = cost + added.min(), np.delete(centres, pair[1], axis=0), np.delete(sizes, pair[1])
+    return cost, centres
+
+
+def _best_start(points: DataFrame, k: int, restarts: int, seed: int) -> np.ndarray:
+    """The centres of the cheapest run. Every second one has spare clusters, which helps among many remote groups."""
+    vectors = points.select(array_to_vector(F.array(points.columns)).alias("features"))
+    runs = [partial(_run, vectors, k, k * (number % 2), seed * restarts + number) for number in range(restarts)]
+    # Runs that found the same clusters differ in cost by rounding, which must not decide between their numberings.
+    return min(run_together(points.sparkSession, *runs), key=lambda run: float(f"{run[0]:.8g}"))[1]
+
+
+def _with_far_points(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
+    """Make up a shortfall of centres with the rows farthest from them, for as long as distinct ones remain."""
+    while len(centres) < k:
+        others = _with_nearest(points, points.columns, centres, "cluster").where("_gap > 0")
+        farthest = others.orderBy(F.desc("_gap"), *points.columns).select(points.columns).first()
+        if farthest is None:
+            break
+        centres = np.vstack([centres, farthest])
+    return centres
 
 
-def _with_nearest(rows: DataFrame, axes: Sequence[str], centres: Sequence[np.ndarray], name: str) -> DataFrame:
-    """Add the number of the first nearest of the run's centres, and ``_gap``, the squared distance to it."""
-    gaps = F.expr(f"transform(_centres, _one -> {_squared_distance(axes, '_one')})")
-    nearest = {name: F.expr("int(array_position(_gaps, array_min(_gaps)) - 1)"), "_gap": F.array_min("_gaps")}
-    measured = rows.withColumn("_centres", _of_run(centres)).withColumn("_gaps", computed_once(gaps))
-    return measured.withColumns(nearest).drop("_centres", "_gaps")
+class _Pass(NamedTuple):
+    """The clusters that got rows, whether all did, and the share of rows that changed their cluster."""
 
+    anchors: np.ndarray
+    centres: np.ndarray
+    sizes: np.ndarray
+    are_filled: bool
+    moved_share: float
 
-def _seed_runs(rows: DataFrame, axes: Sequence[str], runs: Sequence[np.ndarray], k: int, seed: int) -> list[np.ndarray]:
-    """Grow runs of equally many centres to ``k``, or until no other point is left.
 
-    A pass prices a few trials for each run's newest centre, of which the cheapest stays. Under each
-    trial it also draws a row to try next, with odds in proportion to the squared distance.
-    """
-    runs, trials = list(runs), [run[-1:].repeat(SEEDING_TRIALS, axis=0) for run in runs]
-    for n_centres in range(len(runs[0]), k + 1):
-        luck = unit_interval(F.xxhash64(ticket(rows, "key", f"kmeans-{seed}-{n_centres}"), "_run", "_trial_no"))
-        outcomes = (
-            _with_nearest(_once_per_run(rows, len(runs)), axes, runs, "_cluster")
-            .select("*", F.posexplode(_of_run(trials)).alias("_trial_no", "_trial"))
-            .withColumn("_gap", F.least("_gap", F.expr(_squared_distance(axes, "_trial"))))
-            .withColumn("_race", F.try_divide(-F.log(luck), "_gap"))
-            .groupBy("_run", "_trial_no")
-            .agg(F.sum("_gap"), *(F.min_by(axis, "_race") for axis in axes))
-        )
-        figures = np.array(sorted(outcomes.collect()), dtype=float).reshape(len(runs), SEEDING_TRIALS, -1)
-        costs, drawn = figures[..., 2], figures[..., 3:]
-        newest = [own[best] for own, best in zip(trials, costs.argmin(axis=1))]
-        runs = [np.vstack([run[: n_centres - 1], centre]) for run, centre in zip(runs, newest)]
-        if not costs.all():
-            break
-        trials = list(drawn)
-    return runs
+def _lloyd_pass(points: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None = None) -> _Pass:
+    """One of Lloyd's iterations, whose assignment is compared with that by the ``earlier`` anchors."""
+    axes, has_moved = points.columns, F.lit(False)
+    if earlier is not None:
+        points, has_moved = _with_nearest(points, axes, earlier, "earlier"), F.expr("earlier <> cluster")
+    clusters = _with_nearest(points, axes, anchors, "cluster").groupBy("cluster")
+    totals = clusters.agg(F.array(*map(F.avg, axes)), F.count("*"), F.count_if(has_moved))
+    filled, means, sizes, n_moved = map(np.array, zip(*sorted(totals.collect())))
+    return _Pass(anchors[filled], means, sizes, len(filled) == len(anchors), float(n_moved.sum() / sizes.sum()))
 
 
 @dataclass(frozen=True, eq=False)
 class Clustering:
     """Fitted clusters. A row belongs to its nearest anchor; ``centres`` and ``sizes`` are exact for those rows.
 
-    ``cost`` is the rows' summed squared distance from their centres, and ``moving_share`` the share
-    of them that lie nearer to another cluster's centre than to their own.
+    ``moving_share`` is the share of the rows that lie nearer to another cluster's centre than to their own.
     """
 
     features: Sequence[str]
     anchors: np.ndarray
     centres: np.ndarray
     sizes: np.ndarray
-    cost: float = 0.0
     moving_share: float = 0.0
 
     @classmethod
@@ -104,34 +123,30 @@ class Clustering:
         """Divide the complete rows into ``k`` clusters; fewer only if there are fewer distinct points.
 
         The cheapest of the ``restarts`` goes on until at most ``tolerance`` of all rows would move, or,
-        with a warning, for ``max_passes``. ``key`` is a unique integer column.
+        with a warning, for ``max_passes``. Rows are laid out by their unique ``key``, so that the
+        table's own layout does not affect the result.
         """
         if min(k, restarts, max_passes) < 1:
             raise ValueError("k, restarts and max_passes must be at least 1")
-        axes = [f"x{place}" for place in range(len(features))]
-        values = [col(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
-        rows = materialize(df.where(all_finite(features)).select(col(key).alias("key"), *values).repartition("key"))
-        firsts = rows.orderBy(ticket(rows, "key", f"kmeans-{seed}")).select(axes).head(restarts)
-        if not firsts:
+        axes = [col(name).cast("double").alias(f"x{place}") for place, name in enumerate(features)]
+        rows = df.where(all_finite(features)).select(col(key).alias("key"), *axes)
+        if not (features and (n_rows := rows.count())):
             nothing = np.empty((0, len(features)))
             return cls(features, nothing, nothing, np.empty(0, dtype=np.int64))
 
-        starts = _seed_runs(rows, axes, [np.array([first]) for first in firsts], k, seed)
-        for _ in range(SHARED_PASSES):
-            runs, _ = _lloyd_pass(rows, axes, starts)
-            starts = [run.centres for run in runs]
-        following = min(runs, key=lambda run: run.cost)
+        n_tasks = task_count(df.sparkSession, n_rows // TASK_ROWS + 1)
+        points = materialize(rows.repartition(n_tasks, "key").sortWithinPartitions("key").drop("key"))
+        following = _lloyd_pass(points, _with_far_points(points, _best_start(points, k, restarts, seed), k))
         for _ in range(max_passes):
-            best, anchors = following, following.centres
-            if not best.sizes.all():
-                (anchors,) = _seed_runs(rows, axes, [anchors[best.sizes > 0]], k, seed)
-            (following,), moving_share = _lloyd_pass(rows, axes, [anchors], [best.anchors])
-            if best.sizes.all() and moving_share <= tolerance:
+            fitted = following
+            anchors = fitted.centres if fitted.are_filled else _with_far_points(points, fitted.centres, k)
+            following = _lloyd_pass(points, anchors, fitted.anchors)
+            if fitted.are_filled and following.moved_share <= tolerance:
                 break
         else:
-            message = f"k-means stopped after {max_passes} passes with {moving_share:.1%} of the rows still moving"
+            message = f"k-means stopped after {max_passes} passes with {following.moved_share:.1%} of the rows moving"
             warnings.warn(message, RuntimeWarning, stacklevel=2)
-        return replace(best, features=features, moving_share=moving_share)
+        return cls(features, fitted.anchors, fitted.centres, fitted.sizes, following.moved_share)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """The complete rows with their ``cluster_no``, its fitted ``cluster_rows`` and their ``centre_distance``."""
@@ -142,12 +157,11 @@ class Clustering:
             "cluster_rows": F.get(literal_array(self.sizes.tolist(), "long"), "cluster_no"),
             "_centre": F.get(literal_array(self.centres.tolist(), "array<double>"), "cluster_no"),
         }
-        complete = df.where(all_finite(self.features)).withColumn("_run", F.lit(0))
         return (
-            _with_nearest(complete, self.features, [self.anchors], "cluster_no")
+            _with_nearest(df.where(all_finite(self.features)), self.features, self.anchors, "cluster_no")
             .withColumns(of_cluster)
             .withColumn("centre_distance", F.sqrt(F.expr(_squared_distance(self.features, "_centre"))))
-            .drop("_run", "_gap", "_centre")
+            .drop("_gap", "_centre")
         )
 
     def summary(self, spark: SparkSession) -> DataFrame:
@@ -157,25 +171,3 @@ class Clustering:
             [(number, size, *centre) for number, (size, centre) in enumerate(zip(self.sizes, self.centres))],
             ", ".join(["cluster_no int", "cluster_rows long", *(f"{quote(name)} double" for name in self.features)]),
         )
-
-
-def _lloyd_pass(
-    rows: DataFrame, axes: Sequence[str], anchors: Sequence[np.ndarray], earlier: Sequence[np.ndarray] = ()
-) -> tuple[list[Clustering], float]:
-    """The clusters around each run's anchors, and the share of rows that the ``earlier`` anchors placed otherwise."""
-    placed, has_moved = _once_per_run(rows, len(anchors)), F.lit(False)
-    if earlier:
-        placed, has_moved = _with_nearest(placed, axes, earlier, "_earlier"), F.expr("_earlier <> _cluster")
-    figures = [F.count("*"), F.count_if(has_moved), *map(F.sum, ["_gap", *axes])]
-    clusters = _with_nearest(placed, axes, anchors, "_cluster").groupBy("_run", "_cluster").agg(*figures)
-    totals = np.zeros((len(anchors), len(anchors[0]), len(figures)))
-    for run, cluster, *values in clusters.collect():
-        totals[run, cluster] = values
-
-    def clustering(own_anchors: np.ndarray, own_totals: np.ndarray) -> Clustering:
-        (sizes, _, gaps), sums = own_totals[:, :3].T, own_totals[:, 3:]
-        means = np.divide(sums, sizes[:, None], out=own_anchors.copy(), where=sizes[:, None] > 0)
-        cost = gaps.sum() - sizes @ np.square(means - own_anchors).sum(axis=1)
-        return Clustering(axes, own_anchors, means, sizes.astype(np.int64), float(cost))
-
-    return list(map(clustering, anchors, totals)), float(totals[..., 1].sum() / totals[..., 0].sum())
