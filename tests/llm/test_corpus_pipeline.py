@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from tablewright.frames import small_frame
 from tablewright.llm.queries import load_piece_model
@@ -22,7 +24,7 @@ TEXTS = {
 
 
 def write_tables(spark, folder, texts):
-    rows = [(n, text, "xx" if n in range(8) else None, text and len(text) or 0, "s", "k", "m") for n, text in texts]
+    rows = [(n, text, "xx" if n in range(8) else None, len(text) if text else None, *"skm") for n, text in texts]
     corpus(spark, rows, DDL).write.parquet(f"{folder}/documents.parquet")
     small_frame(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -46,5 +48,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES[1:])
+def test_a_later_stage_passes_odd_rows_that_the_first_would_have_dropped(spark, tmp_path, name, apply_stage):
+    rows = [*enumerate(ODD_TEXTS), (0, None), (None, None)]
+    folder = write_tables(spark, tmp_path, rows)
+    kept = apply_stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    if name == "sentencepiece_codec":
+        assert_same(results(kept, "doc_id", "round_trip"), [(doc_id, True) for doc_id, _ in rows])
+    else:
+        assert_same(results(kept, "doc_id", "text"), rows)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert results(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])), "doc_id", "token_ids") == []
