@@ -21,6 +21,10 @@ LARGE_CHUNK_SIZE = 8 << 20
 # However short a row is, it counts as this much, which bounds the rows of a chunk.
 LEAST_ROW_SIZE = 1 << 10
 
+# An Arrow batch is held several times over, outside the heap and in Python, and Spark's default is 64 MiB.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_ARROW_BATCH = "4m"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 MIX_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -39,7 +43,10 @@ def with_computed(
     """Add the columns of ``ddl``, which ``compute`` returns for Arrow arrays of the ``inputs``.
 
     Each call gets about ``chunk_size`` bytes or elements of the first input; a longer row is never cut.
+    If the session has no limit of its own on the bytes of an Arrow batch, it gets ``DEFAULT_ARROW_BATCH``.
     """
+    settings = df.sparkSession.conf
+    settings.set(ARROW_BATCH_BYTES, settings.get(ARROW_BATCH_BYTES, DEFAULT_ARROW_BATCH))
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_schema(schema))
 

@@ -45,14 +45,14 @@ class PrefixViterbi:
         self._prefixes = {piece[:length] for piece in model.ids for length in range(1, len(piece) + 1)}
         self._moves = _Memo(self._move)
         self._histories = _Memo(self._merge_history)
-        self._steps = _Memo(lambda piece: _Memo(partial(self._step_score, piece)))
+        self._endings = _Memo(lambda piece: (-len(piece), piece, _Memo(partial(self._step_score, piece))))
         self._reversed_ids = _Memo(lambda piece: model.ids_of(piece)[::-1])
 
     def encode_sorted(self, words: Iterable[str]) -> tuple[list[int], list[int]]:
         """The ids of all words, one after another, and their offsets. Any order is right; sorted order is fast."""
-        if len(self._moves) + sum(map(len, self._steps.values())) > MAX_REMEMBERED:
+        if len(self._moves) + sum(len(steps) for *_, steps in self._endings.values()) > MAX_REMEMBERED:
             self._moves.clear()
-            self._steps.clear()
+            self._endings.clear()
         moves, reversed_ids, one_path = self._moves, self._reversed_ids, self._model.merges
         ids, offsets, previous = [], [0], ""
         # For each prefix of the current word: its best score, the last piece on that path, and its open suffix.
@@ -87,11 +87,14 @@ class PrefixViterbi:
         return ids, offsets
 
     def _move(self, text: str) -> tuple[str, list[tuple[int, str, _Memo]]]:
-        """The longest suffix of ``text`` that begins some piece, and the pieces that end it, longest first."""
+        """The longest suffix of ``text`` that begins some piece, and the pieces that end it, longest first.
+
+        Each piece comes with how far back it starts and with its step scores by the piece before it.
+        """
         suffixes = [intern(text[start:]) for start in range(len(text))]
         pieces = [suffix for suffix in suffixes if suffix in self._model.ids or len(suffix) == 1]
         still_open = next((suffix for suffix in suffixes if suffix in self._prefixes), "")
-        return still_open, [(-len(piece), piece, self._steps[piece]) for piece in pieces]
+        return still_open, [self._endings[piece] for piece in pieces]
 
     def _step_score(self, piece: str, before: str) -> float:
         if not self._model.merges:
