@@ -25,10 +25,10 @@ def _integer_ranges(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     ranges = []
     for name in columns:
         value = present(df, name)
-        # Rounding alone would saturate silently where the cast raises an error.
-        low, high = F.min(value), F.max(value)
-        ends = F.least(F.floor(low), low.cast("long")), F.greatest(F.ceil(high), high.cast("long"))
-        ranges.append(F.struct(ends[0].alias("low"), ends[1].alias("high")))
+        # Beyond a bigint the cast raises an error, where ``floor`` and ``ceil`` would saturate silently.
+        low = F.min(value).cast("long") - (F.min(value) % 1 < 0).cast("int")
+        high = F.max(value).cast("long") + (F.max(value) % 1 > 0).cast("int")
+        ranges.append(F.struct(low.alias("low"), high.alias("high")))
     wide = df.groupBy(cols(by)).agg(F.array(*ranges).alias("ranges"))
     long = wide.select(*cols(by), F.posexplode("ranges").alias("column_no", "range"))
     return long.select(*cols(by), "column_no", "range.*").dropna(subset="low")

@@ -6,6 +6,7 @@ import csv
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright import cli
 from tablewright.plans import air, brokers, colleges, firms, flowers, ports, springs, universities
@@ -51,11 +52,17 @@ def write_csv(data_dir, schema, path):
     return str(path)
 
 
+def with_places_for_ids(table):
+    """A file's rows get ids of their own, but in the same order."""
+    place = F.expr("dense_rank() OVER (ORDER BY row_id)")
+    return table.withColumn("row_id", place) if "row_id" in table.columns else table
+
+
 @pytest.mark.parametrize("job", [job for job in cli.JOBS if job != "csv_mean_fill"])
 def test_a_job_gives_the_same_from_csv_as_from_parquet(spark, sample_dir, tmp_path, warehouse, job):
     from_parquet = cli.run_job(spark, job, table_path(sample_dir, INPUTS[job]), warehouse)
     from_csv = cli.run_job(spark, job, write_csv(sample_dir, INPUTS[job], tmp_path / "자료.csv"), warehouse)
-    tables = [result.table.drop("row_id") for result in (from_csv, from_parquet)]
+    tables = [with_places_for_ids(result.table) for result in (from_csv, from_parquet)]
     tables = [table.select(COLUMNS_FREE_OF_CHANCE.get(job, "*")) for table in tables]
     if job == "footfall_sampling":
         tables = [table.where("technique != 'cluster'") for table in tables]
