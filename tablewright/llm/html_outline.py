@@ -199,7 +199,11 @@ def _main_blocks(page: _OutlineParser) -> tuple[list[bool], frozenset[str]]:
 
 
 def outline(html: str) -> Outline:
-    """Read a page. Blocks end at block-level tags and line breaks; scripts, styles and hidden elements give none."""
+    """Read a page. Blocks end at block-level tags and line breaks; scripts, styles and hidden elements give none.
+
+    Running text is the kind of block that holds the most text, the lists and tables among those,
+    headings, and all prose of a marked article.
+    """
     page = _OutlineParser()
     page.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     page.close()
@@ -208,7 +212,11 @@ def outline(html: str) -> Outline:
     for block, kept in zip(page.blocks, is_main):
         chars_by_path[block.path] += kept * len(block.text)
     body_path = max(chars_by_path, key=chars_by_path.get, default=None)
-    is_running = (block.path == body_path or block.tag in prose_tags for block in page.blocks)
+    body = [number for number, block in enumerate(page.blocks) if block.path == body_path]
+    is_running = (
+        block.path == body_path or block.tag in (PROSE if body[0] < number < body[-1] else prose_tags)
+        for number, block in enumerate(page.blocks)
+    )
     prose = bytes(map(all, zip(is_main, is_running)))
     return Outline(
         [block.text if kept else None for block, kept in zip(page.blocks, is_main)],

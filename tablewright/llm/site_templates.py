@@ -33,12 +33,13 @@ def _outlines(pages: pa.Array) -> list:
 
 
 def extract_main_text(
-    pages: DataFrame, *, min_pages: int = 4, min_share: float = 0.1, min_prose_share: float = 0.8
+    pages: DataFrame, *, min_pages: int = 4, min_share: float = 0.01, min_prose_share: float = 0.8
 ) -> DataFrame:
     """The main text of ``pages`` (``page_id``, ``url``, ``html``), with one line for each block.
 
-    A subtree is template if it is on at least ``min_pages`` and ``min_share`` of its host's pages. One
-    that holds running text must be on ``min_prose_share`` of them, as articles quote one another.
+    A subtree is template if it is on at least ``min_pages`` and ``min_share`` of its host's pages; the
+    share is low because each section of a site has menus of its own. One that holds running text must
+    be on ``min_prose_share`` of them, as articles quote one another.
     Pages with the same main text, repeated rows among them, count once, so copies do not erase it.
 
     Returns ``page_id``, ``url``, ``text``, ``n_blocks`` (all visible blocks) and ``n_template_blocks``

@@ -47,6 +47,11 @@ def test_any_tag_soup_has_an_outline(page):
     assert all(0 <= subtree.first <= subtree.last < len(blocks) for subtree in subtrees)
 
 
+def test_a_list_among_the_paragraphs_is_running_text_and_one_outside_them_is_not():
+    page = outline("<ul><li>Home</ul><div><p>First paragraph<ul><li>Yes</ul><p>Second paragraph</div>")
+    assert {page.blocks[subtree.first] for subtree in page.subtrees if not subtree.has_prose} == {"Home"}
+
+
 def unmarked_page(number, *paragraphs):
     """Nothing in this markup tells the article from the banner, the rotating offer or the closing line."""
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
