@@ -15,12 +15,10 @@ from tablewright.llm.batches import as_strings, with_computed
 from tablewright.llm.documents import text_or_empty
 from tablewright.llm.host_counts import recurring_on_host
 from tablewright.llm.html_outline import outline
-from tablewright.operators.joins import attach
-from tablewright.scratch import stage
+from tablewright.llm.settled_rows import PLACE, SettledRows
 
 HOST_IN_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)"
 OUTLINE = "blocks array<string>, subtrees array<struct<hash: long, first: int, last: int, has_prose: boolean>>"
-PAGE_KEY = ("page_id", "page_hash")
 
 
 def host_of(url: Column) -> Column:
@@ -46,24 +44,22 @@ def extract_main_text(
     for every row; other columns are ignored. Null or empty HTML gives an empty text. A page whose URL
     is null or has no host is cleaned by its markup alone.
     """
-    keyed = pages.select("page_id", "url", "html", F.xxhash64("url", "html").alias("page_hash"))
-    parsed = stage(
-        with_computed(keyed, _outlines, [text_or_empty("html")], OUTLINE)
+    parsed = SettledRows(
+        with_computed(pages.select("page_id", "url", "html"), _outlines, [text_or_empty("html")], OUTLINE)
         .withColumns({"host": host_of(F.col("url")), "content": F.xxhash64("blocks")})
         .drop("html")
     )
-    hosted = parsed.where("host IS NOT NULL")
-    subtrees = hosted.select(*PAGE_KEY, "host", "content", F.inline("subtrees"))
+    hosted = parsed.rows.where("host IS NOT NULL")
+    subtrees = hosted.select(*PLACE, "host", "content", F.inline("subtrees"))
     template = (
         recurring_on_host(hosted, subtrees, F.col("content"), min_pages, min_share)
         .where(~F.col("has_prose") | (F.col("host_share") >= min_prose_share))
-        .select(*PAGE_KEY, F.explode(F.sequence("first", "last")).alias("block"))
-        .groupBy(*PAGE_KEY)
-        .agg(F.collect_set("block").alias("template"))
+        .select(*PLACE, "first", "last")
     )
+    template_blocks = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("template")
     removed = F.coalesce("template", F.array().cast("array<int>"))
     kept = F.array_except(F.transform("blocks", lambda _, number: number), removed)
-    return attach(parsed, template, PAGE_KEY).select(
+    return parsed.with_aggregates(template, template_blocks).select(
         "page_id",
         "url",
         F.array_join(F.transform(kept, lambda number: F.col("blocks")[number]), "\n").alias("text"),
