@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,13 @@ HOT_GROUPS_PER_PARTITION = 4
 HASH_ENTRY_BYTES = 32
 FIXED_WIDTH_TYPES = (IntegerType(), LongType(), DoubleType())
 
+# A Bloom filter sets four bits of one 64-bit word for each key, and is broadcast as rows of two longs.
+FILTER_BIT_SHIFTS = (0, 6, 12, 18)
+FILTER_WORD_SHIFT = 24
+FILTER_WORD_BYTES = HASH_ENTRY_BYTES + 16
+# With so many keys to a word, it passes about one in 200 and one in six of the keys that it lacks.
+KEYS_PER_WORD, MOST_KEYS_PER_WORD = 4, 16
+
 
 def _row_bytes(df: DataFrame) -> Column:
     sizes = [f"{HASH_ENTRY_BYTES + 8 * len(df.columns)}L"]
@@ -47,6 +55,14 @@ def join_on_groups(
     return df.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def _filter_place(keys: Sequence[Column], n_words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that holds a key, and the key's bits in it."""
+    digest = F.xxhash64(*keys)
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in FILTER_BIT_SHIFTS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.shiftrightunsigned(digest, FILTER_WORD_SHIFT) % n_words, reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
 class Lookup:
     """Figures per group, computed once and measured, so that they can be joined to rows without skew.
 
@@ -60,8 +76,8 @@ class Lookup:
         spark = groups.sparkSession
         self._by = list(by)
         self._groups = materialize(groups if GROUP_ROWS in groups.columns else groups.withColumn(GROUP_ROWS, F.lit(1)))
-        measures = F.sum(_row_bytes(groups)), F.sum(GROUP_ROWS), F.max(GROUP_ROWS)
-        n_bytes, n_rows, most = self._groups.agg(*measures).first()
+        measures = F.count("*"), F.sum(_row_bytes(groups)), F.sum(GROUP_ROWS), F.max(GROUP_ROWS)
+        self._n_groups, n_bytes, n_rows, most = self._groups.agg(*measures).first()
         self._is_small = (n_bytes or 0) <= broadcast_limit(spark)
         self._hot_above = max(1, (n_rows or 0) / (HOT_GROUPS_PER_PARTITION * shuffle_partitions(spark)))
         self._has_hot_groups = (most or 0) > self._hot_above
@@ -84,6 +100,28 @@ class Lookup:
         other_rows = join_on_groups(df, F.broadcast(hot.select(cols(by))), by, "left_anti")
         return hot_rows.unionByName(join_on_groups(other_rows, cold, by, how))
 
+    def join_sparse(self, df: DataFrame, how: str = "left") -> DataFrame:
+        """Like ``join``, for wide rows that are cheap to read again and of which most have no group.
+
+        If the groups are too large to broadcast, a Bloom filter of their keys is broadcast instead, and only
+        the rows that pass it are shuffled. If no useful filter fits the limit either, all rows are.
+        """
+        n_words = min(self._n_groups // KEYS_PER_WORD + 1, broadcast_limit(df.sparkSession) // FILTER_WORD_BYTES)
+        if self._is_small or self._n_groups > MOST_KEYS_PER_WORD * n_words:
+            return self.join(df, how)
+        word, bits = _filter_place(cols(self._by), n_words)
+        words = self._groups.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+        # Equal keys have equal hashes only if they have one type.
+        keys = [col(name).try_cast(self._groups.schema[name].dataType) for name in self._by]
+        word, bits = _filter_place(keys, n_words)
+        probed = df.join(F.broadcast(words), word == F.col("_filter_word"), "left")
+        passes = F.col("_filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+        own = cols(name for name in df.columns if name in self._by or name not in self._groups.columns)
+        joined = self.join(probed.where(passes).select(own), how)
+        if how == "inner":
+            return joined
+        return joined.unionByName(probed.where(~passes).select(own), allowMissingColumns=True)
+
 
 def attach(
     df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "left", *, null_matters: bool = True

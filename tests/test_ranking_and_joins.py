@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.operators.joins import take_rows, unmatched_requests, with_group_stats
+from tablewright.operators.joins import GROUP_ROWS, Lookup, take_rows, unmatched_requests, with_group_stats
 from tablewright.operators.ranges import RANGE, with_ranges
 from tablewright.operators.ranking import first_rows, values_at_ranks, with_rank, with_running_totals
 from tablewright.operators.upsert import latest_rows, upsert
+from tablewright.session import BROADCAST_BYTES
 from tests.support import assert_rows, rows_of
 
 NOON = datetime.datetime(2024, 3, 1, 12)
@@ -101,6 +102,33 @@ def test_a_hot_group_is_never_gathered_in_one_task(spark, either_join):
     assert max(hot_rows_per_task.values()) == 30_000 / 6
 
 
+def session_with_limit(spark, n_bytes):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, str(n_bytes))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.parametrize("limit", [0, 2_000, 10**6], ids=["shuffle", "filter", "broadcast"])
+def test_a_sparse_join_finds_null_and_hot_keys_of_another_type(spark, limit):
+    session = session_with_limit(spark, limit)
+    keys = [*range(-1000, 1000), *[10] * 900, None, None, 2**40]
+    names = {key: f"group {key}" for key in [*range(-1000, 1000, 10), None]}
+    groups = [(key, name, keys.count(key)) for key, name in names.items()]
+    lookup = Lookup(small_frame(session, groups, f"`a.b` int, name string, {GROUP_ROWS} long"), ["a.b"])
+    rows = small_frame(session, [("stale", key) for key in keys], "name string, `a.b` long")
+    assert_rows(lookup.join_sparse(rows), [(key, names.get(key)) for key in keys])
+    assert_rows(lookup.join_sparse(rows, "inner"), [(key, names[key]) for key in keys if key in names])
+
+
+def test_a_sparse_join_shuffles_few_rows_without_a_group(spark, monkeypatch):
+    session, shuffled = session_with_limit(spark, 20_000), []
+    lookup = Lookup(session.range(0, 100_000, 100), ["id"])
+    monkeypatch.setattr(lookup, "join", lambda rows, how: shuffled.append(rows.count()))
+    lookup.join_sparse(session.range(100_000), "inner")
+    assert 1000 <= shuffled[0] < 2000
+
+
 def test_taking_rows_repeats_them_and_reports_misses(spark, either_join):
     table = small_frame(spark, [(key, f"row {key}") for key in range(200)], "key long, name string")
     wanted = [3] * 500 + list(range(150, 210)) + [None] * 40
