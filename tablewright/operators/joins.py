@@ -100,7 +100,7 @@ class Lookup:
         other_rows = join_on_groups(df, F.broadcast(hot.select(cols(by))), by, "left_anti")
         return hot_rows.unionByName(join_on_groups(other_rows, cold, by, how))
 
-    def join_sparse(self, df: DataFrame, how: str = "left") -> DataFrame:
+    def join_sparse(self, df: DataFrame, how: str = "left", *, null_matters: bool = True) -> DataFrame:
         """Like ``join``, for wide rows that are cheap to read again and of which most have no group.
 
         If the groups are too large to broadcast, a Bloom filter of their keys is broadcast instead, and only
@@ -108,7 +108,7 @@ class Lookup:
         """
         n_words = min(self._n_groups // KEYS_PER_WORD + 1, broadcast_limit(df.sparkSession) // FILTER_WORD_BYTES)
         if self._is_small or self._n_groups > MOST_KEYS_PER_WORD * n_words:
-            return self.join(df, how)
+            return self.join(df, how, null_matters=null_matters)
         word, bits = _filter_place(cols(self._by), n_words)
         words = self._groups.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
         # Equal keys have equal hashes only if they have one type.

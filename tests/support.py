@@ -11,13 +11,22 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.session import BROADCAST_BYTES
 from tests.odd_tables import TABLES
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+def session_with_limit(spark: SparkSession, n_bytes: int) -> SparkSession:
+    """A session of its own that broadcasts no lookup table larger than this."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, str(n_bytes))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """All rows as plain tuples."""
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))

@@ -15,8 +15,7 @@ from tablewright.operators.joins import GROUP_ROWS, Lookup, take_rows, unmatched
 from tablewright.operators.ranges import RANGE, with_ranges
 from tablewright.operators.ranking import first_rows, values_at_ranks, with_rank, with_running_totals
 from tablewright.operators.upsert import latest_rows, upsert
-from tablewright.session import BROADCAST_BYTES
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, session_with_limit
 
 NOON = datetime.datetime(2024, 3, 1, 12)
 SORTED_VALUES = {
@@ -102,13 +101,6 @@ def test_a_hot_group_is_never_gathered_in_one_task(spark, either_join):
     assert max(hot_rows_per_task.values()) == 30_000 / 6
 
 
-def session_with_limit(spark, n_bytes):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES, str(n_bytes))
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 @pytest.mark.parametrize("limit", [0, 2_000, 10**6], ids=["shuffle", "filter", "broadcast"])
 def test_a_sparse_join_finds_null_and_hot_keys_of_another_type(spark, limit):
     session = session_with_limit(spark, limit)
