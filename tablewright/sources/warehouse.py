@@ -22,7 +22,13 @@ from tablewright.scratch import new_scratch_path
 from tablewright.session import run_together
 from tablewright.sources import filesystem
 
-_VERSION = re.compile(r"/v(?P<number>\d{8})(?:-batch(?P<batch_id>\d+))?(?:-(?P<added>added)|-by-(?P<key>\w+))?$")
+# An append takes in the folders before it once so many of them in a row are small.
+SMALL_FOLDERS = 16
+SMALL_FOLDER_BYTES = 64 * 2**20
+
+_VERSION = re.compile(
+    r"/v(?P<number>\d{8})(?:-batch(?P<batch_id>\d+))?(?:-(?P<added>added)(?:-since(?P<since>\d+))?|-by-(?P<key>\w+))?$"
+)
 
 
 class _Version(NamedTuple):
@@ -30,6 +36,7 @@ class _Version(NamedTuple):
     number: int
     batch_id: int | None
     is_added: bool
+    since: int
     key: str | None
 
 
@@ -41,6 +48,8 @@ def _needed(history: Sequence[_Version]) -> list[_Version]:
             needed.clear()
         elif needed and needed[-1].key:
             needed.pop()
+        while needed and needed[-1].number >= version.since:
+            needed.pop()
         needed.append(version)
     return needed
 
@@ -129,10 +138,21 @@ class Warehouse:
         return self.replace(name, change(self.read(name)))
 
     def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Create the table or add rows to it, and return it. The catalog, which takes one folder, does not list it."""
-        if not all(version.is_added for version in self._history(name)):
+        """Create the table or add rows to it, and return it. The catalog, which takes one folder, does not list it.
+
+        A run of small folders is rewritten together with the new rows, so that the folders to read
+        grow in number with the table's bytes and not with its batches.
+        """
+        history = self._history(name)
+        if not all(version.is_added for version in history):
             raise ValueError(f"{name!r} was not made by appending")
-        return self._write(name, rows, batch_id, "-added")
+        recent = _needed(history)[-SMALL_FOLDERS:]
+        sizes = (filesystem.size_of(self.spark, version.path) for version in reversed(recent))
+        if len(recent) < SMALL_FOLDERS or any(size >= SMALL_FOLDER_BYTES for size in sizes):
+            return self._write(name, rows, batch_id, "-added")
+        earlier = self.spark.read.parquet(*(version.path for version in recent), mergeSchema=True)
+        together = earlier.unionByName(rows, allowMissingColumns=True).hint("rebalance")
+        return self._write(name, together, batch_id, f"-added-since{recent[0].since}")
 
     def merge(self, name: str, changed: DataFrame, key: str, batch_id: int | None = None) -> DataFrame:
         """Insert the ``changed`` rows, which replace those with their unique ``key``, and return the table.
@@ -170,8 +190,9 @@ class Warehouse:
         versions = []
         for path in filesystem.matching_paths(self.spark, pattern):
             if found := _VERSION.search(path.removesuffix(marker)):
-                number, batch_id, added, key = found.groups()
-                versions.append(_Version(found.string, int(number), batch_id and int(batch_id), bool(added), key))
+                number, batch_id, added, since, key = found.groups()
+                batch_id, since = batch_id and int(batch_id), int(since or number)
+                versions.append(_Version(found.string, int(number), batch_id, bool(added), since, key))
         return versions
 
     def _history(self, name: str) -> list[_Version]:

@@ -172,3 +172,17 @@ def test_a_database_load_that_inserted_rows_twice_starts_over(spark, monkeypatch
     assert database.replace_table("retried", small_frame(spark, rows, "`번호` long, name string")) == 3
     assert len(writes) == 2
     assert_rows(database.read_table(spark, "retried", split_by="번호"), rows)
+
+
+@pytest.mark.parametrize(("small_bytes", "n_folders"), [(2**20, 2), (1, 8)], ids=["small", "large"])
+def test_only_small_appended_folders_are_combined(spark, tmp_path, monkeypatch, small_bytes, n_folders):
+    monkeypatch.setattr("tablewright.sources.warehouse.SMALL_FOLDERS", 3)
+    monkeypatch.setattr("tablewright.sources.warehouse.SMALL_FOLDER_BYTES", small_bytes)
+    earlier_run, this_run = (Warehouse(spark, str(tmp_path), keep_versions=2) for _ in range(2))
+    earlier_run.append("log", spark.range(2), 0)
+    first_files = earlier_run.read("log").inputFiles()
+    for batch_id in range(1, 8):
+        table = this_run.append("log", spark.range(batch_id, batch_id + 2), batch_id)
+        assert_rows(table, [(start + step,) for start in range(batch_id + 1) for step in (0, 1)])
+    assert len({Path(file).parent for file in table.inputFiles()}) == n_folders
+    assert this_run.last_batch("log") == 7 and spark.read.parquet(*first_files).count() == 2
