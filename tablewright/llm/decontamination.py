@@ -18,7 +18,7 @@ from tablewright.llm.batches import with_computed
 from tablewright.llm.bloom import collect_filter, may_contain
 from tablewright.llm.documents import DOC_KEY, packed, text_or_empty, unpacked
 from tablewright.llm.templates import NAME, WINDOWS, WORD, text_windows
-from tablewright.operators.joins import GROUP_ROWS, attach
+from tablewright.operators.joins import GROUP_ROWS, Lookup, attach
 from tablewright.scratch import stage
 
 FILTER_WORDS_PER_WINDOW = 4
@@ -125,4 +125,4 @@ def mark_contaminated(
         .agg(F.sort_array(F.collect_list("match")).alias("matches"))
     )
     results = {"contaminated": F.col("matches").isNotNull(), "matches": F.coalesce("matches", F.array())}
-    return unpacked(attach(rows, found, DOC_KEY), results)
+    return unpacked(Lookup(found, DOC_KEY).join_sparse(rows), results)

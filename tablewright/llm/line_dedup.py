@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import as_bytes, with_computed
 from tablewright.llm.bloom import RepeatFilter
 from tablewright.llm.documents import DOC_KEY, packed, text_or_empty, unpacked, without_lines
-from tablewright.operators.joins import GROUP_ROWS, attach
+from tablewright.operators.joins import GROUP_ROWS, Lookup, attach
 from tablewright.scratch import stage
 
 # About one unique line in 200 is then taken for a repeat.
@@ -73,7 +73,8 @@ def drop_repeated_lines(
     dropped = attach(suspects, repeated.drop("n_documents"), ["digest"], "inner", null_matters=False)
     if keep_first:
         dropped = dropped.where(place != F.col("first_place"))
-    rows = attach(packed(docs), dropped.groupBy(*DOC_KEY).agg(F.collect_set("line_no").alias("dropped")), DOC_KEY)
+    edits = dropped.groupBy(*DOC_KEY).agg(F.collect_set("line_no").alias("dropped"))
+    rows = Lookup(edits, DOC_KEY).join_sparse(packed(docs))
     n_breaks = F.octet_length(text_or_empty()) - F.octet_length(F.replace(text_or_empty(), F.lit("\n")))
     results = {
         "text": without_lines(F.col("text"), F.col("dropped")),

@@ -19,7 +19,7 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.documents import DOC_KEY, packed, text_or_empty, unpacked
 from tablewright.llm.group_links import spanning_links
 from tablewright.llm.minhash import ShingleSimilarity
-from tablewright.operators.joins import GROUP_ROWS, attach
+from tablewright.operators.joins import GROUP_ROWS, Lookup, attach
 from tablewright.scratch import stage
 
 # In verification, a text takes one place in its chunk for each so many shingles.
@@ -43,7 +43,8 @@ def _neighbourhoods(texts: DataFrame, similarity: ShingleSimilarity, chunk_size:
         .withColumn(GROUP_ROWS, F.col("group_size"))
     )
     members = (
-        attach(bands, buckets, ["group"], "inner", null_matters=False)
+        Lookup(buckets, ["group"])
+        .join_sparse(bands, "inner", null_matters=False)
         .where("group = chosen")
         .join(texts.select("node", "text_hash", "signature"), ["node", "text_hash"])
         .withColumn("n_chunks", F.ceil(F.col("group_size") / chunk_size))
@@ -61,7 +62,7 @@ def _components(rows: DataFrame, texts: DataFrame, similarity: ShingleSimilarity
     wanted = attach(neighbours, groups, ["component"], "inner", null_matters=False).selectExpr(
         "node AS doc_id", "text_hash", "component AS group", "group_size", "n_chunks", "signature"
     )
-    members = attach(rows, wanted, DOC_KEY, "inner", null_matters=False).withColumns(
+    members = Lookup(wanted, DOC_KEY).join_sparse(rows, "inner", null_matters=False).withColumns(
         {"node": F.col("doc_id").cast("long"), "text": F.col("text").cast("binary")}
     )
     return connected_components(spanning_links(members, ["signature", "text"], similarity.exact_test))
@@ -125,6 +126,6 @@ def drop_near_duplicates(
     verdicts = _verdicts(rows, ShingleSimilarity(threshold, shingle_words, miss_probability), chunk_size)
     surplus = stage(verdicts.where(CAN_LINK).groupBy(*DOC_KEY, "kept").count().where("NOT kept OR count > 1"))
     surplus = surplus.withColumnRenamed("count", GROUP_ROWS)
-    single = attach(rows, surplus, DOC_KEY).where("kept IS NULL")
-    repeated = attach(rows, surplus.where("kept"), DOC_KEY, "inner").dropDuplicates(list(DOC_KEY))
+    single = Lookup(surplus, DOC_KEY).join_sparse(rows).where("kept IS NULL")
+    repeated = Lookup(surplus.where("kept"), DOC_KEY).join_sparse(rows, "inner").dropDuplicates(list(DOC_KEY))
     return unpacked(single.unionByName(repeated), {})

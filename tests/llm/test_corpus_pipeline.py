@@ -7,8 +7,11 @@ import pytest
 import corpus_pipeline
 from tablewright.frames import small_frame
 from tablewright.llm.queries import load_piece_model
+from tablewright.operators.joins import FILTER_WORD_BYTES
 from tablewright.scratch import stage
+from tablewright.session import DEFAULT_BROADCAST_BYTES
 from tests.llm.support import ODD_TEXTS, assert_same, corpus, prose, results
+from tests.support import session_with_limit
 
 DDL = "doc_id long, text string, lang string, n_chars long, score string, kept string, matches string"
 FOOTER, QUESTION = prose(100, 8), prose(101, 20)
@@ -30,7 +33,9 @@ def write_tables(spark, folder, texts):
     return str(folder)
 
 
-def test_each_stage_takes_effect(spark, tmp_path):
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_BYTES, FILTER_WORD_BYTES], ids=["broadcast", "filter"])
+def test_each_stage_takes_effect(spark, tmp_path, limit):
+    spark = session_with_limit(spark, limit)
     folder = write_tables(spark, tmp_path, [*TEXTS.items(), (5, TEXTS[5])])
     docs, left = spark.read.parquet(f"{folder}/documents.parquet"), set(TEXTS)
     *filters, (_, encode) = corpus_pipeline.STAGES
