@@ -23,11 +23,13 @@ def samples_at(scale: str) -> Path:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    # A suite that imports this fixture shares the running context, and so must name the same folders.
+    folder = tmp_path_factory.getbasetemp()
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
