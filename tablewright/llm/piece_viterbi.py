@@ -12,7 +12,7 @@ exactly what merging would.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable, Mapping
 from functools import partial
 from math import inf
 from sys import intern
@@ -24,6 +24,11 @@ UNKNOWN_PENALTY = 10
 MAX_REMEMBERED = 500_000
 IMPOSSIBLE = -inf
 
+# The first and last symbol at each stage of merging a piece's characters, and the next merge's score.
+History = list[tuple[str, str, float]]
+# The score of a piece, given the piece before it.
+StepScore = Callable[[str, str], float]
+
 
 class _Memo(dict):
     """A dictionary that computes what it lacks."""
@@ -36,16 +41,73 @@ class _Memo(dict):
         return value
 
 
+def _merge_history(scores: Mapping[str, float], piece: str) -> History:
+    symbols, history = list(piece), []
+    while True:
+        merges = [scores.get(left + right, IMPOSSIBLE) for left, right in zip(symbols, symbols[1:])]
+        best = max(merges, default=IMPOSSIBLE)
+        history.append((intern(symbols[0]), intern(symbols[-1]), best))
+        if best == IMPOSSIBLE:
+            return history
+        place = merges.index(best)
+        symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+
+
+def _stay_apart(scores: Mapping[str, float], left: History, right: History) -> bool:
+    """Whether no merge across the two pieces' border ever comes first. Of equal scores the leftmost wins."""
+    lefts, rights = iter(left), iter(right)
+    (_, left_edge, left_merge), (right_edge, _, right_merge) = next(lefts), next(rights)
+    while True:
+        across = scores.get(left_edge + right_edge, IMPOSSIBLE)
+        if across > left_merge and across >= right_merge:
+            return False
+        if left_merge == right_merge == IMPOSSIBLE:
+            return True
+        if left_merge >= right_merge:
+            _, left_edge, left_merge = next(lefts)
+        else:
+            right_edge, _, right_merge = next(rights)
+
+
+def _byte_pair_steps(scores: Mapping[str, float]) -> StepScore:
+    histories = _Memo(partial(_merge_history, scores))
+
+    def step_score(piece: str, before: str) -> float:
+        is_reached = histories[piece][-1][0] == piece
+        is_allowed = is_reached and (not before or _stay_apart(scores, histories[before], histories[piece]))
+        return 0.0 if is_allowed else IMPOSSIBLE
+
+    return step_score
+
+
+def _unigram_steps(scores: Mapping[str, float]) -> StepScore:
+    unknown_score = min(scores.values(), default=0) - UNKNOWN_PENALTY
+    return lambda piece, _: scores.get(piece, unknown_score)
+
+
+def _move(pieces: Container[str], prefixes: Container[str], endings: _Memo, text: str) -> tuple[str, list[tuple]]:
+    """The longest suffix of ``text`` that begins some piece, and the pieces that end it, longest first.
+
+    Each piece comes with how far back it starts and with its step scores by the piece before it.
+    """
+    suffixes = [intern(text[start:]) for start in range(len(text))]
+    still_open = next((suffix for suffix in suffixes if suffix in prefixes), "")
+    return still_open, [endings[suffix] for suffix in suffixes if suffix in pieces or len(suffix) == 1]
+
+
 class PrefixViterbi:
-    """The search for one model. It remembers the steps that it has scored, until they grow too many."""
+    """The search for one model. It remembers the steps that it has scored, until they grow too many.
+
+    No table refers back to the search, so all are freed with it. Otherwise a Python worker would hold
+    those of several finished tasks until its next full garbage collection.
+    """
 
     def __init__(self, model: PieceModel) -> None:
+        step_score = _byte_pair_steps(model.scores) if model.merges else _unigram_steps(model.scores)
+        prefixes = {piece[:length] for piece in model.ids for length in range(1, len(piece) + 1)}
         self._model = model
-        self._unknown_score = min(model.scores.values(), default=0) - UNKNOWN_PENALTY
-        self._prefixes = {piece[:length] for piece in model.ids for length in range(1, len(piece) + 1)}
-        self._moves = _Memo(self._move)
-        self._histories = _Memo(self._merge_history)
-        self._endings = _Memo(lambda piece: (-len(piece), piece, _Memo(partial(self._step_score, piece))))
+        self._endings = _Memo(lambda piece: (-len(piece), piece, _Memo(partial(step_score, piece))))
+        self._moves = _Memo(partial(_move, model.ids, prefixes, self._endings))
         self._reversed_ids = _Memo(lambda piece: model.ids_of(piece)[::-1])
 
     def encode_sorted(self, words: Iterable[str]) -> tuple[list[int], list[int]]:
@@ -85,46 +147,3 @@ class PrefixViterbi:
             offsets.append(len(ids))
             previous = word
         return ids, offsets
-
-    def _move(self, text: str) -> tuple[str, list[tuple[int, str, _Memo]]]:
-        """The longest suffix of ``text`` that begins some piece, and the pieces that end it, longest first.
-
-        Each piece comes with how far back it starts and with its step scores by the piece before it.
-        """
-        suffixes = [intern(text[start:]) for start in range(len(text))]
-        pieces = [suffix for suffix in suffixes if suffix in self._model.ids or len(suffix) == 1]
-        still_open = next((suffix for suffix in suffixes if suffix in self._prefixes), "")
-        return still_open, [self._endings[piece] for piece in pieces]
-
-    def _step_score(self, piece: str, before: str) -> float:
-        if not self._model.merges:
-            return self._model.scores.get(piece, self._unknown_score)
-        is_reached = self._histories[piece][-1][0] == piece
-        return 0.0 if is_reached and (not before or self._stay_apart(before, piece)) else IMPOSSIBLE
-
-    def _merge_history(self, piece: str) -> list[tuple[str, str, float]]:
-        """The first and last symbol at each stage of merging the piece's characters, and the next merge's score."""
-        symbols, history = list(piece), []
-        while True:
-            scores = [self._model.scores.get(left + right, IMPOSSIBLE) for left, right in zip(symbols, symbols[1:])]
-            best = max(scores, default=IMPOSSIBLE)
-            history.append((symbols[0], symbols[-1], best))
-            if best == IMPOSSIBLE:
-                return history
-            place = scores.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether no merge across the two pieces' border ever comes first. Of equal scores the leftmost wins."""
-        lefts, rights = iter(self._histories[left]), iter(self._histories[right])
-        (_, left_edge, left_merge), (right_edge, _, right_merge) = next(lefts), next(rights)
-        while True:
-            across = self._model.scores.get(left_edge + right_edge, IMPOSSIBLE)
-            if across > left_merge and across >= right_merge:
-                return False
-            if left_merge == right_merge == IMPOSSIBLE:
-                return True
-            if left_merge >= right_merge:
-                _, left_edge, left_merge = next(lefts)
-            else:
-                right_edge, _, right_merge = next(rights)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import replace
 
 import pyarrow as pa
@@ -44,6 +45,14 @@ def test_odd_rows_survive_the_round_trip(spark, model):
     assert all(ids == model.normalizer.encode(text) and n == len(ids) and same for _, text, n, same, ids in found)
 
 
+def test_a_search_is_freed_without_the_garbage_collector(model):
+    search = PrefixViterbi(model)
+    search.encode_sorted([" made", " making"])
+    watched = weakref.ref(search)
+    del search
+    assert watched() is None
+
+
 def test_a_space_mark_in_the_text_is_reported_as_a_loss(spark, model):
     assert results(encode_texts(corpus(spark, [(1, "a▁b")]), model), "round_trip") == [(False,)]
 
