@@ -10,7 +10,19 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.discretize.labels import label_intervals
 from tablewright.operators.ranking import with_rank
-from tablewright.plans import air, brokers, deliveries, enrolment, flowers, ports, springs, universities
+from tablewright.plans import (
+    air,
+    brokers,
+    colleges,
+    deliveries,
+    enrolment,
+    firms,
+    flowers,
+    ports,
+    springs,
+    universities,
+    untyped,
+)
 from tablewright.plans.footfall import association, cleaning, reduction
 from tests.support import assert_scalable_plan, plan_of
 
@@ -69,13 +81,41 @@ def test_a_job_reads_its_source_only_a_few_times(spark, sample_dir, evaluated, q
 @pytest.mark.parametrize(
     "query",
     [
+        air.air_wavelet_reduction_job,
+        brokers.broker_pca_job,
+        brokers.discretize_345_by_year,
         brokers.kmeans_on_components,
+        brokers.pca_loadings,
+        brokers.pca_scatter_density,
+        brokers.pca_scores,
+        cleaning.approx_median_smoothing,
+        colleges.college_employment_model_job,
+        deliveries.csv_bad_lines,
+        deliveries.csv_schema_inference,
+        deliveries.csv_typed_scan,
         deliveries.port_csv_reload,
+        enrolment.discretize_345,
+        enrolment.discretize_chimerge,
+        enrolment.discretize_entropy,
         enrolment.enrolment_discretization_job,
         enrolment.entropy_interval_labels,
+        firms.approx_distinct_counts,
         flowers.flower_tree_job,
+        flowers.tree_attribute_selection,
+        flowers.tree_node_profile,
+        flowers.tree_score_unlabelled,
+        ports.approx_equal_depth_cuts,
         reduction.footfall_sampling_job,
+        reduction.kmeans_centres,
+        reduction.kmeans_cluster,
+        reduction.pca_variance,
+        reduction.sample_by_cluster,
+        reduction.sample_by_histogram,
         reduction.sample_by_site,
+        reduction.sample_mean_estimates,
+        reduction.sample_random,
+        reduction.train_test_split,
+        untyped.csv_mean_fill_job,
     ],
 )
 def test_every_step_of_a_query_without_sql_has_a_plan_that_scales(spark, sample_dir, evaluated, query):
