@@ -8,21 +8,29 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import GROUP_ROWS, attach
 
 
+def count_on_host(parts: DataFrame, identity: Column, min_documents: int) -> DataFrame:
+    """A lookup table of each ``host`` and ``hash`` that is in at least ``min_documents``, with their ``n_documents``.
+
+    ``identity`` tells documents apart. Counts are first taken per document, so a host or a part that
+    fills the table is still spread over all tasks.
+    """
+    return (
+        parts.groupBy("host", "hash")
+        .agg(F.count_distinct(identity).alias("n_documents"), F.count("*").alias(GROUP_ROWS))
+        .where(F.col("n_documents") >= min_documents)
+    )
+
+
 def recurring_on_host(
     documents: DataFrame, parts: DataFrame, identity: Column, min_documents: int, min_share: float
 ) -> DataFrame:
     """The ``parts`` whose ``hash`` is in at least ``min_documents`` and ``min_share`` of their ``host``'s documents.
 
-    ``identity`` tells documents apart in both tables. The share is added as ``host_share``. Counts are
-    first taken per document, so a host or a part that fills the table is still spread over all tasks.
+    ``identity`` tells documents apart in both tables. The share is added as ``host_share``.
     """
     n_documents = F.count_distinct(identity)
     hosts = documents.groupBy("host").agg(n_documents.alias("host_documents"), F.count("*").alias(GROUP_ROWS))
-    counts = (
-        parts.groupBy("host", "hash")
-        .agg(n_documents.alias("n_documents"), F.count("*").alias("n_parts"))
-        .where(F.col("n_documents") >= min_documents)
-    )
+    counts = count_on_host(parts, identity, min_documents).withColumnRenamed(GROUP_ROWS, "n_parts")
     share = (F.col("n_documents") / F.col("host_documents")).alias("host_share")
     recurring = (
         attach(counts, hosts, ["host"], "inner")

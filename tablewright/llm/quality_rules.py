@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from tablewright.llm.batches import as_bytes, with_computed
 from tablewright.llm.documents import DOC_KEY, packed, text_or_empty, unpacked, without_lines
-from tablewright.llm.host_counts import recurring_on_host
+from tablewright.llm.host_counts import count_on_host
 from tablewright.llm.words import Words
 from tablewright.operators.joins import attach
 from tablewright.scratch import stage
@@ -62,11 +62,12 @@ def _hashed_lines(texts: pa.Array) -> list:
     return [[describe(text) for text in as_bytes(texts)]]
 
 
-def _removals(rows: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _removals(rows: DataFrame, max_documents: int) -> DataFrame:
     ddl = "lines array<struct<line_no: int, n_words: int, hash: long>>"
     hashed = stage(with_computed(rows, _hashed_lines, [text_or_empty()], ddl).select("host", *DOC_KEY, "lines"))
     lines = hashed.select("host", *DOC_KEY, F.inline("lines"))
-    frequent = recurring_on_host(hashed, lines, F.xxhash64(*DOC_KEY), max_documents + 1, max_share)
+    recurring = count_on_host(lines, F.xxhash64(*DOC_KEY), max_documents + 1).drop("n_documents")
+    frequent = attach(lines, recurring, ["host", "hash"], "inner")
     removed = F.collect_set(F.struct("line_no", "n_words")).alias("removed")
     n_words = F.aggregate("removed.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
     return (
@@ -83,14 +84,13 @@ def apply_quality_rules(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     max_line_documents: int = 10,
-    max_line_share: float = 0.001,
     max_removed_percent: int = 70,
 ) -> DataFrame:
     """Remove from ``text`` the lines that its ``host`` repeats, and judge the document.
 
     Lines are compared with A to Z in lower case, every number as 0 and white space collapsed. One is
-    removed if it is in over ``max_line_documents`` of the host's documents and these make up
-    ``max_line_share`` of them or more; the share keeps chance repeats on a large host from counting.
+    removed if it is in over ``max_line_documents`` of the host's documents, however many others the
+    host has, so unrelated documents never change a verdict.
 
     Adds the counts of ``with_text_statistics`` for the text as it came, ``n_removed_lines``,
     ``n_removed_words`` and three verdicts. ``base_failed``: under ``min_words`` words, or over
@@ -101,7 +101,7 @@ def apply_quality_rules(
     Repeated rows count as one document.
     """
     rows = packed(docs).withColumn("host", F.col("row")[host])
-    removals = _removals(rows.where("host IS NOT NULL"), max_line_documents, max_line_share)
+    removals = _removals(rows.where("host IS NOT NULL"), max_line_documents)
     rows = attach(with_text_statistics(rows), removals, ["host", *DOC_KEY])
     n_words, n_removed = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)

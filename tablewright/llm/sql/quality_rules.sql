@@ -1,8 +1,7 @@
 WITH split AS (
     SELECT doc_id, source, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS word_list,
         string_split(coalesce(text, ''), chr(10)) AS line_list,
-        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
-        count(*) OVER (PARTITION BY source) AS host_documents
+        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
     FROM documents
 ),
 words AS (SELECT doc_id, unnest(word_list) AS word, generate_subscripts(word_list, 1) AS place FROM split),
@@ -22,12 +21,12 @@ lines AS (
         regexp_replace(translate(line, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[0-9]+', '0', 'g'),
         '[^\x20\x09-\x0D]+'
     ) AS line_key
-    FROM (SELECT doc_id, source, host_documents, unnest(line_list) AS line FROM split)
+    FROM (SELECT doc_id, source, unnest(line_list) AS line FROM split)
 ),
 counted AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, line_key) AS n FROM lines WHERE len(line_key) > 0
 ),
-judged AS (SELECT *, source IS NOT NULL AND n > 10 AND n / host_documents >= 0.001 AS removed FROM counted),
+judged AS (SELECT *, source IS NOT NULL AND n > 10 AS removed FROM counted),
 by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_duplicates, count(*) FILTER (removed) AS n_lines,
         sum(len(line_key)) FILTER (removed) AS n_lost

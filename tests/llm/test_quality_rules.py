@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
+from tablewright.llm import queries
 from tablewright.llm.quality_rules import STATISTICS, apply_quality_rules, with_text_statistics
 from tablewright.llm.words import Words
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, assert_same, corpus, prose, results
+from tests.support import rows_of
 
 DDL = "doc_id long, text string, source string"
 VERDICT = ("doc_id", "text", "n_removed_lines", "base_failed", "depleted", "kept")
@@ -30,16 +36,32 @@ def test_a_host_loses_its_own_frequent_lines_and_its_hollow_documents(spark, eit
         *((n, f"Page {n}  of 12\n{prose(n, 60)}\n\n{notice.upper()}", "a", f"{prose(n, 60)}\n", 2) for n in range(4)),
         *((n, f"{notice}\n{prose(n, 60)}", "b", None, 0) for n in (10, 11, 12, 12)),
         *((n, f"{notice}\n{prose(n, 60)}", None, None, 0) for n in range(20, 25)),
-        *((n, f"{notice if n < 34 else ''}\n{prose(n, 60)}", "large", None, 0) for n in range(30, 60)),
+        *((n, f"{notice}\n{prose(n, 60)}", "large", prose(n, 60), 1) for n in range(30, 34)),
+        *((n, f"\n{prose(n, 60)}", "large", None, 0) for n in range(34, 60)),
     ]
     rows = [case[:3] for case in cases] + [(None, f"{notice}\nlittle else", "a"), (5, None, "a"), (6, "", "a")]
     expected = [(n, cleaned or text, n_removed, False, False, True) for n, text, _, cleaned, n_removed in cases]
     expected += [(None, "little else", 1, False, True, False), (5, None, 0, True, False, False)]
     expected += [(6, "", 0, True, False, False)]
-    judged = apply_quality_rules(corpus(spark, rows, DDL), max_line_documents=3, max_line_share=0.2)
+    judged = apply_quality_rules(corpus(spark, rows, DDL), max_line_documents=3)
     assert_same(results(judged, *VERDICT), expected)
 
 
+def test_a_repeated_passage_keeps_its_verdict_among_many_unrelated_documents(spark, tmp_path):
+    copies = [(prose(1, 60), (1, True, False))] * 11 + [(prose(2, 60), (0, False, True))] * 10
+    cases = [(text, host, verdict) for host in ("small", "large") for text, verdict in copies]
+    cases += [(prose(n, 5), "large", (0, False, False)) for n in range(12_000)]
+    texts, hosts, verdicts = zip(*cases)
+    documents = pa.table({"doc_id": range(len(cases)), "text": texts, "source": hosts})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    names = ("doc_id", "n_removed_lines", "depleted", "kept")
+    expected = [(n, *verdict) for n, verdict in enumerate(verdicts)]
+    assert_same(rows_of(queries.quality_rules(spark, str(tmp_path)).select(*names)), expected)
+    sql = (Path(queries.__file__).parent / "sql/quality_rules.sql").read_text(encoding="utf-8")
+    with duckdb.connect() as connection:
+        assert_same(connection.register("documents", documents).sql(sql).select(*names).fetchall(), expected)
+
+
 def test_base_limits_are_met_at_their_edges(spark):
     phrase = prose(1, 15)
     texts = [prose(0, 49), prose(0, 50), f"{phrase} {prose(2, 30)} {phrase}", f"{phrase} {prose(2, 29)} {phrase}"]
