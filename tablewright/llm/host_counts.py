@@ -22,11 +22,12 @@ def count_on_host(parts: DataFrame, identity: Column, min_documents: int) -> Dat
 
 
 def recurring_on_host(
-    documents: DataFrame, parts: DataFrame, identity: Column, min_documents: int, min_share: float
+    documents: DataFrame, parts: DataFrame, identity: Column, min_documents: int, is_frequent: Column
 ) -> DataFrame:
-    """The ``parts`` whose ``hash`` is in at least ``min_documents`` and ``min_share`` of their ``host``'s documents.
+    """The ``parts`` whose ``hash`` is in at least ``min_documents`` of their ``host``'s and ``is_frequent``.
 
-    ``identity`` tells documents apart in both tables. The share is added as ``host_share``.
+    ``identity`` tells documents apart in both tables. Their number is added as ``n_documents`` and their
+    share of the host as ``host_share``; ``is_frequent`` is a condition on these two.
     """
     n_documents = F.count_distinct(identity)
     hosts = documents.groupBy("host").agg(n_documents.alias("host_documents"), F.count("*").alias(GROUP_ROWS))
@@ -34,7 +35,7 @@ def recurring_on_host(
     share = (F.col("n_documents") / F.col("host_documents")).alias("host_share")
     recurring = (
         attach(counts, hosts, ["host"], "inner")
-        .select("host", "hash", share, F.col("n_parts").alias(GROUP_ROWS))
-        .where(F.col("host_share") >= min_share)
+        .select("host", "hash", "n_documents", share, F.col("n_parts").alias(GROUP_ROWS))
+        .where(is_frequent)
     )
     return attach(parts, recurring, ["host", "hash"], "inner")

@@ -31,13 +31,20 @@ def _outlines(pages: pa.Array) -> list:
 
 
 def extract_main_text(
-    pages: DataFrame, *, min_pages: int = 4, min_share: float = 0.01, min_prose_share: float = 0.8
+    pages: DataFrame,
+    *,
+    min_pages: int = 4,
+    min_share: float = 0.01,
+    min_prose_share: float = 0.6,
+    enough_pages: int = 100,
+    enough_prose_pages: int = 5000,
 ) -> DataFrame:
     """The main text of ``pages`` (``page_id``, ``url``, ``html``), with one line for each block.
 
-    A subtree is template if it is on at least ``min_pages`` and ``min_share`` of its host's pages; the
-    share is low because each section of a site has menus of its own. One that holds running text must
-    be on ``min_prose_share`` of them, as articles quote one another.
+    A subtree on at least ``min_pages`` of its host's pages is template if these are ``min_share`` of the
+    host or, however large the host, ``enough_pages`` in number; the limits are low because each section
+    of a site has menus of its own. One that holds running text must also reach ``min_prose_share`` or
+    ``enough_prose_pages``, as articles quote one another.
     Pages with the same main text, repeated rows among them, count once, so copies do not erase it.
 
     Returns ``page_id``, ``url``, ``text``, ``n_blocks`` (all visible blocks) and ``n_template_blocks``
@@ -51,9 +58,11 @@ def extract_main_text(
     )
     hosted = parsed.rows.where("host IS NOT NULL")
     subtrees = hosted.select(*PLACE, "host", "content", F.inline("subtrees"))
+    n_pages, share = F.col("n_documents"), F.col("host_share")
+    is_frequent = (share >= min_share) | (n_pages >= enough_pages)
     template = (
-        recurring_on_host(hosted, subtrees, F.col("content"), min_pages, min_share)
-        .where(~F.col("has_prose") | (F.col("host_share") >= min_prose_share))
+        recurring_on_host(hosted, subtrees, F.col("content"), min_pages, is_frequent)
+        .where(~F.col("has_prose") | (share >= min_prose_share) | (n_pages >= enough_prose_pages))
         .select(*PLACE, "first", "last")
     )
     template_blocks = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("template")

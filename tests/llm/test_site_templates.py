@@ -71,6 +71,22 @@ def test_recurring_subtrees_go_on_their_own_host_only(spark, either_join):
     assert_same(rows_of(found), [(page_id, url, text) for page_id, url, _, text in cases])
 
 
+def test_a_subtree_on_enough_pages_goes_however_small_its_share(spark):
+    def page(n):
+        banner = "<div>Sport</div>" if n < 100 else "<div>Chess</div>" if n < 199 else ""
+        return f"{banner}<p>The story with the number {n}</p>{'<h2>Most read</h2>' * (n < 5000)}"
+
+    pages = corpus(spark, [(n, "//news.example", page(n)) for n in range(10_100)], DDL)
+    expected = [(n, "Chess\n" * (100 <= n < 199) + f"The story with the number {n}") for n in range(10_100)]
+    assert_same(rows_of(extract_main_text(pages).select("page_id", "text")), expected)
+
+
+def test_a_notice_inside_most_articles_goes(spark):
+    rows = [(n, "//news.example", f"<article><p>{prose(n, 20)}{'<p>Tell a friend.' * (n < 7)}") for n in range(10)]
+    found = extract_main_text(corpus(spark, rows, DDL)).select("page_id", "text")
+    assert_same(rows_of(found), [(n, prose(n, 20)) for n in range(10)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(extract_main_text(corpus(spark, [], DDL))) == []
 
