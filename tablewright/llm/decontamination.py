@@ -8,16 +8,16 @@ consistent: where the item repeats a value the document must too, and two names
 
 from __future__ import annotations
 
+import warnings
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import with_computed
 from tablewright.llm.bloom import collect_filter, may_contain
 from tablewright.llm.documents import DOC_KEY, packed, text_or_empty, unpacked
-from tablewright.llm.templates import NAME, WINDOWS, WORD, text_windows
+from tablewright.llm.templates import ITEM_WINDOWS, NAME, WINDOWS, WORD, item_windows, text_windows
 from tablewright.operators.joins import GROUP_ROWS, Lookup, attach
 from tablewright.scratch import stage
 
@@ -25,24 +25,46 @@ FILTER_WORDS_PER_WINDOW = 4
 # 32 MiB. A fuller filter sends more windows to the join, but changes no result.
 MAX_FILTER_WORDS = 1 << 22
 PAIR_KEY = (*DOC_KEY, "item_id", "item_hash")
+# An item below both, such as "none of the above", would match texts that have nothing to do with it.
+MIN_ITEM_TOKENS, MIN_ITEM_CHARS = 5, 20
 
 
-def _shared_windows(rows: DataFrame, benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """Every window of a document beside each equal window of an item, which is in the struct ``item``."""
+def _with_windows(items: DataFrame, window: int, min_item_tokens: int, min_item_chars: int) -> DataFrame:
+    if not 1 <= min_item_tokens <= window:
+        raise ValueError(f"min_item_tokens must lie between 1 and the window, {window}")
+    cut_items = partial(item_windows, window, min_item_tokens, min_item_chars)
+    return with_computed(items, cut_items, [text_or_empty()], ITEM_WINDOWS)
 
-    def spans_item(length: int, _: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-        return np.minimum(n_tokens, window) == length
 
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct()
-    cut_items = partial(text_windows, range(min_item_tokens, window + 1), spans_item)
-    index = with_computed(items, cut_items, [text_or_empty()], WINDOWS)
-    index = stage(index.select("item_id", "item_hash", F.inline("windows")))
-    n_windows, lengths = index.agg(F.count("*"), F.collect_set(F.size("types"))).first()
-    words = collect_filter(index, "hash", min(FILTER_WORDS_PER_WINDOW * n_windows + 1, MAX_FILTER_WORDS))
+def unindexed_items(
+    benchmark: DataFrame, *, min_item_tokens: int = MIN_ITEM_TOKENS, min_item_chars: int = MIN_ITEM_CHARS
+) -> DataFrame:
+    """The ``item_id`` and ``text`` of each item that is too short for ``mark_contaminated`` to look for."""
+    items = benchmark.select("item_id", "text").distinct()
+    items = _with_windows(items, min_item_tokens, min_item_tokens, min_item_chars)
+    return items.where(F.size("windows") == 0).select("item_id", "text")
+
 
-    scan = partial(text_windows, lengths or [window], lambda _, hashes, __: may_contain(words, hashes))
+def _shared_windows(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Every window of a document beside each equal window of an item, which is in the struct ``item``."""
+    index = stage(items.select("item_id", "item_hash", "formula_length", "formula_head", F.inline_outer("windows")))
+    n_windows, n_unindexed, sizes, formula_lengths = index.agg(
+        F.count("hash"),
+        F.count_if(F.col("hash").isNull()),
+        F.collect_set(F.array_size("types")),
+        F.collect_set("formula_length"),
+    ).first()
+    if n_unindexed:
+        message = f"benchmark items too short to look for: {n_unindexed}; unindexed_items lists them"
+        warnings.warn(message, RuntimeWarning, stacklevel=3)
+    known = index.select(F.explode(F.array_compact(F.array("hash", "formula_head"))).alias("hash"))
+    words = collect_filter(known, "hash", min(FILTER_WORDS_PER_WINDOW * n_windows + 1, MAX_FILTER_WORDS))
+
+    lengths = [size for size in sizes if size <= window]
+    scan = partial(text_windows, lengths or [window], formula_lengths, partial(may_contain, words))
     hits = stage(with_computed(rows, scan, [text_or_empty()], WINDOWS).select(*DOC_KEY, F.inline("windows")))
-    index = index.select("hash", "item_id", "item_hash", F.struct("position", "n_tokens", "values").alias("item"))
+    item = F.struct("position", "n_tokens", "values", "continues").alias("item")
+    index = index.select("hash", "item_id", "item_hash", item)
     wanted = index.join(hits.groupBy("hash").agg(F.count("*").alias(GROUP_ROWS)), "hash")
     return attach(hits, wanted, ["hash"], "inner", null_matters=False)
 
@@ -56,7 +78,7 @@ def _alignments(shared: DataFrame) -> DataFrame:
         .groupBy(
             *key,
             "type",
-            F.expr("item.position + place").alias("token"),
+            F.expr("struct(item.position + place AS number, item.continues[place] AS continues)").alias("token"),
             F.expr("item.values[place]").alias("item_value"),
             F.expr("values[place]").alias("value"),
         )
@@ -87,35 +109,41 @@ def mark_contaminated(
     min_tokens: int = 13,
     min_coverage: float = 0.8,
     max_conflict_share: float = 0.2,
-    min_item_tokens: int = 5,
+    min_item_tokens: int = MIN_ITEM_TOKENS,
+    min_item_chars: int = MIN_ITEM_CHARS,
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``: the items of ``benchmark`` (``item_id``, ``text``) that a text holds.
 
     An alignment counts if its conflicts are at most ``max_conflict_share`` of its slots. A document
     holds an item if their shared windows of ``window`` tokens cover ``min_tokens`` of the item's tokens
-    or ``min_coverage`` of them. An item shorter than a window must occur whole, and one with under
-    ``min_item_tokens`` tokens, or none, is too unspecific and matches nothing.
+    or ``min_coverage`` of them. An item shorter than a window must occur whole. One with too few plain
+    words for its template windows is found whole with other numbers and units, if it spans
+    ``min_item_chars`` characters and has three words or operators.
+
+    An item with under ``min_item_tokens`` tokens and under ``min_item_chars`` characters is too
+    unspecific and matches nothing; a warning counts these, and ``unindexed_items`` lists them. Towards
+    both numbers of tokens, a Chinese or Japanese character that follows another counts half.
 
     Each match has the ``item_id``, the ``coverage``, ``n_changed_slots`` (0 for a verbatim copy) and the
     ``start`` and ``end`` of the passage, in code points from 0. Null and empty texts are clean, as are
     all texts if the benchmark is empty. A repeated item is listed once, and a null id is listed as null.
     """
-    if not 1 <= min_item_tokens <= window:
-        raise ValueError(f"min_item_tokens must lie between 1 and the window, {window}")
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct()
+    items = _with_windows(items, window, min_item_tokens, min_item_chars)
     rows = packed(docs)
-    n_covered = F.size(F.array_distinct(F.flatten(F.collect_set("tokens"))))
+    n_words = F.size("covered") - F.size(F.filter("covered", lambda token: token["continues"])) / 2
     readings = (
-        _alignments(_shared_windows(rows, benchmark, window, min_item_tokens))
+        _alignments(_shared_windows(rows, items, window))
         .where(F.col("n_conflicts") <= max_conflict_share * F.col("n_slots"))
         .groupBy(*PAIR_KEY, "is_template", "item_tokens")
         .agg(
-            n_covered.alias("n_covered"),
+            F.array_distinct(F.flatten(F.collect_set("tokens"))).alias("covered"),
             F.max("n_changed").alias("n_changed_slots"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
-        .withColumn("coverage", F.col("n_covered") / F.col("item_tokens"))
-        .where((F.col("n_covered") >= min_tokens) | (F.col("coverage") >= min_coverage))
+        .withColumn("coverage", F.size("covered") / F.col("item_tokens"))
+        .where((n_words >= min_tokens) | (F.col("coverage") >= min_coverage))
     )
     match = F.struct("item_id", "coverage", "n_changed_slots", "start", "end")
     found = (

@@ -1,27 +1,35 @@
-"""Texts as hashed windows of tokens, once as they read and once as templates.
+"""Texts as hashed windows of tokens, as they read, as templates and as formulas.
 
 Tokens are runs of letters, numbers and unit signs, in lower case; other characters only part them.
+Chinese and Japanese mark no ends of words, so each of their characters is a token.
 In the template every number, name and unit is a slot that stands for its type alone, so that
 "Ana walks 3 km" and "Li Wei walks twenty-one miles" read the same.
+Where that leaves too few plain words, the formula is more exact: it keeps names and arithmetic
+operators, has slots for numbers and units only, and is one window of any length.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablewright.llm.batches import GOLDEN_GAMMA, list_array, mix, offsets_of, segment_numbers, window_hashes
+from tablewright.llm.batches import GOLDEN_GAMMA, list_array, mix, offsets_of, ranges, segment_numbers, window_hashes
 from tablewright.llm.words import Characters
 
 # Types of tokens.
 WORD, NUMBER, NAME, UNIT = range(4)
-# Classes of characters. The two cases of a letter differ in the lowest bit only.
-GAP, DIGIT, SIGN, SMALL, CAPITAL = 0, 2, 4, 6, 7
+# Classes of characters. The two cases of a letter differ in the lowest bit only, and the last two form no runs.
+GAP, DIGIT, SIGN, SMALL, CAPITAL, UNSPACED, OPERATOR = 0, 2, 4, 6, 7, 8, 10
+# How the Unicode names of Chinese and Japanese letters begin.
+UNSPACED_SCRIPTS = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA")
+# The operators that Unicode does not list as mathematical symbols.
+PLAIN_OPERATORS = "-*/^"
 
 # English words for numbers.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -39,10 +47,14 @@ UNIT_SIGNS = "%‰°"
 # A template window with fewer plain words says too little to identify a question.
 MIN_PLAIN_WORDS = 3
 WINDOWS = """windows array<struct<hash: long, is_template: boolean, position: int, n_tokens: int,
-    start: int, end: int, types: array<tinyint>, values: array<long>>>"""
+    start: int, end: int, types: array<tinyint>, values: array<long>, continues: array<boolean>>>"""
+# For an item with a formula, its length and the hash of its first ``MIN_PLAIN_WORDS`` tokens; else null.
+ITEM_WINDOWS = f"{WINDOWS}, formula_length int, formula_head long"
 
 # Chooses among windows by their length, their hashes and the number of tokens in each one's text.
 WindowFilter = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+# The number of the text that holds each window, and the windows.
+Found = tuple[np.ndarray, pa.Array]
 
 
 @dataclass(frozen=True)
@@ -55,11 +67,23 @@ class Tokens:
     ends: np.ndarray
     offsets: np.ndarray
 
+    @cached_property
+    def continues(self) -> np.ndarray:
+        """Whether each token goes on with an unspaced run of letters, and so counts as half a word."""
+        is_word, flags = self.types == WORD, np.zeros(len(self.types) + 1, bool)
+        flags[1:-1] = (self.starts[1:] == self.ends[:-1]) & is_word[1:] & is_word[:-1]
+        flags[self.offsets] = False
+        return flags[:-1]
 
-def _character_class(character: str) -> int:
+
+def _character_class(operators: bool, character: str) -> int:
     category = unicodedata.category(character)
     if category[0] in "LM":
+        if unicodedata.name(character, "").startswith(UNSPACED_SCRIPTS):
+            return UNSPACED
         return CAPITAL if character.isupper() else SMALL
+    if operators and (category == "Sm" or character in PLAIN_OPERATORS):
+        return OPERATOR
     return DIGIT if category[0] == "N" else SIGN if category == "Sc" or character in UNIT_SIGNS else GAP
 
 
@@ -71,18 +95,18 @@ def _spelling_hashes(letters: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return mix(shifted * np.uint64(pow(int(GOLDEN_GAMMA), -len(letters), 2**64)))
 
 
-def tokenize(texts: pa.Array) -> Tokens:
+def tokenize(texts: pa.Array, *, operators: bool = False) -> Tokens:
     """Cut texts into tokens, typed by their spelling alone. A capitalised word is taken for a name."""
     characters = Characters.split(texts)
     points, offsets = characters.points, characters.offsets
     # The upper case of ß is SS, so it is read as two letters.
     doubled = np.flatnonzero(points == ord("ß"))
     points, inserted = np.insert(points, doubled, ord("ß")), doubled + np.arange(len(doubled))
-    classes = characters.table(_character_class, np.uint8)[points]
+    classes = characters.table(partial(_character_class, operators), np.uint8)[points]
     between_digits = 1 + np.flatnonzero((classes[:-2] == DIGIT) & (classes[2:] == DIGIT))
     classes[between_digits[np.isin(points[between_digits], [ord("."), ord(",")])]] = DIGIT
 
-    cuts = 1 + np.flatnonzero((classes[1:] ^ classes[:-1]) > 1)
+    cuts = 1 + np.flatnonzero(((classes[1:] ^ classes[:-1]) > 1) | (classes[1:] >= UNSPACED))
     is_token = classes[cuts] != GAP
     starts, ends = cuts[is_token], cuts[1:][is_token[:-1]]
     letters = mix(characters.table(lambda character: ord(character.casefold()[0]), np.uint64))[points]
@@ -114,8 +138,33 @@ def to_template(tokens: Tokens) -> Tokens:
     return Tokens(types[firsts], values, tokens.starts[firsts], tokens.ends[lasts], offsets)
 
 
-def _windows(tokens: Tokens, is_template: bool, length: int, is_wanted: WindowFilter) -> tuple[np.ndarray, pa.Array]:
-    """The wanted windows of one length, and the number of the text that holds each."""
+def to_formula(texts: pa.Array) -> Tokens:
+    """The template in which operators and capitalised words are plain words."""
+    tokens = tokenize(texts, operators=True)
+    return to_template(replace(tokens, types=np.where(tokens.types == NAME, np.int8(WORD), tokens.types)))
+
+
+def _described(tokens: Tokens, is_template: bool, firsts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> Found:
+    """The windows that start at the tokens ``firsts``, with the values in their slots."""
+    members, offsets = ranges(firsts, lengths), offsets_of(lengths)
+    types = tokens.types[members] * is_template
+    text_numbers = np.searchsorted(tokens.offsets, firsts, "right") - 1
+    columns = {
+        "hash": hashes.view(np.int64),
+        "is_template": np.full(len(firsts), is_template),
+        "position": firsts - tokens.offsets[text_numbers],
+        "n_tokens": np.diff(tokens.offsets)[text_numbers],
+        "start": tokens.starts[firsts],
+        "end": tokens.ends[firsts + lengths - 1],
+        "types": list_array(offsets, types),
+        "values": list_array(offsets, (tokens.values[members] * (types != WORD)).view(np.int64)),
+        "continues": list_array(offsets, tokens.continues[members]),
+    }
+    return text_numbers, pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
+def _windows(tokens: Tokens, is_template: bool, length: int, is_wanted: WindowFilter) -> Found:
+    """The wanted windows of one length."""
     types = tokens.types if is_template else np.zeros_like(tokens.types)
     hashes = window_hashes(np.where(types == WORD, tokens.values, types.astype(np.uint64)) + is_template, length)
     counts = np.diff(tokens.offsets)
@@ -123,27 +172,81 @@ def _windows(tokens: Tokens, is_template: bool, length: int, is_wanted: WindowFi
     firsts = np.flatnonzero(is_wanted(length, hashes, counts[text_numbers]))
     members = firsts[:, None] + np.arange(length)
     is_whole = firsts + length <= tokens.offsets[text_numbers[firsts] + 1]
-    members = members[is_whole & ((types[members] == WORD).sum(axis=1) >= min(MIN_PLAIN_WORDS, length))]
-    firsts, offsets = members[:, 0], np.arange(len(members) + 1) * length
-    text_numbers = text_numbers[firsts]
-    columns = {
-        "hash": hashes[firsts].view(np.int64),
-        "is_template": np.full(len(firsts), is_template),
-        "position": firsts - tokens.offsets[text_numbers],
-        "n_tokens": counts[text_numbers],
-        "start": tokens.starts[firsts],
-        "end": tokens.ends[members[:, -1]],
-        "types": list_array(offsets, types[members].ravel()),
-        "values": list_array(offsets, (tokens.values[members] * (types[members] != WORD)).ravel().view(np.int64)),
-    }
-    return text_numbers, pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    firsts = firsts[is_whole & ((types[members] == WORD).sum(axis=1) >= min(MIN_PLAIN_WORDS, length))]
+    return _described(tokens, is_template, firsts, np.full(len(firsts), length), hashes[firsts])
 
 
-def text_windows(lengths: Iterable[int], is_wanted: WindowFilter, texts: pa.Array) -> list:
-    """The column ``WINDOWS``: each text's wanted windows, literal and template, with the values in their slots."""
-    literal = tokenize(texts)
-    readings = {False: literal, True: to_template(literal)}
-    found = [_windows(tokens, kind, length, is_wanted) for kind, tokens in readings.items() for length in lengths]
+def _span_hasher(tokens: Tokens) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that hashes spans, given by first token and length, at a cost that is the same for any length."""
+    keys = mix(np.where(tokens.types == WORD, tokens.values, tokens.types.astype(np.uint64)))
+    sums = np.insert(np.cumsum(keys * np.cumprod(np.full(len(keys), GOLDEN_GAMMA))), 0, 0)
+    inverses = np.cumprod(np.full(len(keys), np.uint64(pow(int(GOLDEN_GAMMA), -1, 2**64))))
+    return lambda firsts, lengths: mix((sums[firsts + lengths] - sums[firsts]) * inverses[firsts])
+
+
+def _by_text(found: Sequence[Found], n_texts: int) -> pa.Array:
     text_numbers = np.concatenate([numbers for numbers, _ in found])
     windows = pa.concat_arrays([windows for _, windows in found]).take(np.argsort(text_numbers, kind="stable"))
-    return [list_array(offsets_of(np.bincount(text_numbers, minlength=len(texts))), windows)]
+    return list_array(offsets_of(np.bincount(text_numbers, minlength=n_texts)), windows)
+
+
+def _sizes(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of words, and of characters from its first token to its last."""
+    counts = np.diff(tokens.offsets)
+    n_chars, filled = np.zeros(len(counts), np.int64), np.flatnonzero(counts)
+    n_chars[filled] = tokens.ends[tokens.offsets[filled + 1] - 1] - tokens.starts[tokens.offsets[filled]]
+    return counts - np.diff(offsets_of(tokens.continues)[tokens.offsets]) / 2, n_chars
+
+
+def item_windows(window: int, min_tokens: int, min_chars: int, texts: pa.Array) -> list:
+    """The columns ``ITEM_WINDOWS``. An item with under ``min_tokens`` words and ``min_chars`` characters gets none."""
+
+    def spans_item(length: int, _: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+        return np.minimum(n_tokens, window) == length
+
+    n_words, n_chars = _sizes(tokenize(texts))
+    texts = pc.if_else(pa.array((n_words >= min_tokens) | (n_chars >= min_chars)), texts, "")
+    literal, formula = tokenize(texts), to_formula(texts)
+    template = to_template(literal)
+    found = [_windows(template, True, length, spans_item) for length in range(min_tokens, window + 1)]
+    n_found = sum(np.bincount(numbers, minlength=len(texts)) for numbers, _ in found)
+    lacks_windows = n_found < np.maximum(np.diff(template.offsets) - window + 1, 1)
+    found += [_windows(literal, False, length, spans_item) for length in range(1, window + 1)]
+
+    lengths, n_plain = np.diff(formula.offsets), np.diff(offsets_of(formula.types == WORD)[formula.offsets])
+    has_formula = lacks_windows & (n_chars >= min_chars) & (n_plain >= MIN_PLAIN_WORDS) & (n_plain < lengths)
+    firsts, hash_spans, heads = formula.offsets[:-1][has_formula], _span_hasher(formula), np.zeros(len(texts), np.int64)
+    heads[has_formula] = hash_spans(firsts, MIN_PLAIN_WORDS).view(np.int64)
+    found.append(_described(formula, True, firsts, lengths[has_formula], hash_spans(firsts, lengths[has_formula])))
+    return [_by_text(found, len(texts)), pa.array(lengths, mask=~has_formula), pa.array(heads, mask=~has_formula)]
+
+
+def _formulas(tokens: Tokens, lengths: Sequence[int], is_known: Callable[[np.ndarray], np.ndarray]) -> Found:
+    """The known formulas. Lengths are tried only where the head of one stands, so many of them cost little."""
+    hash_spans = _span_hasher(tokens)
+    heads = np.flatnonzero(is_known(hash_spans(np.arange(len(tokens.types) - MIN_PLAIN_WORDS + 1), MIN_PLAIN_WORDS)))
+    room = tokens.offsets[np.searchsorted(tokens.offsets, heads, "right")] - heads
+    found = []
+    for length in lengths:
+        fitting = heads[room >= length]
+        found.append(fitting[is_known(hash_spans(fitting, length))])
+    firsts, sizes = np.concatenate(found), np.repeat(lengths, list(map(len, found)))
+    return _described(tokens, True, firsts, sizes, hash_spans(firsts, sizes))
+
+
+def text_windows(
+    lengths: Sequence[int],
+    formula_lengths: Sequence[int],
+    is_known: Callable[[np.ndarray], np.ndarray],
+    texts: pa.Array,
+) -> list:
+    """The column ``WINDOWS``: each text's literal windows, template windows and formulas whose hash ``is_known``."""
+    literal = tokenize(texts)
+    found = [
+        _windows(tokens, is_template, length, lambda _, hashes, __: is_known(hashes))
+        for is_template, tokens in [(False, literal), (True, to_template(literal))]
+        for length in lengths
+    ]
+    if formula_lengths:
+        found.append(_formulas(to_formula(texts), formula_lengths, is_known))
+    return [_by_text(found, len(texts))]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.llm import queries
-from tablewright.llm.decontamination import mark_contaminated
+from tablewright.llm.decontamination import mark_contaminated, unindexed_items
 from tablewright.llm.templates import NAME, NUMBER, UNIT, WORD, to_template, tokenize
 from tests.llm.support import ODD_TEXTS, assert_same, corpus, prose, results
 from tests.support import records, rows_of
@@ -65,6 +66,54 @@ def test_copies_and_new_parameters_are_found_and_inconsistent_slots_are_not(spar
             assert (text[matches[0]["start"] : matches[0]["end"]], matches[0]["coverage"]) == (ORIGINAL[:-1], 1)
 
 
+def assert_matches(spark, items, cases):
+    marked = mark_contaminated(corpus(spark, enumerate(cases)), corpus(spark, enumerate(items), ITEMS))
+    found = results(marked, "text", "matches")
+    assert {text: [(hit["item_id"], hit["n_changed_slots"]) for hit in matches] for text, matches in found} == cases
+
+
+def test_long_items_of_few_runs_of_letters_are_found(spark):
+    # The questions are made up for the test.
+    chinese = "如果园丁每天早晨都给花园里的玫瑰浇水，那么到了秋天花园会变成什么样子？"
+    japanese = "青い鷺の食べ物について、次のうち正しいものはどれですか。"
+    cases = {
+        chinese: [(0, 0)],
+        f"老师问我们{chinese[:-1]}呢": [(0, 0)],
+        f"問題は{japanese}": [(1, 0)],
+        "山の天気に関して、次のうち正しいものはどれですか。": [],
+        "Now define heron thermoregulation, please.": [(2, 0)],
+        "define heron migration": [],
+    }
+    assert_matches(spark, [chinese, japanese, "Define heron thermoregulation."], cases)
+
+
+def test_items_that_are_mostly_slots_are_found_with_new_numbers(spark):
+    def series(start, count):
+        return f"Find the mean of {', '.join(map(str, range(start, start + count)))}."
+
+    # The questions are made up for the test.
+    items = ["What is 12 + 35 - 7 * 4?", series(10, 30), "Who is Wilhelmina Quillfeather?", "Simplify 18 * 18 / 6 + 18"]
+    cases = {
+        items[0]: [(0, 0)],
+        "So what is 81+6-20*3? Nobody knew.": [(0, 4)],
+        "What is 81 * 6 + 20 - 3? Score is 81, 6, 20, 3.": [],
+        "What is 81 + 6": [],
+        "- 20 * 3": [],
+        series(100, 30): [(1, 30)],
+        "Who is Tom? This is Ann.": [],
+        "Simplify 5 * 5 / 2 + 5": [(3, 4)],
+        "Simplify 5 * 7 / 2 + 9": [],
+    }
+    assert_matches(spark, items, cases | dict.fromkeys(ODD_TEXTS, []))
+
+
+def test_items_too_short_to_look_for_are_reported(spark):
+    benchmark = corpus(spark, BENCHMARK, ITEMS)
+    assert_same(rows_of(unindexed_items(benchmark)), [(5, None), (6, ""), (7, "too short")])
+    with pytest.warns(RuntimeWarning, match="too short to look for: 3;"):
+        mark_contaminated(corpus(spark, [(1, ORIGINAL)]), benchmark)
+
+
 def test_empty_tables(spark):
     docs, benchmark = corpus(spark, [(1, ORIGINAL)]), corpus(spark, BENCHMARK, ITEMS)
     assert results(mark_contaminated(docs, benchmark.limit(0)), "contaminated", "matches") == [(False, [])]
