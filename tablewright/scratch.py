@@ -3,24 +3,43 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 from threading import Lock
+from urllib.parse import unquote, urlparse
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tablewright.session import runs_on_one_machine
 from tablewright.sources.filesystem import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 WAREHOUSE_DIR = "spark.sql.warehouse.dir"
+# Where Spark puts the warehouse, below the working directory, if nobody names one.
+UNSET_WAREHOUSE = "spark-warehouse"
 
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _folder_lock = Lock()
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; where that is unset, the warehouse, which executors share too."""
-    return (spark.conf.get(CHECKPOINT_DIR, None) or spark.conf.get(WAREHOUSE_DIR)).rstrip("/")
+    """The folder named by ``spark.checkpoint.dir``; where that is unset, the warehouse, which executors share too.
+
+    Spark's default warehouse lies on the submitting machine's own disk, so a cluster has to name one of the two.
+    """
+    if named := spark.conf.get(CHECKPOINT_DIR, None):
+        return named.rstrip("/")
+    warehouse = spark.conf.get(WAREHOUSE_DIR)
+    place = urlparse(warehouse)
+    is_default = place.scheme in ("", "file") and Path(unquote(place.path)) == Path(UNSET_WAREHOUSE).absolute()
+    if is_default and not runs_on_one_machine(spark):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return warehouse.rstrip("/")
 
 
 def run_folder(spark: SparkSession) -> str:
@@ -40,13 +59,19 @@ def run_folder(spark: SparkSession) -> str:
 
 def new_scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{run_folder(spark)}/tables-{uuid.uuid4().hex}"
+    path = f"{run_folder(spark)}/tables-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     run_folder(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return kept
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -55,3 +80,25 @@ def stage(df: DataFrame) -> DataFrame:
     path = new_scratch_path(spark)
     df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
+
+
+def measured(keep: Callable[[DataFrame], DataFrame], df: DataFrame, *figures: Column) -> tuple:
+    """``materialize`` or ``stage`` a table, and return it followed by aggregates that are taken in the same pass."""
+    observation = Observation()
+    kept = keep(df.observe(observation, *(figure.alias(f"figure{no}") for no, figure in enumerate(figures))))
+    found = observation.get
+    return kept, *(found[f"figure{no}"] for no in range(len(figures)))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the intermediate results that this thread made inside it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            system, located = hadoop_path(spark, path)
+            system.delete(located, True)
