@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -31,9 +33,9 @@ def without_repeated_lines(rows, min_documents, min_chars=1, keep_first=False):
         yield row[0], row[1] and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def shingles_of(text):
+def shingles_of(text, length=5):
     words = words_of((text or "").translate(LOWER))
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[start : start + length]) for start in range(max(len(words) - length + 1, bool(words)))}
 
 
 def components(nodes, links):
@@ -45,8 +47,8 @@ def components(nodes, links):
     return lowest
 
 
-def near_duplicates(rows, threshold):
-    sets = {doc_id: shingles_of(text) for doc_id, text in rows}
+def near_duplicates(rows, threshold, shingle_words=5):
+    sets = {doc_id: shingles_of(text, shingle_words) for doc_id, text in rows}
     linkable = [doc_id for doc_id, shingles in sets.items() if shingles and doc_id is not None]
 
     def similarity(one, other):
@@ -82,3 +84,41 @@ def segmentations(word, pieces):
     for piece in pieces:
         if word.startswith(piece):
             yield from ([piece, *rest] for rest in segmentations(word.removeprefix(piece), pieces))
+
+
+def product_codes(vectors, n_parts=8, n_entries=16, rounds=6, scale=4096):
+    """The codebooks, and each vector's entries and error; the vectors come in the order of their keys."""
+    width = len(vectors[0]) // n_parts
+    integers = [[math.floor(scale * x) for x in vector] for vector in vectors]
+
+    def nearest(part, codebook):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), number) for number, entry in enumerate(codebook))
+
+    codebooks, choices = [], []
+    for start in range(0, n_parts * width, width):
+        parts = [vector[start : start + width] for vector in integers]
+        codebook = parts[:n_entries]
+        for _ in range(rounds):
+            members = defaultdict(list)
+            for part in parts:
+                members[nearest(part, codebook)[1]].append(part)
+            for number, own in members.items():
+                codebook[number] = [sum(components) // len(own) for components in zip(*own)]
+        codebooks.append(codebook)
+        choices.append([nearest(part, codebook) for part in parts])
+    return codebooks, [(bytes(entry for _, entry in own), sum(error for error, _ in own)) for own in zip(*choices)]
+
+
+def prefix_trie(conversations):
+    """The nodes of conversations given as lists of ``(role, text)`` by id, with every subtree listed in full."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    n_children = Counter(node[:-1] for node in members if node)
+    for node, own in members.items():
+        below = {tuple(conversations[c][:end]) for c in own for end in range(len(node), len(conversations[c]) + 1)}
+        saved = sum((len(members[other]) - 1) * len(words_of(other[-1][1])) for other in below if other)
+        ends = ",".join(str(conv_id) for conv_id in own if len(conversations[conv_id]) == len(node))
+        parent, n_leaves = members[node[:-1]][0] if node else None, sum(not n_children[other] for other in below)
+        yield own[0], len(node), parent, len(own), n_children[node], n_leaves, saved, sha256(ends.encode()).hexdigest()
