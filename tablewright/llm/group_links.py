@@ -83,7 +83,7 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
 
 
-def _map_groups(df: DataFrame, n_keys: int, work: Callable[..., Iterator[tuple]], schema: StructType) -> DataFrame:
+def map_groups(df: DataFrame, n_keys: int, work: Callable[..., Iterator[tuple]], schema: StructType) -> DataFrame:
     """Call ``work`` on the rows that share their first ``n_keys`` columns, ordered by the next two.
 
     Most groups have two or three rows, so many of them travel in one Arrow batch.
@@ -121,7 +121,7 @@ def _stray_links(members: DataFrame, payload: Sequence[str], make_test: TestMake
     )
     columns = ["group", "chunk", "party", "is_host", "node", "root", *payload]
     meetings = hosts.select(columns).union(visitors.select(columns))
-    return _map_groups(meetings, 3, partial(_link_visitors, make_test), StructType.fromDDL("node long, root long"))
+    return map_groups(meetings, 3, partial(_link_visitors, make_test), StructType.fromDDL("node long, root long"))
 
 
 def spanning_links(members: DataFrame, payload: Sequence[str], make_test: TestMaker) -> DataFrame:
@@ -138,7 +138,7 @@ def spanning_links(members: DataFrame, payload: Sequence[str], make_test: TestMa
     schema = StructType.fromDDL("node long, root long, group long, chunk long, n_chunks long, is_stray boolean")
     for name in payload:
         schema.add(name, members.schema[name].dataType)
-    linked = stage(_map_groups(dealt, 2, partial(_link_chunk, make_test), schema))
+    linked = stage(map_groups(dealt, 2, partial(_link_chunk, make_test), schema))
     links = linked.select("node", "root").where("node <> root")
     if linked.where("is_stray").isEmpty():
         return links

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import mark_contaminated
 from tablewright.llm.documents import text_or_empty
+from tablewright.llm.jaccard_join import jaccard_components
 from tablewright.llm.language_id import LanguageProfiles
 from tablewright.llm.line_dedup import drop_repeated_lines
 from tablewright.llm.near_dedup import near_duplicate_components
@@ -19,6 +21,9 @@ from tablewright.llm.quality_rules import STATISTICS, apply_quality_rules
 from tablewright.llm.sharding import assign_shards
 from tablewright.llm.site_templates import extract_main_text
 from tablewright.llm.token_counts import LongestMatchCounter, count_tokens
+from tablewright.llm.vector_codes import ProductQuantizer
+from tablewright.operators.joins import GROUP_ROWS, attach
+from tablewright.scratch import stage
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -112,3 +117,20 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     counter = LongestMatchCounter.from_piece_model(load_piece_model(tokenizer_dir))
     counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), counter)
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown_words")
+
+
+def vector_code_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's code of eight parts, its error, its label's error, and a digest of the codebooks."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    quantizer = ProductQuantizer.fit(embeddings)
+    encoded = stage(quantizer.encode(embeddings).select("vec_id", "label", "code", "error"))
+    labels = encoded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias(GROUP_ROWS))
+    digest = sha256(",".join(map(str, quantizer.codebooks.ravel())).encode()).hexdigest()
+    return attach(encoded, labels, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component under an exact three-word shingle similarity of 0.9 or more."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"), threshold=0.9, shingle_words=3)

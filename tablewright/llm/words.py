@@ -51,9 +51,9 @@ class Words:
         codes, n_codes, base = segment_numbers(offsets_of(n_windows)), len(n_windows), len(self.distinct)
         for place in range(length):
             if n_codes * base >= 2**63:
-                codes, n_codes = _renumbered(codes), len(codes)
+                codes, n_codes = renumbered(codes), len(codes)
             codes, n_codes = codes * base + self.ids[starts + place], n_codes * base
-        codes = _renumbered(codes)
+        codes = renumbered(codes)
         repeated = starts[np.bincount(codes)[codes] > 1]
         covered = np.zeros(len(self.ids), bool)
         for place in range(length):
@@ -61,7 +61,8 @@ class Words:
         return covered
 
 
-def _renumbered(codes: np.ndarray) -> np.ndarray:
+def renumbered(codes: np.ndarray) -> np.ndarray:
+    """The codes as gapless numbers from 0, equal where the codes are."""
     return pa.array(codes).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 

@@ -23,6 +23,14 @@ def prose(seed: int, n_words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     return " ".join("".join(draw.choices(syllables, k=draw.randint(2, 4))) for _ in range(n_words))
 
 
+def edited(text: str, seed: int, n_edits: int) -> str:
+    """A near copy in which so many words are replaced."""
+    words, draw = text.split(), random.Random(seed)
+    for place in draw.sample(range(len(words)), n_edits):
+        words[place] = f"edit{draw.randrange(2)}"
+    return " ".join(words)
+
+
 ODD_TEXTS = [
     None,
     "",

@@ -13,17 +13,10 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.minhash import ShingleSimilarity
 from tablewright.llm.near_dedup import drop_near_duplicates, near_duplicate_components
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, assert_same, corpus, prose, results
+from tests.llm.support import ODD_TEXTS, assert_same, corpus, edited, prose, results
 from tests.support import rows_of
 
 
-def edited(text, seed, n_edits):
-    words, draw = text.split(), random.Random(seed)
-    for place in draw.sample(range(len(words)), n_edits):
-        words[place] = f"edit{draw.randrange(2)}"
-    return " ".join(words)
-
-
 def varied_rows():
     """A crowd of copies around the threshold, a chain, a pair just at 0.85 and one just under, and odd rows."""
     chain, at_threshold, under = prose(2, 400).split(), prose(3, 24), prose(4, 23)
