@@ -22,8 +22,11 @@ SIGNED_INTEGER = r"[-+]?[0-9]{1,18}"
 NUMBER = r"[-+]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?"
 FLOATING_POINT = NUMBER + r"|[-+]?(?i:inf|infinity|nan)"
 
-# A quoted field with doubled quotes inside, or one that does not start with a quote; then its comma.
-_FIELD = r'\G("(?:[^"]++|"")*+"|(?:[^",][^,]*+)?),'
+# A field is quoted, with doubled quotes inside, or else does not start with a quote.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'{_OPEN_FIELD}"|(?:[^",][^,]*+)?'
+_FIELD = rf"\G({_WHOLE_FIELD}),"
+_EARLIER_FIELDS = rf"(?:(?:{_WHOLE_FIELD}),)*+"
 
 
 def spelled_as(text: Column, pattern: str) -> Column:
@@ -31,6 +34,16 @@ def spelled_as(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line is well formed up to a last, quoted field that it leaves open."""
+    return spelled_as(line, _EARLIER_FIELDS + _OPEN_FIELD)
+
+
+def closes_its_quotes(line: Column) -> Column:
+    """Whether all fields of the line, which may still have its carriage return, are well formed."""
+    return spelled_as(line, rf"{_EARLIER_FIELDS}(?:{_WHOLE_FIELD})\r?")
+
+
 def _unquoted(raw: Column) -> Column:
     inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(raw.startswith('"'), inner).otherwise(raw)

@@ -1,7 +1,7 @@
 """Reading a CSV file, or a folder of them, into typed rows that keep their source order.
 
 Files are split between tasks like any text file, so the encoding must spell line ends as ASCII
-does; CP949 and UTF-8 do. A field cannot hold a line break.
+does; CP949 and UTF-8 do. A quoted field may hold line breaks, and its record then counts as one line here.
 """
 
 from __future__ import annotations
@@ -26,23 +26,13 @@ from tablewright.sources.csv_lines import (
     with_inferred_types,
     without_good_bytes,
 )
+from tablewright.sources.csv_records import Records, read_records
 
 # Spark numbers the rows of a partition in the low 33 bits of a monotonically increasing id.
 _PLACES_PER_SPLIT = 2**33
 _RESERVED_NAMES = (ROW_ID, REASON, "file_name", "line_bytes")
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty lines as bytes. File, split and place give their order."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_place"),
-        F.col("value").cast("binary").alias("line_bytes"),
-    )
-    return lines.where(F.length("line_bytes") > 0)
-
-
 def _titles_by_header(files: DataFrame, encoding: str) -> dict[bytes, list[str]]:
     """The column titles in each distinct first line, in the order of the files."""
     distinct = split_lines(files.groupBy("line_bytes").agg(F.min("file_name").alias("first_file")), encoding)
@@ -78,10 +68,9 @@ def _with_row_ids(lines: DataFrame) -> DataFrame:
     return attach(lines, splits, order).select(row_id.alias(ROW_ID), "*").drop("_split", "_split_no", "_place")
 
 
-def _with_layouts(lines: DataFrame, declared: Sequence[Field], encoding: str) -> tuple[DataFrame, list[Field]]:
+def _with_layouts(found: Records, declared: Sequence[Field], encoding: str) -> tuple[DataFrame, list[Field]]:
     """The data lines, with their file's ``_n_fields`` and ``_places`` for all files' fields, and those fields."""
-    first_line = F.min_by("line_bytes", F.when(F.col("_split") == 0, F.col("_place"))).alias("line_bytes")
-    files = materialize(lines.groupBy("file_name").agg(first_line, F.count("*").alias(GROUP_ROWS)))
+    lines, files = found
     fields, places = {}, {}
     for header, titles in _titles_by_header(files, encoding).items():
         matched = {field.name.lower(): field for field in _match(titles, declared)}
@@ -102,6 +91,7 @@ def read_csv(
     schema: TableSchema | None = None,
     *,
     encoding: str = DEFAULT_ENCODING,
+    line_end: str = "\n",
     finite_only: bool = False,
 ) -> Screened:
     """Read CSV files that each start with a header, matching their columns to ``schema`` by name.
@@ -109,11 +99,12 @@ def read_csv(
     A column that is not declared rejects no line; it is typed by ``with_inferred_types`` from all its
     values. Each row gets a unique ``row_id`` that rises with file name and line. However many headers
     there are, lines are parsed in one scan, into the shared folder, and later passes read that.
+    Records end in LF or CRLF; files that end them in a bare CR need that as their ``line_end``.
     """
-    lines, declared = _read_lines(spark, path), schema.fields if schema else ()
-    laid_out, fields = _with_layouts(lines, declared, encoding)
+    found, declared = read_records(spark, path, line_end), schema.fields if schema else ()
+    laid_out, fields = _with_layouts(found, declared, encoding)
     places = {field: F.col("_places")[number] for number, field in enumerate(fields)}
-    checked = type_fields(split_lines(laid_out, encoding), lines.columns, places, F.col("_n_fields"))
+    checked = type_fields(split_lines(laid_out, encoding), found.records.columns, places, F.col("_n_fields"))
     accepted, rejected = sort_out(_with_row_ids(stage(without_good_bytes(checked))), fields)
     undeclared = [field.name for field in fields if field.type == "string" and field not in declared]
     return Screened(with_inferred_types(accepted.drop("file_name"), undeclared, finite_only=finite_only), rejected)

@@ -18,6 +18,7 @@ from tablewright.functions import csv_text
 from tablewright.functions.columns import col, cols, computed_once, literal_array
 from tablewright.operators.constraints import REASON, Screened
 from tablewright.schema import Field
+from tablewright.session import temporary_settings
 
 DEFAULT_ENCODING = "CP949"
 
@@ -41,25 +42,25 @@ _decoder_settings_lock = Lock()
 @contextmanager
 def any_charset(spark: SparkSession) -> Iterator[None]:
     """Allow any JVM charset and replace bad bytes. Spark fixes both when a ``decode`` call is analysed."""
-    with _decoder_settings_lock:
-        before = {name: spark.conf.get(name) for name in _DECODER_SETTINGS}
-        try:
-            for name in before:
-                spark.conf.set(name, "true")
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
+    with _decoder_settings_lock, temporary_settings(spark, dict.fromkeys(_DECODER_SETTINGS, "true")):
+        yield
+
+
+def jvm_charset(encoding: str) -> str:
+    """The name under which the JVM reads and writes an encoding correctly."""
+    return JVM_CHARSETS.get(encoding.upper(), encoding.upper())
+
+
+def is_undecodable(text: Column, charset: str) -> Column:
+    """Whether a text holds what the JVM makes of bytes that spell no character."""
+    found = F.contains(text.cast("binary"), F.lit(REPLACEMENT_CHARACTER))
+    return found | F.contains(text.cast("binary"), F.lit(UNASSIGNED[charset])) if charset in UNASSIGNED else found
 
 
 def split_lines(lines: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Add each line's ``_text``, ``_fields`` and ``_damage``: null if it decodes and closes its quotes."""
-    charset = JVM_CHARSETS.get(encoding.upper(), encoding.upper())
-    text, fields = F.col("_text"), F.col("_fields")
-    undecodable = F.contains(text.cast("binary"), F.lit(REPLACEMENT_CHARACTER))
-    if charset in UNASSIGNED:
-        undecodable |= F.contains(text.cast("binary"), F.lit(UNASSIGNED[charset]))
-    damage = F.when(undecodable, "undecodable").when(fields.isNull(), "bad_quoting")
+    charset, text = jvm_charset(encoding), F.col("_text")
+    damage = F.when(is_undecodable(text, charset), "undecodable").when(F.col("_fields").isNull(), "bad_quoting")
     with any_charset(lines.sparkSession):
         decoded = lines.select("*", computed_once(F.decode("line_bytes", charset)).alias("_text"))
     split = decoded.select("*", computed_once(csv_text.split_fields(text)).alias("_fields"))

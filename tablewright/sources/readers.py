@@ -5,7 +5,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.functions.columns import cols
 from tablewright.schema import TableSchema
 from tablewright.sources import filesystem
 from tablewright.sources.csv_files import read_csv
@@ -35,6 +37,12 @@ def read_source(spark: SparkSession, path: str, schema: TableSchema) -> Source:
     return Source(rows, bad_lines)
 
 
+def with_all_columns(rows: DataFrame, schema: TableSchema) -> DataFrame:
+    """Just the schema's columns, with null in the optional ones that the source lacks."""
+    absent = {field.name: F.lit(None).cast(field.type) for field in schema.fields if field.name not in rows.columns}
+    return rows.withColumns(absent).select(cols(schema.names))
+
+
 def table_path(data_dir: str, schema: TableSchema) -> str:
     """Where a folder of Parquet tables keeps this one."""
     return f"{data_dir.rstrip('/')}/{schema.name}.parquet"
