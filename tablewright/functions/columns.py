@@ -86,6 +86,11 @@ def double_sql(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def string_sql(text: str) -> str:
+    """A text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

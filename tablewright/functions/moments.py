@@ -50,10 +50,9 @@ class PairMoments:
         )
 
     @classmethod
-    def stored(cls, table_alias: str | None = None) -> PairMoments:
+    def stored(cls) -> PairMoments:
         """The moments of a table that holds them as columns."""
-        prefix = f"{table_alias}." if table_alias else ""
-        return cls(*(F.col(prefix + field.name) for field in fields(cls)))
+        return cls(*(F.col(field.name) for field in fields(cls)))
 
     def columns(self) -> list[Column]:
         """Every moment under its own name, for ``agg`` or ``select``."""
@@ -74,27 +73,6 @@ class PairMoments:
             max_y=self.max_x,
         )
 
-    def merged(self, other: PairMoments) -> PairMoments:
-        """The moments of both sets of rows (Chan, Golub and LeVeque, 1979). An all-null side has no rows."""
-        n_rows = self.n_rows + other.n_rows
-        step_x, step_y = other.mean_x - self.mean_x, other.mean_y - self.mean_y
-        share = other.n_rows / n_rows
-        pull = self.n_rows * share
-        both = PairMoments(
-            n_rows=n_rows,
-            mean_x=self.mean_x + step_x * share,
-            mean_y=self.mean_y + step_y * share,
-            sxx=self.sxx + other.sxx + step_x * step_x * pull,
-            syy=self.syy + other.syy + step_y * step_y * pull,
-            sxy=self.sxy + other.sxy + step_x * step_y * pull,
-            min_x=F.least(self.min_x, other.min_x),
-            max_x=F.greatest(self.max_x, other.max_x),
-            min_y=F.least(self.min_y, other.min_y),
-            max_y=F.greatest(self.max_y, other.max_y),
-        )
-        sides = (both, self, other)
-        return PairMoments(*(F.coalesce(*(getattr(side, field.name) for side in sides)) for field in fields(self)))
-
     @cached_property
     def x_varies(self) -> Column:
         return self.max_x > self.min_x

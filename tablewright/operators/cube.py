@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols
+from tablewright.functions.columns import col, cols, quote, string_sql
 
 
 @dataclass(frozen=True)
@@ -28,17 +29,26 @@ class Cube:
     def _sums(self) -> list[Column]:
         return [F.sum(col(name)).alias(name) for name in (self.count, *self.measures)]
 
+    def query(self, table: str) -> str:
+        """SQL for all cuboids of a table. Rows are first summed to the finest one, so only those sums multiply."""
+        dimensions, count = ", ".join(map(quote, self.dimensions)), quote(self.count)
+        sums = "".join(f", sum({name}) AS {name}" for name in map(quote, self.measures))
+        label = string_sql(self.total_label)
+        members = (f"IF(grouping({name}) = 1, {label}, string({name})) AS {name}" for name in map(quote, self.dimensions))
+        return (
+            f"SELECT int(grouping_id()) AS cuboid, {', '.join(members)}, sum({count}) AS {count}{sums} "
+            f"FROM (SELECT {dimensions}, count(*) AS {count}{sums} FROM {table} GROUP BY {dimensions}) "
+            f"GROUP BY CUBE ({dimensions})"
+        )
+
     def build(self, df: DataFrame) -> DataFrame:
-        """All cuboids. Rows are first summed to the finest one, so only those sums are multiplied."""
-        finest = df.withColumn(self.count, F.lit(1)).groupBy(cols(self.dimensions)).agg(*self._sums())
-        cube = finest.cube(*cols(self.dimensions)).agg(F.grouping_id().cast("int").alias("cuboid"), *self._sums())
-        members = [
-            F.when(F.col("cuboid").bitwiseAND(self._bit(name)) > 0, self.total_label)
-            .otherwise(col(name).cast("string"))
-            .alias(name)
-            for name in self.dimensions
-        ]
-        return cube.select("cuboid", *members, *cols([self.count, *self.measures]))
+        """All cuboids of ``df``."""
+        spark, view = df.sparkSession, f"cubed_{uuid.uuid4().hex}"
+        df.select(cols([*self.dimensions, *self.measures])).createTempView(view)
+        try:
+            return spark.sql(self.query(view))
+        finally:
+            spark.catalog.dropTempView(view)
 
     def merge(self, cube: DataFrame, more: DataFrame) -> DataFrame:
         """The cube of two sets of rows, from the cube of each."""

@@ -31,7 +31,11 @@ def changed_rows(current: DataFrame, delivery: DataFrame, key: str, version: str
     return latest_rows(touched.unionByName(delivery), key, version)
 
 
+def untouched_rows(current: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """The rows that ``upsert`` gives for all other keys."""
+    return join_on_groups(current, _delivered_keys(delivery, key), [key], "left_anti")
+
+
 def upsert(current: DataFrame, delivery: DataFrame, key: str, version: str) -> DataFrame:
     """Insert new keys and replace rows by higher versions. Merging a delivery again changes nothing."""
-    untouched = join_on_groups(current, _delivered_keys(delivery, key), [key], "left_anti")
-    return untouched.unionByName(changed_rows(current, delivery, key, version))
+    return untouched_rows(current, delivery, key).unionByName(changed_rows(current, delivery, key, version))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
 from tablewright.operators.constraints import REASON, Screened, screen, violations
-from tablewright.operators.upsert import changed_rows, latest_rows
 from tablewright.plans.job import JobResult, tagged_union
 from tablewright.schema import ROW_ID
 from tablewright.scratch import stage
 from tablewright.session import run_together
 from tablewright.sources.csv_lines import PLAIN_SPELLINGS, check_lines, infer_types, sort_out, without_good_bytes
 from tablewright.sources.datasets import CSV_LINES, DELIVERED, PORT_MEASURES, PORT_TRAFFIC, UNIVERSITIES
+from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.readers import read_source, read_table
 from tablewright.sources.warehouse import Warehouse
 
@@ -76,14 +76,10 @@ def merge_port_delivery(delivery: DataFrame, warehouse: Warehouse) -> Screened:
     """
     valid, ignored = screen(delivery, PORT_TRAFFIC, unique_key=False)
     rows = valid.select("port", ROW_ID, *PORT_MEASURES)
-    if warehouse.exists(CURRENT_PORTS):
-        changed = changed_rows(warehouse.read(CURRENT_PORTS), rows, "port", ROW_ID)
-    else:
-        changed = latest_rows(rows, "port", ROW_ID)
     stored = run_together(
         warehouse.spark,
-        lambda: warehouse.merge(CURRENT_PORTS, changed, "port"),
-        lambda: warehouse.merge(IGNORED_PORTS, ignored, ROW_ID),
+        lambda: KeyedTable(warehouse, CURRENT_PORTS, "port", ROW_ID).merge(rows),
+        lambda: KeyedTable(warehouse, IGNORED_PORTS, ROW_ID, ROW_ID).merge(ignored),
     )
     return Screened(*stored)
 

@@ -13,13 +13,14 @@ from tablewright.operators.ranking import first_rows, with_rank
 from tablewright.operators.sampling import proportional_quota
 from tablewright.plans.footfall.tables import BUCKET_WIDTH, SAMPLE_SIZE, read_footfall
 from tablewright.plans.job import JobResult
-from tablewright.schema import ROW_ID
+from tablewright.schema import ROW_ID, Field, TableSchema
 from tablewright.scratch import materialize
 from tablewright.sources.datasets import FOOTFALL_COUNTS, FOOTFALL_PICKS
+from tablewright.sources.declared_table import DeclaredTable
 from tablewright.sources.readers import read_table
 from tablewright.sources.warehouse import Warehouse
 
-RANKED_TABLE = "footfall_ranked"
+RANKED = TableSchema("footfall_ranked", tuple(Field(name, "bigint") for name in (ROW_ID, "site_id", "total", "rank_no")))
 
 
 def fetch_picks(footfall: DataFrame, picks: DataFrame) -> JobResult:
@@ -37,8 +38,10 @@ def fetch_picks(footfall: DataFrame, picks: DataFrame) -> JobResult:
 
 
 def store_ranked(footfall: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Create or replace the table of all rows with their 0-based rank by total, nulls last, ties in source order."""
-    return warehouse.replace(RANKED_TABLE, with_rank(footfall.select(ROW_ID, "site_id", "total"), ["total", ROW_ID]))
+    """Empty the declared table and insert all rows with their 0-based rank by total, nulls last, ties in source order."""
+    table = DeclaredTable(warehouse, RANKED)
+    table.reload(with_rank(footfall.select(ROW_ID, "site_id", "total"), ["total", ROW_ID]))
+    return table.read()
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,10 +41,15 @@ class JobResult:
         return list(tables)
 
 
+def loaded_name(schema: TableSchema) -> str:
+    """The table in which ``load_table`` stores the rows that fit."""
+    return f"{schema.name}_loaded"
+
+
 def load_table(warehouse: Warehouse, rows: DataFrame, schema: TableSchema) -> Screened:
     """Create or replace ``<table>_loaded`` with the rows that fit the schema, ``<table>_rejected`` with the rest."""
     accepted, rejected = screen(rows, schema)
-    return Screened(*warehouse.replace_all({f"{schema.name}_loaded": accepted, f"{schema.name}_rejected": rejected}))
+    return Screened(*warehouse.replace_all({loaded_name(schema): accepted, f"{schema.name}_rejected": rejected}))
 
 
 def tagged_union(tables: Mapping[str, DataFrame], tag: str = "technique") -> DataFrame:

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.cube import Cube
 from tablewright.operators.impute import sentinel_to_null
-from tablewright.plans.job import JobResult, load_table
+from tablewright.plans.job import JobResult, load_table, loaded_name
 from tablewright.sources.datasets import UNIVERSITIES, UNIVERSITY_COUNTS
 from tablewright.sources.readers import read_source, read_table, table_path
 from tablewright.sources.warehouse import Warehouse
 
 # "총계" is Korean for "total".
 STUDENTS = Cube(("province", "school_type", "founder"), ("attending",), count="n_schools", total_label="총계")
-CUBE_TABLE = "student_cube"
+CUBE_VIEW = "student_cube"
+CUBE_TABLE = "student_cuboids"
 RAW_TABLE = "universities_unchecked"
 
 
@@ -38,12 +39,14 @@ def read_cuboid(warehouse: Warehouse, kept: Collection[str]) -> DataFrame:
 def run_university_cube(spark: SparkSession, path: str, warehouse: Warehouse) -> JobResult:
     """Load the universities and total attending students in all eight cuboids of province, school type and founder.
 
-    SQL can read the cube as ``student_cube``, and each cuboid is a side output named for its dimensions.
+    The view ``student_cube`` is the cube's query, and follows every later load. Each cuboid is a side
+    output named for its dimensions, read from the stored table ``student_cuboids``.
     """
     rows, bad_lines = read_source(spark, path, UNIVERSITIES)
     universities, rejected = load_table(warehouse, clear_unreported(rows), UNIVERSITIES)
     cube = store_cube(universities, warehouse)
-    warehouse.publish(CUBE_TABLE)
+    warehouse.create_view(CUBE_VIEW, STUDENTS.query(warehouse.table(loaded_name(UNIVERSITIES))))
+    warehouse.publish(CUBE_VIEW)
     cuboids = {
         "by_" + "_".join(kept) if kept else "grand_total": partial(read_cuboid, warehouse, kept)
         for kept in STUDENTS.cuboids()

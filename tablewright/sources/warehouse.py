@@ -1,133 +1,109 @@
-"""Named Parquet tables that can be replaced, merged into or appended to without ever being half written.
+"""A database of Spark's catalog whose tables lie, as Parquet, in one folder.
 
-Plain Parquet cannot be overwritten safely: Spark deletes the old rows before the new ones exist,
-and refuses to write a table that it is reading. So each write goes to a new numbered folder, which
-counts once Spark has marked it complete. A folder holds the whole table, or rows added to it, or all
-rows that have changed, by some key, since the last whole one. A table has one writer at a time.
+Overwriting Parquet deletes the old rows before the new ones exist. A table is therefore replaced by
+writing a new subfolder and then having the catalog point at it, so a write that stops changes nothing.
+No file is ever removed here. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import atexit
+import json
 import re
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
+from datetime import datetime, timezone
 from functools import partial
-from typing import NamedTuple
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import cols, quote
-from tablewright.operators.joins import join_on_groups
 from tablewright.scratch import new_scratch_path
 from tablewright.session import run_together
 from tablewright.sources import filesystem
 
-# An append takes in the folders before it once so many of them in a row are small.
-SMALL_FOLDERS = 16
-SMALL_FOLDER_BYTES = 64 * 2**20
+COMPLETE = "/_SUCCESS"
 
-_VERSION = re.compile(
-    r"/v(?P<number>\d{8})(?:-batch(?P<batch_id>\d+))?(?:-(?P<added>added)(?:-since(?P<since>\d+))?|-by-(?P<key>\w+))?$"
-)
 
-
-class _Version(NamedTuple):
-    path: str
-    number: int
-    batch_id: int | None
-    is_added: bool
-    since: int
-    key: str | None
-
-
-def _needed(history: Sequence[_Version]) -> list[_Version]:
-    """The versions that make up a table after these writes."""
-    needed = []
-    for version in history:
-        if not (version.is_added or version.key):
-            needed.clear()
-        elif needed and needed[-1].key:
-            needed.pop()
-        while needed and needed[-1].number >= version.since:
-            needed.pop()
-        needed.append(version)
-    return needed
-
-
-def _with_changes(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
-    return join_on_groups(rows, changed.select(cols([key])), [key], "left_anti").unionByName(changed)
+def _checked_name(name: str) -> str:
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"the catalog takes names of ASCII letters, digits and underscores, unlike {name!r}")
+    return name.lower()
 
 
-def _checked_name(name: str) -> str:
-    if not re.fullmatch(r"\w+", name):
-        raise ValueError(f"names of tables and keys are made of letters, digits and underscores, unlike {name!r}")
-    return name
+def _drop_scratch_database(spark: SparkSession, database: str) -> None:
+    if spark.sparkContext._jsc is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 class Warehouse:
-    """A folder of tables. SQL can read each as a temporary view, and in the catalog ``database`` if one is named.
+    """The tables and views of ``database``, which is named after the folder unless a name is given.
 
-    Views belong to the whole session, so turn ``publishes`` off for tables that are nobody else's
-    business. Of the versions that this object itself wrote it keeps what the last ``keep_versions``
-    writes need, so that a long-running stream does not fill the disk. It never removes versions from
-    other runs; ``superseded`` lists those that their owner can.
+    Every session of the application can read them, and so can other applications if Spark has a
+    metastore. With ``publishes``, this session also reads each under its bare name.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        database: str | None = None,
-        keep_versions: int = 5,
-        *,
-        publishes: bool = True,
-    ):
-        if keep_versions < 2:
-            raise ValueError("a table's previous version may still be read, so keep at least two")
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None, *, publishes: bool = True):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.database = database
-        self.keep_versions = keep_versions
+        self.folder = filesystem.qualified(spark, folder)
+        self.database = _checked_name(database or f"warehouse_{sha256(self.folder.encode()).hexdigest()[:16]}")
         self.publishes = publishes
-        self._written: dict[str, dict[int, str]] = defaultdict(dict)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :folder", {"folder": self.folder})
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse that publishes no views and lasts as long as the application."""
-        return cls(spark, new_scratch_path(spark), publishes=False)
+        """An empty warehouse that publishes nothing and lasts as long as the application."""
+        warehouse = cls(spark, new_scratch_path(spark), publishes=False)
+        atexit.register(_drop_scratch_database, spark, warehouse.database)
+        return warehouse
+
+    def table(self, name: str) -> str:
+        """The name by which SQL in any session reads a table or view."""
+        return f"`{self.database}`.`{_checked_name(name)}`"
 
     def path(self, name: str) -> str:
         """The folder that belongs to ``name``."""
         return f"{self.folder}/{_checked_name(name)}"
 
-    def exists(self, name: str) -> bool:
-        """Whether the table has been written completely at least once."""
-        return bool(self._history(name))
-
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
-        needed = _needed(self._history(name))
-        if not needed:
-            raise LookupError(f"there is no table {name!r} in {self.folder}")
-        rows, last = self.spark.read.parquet(*(version.path for version in needed if not version.key)), needed[-1]
-        return _with_changes(rows, self.spark.read.parquet(last.path), last.key) if last.key else rows
+    def new_folder(self, name: str, label: str = "") -> str:
+        """A subfolder of ``path``, named for this moment, that does not exist yet."""
+        return f"{self.path(name)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}{label}"
 
-    def publish(self, name: str) -> None:
-        """Let SQL read the table's current rows as a view of its name."""
-        self.read(name).createOrReplaceTempView(quote(name))
+    def exists(self, name: str) -> bool:
+        """Whether the catalog lists ``name``.
 
-    def last_batch(self, name: str) -> int | None:
-        """The streaming batch that the table was last written for, if any."""
-        history = self._history(name)
-        return history[-1].batch_id if history else None
+        Without a metastore, the catalog forgets all when its application ends. A table that an
+        earlier one stored whole is then listed again, at its newest complete folder.
+        """
+        if self.spark.catalog.tableExists(self.table(name)):
+            return True
+        if folders := self.complete_folders(name):
+            self.register(name, self.spark.read.parquet(folders[-1]).schema, folders[-1])
+        return bool(folders)
 
-    def superseded(self, name: str) -> list[str]:
-        """The complete version folders that none of the table's last ``keep_versions`` states needs."""
-        return [version.path for version in self._superseded(name)]
+    def describe(self, name: str) -> dict:
+        """What the catalog holds on a table or view, such as its ``type``, ``columns`` and ``location``."""
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(name)} AS JSON").collect()[0][0])
 
-    def replace(self, name: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Create the table or replace its rows, and return it. A write that stops midway changes nothing."""
-        return self._write(name, rows, batch_id)
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table or view, whichever session or stream wrote them."""
+        if not self.exists(name):
+            raise LookupError(f"there is no table {name!r} in {self.folder}")
+        sources = [name]
+        if self.describe(name)["type"] == "VIEW":
+            listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
+            sources = [entry.tableName for entry in listed if not entry.isTemporary]
+        for source in sources:
+            if self.describe(source)["type"] != "VIEW":
+                self.spark.catalog.refreshTable(self.table(source))
+        return self.spark.table(self.table(name))
+
+    def replace(self, name: str, rows: DataFrame, folder: str | None = None) -> DataFrame:
+        """Create the table or replace its rows, and return it. ``folder``, if given, comes from ``new_folder``."""
+        folder = folder or self.new_folder(name)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self.register(name, rows.schema, folder)
+        return self.spark.table(self.table(name))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side, each on its own, and return them in order."""
@@ -137,90 +113,47 @@ class Warehouse:
         """Replace the table by ``change`` of its current rows."""
         return self.replace(name, change(self.read(name)))
 
-    def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Create the table or add rows to it, and return it. The catalog, which takes one folder, does not list it.
+    def create_view(self, name: str, query: str) -> None:
+        """Store a query under a name, in place of an earlier one. It is answered afresh whenever it is read."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(name)} AS {query}")
+        if self.publishes:
+            self.publish(name)
 
-        A run of small folders is rewritten together with the new rows, so that the folders to read
-        grow in number with the table's bytes and not with its batches.
-        """
-        history = self._history(name)
-        if not all(version.is_added for version in history):
-            raise ValueError(f"{name!r} was not made by appending")
-        recent = _needed(history)[-SMALL_FOLDERS:]
-        sizes = (filesystem.size_of(self.spark, version.path) for version in reversed(recent))
-        if len(recent) < SMALL_FOLDERS or any(size >= SMALL_FOLDER_BYTES for size in sizes):
-            return self._write(name, rows, batch_id, "-added")
-        earlier = self.spark.read.parquet(*(version.path for version in recent), mergeSchema=True)
-        together = earlier.unionByName(rows, allowMissingColumns=True).hint("rebalance")
-        return self._write(name, together, batch_id, f"-added-since{recent[0].since}")
-
-    def merge(self, name: str, changed: DataFrame, key: str, batch_id: int | None = None) -> DataFrame:
-        """Insert the ``changed`` rows, which replace those with their unique ``key``, and return the table.
-
-        Only the rows changed since the last whole version are written, until writing those has cost
-        as much as a new whole version does. A catalog table is one folder and is always written whole.
-        """
-        needed = _needed(self._history(name))
-        if not needed:
-            return self._write(name, changed, batch_id)
-        whole, last = needed[0], needed[-1]
-        spent = (last.number - whole.number) * filesystem.size_of(self.spark, last.path) / 2
-        if self.database or last.key not in (None, key) or spent >= filesystem.size_of(self.spark, whole.path):
-            return self._write(name, _with_changes(self.read(name), changed, key), batch_id)
-        if last.key:
-            changed = _with_changes(self.spark.read.parquet(last.path), changed, key)
-        return self._write(name, changed, batch_id, f"-by-{_checked_name(key)}")
-
-    def _write(self, name: str, rows: DataFrame, batch_id: int | None, kind: str = "") -> DataFrame:
-        number = max((version.number for version in self._versions(name)), default=0) + 1
-        path = f"{self.path(name)}/v{number:08d}" + ("" if batch_id is None else f"-batch{batch_id}") + kind
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        stored = self.read(name) if kind else self.spark.read.schema(rows.schema).parquet(path)
+    def publish(self, name: str) -> None:
+        """Let this session's SQL read a table or view under its bare name."""
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM {self.table(name)}")
+
+    def register(self, name: str, schema: StructType, folder: str) -> None:
+        """List the Parquet files in ``folder`` as table ``name``."""
+        table = self.table(name)
+        if self.owns(name) and self.spark.table(table).schema.simpleString() == schema.simpleString():
+            self.relocate(name, folder)
+        else:
+            # Dropping an external table removes its entry and leaves its files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, folder, "parquet", schema)
         if self.publishes:
-            stored.createOrReplaceTempView(quote(name))
-        if self.database and not kind:
-            self._register(name, stored, path)
-        self._written[name][number] = path
-        if len(self._written[name]) > self.keep_versions:
-            self._drop_own_old_versions(name)
-        return stored
-
-    def _versions(self, name: str, marker: str = "") -> list[_Version]:
-        pattern = f"{filesystem.literal_pattern(self.path(name))}/v*{marker}"
-        versions = []
-        for path in filesystem.matching_paths(self.spark, pattern):
-            if found := _VERSION.search(path.removesuffix(marker)):
-                number, batch_id, added, since, key = found.groups()
-                batch_id, since = batch_id and int(batch_id), int(since or number)
-                versions.append(_Version(found.string, int(number), batch_id, bool(added), since, key))
-        return versions
-
-    def _history(self, name: str) -> list[_Version]:
-        return self._versions(name, "/_SUCCESS")
-
-    def _superseded(self, name: str) -> list[_Version]:
-        history = self._history(name)
-        ends = range(max(len(history) - self.keep_versions, 0), len(history))
-        kept = {version for end in ends for version in _needed(history[: end + 1])}
-        return [version for version in history if version not in kept]
-
-    def _register(self, name: str, stored: DataFrame, path: str) -> None:
-        catalog, table = self.spark.catalog, f"{quote(self.database)}.{quote(name)}"
-        system, located = filesystem.hadoop_path(self.spark, path)
-        location = system.makeQualified(located).toString()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.database)}")
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and does not belong to this warehouse")
-            if self.spark.table(table).dtypes == stored.dtypes:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION :location", args={"location": location})
-                return
-            # Dropping an external table removes its catalog entry and leaves its files.
-            self.spark.sql(f"DROP TABLE {table}")
-        catalog.createTable(table, location, "parquet", stored.schema)
-
-    def _drop_own_old_versions(self, name: str) -> None:
-        for version in self._superseded(name):
-            if path := self._written[name].pop(version.number, None):
-                system, located = filesystem.hadoop_path(self.spark, path)
-                system.delete(located, True)
+            self.publish(name)
+
+    def relocate(self, name: str, folder: str) -> None:
+        """Give a table, in one step, the rows in another folder."""
+        self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION :folder", {"folder": folder})
+
+    def owns(self, name: str) -> bool:
+        """Whether the catalog lists ``name`` as a table in this folder. Anything else of that name is an error."""
+        if not self.spark.catalog.tableExists(self.table(name)):
+            return False
+        entry = self.describe(name)
+        if entry["type"] != "EXTERNAL" or not f"{entry['location']}/".startswith(f"{self.path(name)}/"):
+            raise ValueError(f"{self.table(name)} exists and does not belong to this warehouse")
+        return True
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a table's earlier rows, which their owner may delete once nothing reads them."""
+        current = self.describe(name)["location"]
+        return [folder for folder in self.complete_folders(name) if folder != current]
+
+    def complete_folders(self, name: str) -> list[str]:
+        """The subfolders of ``path`` that were written to the end, oldest first."""
+        pattern = f"{filesystem.literal_pattern(self.path(name))}/*{COMPLETE}"
+        return [marker.removesuffix(COMPLETE) for marker in filesystem.matching_paths(self.spark, pattern)]

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.operators.independence import Contingency
 from tablewright.sources.datasets import FIRMS
 from tablewright.sources.warehouse import Warehouse
-from tablewright.streaming.runner import keep_merged, stream_table
+from tablewright.streaming.runner import keep_merged, stream_table, table_replacer
 
 YEARLY = Contingency("city", "designation", by=("listed_year",))
 OBSERVED_TABLE = "yearly_firm_counts"
@@ -17,9 +17,10 @@ TESTS_TABLE = "yearly_firm_tests"
 
 def keep_yearly_independence(firms: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
     """Keep the observed counts of every listing year, and retest the years from those counts after each batch."""
+    replace_tests = table_replacer(warehouse, TESTS_TABLE)
 
-    def retest(cells: DataFrame) -> None:
-        warehouse.replace(TESTS_TABLE, YEARLY.tests(YEARLY.row_sums(cells)))
+    def retest(cells: DataFrame, batch_id: int) -> None:
+        replace_tests(YEARLY.tests(YEARLY.row_sums(cells)), batch_id)
 
     rows = firms.select(YEARLY.keys)
     return keep_merged(rows, warehouse, OBSERVED_TABLE, YEARLY.count, YEARLY.merge, then=retest, every=every)

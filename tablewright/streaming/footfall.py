@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.functions.columns import all_finite
+from tablewright.functions.columns import all_finite, finite
 from tablewright.functions.moments import PairMoments
 from tablewright.functions.tickets import ticket
-from tablewright.operators.correlation import pair_moments
 from tablewright.operators.histogram import bucket_frequencies
 from tablewright.plans.footfall.tables import BUCKET_WIDTH, SAMPLE_SIZE, TWENTIES, with_total
 from tablewright.schema import ROW_ID
 from tablewright.sources.datasets import FOOTFALL, FOOTFALL_COUNTS
 from tablewright.sources.warehouse import Warehouse
-from tablewright.streaming.runner import keep_current, keep_merged, stream_table
+from tablewright.streaming.runner import keep_aggregated, keep_current, keep_merged, stream_table
 
 DAILY_HISTOGRAM = "daily_histogram"
 SITE_CORRELATION = "site_correlation"
@@ -35,24 +34,13 @@ def keep_daily_histogram(footfall: DataFrame, warehouse: Warehouse, *, every: st
     return keep_merged(dated, warehouse, DAILY_HISTOGRAM, count, add, every=every)
 
 
-def _with_site_figures(moments: DataFrame) -> DataFrame:
-    pair = PairMoments.stored()
-    return moments.withColumns({"male_mean": pair.mean_x, "female_mean": pair.mean_y, "r": pair.r})
-
-
 def keep_site_correlation(footfall: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
-    """Keep each site's means and correlation of men and women in their twenties, beside the moments they come from."""
-
-    def measure(batch: DataFrame) -> DataFrame:
-        return _with_site_figures(pair_moments(batch, [TWENTIES], by=["site_id"]).drop("pair_no"))
-
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        merged = PairMoments.stored("stored").merged(PairMoments.stored("new"))
-        both = stored.alias("stored").join(new.alias("new"), "site_id", "right")
-        return _with_site_figures(both.select("site_id", *merged.columns()))
-
+    """Keep each site's means and correlation of men and women in their twenties. No site ever expires."""
     usable = footfall.select("site_id", *TWENTIES).where(all_finite(["site_id", *TWENTIES]))
-    return keep_merged(usable, warehouse, SITE_CORRELATION, measure, merge, key="site_id", every=every)
+    moments = usable.groupBy("site_id").agg(*PairMoments.aggregate(*map(finite, TWENTIES)).columns())
+    pair = PairMoments.stored()
+    figures = pair.mean_x.alias("male_mean"), pair.mean_y.alias("female_mean"), pair.r.alias("r")
+    return keep_aggregated(moments.select("site_id", "n_rows", *figures), warehouse, SITE_CORRELATION, every=every)
 
 
 def keep_random_sample(
@@ -88,7 +76,7 @@ def stream_site_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's figures once all foot traffic has arrived."""
     warehouse = Warehouse.scratch(spark)
     keep_site_correlation(stream_table(spark, data_dir, FOOTFALL), warehouse).awaitTermination()
-    return warehouse.read(SITE_CORRELATION).select("site_id", "n_rows", "male_mean", "female_mean", "r")
+    return warehouse.read(SITE_CORRELATION)
 
 
 def stream_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:

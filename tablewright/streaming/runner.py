@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections import deque
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewright.schema import TableSchema
 from tablewright.sources import filesystem
@@ -18,6 +20,9 @@ BATCH_BYTES = 64 * 2**30
 # By default Spark ignores a file that arrives with a modification time a week behind the others.
 ANY_AGE = "36500d"
 
+# A stream keeps so many of the tables that it has written, as readers may still be busy with earlier ones.
+KEPT_TABLES = 5
+
 
 def read_stream(spark: SparkSession, path: str, *, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file. One must be there already, to give the schema."""
@@ -35,20 +40,33 @@ def stream_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> Dat
     return read_stream(spark, table_path(data_dir, schema))
 
 
-def _start(
-    stream: DataFrame, take_in: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, every: str | None
-) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(take_in)
+def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.path(f"{name}_progress")).start()
 
 
-def _is_new(warehouse: Warehouse, name: str, batch_id: int) -> bool:
-    """Whether the table lacks the batch. Spark replays a batch after a stop, and it must not be taken in twice."""
-    last_batch = warehouse.last_batch(name)
-    if last_batch is not None and last_batch > batch_id:
-        raise RuntimeError(f"{name} holds batch {last_batch}, but the stream's progress is only at {batch_id}")
-    return last_batch != batch_id
+def table_replacer(warehouse: Warehouse, name: str) -> Callable[[DataFrame, int], DataFrame]:
+    """A function that replaces a table for a batch, and removes all but the last few folders that it wrote itself."""
+    written: deque[str] = deque()
+
+    def replace(rows: DataFrame, batch_id: int) -> DataFrame:
+        folder = warehouse.new_folder(name, f"-batch{batch_id}")
+        table = warehouse.replace(name, rows, folder)
+        written.append(folder)
+        if len(written) > KEPT_TABLES:
+            system, oldest = filesystem.hadoop_path(warehouse.spark, written.popleft())
+            system.delete(oldest, True)
+        return table
+
+    return replace
+
+
+def _holds_batch(warehouse: Warehouse, name: str, batch_id: int) -> bool:
+    """Spark replays a batch after a stop, and it must not be taken in twice."""
+    label = re.search(r"-batch(\d+)$", warehouse.describe(name)["location"])
+    if label and int(label[1]) > batch_id:
+        raise RuntimeError(f"{name} holds batch {label[1]}, but the stream's progress is only at {batch_id}")
+    return bool(label) and int(label[1]) == batch_id
 
 
 def keep_current(
@@ -57,26 +75,24 @@ def keep_current(
     name: str,
     advance: Callable[[DataFrame | None, DataFrame], DataFrame],
     *,
-    key: str | None = None,
-    then: Callable[[DataFrame], None] | None = None,
+    then: Callable[[DataFrame, int], object] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Replace table ``name`` by ``advance(table, batch)`` for each batch; the table is None at first.
 
-    The table is the whole state: earlier input is never read again, and no row is too late. With a
-    ``key``, ``advance`` returns only the changed rows, and these are merged in. ``then`` receives the
-    table after every batch, replayed ones too, and so must be repeatable.
+    The table is the whole state: earlier input is never read again, and no row is too late. ``then``
+    receives the table and the number of every batch, replayed ones too, and so must be repeatable.
     """
+    replace = table_replacer(warehouse, name)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.read(name) if warehouse.exists(name) else None
-        if _is_new(warehouse, name, batch_id):
-            rows = advance(table, batch)
-            table = warehouse.merge(name, rows, key, batch_id) if key else warehouse.replace(name, rows, batch_id)
+        if table is None or not _holds_batch(warehouse, name, batch_id):
+            table = replace(advance(table, batch), batch_id)
         if then:
-            then(table)
+            then(table, batch_id)
 
-    return _start(stream, take_in, warehouse, name, every)
+    return _start(stream.writeStream.foreachBatch(take_in), warehouse, name, every)
 
 
 def keep_merged(
@@ -86,8 +102,7 @@ def keep_merged(
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     *,
-    key: str | None = None,
-    then: Callable[[DataFrame], None] | None = None,
+    then: Callable[[DataFrame, int], object] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """``keep_current`` for a summary that can be made of each batch alone and then combined with the stored one."""
@@ -95,28 +110,24 @@ def keep_merged(
     def advance(table: DataFrame | None, batch: DataFrame) -> DataFrame:
         return summarize(batch) if table is None else combine(table, summarize(batch))
 
-    return keep_current(stream, warehouse, name, advance, key=key, then=then, every=every)
+    return keep_current(stream, warehouse, name, advance, then=then, every=every)
 
 
-def keep_appended(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    *,
-    divide: Callable[[DataFrame], Mapping[str, DataFrame]] | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append the stream to table ``name``, or each batch's parts to the tables that ``divide`` names.
+def keep_aggregated(groups: DataFrame, warehouse: Warehouse, name: str, *, every: str | None = None) -> StreamingQuery:
+    """Keep table ``name`` equal to a streaming aggregate, whose state is in Spark's state store."""
+    replace = table_replacer(warehouse, name)
 
-    A batch is committed once all its parts are stored, and its replay writes just the missing ones.
-    """
+    def show(result: DataFrame, batch_id: int) -> None:
+        replace(result, batch_id)
 
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        try:
-            for table, rows in (divide(batch.persist()) if divide else {name: batch}).items():
-                if _is_new(warehouse, table, batch_id):
-                    warehouse.append(table, rows, batch_id)
-        finally:
-            batch.unpersist()
-
-    return _start(stream, take_in, warehouse, name, every)
+    return _start(groups.writeStream.outputMode("complete").foreachBatch(show), warehouse, name, every)
+
+
+def keep_appended(
+    stream: DataFrame, warehouse: Warehouse, name: str, *, partition_by: Sequence[str] = (), every: str | None = None
+) -> StreamingQuery:
+    """Append the stream to table ``name`` through Spark's file sink, which shows readers only committed batches."""
+    writer = stream.writeStream.format("parquet").option("path", warehouse.path(name)).partitionBy(*partition_by)
+    query = _start(writer, warehouse, name, every)
+    warehouse.register(name, stream.schema, warehouse.path(name))
+    return query

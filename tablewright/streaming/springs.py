@@ -6,24 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.operators.constraints import REASON
 from tablewright.sources.csv_lines import PLAIN_SPELLINGS, check_lines, sort_out, without_good_bytes
 from tablewright.sources.datasets import CSV_LINES, SPRING_TESTS
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming.runner import keep_appended, stream_table
 
+LINES_TABLE = "spring_lines"
 TESTS_TABLE = "spring_tests_received"
 BAD_LINES_TABLE = "spring_tests_bad_lines"
 
 
 def keep_spring_tests(lines: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
-    """Append each arriving spring line exactly once: as a typed row, or to the bad lines with its reason."""
-
-    def by_outcome(batch: DataFrame) -> dict[str, DataFrame]:
-        return dict(zip((TESTS_TABLE, BAD_LINES_TABLE), sort_out(batch, SPRING_TESTS.fields)))
+    """Append each arriving spring line exactly once, typed if it is good and with its reason if it is bad.
 
+    One table, partitioned by that outcome, takes both in one commit, and a view shows each.
+    """
     springs = lines.where(F.col("dataset") == "springs").select("line_id", "file_name", "line_bytes")
     checked = without_good_bytes(check_lines(springs, SPRING_TESTS.fields, spellings=PLAIN_SPELLINGS))
-    return keep_appended(checked, warehouse, TESTS_TABLE, divide=by_outcome, every=every)
+    judged = checked.withColumn("outcome", F.when(F.col(REASON).isNull(), "good").otherwise("bad"))
+    query = keep_appended(judged, warehouse, LINES_TABLE, partition_by=["outcome"], every=every)
+    good, bad = sort_out(checked, SPRING_TESTS.fields)
+    for view, outcome, shown in ((TESTS_TABLE, "good", good), (BAD_LINES_TABLE, "bad", bad)):
+        columns = ", ".join(shown.columns)
+        warehouse.create_view(view, f"SELECT {columns} FROM {warehouse.table(LINES_TABLE)} WHERE outcome = '{outcome}'")
+    return query
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

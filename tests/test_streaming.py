@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from tablewright.plans import deliveries
 from tablewright.plans.universities import CUBE_TABLE
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming import air, firms, footfall, springs, universities
-from tablewright.streaming.runner import read_stream
+from tablewright.streaming.runner import KEPT_TABLES, read_stream, table_replacer
 from tests.support import assert_rows, rows_of
 
 MERGED = {
@@ -49,8 +50,8 @@ class Arrivals:
 class StoppingWarehouse(Warehouse):
     """Stops the stream just after a table is stored, before Spark records the batch as done."""
 
-    def _write(self, *arguments):
-        super()._write(*arguments)
+    def replace(self, *arguments):
+        super().replace(*arguments)
         raise InterruptedError("stopped")
 
 
@@ -60,7 +61,7 @@ def test_a_merged_table_survives_a_replayed_batch(spark, sample_dir, tmp_path, w
     keep(arrivals.deliver(1), warehouse).awaitTermination()
     with pytest.raises(StreamingQueryException, match="stopped"):
         keep(arrivals.deliver(1), StoppingWarehouse(spark, warehouse.folder)).awaitTermination()
-    keep(arrivals.deliver(2), Warehouse(spark, warehouse.folder)).awaitTermination()
+    keep(arrivals.deliver(2), Warehouse(spark, warehouse.folder, f"a_later_catalog_of_{stored}")).awaitTermination()
     readable_by_name = spark.table(stored)
     expected = at_once(spark, sample_dir)
     assert_rows(readable_by_name.select(expected.columns), rows_of(expected))
@@ -68,17 +69,20 @@ def test_a_merged_table_survives_a_replayed_batch(spark, sample_dir, tmp_path, w
 
 def forget_first_commit(warehouse, name):
     """Leave the stream's progress as a stop between writing its first batch and recording that would."""
-    for file in Path(warehouse.path(f"{name}_progress"), "commits").iterdir():
+    for file in Path(urlparse(warehouse.path(f"{name}_progress")).path, "commits").iterdir():
         file.unlink()
 
 
 def test_spring_lines_are_appended_exactly_once(spark, sample_dir, tmp_path, warehouse):
     arrivals = Arrivals(spark, sample_dir, "csv_lines", tmp_path / "arrivals")
     arrivals.parts.reverse()
-    with pytest.raises(StreamingQueryException, match="stopped"):
-        springs.keep_spring_tests(arrivals.deliver(1), StoppingWarehouse(spark, warehouse.folder)).awaitTermination()
+    springs.keep_spring_tests(arrivals.deliver(1), warehouse).awaitTermination()
+    # A still earlier stop: the files are written, but the sink has not listed them either.
+    forget_first_commit(warehouse, springs.LINES_TABLE)
+    Path(urlparse(warehouse.path(springs.LINES_TABLE)).path, "_spark_metadata", "0").unlink()
+    assert warehouse.read(springs.TESTS_TABLE).isEmpty()
     springs.keep_spring_tests(arrivals.deliver(0), warehouse).awaitTermination()
-    forget_first_commit(warehouse, springs.TESTS_TABLE)
+    forget_first_commit(warehouse, springs.LINES_TABLE)
     springs.keep_spring_tests(arrivals.deliver(3), warehouse).awaitTermination()
     tests, bad_lines = spark.table(springs.TESTS_TABLE), warehouse.read(springs.BAD_LINES_TABLE)
     assert_rows(tests, rows_of(springs.stream_csv_ingest(spark, sample_dir)))
@@ -107,3 +111,12 @@ def test_a_running_stream_takes_in_later_arrivals(spark, sample_dir, tmp_path, w
         assert_rows(warehouse.read(footfall.RUNNING_SAMPLE).select("n_seen"), [(1003,)] * 5)
     finally:
         query.stop()
+
+
+def test_a_stream_removes_only_old_tables_of_its_own_run(spark, warehouse):
+    table_replacer(warehouse, "t")(spark.range(100), 0)
+    replace = table_replacer(warehouse, "t")
+    for batch_id in range(1, KEPT_TABLES + 3):
+        replace(spark.range(batch_id).coalesce(1), batch_id)
+    kept = [folder.rpartition("-batch")[2] for folder in warehouse.complete_folders("t")]
+    assert kept == ["0", *map(str, range(3, KEPT_TABLES + 3))]
