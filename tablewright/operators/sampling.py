@@ -26,7 +26,7 @@ from tablewright.functions.columns import col, cols
 from tablewright.functions.numbers import scaled_down
 from tablewright.functions.tickets import ticket, unit_interval
 from tablewright.operators.joins import GROUP_ROWS, attach, join_on_groups
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, measured
 
 SMALL_SAMPLE = 20_000
 SHORTLIST_FACTOR = 16
@@ -46,8 +46,9 @@ def _shortlists(tickets: Column, size: int, n_rows: int) -> Iterator[Column]:
 
 
 def _first_complete(attempts: Iterator[DataFrame], size: int) -> DataFrame:
-    for drawn in map(materialize, attempts):
-        if drawn.count() == size:
+    for attempt in attempts:
+        drawn, n_drawn = measured(materialize, attempt, F.count("*"))
+        if n_drawn == size:
             return drawn
     raise ValueError("the table has fewer rows than were counted for it")
 
@@ -101,8 +102,7 @@ def split_train_test(df: DataFrame, *, key: str, test_share: float = 0.3, seed:
     """Add ``subset``: ``test`` for exactly ``test_share`` of the rows, rounded up, and ``train`` for the rest."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    keys = materialize(df.select(col(key)))
-    n_rows = keys.count()
+    keys, n_rows = measured(materialize, df.select(col(key)), F.count("*"))
     n_test = math.ceil(Fraction(str(test_share)) * n_rows)
     is_test = is_drawn(keys, n_test, key=key, seed=f"split-{seed}", n_rows=n_rows)
     return df.withColumn("subset", F.when(is_test, "test").otherwise("train"))
