@@ -9,7 +9,7 @@ from tablewright.frames import small_frame
 from tablewright.functions.columns import all_finite
 from tablewright.operators.sampling import split_train_test
 from tablewright.operators.scale import Scaler
-from tablewright.operators.tree import DecisionTree, accuracy
+from tablewright.operators.tree import DecisionTree, DepthSelection, accuracy
 from tablewright.plans.job import JobResult, figure
 from tablewright.schema import ROW_ID
 from tablewright.sources.datasets import FLOWER_MEASURES, FLOWERS
@@ -64,6 +64,25 @@ def run_attribute_selection(spark: SparkSession, path: str, *, max_depth: int =
     )
 
 
+def run_flower_depth_selection(
+    spark: SparkSession, path: str, warehouse: Warehouse, *, max_depth: int = 12, n_folds: int = 5
+) -> JobResult:
+    """Choose the flower tree's depth by cross-validation, and store the tree of that depth, learned on all rows.
+
+    The table scores every depth on every fold. ``classify_flowers`` then uses the stored tree. With fewer
+    labelled flowers than folds, nothing is chosen or stored.
+    """
+    flowers, bad_lines = read_source(spark, path, FLOWERS)
+    selection = DepthSelection.fit(
+        flowers, FLOWER_MEASURES, "species", key=ROW_ID, max_depth=max_depth, n_folds=n_folds
+    )
+    if selection.chosen_depth:
+        warehouse.replace(TREE_TABLE, selection.tree.to_frame(spark))
+    lines = [f"depth {depth}: accuracy {figure(share, 2)}" for depth, share in selection.accuracies().items()]
+    lines.append(f"chosen depth: {selection.chosen_depth or 'none'}")
+    return JobResult(selection.to_frame(spark), report=lambda: lines, bad_lines=bad_lines)
+
+
 def store_tree(flowers: DataFrame, warehouse: Warehouse) -> None:
     """Learn the tree on all labelled flowers and store it with its feature and class names."""
     warehouse.replace(TREE_TABLE, _learn(flowers).to_frame(warehouse.spark))
@@ -79,6 +98,11 @@ def flower_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_flower_tree(spark, table_path(data_dir, FLOWERS)).table
 
 
+def flower_depth_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaves and correct predictions of each of twelve depths on each of five folds, and the depth chosen."""
+    return run_flower_depth_selection(spark, table_path(data_dir, FLOWERS), Warehouse.scratch(spark)).table
+
+
 def tree_attribute_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's importance in the tree of all labelled flowers."""
     return run_attribute_selection(spark, table_path(data_dir, FLOWERS)).table

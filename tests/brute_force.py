@@ -185,3 +185,48 @@ class ExhaustiveTree:
             return self.majority
         feature, threshold, sides = self.split
         return sides[int(point[feature] > threshold)].predict(point)
+
+
+def tree_nodes(points: np.ndarray, labels: np.ndarray, max_depth: int) -> dict[int, tuple]:
+    """By node number, the class counts, feature and threshold of the tree that takes the first of the best splits."""
+    classes, nodes = labels[:, None] == np.array(sorted(set(labels))), {}
+
+    def bits(counts: np.ndarray) -> np.ndarray:
+        shares = counts / counts.sum(axis=-1, keepdims=True)
+        return -(counts * np.log2(np.where(counts > 0, shares, 1))).sum(axis=-1)
+
+    pending = [(1, np.arange(len(points)))]
+    for number, rows in pending:
+        counts, candidates = classes[rows].sum(axis=0), []
+        for feature in range(points.shape[1] if number < 2**max_depth and counts.max() < len(rows) else 0):
+            order = rows[np.argsort(points[rows, feature])]
+            values = points[order, feature]
+            ends = np.flatnonzero(values[:-1] < values[1:])
+            lower = classes[order].cumsum(axis=0)[ends]
+            gains = (bits(counts) - bits(lower) - bits(counts - lower)) / len(rows)
+            candidates += zip([feature] * len(ends), ((values[ends] + values[ends + 1]) / 2).tolist(), gains.tolist())
+        best = max((gain for *_, gain in candidates), default=0)
+        feature, threshold, _ = next((split for split in candidates if split[2] >= best - 1e-9), (None,) * 3)
+        nodes[number] = (tuple(counts.tolist()), feature, threshold)
+        if candidates:
+            is_lower = points[rows, feature] <= threshold
+            pending += [(2 * number, rows[is_lower]), (2 * number + 1, rows[~is_lower])]
+    return nodes
+
+
+def fold_scores(points: np.ndarray, labels: np.ndarray, max_depth: int, n_folds: int) -> list[tuple]:
+    """Depth, fold, leaves, tested and correctly predicted rows, walking every held-out row down the tree."""
+    scores = []
+    for fold in range(n_folds if len(points) >= n_folds else 0):
+        is_test = np.arange(len(points)) % n_folds == fold
+        nodes, names = tree_nodes(points[~is_test], labels[~is_test], max_depth), sorted(set(labels[~is_test]))
+        reached = [1] * is_test.sum()
+        for depth in range(1, max_depth + 1):
+            reached = [
+                k if nodes[k][1] is None else 2 * k + int(point[nodes[k][1]] > nodes[k][2])
+                for k, point in zip(reached, points[is_test])
+            ]
+            n_leaves = 1 + sum(feature is not None for k, (_, feature, _) in nodes.items() if k < 2**depth)
+            n_correct = sum(names[np.argmax(nodes[k][0])] == label for k, label in zip(reached, labels[is_test]))
+            scores.append((depth, fold, n_leaves, len(reached), n_correct))
+    return scores

@@ -10,12 +10,15 @@ import pytest
 
 from tablewright.frames import small_frame
 from tablewright.operators.kmeans import Clustering
+from tablewright.operators.kmeans.bounds import BoundedRows
 from tablewright.operators.tree import DecisionTree, accuracy
+from tablewright.operators.tree.model import Node
 from tablewright.plans import brokers, flowers
-from tablewright.plans.footfall import reduction
-from tablewright.sources.datasets import FLOWER_MEASURES, FOOTFALL_COUNTS, RATIOS
+from tablewright.plans.footfall import outliers, reduction
+from tablewright.sources.datasets import FLOWER_MEASURES, FLOWERS, FOOTFALL, FOOTFALL_COUNTS, RATIOS
+from tablewright.sources.readers import table_path
 from tests import brute_force
-from tests.support import assert_rows, complete_rows, rows_of
+from tests.support import assert_rows, complete_rows, records, rows_of
 
 
 def measures(rows):
@@ -32,7 +35,7 @@ def assert_good_clusters(points, clusters):
     assert sorted(set(clusters)) == list(range(n_clusters))
     distances = brute_force.squared_distances(points, [points[clusters == no].mean(axis=0) for no in range(n_clusters)])
     own = distances[np.arange(len(points)), clusters]
-    assert (own <= distances.min(axis=1)).mean() >= 0.95
+    assert (own <= distances.min(axis=1)).mean() >= 0.999
     assert own.sum() <= 1.15 * brute_force.best_kmeans_cost(points, 10) + 1e-9
     return np.sqrt(own)
 
@@ -99,6 +102,96 @@ def test_many_stray_labels_do_not_hide_the_rule(spark):
     assert accuracy(tree.classify(table), "label") == 48_700 / 50_000
 
 
+def plain_nodes(tree):
+    places = {name: place for place, name in enumerate(tree.features)}
+    return {number: (n.class_counts, places.get(n.feature), n.threshold) for number, n in tree.nodes.items()}
+
+
+def labelled_table(spark, points, labels):
+    ddl = ", ".join(f"x{place} double" for place in range(points.shape[1]))
+    return small_frame(spark, [(*point, label) for point, label in zip(points, labels)], f"{ddl}, label string")
+
+
+@pytest.mark.parametrize(("max_depth", "max_bins"), [(12, 1024), (2, 8)])
+def test_splits_on_thousands_of_distinct_values_are_those_of_trying_every_threshold(spark, max_depth, max_bins):
+    random = np.random.default_rng(3)
+    points = np.column_stack([random.lognormal(0, 2, 6000), random.normal(size=6000), random.integers(0, 5, 6000)])
+    labels = np.array(list("abc"))[((points[:, 0] > 1) + (points[:, 1] > points[:, 2] - 2) * 1 + random.poisson(0.2, 6000)) % 3]
+    table = labelled_table(spark, points, labels)
+    tree = DecisionTree.fit(table, ["x0", "x1", "x2"], "label", max_depth=max_depth, max_bins=max_bins)
+    assert plain_nodes(tree) == brute_force.tree_nodes(points, labels, max_depth)
+    n_correct = sum(max(leaf.class_counts) for leaf in tree.leaves().values())
+    assert accuracy(tree.classify(table), "label") == pytest.approx(n_correct / 6000)
+
+
+def test_a_split_that_gains_nothing_is_still_made_and_ties_go_first(spark, either_join):
+    points = np.array([(a, b, b) for a in range(6) for b in range(6)], float)
+    labels = np.array(["odd" if (a < 3) != (b < 3) else "even" for a, b, _ in points])
+    tree = DecisionTree.fit(labelled_table(spark, points, labels), ["x0", "x1", "x2"], "label", max_depth=2, max_bins=3)
+    assert plain_nodes(tree) == brute_force.tree_nodes(points, labels, 2)
+    assert (tree.nodes[1].threshold, tree.importances()) == (0.5, {"x0": 0.0, "x1": 1.0, "x2": 0.0})
+
+
+def test_a_tree_too_deep_for_integer_node_numbers_is_stored_and_classifies(spark, warehouse):
+    points, labels = np.arange(70.0)[:, None], np.array(["even", "odd"] * 35)
+    found = brute_force.tree_nodes(points, labels, 100)
+    nodes = {k: Node(counts, threshold and "x0", threshold) for k, (counts, _, threshold) in found.items()}
+    tree = DecisionTree(("x0",), ("even", "odd"), nodes)
+    assert max(nodes) > 2**64 and DecisionTree.from_frame(warehouse.replace("tree", tree.to_frame(spark))) == tree
+    assert accuracy(tree.classify(labelled_table(spark, points, labels).repartition(1)), "label") == 1
+
+
+def test_every_depth_and_fold_is_scored_exactly_and_the_best_tree_is_kept(spark, data_dir, warehouse):
+    rows = complete_rows(data_dir, "flowers", FLOWER_MEASURES).dropna(subset="species")
+    scores = brute_force.fold_scores(measures(rows), rows["species"].to_numpy(), 12, 5)
+    correct = {depth: sum(score[-1] for score in scores if score[0] == depth) for depth, *_ in scores}
+    chosen = max(correct, key=correct.get, default=None)
+    result = flowers.run_flower_depth_selection(spark, table_path(data_dir, FLOWERS), warehouse)
+    assert_rows(result.table, [(*score, score[0] == chosen) for score in scores])
+    assert result.report()[:-1] == [f"depth {depth}: accuracy {n / len(rows):.2f}" for depth, n in correct.items()]
+    if scores:
+        kept = DecisionTree.from_frame(warehouse.read(flowers.TREE_TABLE))
+        assert plain_nodes(kept) == brute_force.tree_nodes(measures(rows), rows["species"].to_numpy(), chosen)
+        assert (kept.features, list(kept.classes)) == (FLOWER_MEASURES, sorted(set(rows["species"])))
+
+
+@pytest.mark.parametrize("n_axes", [3, 70], ids=["plain", "lambda"])
+def test_bounds_give_the_exact_assignment_and_spare_most_rows(spark, n_axes):
+    random, axes = np.random.default_rng(4), [f"x{place}" for place in range(n_axes)]
+    points = random.lognormal(0, 1, (3000, 3)) @ random.random((3, n_axes))
+    rows = BoundedRows(labelled_table(spark, points, [""] * 3000), axes, points[:6])
+    earlier, before = rows.stored, brute_force.squared_distances(points, points[:6]).argmin(axis=1)
+    for drift, most_measured in ((0.01, 600), (0.02, 1200), (5, 3000)):
+        anchors = points[:6] + random.normal(0, drift, (6, n_axes))
+        found, nearest = rows.assign(anchors, earlier), brute_force.squared_distances(points, anchors).argmin(axis=1)
+        assert found.sizes.tolist() == np.bincount(nearest, minlength=6).tolist()
+        assert found.sums == pytest.approx(np.array([points[nearest == no].sum(axis=0) for no in range(6)]), abs=1e-6)
+        assert 0 < found.n_moved == (nearest != before).sum() <= found.n_measured <= most_measured
+        earlier, before = found, nearest
+
+
+def test_outliers_are_the_rows_far_from_their_converged_cluster(spark, data_dir, warehouse):
+    job = outliers.run_footfall_outlier_cleaning(spark, table_path(data_dir, FOOTFALL), warehouse)
+    rows, result = complete_rows(data_dir, "footfall", FOOTFALL_COUNTS), by_row_id(job.table)
+    source = {row["row_id"]: tuple(row.values()) for row in records(data_dir, "footfall")}
+    assert list(result.index) == sorted(source) and result.drop(rows.index).isna().all(axis=None)
+    result, far = result.loc[rows.index], set()
+    if not rows.empty:
+        clusters = result["cluster_no"].to_numpy(int)
+        distances = assert_good_clusters(rows[list(FOOTFALL_COUNTS)].to_numpy(float), clusters)
+        assert result["centre_distance"].to_numpy() == pytest.approx(distances, rel=1e-9, abs=1e-9)
+        is_far = distances - 3 * np.sqrt(np.bincount(clusters, distances**2) / np.bincount(clusters))[clusters] > 1e-9
+        assert list(result["is_outlier"]) == list(is_far)
+        far = set(rows.index[is_far])
+    assert_rows(warehouse.read(outliers.CLEANED_TABLE), [row for row_id, row in source.items() if row_id not in far])
+    assert_rows(warehouse.read(outliers.OUTLIERS_TABLE).drop("cluster_no", "centre_distance"), map(source.get, far))
+
+
+def test_fewer_distinct_fractions_than_clusters(spark):
+    table = spark.range(3000).selectExpr("id", "0.1D + id % 3 / 7 AS x")
+    assert sorted(Clustering.fit(table, ["x"], 5, key="id").sizes) == [1000] * 3
+
+
 def test_foot_traffic_clusters(spark, data_dir):
     rows = complete_rows(data_dir, "footfall", FOOTFALL_COUNTS)[list(FOOTFALL_COUNTS)].astype(float)
     result = by_row_id(reduction.kmeans_cluster(spark, data_dir))
@@ -143,6 +236,7 @@ def test_rows_are_assigned_by_means_of_the_whole_table(spark):
 
 
 def test_reaching_the_pass_limit_is_reported(spark):
+    table = spark.range(30_000).selectExpr("id", *(f"hash(id, '{axis}') AS {axis}" for axis in "xyz"))
     with pytest.warns(RuntimeWarning, match="stopped after 3 passes"):
-        clustering = Clustering.fit(spark.range(5000), ["id"], 6, key="id", restarts=1, tolerance=0, max_passes=3)
+        clustering = Clustering.fit(table, list("xyz"), 6, key="id", restarts=1, tolerance=0, max_passes=3)
     assert clustering.moving_share > 0
