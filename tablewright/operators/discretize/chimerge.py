@@ -5,27 +5,52 @@ them up, first with second, third with fourth, and merges every pair whose test
 class gives a p-value above the significance level. A pair with a single class never merges. Sweeps
 repeat until one merges nothing.
 
-The pairs of a sweep are disjoint, so a sweep is one aggregate over blocks with an even number of
-intervals. Between sweeps, only the number of intervals left in each block is collected.
+The intervals are shuffled once, into blocks, where every border keeps its test result until a merge
+beside it changes it. A later sweep shuffles nothing. From the blocks' sizes and the class counts at their
+two ends, it is clear how each block pairs up and which pairs merge across two blocks. Only the blocks in
+which something merges are read and written again.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from itertools import accumulate
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import col, literal_array, present, quote
 from tablewright.functions.distributions import chi_square_p_value
 from tablewright.operators.discretize.equal_depth import DEFAULT_SIZE
+from tablewright.operators.discretize.interval_blocks import Block, BorderTest, Cells, Order
 from tablewright.operators.ranking import with_rank
-from tablewright.scratch import materialize
-from tablewright.session import shuffle_partitions
+from tablewright.scratch import materialize, measured
+from tablewright.session import ship_with_tasks, shuffle_partitions
+
+ship_with_tasks(__name__)
 
 DEFAULT_SIGNIFICANCE = 0.35
 BLOCKS_PER_PARTITION = 4
+TASK_INTERVALS = 10_000
+
+# ``parities`` are those of the places at which an interval is alike with the next.
+_BLOCKS = """block long, cut_ranks array<long>, cut_values array<{}>, alike array<boolean>,
+    owners array<long>, classes array<long>, counts array<long>,
+    outline struct<n_intervals: long, parities: array<long>, first: array<array<long>>, last: array<array<long>>>"""
+
+
+class _Stored(NamedTuple):
+    """The table that holds a block's latest state, and what the other blocks need to know of it."""
+
+    table: DataFrame
+    outline: Row
 
 
 def rank_classified(df: DataFrame, column: str, label: str, *, key: str) -> DataFrame:
@@ -58,44 +83,75 @@ def adjacent_interval_tests(
     )
 
 
-def _first_intervals(ranked: DataFrame, column: str, label: str, size: int, n_intervals: int) -> DataFrame:
-    """Each complete run of ``size`` ranks, with its last rank and value and a map of ``counts`` by class."""
-    return (
-        ranked.where(F.col("rank_no") < n_intervals * size)
-        .groupBy(F.expr(f"rank_no DIV {size} AS interval_no"), col(label).alias("label"))
-        .agg(F.count("*").alias("n_rows"), F.max("rank_no").alias("cut_rank"), F.max(col(column)).alias("cut_value"))
-        .groupBy("interval_no")
-        .agg(
-            F.max("cut_rank").alias("cut_rank"),
-            F.max("cut_value").alias("cut_value"),
-            F.map_from_entries(F.collect_list(F.struct("label", "n_rows"))).alias("counts"),
-        )
-    )
+def _as_row(number: int, block: Block, schema: pa.Schema) -> pa.RecordBatch:
+    n_intervals = len(block.alike)
+    first, last = (list(block.cells.where(block.cells.owners == end)[1:]) for end in (0, n_intervals - 1))
+    outline = (n_intervals, np.unique(np.flatnonzero(block.alike) % 2), first, last)
+    values = (number, block.cut_ranks, block.cut_values, block.alike, *block.cells, outline)
+    return pa.record_batch([[value] for value in values], schema=schema)
 
 
-def sweep(intervals: DataFrame, block_size: int, significance: float) -> DataFrame:
-    """Test and merge all pairs once. The remaining intervals are numbered from 0 within each ``block``.
+def _first_blocks(rows: DataFrame, size: int, test: BorderTest) -> DataFrame:
+    """The blocks of rows that each give their rank, ``value``, class and ``block``."""
+    schema = StructType.fromDDL(_BLOCKS.format(rows.schema["value"].dataType.simpleString()))
 
-    In intervals of A and B rows, a class seen a and b times adds ``(aB - bA)^2 / (AB (a + b))``.
-    """
-    member = "first(struct(cut_rank, cut_value, counts)) FILTER (WHERE interval_no % 2 = {}) AS {}"
-    n_rows = "aggregate(map_values({}.counts), 0D, (total, n) -> total + n)"
-    by_class = "map_zip_with(one.counts, other.counts, (label, a, b) -> {})"
-    deviations = by_class.format("pow(nvl(a, 0) * n_other - nvl(b, 0) * n_one, 2) / (nvl(a, 0) + nvl(b, 0))")
-    statistic = F.expr(f"aggregate(map_values({deviations}), 0D, (total, term) -> total + term) / n_one / n_other")
-    merges = chi_square_p_value(F.col("statistic"), F.size("counts") - 1) > significance
-    merged = "struct(other.cut_rank AS cut_rank, other.cut_value AS cut_value, counts)"
-    return (
-        intervals.withColumn("block", F.expr(f"int(interval_no DIV {block_size})"))
-        .repartition("block")
-        .groupBy("block", F.expr("interval_no DIV 2"))
-        .agg(F.expr(member.format(0, "one")), F.expr(member.format(1, "other")))
-        .withColumns({f"n_{side}": F.expr(n_rows.format(side)) for side in ("one", "other")})
-        .withColumns({"statistic": statistic, "counts": F.expr(by_class.format("nvl(a, 0) + nvl(b, 0)"))})
-        .withColumn("merges", merges)
-        .selectExpr("block", f"inline(IF(merges, array({merged}), array_compact(array(one, other))))")
-        .withColumn("interval_no", F.row_number().over(Window.partitionBy("block").orderBy("cut_rank")) - 1)
-    )
+    def build(table: pa.Table) -> pa.Table:
+        ranks, values, classes, numbers = (column.to_numpy() for column in table.columns)
+        block = Block.of_rows(ranks, values, classes, size, test)
+        return pa.Table.from_batches([_as_row(numbers[0], block, to_arrow_schema(schema))])
+
+    return rows.groupBy("block").applyInArrow(build, schema)
+
+
+def _swept_blocks(
+    orders: Mapping[int, Order], test: BorderTest, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for number, *lists, _ in zip(*batch.columns):
+            arrays = [own.values.to_numpy(zero_copy_only=False) for own in lists]
+            if swept := Block(*arrays[:3], Cells(*arrays[3:])).swept(orders[number.as_py()], test):
+                yield _as_row(number.as_py(), swept, batch.schema)
+
+
+def _store(blocks: DataFrame) -> dict[int, _Stored]:
+    table, outlines = measured(materialize, blocks, F.collect_list(F.struct("block", "outline")))
+    return {number: _Stored(table, outline) for number, outline in outlines}
+
+
+def _read(blocks: Mapping[int, _Stored]) -> DataFrame:
+    """The latest states of these blocks."""
+    numbers: dict[DataFrame, list[int]] = {}
+    for number, stored in blocks.items():
+        numbers.setdefault(stored.table, []).append(number)
+    parts = (table.where(F.array_contains(literal_array(own, "long"), F.col("block"))) for table, own in numbers.items())
+    return reduce(DataFrame.union, parts)
+
+
+def _end_cells(ends: list[list[list[int]]]) -> Cells:
+    """The classes and counts of some blocks' first or last intervals, owned by their places in the list."""
+    owners = np.repeat(np.arange(len(ends)), [len(classes) for classes, _ in ends])
+    return Cells(owners, *(np.array([value for end in ends for value in end[side]], np.int64) for side in (0, 1)))
+
+
+def _orders(blocks: Mapping[int, _Stored], test: BorderTest) -> dict[int, Order]:
+    """The order for each block in which the next sweep merges something."""
+    numbers = sorted(blocks)
+    outlines = [blocks[number].outline for number in numbers]
+    lasts, firsts = [own["last"] for own in outlines[:-1]], [own["first"] for own in outlines[1:]]
+    orders, n_before, guest = {}, 0, None
+    for number, own, is_alike in zip(numbers, outlines, test.passes(_end_cells(lasts), _end_cells(firsts), len(numbers))):
+        order = Order(n_before % 2, guest, bool(is_alike) and (n_before + own.n_intervals) % 2 == 1)
+        if order.guest or order.gives_last or order.parity in own.parities:
+            orders[number] = order
+        n_before, guest = n_before + own.n_intervals, _end_cells([own["last"]]) if order.gives_last else None
+    return orders
+
+
+def _sweep(blocks: Mapping[int, _Stored], orders: Mapping[int, Order], test: BorderTest) -> dict[int, _Stored]:
+    changing = _read({number: blocks[number] for number in orders})
+    n_tasks = min(len(orders), sum(blocks[number].outline.n_intervals for number in orders) // TASK_INTERVALS + 1)
+    swept = changing.coalesce(n_tasks).mapInArrow(partial(_swept_blocks, orders, test), changing.schema)
+    return {number: stored for number, stored in blocks.items() if number not in orders} | _store(swept)
 
 
 def chimerge_cuts(
@@ -111,14 +167,15 @@ def chimerge_cuts(
     if size < 1 or not 0 < significance < 1:
         raise ValueError("needs a positive interval size and a significance level between 0 and 1")
     n_intervals, n_blocks = ranked.count() // size, BLOCKS_PER_PARTITION * shuffle_partitions(ranked.sparkSession)
-    intervals = _first_intervals(ranked, column, label, size, n_intervals)
-    sweeps_left = math.inf if max_sweeps is None else max_sweeps
-    while sweeps_left > 0 and n_intervals > 1:
-        swept = materialize(sweep(intervals, 2 * math.ceil(n_intervals / (2 * n_blocks)), significance))
-        *starts, n_left = accumulate((n for _, n in sorted(swept.groupBy("block").count().collect())), initial=0)
-        block_start = F.get(literal_array(starts, "long"), "block")
-        intervals = swept.withColumn("interval_no", block_start + F.col("interval_no"))
-        if n_left == n_intervals:
+    rows = ranked.where(F.col("rank_no") < n_intervals * size)
+    if not n_intervals:
+        return rows.select(F.col("rank_no").alias("cut_rank"), col(column).alias("cut_value"))
+
+    test, block_ranks = BorderTest(significance), size * math.ceil(n_intervals / n_blocks)
+    rows = rows.select("rank_no", col(column), F.xxhash64(col(label)), F.expr(f"rank_no DIV {block_ranks}"))
+    blocks = _store(_first_blocks(rows.toDF("rank_no", "value", "class", "block"), size, test))
+    for _ in itertools.count() if max_sweeps is None else range(max_sweeps):
+        if not (orders := _orders(blocks, test)):
             break
-        n_intervals, sweeps_left = n_left, sweeps_left - 1
-    return intervals.select("cut_rank", "cut_value")
+        blocks = _sweep(blocks, orders, test)
+    return _read(blocks).select(F.inline(F.arrays_zip("cut_ranks", "cut_values"))).toDF("cut_rank", "cut_value")

@@ -5,202 +5,174 @@ segment of ranks ``low..high``, each rank i strictly inside costs the size-weigh
 ``H(low..i)`` and ``H(i+1..high)``. The first rank with the least cost is a cut. Unless that cost is
 below the threshold, ``low..i`` and ``i..high``, which share rank i, are split in turn.
 
-Running sums of x and ``x ln x`` price any rank in constant time. The first depths, and all long
-segments, are priced across the cluster, one depth at a time and only in the blocks of ranks that can
-hold a cut. The many short segments that this leaves are then split to the end side by side.
+Running sums of x and ``x ln x`` price any rank in constant time. They are stored at the end of every
+run of equal values, and form a tree: a leaf holds the sums of 64 runs, the node above it those at the
+ends of 64 leaves, and so on. In one Spark step, the task of a long segment reads a bounded number of
+nodes and cuts on for as many depths as these prove. Beyond that it goes on by guesses, only to learn
+which nodes the coming cuts will need. So a chain of a thousand thin cuts takes a few steps, not a
+thousand. The many short segments that this leaves are split to the end side by side.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections import deque
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.functions.numbers import int_div, weight_entropy, x_log_x
-from tablewright.operators.discretize.runs import Tally, sorted_runs, tally_values
-from tablewright.scratch import materialize
+from tablewright.functions.numbers import x_log_x
+from tablewright.operators.discretize.entropy_search import Knots, split_to_the_end
+from tablewright.operators.discretize.runs import Tally, in_blocks, tally_values
+from tablewright.operators.ranking import with_running_totals
+from tablewright.scratch import materialize, measured
 from tablewright.session import broadcast_limit, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
 DEFAULT_THRESHOLD = 5.2
 
-# Costs this close to the least count as tied, so summation order cannot decide a cut.
-COST_TOLERANCE = 1e-9
-BOUND_MARGIN = 1e-6
-
 TASK_RANKS = 2**20
 SHARED_DEPTHS = 2
 BLOCKS_PER_TASK = 64
-MAX_UNIONED_DEPTHS = 32
-
-# A segment's ranks, the running sums of x and x ln x below it and through its end, and the number of
-# cuts that led to it.
-_SEGMENT = {
-    "low": "long",
-    "high": "long",
-    "sum_below": "double",
-    "logs_below": "double",
-    "sum_through": "double",
-    "logs_through": "double",
-    "depth": "int",
-}
-_SEGMENT_ROW_BYTES = 128
-
-
-def _entropies(weights: np.ndarray, logs: np.ndarray) -> np.ndarray:
-    """H of every prefix."""
-    sums = np.cumsum(weights)
-    sums[sums == 0] = 1
-    return np.log(sums) - np.cumsum(logs) / sums
-
-
-def _split_to_the_end(values: np.ndarray, threshold: float, depths_left: float) -> list[int]:
-    """The positions of all cuts within one short segment."""
-    weights = values.astype(float)
-    logs = weights * np.log(np.where(weights > 0, weights, 1))
-    cuts, pending = [], [(0, len(values), depths_left)]
-    while pending:
-        start, stop, depths = pending.pop()
-        size = stop - start
-        if size < 3 or depths < 1:
-            continue
-        part, part_logs, n_left = weights[start:stop], logs[start:stop], np.arange(2, size)
-        left, right = _entropies(part, part_logs)[1:-1], _entropies(part[::-1], part_logs[::-1])[-3::-1]
-        costs = (left * n_left + right * (size - n_left)) / size
-        best = int(np.argmax(costs <= costs.min() + COST_TOLERANCE))
-        cuts.append(start + best + 1)
-        if costs[best] >= threshold:
-            pending += [(start, cuts[-1] + 1, depths - 1), (cuts[-1], stop, depths - 1)]
-    return cuts
-
-
-def _cost(cut_rank: str, left: Column, right: Column) -> Column:
-    return (left * F.expr(f"{cut_rank} - low + 1") + right) / F.expr("high - low + 1")
-
-
-def _sides(cut_rank: str, sum_to_cut: str, logs_to_cut: str) -> tuple[Column, Column]:
-    """The entropy of a segment's ranks up to a cut, and that of the others times their number."""
-    left = weight_entropy(F.expr(f"{sum_to_cut} - sum_below"), F.expr(f"{logs_to_cut} - logs_below"))
-    right = weight_entropy(F.expr(f"sum_through - {sum_to_cut}"), F.expr(f"logs_through - {logs_to_cut}"))
-    return left, right * F.expr(f"high - {cut_rank}")
-
-
-def _running_sums(rank: str) -> dict[str, Column]:
-    """The running sums through a rank of the row's run."""
-    taken = F.expr(f"double({rank} - run_start + 1)")
-    steps = {"sum": "value", "logs": "value_log"}
-    return {name: F.col(f"{name}_before") + taken * F.col(step) for name, step in steps.items()}
-
-
-def _priced_ranks(runs: DataFrame, segment_blocks: DataFrame) -> DataFrame:
-    """Every ``cut_rank`` inside the given blocks of segments, with its running sums and ``cost``."""
-    first, last = F.expr("greatest(first_rank, low + 1)"), F.expr("least(last_rank, high - 1)")
-    return (
-        runs.join(segment_blocks, "block")
-        .where(first <= last)
-        .select("*", F.explode(F.sequence(first, last)).alias("cut_rank"))
-        .withColumns({f"{name}_to_cut": total for name, total in _running_sums("cut_rank").items()})
-        .withColumn("cost", _cost("cut_rank", *_sides("cut_rank", "sum_to_cut", "logs_to_cut")))
-    )
-
-
-def _block_summaries(runs: DataFrame) -> DataFrame:
-    """Each block's first and last rank with the running sums through them."""
-    through_run = _running_sums("last_rank")
-    at_end = (F.max_by(total, "last_rank").alias(f"{name}_to_end") for name, total in through_run.items())
-    at_start = F.min(_running_sums("first_rank")["sum"]).alias("sum_to_start")
-    ends = F.min("first_rank").alias("block_start"), F.max("last_rank").alias("block_end")
-    return runs.groupBy("block").agg(*ends, at_start, *at_end)
-
-
-def _promising(segment_blocks: DataFrame) -> DataFrame:
-    """Leave out the blocks in which even a lower bound of the cost exceeds the cost at some block's end.
-
-    Moving a cut up takes the smallest values from the right side, whose entropy therefore falls. On
-    the left, H is ``ln(sum) - logs / sum``, and both of these terms rise.
-    """
-    is_inner = F.expr("low < block_end AND block_end < high")
-    left, right = _sides("block_end", "sum_to_end", "logs_to_end")
-    shortfall = F.log(F.expr("try_divide(sum_to_start - sum_below, sum_to_end - sum_below)"))
-    bound = _cost("greatest(block_start, low)", F.greatest(left + shortfall, F.lit(0.0)), right)
-    reached = F.min(F.when(is_inner, _cost("block_end", left, right))).over(Window.partitionBy("low"))
-    judged = segment_blocks.withColumn("reached", reached)
-    return judged.where(~is_inner | (bound <= F.col("reached") + BOUND_MARGIN)).select(*_SEGMENT, "block")
+MAX_UNIONED_STEPS = 32
+
+NODE_BITS = 6
+MAX_TREE_LEVELS = 16
+# The first step reads the top of the tree down to a level of at most so many nodes.
+FIRST_NODES = 256
+# In one step a task makes at most so many cuts, guessed ones included, and asks for about so many more nodes.
+STEP_CUTS, STEP_NODES = 2048, 8192
+REQUEST_BYTES = 96
+
+_SEGMENT = "low long, high long, depth long, nodes array<long>"
+
+
+def _node_of(run_no: int) -> int:
+    """The node that holds the sums at the end of a run, counted from 1. Rounder numbers lie higher in the tree."""
+    level = ((run_no & -run_no).bit_length() - 1) // NODE_BITS
+    return (run_no >> NODE_BITS * (level + 1)) * MAX_TREE_LEVELS + level
+
+
+def _node_between(run_no: int, later_run_no: int) -> int:
+    """The highest node that holds a run strictly between two others."""
+    unshared_bits = (run_no ^ (later_run_no - 1)).bit_length() - 1
+    return _node_of((later_run_no - 1) >> unshared_bits << unshared_bits)
+
+
+def _top_nodes(n_runs: int) -> list[int]:
+    stride = 2**NODE_BITS
+    while n_runs // stride > FIRST_NODES * 2**NODE_BITS:
+        stride <<= NODE_BITS
+    return sorted({*map(_node_of, range(stride, n_runs, stride)), _node_of(n_runs)})
+
+
+def _summed_runs(tally: Tally) -> DataFrame:
+    """Each run's ``value``, ``run_start`` and ``repeats``, the ``knot`` at its end, and the ``node`` that holds that."""
+    value, repeats = F.col("value").cast("double"), F.col("repeats")
+    weights = {"run_start": repeats, "sums": value * repeats, "logs": x_log_x(value) * repeats, "run_no": F.lit(1)}
+    runs = with_running_totals(tally.counts, ["value"], weights, n_rows=tally.n_distinct)
+    place, sums, logs, run_no = (F.col(name) + weight for name, weight in weights.items())
+    level = f"int(bit_count((run_no & -run_no) - 1) DIV {NODE_BITS})"
+    node = f"shiftright(run_no, {NODE_BITS} * ({level} + 1)) * {MAX_TREE_LEVELS} + {level} AS node"
+    knot = F.array(*(figure.cast("double") for figure in (place, sums, logs, value, run_no)))
+    return runs.withColumns({"knot": knot, "run_no": run_no}).selectExpr("value", "run_start", "repeats", "knot", node)
 
 
+@dataclass(frozen=True)
 class _Splitter:
-    """The sorted runs of one column, and the steps that find cuts in segments of them."""
-
-    def __init__(self, tally: Tally, sums: Mapping[str, Column], task_ranks: int):
-        spark = tally.counts.sparkSession
-        self.block_size = max(min(task_ranks, tally.n_rows) // BLOCKS_PER_TASK, 2)
-        runs = sorted_runs(tally, self.block_size, sums).withColumn("value_log", x_log_x(F.col("value")))
-        self.runs = materialize(runs)
-        self.blocks = materialize(_block_summaries(self.runs))
-        self.n_tasks = task_count(spark, 2 * tally.n_rows // task_ranks + 2**SHARED_DEPTHS)
-        # The segments of one depth overlap only at their ends, and are no more than the blocks.
-        self.broadcasts = 3 * (tally.n_rows // self.block_size + 1) * _SEGMENT_ROW_BYTES <= broadcast_limit(spark)
-
-    def _blocks_of(self, segments: DataFrame) -> DataFrame:
-        first, last = (int_div(F.col(end), self.block_size) for end in ("low", "high"))
-        return segments.withColumn("block", F.explode(F.sequence(first, last)))
-
-    def _sent(self, per_block: DataFrame) -> DataFrame:
-        return F.broadcast(per_block) if self.broadcasts else per_block
-
-    def _priced(self, segment_blocks: DataFrame) -> DataFrame:
-        return _priced_ranks(self.runs, self._sent(segment_blocks))
-
-    def best_cuts(self, segments: DataFrame) -> DataFrame:
-        """Each segment's cut: first the block that holds it, then the rank within that block."""
-        segment = Window.partitionBy("low")
-        winning_blocks = (
-            self._priced(_promising(self._blocks_of(segments).join(self._sent(self.blocks), "block")))
-            .groupBy(*_SEGMENT, "block")
-            .agg(F.min("cost").alias("block_cost"))
-            .withColumn("tied_cost", F.min("block_cost").over(segment) + COST_TOLERANCE)
-            .where("block_cost <= tied_cost")
-            .groupBy(*_SEGMENT, "tied_cost")
-            .agg(F.min("block").alias("block"))
-        )
-        cut = F.struct("cut_rank", F.col("value").alias("cut_value"), "cost", "value_log", "sum_to_cut", "logs_to_cut")
-        tied = self._priced(winning_blocks).where("cost <= tied_cost")
-        return tied.groupBy(*_SEGMENT).agg(F.min(cut).alias("cut")).select(*_SEGMENT, "cut.*")
-
-    def remaining_cuts(self, segments: DataFrame, threshold: float, max_depth: float) -> DataFrame:
-        """All cuts of short segments."""
-
-        def split(runs: pa.Table) -> pa.Table:
-            runs = runs.sort_by("first_rank")
-            values = np.repeat(runs["value"].to_numpy(), runs["n_ranks"].to_numpy())
-            cuts = np.array(_split_to_the_end(values, threshold, max_depth - runs["depth"][0].as_py()), np.int64)
-            cut_values = pa.array(values[cuts], runs["value"].type)
-            return pa.table({"cut_rank": cuts + runs["low"][0].as_py(), "cut_value": cut_values})
-
-        n_ranks = F.expr("least(last_rank, high) - greatest(first_rank, low) + 1 AS n_ranks")
-        return (
-            self.runs.join(self._blocks_of(segments.where("high - low >= 2")), "block")
-            .select("low", "depth", "first_rank", "value", n_ranks)
-            .where("n_ranks > 0")
-            .repartition(self.n_tasks, "low")
-            .groupBy("low")
-            .applyInArrow(split, f"cut_rank long, cut_value {self.runs.schema['value'].dataType.simpleString()}")
+    """What tasks do with the runs of one segment, which is named by its ``low`` and ``high`` rank and its ``depth``."""
+
+    threshold: float
+    max_depth: float
+    task_ranks: int
+
+    def step(self, runs: pa.Table) -> pa.Table:
+        """A long segment's proven cuts, the short segments that they leave, and the long ones with their ``nodes``."""
+        figures = runs["knot"].combine_chunks().flatten().to_numpy().reshape(len(runs), -1)
+        order = np.argsort(figures[:, 0])
+        knots = Knots(*(np.append(0, own) for own in figures[order].T))
+        pending = deque([(*(runs[name][0].as_py() for name in ("low", "high", "depth")), True)])
+        cuts, short, unfinished, guesses, n_cuts = [], [], [], set(), 0
+        while pending:
+            low, high, depth, is_known = pending.popleft()
+            if high - low < 2 or depth >= self.max_depth:
+                continue
+            if depth >= SHARED_DEPTHS and high - low < self.task_ranks:
+                short += [(low, high, depth, None)] * is_known
+            elif n_cuts >= STEP_CUTS or len(guesses) >= STEP_NODES:
+                unfinished += [(low, high, depth)] * is_known
+            else:
+                cut, n_cuts = knots.best_cut(low, high), n_cuts + 1
+                guesses.update(cut.guesses.tolist())
+                if is_proven := is_known and not len(cut.guesses):
+                    cuts.append(cut.rank)
+                elif is_known:
+                    unfinished.append((low, high, depth))
+                if cut.cost >= self.threshold:
+                    pending += [(low, cut.rank, depth + 1, is_proven), (cut.rank, high, depth + 1, is_proven)]
+
+        segments = short + [(*segment, _nodes_to_read(knots, guesses, *segment[:2])) for segment in unfinished]
+        layout = pa.schema(dict.fromkeys(("low", "high", "depth"), pa.int64()) | {"nodes": pa.list_(pa.int64())})
+        cuts = np.array(cuts, np.int64)
+        tables = (
+            pa.Table.from_pylist([dict(zip(layout.names, segment)) for segment in segments], layout),
+            pa.table({"cut_rank": cuts, "cut_value": runs["value"].take(order[knots.knot_after(cuts + 1) - 1])}),
         )
+        return pa.concat_tables(tables, promote_options="default").combine_chunks()
+
+    def finish(self, runs: pa.Table) -> pa.Table:
+        """All cuts of a short segment."""
+        runs = runs.sort_by("first_rank")
+        values = np.repeat(runs["value"].to_numpy(), runs["n_ranks"].to_numpy())
+        cuts = np.array(split_to_the_end(values, self.threshold, self.max_depth - runs["depth"][0].as_py()), np.int64)
+        cut_values = pa.array(values[cuts], runs["value"].type)
+        return pa.table({"cut_rank": cuts + runs["low"][0].as_py(), "cut_value": cut_values})
+
+
+def _nodes_to_read(knots: Knots, guesses: set[int], low: int, high: int) -> list[int]:
+    """The nodes of a segment that are at hand, and those that open up each guessed gap and the two beside it."""
+    first, last = knots.knot_after([low + 1, high + 1]).tolist()
+    run_nos = dict(enumerate(knots.run_nos[first - 1 : last + 1].astype(np.int64).tolist(), first - 1))
+    wanted = (knot for knot in range(first, last + 1) if not guesses.isdisjoint((knot - 1, knot, knot + 1)))
+    gaps = ((run_nos[knot - 1], run_nos[knot]) for knot in wanted)
+    finer = {_node_between(before, after) for before, after in gaps if after - before > 1}
+    return sorted(finer.union(_node_of(run_no) for run_no in run_nos.values() if run_no))
+
 
+def _by_segment(runs: DataFrame, n_segments: int, work: Callable[[pa.Table], pa.Table], ddl: str) -> DataFrame:
+    """Call ``work`` on each segment's runs. It returns the columns of ``ddl`` and a ``cut_value``."""
 
-def _halves(cuts: DataFrame, threshold: float, max_depth: float) -> DataFrame:
-    """The two segments on either side of each cut that is still too costly to stop at."""
-    lower = "low, cut_rank, sum_below, logs_below, sum_to_cut, logs_to_cut"
-    upper = "cut_rank, high, sum_to_cut - cut_value, logs_to_cut - value_log, sum_through, logs_through"
-    splitting = cuts.where((F.col("cost") >= threshold) & (F.col("depth") + 1 < max_depth))
-    return splitting.selectExpr(f"stack(2, {lower}, {upper})", "depth + 1").toDF(*_SEGMENT)
+    def apply(table: pa.Table) -> pa.Table:
+        return work(table)
+
+    segments = runs.repartition(task_count(runs.sparkSession, n_segments), "low").groupBy("low")
+    return segments.applyInArrow(apply, f"{ddl}, cut_value {runs.schema['value'].dataType.simpleString()}")
+
+
+def _step(runs: DataFrame, segments: DataFrame, n_segments: int, n_requests: int, splitter: _Splitter) -> DataFrame:
+    """Give every long segment the nodes that it asked for. If the requests are few, the runs are not shuffled."""
+    spark, requests = runs.sparkSession, segments.select("low", "high", "depth", F.explode("nodes").alias("node"))
+    if n_requests * REQUEST_BYTES <= broadcast_limit(spark):
+        requests = F.broadcast(requests)
+    read = runs.join(requests, "node").select("low", "high", "depth", "value", "knot")
+    return _by_segment(read, n_segments, splitter.step, f"{_SEGMENT}, cut_rank long")
+
+
+def _remaining_cuts(runs: DataFrame, segments: DataFrame, n_rows: int, splitter: _Splitter) -> DataFrame:
+    """All cuts of short segments."""
+    block_size = max(min(splitter.task_ranks, n_rows) // BLOCKS_PER_TASK, 2)
+    blocks = f"explode(sequence(low DIV {block_size}, high DIV {block_size})) AS block"
+    n_ranks = F.expr("least(last_rank, high) - greatest(first_rank, low) + 1 AS n_ranks")
+    read = in_blocks(runs, block_size).join(segments.selectExpr("low", "high", "depth", blocks), "block")
+    read = read.select("low", "depth", "first_rank", "value", n_ranks).where("n_ranks > 0")
+    return _by_segment(read, 2 * n_rows // splitter.task_ranks + 2**SHARED_DEPTHS, splitter.finish, "cut_rank long")
 
 
 def entropy_cuts(
@@ -215,30 +187,27 @@ def entropy_cuts(
 
     A segment of more than about ``2 * exp(threshold)`` rows is usually split again, so without
     ``max_depth`` the number of cuts grows with the table. If a few huge values outweigh all others,
-    each cut only peels a sliver off one end and the splitting goes very deep; screen such values out
-    first. ``task_ranks`` is the longest segment that one task takes; it does not affect the result.
+    each cut only peels a sliver off one end and the splitting goes very deep. ``task_ranks`` is the
+    longest segment that one task reads whole; it does not affect the result.
     """
     if max_depth is not None and max_depth < 1:
         raise ValueError(f"max_depth must be at least 1, not {max_depth}")
     tally = tally_values(df, column)
     if not tally.n_rows:
         return tally.counts.selectExpr("repeats AS cut_rank", "value AS cut_value")
-    value, repeats = F.col("value").cast("double"), F.col("repeats")
-    sums = {"sum_before": value * repeats, "logs_before": x_log_x(value) * repeats}
-    least, total, logs = tally.counts.agg(F.min(value), *map(F.sum, sums.values())).first()
-    if least < 0:
+    if tally.least < 0:
         raise ValueError(f"entropy takes the values as weights, so {column!r} must not be negative")
 
-    splitter, max_depth = _Splitter(tally, sums, task_ranks), max_depth or math.inf
-    whole = (0, tally.n_rows - 1, 0.0, 0.0, total, logs, 0)
-    segments = small_frame(df.sparkSession, [whole], ", ".join(f"{name} {kind}" for name, kind in _SEGMENT.items()))
-    is_shared, found = F.expr(f"depth < {SHARED_DEPTHS} OR high - low >= {task_ranks}"), []
-    while not segments.isEmpty():
-        found.append(materialize(splitter.best_cuts(segments)))
-        segments = _halves(found[-1], threshold, max_depth).where(is_shared)
-        if len(found) == MAX_UNIONED_DEPTHS:
-            found = [materialize(reduce(DataFrame.unionByName, found))]
-    upper_cuts = reduce(DataFrame.unionByName, found)
-    short_segments = _halves(upper_cuts, threshold, max_depth).where(~is_shared)
-    lower_cuts = splitter.remaining_cuts(short_segments, threshold, max_depth)
-    return upper_cuts.select(lower_cuts.columns).unionByName(lower_cuts)
+    runs, splitter = materialize(_summed_runs(tally)), _Splitter(threshold, max_depth or math.inf, task_ranks)
+    nodes = _top_nodes(tally.n_distinct)
+    segments = small_frame(df.sparkSession, [(0, tally.n_rows - 1, 0, nodes)], _SEGMENT)
+    found, n_segments, n_requests = [], 1, len(nodes)
+    while n_segments:
+        step = _step(runs, segments, n_segments, n_requests, splitter)
+        step, n_segments, n_requests = measured(materialize, step, F.count("nodes"), F.sum(F.size("nodes")))
+        segments, found = step.where("nodes IS NOT NULL"), [*found, step.where("nodes IS NULL")]
+        if len(found) == MAX_UNIONED_STEPS:
+            found = [materialize(reduce(DataFrame.union, found))]
+    settled = reduce(DataFrame.union, found)
+    lower_cuts = _remaining_cuts(runs, settled.where("cut_rank IS NULL"), tally.n_rows, splitter)
+    return settled.where("cut_rank IS NOT NULL").select(lower_cuts.columns).union(lower_cuts)

@@ -2,47 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import present
 from tablewright.operators.ranking import with_running_totals
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, measured
 from tablewright.session import task_count
 
 
 class Tally(NamedTuple):
-    """Each present ``value`` of a column with its ``repeats``, and how many there are of both."""
+    """Each present ``value`` of a column with its ``repeats``, how many there are of both, and the least."""
 
     counts: DataFrame
     n_distinct: int
     n_rows: int
+    least: object
 
 
 def tally_values(df: DataFrame, column: str) -> Tally:
     """Count a column's values. This is the only pass over ``df``."""
     values = df.select(present(df, column).alias("value")).dropna()
-    counts = materialize(values.groupBy("value").agg(F.count("*").alias("repeats")))
-    return Tally(counts, *counts.selectExpr("count(*)", "coalesce(sum(repeats), 0)").first())
+    counts = values.groupBy("value").agg(F.count("*").alias("repeats"))
+    return Tally(*measured(materialize, counts, F.count("*"), F.coalesce(F.sum("repeats"), F.lit(0)), F.min("value")))
 
 
-def sorted_runs(tally: Tally, block_size: int, sums: Mapping[str, Column] | None = None) -> DataFrame:
-    """Lay a tally out along the ranks, cut at every multiple of ``block_size``.
+def in_blocks(runs: DataFrame, block_size: int) -> DataFrame:
+    """Cut runs, which begin at ``run_start``, at every multiple of ``block_size``.
 
-    A row says that ranks ``first_rank`` to ``last_rank``, all in one ``block``, hold ``value``, whose
-    whole run begins at ``run_start``. Each of ``sums`` becomes its total over the smaller values.
-    Blocks are spread over the tasks, so even a value that fills a third of the table is shared work.
+    A row then says that ranks ``first_rank`` to ``last_rank``, all in one ``block``, hold ``value``.
     """
-    weights = {"run_start": F.col("repeats"), **(sums or {})}
-    runs = with_running_totals(tally.counts, ["value"], weights, n_rows=tally.n_distinct)
     blocks = f"explode(sequence(run_start DIV {block_size}, (run_start + repeats - 1) DIV {block_size})) AS block"
     return (
         runs.selectExpr("*", blocks)
         .withColumn("first_rank", F.expr(f"greatest(run_start, block * {block_size})"))
         .withColumn("last_rank", F.expr(f"least(run_start + repeats, (block + 1) * {block_size}) - 1"))
         .drop("repeats")
-        .repartition(task_count(runs.sparkSession, tally.n_rows // block_size + 1), "block")
     )
+
+
+def sorted_runs(tally: Tally, block_size: int) -> DataFrame:
+    """Lay a tally out along the ranks, ``in_blocks`` that are spread over the tasks.
+
+    Even a value that fills a third of the table is then shared work.
+    """
+    runs = with_running_totals(tally.counts, ["value"], {"run_start": F.col("repeats")}, n_rows=tally.n_distinct)
+    n_tasks = task_count(runs.sparkSession, tally.n_rows // block_size + 1)
+    return in_blocks(runs, block_size).repartition(n_tasks, "block")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
 from tablewright.functions.numbers import leading_character_count
-from tablewright.operators.discretize import chimerge, entropy
+from tablewright.operators.discretize import chimerge, entropy, entropy_search
 from tablewright.operators.discretize.chimerge import chimerge_cuts, rank_classified
 from tablewright.operators.discretize.entropy import entropy_cuts
 from tablewright.operators.discretize.equal_depth import equal_depth_intervals
+from tablewright.operators.discretize.interval_blocks import Block, BorderTest, Order
 from tablewright.operators.discretize.labels import label_intervals
 from tablewright.operators.discretize.natural import natural_edges
 from tablewright.plans import brokers, enrolment
@@ -24,7 +25,7 @@ from tablewright.scratch import materialize
 from tablewright.sources.datasets import RATIOS
 from tests import brute_force
 from tests.conftest import samples_at
-from tests.support import assert_rows, records
+from tests.support import assert_rows, plan_of, records
 
 
 def reported_schools(data_dir):
@@ -67,22 +68,23 @@ def test_enrolment_cuts_and_labels(spark, data_dir):
 
 def test_no_group_holds_the_whole_column_at_default_settings(spark, monkeypatch):
     segment_ranks, block_shares, data_dir = [], [], str(samples_at("sf0.1"))
-    finish, sweep = entropy._Splitter.remaining_cuts, chimerge.sweep
+    finish, orders = entropy._remaining_cuts, chimerge._orders
 
-    def watch_segments(splitter, segments, *settings):
+    def watch_segments(runs, segments, *settings):
         segment_ranks.extend(segment.high - segment.low + 1 for segment in segments.collect())
-        return finish(splitter, segments, *settings)
+        return finish(runs, segments, *settings)
 
-    def watch_blocks(intervals, block_size, significance):
-        block_shares.append(block_size / intervals.count())
-        return sweep(intervals, block_size, significance)
+    def watch_blocks(blocks, test):
+        sizes = [block.outline.n_intervals for block in blocks.values()]
+        block_shares.append(max(sizes) / sum(sizes))
+        return orders(blocks, test)
 
-    monkeypatch.setattr(entropy._Splitter, "remaining_cuts", watch_segments)
-    monkeypatch.setattr(chimerge, "sweep", watch_blocks)
+    monkeypatch.setattr(entropy, "_remaining_cuts", watch_segments)
+    monkeypatch.setattr(chimerge, "_orders", watch_blocks)
     schools = reported_schools(data_dir)
     values = np.sort([school["enrolled"] for school in schools])
     classified = [(s["enrolled"], s["row_id"], s["province"]) for s in schools if s["province"] is not None]
-    in_one_piece = entropy._split_to_the_end(values, 5.2, math.inf)
+    in_one_piece = entropy_search.split_to_the_end(values, 5.2, math.inf)
     assert_rows(enrolment.discretize_entropy(spark, data_dir), zip(in_one_piece, values[in_one_piece].tolist()))
     assert_rows(enrolment.discretize_chimerge(spark, data_dir), brute_force.chimerge(classified, 30, 0.35))
     assert max(segment_ranks) < len(values) / 2 and max(block_shares) < 0.1
@@ -155,7 +157,7 @@ def test_entropy_cuts_worked_by_hand(spark, threshold, ranks):
 
 @pytest.mark.parametrize("max_depth", [None, 2])
 def test_entropy_cuts_across_the_cluster_equal_those_within_a_task(spark, either_join, max_depth, monkeypatch):
-    monkeypatch.setattr("tablewright.operators.discretize.entropy.MAX_UNIONED_DEPTHS", 2)
+    monkeypatch.setattr("tablewright.operators.discretize.entropy.MAX_UNIONED_STEPS", 2)
     draw = random.Random(5)
     values = [0.0] * 15 + [40.0] * 250 + [round(draw.lognormvariate(4, 0.7), 1) for _ in range(450)]
     table = small_frame(spark, zip([*values, None, math.nan]), "`값` double")
@@ -170,6 +172,27 @@ def test_a_few_huge_values_do_not_mislead_the_bounds_on_blocks(spark):
     assert_rows(cuts, brute_force.entropy_cuts(values, 1.0, 6))
 
 
+def test_a_long_chain_of_thin_cuts_takes_few_steps(spark, monkeypatch):
+    steps, step, n_rows, depth = [], entropy._step, 2**20 + 100_000, 60
+    monkeypatch.setattr(entropy, "_step", lambda *arguments: steps.append(1) or step(*arguments))
+    table = spark.range(n_rows).selectExpr("id * id % 100003 + IF(id % 500 = 0, 1000000000, 0) AS x")
+    cuts = entropy_cuts(table, "x", max_depth=depth).collect()
+    values = np.sort(table.toArrow()["x"])
+    monkeypatch.setattr(entropy_search, "DIRECT_RANKS", math.inf)
+    pricing_every_rank = entropy_search.split_to_the_end(values, 5.2, depth)
+    assert sorted(map(tuple, cuts)) == sorted(zip(pricing_every_rank, values[pricing_every_rank].tolist()))
+    assert max(pricing_every_rank) < n_rows - 2**20 and len(steps) <= depth / 10
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_bounds_never_hide_the_cheapest_rank(monkeypatch, seed):
+    random = np.random.default_rng(seed)
+    values = np.sort(np.floor(random.lognormal(seed, 0.5 + seed / 2, 5000)) + 1e7 * (random.random(5000) < seed % 2 / 200))
+    pricing_every_rank = entropy_search.split_to_the_end(values, 3, math.inf)
+    monkeypatch.setattr(entropy_search, "DIRECT_RANKS", 0)
+    assert entropy_search.split_to_the_end(values, 3, math.inf) == pricing_every_rank
+
+
 def test_entropy_refuses_negative_values_and_leaves_two_rows_uncut(spark):
     assert entropy_cuts(spark.range(2), "id").isEmpty()
     with pytest.raises(ValueError, match="negative"):
@@ -192,6 +215,22 @@ def test_chimerge_does_not_depend_on_the_blocks(spark, monkeypatch, n_blocks, ma
     assert_rows(cuts, brute_force.chimerge(rows, 8, 0.35, math.inf if max_sweeps is None else max_sweeps))
 
 
+def test_a_sweep_tests_only_the_borders_beside_a_merge(monkeypatch):
+    classes, ranks, test, tested = np.array([*np.repeat(range(10), 2), 98, 99, 98, 99, 0, 0]), np.arange(26), BorderTest(0.35), []
+    block, passes = Block.of_rows(ranks, ranks, classes, 2, test), test.passes
+    monkeypatch.setattr(test, "passes", lambda lower, *rest: tested.extend(lower.owners) or passes(lower, *rest))
+    assert block.swept(Order(0, None, False), test).cut_ranks.tolist() == [*range(1, 20, 2), 23, 25]
+    assert set(tested) == {9, 10}
+
+
+def test_a_late_sweep_rewrites_only_the_blocks_that_change_and_shuffles_nothing(spark, monkeypatch):
+    written, plans, store = [], [], chimerge._store
+    monkeypatch.setattr(chimerge, "_store", lambda df: plans.append(plan_of(df)) or written.append(df.count()) or store(df))
+    rows = [(rank, rank, str(rank % 2 if rank < 16 else rank // 2)) for rank in range(640)]
+    assert_rows(chimerge_cuts(ranked(spark, rows), "값", "도", size=2), brute_force.chimerge(rows, 2, 0.35))
+    assert written == [32, 1, 1, 1] and not any("Exchange" in plan for plan in plans[1:])
+
+
 def test_equal_depth_splits_a_value_that_spans_several_blocks(spark):
     values = spark.range(100_001).selectExpr("IF(id < 3, id, IF(id < 100000, 9, 10)) AS x")
     edges = {0: (0, 1), 1: (2, 9), 50_000: (10, 10)}
