@@ -7,14 +7,14 @@ element appended.
 A coefficient of level l is thus a signed sum of ``2 ** l`` neighbouring samples, once the signal has
 been extended by copies of its first samples. One aggregate gives all of them. It works in tiers of a
 few levels: a group sums the samples in each of its slots, and its coefficients combine those sums.
-Neighbouring samples are added up before the shuffle.
+Neighbouring samples are added up before the shuffle. The inverse goes down through the same tiers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols, finite
@@ -22,9 +22,12 @@ from tablewright.operators.ranking import with_rank, with_running_totals
 
 DEFAULT_LEVELS = 12
 TIER_LEVELS = 4
+# Positions are 64-bit numbers, and Spark takes the length of a shift modulo 64.
+LONGEST_SHIFT = 63
 
-# Bounds the samples under one coefficient, which one task rebuilds, at about a million.
-MAX_LEVELS = 20
+
+def _halved(number: str, times: str | int) -> str:
+    return f"shiftright({number}, least({times}, {LONGEST_SHIFT}))"
 
 
 def _extended(signals: DataFrame, levels: int) -> DataFrame:
@@ -32,11 +35,12 @@ def _extended(signals: DataFrame, levels: int) -> DataFrame:
 
     An input of one element is left alone: paired with itself, it has no detail and doubles its sum.
     """
-    n_inputs = "(shiftright(length - 1, below) + 1)"
+    levels, n_inputs = min(levels, LONGEST_SHIFT), "(shiftright(length - 1, below) + 1)"
     is_copied = f"shiftright(pos, below) = 0 AND {n_inputs} % 2 = 1 AND {n_inputs} > 1"
     odd_levels = f"filter(sequence(0, {levels - 1}), below -> {is_copied})"
     copies = f"transform({odd_levels}, below -> pos + shiftleft({n_inputs}, below))"
-    places = F.expr(f"explode(IF(pos < {2 ** (levels - 1)}, array_append({copies}, pos), array(pos)))")
+    may_be_copied = f"pos < least({2 ** (levels - 1)}, length DIV 2)"
+    places = F.expr(f"explode(IF({may_be_copied}, array_append({copies}, pos), array(pos)))")
     return signals.withColumns({name: F.col(name).cast("long") for name in ("pos", "length")}).withColumn("pos", places)
 
 
@@ -59,8 +63,8 @@ def haar_decompose(signals: DataFrame, *, by: Sequence[str] = (), levels: int =
     Returns ``by``, ``kind``, ``level_no``, ``idx`` and ``coefficient``: the details of every level and
     the approximation of the last. No value may be missing.
     """
-    if not 1 <= levels <= MAX_LEVELS:
-        raise ValueError(f"levels must be from 1 to {MAX_LEVELS}, not {levels}")
+    if levels < 1:
+        raise ValueError(f"needs at least one level, not {levels}")
     n_slots = 2**TIER_LEVELS
     # The levels above this one pair a lone element with itself.
     top = f"least(length(bin(length - 1)) - int(length = 1), {levels})"
@@ -69,14 +73,14 @@ def haar_decompose(signals: DataFrame, *, by: Sequence[str] = (), levels: int =
         _extended(signals, levels)
         .withColumn("value", F.expr("coalesce(double(value), raise_error('a signal has a gap'))"))
         .withColumn("_below", F.explode(F.lit(list(range(0, levels, TIER_LEVELS)))))
-        .withColumn("_slot", F.expr(f"shiftright(pos, _below) & {n_slots - 1}"))
-        .groupBy(*cols(by), "length", "_below", F.expr(f"shiftright(pos, _below + {TIER_LEVELS}) AS _group"))
+        .withColumn("_slot", F.expr(f"{_halved('pos', '_below')} & {n_slots - 1}"))
+        .groupBy(*cols(by), "length", "_below", F.expr(_halved("pos", f"_below + {TIER_LEVELS}")).alias("_group"))
         .agg(*(F.expr(f"sum(IF(_slot = {slot}, value, 0D)) AS _slot{slot}") for slot in range(n_slots)))
         .selectExpr("*", f"inline({_signed_sums(levels)}) AS (_is_detail, _step, _place, _sum)")
         .withColumn("level_no", F.expr("_below + _step"))
         .withColumn("idx", F.expr(f"shiftleft(_group, {TIER_LEVELS} - _step) + _place"))
         .where(f"level_no = {levels} OR (_is_detail AND level_no < {levels})")
-        .where("idx <= shiftright(length - 1, level_no)")
+        .where(f"idx <= {_halved('length - 1', 'level_no')}")
         .select(
             *cols(by),
             F.expr("IF(_is_detail, 'detail', 'approximation') AS kind"),
@@ -87,23 +91,45 @@ def haar_decompose(signals: DataFrame, *, by: Sequence[str] = (), levels: int =
     )
 
 
-def haar_reconstruct(coefficients: DataFrame, *, by: Sequence[str] = (), levels: int = DEFAULT_LEVELS) -> DataFrame:
+def _unfolded(steps: int) -> str:
+    """SQL for an array of the approximations so many levels below the one in slot 0.
+
+    The other slots hold the details in between as a heap: that of the top level in slot 1, and the two
+    below slot s in 2s and 2s + 1.
+    """
+
+    def value(leaf: int) -> str:
+        terms = (f"{'+-'[leaf >> up - 1 & 1]} _slot{leaf >> up} * {2 ** (-up / 2)!r}D" for up in range(1, steps + 1))
+        return f"_slot0 * {2 ** (-steps / 2)!r}D {' '.join(terms)}"
+
+    return f"array({', '.join(value(leaf) for leaf in range(2**steps, 2 ** (steps + 1)))})"
+
+
+def haar_reconstruct(
+    coefficients: DataFrame, length: Column | int, *, by: Sequence[str] = (), levels: int = DEFAULT_LEVELS
+) -> DataFrame:
     """Invert ``haar_decompose``, taking absent details as 0: ``by``, ``pos`` and the ``restored`` value.
 
-    Each coefficient adds a share of itself to the samples under it. The positions run on through the
-    signal's extension, so join the result to those that are wanted.
+    ``length`` gives each signal's length from its ``by`` columns. In each tier, from the top, an
+    approximation meets the few details below it and unfolds. No group has more than sixteen rows,
+    however many levels there are. Each tier reads its own levels of ``coefficients``, so store them first.
     """
-    block = [*cols(by), "_block"]
-    is_negative = "kind = 'detail' AND getbit(pos, level_no - 1) = 1"
-    return (
-        coefficients.withColumn("_block", F.expr(f"shiftright(idx, {levels} - level_no)"))
-        .withColumn("_share", F.expr("coefficient * pow(2, -level_no / 2)"))
-        .repartition(*block)
-        .selectExpr("*", "explode(sequence(shiftleft(idx, level_no), shiftleft(idx + 1, level_no) - 1)) AS pos")
-        .groupBy(*block, "pos")
-        .agg(F.expr(f"sum(IF({is_negative}, -_share, _share)) AS restored"))
-        .drop("_block")
-    )
+    approximations = coefficients.where("kind = 'approximation'")
+    for below in reversed(range(0, levels, TIER_LEVELS)):
+        steps = min(TIER_LEVELS, levels - below)
+        n_siblings = f"shiftleft(1, {below + steps} - level_no)"
+        details = coefficients.where(f"kind = 'detail' AND level_no BETWEEN {below + 1} AND {below + steps}")
+        places = F.expr(f"idx DIV {n_siblings}"), F.expr(f"{n_siblings} + idx % {n_siblings}")
+        approximations = (
+            approximations.select(*cols(by), "coefficient", F.col("idx").alias("_group"), F.lit(0).alias("_slot"))
+            .union(details.select(*cols(by), "coefficient", *places))
+            .groupBy(*cols(by), "_group")
+            .agg(*(F.expr(f"sum(IF(_slot = {slot}, coefficient, 0D)) AS _slot{slot}") for slot in range(2**steps)))
+            .selectExpr("*", f"posexplode({_unfolded(steps)}) AS (_place, coefficient)")
+            .withColumn("idx", F.expr(f"shiftleft(_group, {steps}) + _place"))
+            .where(F.col("idx") <= F.shiftright(F.lit(length).cast("long") - 1, min(below, LONGEST_SHIFT)))
+        )
+    return approximations.select(*cols(by), F.col("idx").alias("pos"), F.col("coefficient").alias("restored"))
 
 
 def group_signals(df: DataFrame, column: str, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:

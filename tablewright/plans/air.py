@@ -56,7 +56,8 @@ def run_air_wavelet_reduction(
 
     counts = dict(stored.groupBy(by).count().collect())
     n_kept = [counts.get(place, 0) for place in range(len(POLLUTANTS))]
-    table = signals.join(wavelet.haar_reconstruct(stored, by=by, levels=levels), [*by, "pos"]).select(
+    length = F.get(literal_array([own.n_values for own in stats], "long"), "column_no")
+    table = signals.join(wavelet.haar_reconstruct(stored, length, by=by, levels=levels), [*by, "pos"]).select(
         pollutant.alias("pollutant"),
         ROW_ID,
         F.col("value").alias("reading"),

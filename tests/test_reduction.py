@@ -6,12 +6,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
 from tablewright.operators import wavelet
 from tablewright.operators.pca import PrincipalComponents
 from tablewright.plans import air, brokers
 from tablewright.plans.footfall.reduction import pca_variance
+from tablewright.scratch import materialize
 from tablewright.sources.datasets import FOOTFALL_COUNTS, POLLUTANTS, RATIOS
 from tests import brute_force
 from tests.support import assert_rows, complete_rows, rows_of
@@ -42,11 +44,15 @@ def test_haar_keeps_the_energy_of_a_signal_that_needs_no_extension(spark):
     assert sum(row[-2] for row in energies) == pytest.approx(sum((pos % 7) ** 2 for pos in range(8192)))
 
 
-def test_all_coefficients_give_the_signals_back(spark):
+@pytest.mark.parametrize("levels", [1, 5, 24, 66])
+def test_all_coefficients_give_the_signals_back(spark, levels):
     rows = [(n, pos, float(pos**2 % 11), n) for n in (1, 2, 3, 5, 31, 32, 33, 100) for pos in range(n)]
     signals, by = small_frame(spark, rows, SIGNALS), ["길이"]
-    restored = wavelet.haar_reconstruct(wavelet.haar_decompose(signals, by=by, levels=5), by=by, levels=5)
-    assert_rows(signals.join(restored, [*by, "pos"]), [(*row, row[2]) for row in rows])
+    coefficients = materialize(wavelet.haar_decompose(signals, by=by, levels=levels))
+    values = {n: [row[2] for row in rows if row[0] == n] for n, *_ in rows}
+    assert_rows(coefficients, [(n, *row) for n, signal in values.items() for row in brute_force.haar(signal, levels)])
+    restored = wavelet.haar_reconstruct(coefficients, F.col("길이"), by=by, levels=levels)
+    assert_rows(restored, [row[:3] for row in rows])
 
 
 def reduced(signal, least, levels):
