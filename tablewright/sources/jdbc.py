@@ -5,25 +5,33 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.functions.columns import cols
+from tablewright.functions.columns import col, cols
+from tablewright.operators.constraints import utf16_length
 from tablewright.schema import Field, TableSchema
-from tablewright.scratch import run_folder
+from tablewright.scratch import materialize, measured, run_folder
 from tablewright.session import runs_on_one_machine
+from tablewright.sources.key_ranges import balanced_predicates
 
 SETTINGS = "spark.tablewright.jdbc"
 LOAD_ATTEMPTS = 3
+PART, ATTEMPT = "_load_part", "_load_attempt"
 
 # The codes of CHAR, VARCHAR, LONGVARCHAR, NCHAR, NVARCHAR and CLOB in java.sql.Types.
 TEXT_TYPES = (1, 12, -1, -15, -9, 2005)
-# A cast cuts text short, so it is made to a length at which the target column still refuses what is too long.
-CAST_LENGTH = 4000
+# A text column without a declared size gets this one, and is lengthened when a load needs more.
+DEFAULT_TEXT_SIZE = 4000
 
 
 class DeclaredColumn(NamedTuple):
@@ -37,7 +45,7 @@ class DeclaredColumn(NamedTuple):
 
 def _sql_type(column: Field) -> str:
     if column.type == "string":
-        return f"VARCHAR({column.size or CAST_LENGTH})"
+        return f"VARCHAR({column.size})"
     return {"bigint": f"DECIMAL({column.size or 19}, 0)", "double": "DOUBLE PRECISION"}[column.type]
 
 
@@ -46,6 +54,15 @@ def _records(result: JavaObject, *names: str) -> list[tuple[str, ...]]:
         return [tuple(map(result.getString, names)) for _ in iter(result.next, False)]
 
 
+def _with_attempt(rows: DataFrame) -> DataFrame:
+    """Tag each row with the run of the task that writes it. No two runs in an application share that number."""
+
+    def attempt(parts: pa.Array) -> pa.Array:
+        return pa.repeat(TaskContext.get().taskAttemptId(), len(parts))
+
+    return rows.withColumn(ATTEMPT, F.arrow_udf(attempt, "long").asNondeterministic()(PART))
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection. ``options`` holds the login and any other option of Spark's JDBC source.
@@ -84,39 +101,63 @@ class Database:
         return mark + column.replace(mark, mark * 2) + mark
 
     def replace_table(self, table: str, rows: DataFrame) -> int:
-        """Create ``table`` or empty it, insert ``rows`` in batches, and return their number.
-
-        Each task commits its own rows, so a task that is lost after its commit inserts them twice
-        when it runs again. The load therefore counts the table and starts over if it holds too many.
-        """
-        options = {**self.options, "truncate": "true", "batchsize": str(self.batch_size)}
-        expected = rows.count()
-        spread = rows.repartition(self.connections)
-        for _ in range(LOAD_ATTEMPTS):
-            spread.write.jdbc(self.url, table, "overwrite", options)
-            stored = int(self.read_query(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}").first()[0])
-            if stored == expected:
-                return stored
-        raise RuntimeError(f"{table} holds {stored} rows after loading {expected}")
+        """Create ``table``, with the types that Spark chooses, or empty it; insert ``rows`` and return their number."""
+        self._append(table, rows.limit(0))
+        return self._load(table, materialize(self._in_parts(rows)), {name: self.quote(name) for name in rows.columns})
 
     def load_declared(self, schema: TableSchema, rows: DataFrame) -> int:
         """Create the schema's table, with its sizes and key, or empty it; insert ``rows`` and return their number.
 
-        The tasks fill an unconstrained table of this load's own, where a repeated task breaks no key.
-        One transaction then moves the rows, and fails if the database refuses any of them.
+        If the database refuses any row, the table keeps its old ones. No text is cut short on the way.
         """
-        spark, incoming = rows.sparkSession, f"incoming_{uuid.uuid4().hex[:16]}"
-        names = [self.quote(name) for name in schema.names]
-        self.execute(spark, self._declarations(schema, self.declared_columns(spark, schema.name)))
-        is_text = [column.type == "string" for column in schema.fields]
-        values = [f"CAST({name} AS VARCHAR({CAST_LENGTH}))" if text else name for name, text in zip(names, is_text)]
-        insert = f"INSERT INTO {schema.name} ({', '.join(names)}) SELECT {', '.join(values)} FROM {incoming}"
-        n_rows = self.replace_table(incoming, rows.select(cols(schema.names)))
+        spark, texts = rows.sparkSession, [column.name for column in schema.fields if column.type == "string"]
+        lengths = (F.max(utf16_length(col(name))) for name in texts)
+        parts, _, *longest = measured(materialize, self._in_parts(rows.select(cols(schema.names))), F.count("*"), *lengths)
+        room = {name: max(length or 0, DEFAULT_TEXT_SIZE) for name, length in zip(texts, longest)}
+        sized = replace(schema, fields=tuple(replace(c, size=c.size or room.get(c.name)) for c in schema.fields))
+        self.execute(spark, self._declarations(sized, self.declared_columns(spark, schema.name)))
+        casts = {name: f"CAST({self.quote(name)} AS VARCHAR({size}))" for name, size in room.items()}
+        return self._load(schema.name, parts, {name: casts.get(name, self.quote(name)) for name in schema.names})
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.connections).withColumn(PART, F.spark_partition_id())
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.write.jdbc(self.url, table, "append", {**self.options, "batchsize": str(self.batch_size)})
+
+    def _load(self, table: str, parts: DataFrame, values: Mapping[str, str]) -> int:
+        """Have tasks fill an unconstrained table of this load's own, and then move its rows in one transaction."""
+        spark, incoming = parts.sparkSession, f"incoming_{uuid.uuid4().hex[:16]}"
+        sizes = dict(parts.groupBy(PART).count().collect())
+        self._append(incoming, parts.withColumn(ATTEMPT, F.lit(0).cast("long")).limit(0))
         try:
-            self.execute(spark, [f"TRUNCATE TABLE {schema.name}", insert])
+            attempts = ", ".join(map(str, self._complete_attempts(incoming, parts, sizes)))
+            insert = (
+                f"INSERT INTO {table} ({', '.join(map(self.quote, values))}) "
+                f"SELECT {', '.join(values.values())} FROM {incoming} WHERE {self.quote(ATTEMPT)} IN ({attempts})"
+            )
+            self.execute(spark, [f"TRUNCATE TABLE {table}", insert] if sizes else [f"TRUNCATE TABLE {table}"])
         finally:
             self.execute(spark, [f"DROP TABLE {incoming}"])
-        return n_rows
+        return sum(sizes.values())
+
+    def _complete_attempts(self, incoming: str, parts: DataFrame, sizes: Mapping[int, int]) -> list[int]:
+        """Insert until every part has been inserted whole by some run of a task, and return one such run for each.
+
+        Every task commits on its own, so one that is lost after its commit inserts its rows again. The
+        tags keep the two runs apart. If the whole job fails, only the parts that are missing are sent again.
+        """
+        tags, complete, failure = f"{self.quote(PART)}, {self.quote(ATTEMPT)}", {}, None
+        for _ in range(LOAD_ATTEMPTS):
+            try:
+                self._append(incoming, _with_attempt(parts.where(~F.col(PART).isin(list(complete)))))
+            except (Py4JJavaError, PySparkException) as error:
+                failure = error
+            counts = self.read_query(parts.sparkSession, f"SELECT {tags}, COUNT(*) AS n FROM {incoming} GROUP BY {tags}")
+            complete = {int(part): int(attempt) for part, attempt, n_rows in counts.collect() if n_rows == sizes[part]}
+            if len(complete) == len(sizes):
+                return list(complete.values())
+        raise RuntimeError(f"{len(sizes) - len(complete)} parts of the load could not be inserted") from failure
 
     def _declarations(self, schema: TableSchema, existing: Sequence[DeclaredColumn]) -> list[str]:
         """SQL that creates the table, or lengthens its text columns where the schema has outgrown them."""
@@ -168,16 +209,17 @@ class Database:
                 connection.rollback()
 
     def read_query(self, spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
-        """Have the database answer ``sql``. Give a large answer an integer column to ``split_by`` between tasks."""
-        options = {"fetchsize": str(self.batch_size), **self.options}
+        """Have the database answer ``sql``.
+
+        Give a large answer an integer column to ``split_by``. The database then first counts the rows along
+        it, so that all tasks read about equally many, however unevenly the values are spread.
+        """
+        options, answer, predicates = {"fetchsize": str(self.batch_size), **self.options}, f"({sql}) answer", None
         if split_by:
-            column = self.quote(split_by)
-            bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM ({sql}) answer"
-            low, high = self.read_query(spark, bounds).first()
-            if low is not None:
-                options |= {"partitionColumn": split_by, "lowerBound": str(int(low)), "upperBound": str(int(high))}
-                options["numPartitions"] = str(self.connections)
-        return spark.read.jdbc(self.url, f"({sql}) answer", properties=options)
+            predicates = balanced_predicates(
+                lambda query: self.read_query(spark, query).collect(), answer, self.quote(split_by), self.connections
+            )
+        return spark.read.jdbc(self.url, answer, predicates=predicates, properties=options)
 
     def read_table(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """All rows of ``table``."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
@@ -16,9 +17,11 @@ from tablewright.plans import deliveries
 from tablewright.plans.database import database_bulk_load, describe_table
 from tablewright.plans.footfall import inspection
 from tablewright.plans.footfall.tables import read_footfall
-from tablewright.scratch import CHECKPOINT_DIR, WAREHOUSE_DIR, materialize, shared_folder
+from tablewright.schema import Field, TableSchema
+from tablewright.scratch import CHECKPOINT_DIR, WAREHOUSE_DIR, materialize, run_folder, scratch_scope, shared_folder, stage
 from tablewright.sources.datasets import PORT_TRAFFIC
-from tablewright.sources.jdbc import Database
+from tablewright.sources.jdbc import PART, Database
+from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.readers import read_table
 from tablewright.sources.warehouse import Warehouse
 from tests.support import assert_rows, records, rows_of
@@ -34,52 +37,107 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     before = set(folder.glob("*/rdd-*"))
     kept = materialize(spark.range(5))
     assert set(folder.glob("*/rdd-*")) - before and kept.count() == 5
-    assert Path(Warehouse.scratch(spark).folder).parents[1] == folder
+    assert Path(Warehouse.scratch(spark).folder.removeprefix("file:")).parents[1] == folder
+
+
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    outside = stage(spark.range(3))
+    before = set(Path(run_folder(spark)).parent.glob("*/*"))
+    with scratch_scope(spark):
+        assert stage(materialize(outside)).count() == 3
+        made = set(Path(run_folder(spark)).parent.glob("*/*")) - before
+    assert len(made) == 2 and not any(path.exists() for path in made) and outside.count() == 3
 
 
 def test_a_cluster_gets_no_local_folder_or_embedded_database():
     assert shared_folder(session_on("yarn", {CHECKPOINT_DIR: "hdfs:///shared/"})) == "hdfs:///shared"
     assert shared_folder(session_on("yarn", {WAREHOUSE_DIR: "hdfs:///tables"})) == "hdfs:///tables"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        shared_folder(session_on("yarn", {WAREHOUSE_DIR: f"file:{Path.cwd()}/spark-warehouse"}))
     with pytest.raises(RuntimeError, match="jdbc.url"):
         Database.from_session(session_on("yarn", {}))
 
 
 def test_replacing_a_table_adds_no_rows_and_is_seen_by_a_later_run(spark, warehouse):
-    assert not warehouse.exists("항만")
-    warehouse.replace("항만", spark.range(5))
-    warehouse.replace("항만", spark.range(3))
-    assert_rows(Warehouse(spark, warehouse.folder).read("항만"), zip(range(3)))
-    assert_rows(spark.sql("SELECT * FROM `항만`"), zip(range(3)))
+    assert not warehouse.exists("harbours")
+    warehouse.replace("harbours", spark.range(5))
+    warehouse.replace("harbours", spark.range(3))
+    assert_rows(Warehouse(spark, warehouse.folder, "a_later_catalog").read("harbours"), zip(range(3)))
+    assert_rows(spark.sql("SELECT * FROM harbours"), zip(range(3)))
+    assert_rows(spark.newSession().table(warehouse.table("harbours")), zip(range(3)))
 
 
 def test_an_update_that_stops_midway_loses_no_rows(spark, warehouse):
     warehouse.replace("counts", spark.range(100))
     with pytest.raises(Exception, match="stopped"):
         warehouse.update("counts", lambda rows: rows.selectExpr("IF(id = 99, raise_error('stopped'), -id) AS id"))
-    Path(warehouse.path("counts"), "v00000007").mkdir()
+    assert_rows(Warehouse(spark, warehouse.folder, "after_the_stop").read("counts"), zip(range(100)))
     assert_rows(warehouse.read("counts"), zip(range(100)))
     assert_rows(warehouse.update("counts", lambda rows: rows.where("id < 2")), zip(range(2)))
 
 
-def test_only_versions_of_the_same_run_are_removed(spark, warehouse):
-    warehouse.replace("t", spark.range(1))
-    later_run = Warehouse(spark, warehouse.folder, keep_versions=2)
-    for n_rows in (2, 3, 4):
-        later_run.replace("t", spark.range(n_rows))
-    assert sorted(path.name[-1] for path in Path(warehouse.path("t")).iterdir()) == ["1", "3", "4"]
-    assert [path[-1] for path in later_run.superseded("t")] == ["1"]
+def test_earlier_rows_are_never_removed_but_listed(spark, warehouse):
+    tables = [warehouse.replace("t", spark.range(n_rows)) for n_rows in (1, 2, 3)]
+    assert [table.count() for table in tables] == [1, 2, 3]
+    assert [spark.read.parquet(folder).count() for folder in warehouse.superseded("t")] == [1, 2]
+
+
+def numbered(spark, start, end, step):
+    return spark.range(start, end).withColumn("step", F.lit(step))
+
+
+def test_a_small_merge_rewrites_only_the_partitions_of_its_keys(spark, warehouse):
+    table = KeyedTable(warehouse, "t", "id", "step", n_parts=20)
+    before = set(table.merge(numbered(spark, 0, 10_000, 0)).inputFiles())
+    after = KeyedTable(warehouse, "t", "id", "step").merge(numbered(spark, 9999, 10_001, 1).selectExpr("step", "int(id)"))
+    assert spark.read.parquet(*set(after.inputFiles()) - before).count() < 1200
+    assert_rows(after, [(key, int(key >= 9999)) for key in range(10_001)])
+
+
+def test_a_merge_that_stopped_between_two_partitions_is_completed_by_running_it_again(spark, warehouse, monkeypatch):
+    table, point = KeyedTable(warehouse, "t", "id", "step", n_parts=4), KeyedTable._point
+    table.merge(numbered(spark, 0, 100, 0))
+
+    def point_and_stop(*arguments):
+        point(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(KeyedTable, "_point", point_and_stop)
+        table.merge(numbered(spark, 0, 100, 1))
+    assert_rows(table.read().select("id"), zip(range(100)))
+    assert_rows(table.merge(numbered(spark, 0, 100, 1)), [(key, 1) for key in range(100)])
+
+
+def test_a_catalog_that_forgot_a_keyed_table_does_not_start_it_afresh(spark, warehouse):
+    KeyedTable(warehouse, "t", "id", "step").merge(numbered(spark, 0, 3, 0))
+    with pytest.raises(LookupError, match="metastore"):
+        KeyedTable(Warehouse(spark, warehouse.folder, "forgetful"), "t", "id", "step").merge(numbered(spark, 0, 1, 1))
+
+
+APPLICATION = """
+import sys
+from tablewright.schema import Field, TableSchema
+from tablewright.session import METASTORE, build_session
+from tablewright.sources.declared_table import DeclaredTable
+from tablewright.sources.keyed_table import KeyedTable
+from tablewright.sources.warehouse import Warehouse
+
+spark, run = build_session("local[1]", {**METASTORE, "spark.sql.shuffle.partitions": "2"}), int(sys.argv[1])
+warehouse, rows = Warehouse(spark, "tables", "kept"), spark.range(run, run + 2).selectExpr("id", f"{run} AS run")
+declared = DeclaredTable(warehouse, TableSchema("log", (Field("id", "bigint", size=3), Field("run", size=1))))
+if run == 0:
+    warehouse.create_view("n_logged", f"SELECT count(*) AS n FROM {declared.name}")
+declared.insert(rows)
+print(warehouse.read("n_logged").first().n, KeyedTable(warehouse, "latest", "id", "run").merge(rows).count())
+"""
 
 
-def test_small_merges_write_little_until_a_whole_version_pays(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), keep_versions=2)
-    warehouse.merge("t", spark.range(10_000).selectExpr("id", "0 AS step"), "id")
-    written = []
-    for step in range(1, 8):
-        warehouse.merge("t", spark.range(9500 + 400 * step, 10_000 + 400 * step).withColumn("step", F.lit(step)), "id")
-        written.append(spark.read.parquet(str(max(tmp_path.glob("t/v*")))).count())
-    assert written[:2] == [500, 900] and sum(n_rows > 10_000 for n_rows in written) == 1
-    assert_rows(spark.table("t"), [(key, min(max((key - 9500) // 400, 0), 7)) for key in range(12_800)])
-    assert len(list(tmp_path.glob("t/v*"))) <= 3
+def test_views_and_declared_and_keyed_tables_outlive_an_application_that_has_a_metastore(tmp_path, monkeypatch):
+    monkeypatch.setenv("PYTHONPATH", str(Path(__file__).parents[1]), prepend=":")
+    for run, printed in enumerate(["2 2", "4 3"]):
+        done = subprocess.run([sys.executable, "-c", APPLICATION, str(run)], cwd=tmp_path, capture_output=True, text=True)
+        assert done.stdout.strip() == printed, done.stderr[-3000:]
 
 
 def test_a_table_name_cannot_leave_the_warehouse(warehouse):
@@ -158,31 +216,43 @@ def test_the_login_comes_from_the_session_and_stays_out_of_logs():
     assert "secret" not in repr(database)
 
 
-def test_a_database_load_that_inserted_rows_twice_starts_over(spark, monkeypatch):
-    write, writes = DataFrameWriter.jdbc, []
+def test_a_load_keeps_one_run_of_each_task_and_sends_only_a_lost_part_again(spark, monkeypatch):
+    append, parts_sent = Database._append, []
 
-    def write_twice_at_first(writer, url, table, mode, properties):
-        write(writer, url, table, mode, properties)
-        if not writes:
-            write(writer, url, table, "append", properties)
-        writes.append(table)
+    def repeat_one_task_and_lose_half_of_another(database, table, rows):
+        if table.startswith("incoming") and (parts := {part for part, in rows_of(rows.select(PART))}):
+            parts_sent.append(parts)
+            if len(parts_sent) == 1:
+                append(database, table, rows.where(f"{PART} = 0"))
+                append(database, table, rows.where(f"{PART} <> 1 OR `번호` % 2 = 0"))
+                rows = rows.where("raise_error('executor lost') IS NULL")
+        append(database, table, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
-    database, rows = Database.from_session(spark), [(1, "똠 "), (None, None), (2**40, "😀")]
-    assert database.replace_table("retried", small_frame(spark, rows, "`번호` long, name string")) == 3
-    assert len(writes) == 2
+    monkeypatch.setattr(Database, "_append", repeat_one_task_and_lose_half_of_another)
+    database, rows = Database.from_session(spark), [*((n, "똠 ") for n in range(60)), (None, None), (2**40, "😀")]
+    assert database.replace_table("retried", small_frame(spark, rows, "`번호` long, name string")) == 62
+    assert parts_sent == [{0, 1, 2, 3}, {1}]
     assert_rows(database.read_table(spark, "retried", split_by="번호"), rows)
 
 
-@pytest.mark.parametrize(("small_bytes", "n_folders"), [(2**20, 2), (1, 8)], ids=["small", "large"])
-def test_only_small_appended_folders_are_combined(spark, tmp_path, monkeypatch, small_bytes, n_folders):
-    monkeypatch.setattr("tablewright.sources.warehouse.SMALL_FOLDERS", 3)
-    monkeypatch.setattr("tablewright.sources.warehouse.SMALL_FOLDER_BYTES", small_bytes)
-    earlier_run, this_run = (Warehouse(spark, str(tmp_path), keep_versions=2) for _ in range(2))
-    earlier_run.append("log", spark.range(2), 0)
-    first_files = earlier_run.read("log").inputFiles()
-    for batch_id in range(1, 8):
-        table = this_run.append("log", spark.range(batch_id, batch_id + 2), batch_id)
-        assert_rows(table, [(start + step,) for start in range(batch_id + 1) for step in (0, 1)])
-    assert len({Path(file).parent for file in table.inputFiles()}) == n_folders
-    assert this_run.last_batch("log") == 7 and spark.read.parquet(*first_files).count() == 2
+def test_long_text_is_stored_whole_or_refused(spark):
+    database, schema = Database.from_session(spark), TableSchema("notes", (Field("free"), Field("sized", size=4500)))
+    for rows in ([("a", "b")], [("😀" * 5000, "긴" * 4500)]):
+        database.load_declared(schema, small_frame(spark, rows, "free string, sized string"))
+    with pytest.raises(Py4JJavaError):
+        database.load_declared(schema, small_frame(spark, [("a", "긴" * 5000)], "free string, sized string"))
+    assert_rows(database.read_table(spark, "notes"), rows)
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [[*range(2000), 2**62], [-(2**63), 2**63 - 1, *(2**power + n for power in range(6, 60) for n in range(30))], []],
+    ids=["one remote", "ever sparser", "none"],
+)
+def test_no_task_reads_twice_its_share_however_the_ids_are_spread(spark, ids):
+    database, rows = Database.from_session(spark), [*zip(ids), (None,)]
+    database.replace_table("uneven", small_frame(spark, rows, "id long"))
+    answer = database.read_table(spark, "uneven", split_by="id")
+    assert_rows(answer, rows)
+    most = max(n_rows for _, n_rows in rows_of(answer.groupBy(F.spark_partition_id()).count()))
+    assert most <= 1.5 * len(rows) / database.connections + 1
