@@ -16,6 +16,8 @@ from tablewright.plans import (
     database,
     deliveries,
     enrolment,
+    firm_exchange,
+    firm_register,
     firms,
     flowers,
     ports,
@@ -23,9 +25,9 @@ from tablewright.plans import (
     universities,
     untyped,
 )
-from tablewright.plans.footfall import association, reduction
+from tablewright.plans.footfall import association, outliers, reduction
 from tablewright.plans.job import JobResult
-from tablewright.session import build_session
+from tablewright.session import METASTORE, build_session
 from tablewright.sources.jdbc import Database
 from tablewright.sources.warehouse import Warehouse
 
@@ -37,10 +39,14 @@ JOBS: Mapping[str, Callable[..., JobResult]] = {
     "port_normalization": ports.run_port_normalization,
     "footfall_correlation": association.run_footfall_correlation,
     "footfall_sampling": reduction.run_footfall_sampling,
+    "footfall_outlier_cleaning": outliers.run_footfall_outlier_cleaning,
     "firm_independence": firms.run_firm_independence,
+    "firm_csv_exchange": firm_exchange.run_firm_csv_exchange,
+    "firm_register": firm_register.run_firm_register,
     "university_cube": universities.run_university_cube,
     "university_export": database.run_university_export,
     "flower_tree": flowers.run_flower_tree,
+    "flower_depth_selection": flowers.run_flower_depth_selection,
     "attribute_selection": flowers.run_attribute_selection,
     "air_wavelet": air.run_air_wavelet,
     "air_wavelet_reduction": air.run_air_wavelet_reduction,
@@ -79,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input", help="a Parquet table, a CP949 CSV file or a folder of such files")
         command.add_argument("warehouse", help="the folder that receives the job's tables")
-        command.add_argument("--catalog-database", help="also register the tables in this database of Spark's catalog")
+        command.add_argument("--catalog-database", help="keep the tables and views in this database of the metastore")
         for option, default in job_options(name).items():
             parse = str if isinstance(default, str) else json.loads
             flag = "--" + option.replace("_", "-")
@@ -90,7 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, store its outputs and print its report."""
     given = build_parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(settings=METASTORE if given.catalog_database else None)
     warehouse = Warehouse(spark, given.warehouse, given.catalog_database)
     options = {option: getattr(given, option) for option in job_options(given.job)}
     result = run_job(spark, given.job, given.input, warehouse, **options)

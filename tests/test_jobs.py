@@ -23,10 +23,14 @@ INPUTS = {
     "port_normalization": datasets.PORT_TRAFFIC,
     "footfall_correlation": datasets.FOOTFALL,
     "footfall_sampling": datasets.FOOTFALL.select(*datasets.FOOTFALL_COUNTS),
+    "footfall_outlier_cleaning": datasets.FOOTFALL.select(*datasets.FOOTFALL_COUNTS),
     "firm_independence": datasets.FIRMS,
+    "firm_csv_exchange": datasets.FIRMS,
+    "firm_register": datasets.FIRMS,
     "university_cube": datasets.UNIVERSITIES,
     "university_export": datasets.UNIVERSITIES,
     "flower_tree": datasets.FLOWERS,
+    "flower_depth_selection": datasets.FLOWERS,
     "attribute_selection": datasets.FLOWERS,
     "air_wavelet": datasets.AIR_READINGS,
     "air_wavelet_reduction": datasets.AIR_READINGS,
@@ -40,7 +44,11 @@ INPUTS = {
 }
 
 # Random draws follow the row ids, which a file does not carry; these columns do not depend on the draw.
-COLUMNS_FREE_OF_CHANCE = {"flower_tree": ["subset"], "footfall_sampling": ["technique", "stratum", "stratum_rows"]}
+COLUMNS_FREE_OF_CHANCE = {
+    "flower_tree": ["subset"],
+    "footfall_sampling": ["technique", "stratum", "stratum_rows"],
+    "footfall_outlier_cleaning": ["row_id"],
+}
 
 
 def write_csv(data_dir, schema, path):
@@ -118,6 +126,14 @@ def test_the_published_cube_survives_other_cube_queries(spark, sample_dir):
     assert_rows(spark.table("student_cube").drop("n_schools"), expected)
 
 
+def test_the_cube_view_follows_a_later_load_in_another_session(spark, sample_dir, warehouse):
+    universities.run_university_cube(spark, table_path(sample_dir, datasets.UNIVERSITIES), warehouse)
+    other, query = spark.newSession(), f"SELECT n_schools FROM {warehouse.table('student_cube')} WHERE cuboid = 7"
+    assert other.sql(query).first()[0] > 3
+    warehouse.update("universities_loaded", lambda schools: schools.limit(3))
+    assert other.sql(query).first()[0] == 3
+
+
 def test_flower_subsets_are_standardized_by_the_training_rows(spark, sample_dir):
     result = flowers.run_flower_tree(spark, table_path(sample_dir, datasets.FLOWERS))
     subsets = result.side("standardized").toPandas().groupby("subset")["petal_width"]

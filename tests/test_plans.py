@@ -16,6 +16,7 @@ from tablewright.plans import (
     colleges,
     deliveries,
     enrolment,
+    firm_exchange,
     firms,
     flowers,
     ports,
@@ -23,7 +24,7 @@ from tablewright.plans import (
     universities,
     untyped,
 )
-from tablewright.plans.footfall import association, cleaning, reduction
+from tablewright.plans.footfall import association, cleaning, outliers, reduction
 from tests.support import assert_scalable_plan, plan_of
 
 
@@ -70,7 +71,7 @@ def test_ranking_shuffles_once_and_the_wavelet_transform_once_more(spark, sample
     [
         (ports.port_normalization_job, "port_traffic", 2),
         (springs.spring_missing_values_job, "spring_tests", 3),
-        (flowers.flower_tree_job, "flowers", 5),
+        (flowers.flower_tree_job, "flowers", 4),
     ],
 )
 def test_a_job_reads_its_source_only_a_few_times(spark, sample_dir, evaluated, query, table, most):
@@ -99,11 +100,14 @@ def test_a_job_reads_its_source_only_a_few_times(spark, sample_dir, evaluated, q
         enrolment.discretize_entropy,
         enrolment.enrolment_discretization_job,
         enrolment.entropy_interval_labels,
+        firm_exchange.firm_csv_exchange_job,
         firms.approx_distinct_counts,
+        flowers.flower_depth_selection_job,
         flowers.flower_tree_job,
         flowers.tree_attribute_selection,
         flowers.tree_node_profile,
         flowers.tree_score_unlabelled,
+        outliers.footfall_outlier_cleaning_job,
         ports.approx_equal_depth_cuts,
         reduction.footfall_sampling_job,
         reduction.kmeans_centres,
