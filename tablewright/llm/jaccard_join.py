@@ -1,17 +1,10 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 Every link is found by a T-occurrence search (``divide_skip``) in an inverted index of whole shingle
-sets. The index is cut into shards of bounded size, and Spark's work is to bring each text to the few
-shards in which it can find something:
-
-1. Texts that are similar to no other stay where they are (``set_parts``), and equal sets collapse.
-2. A text is indexed in one shard, beside those that have the same rare shingle, and searches that shard.
-3. A rare shingle whose holders are still not all connected is contested. Holders outside its largest
-   component, the strays, search every other shard that has it. Of two similar texts in different
-   components one is always such a stray (``rare_shingles``), so no link is lost.
-
-Searches skip the texts that are already connected with the query and return spanning links. A large
-group of near copies therefore takes linear time, and is never expanded into pairs.
+sets. Texts that are similar to no other stay where they are (``set_parts``), and equal sets collapse. The
+index of the others is cut into shards, and each text searches only the few that can hold a partner
+(``text_shards``). A search skips the texts that are already connected with its query, so a large group
+of near copies takes linear time.
 """
 
 from __future__ import annotations
@@ -24,27 +17,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablewright.llm.batches import with_computed
 from tablewright.llm.bloom import RepeatFilter
-from tablewright.llm.components import connected_components
 from tablewright.llm.divide_skip import InvertedLists
 from tablewright.llm.documents import DOC_KEY, packed, text_or_empty
-from tablewright.llm.group_links import map_groups
-from tablewright.llm.rare_shingles import shared_rare_shingles, with_shingles
 from tablewright.llm.set_parts import SKETCH, sketch_sets
 from tablewright.llm.shingles import numbered_shingles
-from tablewright.operators.joins import GROUP_ROWS, Lookup, attach, with_group_stats
+from tablewright.llm.text_shards import SHARD_SHINGLES, TextShards
+from tablewright.operators.joins import GROUP_ROWS, Lookup
 from tablewright.scratch import materialize, measured, stage
 
-SHARD_SHINGLES = 200_000
-# However short a text is, it takes this share of a shard, which bounds the texts in one.
-LEAST_SHARD_SHARE = 1 / 1000
 FILTER_BITS_PER_PART = 16
-# So many connected strays first send one scout, whose link may spare all of them the journey.
-SCOUTING_STRAYS = 32
-STRAYS_PER_SALT = 1024
 CAN_LINK = "n_shingles > 0 AND doc_id IS NOT NULL"
 
 
@@ -70,101 +54,6 @@ def search_shard(threshold: Fraction, shingle_words: int, _: tuple, rows: list[t
     yield from {(root, label) for root, label in zip(roots, labels.tolist()) if root != label}
 
 
-class _ShardedIndex:
-    """Distinct texts (``node``, ``text``), each at home in one shard, and the rare shingles that they share."""
-
-    def __init__(self, texts: DataFrame, threshold: Fraction, shingle_words: int, shard_shingles: int) -> None:
-        self._search = partial(search_shard, threshold, shingle_words)
-        load = F.greatest(F.size("shingles") / shard_shingles, F.lit(LEAST_SHARD_SHARE))
-        sets = with_shingles(texts, shingle_words).withColumns({"member": F.monotonically_increasing_id(), "load": load})
-        self._sets = stage(sets)
-        self._postings = stage(shared_rare_shingles(self._sets, threshold))
-        homes = self._postings.groupBy("member").agg(F.max(F.struct("n_holders", "shingle"))["shingle"].alias("home"))
-        homes = materialize(homes.join(self._sets.select("member", "node", "load"), "member"))
-        shard = F.xxhash64("home", F.pmod(F.xxhash64("member"), F.col("n_shards"))).alias("shard")
-        sized = with_group_stats(homes, {"n_shards": F.ceil(F.sum("load"))}, ["home"])
-        self._members = sized.select("member", "node", "load", shard)
-
-    def components(self) -> DataFrame:
-        """``node`` and ``component`` of every text that is linked with another."""
-        at_home = self._members.selectExpr("shard", "0L AS party", "false AS is_visitor", "node AS root", "member")
-        components = connected_components(self._links(at_home))
-        members, contested = self._contested(components)
-        scouts, n_scouts = measured(materialize, _scouts(contested), F.count("*"))
-        if n_scouts:
-            components = connected_components(components.union(self._links(_meetings(members, scouts))))
-            members, contested = self._contested(components)
-        visits, n_visits = measured(materialize, _visits(contested), F.count("*"))
-        if n_visits:
-            components = connected_components(components.union(self._links(_meetings(members, visits))))
-        return components
-
-    def _links(self, meetings: DataFrame) -> DataFrame:
-        texts = self._sets.select("member", F.col("text").cast("binary"))
-        dealt = meetings.join(texts, "member").select("shard", "party", "is_visitor", "root", "text")
-        return materialize(map_groups(dealt, 2, self._search, StructType.fromDDL("node long, root long")))
-
-    def _contested(self, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The members with their ``root`` so far, and the postings of contested shingles with their ``leader``."""
-        rooted = self._members.join(components, "node", "left")
-        members = materialize(rooted.select("member", "load", "shard", F.coalesce("component", "node").alias("root")))
-        postings = self._postings.join(members.drop("load"), "member")
-        leaders = (
-            postings.groupBy("shingle", "root")
-            .agg(F.count("*").alias("n_members"), F.min("shard").alias("shard"))
-            .groupBy("shingle")
-            .agg(F.max(F.struct("n_members", "root", "shard")).alias("leader"), F.sum("n_members").alias(GROUP_ROWS))
-            .where(F.col("leader.n_members") < F.col(GROUP_ROWS))
-        )
-        return members, stage(attach(postings, leaders, ["shingle"], "inner", null_matters=False))
-
-
-def _scouts(contested: DataFrame) -> DataFrame:
-    """For every large party of connected strays, its most promising ``member`` and a ``shard`` of the leader."""
-    return (
-        contested.where("root <> leader.root")
-        .groupBy("shingle", "root", F.col("leader.shard").alias("shard"))
-        .agg(F.max_by("member", F.col("reach") / F.col("size")).alias("member"), F.count("*").alias("n_strays"))
-        .where(F.col("n_strays") >= SCOUTING_STRAYS)
-        .select("member", "shard")
-        .distinct()
-    )
-
-
-def _visits(contested: DataFrame) -> DataFrame:
-    """Each stray ``member`` with every other ``shard`` in which a text of another component is within its reach."""
-    salted = contested.withColumn("n_salts", F.ceil((F.col("n_holders") - F.col("leader.n_members")) / STRAYS_PER_SALT))
-    directory = (
-        salted.groupBy("shingle", "shard", "n_salts")
-        .agg(
-            F.min("size").alias("least_size"),
-            F.max("reach").alias("most_reach"),
-            F.expr("bool_or(root = leader.root) AS has_leader"),
-            F.expr("IF(min(root) = max(root), min(root), NULL) AS only_root"),
-        )
-        .withColumn("salt", F.expr("explode(sequence(0L, n_salts - 1))"))
-    )
-    strays = salted.where("root <> leader.root").withColumn("salt", F.pmod(F.xxhash64("member"), F.col("n_salts")))
-    return (
-        strays.withColumnRenamed("shard", "home")
-        .join(directory, ["shingle", "salt"])
-        .where("size <= most_reach AND least_size <= reach AND NOT root <=> only_root")
-        # Of two strays, only one has to travel.
-        .where("shard < home OR (shard > home AND has_leader)")
-        .select("member", "shard")
-        .distinct()
-    )
-
-
-def _meetings(members: DataFrame, visits: DataFrame) -> DataFrame:
-    """Cut each shard's visitors into parties of about a shard's size, and give every party the shard's own texts."""
-    visitors = visits.join(members.drop("shard"), "member")
-    sizes = visitors.groupBy("shard").agg(F.ceil(F.sum("load")).alias("n_parties"), F.count("*").alias(GROUP_ROWS))
-    both = members.withColumn("is_visitor", F.lit(False)).unionByName(visitors.withColumn("is_visitor", F.lit(True)))
-    parties = "IF(is_visitor, array(pmod(xxhash64(shard, member), n_parties)), sequence(0L, n_parties - 1))"
-    return attach(both, sizes, ["shard"], "inner", null_matters=False).withColumn("party", F.explode(F.expr(parties)))
-
-
 def jaccard_components(
     docs: DataFrame, *, threshold: float = 0.9, shingle_words: int = 3, shard_shingles: int = SHARD_SHINGLES
 ) -> DataFrame:
@@ -186,19 +75,20 @@ def jaccard_components(
     sketches, n_parts = measured(stage, sketched.drop("text"), F.sum(F.size("parts")))
 
     linkable = sketches.where(CAN_LINK)
-    parts = linkable.select(*DOC_KEY, "digest", "least_shared", F.explode("parts").alias("part"))
+    parts = linkable.select(*DOC_KEY, "digest", "n_shingles", "least_shared", F.explode("parts").alias("part"))
     texts = materialize(
         RepeatFilter(linkable, F.col("parts"), FILTER_BITS_PER_PART * (n_parts or 0))
         .suspects(parts, "part")
-        .groupBy(*DOC_KEY, "digest", "least_shared")
+        .groupBy(*DOC_KEY, "digest", "n_shingles", "least_shared")
         .count()
         .where("count >= least_shared")
-        .groupBy("digest")
+        .groupBy("digest", "n_shingles")
         .agg(F.min(F.struct(*DOC_KEY)).alias("first"), F.count("*").alias(GROUP_ROWS))
-        .selectExpr("digest", GROUP_ROWS, "first.*", "bigint(first.doc_id) AS node")
+        .selectExpr("digest", "n_shingles", GROUP_ROWS, "first.*", "bigint(first.doc_id) AS node")
     )
-    fetched = Lookup(texts.select(*DOC_KEY, "node"), DOC_KEY).join_sparse(rows, "inner", null_matters=False)
-    index = _ShardedIndex(fetched.select("node", "text"), exact, shingle_words, shard_shingles)
+    fetched = Lookup(texts.drop("digest", GROUP_ROWS), DOC_KEY).join_sparse(rows, "inner", null_matters=False)
+    search = partial(search_shard, exact, shingle_words)
+    index = TextShards(fetched, ["text"], search, exact, shingle_words, shard_shingles)
     classes = texts.join(index.components(), "node", "left")
     classes = classes.select("digest", GROUP_ROWS, F.coalesce("component", "node").alias("component"))
     linked = Lookup(classes, ["digest"]).join_sparse(linkable.drop("parts"), null_matters=False)

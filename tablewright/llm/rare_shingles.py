@@ -1,58 +1,126 @@
-"""The prefix filter (Xiao et al., 2008): which sets can be similar at all, judged by their rarest shingles.
+"""The prefix filter (Xiao et al., 2008): which texts can be similar at all, judged by their rarest shingles.
 
 Put all shingles in one order, the rarest first. Two sets of Jaccard similarity t overlap in at least
 t of each, so their first common shingle lies within the first 1 - t of both. A passage that many
 texts share comes last in that order, and brings together only texts that consist of little else.
+
+Shingles are counted in each chunk of texts first, and the counts travel packed, at six bytes each, to
+buckets that add them up and answer. Two shingles that a bucket confuses only seem a little commoner.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import list_array, with_computed
-from tablewright.llm.documents import text_or_empty
+from tablewright.llm.batches import as_bytes, offsets_of, run_starts, segment_numbers, tally, with_computed
 from tablewright.llm.shingles import hashed_shingles
 from tablewright.operators.joins import GROUP_ROWS, attach
 from tablewright.scratch import stage
 
+CHUNK_BYTES = 2 << 20
+BUCKET_SHINGLES = 1 << 19
+# A shingle's key within its bucket and, on the way there, its count; on the way back, the logarithm of its total.
+ENTRY = np.dtype([("key", "<u4"), ("figure", "<u2")])
+STEPS_PER_DOUBLING = 1024
+PACKETS = "chunk long, bucket long, entries binary"
+POSTINGS = "shingle long, member long, size long, reach long"
+
+
+def _first_member(_: pa.Array, members: pa.Array) -> list:
+    return [pa.repeat(members[0], len(members))]
+
+
+def with_members(texts: DataFrame) -> DataFrame:
+    """Add a unique ``member``, and a ``chunk`` that neighbouring rows share. Both are fixed once the table is stored."""
+    numbered = texts.withColumn("member", F.monotonically_increasing_id())
+    return with_computed(numbered, _first_member, [F.col("text"), F.col("member")], "chunk long", CHUNK_BYTES)
+
+
+def _packed(keys: np.ndarray, figures: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    entries = np.empty(len(keys), ENTRY)
+    entries["key"], entries["figure"] = keys, figures
+    return pa.array([part.tobytes() for part in np.split(entries, cuts)[1:]], pa.binary())
 
-def _shingle_lists(shingle_words: int, texts: pa.Array) -> list:
-    hashes, offsets = hashed_shingles(texts, shingle_words)
-    return [list_array(offsets, hashes.view(np.int64))]
 
+def _unpacked(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of all packets, and the packet that each came in."""
+    blobs = as_bytes(packets["entries"].combine_chunks())
+    return np.frombuffer(b"".join(blobs), ENTRY), segment_numbers(offsets_of(list(map(len, blobs))) // ENTRY.itemsize)
 
-def with_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Add ``shingles``, the hashes of the distinct shingles of ``text``."""
-    return with_computed(texts, partial(_shingle_lists, shingle_words), [text_or_empty()], "shingles array<long>")
 
+def _answers(packets: pa.Table) -> pa.Table:
+    """Tell each chunk how common those of its shingles in one bucket are that occur more than once."""
+    entries, senders = _unpacked(packets)
+    _, numbers = np.unique(entries["key"], return_inverse=True)
+    totals = np.bincount(numbers, entries["figure"])[numbers]
+    keys, senders, totals = entries["key"][totals > 1], senders[totals > 1], totals[totals > 1]
+    cuts = run_starts(senders)
+    answers = _packed(keys, np.log2(totals) * STEPS_PER_DOUBLING, cuts)
+    return packets.drop_columns("entries").take(senders[cuts]).append_column("entries", answers)
 
-def _shared(postings: DataFrame, name: str) -> DataFrame:
-    """The postings of shingles that have several, with their number as ``name``."""
-    counts = postings.groupBy("shingle").agg(F.count("*").alias(name)).where(F.col(name) > 1)
-    return attach(postings, counts.withColumn(GROUP_ROWS, F.col(name)), ["shingle"], "inner", null_matters=False)
 
+@dataclass(frozen=True)
+class _PrefixFilter:
+    threshold: Fraction
+    shingle_words: int
+    n_buckets: int
 
-def shared_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``shingle`` that is among the rarest of several stored ``sets`` (a unique ``member`` and its ``shingles``).
+    def _addresses(self, hashes: np.ndarray) -> np.ndarray:
+        """Each shingle's bucket in the high half, and its key in the low half."""
+        return ((hashes >> 32) % self.n_buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+
+    def counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``PACKETS`` that each chunk sends to the buckets."""
+        for batch in batches:
+            chunks = batch["chunk"].to_numpy()
+            for start, end in pairwise([*run_starts(chunks), len(batch)]):
+                hashes, _ = hashed_shingles(batch["text"][start:end], self.shingle_words)
+                addresses, counts = tally(self._addresses(hashes))
+                cuts = run_starts(addresses >> 32)
+                columns = [np.full(len(cuts), chunks[start]), addresses[cuts] >> 32, _packed(addresses, counts, cuts)]
+                yield pa.record_batch(columns, ["chunk", "bucket", "entries"])
+
+    def postings(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
+        """The ``POSTINGS`` of one chunk: those of each text's rarest shingles that occur elsewhere too."""
+        hashes, offsets = hashed_shingles(texts["text"].combine_chunks(), self.shingle_words)
+        entries, senders = _unpacked(answers)
+        known = pa.array(answers["bucket"].to_numpy()[senders] << 32 | entries["key"], pa.int64())
+        places = pc.index_in(self._addresses(hashes), known).fill_null(-1).to_numpy()
+        commonness, owners = np.append(entries["figure"], 0)[places], segment_numbers(offsets)
+
+        rarest_first = np.argsort(owners << 16 | commonness, kind="stable")
+        sizes, most_overlap = np.diff(offsets)[owners], offsets[owners + 1] - np.arange(len(hashes))
+        numerator, denominator = self.threshold.as_integer_ratio()
+        kept = np.flatnonzero((commonness[rarest_first] > 0) & (most_overlap * denominator >= sizes * numerator))
+        reach = most_overlap[kept] * (numerator + denominator) // numerator - sizes[kept]
+        members, shingles = texts["member"].take(owners[kept]), hashes[rarest_first[kept]].view(np.int64)
+        return pa.table({"shingle": shingles, "member": members, "size": sizes[kept], "reach": reach})
+
+
+def shared_rare_shingles(texts: DataFrame, threshold: Fraction, shingle_words: int, n_shingles: int) -> DataFrame:
+    """Each ``shingle`` that is among the rarest of several texts, which are stored ``with_members``.
 
     There is a row for each of the shingle's ``n_holders``, with the ``member``, its ``size`` and its
     ``reach``: the size of the largest set that it is still similar to if this is their first common
-    shingle. Two sets that reach the threshold always share a row in which each is within the other's reach.
+    shingle. Two sets that reach the threshold always share a row in which each is within the other's
+    reach. ``n_shingles``, the sum of all sizes, tells how many buckets are needed.
     """
-    numerator, denominator = threshold.as_integer_ratio()
-    size = F.size("shingles").cast("long").alias("size")
-    postings = sets.select("member", size, "shingles").select("member", "size", F.explode("shingles").alias("shingle"))
-    commonest_first = Window.partitionBy("member").orderBy(F.desc("frequency"), "shingle")
-    rarest = (
-        _shared(postings, "frequency")
-        .withColumn("most_overlap", F.row_number().over(commonest_first).cast("long"))
-        .where(f"most_overlap * {denominator} >= size * {numerator}")
-        .withColumn("reach", F.expr(f"most_overlap * {numerator + denominator} DIV {numerator} - size"))
-    )
-    return _shared(stage(rarest.select("shingle", "member", "size", "reach")), "n_holders")
+    prefixes = _PrefixFilter(threshold, shingle_words, n_shingles // BUCKET_SHINGLES + 1)
+
+    def postings_of_chunk(own_texts: pa.Table, own_answers: pa.Table) -> pa.Table:
+        return prefixes.postings(own_texts, own_answers)
+
+    texts = texts.select("chunk", "member", "text")
+    answers = texts.mapInArrow(prefixes.counts, PACKETS).groupBy("bucket").applyInArrow(_answers, PACKETS)
+    postings = stage(texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(postings_of_chunk, POSTINGS))
+    holders = postings.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.count("*").alias(GROUP_ROWS))
+    return attach(postings, holders.where("n_holders > 1"), ["shingle"], "inner", null_matters=False)

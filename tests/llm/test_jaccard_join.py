@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright.llm import divide_skip, jaccard_join
+from tablewright.llm import divide_skip, jaccard_join, text_shards
 from tablewright.llm.batches import offsets_of
 from tablewright.llm.jaccard_join import jaccard_components
 from tablewright.llm.set_parts import sketch_sets
@@ -64,8 +64,8 @@ def varied_rows():
 
 
 def test_components_equal_those_of_all_pairs(spark, either_join, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "SCOUTING_STRAYS", 4)
-    monkeypatch.setattr(jaccard_join, "STRAYS_PER_SALT", 10)
+    monkeypatch.setattr(text_shards, "SCOUTING_STRAYS", 4)
+    monkeypatch.setattr(text_shards, "STRAYS_PER_SALT", 10)
     rows, shard_shingles = varied_rows(), {"broadcast": 200_000, "shuffle": 1500}[either_join]
     found = jaccard_components(corpus(spark, rows), shard_shingles=shard_shingles)
     assert_same(rows_of(found), [row[:3] for row in brute_force.near_duplicates(rows, "0.9", 3)])
