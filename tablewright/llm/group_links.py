@@ -65,16 +65,14 @@ def _link_chunk(make_test: TestMaker, key: tuple, rows: list[tuple]) -> Iterator
             yield node, root, *[None] * (4 + len(own))
 
 
-def _link_visitors(make_test: TestMaker, _: tuple, rows: list[tuple]) -> Iterator[tuple]:
-    """Link some strays, which come first, with the members of a chunk that is not their own."""
-    is_host, nodes, roots, *payload = zip(*rows)
-    n_visitors = is_host.count(False)
-    if not 0 < n_visitors < len(rows):
-        return
+def link_visitors(make_test: TestMaker, _: tuple, rows: list[tuple]) -> Iterator[tuple]:
+    """Link visitors with the members of a chunk, which come first. Without visitors, link the members themselves."""
+    is_visitor, roots, *payload = zip(*rows)
+    n_own = is_visitor.count(False)
     _, first_with_root, root_numbers = np.unique(roots, return_index=True, return_inverse=True)
     test, labels = make_test(*payload), first_with_root[root_numbers]
-    for visitor in range(n_visitors):
-        _connect(labels, test, visitor, n_visitors, len(rows))
+    for member in range(n_own, len(rows)) or range(n_own):
+        _connect(labels, test, member, member + 1 if member < n_own else 0, n_own)
     yield from {(root, lowest) for root, lowest in zip(roots, _lowest_nodes(labels, roots)) if root != lowest}
 
 
@@ -113,15 +111,15 @@ def _stray_links(members: DataFrame, payload: Sequence[str], make_test: TestMake
     n_parties = F.ceil(F.count_if("is_stray") / F.count("*") * F.max("n_chunks")).alias("n_parties")
     groups = members.groupBy("group").agg(n_parties, F.count("*").alias(GROUP_ROWS))
     members = attach(members, groups, ["group"], "inner", null_matters=False).where("n_parties > 0")
-    hosts = members.withColumns({"party": F.explode(_all_below("n_parties")), "is_host": F.lit(True)})
+    hosts = members.withColumns({"party": F.explode(_all_below("n_parties")), "is_visitor": F.lit(False)})
     visitors = (
         members.where("is_stray")
-        .withColumns({"home": F.col("chunk"), "party": _draw("party", "n_parties"), "is_host": F.lit(False)})
+        .withColumns({"home": F.col("chunk"), "party": _draw("party", "n_parties"), "is_visitor": F.lit(True)})
         .withColumn("chunk", F.explode(F.array_remove(_all_below("n_chunks"), F.col("home"))))
     )
-    columns = ["group", "chunk", "party", "is_host", "node", "root", *payload]
+    columns = ["group", "chunk", "party", "is_visitor", "root", *payload]
     meetings = hosts.select(columns).union(visitors.select(columns))
-    return map_groups(meetings, 3, partial(_link_visitors, make_test), StructType.fromDDL("node long, root long"))
+    return map_groups(meetings, 3, partial(link_visitors, make_test), StructType.fromDDL("node long, root long"))
 
 
 def spanning_links(members: DataFrame, payload: Sequence[str], make_test: TestMaker) -> DataFrame:

@@ -7,28 +7,36 @@
 4. The verified links give the components.
 
 Steps 2 and 3 pass on spanning links, never all pairs, and cut heavy groups into chunks.
+
+Texts around one long passage, such as a licence, share bands without being near copies. The candidates
+in a crowded bucket therefore meet only those with which they also share one of their rarest shingles,
+which loses no link, and are then pruned and verified in the same way.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import with_computed
 from tablewright.llm.components import connected_components
 from tablewright.llm.documents import DOC_KEY, packed, text_or_empty, unpacked
-from tablewright.llm.group_links import spanning_links
+from tablewright.llm.group_links import link_visitors, spanning_links
 from tablewright.llm.minhash import ShingleSimilarity
+from tablewright.llm.text_shards import TextShards
 from tablewright.operators.joins import GROUP_ROWS, Lookup, attach
-from tablewright.scratch import stage
+from tablewright.scratch import measured, stage
 
 # In verification, a text takes one place in its chunk for each so many shingles.
 SHINGLES_PER_PLACE = 250
+CROWDED_BUCKET = 200
 CAN_LINK = "n_shingles > 0 AND doc_id IS NOT NULL"
 
 
-def _neighbourhoods(texts: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -> DataFrame:
-    """The components of the candidate pairs that survive the posterior test."""
+def _buckets(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
+    """The members of each ``group`` of texts that share a band."""
     n_bands, width = similarity.n_bands, similarity.band_width
     keys = (f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(n_bands))
     bands = texts.selectExpr("node", "text_hash", f"explode(array({', '.join(keys)})) AS group")
@@ -42,19 +50,28 @@ def _neighbourhoods(texts: DataFrame, similarity: ShingleSimilarity, chunk_size:
         .select(F.explode("groups").alias("group"), F.array_min("groups").alias("chosen"), "group_size")
         .withColumn(GROUP_ROWS, F.col("group_size"))
     )
-    members = (
-        Lookup(buckets, ["group"])
-        .join_sparse(bands, "inner", null_matters=False)
-        .where("group = chosen")
-        .join(texts.select("node", "text_hash", "signature"), ["node", "text_hash"])
-        .withColumn("n_chunks", F.ceil(F.col("group_size") / chunk_size))
-    )
-    return connected_components(spanning_links(members, ["signature"], similarity.posterior_test))
+    members = Lookup(buckets, ["group"]).join_sparse(bands, "inner", null_matters=False)
+    return members.where("group = chosen").drop("chosen")
 
 
-def _components(rows: DataFrame, texts: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -> DataFrame:
-    """The components of the surviving pairs that the full shingle sets confirm."""
-    neighbours = attach(texts, _neighbourhoods(texts, similarity, chunk_size), ["node"], "inner", null_matters=False)
+def _links_in_crowds(rows: DataFrame, crowded: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -> DataFrame:
+    """Spanning links among the texts of crowded buckets."""
+    wanted = crowded.selectExpr("node AS doc_id", "text_hash", "node", "n_shingles", "signature")
+    texts = Lookup(wanted, DOC_KEY).join_sparse(rows, "inner", null_matters=False)
+    search, shard_shingles = partial(link_visitors, similarity.exact_test), chunk_size * SHINGLES_PER_PLACE
+    return TextShards(
+        texts, ["signature", "text"], search, similarity.threshold, similarity.shingle_words, shard_shingles
+    ).components()
+
+
+def _links_in_buckets(
+    rows: DataFrame, texts: DataFrame, buckets: DataFrame, similarity: ShingleSimilarity, chunk_size: int
+) -> DataFrame:
+    """Spanning links for the pairs of a bucket that survive the posterior test and that the full sets confirm."""
+    candidates = buckets.join(texts.select("node", "text_hash", "signature"), ["node", "text_hash"])
+    candidates = candidates.withColumn("n_chunks", F.ceil(F.col("group_size") / chunk_size))
+    neighbourhoods = connected_components(spanning_links(candidates, ["signature"], similarity.posterior_test))
+    neighbours = attach(texts, neighbourhoods, ["node"], "inner", null_matters=False)
     places = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
     groups = neighbours.groupBy("component").agg(
         F.count("*").alias("group_size"), F.count("*").alias(GROUP_ROWS), F.ceil(places / chunk_size).alias("n_chunks")
@@ -65,12 +82,23 @@ def _components(rows: DataFrame, texts: DataFrame, similarity: ShingleSimilarity
     members = Lookup(wanted, DOC_KEY).join_sparse(rows, "inner", null_matters=False).withColumns(
         {"node": F.col("doc_id").cast("long"), "text": F.col("text").cast("binary")}
     )
-    return connected_components(spanning_links(members, ["signature", "text"], similarity.exact_test))
+    return spanning_links(members, ["signature", "text"], similarity.exact_test)
+
+
+def _components(rows: DataFrame, texts: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -> DataFrame:
+    is_crowded = F.col("group_size") > CROWDED_BUCKET
+    buckets, has_crowds = measured(stage, _buckets(texts, similarity), F.max(is_crowded))
+    links = _links_in_buckets(rows, texts, buckets.where(~is_crowded), similarity, chunk_size)
+    if has_crowds:
+        crowded = texts.join(buckets.where(is_crowded), ["node", "text_hash"], "left_semi")
+        links = links.union(_links_in_crowds(rows, crowded, similarity, chunk_size))
+    return connected_components(links)
 
 
 def _verdicts(rows: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -> DataFrame:
     ddl = "n_shingles long, digest binary, signature binary"
-    sketches = stage(with_computed(rows, similarity.sketch, [text_or_empty()], ddl).drop("row", "text"))
+    marked = rows.select(*DOC_KEY, "text", F.col("row").isNull().alias("is_earlier"))
+    sketches = stage(with_computed(marked, similarity.sketch, [text_or_empty()], ddl).drop("text"))
     first_copy = F.min(F.struct(F.col("doc_id").cast("long").alias("node"), "text_hash", "n_shingles", "signature"))
     texts = stage(
         sketches.where(CAN_LINK)
@@ -85,9 +113,9 @@ def _verdicts(rows: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -
     )
     linked = attach(sketches.where(CAN_LINK), grouped, ["digest"], null_matters=False)
     component = F.coalesce("component", "doc_id")
-    return linked.unionByName(sketches.where(f"NOT ({CAN_LINK})"), allowMissingColumns=True).select(
-        *DOC_KEY, "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    verdict = component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    together = linked.unionByName(sketches.where(f"NOT ({CAN_LINK})"), allowMissingColumns=True)
+    return together.select(*DOC_KEY, "is_earlier", "n_shingles", *verdict)
 
 
 def near_duplicate_components(
@@ -107,10 +135,11 @@ def near_duplicate_components(
     ``miss_probability``. ``chunk_size`` bounds the texts in one task and does not affect the result.
 
     A row without words or with a null id is linked with nothing and kept. Repeated rows get the same
-    result. Different texts whose lowest id is the same fall into one component.
+    result. Different texts whose lowest id is the same fall into one component. Texts of any length are
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
     similarity = ShingleSimilarity(threshold, shingle_words, miss_probability)
-    return _verdicts(packed(docs), similarity, chunk_size).drop("text_hash")
+    return _verdicts(packed(docs), similarity, chunk_size).drop("text_hash", "is_earlier")
 
 
 def drop_near_duplicates(
@@ -120,10 +149,21 @@ def drop_near_duplicates(
     shingle_words: int = 5,
     miss_probability: float = 1e-5,
     chunk_size: int = 1000,
+    earlier_texts: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicate_components`` keeps; of a repeated row with words, only one."""
-    rows = packed(docs)
-    verdicts = _verdicts(rows, ShingleSimilarity(threshold, shingle_words, miss_probability), chunk_size)
+    """The rows of ``docs`` that ``near_duplicate_components`` keeps; of a repeated row with words, only one.
+
+    Cleaning can leave near copies looking unlike. ``earlier_texts`` gives, by ``doc_id``, the ``text``
+    that edited documents had before, and such a document also goes if that text would.
+    """
+    rows = versions = packed(docs)
+    if earlier_texts is not None:
+        versions = rows.unionByName(packed(earlier_texts).drop("row"), allowMissingColumns=True)
+    verdicts = _verdicts(versions, ShingleSimilarity(threshold, shingle_words, miss_probability), chunk_size)
+    if earlier_texts is not None:
+        copies = verdicts.where("is_earlier AND NOT kept").selectExpr("doc_id", "true AS was_copy").distinct()
+        verdicts = attach(verdicts.where("NOT is_earlier"), copies, ["doc_id"], null_matters=False)
+        verdicts = verdicts.withColumn("kept", F.expr("kept AND was_copy IS NULL"))
     surplus = stage(verdicts.where(CAN_LINK).groupBy(*DOC_KEY, "kept").count().where("NOT kept OR count > 1"))
     surplus = surplus.withColumnRenamed("count", GROUP_ROWS)
     single = Lookup(surplus, DOC_KEY).join_sparse(rows).where("kept IS NULL")

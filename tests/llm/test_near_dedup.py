@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tablewright.frames import small_frame
+from tablewright.llm import near_dedup
 from tablewright.llm.components import connected_components
 from tablewright.llm.minhash import ShingleSimilarity
 from tablewright.llm.near_dedup import drop_near_duplicates, near_duplicate_components
@@ -38,7 +39,25 @@ def test_components_equal_those_of_all_pairs(spark, either_join):
     assert_same(rows_of(found), brute_force.near_duplicates(rows, "0.85"))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_texts_around_one_passage_are_not_all_compared_and_copies_among_them_are_found(spark, monkeypatch):
+    n_compared = spark.sparkContext.accumulator(0)
+
+    class Counting(ShingleSimilarity):
+        def posterior_test(self, signatures):
+            test = super().posterior_test(signatures)
+            return lambda member, others: n_compared.add(len(others)) or test(member, others)
+
+    monkeypatch.setattr(near_dedup, "ShingleSimilarity", Counting)
+    rows = [(number, f"{prose(-1, 160)} {prose(number + 9, 40)}") for number in range(4000)]
+    planted = [(5000 + number, edited(rows[number % 10][1], number, 1 + number % 5)) for number in range(50)]
+    found = near_duplicate_components(corpus(spark, rows + planted), threshold=0.85)
+    expected = brute_force.near_duplicates(rows[:10] + planted, "0.85")
+    assert_same(rows_of(found), expected + [(number, 196, number, True) for number in range(10, 4000)])
+    assert 0 < n_compared.value < 20 * len(rows)
+
+
+def test_one_row_of_each_group_stays(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CROWDED_BUCKET", 60)
     rows = varied_rows()
     expected = {row for row, verdict in zip(rows, brute_force.near_duplicates(rows, "0.8")) if verdict[-1]}
     assert_same(results(drop_near_duplicates(corpus(spark, rows), chunk_size=40), "doc_id", "text"), expected)
