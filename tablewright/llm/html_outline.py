@@ -1,224 +1,143 @@
-"""One page's text blocks, what its markup says about each, and the hashes of its element subtrees."""
+"""Where one page's article lies as far as the page alone can tell, and the subtrees that its host has to judge."""
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from collections.abc import Iterable
+from heapq import nlargest
+from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# HTML element names, by the part they play in extracting text.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-ROOTS = frozenset("article body html main".split())
-CONTAINERS = frozenset("address center details div dl fieldset figure ol section summary table tr ul".split())
-BLOCKS = PROSE | FURNITURE | ROOTS | CONTAINERS
-# The open elements, besides a paragraph, that a start tag ends when their own end tag is left out.
-ENDED_BY = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# Words in a class, id or role that mark an element as the site's furniture.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related share sidebar social sponsor sponsored subscribe""".split()
-)
-LABEL_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Such a reference names no character, and Python refuses to convert so many digits.
-ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-MAX_LINK_SHARE = 0.8
+from tablewright.llm.html_blocks import HEADINGS, PROSE, Element, Mark, Page
+
+# The rest of an article is known by two of its longest blocks, which are looked for among so many.
+LONGEST_BLOCKS = 8
 
 
 class Subtree(NamedTuple):
-    """An element that holds the blocks from ``first`` to ``last``, and whether any of them is running text."""
+    """An element that holds the blocks from ``first`` to ``last``, and whether any of them is running text.
+
+    ``article`` stands for the running text outside it, and is the same in slightly different versions.
+    """
 
     hash: int
     first: int
     last: int
     has_prose: bool
+    article: int
 
 
 class Outline(NamedTuple):
-    """A page's blocks in order, with None for each that the markup puts outside the article, and its subtrees."""
+    """A page's blocks in order, with None for each outside the article; which are running text; and its subtrees."""
 
     blocks: list[str | None]
+    running: list[bool]
     subtrees: list[Subtree]
 
 
-class _Block(NamedTuple):
-    text: str
-    tag: str
-    path: int
-    is_link: bool
-
-
-@dataclass
-class _Element:
-    tag: str
-    label: str = ""
-    path: int = 0
-    first: int = 0
-    is_furniture: bool = False
-    is_main: bool = False
-    holds_title: bool = False
-    holds_article: bool = False
-    content: list[str] = field(default_factory=list)
-
-
-class _OutlineParser(HTMLParser):
-    """Collects blocks and subtrees in one pass, without recursion, however deep or broken the markup is."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.blocks: list[_Block] = []
-        self.subtrees: list[tuple[int, int, int]] = []
-        self.spans: dict[str, list[tuple[int, int]]] = {"furniture": [], "article": [], "main": []}
-        self._open: list[tuple[str, bool, bool]] = []
-        self._open_count: Counter[str] = Counter()
-        self._elements = [_Element("")]
-        self._unseen_depth = 0
-        self._pending: list[str] = []
-        self._link_chars = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID:
-            if tag in ("br", "hr") and not self._unseen_depth:
-                self._end_block()
-            return
-        while tag in BLOCKS and ((inner := self._elements[-1].tag) == "p" or inner in ENDED_BY.get(tag, ())):
-            self.handle_endtag(inner)
-        values = {name: value or "" for name, value in attrs}
-        is_unseen = tag in UNSEEN or "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
-        is_furniture = self._is_furniture(tag, values)
-        if tag in BLOCKS:
-            self._end_block()
-            label = f"{tag}.{values.get('class', '')}"
-            path = xxh3_64_intdigest(label.encode(), self._elements[-1].path)
-            is_main = tag == "main" or values.get("role") == "main"
-            self._elements.append(_Element(tag, label, path, len(self.blocks), is_furniture, is_main, tag == "h1"))
-        elif is_furniture and not self._open_count["pre"] and not self._open_count["code"]:
-            is_unseen = True
-        self._open.append((tag, tag in BLOCKS, is_unseen))
-        self._open_count[tag] += 1
-        self._unseen_depth += is_unseen
-
-    def handle_endtag(self, tag: str) -> None:
-        if self._open_count[tag]:
-            # An inline end tag never reaches beyond the block in which it stands.
-            while (tag in BLOCKS or tag in UNSEEN or tag == "a" or not self._open[-1][1]) and self._pop() != tag:
-                pass
-
-    def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
-            self._pending.append(data)
-            if self._open_count["a"]:
-                self._link_chars += sum(map(str.isalnum, data))
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, where the base class raises an error."""
-        return self.parse_bogus_comment(start)
-
-    def close(self) -> None:
-        super().close()
-        while self._open:
-            self._pop()
-        self._end_block()
-
-    def _is_furniture(self, tag: str, values: dict[str, str]) -> bool:
-        marks = {tag} & FURNITURE
-        if values and tag not in ROOTS:
-            # The id of a heading or paragraph is an anchor, often made of its own words.
-            names = ("class", "role") if tag in PROSE else ("class", "role", "id")
-            words = LABEL_WORD.findall(" ".join(values.get(name, "") for name in names))
-            marks |= FURNITURE_WORDS.intersection(map(str.lower, words))
-        return bool(marks) and not (marks == {"header"} and self._open_count["article"])
-
-    def _end_block(self) -> None:
-        if self._pending and (text := " ".join("".join(self._pending).split())):
-            owner = self._elements[-1]
-            is_link = self._link_chars > 0 and self._link_chars > MAX_LINK_SHARE * sum(map(str.isalnum, text))
-            self.blocks.append(_Block(text, owner.tag, owner.path, is_link))
-            owner.content.append(text)
-        self._pending, self._link_chars = [], 0
-
-    def _pop(self) -> str:
-        tag, is_block, is_unseen = self._open.pop()
-        self._open_count[tag] -= 1
-        self._unseen_depth -= is_unseen
-        if is_block:
-            self._end_block()
-            self._record(self._elements.pop(), self._elements[-1])
-        return tag
-
-    def _record(self, element: _Element, parent: _Element) -> None:
-        if not element.content:
-            return
-        span = element.first, len(self.blocks)
-        digest = xxh3_64_intdigest("\n".join([element.label, *element.content]).encode()) - 2**63
-        self.subtrees.append((digest, *span))
-        parent.content.append(f"\t{digest}")
-        parent.holds_title |= element.holds_title
-        is_article = element.is_main or (element.tag == "article" and element.holds_title)
-        parent.holds_article |= element.holds_article or is_article
-        if element.tag == "article" or element.is_main:
-            self.spans["main" if element.is_main else "article"].append(span)
-        elif element.is_furniture and not element.holds_article:
-            self.spans["furniture"].append(span)
-
-
-def _covered(spans: list[tuple[int, int]], n_blocks: int) -> bytearray:
-    flags = bytearray(n_blocks)
-    for start, end in spans:
-        flags[start:end] = b"\x01" * (end - start)
+def _covered(page: Page, elements: Iterable[Element]) -> bytearray:
+    flags = bytearray(len(page.blocks))
+    for element in elements:
+        flags[element.first : element.end] = b"\x01" * (element.end - element.first)
     return flags
 
 
-def _main_blocks(page: _OutlineParser) -> tuple[list[bool], frozenset[str]]:
-    """Which blocks may belong to the article, and the tags that then surely hold running text."""
-    furniture = _covered(page.spans["furniture"], len(page.blocks))
-    for marker in ("article", "main"):
-        inside = [marked > other for marked, other in zip(_covered(page.spans[marker], len(page.blocks)), furniture)]
-        if any(inside):
-            return inside, PROSE
-    is_menu = [block.is_link and block.tag not in HEADINGS for block in page.blocks]
-    return [not (other or menu) for other, menu in zip(furniture, is_menu)], HEADINGS
-
-
-def outline(html: str) -> Outline:
-    """Read a page. Blocks end at block-level tags and line breaks; scripts, styles and hidden elements give none.
-
-    Running text is the kind of block that holds the most text, the lists and tables among those,
-    headings, and all prose of a marked article.
+def _chars_before(page: Page, left_out: Iterable[Element]) -> list[int]:
+    """For each block and the end, the characters before it outside links and the given elements."""
+    sizes = (0 if out or block.is_link else len(block.text) for block, out in zip(page.blocks, _covered(page, left_out)))
+    return list(accumulate(sizes, initial=0))
+
+
+def _furniture(page: Page) -> list[Element]:
+    """The clearly marked elements, but for a form or one with the title that wraps most of the page's text."""
+    marked = [element for element in page.elements if element.mark == Mark.CLEAR and not element.holds_article]
+    wrappers = [element for element in marked if element.holds_title or element.tag == "form"]
+    if not wrappers:
+        return marked
+    plain = [element for element in marked if not (element.holds_title or element.tag == "form")]
+    before = _chars_before(page, plain)
+    return plain + [element for element in wrappers if 2 * (before[element.end] - before[element.first]) <= before[-1]]
+
+
+def _main_article(page: Page, furniture: list[Element], articles: list[Element]) -> Element | None:
+    """The article with most text of its own, a title counting double, unless the rest of the page outweighs it."""
+    before, weights, inner = _chars_before(page, furniture), [], []
+    for article in articles:
+        n_chars = before[article.end] - before[article.first]
+        while inner and inner[-1].first >= article.first:
+            nested = inner.pop()
+            n_chars -= before[nested.end] - before[nested.first]
+        inner.append(article)
+        weights.append((bool(n_chars and article.holds_title), n_chars))
+    has_title, n_chars = max(weights, default=(False, 0))
+    if not n_chars:
+        return None
+    rest = [block for block, out in zip(page.blocks, _covered(page, furniture + articles)) if not (out or block.is_link)]
+    rest_has_title, rest_chars = any(block.tag == "h1" for block in rest), sum(len(block.text) for block in rest)
+    is_main = (has_title and not rest_has_title) or n_chars * (1 + has_title) >= rest_chars
+    return articles[weights.index(max(weights))] if is_main else None
+
+
+def _main_blocks(page: Page) -> tuple[list[bool], Element | None]:
+    """Which blocks may belong to the article, and the one element that is marked as holding it, if any.
+
+    All other articles are teasers or comments, except inside one that has only headings of its own.
+    """
+    furniture, articles = _furniture(page), [element for element in page.elements if element.tag == "article"]
+    main = _main_article(page, furniture, articles)
+    others = [other for other in articles if not main or other.first > main.first or other.end < main.end]
+    outside = _covered(page, furniture + others)
+    if main and all(outside[no] or page.blocks[no].tag in HEADINGS for no in range(main.first, main.end)):
+        outside = _covered(page, furniture)
+    main = main or next((own for own in page.elements if own.is_main and not all(outside[own.first : own.end])), None)
+    if main is None:
+        return [not (out or (own.is_link and own.tag not in HEADINGS)) for own, out in zip(page.blocks, outside)], None
+    inside = [main.first <= number < main.end and not out for number, out in enumerate(outside)]
+    titles = [number for number in range(main.first) if page.blocks[number].tag == "h1" and not outside[number]]
+    if titles and not main.holds_title:
+        inside[titles[-1]] = True
+    return inside, main
+
+
+def _running_text(page: Page, is_main: list[bool], is_marked: bool) -> list[bool]:
+    """The kind of block that holds the most text, the lists and tables among those, and all prose of a marked article.
+
+    Headings count if such text follows. What lies in a doubtful element beside the body does not.
     """
-    page = _OutlineParser()
-    page.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    page.close()
-    is_main, prose_tags = _main_blocks(page)
     chars_by_path: Counter[int] = Counter()
     for block, kept in zip(page.blocks, is_main):
         chars_by_path[block.path] += kept * len(block.text)
     body_path = max(chars_by_path, key=chars_by_path.get, default=None)
     body = [number for number, block in enumerate(page.blocks) if block.path == body_path]
-    is_running = (
-        block.path == body_path or block.tag in (PROSE if body[0] < number < body[-1] else prose_tags)
-        for number, block in enumerate(page.blocks)
-    )
-    prose = bytes(map(all, zip(is_main, is_running)))
-    return Outline(
-        [block.text if kept else None for block, kept in zip(page.blocks, is_main)],
-        [Subtree(digest, start, end - 1, prose.find(1, start, end) >= 0) for digest, start, end in page.subtrees],
-    )
+    in_body = bytes(block.path == body_path for block in page.blocks)
+    doubtful = (own for own in page.elements if own.mark and in_body.find(1, own.first, own.end) < 0)
+    running, text_follows = [False] * len(page.blocks), False
+    for number, in_doubt in reversed(list(enumerate(_covered(page, doubtful)))):
+        if is_main[number] and not in_doubt:
+            tag, is_placed = page.blocks[number].tag, is_marked or body[0] < number < body[-1]
+            running[number] = bool(in_body[number] or (text_follows if tag in HEADINGS else tag in PROSE and is_placed))
+            text_follows |= running[number]
+    return running
+
+
+def outline(html: str) -> Outline:
+    """Read a page. Subtrees that hold the title of its marked article are the page's own, and are not listed."""
+    page = Page(html)
+    is_main, main = _main_blocks(page)
+    running = _running_text(page, is_main, main is not None)
+    inside = range(main.first, main.end) if main else ()
+    title = next((number for number in inside if is_main[number] and page.blocks[number].tag == "h1"), -1)
+
+    texts, prose = [block.text for block in page.blocks], bytes(running)
+    longest = nlargest(LONGEST_BLOCKS, (no for no, flag in enumerate(running) if flag), key=lambda no: len(texts[no]))
+    digests = [(number, xxh3_64_intdigest(texts[number].encode()) >> 2) for number in longest]
+
+    def subtree(element: Element) -> Subtree:
+        rest = [digest for number, digest in digests if not element.first <= number < element.end]
+        has_prose = prose.find(1, element.first, element.end) >= 0
+        return Subtree(element.hash, element.first, element.end - 1, has_prose, sum(rest[:2]))
+
+    subtrees = [subtree(element) for element in page.elements if not element.first <= title < element.end]
+    return Outline([text if kept else None for text, kept in zip(texts, is_main)], running, subtrees)

@@ -1,8 +1,9 @@
 """Extracting the main text of web pages by removing their site's template.
 
 Every element subtree is hashed, the hashes are counted per host, and subtrees that recur across the
-host's pages are deleted. Furniture that is too rare to be recognised that way, such as rotating
-adverts, reader comments or the menu of a host with one page, goes by what its markup says.
+host's pages are deleted. That decides all that the markup leaves unmarked or in doubt. Furniture that is
+too rare to be recognised that way, such as rotating adverts, reader comments or the menu of a host with
+one page, goes only if its markup is clear.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import computed_once
 from tablewright.llm.batches import as_strings, with_computed
 from tablewright.llm.documents import text_or_empty
 from tablewright.llm.host_counts import recurring_on_host
@@ -18,7 +20,8 @@ from tablewright.llm.html_outline import outline
 from tablewright.llm.settled_rows import PLACE, SettledRows
 
 HOST_IN_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)"
-OUTLINE = "blocks array<string>, subtrees array<struct<hash: long, first: int, last: int, has_prose: boolean>>"
+OUTLINE = """blocks array<string>, running array<boolean>,
+    subtrees array<struct<hash: long, first: int, last: int, has_prose: boolean, article: long>>"""
 
 
 def host_of(url: Column) -> Column:
@@ -30,6 +33,25 @@ def _outlines(pages: pa.Array) -> list:
     return list(zip(*map(outline, as_strings(pages))))
 
 
+def _without_template(pages: DataFrame) -> DataFrame:
+    """Add the blocks that are ``removed`` of those in ``template``, and the ``text`` of the others.
+
+    Running text goes only before the page's first own running block or after its last, and only if the
+    page has more running text of its own than it shares.
+    """
+    numbers = "transform(blocks, (block, number) -> number)"
+    n_chars = "aggregate({}, 0L, (total, number) -> total + length(blocks[number]))"
+    is_original = f"{n_chars.format('own')} > {n_chars.format('filter(template, number -> running[number])')}"
+    guarded = F.expr(f"IF({is_original}, array(array_min(own), array_max(own)), array(0, size(blocks)))")
+    return (
+        pages.withColumn("template", F.coalesce("template", F.array().cast("array<int>")))
+        .withColumn("own", F.expr(f"filter(array_except({numbers}, template), number -> running[number])"))
+        .withColumn("guarded", computed_once(guarded))
+        .withColumn("removed", F.expr("filter(template, n -> NOT (running[n] AND n >= guarded[0] AND n <= guarded[1]))"))
+        .withColumn("text", F.array_join(F.expr(f"transform(array_except({numbers}, removed), n -> blocks[n])"), "\n"))
+    )
+
+
 def extract_main_text(
     pages: DataFrame,
     *,
@@ -37,41 +59,36 @@ def extract_main_text(
     min_share: float = 0.01,
     min_prose_share: float = 0.6,
     enough_pages: int = 100,
-    enough_prose_pages: int = 5000,
 ) -> DataFrame:
     """The main text of ``pages`` (``page_id``, ``url``, ``html``), with one line for each block.
 
     A subtree on at least ``min_pages`` of its host's pages is template if these are ``min_share`` of the
     host or, however large the host, ``enough_pages`` in number; the limits are low because each section
-    of a site has menus of its own. One that holds running text must also reach ``min_prose_share`` or
-    ``enough_prose_pages``, as articles quote one another.
-    Pages with the same main text, repeated rows among them, count once, so copies do not erase it.
+    of a site has menus of its own. One that holds running text must also reach ``min_prose_share``, as
+    articles quote one another, and even then stays wherever it lies between a page's own paragraphs.
+    Pages count as one if the rest of their articles has the same two longest blocks, so neither repeated
+    rows nor copies nor updated versions erase an article.
 
     Returns ``page_id``, ``url``, ``text``, ``n_blocks`` (all visible blocks) and ``n_template_blocks``
-    for every row; other columns are ignored. Null or empty HTML gives an empty text. A page whose URL
-    is null or has no host is cleaned by its markup alone.
+    for every row; other columns are ignored, and an empty table stays empty. Pages of any length are read
+    whole. Null or empty HTML gives an empty text. A page whose URL is null or has no host is cleaned by
+    its markup alone.
     """
     parsed = SettledRows(
         with_computed(pages.select("page_id", "url", "html"), _outlines, [text_or_empty("html")], OUTLINE)
-        .withColumns({"host": host_of(F.col("url")), "content": F.xxhash64("blocks")})
+        .withColumns({"host": host_of(F.col("url")), "article": F.xxhash64("blocks")})
         .drop("html")
     )
     hosted = parsed.rows.where("host IS NOT NULL")
-    subtrees = hosted.select(*PLACE, "host", "content", F.inline("subtrees"))
+    subtrees = hosted.select(*PLACE, "host", F.inline("subtrees"))
     n_pages, share = F.col("n_documents"), F.col("host_share")
     is_frequent = (share >= min_share) | (n_pages >= enough_pages)
     template = (
-        recurring_on_host(hosted, subtrees, F.col("content"), min_pages, is_frequent)
-        .where(~F.col("has_prose") | (share >= min_prose_share) | (n_pages >= enough_prose_pages))
+        recurring_on_host(hosted, subtrees, F.col("article"), min_pages, is_frequent)
+        .where(~F.col("has_prose") | (share >= min_prose_share))
         .select(*PLACE, "first", "last")
     )
     template_blocks = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("template")
-    removed = F.coalesce("template", F.array().cast("array<int>"))
-    kept = F.array_except(F.transform("blocks", lambda _, number: number), removed)
-    return parsed.with_aggregates(template, template_blocks).select(
-        "page_id",
-        "url",
-        F.array_join(F.transform(kept, lambda number: F.col("blocks")[number]), "\n").alias("text"),
-        F.size("blocks").alias("n_blocks"),
-        F.size(removed).alias("n_template_blocks"),
-    )
+    cleaned = _without_template(parsed.with_aggregates(template, template_blocks))
+    counts = F.size("blocks").alias("n_blocks"), F.size("removed").alias("n_template_blocks")
+    return cleaned.select("page_id", "url", "text", *counts)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -33,6 +35,18 @@ FRAGMENTS = "<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <nav> <article> <
         ("<p hidden>a</p><p style='display: none'>b</p><p>c<span class=ad>d</span><button>e</button>", ["c"]),
         ("<b><p>one</b> two</p></div></span>", ["one two"]),
         ("<![ broken]>a<![endif]>", ["a"]),
+        *(
+            (f"<nav>n</nav><{wrapper}><h1>Title</h1><p>The story<aside>a</aside></{wrapper}>", ["Title", "The story"])
+            for wrapper in ("div class='content has-sidebar'", "div class='post category-social'", "form", "div id=social")
+        ),
+        ("<form><nav>n</nav><p>The story</form>", ["The story"]),
+        ("<article><p>closed at <span class=share-price>42 dollars</span> today", ["closed at 42 dollars today"]),
+        ("<p>Read <a class=notice>this</a>. <span class=ad>Buy now</span> More text", ["Read this. More text"]),
+        ("<article><h1>Title</h1><p>story<article><p>a much longer comment</article></article>", ["Title", "story"]),
+        ("<article><h1>Title</h1><article><p>story</article></article>", ["Title", "story"]),
+        ("<article><h2>Next</h2><p>teaser</article><article><h1>Title</h1><p>story</article>", ["Title", "story"]),
+        ("<div><h1>Title</h1><p>The story</div><article><p>teaser</article>", ["Title", "The story"]),
+        ("<h1>Title</h1><article><p>The whole story</article><p>out", ["Title", "The whole story"]),
         pytest.param(f"&#{'9' * 5000};", ["�"], id="endless reference"),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep"),
     ],
@@ -43,7 +57,7 @@ def test_markup_alone(page, blocks):
 
 @given(st.lists(st.sampled_from(FRAGMENTS.split())).map("".join))
 def test_any_tag_soup_has_an_outline(page):
-    blocks, subtrees = outline(page)
+    blocks, _, subtrees = outline(page)
     assert all(0 <= subtree.first <= subtree.last < len(blocks) for subtree in subtrees)
 
 
@@ -87,6 +101,40 @@ def test_a_notice_inside_most_articles_goes(spark):
     assert_same(rows_of(found), [(n, prose(n, 20)) for n in range(10)])
 
 
+def test_no_count_deletes_a_paragraph_between_those_of_a_page(spark):
+    texts = [f"Title {n}\nThe story with the number {n}\nQuoted by all.\nThe end of story {n}" for n in range(6000)]
+    rows = [(n, "//news.example", f"<article><h1>{text}".replace("\n", "</h1><p>")) for n, text in enumerate(texts)]
+    assert_same(rows_of(extract_main_text(corpus(spark, rows, DDL)).select("page_id", "text")), enumerate(texts))
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_versions_of_one_article_keep_all_of_it(spark, container):
+    endings = {"short": lambda n: f"Updated {n}", "long": lambda n: prose(10 + n, 40)}
+    rows, expected = [], []
+    for host, n in ((host, n) for host in endings for n in range(4)):
+        paragraphs = [*(prose(seed, 20) for seed in range(5)), endings[host](n)]
+        rows.append((n, f"//{host}.example", f"<{container}><h1>Title</h1><p>{'<p>'.join(paragraphs)}"))
+        expected.append((n, "\n".join(["Title", *paragraphs])))
+    assert_same(rows_of(extract_main_text(corpus(spark, rows, DDL)).select("page_id", "text")), expected)
+
+
+def test_the_query_removes_just_the_unmarked_boxes_that_a_plain_count_finds_on_four_pages_of_a_host(spark, tmp_path):
+    draw, pages = random.Random(1), []
+    for n in range(150):
+        boxes = [(draw.choice(["k", "social-wall"]), f"Box {int(draw.expovariate(0.2))}") for _ in range(3)]
+        pages.append((n, f"host{int(draw.expovariate(0.4))}", boxes))
+    counts = Counter((host, box) for _, host, boxes in pages for box in set(boxes))
+    rows, expected = [], []
+    for n, host, boxes in pages:
+        top, middle, bottom = (f"<div class={label}>{text}</div>" for label, text in boxes)
+        rows.append((n, f"//{host}/{n}", f"{top}<div><p>{prose(n, 20)}</p>{middle}<p>{prose(-n, 9)}</div>{bottom}"))
+        top, middle, bottom = (box[1] if counts[host, box] < 4 else None for box in boxes)
+        expected.append((n, "\n".join(filter(None, [top, prose(n, 20), middle, prose(-n, 9), bottom]))))
+    assert min(counts.values()) < 4 <= max(counts.values())
+    corpus(spark, rows, DDL).write.parquet(f"{tmp_path}/pages.parquet")
+    assert_same(rows_of(queries.html_extraction(spark, str(tmp_path)).select("page_id", "text")), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(extract_main_text(corpus(spark, [], DDL))) == []
 
