@@ -4,11 +4,13 @@ Items and documents become hashed windows of tokens, literal and as templates. A
 items' windows keeps nearly all others inside the scanning task, and the rest are joined by hash.
 Windows at one offset between document and item form an alignment, which counts only if its slots are
 consistent: where the item repeats a value the document must too, and two names must not become one.
+
+What many items have in common, such as an instruction, is evidence for none of them. Such windows never
+reach the join, so it does not grow as documents times items.
 """
 
 from __future__ import annotations
 
-import warnings
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,68 +19,100 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import with_computed
 from tablewright.llm.bloom import collect_filter, may_contain
 from tablewright.llm.documents import DOC_KEY, packed, text_or_empty, unpacked
-from tablewright.llm.templates import ITEM_WINDOWS, NAME, WINDOWS, WORD, item_windows, text_windows
+from tablewright.llm.templates import NAME, WORD, Membership
+from tablewright.llm.token_windows import (
+    FORMULA,
+    ITEM_WINDOWS,
+    SPELLINGS,
+    TEMPLATE,
+    WINDOWS,
+    item_windows,
+    spellings,
+    text_windows,
+)
 from tablewright.operators.joins import GROUP_ROWS, Lookup, attach
-from tablewright.scratch import stage
+from tablewright.scratch import materialize, measured, stage
 
 FILTER_WORDS_PER_WINDOW = 4
 # 32 MiB. A fuller filter sends more windows to the join, but changes no result.
 MAX_FILTER_WORDS = 1 << 22
-PAIR_KEY = (*DOC_KEY, "item_id", "item_hash")
-# An item below both, such as "none of the above", would match texts that have nothing to do with it.
+VOCABULARY_FILTER_WORDS = 1 << 16
+ITEM_KEY = ("item_id", "item_hash")
+PAIR_KEY = (*DOC_KEY, *ITEM_KEY)
+# Inside a line, an item below both, such as "none of the above", would match texts that have nothing to do with it.
 MIN_ITEM_TOKENS, MIN_ITEM_CHARS = 5, 20
 
 
-def _with_windows(items: DataFrame, window: int, min_item_tokens: int, min_item_chars: int) -> DataFrame:
-    if not 1 <= min_item_tokens <= window:
-        raise ValueError(f"min_item_tokens must lie between 1 and the window, {window}")
-    cut_items = partial(item_windows, window, min_item_tokens, min_item_chars)
-    return with_computed(items, cut_items, [text_or_empty()], ITEM_WINDOWS)
+def _ordinary_words(items: DataFrame) -> Membership:
+    """The capitalised words that the benchmark also spells in lower case. They begin sentences and are no names."""
+    words = with_computed(items, spellings, [text_or_empty()], SPELLINGS).select(F.inline("spellings"))
+    both_ways = words.groupBy("hash").agg(F.bit_or("cases").alias("cases")).where("cases = 3")
+    return partial(may_contain, collect_filter(both_ways, "hash", VOCABULARY_FILTER_WORDS))
 
 
-def unindexed_items(
-    benchmark: DataFrame, *, min_item_tokens: int = MIN_ITEM_TOKENS, min_item_chars: int = MIN_ITEM_CHARS
-) -> DataFrame:
-    """The ``item_id`` and ``text`` of each item that is too short for ``mark_contaminated`` to look for."""
-    items = benchmark.select("item_id", "text").distinct()
-    items = _with_windows(items, min_item_tokens, min_item_tokens, min_item_chars)
-    return items.where(F.size("windows") == 0).select("item_id", "text")
+def _telling_windows(windows: DataFrame, max_items: int, min_own_tokens: int) -> DataFrame:
+    """The windows to look for, each with the tokens that its item has in ``common`` with over ``max_items`` items.
+
+    An item that has too few other tokens is looked for as a whole instead.
+    """
+    is_whole = F.size("types") == F.col("n_tokens")
+    holders = windows.groupBy("hash").agg(F.count_distinct("item_hash").alias("n_items"), F.count("*").alias(GROUP_ROWS))
+    crowded, n_crowded = measured(materialize, holders.where(F.col("n_items") > max_items), F.count("*"))
+    if n_crowded:
+        windows, key = attach(windows, crowded, ["hash"], null_matters=False), ["item_hash", "reading"]
+        places = F.when(F.col("n_items").isNotNull() & ~is_whole, F.expr("sequence(position, position + size(types) - 1)"))
+        common = F.array_distinct(F.flatten(F.collect_set(places))).alias("common")
+        windows = attach(windows, windows.groupBy(key).agg(common, F.count("*").alias(GROUP_ROWS)), key)
+    else:
+        windows = windows.withColumns({"n_items": F.lit(None), "common": F.array().cast("array<int>")})
+    needs_whole = (F.size("common") > 0) & (F.col("n_tokens") - F.size("common") < min_own_tokens)
+    is_spare = F.col("head").isNotNull() & (F.col("reading") != FORMULA)
+    kept = windows.where(F.when(is_whole, ~is_spare | needs_whole).otherwise(F.col("n_items").isNull() & ~needs_whole))
+    return kept.withColumn("common", F.when(is_whole, F.array()).otherwise(F.col("common")))
+
+
+def _index(windows: DataFrame) -> DataFrame:
+    """One row for each ``hash``, with the ``items`` that have it. Of items with one template, the first stands for all."""
+    item = F.struct(
+        *ITEM_KEY,
+        *("position", "values", "continues"),
+        F.expr("n_tokens - size(common) AS n_tokens"),
+        F.expr("transform(types, (type, place) -> NOT array_contains(common, position + place)) AS is_own"),
+    )
+    family = F.when(F.col("reading") >= TEMPLATE, F.col("form")).otherwise(F.xxhash64(*ITEM_KEY))
+    return (
+        windows.groupBy("hash", "head", "reading", F.size("types").alias("length"), "position", family)
+        .agg(F.min(item).alias("item"))
+        .groupBy("hash", "head", "reading", "length")
+        .agg(F.collect_list("item").alias("items"))
+    )
 
 
-def _shared_windows(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _shared_windows(rows: DataFrame, index: DataFrame, is_ordinary: Membership) -> DataFrame:
     """Every window of a document beside each equal window of an item, which is in the struct ``item``."""
-    index = stage(items.select("item_id", "item_hash", "formula_length", "formula_head", F.inline_outer("windows")))
-    n_windows, n_unindexed, sizes, formula_lengths = index.agg(
-        F.count("hash"),
-        F.count_if(F.col("hash").isNull()),
-        F.collect_set(F.array_size("types")),
-        F.collect_set("formula_length"),
-    ).first()
-    if n_unindexed:
-        message = f"benchmark items too short to look for: {n_unindexed}; unindexed_items lists them"
-        warnings.warn(message, RuntimeWarning, stacklevel=3)
-    known = index.select(F.explode(F.array_compact(F.array("hash", "formula_head"))).alias("hash"))
+    shape = F.struct("reading", F.col("head").isNotNull(), "length")
+    index, n_windows, shapes = measured(stage, index, F.count("*"), F.collect_set(shape))
+    known = index.select(F.explode(F.array_compact(F.array("hash", "head"))).alias("hash"))
     words = collect_filter(known, "hash", min(FILTER_WORDS_PER_WINDOW * n_windows + 1, MAX_FILTER_WORDS))
 
-    lengths = [size for size in sizes if size <= window]
-    scan = partial(text_windows, lengths or [window], formula_lengths, partial(may_contain, words))
+    scan = partial(text_windows, sorted(map(tuple, shapes)), is_ordinary, partial(may_contain, words))
     hits = stage(with_computed(rows, scan, [text_or_empty()], WINDOWS).select(*DOC_KEY, F.inline("windows")))
-    item = F.struct("position", "n_tokens", "values", "continues").alias("item")
-    index = index.select("hash", "item_id", "item_hash", item)
-    wanted = index.join(hits.groupBy("hash").agg(F.count("*").alias(GROUP_ROWS)), "hash")
-    return attach(hits, wanted, ["hash"], "inner", null_matters=False)
+    wanted = index.select("hash", "items").join(hits.groupBy("hash").agg(F.count("*").alias(GROUP_ROWS)), "hash")
+    shared = attach(hits, wanted, ["hash"], "inner", null_matters=False).withColumn("item", F.explode("items"))
+    return shared.select("*", "item.item_id", "item.item_hash")
 
 
 def _alignments(shared: DataFrame) -> DataFrame:
-    """For each offset at which a document meets an item: the item's matched tokens, and how its slots fare."""
-    key = [*PAIR_KEY, "is_template", "item_tokens", "offset"]
+    """For each offset at which a document meets an item: the item's own matched tokens, and how its slots fare."""
+    key = [*PAIR_KEY, "reading", "item_tokens", "offset"]
+    token = F.expr("struct(item.position + place AS number, item.continues[place] AS continues)")
     tokens = (
         shared.withColumns({"item_tokens": F.col("item.n_tokens"), "offset": F.expr("position - item.position")})
         .select("*", F.posexplode("types").alias("place", "type"))
         .groupBy(
             *key,
             "type",
-            F.expr("struct(item.position + place AS number, item.continues[place] AS continues)").alias("token"),
+            F.when(F.expr("item.is_own[place]"), token).alias("token"),
             F.expr("item.values[place]").alias("item_value"),
             F.expr("values[place]").alias("value"),
         )
@@ -109,6 +143,7 @@ def mark_contaminated(
     min_tokens: int = 13,
     min_coverage: float = 0.8,
     max_conflict_share: float = 0.2,
+    max_items_per_window: int = 10,
     min_item_tokens: int = MIN_ITEM_TOKENS,
     min_item_chars: int = MIN_ITEM_CHARS,
 ) -> DataFrame:
@@ -120,22 +155,33 @@ def mark_contaminated(
     words for its template windows is found whole with other numbers and units, if it spans
     ``min_item_chars`` characters and has three words or operators.
 
-    An item with under ``min_item_tokens`` tokens and under ``min_item_chars`` characters is too
-    unspecific and matches nothing; a warning counts these, and ``unindexed_items`` lists them. Towards
-    both numbers of tokens, a Chinese or Japanese character that follows another counts half.
+    Tokens in a window of over ``max_items_per_window`` different items count neither as covered nor
+    towards an item's length, and an item with under ``min_item_tokens`` others must occur whole. An item
+    with under ``min_item_tokens`` tokens in all and under ``min_item_chars`` characters must be a whole
+    line, whatever its case and spacing. Towards these numbers of tokens, a Chinese or Japanese character
+    that follows another counts half.
 
     Each match has the ``item_id``, the ``coverage``, ``n_changed_slots`` (0 for a verbatim copy) and the
-    ``start`` and ``end`` of the passage, in code points from 0. Null and empty texts are clean, as are
-    all texts if the benchmark is empty. A repeated item is listed once, and a null id is listed as null.
+    ``start`` and ``end`` of the passage, in code points from 0. If two readings cover equally much, the
+    literal one is reported. Of items that differ only in their slots, new values match the lowest id.
+
+    Texts of any length are searched whole, repeated rows get the same result, and an empty table stays
+    empty. Null and empty texts are clean, as are all texts if the benchmark is empty; null and blank items
+    match nothing. A repeated item is listed once, and a null id is listed as null.
     """
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct()
-    items = _with_windows(items, window, min_item_tokens, min_item_chars)
+    if not 1 <= min_item_tokens <= window:
+        raise ValueError(f"min_item_tokens must lie between 1 and the window, {window}")
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text")
+    is_ordinary = _ordinary_words(items)
+    cut_items = partial(item_windows, window, min_item_tokens, min_item_chars, is_ordinary)
+    windows = with_computed(items, cut_items, [text_or_empty()], ITEM_WINDOWS).select(*ITEM_KEY, F.inline("windows"))
+    index = _index(_telling_windows(stage(windows), max_items_per_window, min_item_tokens))
     rows = packed(docs)
     n_words = F.size("covered") - F.size(F.filter("covered", lambda token: token["continues"])) / 2
     readings = (
-        _alignments(_shared_windows(rows, items, window))
+        _alignments(_shared_windows(rows, index, is_ordinary))
         .where(F.col("n_conflicts") <= max_conflict_share * F.col("n_slots"))
-        .groupBy(*PAIR_KEY, "is_template", "item_tokens")
+        .groupBy(*PAIR_KEY, "reading", "item_tokens")
         .agg(
             F.array_distinct(F.flatten(F.collect_set("tokens"))).alias("covered"),
             F.max("n_changed").alias("n_changed_slots"),
@@ -148,7 +194,7 @@ def mark_contaminated(
     match = F.struct("item_id", "coverage", "n_changed_slots", "start", "end")
     found = (
         readings.groupBy(*PAIR_KEY)
-        .agg(F.max_by(match, F.struct("coverage", ~F.col("is_template"))).alias("match"))
+        .agg(F.max_by(match, F.struct("coverage", -F.col("reading"))).alias("match"))
         .groupBy(*DOC_KEY)
         .agg(F.sort_array(F.collect_list("match")).alias("matches"))
     )

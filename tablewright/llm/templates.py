@@ -1,25 +1,27 @@
-"""Texts as hashed windows of tokens, as they read, as templates and as formulas.
+"""Texts as tokens, in four readings: literal, as lines, as templates and as formulas.
 
 Tokens are runs of letters, numbers and unit signs, in lower case; other characters only part them.
 Chinese and Japanese mark no ends of words, so each of their characters is a token.
-In the template every number, name and unit is a slot that stands for its type alone, so that
+In the template every name, and every number with its unit, is a slot that stands for its type alone, so that
 "Ana walks 3 km" and "Li Wei walks twenty-one miles" read the same.
 Where that leaves too few plain words, the formula is more exact: it keeps names and arithmetic
 operators, has slots for numbers and units only, and is one window of any length.
+An item too short for any of these is read as whole lines, each of which is one token.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
-from tablewright.llm.batches import GOLDEN_GAMMA, list_array, mix, offsets_of, ranges, segment_numbers, window_hashes
+from tablewright.llm.batches import GOLDEN_GAMMA, as_strings, mix, offsets_of
 from tablewright.llm.words import Characters
 
 # Types of tokens.
@@ -43,18 +45,17 @@ UNIT_WORDS = """mm cm m km meter meters metre metres centimeter centimeters cent
     sec second seconds min minute minutes h hour hours day days week weeks month months year years mph kph
     cent cents dollar dollars euro euros yen percent degree degrees"""
 UNIT_SIGNS = "%‰°"
+# English function words, and the verbs with which questions often begin. None is a name, even if capitalised.
+OPENING_WORDS = """a an the this that these those each every all some any no both another
+    he she it we you they his her its our your their my there here
+    what which who whom whose when where why how if whether while because although since unless
+    and or but so then now also not is are was were be do does did has have had can could should would must
+    in on at to of for from by with without about after before during between among under over as
+    answer calculate choose compute consider define describe determine evaluate explain find give given let list name
+    select simplify solve suppose write"""
 
-# A template window with fewer plain words says too little to identify a question.
-MIN_PLAIN_WORDS = 3
-WINDOWS = """windows array<struct<hash: long, is_template: boolean, position: int, n_tokens: int,
-    start: int, end: int, types: array<tinyint>, values: array<long>, continues: array<boolean>>>"""
-# For an item with a formula, its length and the hash of its first ``MIN_PLAIN_WORDS`` tokens; else null.
-ITEM_WINDOWS = f"{WINDOWS}, formula_length int, formula_head long"
-
-# Chooses among windows by their length, their hashes and the number of tokens in each one's text.
-WindowFilter = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
-# The number of the text that holds each window, and the windows.
-Found = tuple[np.ndarray, pa.Array]
+# For each hash, whether it is in some set.
+Membership = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -125,13 +126,21 @@ def _is_among(values: np.ndarray, words: str) -> np.ndarray:
     return pc.is_in(values, pa.array(known)).to_numpy(zero_copy_only=False)
 
 
-def to_template(tokens: Tokens) -> Tokens:
-    """Type number words and units, and join the parts of one name or number into a single slot."""
-    types = np.where(_is_among(tokens.values, NUMBER_WORDS), np.int8(NUMBER), tokens.types)
+def to_template(tokens: Tokens, is_ordinary: Membership | None = None) -> Tokens:
+    """Join the parts of one name, or of one number and its unit, into a single slot.
+
+    A capitalised word is no name if it is one of ``OPENING_WORDS`` or ``is_ordinary``.
+    """
+    types, names = tokens.types.copy(), np.flatnonzero(tokens.types == NAME)
+    is_plain = _is_among(tokens.values[names], OPENING_WORDS)
+    types[names[is_plain | is_ordinary(tokens.values[names]) if is_ordinary else is_plain]] = WORD
+    types[_is_among(tokens.values, NUMBER_WORDS)] = NUMBER
     adjoins = np.zeros(len(types) + 1, bool)
     adjoins[1:-1] = tokens.starts[1:] - tokens.ends[:-1] <= 1
     adjoins[tokens.offsets] = False
-    types[adjoins[:-1] & (np.roll(types, 1) == NUMBER) & _is_among(tokens.values, UNIT_WORDS)] = UNIT
+    after_number = np.flatnonzero(adjoins[:-1] & (np.roll(types, 1) == NUMBER))
+    types[after_number[_is_among(tokens.values[after_number], UNIT_WORDS)]] = NUMBER
+    types[types == UNIT] = NUMBER
     firsts = np.flatnonzero(~adjoins[:-1] | (types == WORD) | (types != np.roll(types, 1)))
     lasts = np.append(firsts, len(types))[1:] - 1
     values, offsets = np.add.reduceat(tokens.values, firsts), np.searchsorted(firsts, tokens.offsets)
@@ -144,109 +153,15 @@ def to_formula(texts: pa.Array) -> Tokens:
     return to_template(replace(tokens, types=np.where(tokens.types == NAME, np.int8(WORD), tokens.types)))
 
 
-def _described(tokens: Tokens, is_template: bool, firsts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> Found:
-    """The windows that start at the tokens ``firsts``, with the values in their slots."""
-    members, offsets = ranges(firsts, lengths), offsets_of(lengths)
-    types = tokens.types[members] * is_template
-    text_numbers = np.searchsorted(tokens.offsets, firsts, "right") - 1
-    columns = {
-        "hash": hashes.view(np.int64),
-        "is_template": np.full(len(firsts), is_template),
-        "position": firsts - tokens.offsets[text_numbers],
-        "n_tokens": np.diff(tokens.offsets)[text_numbers],
-        "start": tokens.starts[firsts],
-        "end": tokens.ends[firsts + lengths - 1],
-        "types": list_array(offsets, types),
-        "values": list_array(offsets, (tokens.values[members] * (types != WORD)).view(np.int64)),
-        "continues": list_array(offsets, tokens.continues[members]),
-    }
-    return text_numbers, pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-
-def _windows(tokens: Tokens, is_template: bool, length: int, is_wanted: WindowFilter) -> Found:
-    """The wanted windows of one length."""
-    types = tokens.types if is_template else np.zeros_like(tokens.types)
-    hashes = window_hashes(np.where(types == WORD, tokens.values, types.astype(np.uint64)) + is_template, length)
-    counts = np.diff(tokens.offsets)
-    text_numbers = segment_numbers(tokens.offsets)[: len(hashes)]
-    firsts = np.flatnonzero(is_wanted(length, hashes, counts[text_numbers]))
-    members = firsts[:, None] + np.arange(length)
-    is_whole = firsts + length <= tokens.offsets[text_numbers[firsts] + 1]
-    firsts = firsts[is_whole & ((types[members] == WORD).sum(axis=1) >= min(MIN_PLAIN_WORDS, length))]
-    return _described(tokens, is_template, firsts, np.full(len(firsts), length), hashes[firsts])
-
-
-def _span_hasher(tokens: Tokens) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
-    """A function that hashes spans, given by first token and length, at a cost that is the same for any length."""
-    keys = mix(np.where(tokens.types == WORD, tokens.values, tokens.types.astype(np.uint64)))
-    sums = np.insert(np.cumsum(keys * np.cumprod(np.full(len(keys), GOLDEN_GAMMA))), 0, 0)
-    inverses = np.cumprod(np.full(len(keys), np.uint64(pow(int(GOLDEN_GAMMA), -1, 2**64))))
-    return lambda firsts, lengths: mix((sums[firsts + lengths] - sums[firsts]) * inverses[firsts])
-
-
-def _by_text(found: Sequence[Found], n_texts: int) -> pa.Array:
-    text_numbers = np.concatenate([numbers for numbers, _ in found])
-    windows = pa.concat_arrays([windows for _, windows in found]).take(np.argsort(text_numbers, kind="stable"))
-    return list_array(offsets_of(np.bincount(text_numbers, minlength=n_texts)), windows)
-
-
-def _sizes(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of words, and of characters from its first token to its last."""
-    counts = np.diff(tokens.offsets)
-    n_chars, filled = np.zeros(len(counts), np.int64), np.flatnonzero(counts)
-    n_chars[filled] = tokens.ends[tokens.offsets[filled + 1] - 1] - tokens.starts[tokens.offsets[filled]]
-    return counts - np.diff(offsets_of(tokens.continues)[tokens.offsets]) / 2, n_chars
-
-
-def item_windows(window: int, min_tokens: int, min_chars: int, texts: pa.Array) -> list:
-    """The columns ``ITEM_WINDOWS``. An item with under ``min_tokens`` words and ``min_chars`` characters gets none."""
-
-    def spans_item(length: int, _: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-        return np.minimum(n_tokens, window) == length
-
-    n_words, n_chars = _sizes(tokenize(texts))
-    texts = pc.if_else(pa.array((n_words >= min_tokens) | (n_chars >= min_chars)), texts, "")
-    literal, formula = tokenize(texts), to_formula(texts)
-    template = to_template(literal)
-    found = [_windows(template, True, length, spans_item) for length in range(min_tokens, window + 1)]
-    n_found = sum(np.bincount(numbers, minlength=len(texts)) for numbers, _ in found)
-    lacks_windows = n_found < np.maximum(np.diff(template.offsets) - window + 1, 1)
-    found += [_windows(literal, False, length, spans_item) for length in range(1, window + 1)]
-
-    lengths, n_plain = np.diff(formula.offsets), np.diff(offsets_of(formula.types == WORD)[formula.offsets])
-    has_formula = lacks_windows & (n_chars >= min_chars) & (n_plain >= MIN_PLAIN_WORDS) & (n_plain < lengths)
-    firsts, hash_spans, heads = formula.offsets[:-1][has_formula], _span_hasher(formula), np.zeros(len(texts), np.int64)
-    heads[has_formula] = hash_spans(firsts, MIN_PLAIN_WORDS).view(np.int64)
-    found.append(_described(formula, True, firsts, lengths[has_formula], hash_spans(firsts, lengths[has_formula])))
-    return [_by_text(found, len(texts)), pa.array(lengths, mask=~has_formula), pa.array(heads, mask=~has_formula)]
-
-
-def _formulas(tokens: Tokens, lengths: Sequence[int], is_known: Callable[[np.ndarray], np.ndarray]) -> Found:
-    """The known formulas. Lengths are tried only where the head of one stands, so many of them cost little."""
-    hash_spans = _span_hasher(tokens)
-    heads = np.flatnonzero(is_known(hash_spans(np.arange(len(tokens.types) - MIN_PLAIN_WORDS + 1), MIN_PLAIN_WORDS)))
-    room = tokens.offsets[np.searchsorted(tokens.offsets, heads, "right")] - heads
-    found = []
-    for length in lengths:
-        fitting = heads[room >= length]
-        found.append(fitting[is_known(hash_spans(fitting, length))])
-    firsts, sizes = np.concatenate(found), np.repeat(lengths, list(map(len, found)))
-    return _described(tokens, True, firsts, sizes, hash_spans(firsts, sizes))
-
-
-def text_windows(
-    lengths: Sequence[int],
-    formula_lengths: Sequence[int],
-    is_known: Callable[[np.ndarray], np.ndarray],
-    texts: pa.Array,
-) -> list:
-    """The column ``WINDOWS``: each text's literal windows, template windows and formulas whose hash ``is_known``."""
-    literal = tokenize(texts)
-    found = [
-        _windows(tokens, is_template, length, lambda _, hashes, __: is_known(hashes))
-        for is_template, tokens in [(False, literal), (True, to_template(literal))]
-        for length in lengths
-    ]
-    if formula_lengths:
-        found.append(_formulas(to_formula(texts), formula_lengths, is_known))
-    return [_by_text(found, len(texts))]
+def to_lines(texts: pa.Array) -> Tokens:
+    """Each line that is not blank as one word, without its case, its white space and its closing marks."""
+    lines, counts = [], []
+    for text in as_strings(texts):
+        start, n_before = 0, len(lines)
+        for line in text.split("\n"):
+            if key := "".join(line.casefold().split()):
+                lines.append((xxh3_64_intdigest((key.rstrip(".?!") or key).encode()), start, start + len(line)))
+            start += len(line) + 1
+        counts.append(len(lines) - n_before)
+    values, starts, ends = np.array(lines, np.uint64).reshape(-1, 3).T
+    return Tokens(np.zeros(len(lines), np.int8), values, starts.astype(int), ends.astype(int), offsets_of(counts))

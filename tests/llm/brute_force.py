@@ -122,3 +122,30 @@ def prefix_trie(conversations):
         ends = ",".join(str(conv_id) for conv_id in own if len(conversations[conv_id]) == len(node))
         parent, n_leaves = members[node[:-1]][0] if node else None, sum(not n_children[other] for other in below)
         yield own[0], len(node), parent, len(own), n_children[node], n_leaves, saved, sha256(ends.encode()).hexdigest()
+
+
+def holds_item(text, item, window=8):
+    """Whether a list of words, names and numbers holds another, tried at every offset, literally and as a template."""
+
+    def slot(token):
+        return "#" if token.isdigit() else "@" if token.istitle() else token
+
+    def n_conflicts(pairs):
+        names = {pair for pair in pairs if pair[0].istitle()}
+        return len(pairs) - len({own for own, _ in pairs}) + len(names) - len({other for _, other in names})
+
+    length = min(window, len(item))
+    for read in (str, slot):
+        covered = set()
+        for offset in range(-len(item), len(text)):
+            places = set()
+            for start in range(max(-offset, 0), len(item) - length + 1):
+                own, other = ([*map(read, side[first : first + length])] for side, first in ((item, start), (text, start + offset)))
+                if own == other and sum(token not in "#@" for token in own) >= 3:
+                    places.update(range(start, start + length))
+            slots = [(item[place], text[place + offset]) for place in places if read(item[place]) in "#@"]
+            if n_conflicts(set(slots)) <= 0.2 * len(slots):
+                covered |= places
+        if len(covered) >= 13 or len(covered) / len(item) >= 0.8:
+            return True
+    return False

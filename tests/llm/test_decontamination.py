@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright.llm import queries
-from tablewright.llm.decontamination import mark_contaminated, unindexed_items
-from tablewright.llm.templates import NAME, NUMBER, UNIT, WORD, to_template, tokenize
+from tablewright.llm import decontamination, queries
+from tablewright.llm.decontamination import mark_contaminated
+from tablewright.llm.templates import NAME, NUMBER, WORD, to_template, tokenize
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, assert_same, corpus, prose, results
 from tests.support import records, rows_of
 
@@ -21,13 +23,13 @@ BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, prose(1, 40)), (3, STREET), (None
 BENCHMARK += [(5, None), (6, ""), (7, "too short")]
 
 
-def test_a_template_has_one_slot_for_each_name_number_and_unit():
+def test_a_template_has_one_slot_for_each_name_and_each_number_with_its_unit():
     text = "Li Wei ran twenty-one miles, 1,200.5km for 3€ on foot"
     template = to_template(tokenize(pa.array(["größer", text])))
     spelled = [(text[start:end], kind) for start, end, kind in zip(template.starts, template.ends, template.types)]
     assert spelled[1:] == [
-        *[("Li Wei", NAME), ("ran", WORD), ("twenty-one", NUMBER), ("miles", UNIT), ("1,200.5", NUMBER)],
-        *[("km", UNIT), ("for", WORD), ("3", NUMBER), ("€", UNIT), ("on", WORD), ("foot", WORD)],
+        *[("Li Wei", NAME), ("ran", WORD), ("twenty-one miles", NUMBER), ("1,200.5km", NUMBER)],
+        *[("for", WORD), ("3€", NUMBER), ("on", WORD), ("foot", WORD)],
     ]
 
 
@@ -107,11 +109,65 @@ def test_items_that_are_mostly_slots_are_found_with_new_numbers(spark):
     assert_matches(spark, items, cases | dict.fromkeys(ODD_TEXTS, []))
 
 
-def test_items_too_short_to_look_for_are_reported(spark):
-    benchmark = corpus(spark, BENCHMARK, ITEMS)
-    assert_same(rows_of(unindexed_items(benchmark)), [(5, None), (6, ""), (7, "too short")])
-    with pytest.warns(RuntimeWarning, match="too short to look for: 3;"):
-        mark_contaminated(corpus(spark, [(1, ORIGINAL)]), benchmark)
+def test_short_items_are_found_as_whole_lines(spark):
+    cases = {
+        "17 * 23 = ?": [(0, 0)],
+        "Homework\r\n 17*23=?\r\nTOO  SHORT.": [(0, 0), (1, 0)],
+        "17 + 23 = ?\nThe rope is too short": [],
+        "x\n\ny": [(2, 0)],
+        "x\nz\ny": [],
+    }
+    assert_matches(spark, ["17 * 23 = ?", "too short", "x\ny", " \n"], cases | dict.fromkeys(ODD_TEXTS, []))
+
+
+def test_first_words_are_no_names_and_a_unit_belongs_to_its_number(spark):
+    walk = "If {} walks to the old mill every day, how far does {} walk in a year?"
+    wait = "Yesterday {} came late although {} had promised yesterday to come early"
+    pen = "A pen costs {} and a book costs {}. What do both cost together?"
+    items = ["What is the capital of France?", walk.format("Tom", "Tom"), wait.format("Tom", "Tom"), pen.format("$12", "$5")]
+    cases = {
+        "Lima is the capital of Peru and lies on the coast": [],
+        "What is the capital of Peru?": [(0, 1)],
+        walk.format("Kim", "Kim"): [(1, 2)],
+        walk.format("Kim", "Eva"): [],
+        wait.format("Kim", "Kim"): [(2, 2)],
+        wait.format("Kim", "Eva"): [],
+        pen.format("20 euros", "8 euros"): [(3, 2)],
+    }
+    assert_matches(spark, items, cases)
+
+
+def test_a_shared_instruction_flags_nothing_and_never_reaches_the_join(spark, monkeypatch):
+    n_joined, align = [], decontamination._alignments
+    monkeypatch.setattr(decontamination, "_alignments", lambda shared: n_joined.append(shared.count()) or align(shared))
+    instruction, other = prose(-1, 17), prose(-2, 17)
+    items = [f"{instruction} {prose(10 + n, 12)}" for n in range(200)]
+    items += [f"{other} add {n} to {n + 500}" for n in range(200)] + [f"{instruction} blue herons"]
+    cases = {f"{instruction} {prose(300 + n, 5)}. {other}": [] for n in range(200)}
+    cases |= {items[7]: [(7, 0)], prose(18, 12): [(8, 0)], items[400]: [(400, 0)], f"{instruction} blue whales": []}
+    cases |= {f"{other} add 7777 to 1": [(200, 2)], items[205]: [(200, 2), (205, 0)]}
+    assert_matches(spark, items, cases)
+    assert n_joined[0] < 100
+
+
+def test_matches_are_those_of_aligning_every_text_with_every_item(spark):
+    draw, names = random.Random(3), ["Tom", "Ann", "Kim", "Eva"]
+
+    def reworded(tokens, share):
+        values = {token: draw.choice(names) if token in names else str(draw.randrange(4)) for token in tokens}
+        tokens = [token if token.islower() else values[token] for token in tokens]
+        return [draw.choice(["other", "Omar", "9"]) if draw.random() < share else token for token in tokens]
+
+    items = [
+        [draw.choice([word] * 2 + [draw.choice(names), str(draw.randrange(3))]) if place % 2 else word for place, word in enumerate(prose(n, 6 + n).split())]
+        for n in range(25)
+    ]
+    texts = [["before", *reworded(draw.choice(items), n % 3 / 20)[n % 4 :], "afterwards"] for n in range(300)]
+    docs, benchmark = (list(enumerate(map(", ".join, own))) for own in (texts, items))
+    marked = mark_contaminated(corpus(spark, docs), corpus(spark, benchmark, ITEMS))
+    expected = {n: [no for no, item in enumerate(items) if brute_force.holds_item(text, item)] for n, text in enumerate(texts)}
+    assert dict(results(marked, "doc_id", "matches.item_id")) == expected
+    assert 50 < sum(map(bool, expected.values())) < 250
 
 
 def test_empty_tables(spark):
