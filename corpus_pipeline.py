@@ -8,19 +8,22 @@ rows for no rows. Texts of any length are processed whole.
 from __future__ import annotations
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import mark_contaminated
 from tablewright.llm.documents import packed, unpacked
+from tablewright.llm.edit_history import texts_before_line_removal
 from tablewright.llm.language_id import UNDETERMINED, LanguageProfiles
 from tablewright.llm.line_dedup import drop_repeated_lines
 from tablewright.llm.near_dedup import drop_near_duplicates
 from tablewright.llm.piece_codec import encode_texts
 from tablewright.llm.queries import load_piece_model, read_corpus_table
-from tablewright.scratch import stage
+from tablewright.scratch import new_scratch_path, scratch_scope
 from tablewright.session import build_session
+from tablewright.sources.filesystem import hadoop_path
 
 # Over four standard deviations above the cosine of a text that has nothing in common with a language.
 MIN_LANGUAGE_SCORE = 0.1
@@ -29,9 +32,14 @@ MIN_LANGUAGE_SCORE = 0.1
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the rows that have a ``lang``, and drop the texts that resemble none of them.
 
-    Null texts and those without a letter go; a null ``lang`` is no reason. If no row has one, all go.
+    Null texts and those without a letter go; a null ``lang`` is no reason, and repeated rows share their
+    fate. If no row has a language, there is nothing to judge by: all rows pass, with a warning.
     """
-    identified = LanguageProfiles.fit(docs).identify(packed(docs))
+    profiles = LanguageProfiles.fit(docs)
+    if not profiles.languages:
+        warnings.warn("no language could be learned, so no document is filtered", RuntimeWarning, stacklevel=2)
+        return docs
+    identified = profiles.identify(packed(docs))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return unpacked(identified.where(is_known), {})
 
@@ -53,19 +61,25 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by a five-word shingle similarity of 0.8 or more.
 
-    One of several repeated rows stays. Rows without words or without an id are linked with nothing and stay.
+    Near copies that lost their common lines no longer resemble each other, so a document that lost lines
+    is also judged by its text in the table ``documents``. One of several repeated rows stays. Rows without
+    words or without an id are linked with nothing and stay.
     """
-    return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
+    earlier = texts_before_line_removal(docs, read_corpus_table(spark, sf_dir, "documents"))
+    return drop_near_duplicates(docs, threshold=0.8, shingle_words=5, earlier_texts=earlier)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds an item of the table ``benchmark``. Null and empty texts hold none."""
+    """Drop every row, repeated or not, that holds an item of the table ``benchmark``. Null and empty texts hold none."""
     marked = mark_contaminated(packed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return unpacked(marked.where(~F.col("contaminated")), {})
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trip``. A null or empty text has no ids."""
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trip``.
+
+    A null or empty text has no ids, and a repeated row is encoded each time.
+    """
     return encode_texts(docs, load_piece_model()).drop("text")
 
 
@@ -78,11 +92,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, each reading the Parquet that the one before it wrote."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, each reading the Parquet that the one before it wrote.
+
+    The last stage writes to the new folder ``output``, if one is given. Once a stage is stored, its own
+    intermediate results and the output of the stage before it are removed. A corpus in which no document
+    has a ``lang`` is refused, as it would pass the language filter unchecked.
+    """
+    docs, earlier_folder = read_corpus_table(spark, sf_dir, "documents"), None
+    if docs.where("lang IS NOT NULL").isEmpty() and not docs.isEmpty():
+        raise ValueError("no document has a lang, so there is no language to learn")
+    for number, (_, apply_stage) in enumerate(STAGES, 1):
+        folder = output if output and number == len(STAGES) else new_scratch_path(spark)
+        with scratch_scope(spark):
+            kept = apply_stage(spark, docs, sf_dir)
+            kept.write.parquet(folder, compression="zstd")
+        if earlier_folder:
+            system, path = hadoop_path(spark, earlier_folder)
+            system.delete(path, True)
+        docs, earlier_folder = spark.read.schema(kept.schema).parquet(folder), folder
     return docs
 
 
@@ -92,7 +120,7 @@ def main() -> None:
     parser.add_argument("input", help="a folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the result")
     given = parser.parse_args()
-    run(build_session(), given.input).write.parquet(given.output)
+    run(build_session(), given.input, given.output)
 
 
 if __name__ == "__main__":
