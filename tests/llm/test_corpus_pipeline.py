@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from tablewright.frames import small_frame
 from tablewright.llm.queries import load_piece_model
 from tablewright.operators.joins import FILTER_WORD_BYTES
-from tablewright.scratch import stage
+from tablewright.scratch import run_folder, stage
 from tablewright.session import DEFAULT_BROADCAST_BYTES
-from tests.llm.support import ODD_TEXTS, assert_same, corpus, prose, results
+from tests.llm.support import ODD_TEXTS, assert_same, corpus, edited, prose, results
 from tests.support import session_with_limit
 
 DDL = "doc_id long, text string, lang string, n_chars long, score string, kept string, matches string"
@@ -64,5 +66,32 @@ def test_a_later_stage_passes_odd_rows_that_the_first_would_have_dropped(spark,
         assert_same(results(kept, "doc_id", "text"), rows)
 
 
+def test_the_first_stage_takes_odd_rows_and_keeps_repeated_ones(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS[:4], 20), (None, None), *[(1, ODD_TEXTS[-1])] * 2]
+    folder = write_tables(spark, tmp_path, rows)
+    kept = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert_same(results(kept, "doc_id", "text"), rows[-2:])
+
+
+def test_near_copies_that_lost_their_common_lines_leave_one_document_and_no_files(spark, tmp_path):
+    lines = [prose(200 + number, 20) for number in range(12)]
+    copies = [(10 + n, "\n".join([*lines[:n], edited(lines[n], n, 1), *lines[n + 1 :]])) for n in range(12)]
+    folder = write_tables(spark, tmp_path, [(1, prose(1, 300)), *copies])
+    before = set(Path(run_folder(spark)).parent.glob("*/*"))
+    kept = corpus_pipeline.run(spark, folder, f"{folder}/tokens")
+    assert_same(results(kept, "doc_id", "n_chars"), [(1, len(prose(1, 300))), (10, len(copies[0][1]))])
+    assert set(Path(run_folder(spark)).parent.glob("*/*")) <= before
+
+
+def test_a_corpus_without_languages_is_refused_and_its_first_stage_drops_nothing(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [(20, prose(1, 50))])
+    with pytest.raises(ValueError, match="no document has a lang"):
+        corpus_pipeline.run(spark, folder)
+    with pytest.warns(RuntimeWarning, match="no language"):
+        kept = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert results(kept, "doc_id") == [(20,)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
-    assert results(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])), "doc_id", "token_ids") == []
+    with pytest.warns(RuntimeWarning, match="no language"):
+        assert results(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])), "doc_id", "token_ids") == []
