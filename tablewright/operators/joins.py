@@ -55,9 +55,8 @@ def join_on_groups(
     return df.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def _filter_place(keys: Sequence[Column], n_words: int) -> tuple[Column, Column]:
-    """The word of a Bloom filter that holds a key, and the key's bits in it."""
-    digest = F.xxhash64(*keys)
+def filter_place(digest: Column, n_words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that holds a 64-bit hash, and the hash's bits in it."""
     places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in FILTER_BIT_SHIFTS)
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     return F.shiftrightunsigned(digest, FILTER_WORD_SHIFT) % n_words, reduce(lambda a, b: a.bitwiseOR(b), bits)
@@ -109,11 +108,11 @@ class Lookup:
         n_words = min(self._n_groups // KEYS_PER_WORD + 1, broadcast_limit(df.sparkSession) // FILTER_WORD_BYTES)
         if self._is_small or self._n_groups > MOST_KEYS_PER_WORD * n_words:
             return self.join(df, how, null_matters=null_matters)
-        word, bits = _filter_place(cols(self._by), n_words)
+        word, bits = filter_place(F.xxhash64(*cols(self._by)), n_words)
         words = self._groups.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
         # Equal keys have equal hashes only if they have one type.
         keys = [col(name).try_cast(self._groups.schema[name].dataType) for name in self._by]
-        word, bits = _filter_place(keys, n_words)
+        word, bits = filter_place(F.xxhash64(*keys), n_words)
         probed = df.join(F.broadcast(words), word == F.col("_filter_word"), "left")
         passes = F.col("_filter_bits").bitwiseAND(bits).eqNullSafe(bits)
         own = cols(name for name in df.columns if name in self._by or name not in self._groups.columns)

@@ -87,15 +87,16 @@ def run_enrolment_discretization(
     the rows, so its cuts have no rank. Each technique is also a side output.
     """
     schools, bad_lines = _load(spark, path, warehouse)
-    by_entropy, by_merging = run_together(
+    by_entropy, by_merging, by_rule = run_together(
         spark,
         lambda: entropy.entropy_cuts(_reported(schools), "enrolled", threshold=threshold),
         lambda: _merged_cuts(schools, warehouse, size, significance),
+        lambda: _natural_edges(schools),
     )
     cuts = {
         "entropy": by_entropy,
         "chimerge": by_merging,
-        "rule_345": _natural_edges(schools).selectExpr("bigint(NULL) AS cut_rank", "edge AS cut_value"),
+        "rule_345": by_rule.selectExpr("bigint(NULL) AS cut_rank", "edge AS cut_value"),
     }
     return JobResult(tagged_union(cuts), {name: partial(cuts.get, name) for name in cuts}, bad_lines=bad_lines)
 

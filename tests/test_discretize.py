@@ -181,7 +181,7 @@ def test_a_long_chain_of_thin_cuts_takes_few_steps(spark, monkeypatch):
     monkeypatch.setattr(entropy_search, "DIRECT_RANKS", math.inf)
     pricing_every_rank = entropy_search.split_to_the_end(values, 5.2, depth)
     assert sorted(map(tuple, cuts)) == sorted(zip(pricing_every_rank, values[pricing_every_rank].tolist()))
-    assert max(pricing_every_rank) < n_rows - 2**20 and len(steps) <= depth / 10
+    assert np.diff([0, *sorted(pricing_every_rank), n_rows]).max() > 2**20 and 10 * len(steps) <= depth <= len(cuts)
 
 
 @pytest.mark.parametrize("seed", range(6))

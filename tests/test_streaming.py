@@ -67,10 +67,14 @@ def test_a_merged_table_survives_a_replayed_batch(spark, sample_dir, tmp_path, w
     assert_rows(readable_by_name.select(expected.columns), rows_of(expected))
 
 
+def forget(folder, log):
+    for file in Path(urlparse(folder).path, log).iterdir():
+        file.unlink()
+
+
 def forget_first_commit(warehouse, name):
     """Leave the stream's progress as a stop between writing its first batch and recording that would."""
-    for file in Path(urlparse(warehouse.path(f"{name}_progress")).path, "commits").iterdir():
-        file.unlink()
+    forget(warehouse.path(f"{name}_progress"), "commits")
 
 
 def test_spring_lines_are_appended_exactly_once(spark, sample_dir, tmp_path, warehouse):
@@ -79,7 +83,7 @@ def test_spring_lines_are_appended_exactly_once(spark, sample_dir, tmp_path, war
     springs.keep_spring_tests(arrivals.deliver(1), warehouse).awaitTermination()
     # A still earlier stop: the files are written, but the sink has not listed them either.
     forget_first_commit(warehouse, springs.LINES_TABLE)
-    Path(urlparse(warehouse.path(springs.LINES_TABLE)).path, "_spark_metadata", "0").unlink()
+    forget(warehouse.path(springs.LINES_TABLE), "_spark_metadata")
     assert warehouse.read(springs.TESTS_TABLE).isEmpty()
     springs.keep_spring_tests(arrivals.deliver(0), warehouse).awaitTermination()
     forget_first_commit(warehouse, springs.LINES_TABLE)
