@@ -18,7 +18,7 @@ from tablewright.llm.batches import as_bytes, with_computed
 from tablewright.llm.documents import DOC_KEY, packed, text_or_empty, unpacked, without_lines
 from tablewright.llm.host_counts import count_on_host
 from tablewright.llm.words import Words
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import Lookup, attach
 from tablewright.scratch import stage
 
 SYMBOLS = b"#*$%&|<>"
@@ -98,11 +98,12 @@ def apply_quality_rules(
     the words were removed. ``kept``: neither.
 
     A null or empty text stays as it is and fails. A document with a null host loses no line.
-    Repeated rows count as one document.
+    Repeated rows count as one document. Texts of any length are read whole, other columns pass
+    whatever their names, and an empty table stays empty.
     """
     rows = packed(docs).withColumn("host", F.col("row")[host])
     removals = _removals(rows.where("host IS NOT NULL"), max_line_documents)
-    rows = attach(with_text_statistics(rows), removals, ["host", *DOC_KEY])
+    rows = with_text_statistics(Lookup(removals, ["host", *DOC_KEY]).join_sparse(rows))
     n_words, n_removed = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     depleted = 100 * n_removed > max_removed_percent * n_words

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -71,3 +74,22 @@ def test_base_limits_are_met_at_their_edges(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert results(apply_quality_rules(corpus(spark, [], DDL)), *VERDICT) == []
+
+
+def test_the_query_s_verdicts_are_those_of_counting_every_line_on_every_host(spark, tmp_path, either_join):
+    def key(line):
+        return " ".join(re.sub("[0-9]+", "0", line.lower()).split())
+
+    draw, rows = random.Random(0), []
+    for n in range(200):
+        lines = [f"{prose(int(draw.expovariate(0.1)), 14)}  {draw.randrange(99)}" for _ in range(draw.randint(2, 7))]
+        rows.append((n, draw.choice([str.upper, str])("\n".join(lines)), draw.choice(["a", "a", "b", None])))
+    counts, expected = Counter((host, own) for _, text, host in rows for own in set(map(key, text.split("\n")))), []
+    for n, text, host in rows:
+        removed = [line for line in text.split("\n") if host and counts[host, key(line)] > 10]
+        (n_words, *_, n_repeated), n_removed = brute_force.text_statistics(text), 15 * len(removed)
+        base_failed, depleted = n_words < 50 or 2 * n_repeated > n_words, 10 * n_removed > 7 * n_words
+        expected.append((n, base_failed, not (base_failed or depleted), depleted, len(removed), n_removed))
+    assert len({row[1:4] for row in expected}) == 4
+    corpus(spark, rows, DDL).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same(rows_of(queries.quality_rules(spark, str(tmp_path)).drop(*STATISTICS)), expected)
