@@ -1,7 +1,7 @@
 """Blocked Bloom filters over 64-bit hashes: a hash sets a few bits of one 64-bit word.
 
-The high bits of a hash choose the word and its low bits the bits. The rule is stated for columns and
-for arrays, because a filter is filled on one side of the Arrow boundary and probed on the other.
+The high bits of a hash choose the word and its low bits the bits. The rule is that of ``filter_place``,
+for arrays too, because a filter is filled on one side of the Arrow boundary and probed on the other.
 """
 
 from __future__ import annotations
@@ -15,30 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import list_array, run_starts, tally
-from tablewright.operators.joins import GROUP_ROWS, Lookup
+from tablewright.operators.joins import FILTER_BIT_SHIFTS, FILTER_WORD_SHIFT, GROUP_ROWS, Lookup, filter_place
 
 WORD_BITS = 64
-BIT_SHIFTS = (0, 6, 12, 18)
-WORD_SHIFT = 24
 SLICE_WORDS = 4096
 
 FilterWords = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _place_of_column(name: str, n_words: int) -> tuple[Column, Column]:
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({name}, {shift}) & 63))" for shift in BIT_SHIFTS)
-    return F.shiftrightunsigned(name, WORD_SHIFT) % n_words, F.expr(bits)
-
-
 def _place_of_array(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = hashes.view(np.uint64)
-    bits = np.bitwise_or.reduce([np.uint64(1) << ((hashes >> shift) & 63) for shift in BIT_SHIFTS])
-    return ((hashes >> WORD_SHIFT) % n_words).view(np.int64), bits.view(np.int64)
+    bits = np.bitwise_or.reduce([np.uint64(1) << ((hashes >> shift) & 63) for shift in FILTER_BIT_SHIFTS])
+    return ((hashes >> FILTER_WORD_SHIFT) % n_words).view(np.int64), bits.view(np.int64)
 
 
 def collect_filter(df: DataFrame, name: str, n_words: int) -> np.ndarray:
     """A filter of ``n_words`` words that holds the hashes in a column."""
-    word, bits = _place_of_column(name, n_words)
+    word, bits = filter_place(F.col(name), n_words)
     filled = df.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
     words = np.zeros(n_words, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
@@ -104,7 +97,7 @@ class RepeatFilter:
 
     def suspects(self, df: DataFrame, name: str) -> DataFrame:
         """The rows whose hash in column ``name`` was put in more than once, and a few others."""
-        word, bits = _place_of_column(name, self._n_words)
+        word, bits = filter_place(F.col(name), self._n_words)
         probed = self._slices.join(df.withColumn("slice", F.floor(word / SLICE_WORDS)), "inner", null_matters=False)
         seen_twice = F.get("twice", (word % SLICE_WORDS).cast("int"))
         return probed.where(seen_twice.bitwiseAND(bits) == bits).select(df.columns)

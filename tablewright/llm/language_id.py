@@ -102,7 +102,10 @@ class LanguageProfiles:
 
     @classmethod
     def fit(cls, docs: DataFrame, label: str = "lang", *, dimensions: int = 2048) -> LanguageProfiles:
-        """Learn from the whole ``text`` of every row. Rows with a null ``label`` or no letter add nothing."""
+        """Learn from the whole ``text`` of every row, however long; a repeated row counts each time.
+
+        Rows with a null ``label`` or no letter add nothing, and an empty table gives no language.
+        """
         if dimensions % WORD_BITS or dimensions < 3 * WORD_BITS:
             raise ValueError(f"the dimensions must be a multiple of {WORD_BITS} from {3 * WORD_BITS} up")
         sums = (
@@ -123,7 +126,8 @@ class LanguageProfiles:
         """Add ``lang_pred``, the nearest language, and ``score``, the cosine with it but at least 0.
 
         A tie goes to the first language in order. A text that is null or has no letter is ``und``
-        with score 0, and so is every text if no language was learned.
+        with score 0, and so is every text if no language was learned. Repeated rows get the same result,
+        other columns pass whatever their names, and an empty table stays empty.
         """
         nearest = partial(_nearest, self.languages, self.prototypes)
         return with_computed(docs, nearest, [text_or_empty()], "lang_pred string, score double")

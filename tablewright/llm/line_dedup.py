@@ -57,7 +57,8 @@ def drop_repeated_lines(
 
     Adds ``n_lines``, counted before the removal, and ``n_dropped``. A null or empty text is one empty
     line and stays as it is, and a text that loses all lines becomes empty. Repeated rows count as one
-    document, and a null id is the lowest.
+    document, and a null id is the lowest. Texts of any length are read whole, other columns pass
+    whatever their names, and an empty table stays empty.
     """
     if min_documents < 2:
         raise ValueError(f"a repeat needs at least two documents, not {min_documents}")

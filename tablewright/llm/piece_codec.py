@@ -91,7 +91,9 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     The ids equal those of the ``sentencepiece`` package, without special tokens. A null text is read as
     the empty one, which has no ids. The round trip fails only where the model loses something: it
-    reads U+2581 as a space, and may normalise or lack characters.
+    reads U+2581 as a space, and may normalise or lack characters. Of tied unigram paths, the one with
+    the longest last piece wins. Repeated rows get the same ids, other columns pass whatever their names,
+    and an empty table stays empty.
     """
     codec = PieceCodec(model)
 

@@ -164,7 +164,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1 given the whole ``text`` and the metadata.
 
-        A null text is scored as the empty one, and null metadata is a value of its own.
+        A null text is scored as the empty one, and null metadata is a value of its own. Repeated rows get
+        the same score, other columns pass whatever their names, and an empty table stays empty.
         """
         inputs = [text_or_empty(), _metadata_hashes(docs, self.metadata)]
         return with_computed(docs, partial(_scores, self.parameters), inputs, "score double")

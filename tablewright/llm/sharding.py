@@ -121,7 +121,8 @@ def assign_shards(docs: DataFrame, n_shards: int, *, key: Column | None = None,
 
     By default the key is ``content_key``: equal texts share a shard unless the tolerance requires
     cutting their group. Rows with equal keys, such as repeated rows, share a shard and take
-    consecutive slots in order of id.
+    consecutive slots in order of id. A text of any length stays whole, other columns pass whatever
+    their names, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard, not {n_shards}")

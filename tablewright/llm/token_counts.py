@@ -91,7 +91,8 @@ def count_tokens(docs: DataFrame, counter: LongestMatchCounter) -> DataFrame:
     """Add ``n_words``, ``n_tokens`` and ``n_unknown_words`` of each whole ``text``; all are 0 if it is null or blank.
 
     Words are the runs between ASCII white space, as they are and however long. As in WordPiece, a word
-    that the pieces cannot spell is one unknown token.
+    that the pieces cannot spell is one unknown token. Repeated rows get the same counts, other columns
+    pass whatever their names, and an empty table stays empty.
     """
 
     def count_chunk(texts: pa.Array) -> list:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
@@ -44,6 +45,11 @@ ODD_TEXTS = [
 ]
 
 
+def is_held_out(doc_id: int) -> bool:
+    """Whether the queries must learn nothing from this document."""
+    return zlib.crc32(str(doc_id).encode()) % 3 == 1
+
+
 def corpus(spark: SparkSession, rows: Iterable[Sequence], ddl: str = "doc_id long, text string") -> DataFrame:
     """A table of the rows in two partitions, with extra columns that each hold their own clashing name."""
     return small_frame(spark, rows, ddl).coalesce(2).withColumns({name: F.lit(name) for name in CLASHING})

@@ -4,30 +4,50 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import cache
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 
 from tablewright.llm import queries
 from tablewright.llm.language_id import LanguageProfiles, bundle, letter_vectors
-from tests.llm.support import ODD_TEXTS, SYLLABLES, corpus, prose, results
-from tests.support import records, rows_of
+from tests.llm.support import ODD_TEXTS, SYLLABLES, corpus, is_held_out, prose, results
+from tests.support import assert_rows, records, rows_of
 
 DDL = "doc_id long, text string, lang string"
 MADE_UP = {"aa": SYLLABLES, "bb": [syllable[::-1] for syllable in SYLLABLES], "cc": "да но ли мы ру ск".split()}
 
 
-def test_a_profile_is_the_sum_of_its_bound_trigrams():
+def plain_profile(text, dimensions):
+    @cache
     def letter(character, rotation):
-        bits = letter_vectors(np.array([0 if character == " " else ord(character)]), 256)
+        bits = letter_vectors(np.array([0 if character == " " else ord(character)]), dimensions)
         return np.roll(1 - 2 * np.unpackbits(bits.view(np.uint8)).astype(int), 64 * rotation)
 
+    words = [f" {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
+    counts = Counter(trigram for word in words for trigram in zip(word, word[1:], word[2:]))
+    return sum(n.bit_length() * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), n in counts.items())
+
+
+def test_a_profile_is_the_sum_of_its_bound_trigrams():
     texts = ["Éa, éa 12 éa!b", "", "".join(np.random.default_rng(0).choice(list("abcdefghijklmno "), 4000))]
     for text, profile in zip(texts, bundle(pa.array(texts), np.arange(3), 256)):
-        words = [f" {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
-        counts = Counter(trigram for word in words for trigram in zip(word, word[1:], word[2:]))
-        bound = (n.bit_length() * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), n in counts.items())
-        assert (profile == sum(bound)).all()
+        assert (profile == plain_profile(text, 256)).all()
+
+
+def test_the_query_gives_the_nearest_prototype_and_never_sees_a_held_out_label(spark, tmp_path):
+    truth = dict(zip(range(60), cycle(MADE_UP)))
+    texts = {n: prose(n, 1 + n % 20, MADE_UP[lang]) for n, lang in truth.items()}
+    rows = [(n, text, "leaked" if is_held_out(n) else truth[n]) for n, text in texts.items()]
+    corpus(spark, rows, DDL).write.parquet(f"{tmp_path}/documents.parquet")
+    profiles = {n: plain_profile(text, 2048) for n, text in texts.items()}
+    prototypes = {lang: sum(profiles[n] for n, _, label in rows if label == lang) for lang in MADE_UP}
+    expected = []
+    for n, own in profiles.items():
+        score, lang = max((own @ p / np.linalg.norm(own) / np.linalg.norm(p), lang) for lang, p in prototypes.items())
+        expected.append((n, is_held_out(n), lang, score))
+    assert_rows(queries.language_id(spark, str(tmp_path)), expected)
 
 
 def test_made_up_languages_and_odd_rows(spark):

@@ -80,6 +80,12 @@ def test_unigram_paths_are_the_best_of_all_segmentations(model, scores, words):
         assert "".join(path) == word and sum(map(scores.get, path)) == pytest.approx(best)
 
 
+def test_of_tied_unigram_paths_the_one_with_the_longest_last_piece_wins(model):
+    scores = {"a": -1.0, "b": -1.0, "c": -1.0, "ab": -2.0, "bc": -2.0}
+    unigram = replace(model, ids={piece: number for number, piece in enumerate(scores)}, scores=scores, merges=False)
+    assert PrefixViterbi(unigram).encode_sorted(["abc"])[0] == [unigram.ids["a"], unigram.ids["bc"]]
+
+
 def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id(model):
     ids = PieceCodec(replace(model, byte_ids={})).encode(pa.array(["a\n\n\na", "", "\n"]))
     assert ids.to_pylist() == [[model.ids[" a"], 0, model.ids["a"]], [], [model.ids[" "], 0]]

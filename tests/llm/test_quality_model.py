@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tablewright.frames import small_frame
-from tablewright.llm import queries
+from tablewright.llm import quality_features, quality_model, queries
 from tablewright.llm.quality_features import SparseRows
 from tablewright.llm.quality_model import QualityModel, logits, loss_gradient
-from tests.llm.support import ODD_TEXTS, corpus, prose, results
-from tests.support import records, rows_of
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, corpus, is_held_out, prose, results
+from tests.support import assert_rows, records, rows_of
 
 DDL = "doc_id long, text string, kind string, stars double"
 LABELS = "doc_id long, quality int"
@@ -58,6 +62,47 @@ def test_an_interaction_that_no_linear_model_can_learn_and_odd_rows(spark):
     assert all((score > 0.5) == is_good(number) for number, score in scores if number in range(300, 400))
 
 
+def plain_features(text):
+    """The index and value of each statistic's two knots and of each hashed word."""
+    words, raw, features = brute_force.words_of(text.translate(brute_force.LOWER)), text.encode(), quality_features
+    buckets, n = Counter(xxh3_64_intdigest(word.encode()) % features.WORD_BUCKETS for word in words), len(words)
+    statistics = [math.sqrt(sum(map(text.count, group)) / len(raw)) for group in features.CHARACTER_GROUPS] + [
+        math.log(1 + n, features.LONG_TEXT),
+        sum(map(len, words)) / n / features.LONG_WORD,
+        sum(len(word) <= features.SHORT_WORD for word in words) / n,
+        len(buckets) / n,
+        math.sqrt(max(buckets.values()) / n),
+        brute_force.text_statistics(" ".join(words))[4] / n,
+        brute_force.text_statistics(text)[3] / (text.count("\n") + 1),
+    ]
+    for number, value in enumerate(statistics):
+        for knot in range(features.KNOTS):
+            yield number * features.KNOTS + knot, max(1 - abs(min(value, 1) * (features.KNOTS - 1) - knot), 0)
+    yield from ((features.WORDS_START + bucket, math.sqrt(count / n)) for bucket, count in buckets.items())
+
+
+def test_scores_are_those_of_summing_all_pairs_of_plainly_counted_features(spark):
+    parameters = np.random.default_rng(1).normal(0, 0.1, (4, quality_features.N_FEATURES)).astype(np.float32)
+    texts, expected = [prose(1, 60), "Buy now!\nBuy now!\n$ 12 #deal, é", "a b c " * 9 + "w" * 900], []
+    for number, text in enumerate(texts):
+        terms = [parameters[:, index].astype(float) * value for index, value in plain_features(text)]
+        logit = sum(term[0] for term in terms) + sum(one[1:] @ other[1:] for one, other in combinations(terms, 2))
+        expected.append((number, 1 / (1 + math.exp(-logit))))
+    scored = QualityModel(parameters, ()).score(corpus(spark, enumerate(texts)))
+    assert_rows(scored.select("doc_id", "score"), expected, tolerance=1e-5)
+
+
+def test_held_out_labels_change_no_score_and_the_examples_are_bounded(spark, tmp_path):
+    docs, scores = corpus(spark, [(n, prose(n, 20) + " $" * (n % 2)) for n in range(60)]), []
+    for flip in (False, True):
+        labels = small_frame(spark, [(n, n % 2 ^ (flip and is_held_out(n))) for n in range(60)], LABELS)
+        for name, table in {"documents": docs, "labels": labels}.items():
+            table.write.parquet(f"{tmp_path}/{flip}/{name}.parquet")
+        scores.append(sorted(rows_of(queries.quality_classifier(spark, f"{tmp_path}/{flip}"))))
+    assert scores[0] == scores[1]
+    assert quality_model._examples(docs, labels, "quality", (), max_examples=25).count() == 25
+
+
 def test_without_examples_every_score_is_one_half(spark):
     docs = corpus(spark, [(1, "text"), (2, None)])
     model = QualityModel.fit(docs, small_frame(spark, [], LABELS))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 import zlib
+from bisect import bisect_right
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import queries
-from tablewright.llm.sharding import assign_shards, write_shards
+from tablewright.llm.sharding import assign_shards, content_key, write_shards
 from tests.llm.support import ODD_TEXTS, assert_same, corpus, results
 from tests.support import assert_scalable_plan, plan_of, records, rows_of
 
@@ -43,6 +46,18 @@ def test_shards_and_slots_follow_a_given_key(spark):
     assert sorted(results(sharded, "shard", "slot", "doc_id")) == [(*divmod(n, 250), ids[n]) for n in range(1000)]
 
 
+def test_the_query_cuts_where_a_sort_and_a_prefix_sum_come_nearest_to_equal_bytes(spark, tmp_path):
+    draw = random.Random(0)
+    docs = corpus(spark, [(n, "é" * draw.randrange(200, 900)) for n in range(500)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    in_order = sorted(rows_of(docs.select(content_key(), "doc_id", "text")))
+    before = list(accumulate((len(text.encode()) + 1 for *_, text in in_order), initial=0))
+    starts = [min(range(501), key=lambda place: abs(before[place] - before[-1] * shard / 16)) for shard in range(16)]
+    shards = [bisect_right(starts, place) - 1 for place in range(500)]
+    expected = [(row[1], shard, place - starts[shard]) for place, (row, shard) in enumerate(zip(in_order, shards))]
+    assert_same(rows_of(queries.sharding(spark, str(tmp_path)).select("doc_id", "shard", "slot")), expected)
+
+
 @pytest.mark.parametrize("n_shards", [1, 40])
 def test_odd_rows_all_get_a_place(spark, n_shards):
     rows = [*enumerate(ODD_TEXTS), *[(None, "twice")] * 2]
