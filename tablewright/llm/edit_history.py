@@ -9,11 +9,11 @@ from tablewright.operators.joins import GROUP_ROWS, Lookup
 from tablewright.scratch import stage
 
 
-def texts_before_line_removal(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """The ``doc_id`` and original ``text`` of each document that lost lines; both tables should be stored.
+def texts_before_line_removal(docs: DataFrame, originals: DataFrame, max_share_left: float) -> DataFrame:
+    """The ``doc_id`` and original ``text`` of each document that has under ``max_share_left`` of its bytes left.
 
-    An original counts if it has the document's id, is longer, and holds the line with which the document
-    now begins. Only sizes and hashes are shuffled to find these. Null ids and texts have no original.
+    An original counts if it has the document's id and holds the line with which the document now begins.
+    Only sizes and hashes are shuffled to find these. Null ids and texts have no original.
     """
 
     def sizes(table: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def texts_before_line_removal(docs: DataFrame, originals: DataFrame) -> DataFram
     first_line = F.xxhash64(F.substring_index("text", "\n", 1))
     now = sizes(docs).groupBy("doc_id").agg(F.max("n_bytes").alias("n_left"), F.max(first_line).alias("first_line"))
     before = sizes(originals).groupBy("doc_id").agg(F.max("n_bytes").alias("n_before"), F.count("*").alias(GROUP_ROWS))
-    shortened = Lookup(now.join(before, "doc_id").where("n_left < n_before").drop("n_before"), ["doc_id"])
+    is_shortened = F.col("n_left") < max_share_left * F.col("n_before")
+    shortened = Lookup(now.join(before, "doc_id").where(is_shortened).drop("n_before"), ["doc_id"])
     found = shortened.join_sparse(sizes(originals), "inner", null_matters=False).where("n_left < n_bytes")
     holds_first_line = F.exists(F.split("text", "\n"), lambda line: F.xxhash64(line) == F.col("first_line"))
     return stage(found.where(holds_first_line).select("doc_id", "text"))

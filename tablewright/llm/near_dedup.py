@@ -40,11 +40,13 @@ def _buckets(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     n_bands, width = similarity.n_bands, similarity.band_width
     keys = (f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(n_bands))
     bands = texts.selectExpr("node", "text_hash", f"explode(array({', '.join(keys)})) AS group")
-    # Near copies meet in many bands, and buckets with the same members need only one look.
+    # Near copies meet in many bands, and buckets with the same members need only one look. Two versions of
+    # one document need none, and cancel out in the upper half of their bucket's roster.
+    member = F.expr("shiftleft(xxhash64(node), 32) | shiftrightunsigned(text_hash, 32)")
     buckets = (
         bands.groupBy("group")
-        .agg(F.count("*").alias("group_size"), F.bit_xor("text_hash").alias("roster"))
-        .where("group_size > 1")
+        .agg(F.count("*").alias("group_size"), F.bit_xor(member).alias("roster"))
+        .where("group_size > 2 OR (group_size = 2 AND shiftright(roster, 32) <> 0)")
         .groupBy("roster", "group_size")
         .agg(F.collect_list("group").alias("groups"))
         .select(F.explode("groups").alias("group"), F.array_min("groups").alias("chosen"), "group_size")
