@@ -27,6 +27,7 @@ from tablewright.sources.filesystem import hadoop_path
 
 # Over four standard deviations above the cosine of a text that has nothing in common with a language.
 MIN_LANGUAGE_SCORE = 0.1
+MIN_SIMILARITY = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,12 +62,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by a five-word shingle similarity of 0.8 or more.
 
-    Near copies that lost their common lines no longer resemble each other, so a document that lost lines
-    is also judged by its text in the table ``documents``. One of several repeated rows stays. Rows without
-    words or without an id are linked with nothing and stay.
+    Near copies that lost their common lines no longer resemble each other, so a document that lost over a
+    fifth of its text is also judged by its text in the table ``documents``. One of several repeated rows
+    stays. Rows without words or without an id are linked with nothing and stay.
     """
-    earlier = texts_before_line_removal(docs, read_corpus_table(spark, sf_dir, "documents"))
-    return drop_near_duplicates(docs, threshold=0.8, shingle_words=5, earlier_texts=earlier)
+    earlier = texts_before_line_removal(docs, read_corpus_table(spark, sf_dir, "documents"), MIN_SIMILARITY)
+    return drop_near_duplicates(docs, threshold=MIN_SIMILARITY, shingle_words=5, earlier_texts=earlier)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
