@@ -56,11 +56,13 @@ def _telling_windows(windows: DataFrame, max_items: int, min_own_tokens: int) ->
     An item that has too few other tokens is looked for as a whole instead.
     """
     is_whole = F.size("types") == F.col("n_tokens")
-    holders = windows.groupBy("hash").agg(F.count_distinct("item_hash").alias("n_items"), F.count("*").alias(GROUP_ROWS))
+    n_items = F.count_distinct("item_hash").alias("n_items")
+    holders = windows.groupBy("hash").agg(n_items, F.count("*").alias(GROUP_ROWS))
     crowded, n_crowded = measured(materialize, holders.where(F.col("n_items") > max_items), F.count("*"))
     if n_crowded:
         windows, key = attach(windows, crowded, ["hash"], null_matters=False), ["item_hash", "reading"]
-        places = F.when(F.col("n_items").isNotNull() & ~is_whole, F.expr("sequence(position, position + size(types) - 1)"))
+        is_common = F.col("n_items").isNotNull() & ~is_whole
+        places = F.when(is_common, F.expr("sequence(position, position + size(types) - 1)"))
         common = F.array_distinct(F.flatten(F.collect_set(places))).alias("common")
         windows = attach(windows, windows.groupBy(key).agg(common, F.count("*").alias(GROUP_ROWS)), key)
     else:
@@ -72,7 +74,7 @@ def _telling_windows(windows: DataFrame, max_items: int, min_own_tokens: int) ->
 
 
 def _index(windows: DataFrame) -> DataFrame:
-    """One row for each ``hash``, with the ``items`` that have it. Of items with one template, the first stands for all."""
+    """One row for each ``hash``, with its ``items``. Of items with one template, the first stands for all."""
     item = F.struct(
         *ITEM_KEY,
         *("position", "values", "continues"),

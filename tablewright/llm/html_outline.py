@@ -46,7 +46,8 @@ def _covered(page: Page, elements: Iterable[Element]) -> bytearray:
 
 def _chars_before(page: Page, left_out: Iterable[Element]) -> list[int]:
     """For each block and the end, the characters before it outside links and the given elements."""
-    sizes = (0 if out or block.is_link else len(block.text) for block, out in zip(page.blocks, _covered(page, left_out)))
+    is_out = _covered(page, left_out)
+    sizes = (0 if out or block.is_link else len(block.text) for block, out in zip(page.blocks, is_out))
     return list(accumulate(sizes, initial=0))
 
 
@@ -74,7 +75,8 @@ def _main_article(page: Page, furniture: list[Element], articles: list[Element])
     has_title, n_chars = max(weights, default=(False, 0))
     if not n_chars:
         return None
-    rest = [block for block, out in zip(page.blocks, _covered(page, furniture + articles)) if not (out or block.is_link)]
+    is_out = _covered(page, furniture + articles)
+    rest = [block for block, out in zip(page.blocks, is_out) if not (out or block.is_link)]
     rest_has_title, rest_chars = any(block.tag == "h1" for block in rest), sum(len(block.text) for block in rest)
     is_main = (has_title and not rest_has_title) or n_chars * (1 + has_title) >= rest_chars
     return articles[weights.index(max(weights))] if is_main else None

@@ -40,7 +40,7 @@ def _first_member(_: pa.Array, members: pa.Array) -> list:
 
 
 def with_members(texts: DataFrame) -> DataFrame:
-    """Add a unique ``member``, and a ``chunk`` that neighbouring rows share. Both are fixed once the table is stored."""
+    """Add a unique ``member``, and a ``chunk`` that neighbouring rows share. Storing the table fixes both."""
     numbered = texts.withColumn("member", F.monotonically_increasing_id())
     return with_computed(numbered, _first_member, [F.col("text"), F.col("member")], "chunk long", CHUNK_BYTES)
 

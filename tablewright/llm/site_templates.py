@@ -47,7 +47,7 @@ def _without_template(pages: DataFrame) -> DataFrame:
         pages.withColumn("template", F.coalesce("template", F.array().cast("array<int>")))
         .withColumn("own", F.expr(f"filter(array_except({numbers}, template), number -> running[number])"))
         .withColumn("guarded", computed_once(guarded))
-        .withColumn("removed", F.expr("filter(template, n -> NOT (running[n] AND n >= guarded[0] AND n <= guarded[1]))"))
+        .withColumn("removed", F.expr("filter(template, n -> NOT running[n] OR n < guarded[0] OR n > guarded[1])"))
         .withColumn("text", F.array_join(F.expr(f"transform(array_except({numbers}, removed), n -> blocks[n])"), "\n"))
     )
 

@@ -141,7 +141,7 @@ def spellings(texts: pa.Array) -> list:
 
 
 def item_windows(window: int, min_tokens: int, min_chars: int, is_ordinary: Membership, texts: pa.Array) -> list:
-    """The column ``ITEM_WINDOWS``. An item with under ``min_tokens`` words and ``min_chars`` characters is read as lines."""
+    """The column ``ITEM_WINDOWS``. An item below both ``min_tokens`` and ``min_chars`` is read as lines."""
     n_words, n_chars = _sizes(tokenize(texts))
     is_long = pa.array((n_words >= min_tokens) | (n_chars >= min_chars))
     texts, lines = pc.if_else(is_long, texts, ""), _Reading(to_lines(pc.if_else(is_long, "", texts)), LINES)

@@ -140,7 +140,7 @@ def holds_item(text, item, window=8):
         for offset in range(-len(item), len(text)):
             places = set()
             for start in range(max(-offset, 0), len(item) - length + 1):
-                own, other = ([*map(read, side[first : first + length])] for side, first in ((item, start), (text, start + offset)))
+                own, other = ([*map(read, side[:length])] for side in (item[start:], text[start + offset :]))
                 if own == other and sum(token not in "#@" for token in own) >= 3:
                     places.update(range(start, start + length))
             slots = [(item[place], text[place + offset]) for place in places if read(item[place]) in "#@"]

@@ -124,7 +124,8 @@ def test_first_words_are_no_names_and_a_unit_belongs_to_its_number(spark):
     walk = "If {} walks to the old mill every day, how far does {} walk in a year?"
     wait = "Yesterday {} came late although {} had promised yesterday to come early"
     pen = "A pen costs {} and a book costs {}. What do both cost together?"
-    items = ["What is the capital of France?", walk.format("Tom", "Tom"), wait.format("Tom", "Tom"), pen.format("$12", "$5")]
+    items = ["What is the capital of France?", walk.format("Tom", "Tom"), wait.format("Tom", "Tom")]
+    items.append(pen.format("$12", "$5"))
     cases = {
         "Lima is the capital of Peru and lies on the coast": [],
         "What is the capital of Peru?": [(0, 1)],
@@ -159,13 +160,17 @@ def test_matches_are_those_of_aligning_every_text_with_every_item(spark):
         return [draw.choice(["other", "Omar", "9"]) if draw.random() < share else token for token in tokens]
 
     items = [
-        [draw.choice([word] * 2 + [draw.choice(names), str(draw.randrange(3))]) if place % 2 else word for place, word in enumerate(prose(n, 6 + n).split())]
+        [
+            draw.choice([word] * 2 + [draw.choice(names), str(draw.randrange(3))]) if place % 2 else word
+            for place, word in enumerate(prose(n, 6 + n).split())
+        ]
         for n in range(25)
     ]
     texts = [["before", *reworded(draw.choice(items), n % 3 / 20)[n % 4 :], "afterwards"] for n in range(300)]
     docs, benchmark = (list(enumerate(map(", ".join, own))) for own in (texts, items))
     marked = mark_contaminated(corpus(spark, docs), corpus(spark, benchmark, ITEMS))
-    expected = {n: [no for no, item in enumerate(items) if brute_force.holds_item(text, item)] for n, text in enumerate(texts)}
+    held = ([no for no, item in enumerate(items) if brute_force.holds_item(text, item)] for text in texts)
+    expected = dict(enumerate(held))
     assert dict(results(marked, "doc_id", "matches.item_id")) == expected
     assert 50 < sum(map(bool, expected.values())) < 250
 

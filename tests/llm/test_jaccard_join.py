@@ -30,7 +30,7 @@ def test_a_search_finds_the_texts_with_enough_overlap_however_the_lists_are_divi
     index = divide_skip.InvertedLists(np.array([x for own in sets for x in own]), offsets_of(list(map(len, sets))), 12)
     with patch.object(divide_skip, "PROBE_COST", probe_cost):
         found = list(index.search(np.array(sorted(query)), np.array(required), np.array(wanted)))
-    assert found == [number for number, own in enumerate(sets) if wanted[number] and len(own & query) >= required[number]]
+    assert found == [no for no, own in enumerate(sets) if wanted[no] and len(own & query) >= required[no]]
 
 
 @pytest.mark.parametrize("threshold", ["0.3", "0.8", "0.9", "1"])

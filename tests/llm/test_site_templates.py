@@ -37,7 +37,7 @@ FRAGMENTS = "<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <nav> <article> <
         ("<![ broken]>a<![endif]>", ["a"]),
         *(
             (f"<nav>n</nav><{wrapper}><h1>Title</h1><p>The story<aside>a</aside></{wrapper}>", ["Title", "The story"])
-            for wrapper in ("div class='content has-sidebar'", "div class='post category-social'", "form", "div id=social")
+            for wrapper in ("div class='content has-sidebar'", "div class='post category-social'", "form", "div id=ads")
         ),
         ("<form><nav>n</nav><p>The story</form>", ["The story"]),
         ("<article><p>closed at <span class=share-price>42 dollars</span> today", ["closed at 42 dollars today"]),
