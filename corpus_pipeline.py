@@ -71,7 +71,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row, repeated or not, that holds an item of the table ``benchmark``. Null and empty texts hold none."""
+    """Drop every row, repeated or not, that holds an item of ``benchmark``. Null and empty texts hold none."""
     marked = mark_contaminated(packed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return unpacked(marked.where(~F.col("contaminated")), {})
 

@@ -25,6 +25,7 @@ def with_destination(
         axes, cuts = zip(*(split or (None, None) for split in level))
         firsts = accumulate((2 if split else 1 for split in level[:-1]), initial=0)
         is_upper = F.get("_point", F.get(literal_array(axes, "int"), node)) > F.get(literal_array(cuts, "double"), node)
-        routed = routed.withColumn("_node", F.get(literal_array(firsts, "int"), node) + F.when(is_upper, 1).otherwise(0))
+        first_child = F.get(literal_array(firsts, "int"), node)
+        routed = routed.withColumn("_node", first_child + F.when(is_upper, 1).otherwise(0))
     # A filter pushed beneath the steps would multiply in size at each of them.
     return routed.withColumn(name, computed_once(node)).drop("_point", "_node")

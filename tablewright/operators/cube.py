@@ -34,7 +34,7 @@ class Cube:
         dimensions, count = ", ".join(map(quote, self.dimensions)), quote(self.count)
         sums = "".join(f", sum({name}) AS {name}" for name in map(quote, self.measures))
         label = string_sql(self.total_label)
-        members = (f"IF(grouping({name}) = 1, {label}, string({name})) AS {name}" for name in map(quote, self.dimensions))
+        members = (f"IF(grouping({own}) = 1, {label}, string({own})) AS {own}" for own in map(quote, self.dimensions))
         return (
             f"SELECT int(grouping_id()) AS cuboid, {', '.join(members)}, sum({count}) AS {count}{sums} "
             f"FROM (SELECT {dimensions}, count(*) AS {count}{sums} FROM {table} GROUP BY {dimensions}) "

@@ -123,7 +123,8 @@ def _read(blocks: Mapping[int, _Stored]) -> DataFrame:
     numbers: dict[DataFrame, list[int]] = {}
     for number, stored in blocks.items():
         numbers.setdefault(stored.table, []).append(number)
-    parts = (table.where(F.array_contains(literal_array(own, "long"), F.col("block"))) for table, own in numbers.items())
+    block = F.col("block")
+    parts = (table.where(F.array_contains(literal_array(own, "long"), block)) for table, own in numbers.items())
     return reduce(DataFrame.union, parts)
 
 
@@ -139,7 +140,8 @@ def _orders(blocks: Mapping[int, _Stored], test: BorderTest) -> dict[int, Order]
     outlines = [blocks[number].outline for number in numbers]
     lasts, firsts = [own["last"] for own in outlines[:-1]], [own["first"] for own in outlines[1:]]
     orders, n_before, guest = {}, 0, None
-    for number, own, is_alike in zip(numbers, outlines, test.passes(_end_cells(lasts), _end_cells(firsts), len(numbers))):
+    alike_with_next = test.passes(_end_cells(lasts), _end_cells(firsts), len(numbers))
+    for number, own, is_alike in zip(numbers, outlines, alike_with_next):
         order = Order(n_before % 2, guest, bool(is_alike) and (n_before + own.n_intervals) % 2 == 1)
         if order.guest or order.gives_last or order.parity in own.parities:
             orders[number] = order

@@ -74,7 +74,7 @@ def _top_nodes(n_runs: int) -> list[int]:
 
 
 def _summed_runs(tally: Tally) -> DataFrame:
-    """Each run's ``value``, ``run_start`` and ``repeats``, the ``knot`` at its end, and the ``node`` that holds that."""
+    """Each run's ``value``, ``run_start`` and ``repeats``, the ``knot`` at its end, and that knot's ``node``."""
     value, repeats = F.col("value").cast("double"), F.col("repeats")
     weights = {"run_start": repeats, "sums": value * repeats, "logs": x_log_x(value) * repeats, "run_no": F.lit(1)}
     runs = with_running_totals(tally.counts, ["value"], weights, n_rows=tally.n_distinct)

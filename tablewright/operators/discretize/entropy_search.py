@@ -33,7 +33,7 @@ class Cut(NamedTuple):
 
 
 class _Side(NamedTuple):
-    """One side of a segment at each of some places: its rows, the logarithm of their sum, and their mean of ``ln x``."""
+    """One side of a segment at some places: its rows, the logarithm of their sum, and their mean of ``ln x``."""
 
     n_rows: np.ndarray
     log_sum: np.ndarray
@@ -56,7 +56,7 @@ class _Side(NamedTuple):
 
 @dataclass(frozen=True)
 class Knots:
-    """Ascending doubles for each knot: its place, the sums of x and ``x ln x`` up to it, and its run's value and number."""
+    """For each knot, ascending: its place, the sums of x and ``x ln x`` up to it, and its run's value and number."""
 
     places: np.ndarray
     sums: np.ndarray

@@ -102,7 +102,8 @@ class Block(NamedTuple):
         order = np.argsort(ranks)
         lasts = order[size - 1 :: size]
         cells, _ = Cells(np.arange(len(order)) // size, classes[order], np.ones(len(order), np.int64)).added_up()
-        return cls(ranks[lasts], values[lasts], np.zeros(len(lasts), bool), cells).retested(np.ones(len(lasts), bool), test)
+        untested = cls(ranks[lasts], values[lasts], np.zeros(len(lasts), bool), cells)
+        return untested.retested(np.ones(len(lasts), bool), test)
 
     def retested(self, is_changed: np.ndarray, test: BorderTest) -> Block:
         """Test the borders beside the changed intervals. All others keep their result."""

@@ -48,7 +48,7 @@ def with_nearest(rows: DataFrame, axes: Sequence[str], centres: np.ndarray, name
 
 
 class Assignment(NamedTuple):
-    """All rows given to their nearest of ``anchors``. ``flows[a, b]`` rows that are stored in cluster a are now in b."""
+    """All rows given to their nearest of ``anchors``. ``flows[a, b]`` rows stored in cluster a are now in b."""
 
     anchors: np.ndarray
     flows: np.ndarray
@@ -81,7 +81,7 @@ class BoundedRows:
         self.stored = Assignment(anchors, np.diag(totals[:, 1].astype(np.int64)), totals[:, 3:])
 
     def assign(self, anchors: np.ndarray, earlier: Assignment | None = None) -> Assignment:
-        """The exact assignment of all rows to new anchors, and how many rows it puts elsewhere than an ``earlier`` one."""
+        """The exact assignment of all rows to new anchors, and how many moved since an ``earlier`` one."""
         earlier = earlier or self.stored
         limits = np.maximum(self._unsafe_margins(anchors), self._unsafe_margins(earlier.anchors))
         margin = F.col("margin")

@@ -142,7 +142,8 @@ class Clustering:
 
     def _labelled(self, df: DataFrame) -> DataFrame:
         if not len(self.anchors):
-            return df.withColumns({"cluster_no": F.lit(None).cast("int"), "centre_distance": F.lit(None).cast("double")})
+            nothing = F.lit(None)
+            return df.withColumns({"cluster_no": nothing.cast("int"), "centre_distance": nothing.cast("double")})
         values = {f"_axis{place}": coordinate(name) for place, name in enumerate(self.features)}
         return (
             with_nearest(df.withColumns(values), list(values), self.anchors, "cluster_no")

@@ -37,8 +37,9 @@ def _group_means(points: np.ndarray, weights: np.ndarray, groups: np.ndarray, n_
 
 
 def _guides(points: DataFrame, axes: Sequence[str], n_guides: int) -> np.ndarray:
-    """About so many rows: half drawn evenly, half by squared distance from the mean, so that remote groups have some."""
-    n_rows, means, variances = points.agg(F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.var_pop, axes))).first()
+    """About so many rows: half drawn evenly, and half by squared distance from the mean, for remote groups."""
+    moments = F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.var_pop, axes))
+    n_rows, means, variances = points.agg(*moments).first()
     if not n_rows:
         return np.empty((0, len(axes)))
     gap = F.expr(" + ".join(f"pow({axis} - {double_sql(mean)}, 2)" for axis, mean in zip(axes, means)))

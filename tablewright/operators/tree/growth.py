@@ -38,12 +38,13 @@ def _with_bins(values: DataFrame, axes: Sequence[str], max_bins: int) -> DataFra
     values = values.withColumns(dict.fromkeys(bins, F.lit(0)))
     for stride in (2**bit for bit in reversed(range((max_bins - 1).bit_length()))):
         is_above = (F.get(own, F.col(name) + (stride - 1)) < F.col(axis) for axis, name, own in zip(axes, bins, edges))
-        values = values.withColumns({name: F.col(name) + F.when(up, stride).otherwise(0) for name, up in zip(bins, is_above)})
+        steps = {name: F.col(name) + F.when(up, stride).otherwise(0) for name, up in zip(bins, is_above)}
+        values = values.withColumns(steps)
     return materialize(values)
 
 
 class _TrainingRows:
-    """The usable rows, stored once. A feature with many distinct values is binned, for the first look at large nodes."""
+    """The usable rows, stored once. A feature with many values is binned, for the first look at large nodes."""
 
     def __init__(self, df: DataFrame, features: Sequence[str], label: str, fold: Column, max_bins: int) -> None:
         self._axes, self._max_bins = [f"x{place}" for place in range(len(features))], max_bins

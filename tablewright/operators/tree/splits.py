@@ -103,7 +103,7 @@ def _look(rows: DataFrame) -> DataFrame:
 
 
 def _inside(rows: DataFrame, cells: DataFrame, max_cells: int) -> DataFrame:
-    """The rows of the open cells, in finer ones: a cell for each value if there are few rows, else equally wide ones."""
+    """The rows of the open cells, in finer ones: one for each value if there are few rows, else equally wide ones."""
     bases = cells.where("is_open").select(*_CELL, *_SPAN_BASES, "cell_id", "n", "low", "high", F.inline("classes"))
     strip = f"floor(try_divide(x / 2 - low / 2, high / 2 - low / 2) * {max_cells})"
     finer = {"span": F.col("cell_id"), "cell": F.expr(f"coalesce(IF(n > {max_cells}, double({strip}), NULL), x)")}
@@ -118,7 +118,7 @@ def _first_of_the_best(candidates: list[Row]) -> Split:
 
 
 def best_splits(values: DataFrame, max_cells: int) -> dict[int, Split]:
-    """The split of each ``node`` that has two classes and two values; ties go to the first feature and lowest threshold.
+    """The split of each ``node`` with two classes and two values; ties go to the first feature and lowest threshold.
 
     ``values`` has a row for each training row and feature: ``node``, ``label``, the feature's ``place``,
     its value ``x``, and a first ``cell`` that never falls as ``x`` rises. No window holds more rows than

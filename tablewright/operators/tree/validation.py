@@ -32,7 +32,7 @@ class FoldScore(NamedTuple):
 
 @dataclass(frozen=True)
 class DepthSelection:
-    """The score of every depth and fold, and the deepest tree of all rows. Too few rows for the folds give no scores."""
+    """The score of every depth and fold, and the deepest tree of all rows. Fewer rows than folds give no scores."""
 
     scores: Sequence[FoldScore]
     deepest: DecisionTree
@@ -49,7 +49,7 @@ class DepthSelection:
         n_folds: int = 5,
         max_bins: int = MAX_BINS,
     ) -> DepthSelection:
-        """Try all depths from 1 to ``max_depth``. The usable rows are dealt to the folds in turn, by their unique ``key``."""
+        """Try all depths from 1 to ``max_depth``. Usable rows go to the folds in turn, by their unique ``key``."""
         if n_folds < 2 or max_depth < 1:
             raise ValueError("needs at least two folds and a depth of 1 or more")
         usable = df.where(all_finite(features) & col(label).isNotNull())

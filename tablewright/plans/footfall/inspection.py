@@ -20,7 +20,8 @@ from tablewright.sources.declared_table import DeclaredTable
 from tablewright.sources.readers import read_table
 from tablewright.sources.warehouse import Warehouse
 
-RANKED = TableSchema("footfall_ranked", tuple(Field(name, "bigint") for name in (ROW_ID, "site_id", "total", "rank_no")))
+RANKED_COLUMNS = (ROW_ID, "site_id", "total", "rank_no")
+RANKED = TableSchema("footfall_ranked", tuple(Field(name, "bigint") for name in RANKED_COLUMNS))
 
 
 def fetch_picks(footfall: DataFrame, picks: DataFrame) -> JobResult:
@@ -38,7 +39,7 @@ def fetch_picks(footfall: DataFrame, picks: DataFrame) -> JobResult:
 
 
 def store_ranked(footfall: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Empty the declared table and insert all rows with their 0-based rank by total, nulls last, ties in source order."""
+    """Refill the declared table with all rows and their 0-based rank by total, nulls last, ties in source order."""
     table = DeclaredTable(warehouse, RANKED)
     table.reload(with_rank(footfall.select(ROW_ID, "site_id", "total"), ["total", ROW_ID]))
     return table.read()

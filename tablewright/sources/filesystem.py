@@ -27,12 +27,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or folder."""
-    system, located = hadoop_path(spark, path)
-    return system.getContentSummary(located).getLength()
-
-
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches just ``path``."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

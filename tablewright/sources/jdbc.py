@@ -112,7 +112,8 @@ class Database:
         """
         spark, texts = rows.sparkSession, [column.name for column in schema.fields if column.type == "string"]
         lengths = (F.max(utf16_length(col(name))) for name in texts)
-        parts, _, *longest = measured(materialize, self._in_parts(rows.select(cols(schema.names))), F.count("*"), *lengths)
+        parts = self._in_parts(rows.select(cols(schema.names)))
+        parts, _, *longest = measured(materialize, parts, F.count("*"), *lengths)
         room = {name: max(length or 0, DEFAULT_TEXT_SIZE) for name, length in zip(texts, longest)}
         sized = replace(schema, fields=tuple(replace(c, size=c.size or room.get(c.name)) for c in schema.fields))
         self.execute(spark, self._declarations(sized, self.declared_columns(spark, schema.name)))
@@ -153,7 +154,8 @@ class Database:
                 self._append(incoming, _with_attempt(parts.where(~F.col(PART).isin(list(complete)))))
             except (Py4JJavaError, PySparkException) as error:
                 failure = error
-            counts = self.read_query(parts.sparkSession, f"SELECT {tags}, COUNT(*) AS n FROM {incoming} GROUP BY {tags}")
+            query = f"SELECT {tags}, COUNT(*) AS n FROM {incoming} GROUP BY {tags}"
+            counts = self.read_query(parts.sparkSession, query)
             complete = {int(part): int(attempt) for part, attempt, n_rows in counts.collect() if n_rows == sizes[part]}
             if len(complete) == len(sizes):
                 return list(complete.values())

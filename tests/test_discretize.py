@@ -187,7 +187,8 @@ def test_a_long_chain_of_thin_cuts_takes_few_steps(spark, monkeypatch):
 @pytest.mark.parametrize("seed", range(6))
 def test_bounds_never_hide_the_cheapest_rank(monkeypatch, seed):
     random = np.random.default_rng(seed)
-    values = np.sort(np.floor(random.lognormal(seed, 0.5 + seed / 2, 5000)) + 1e7 * (random.random(5000) < seed % 2 / 200))
+    ordinary = np.floor(random.lognormal(seed, 0.5 + seed / 2, 5000))
+    values = np.sort(ordinary + 1e7 * (random.random(5000) < seed % 2 / 200))
     pricing_every_rank = entropy_search.split_to_the_end(values, 3, math.inf)
     monkeypatch.setattr(entropy_search, "DIRECT_RANKS", 0)
     assert entropy_search.split_to_the_end(values, 3, math.inf) == pricing_every_rank
@@ -216,7 +217,8 @@ def test_chimerge_does_not_depend_on_the_blocks(spark, monkeypatch, n_blocks, ma
 
 
 def test_a_sweep_tests_only_the_borders_beside_a_merge(monkeypatch):
-    classes, ranks, test, tested = np.array([*np.repeat(range(10), 2), 98, 99, 98, 99, 0, 0]), np.arange(26), BorderTest(0.35), []
+    classes, ranks = np.array([*np.repeat(range(10), 2), 98, 99, 98, 99, 0, 0]), np.arange(26)
+    test, tested = BorderTest(0.35), []
     block, passes = Block.of_rows(ranks, ranks, classes, 2, test), test.passes
     monkeypatch.setattr(test, "passes", lambda lower, *rest: tested.extend(lower.owners) or passes(lower, *rest))
     assert block.swept(Order(0, None, False), test).cut_ranks.tolist() == [*range(1, 20, 2), 23, 25]
@@ -225,7 +227,13 @@ def test_a_sweep_tests_only_the_borders_beside_a_merge(monkeypatch):
 
 def test_a_late_sweep_rewrites_only_the_blocks_that_change_and_shuffles_nothing(spark, monkeypatch):
     written, plans, store = [], [], chimerge._store
-    monkeypatch.setattr(chimerge, "_store", lambda df: plans.append(plan_of(df)) or written.append(df.count()) or store(df))
+
+    def watch(blocks):
+        plans.append(plan_of(blocks))
+        written.append(blocks.count())
+        return store(blocks)
+
+    monkeypatch.setattr(chimerge, "_store", watch)
     rows = [(rank, rank, str(rank % 2 if rank < 16 else rank // 2)) for rank in range(640)]
     assert_rows(chimerge_cuts(ranked(spark, rows), "값", "도", size=2), brute_force.chimerge(rows, 2, 0.35))
     assert written == [32, 1, 1, 1] and not any("Exchange" in plan for plan in plans[1:])

@@ -116,7 +116,8 @@ def labelled_table(spark, points, labels):
 def test_splits_on_thousands_of_distinct_values_are_those_of_trying_every_threshold(spark, max_depth, max_bins):
     random = np.random.default_rng(3)
     points = np.column_stack([random.lognormal(0, 2, 6000), random.normal(size=6000), random.integers(0, 5, 6000)])
-    labels = np.array(list("abc"))[((points[:, 0] > 1) + (points[:, 1] > points[:, 2] - 2) * 1 + random.poisson(0.2, 6000)) % 3]
+    rule = (points[:, 0] > 1).astype(int) + (points[:, 1] > points[:, 2] - 2)
+    labels = np.array(list("abc"))[(rule + random.poisson(0.2, 6000)) % 3]
     table = labelled_table(spark, points, labels)
     tree = DecisionTree.fit(table, ["x0", "x1", "x2"], "label", max_depth=max_depth, max_bins=max_bins)
     assert plain_nodes(tree) == brute_force.tree_nodes(points, labels, max_depth)

@@ -18,7 +18,15 @@ from tablewright.plans.database import database_bulk_load, describe_table
 from tablewright.plans.footfall import inspection
 from tablewright.plans.footfall.tables import read_footfall
 from tablewright.schema import Field, TableSchema
-from tablewright.scratch import CHECKPOINT_DIR, WAREHOUSE_DIR, materialize, run_folder, scratch_scope, shared_folder, stage
+from tablewright.scratch import (
+    CHECKPOINT_DIR,
+    WAREHOUSE_DIR,
+    materialize,
+    run_folder,
+    scratch_scope,
+    shared_folder,
+    stage,
+)
 from tablewright.sources.datasets import PORT_TRAFFIC
 from tablewright.sources.jdbc import PART, Database
 from tablewright.sources.keyed_table import KeyedTable
@@ -89,7 +97,8 @@ def numbered(spark, start, end, step):
 def test_a_small_merge_rewrites_only_the_partitions_of_its_keys(spark, warehouse):
     table = KeyedTable(warehouse, "t", "id", "step", n_parts=20)
     before = set(table.merge(numbered(spark, 0, 10_000, 0)).inputFiles())
-    after = KeyedTable(warehouse, "t", "id", "step").merge(numbered(spark, 9999, 10_001, 1).selectExpr("step", "int(id)"))
+    delivery = numbered(spark, 9999, 10_001, 1).selectExpr("step", "int(id)")
+    after = KeyedTable(warehouse, "t", "id", "step").merge(delivery)
     assert spark.read.parquet(*set(after.inputFiles()) - before).count() < 1200
     assert_rows(after, [(key, int(key >= 9999)) for key in range(10_001)])
 
@@ -136,7 +145,8 @@ print(warehouse.read("n_logged").first().n, KeyedTable(warehouse, "latest", "id"
 def test_views_and_declared_and_keyed_tables_outlive_an_application_that_has_a_metastore(tmp_path, monkeypatch):
     monkeypatch.setenv("PYTHONPATH", str(Path(__file__).parents[1]), prepend=":")
     for run, printed in enumerate(["2 2", "4 3"]):
-        done = subprocess.run([sys.executable, "-c", APPLICATION, str(run)], cwd=tmp_path, capture_output=True, text=True)
+        command = [sys.executable, "-c", APPLICATION, str(run)]
+        done = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True)
         assert done.stdout.strip() == printed, done.stderr[-3000:]
 
 
