@@ -19,9 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablewright.llm.batches import GOLDEN_GAMMA, as_bytes, mix, offsets_of, ranges, window_hashes
+from tablewright.llm.batches import GOLDEN_GAMMA, as_bytes, mix
 from tablewright.llm.group_links import Test
-from tablewright.llm.words import Words
+from tablewright.llm.shingles import hashed_shingles
 
 N_HASHES = 256
 BATCH_HASHES = 64
@@ -79,9 +79,8 @@ class ShingleSimilarity:
     def sketch(self, texts: pa.Array) -> list:
         """For each text its number of shingles, a digest that its exact copies share, and its signature."""
         texts = pc.ascii_lower(texts)
-        hashes, offsets = self._shingle_hashes(Words.split(texts))
-        has_words = np.diff(offsets) > 0
-        n_shingles = [np.count_nonzero(np.diff(np.sort(own))) for own in np.split(hashes, offsets[1:-1])] + has_words
+        hashes, offsets = hashed_shingles(texts, self.shingle_words)
+        n_shingles, has_words = np.diff(offsets), np.diff(offsets) > 0
         # Multiplying by an odd number permutes the 32-bit values, which are random to begin with.
         multipliers = mix(np.arange(1, N_HASHES + 1, dtype=np.uint64) * GOLDEN_GAMMA).astype(np.uint32) | 1
         values, starts = hashes.astype(np.uint32), offsets[:-1][has_words]
@@ -91,15 +90,6 @@ class ShingleSimilarity:
         signatures[has_words] = mix(np.array(minima, np.uint64).T) >> 56
         return [n_shingles, [sha256(text).digest() for text in as_bytes(texts)], list(map(bytes, signatures))]
 
-    def _shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        counts = words.counts
-        # Each text is padded to a whole shingle, so that a short one needs no path of its own.
-        starts = offsets_of(np.maximum(counts, self.shingle_words))
-        padded = np.zeros(starts[-1], np.uint64)
-        padded[ranges(starts[:-1], counts)] = words.hashes()
-        n_windows = np.maximum(counts - self.shingle_words + 1, counts > 0)
-        return window_hashes(padded, self.shingle_words)[ranges(starts[:-1], n_windows)], offsets_of(n_windows)
-
     def posterior_test(self, signatures: Sequence[bytes]) -> Test:
         """The test that passes the pairs that may reach the threshold, judged by their signatures."""
         hashes = np.frombuffer(b"".join(signatures), np.uint8)
