@@ -20,8 +20,9 @@ from tablewright.functions.columns import col, computed_once, double_sql, litera
 from tablewright.operators.kmeans.seeding import as_matrix
 from tablewright.scratch import stage
 
-# Up to so many terms, all distances are spelled out and compiled. A longer plan costs more than a lambda does.
-MAX_PLAIN_TERMS = 400
+# Distances are spelled out and compiled up to so many terms and from so many rows. Otherwise a lambda costs less.
+MAX_PLAIN_TERMS, MIN_PLAIN_ROWS = 400, 100_000
+FIRST_BAND_SHARE = 0.05
 ROUNDING_ALLOWANCE = 1e-9
 
 
@@ -36,9 +37,11 @@ def squared_distance(axes: Sequence[str], point: str | np.ndarray) -> str:
     return " + ".join(f"pow({axis} - {other}, 2D)" for axis, other in zip(axes, others))
 
 
-def with_nearest(rows: DataFrame, axes: Sequence[str], centres: np.ndarray, name: str) -> DataFrame:
+def with_nearest(
+    rows: DataFrame, axes: Sequence[str], centres: np.ndarray, name: str, expected_rows: float = np.inf
+) -> DataFrame:
     """Add the number of the first nearest centre, and ``_gaps``, the squared distances to all."""
-    if centres.size <= MAX_PLAIN_TERMS:
+    if centres.size <= MAX_PLAIN_TERMS and expected_rows >= MIN_PLAIN_ROWS:
         gaps = f"array({', '.join(squared_distance(axes, centre) for centre in centres)})"
     else:
         rows = rows.withColumn("_gaps", literal_array(centres.tolist(), "array<double>"))
@@ -77,7 +80,7 @@ class BoundedRows:
         found = as_matrix(self._rows.groupBy("home").agg(F.count("*"), F.max("upper"), *map(F.sum, axes)))
         totals = np.zeros((len(anchors), found.shape[1]))
         totals[found[:, 0].astype(int)] = found
-        self._radii = totals[:, 2]
+        self._radii, self._band_rows = totals[:, 2], FIRST_BAND_SHARE * totals[:, 1].sum()
         self.stored = Assignment(anchors, np.diag(totals[:, 1].astype(np.int64)), totals[:, 3:])
 
     def assign(self, anchors: np.ndarray, earlier: Assignment | None = None) -> Assignment:
@@ -90,16 +93,17 @@ class BoundedRows:
         if earlier is self.stored:
             band = band.withColumn("earlier", F.col("home"))
         else:
-            band = with_nearest(band, self._axes, earlier.anchors, "earlier")
-        moves = with_nearest(band, self._axes, anchors, "cluster").groupBy("home", "cluster")
+            band = with_nearest(band, self._axes, earlier.anchors, "earlier", self._band_rows)
+        moves = with_nearest(band, self._axes, anchors, "cluster", self._band_rows).groupBy("home", "cluster")
         found = as_matrix(moves.agg(F.count("*"), F.expr("count_if(earlier <> cluster)"), *map(F.sum, self._axes)))
+        self._band_rows = int(found[:, 2].sum())
 
         flows, sums = self.stored.flows.copy(), self.stored.sums.copy()
         for (home, cluster, n_rows), moved_sums in zip(found[:, :3].astype(np.int64), found[:, 4:]):
             if home != cluster:
                 flows[home, [home, cluster]] += [-n_rows, n_rows]
                 sums[[home, cluster]] += [-moved_sums, moved_sums]
-        return Assignment(anchors, flows, sums, int(found[:, 2].sum()), int(found[:, 3].sum()))
+        return Assignment(anchors, flows, sums, self._band_rows, int(found[:, 3].sum()))
 
     def _unsafe_margins(self, anchors: np.ndarray) -> np.ndarray:
         """For each cluster, the margin up to which its rows may have another nearest anchor.
