@@ -38,6 +38,8 @@ ship_with_tasks(__name__)
 
 DEFAULT_SIGNIFICANCE = 0.35
 BLOCKS_PER_PARTITION = 4
+# A task holds a block's rows in memory, so a longer column gets more blocks and not larger ones.
+MAX_BLOCK_RANKS = 2**21
 TASK_INTERVALS = 10_000
 
 # ``parities`` are those of the places at which an interval is alike with the next.
@@ -173,7 +175,7 @@ def chimerge_cuts(
     if not n_intervals:
         return rows.select(F.col("rank_no").alias("cut_rank"), col(column).alias("cut_value"))
 
-    test, block_ranks = BorderTest(significance), size * math.ceil(n_intervals / n_blocks)
+    test, block_ranks = BorderTest(significance), size * math.ceil(min(n_intervals / n_blocks, MAX_BLOCK_RANKS / size))
     rows = rows.select("rank_no", col(column), F.xxhash64(col(label)), F.expr(f"rank_no DIV {block_ranks}"))
     blocks = _store(_first_blocks(rows.toDF("rank_no", "value", "class", "block"), size, test))
     for _ in itertools.count() if max_sweeps is None else range(max_sweeps):

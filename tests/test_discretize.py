@@ -216,6 +216,23 @@ def test_chimerge_does_not_depend_on_the_blocks(spark, monkeypatch, n_blocks, ma
     assert_rows(cuts, brute_force.chimerge(rows, 8, 0.35, math.inf if max_sweeps is None else max_sweeps))
 
 
+@pytest.mark.parametrize(("max_ranks", "most_intervals"), [(16, 4), (1, 1)])
+def test_a_long_column_gets_more_blocks_and_not_larger_ones(spark, monkeypatch, max_ranks, most_intervals):
+    sizes, orders = [], chimerge._orders
+
+    def watch(blocks, test):
+        sizes.extend(block.outline.n_intervals for block in blocks.values())
+        return orders(blocks, test)
+
+    monkeypatch.setattr(chimerge, "MAX_BLOCK_RANKS", max_ranks)
+    monkeypatch.setattr(chimerge, "_orders", watch)
+    draw = random.Random(5)
+    rows = [(rank, rank, draw.choice("가나다")) for rank in range(1_200)]
+    cuts = chimerge_cuts(ranked(spark, rows), "값", "도", size=4, max_sweeps=3)
+    assert_rows(cuts, brute_force.chimerge(rows, 4, 0.35, 3))
+    assert max(sizes) == most_intervals
+
+
 def test_a_sweep_tests_only_the_borders_beside_a_merge(monkeypatch):
     classes, ranks = np.array([*np.repeat(range(10), 2), 98, 99, 98, 99, 0, 0]), np.arange(26)
     test, tested = BorderTest(0.35), []
