@@ -3,6 +3,9 @@
 Rows are ordered by a 64-bit key. Each step counts the exact bytes and rows below a set of probe
 keys, then probes more finely wherever no probe is yet close enough to a wanted boundary. Only keys
 and sizes take part in that search. The rows themselves are exchanged once, at the end.
+
+No probe can part rows that have one key. The search finds the few keys with too many rows for a task,
+and their rows are numbered in ranges of their ids instead.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import cols, literal_array
 from tablewright.llm.documents import text_or_empty, unpacked
+from tablewright.operators.ranking import with_rank
 from tablewright.scratch import stage
 from tablewright.session import shuffle_partitions
 
@@ -36,6 +40,14 @@ class Probe(NamedTuple):
     n_rows: int
 
 
+class Splitters(NamedTuple):
+    """Where shards of equal bytes and ranges of about equal work begin. Each crowded key is a range of its own."""
+
+    shards: list[Probe]
+    ranges: list[Probe]
+    crowded_keys: list[int]
+
+
 class _Boundary(NamedTuple):
     """A wanted splitter: a probe whose ``measure`` is within ``slack`` of ``goal``."""
 
@@ -79,11 +91,11 @@ def _probe_cells(sizes: DataFrame, starts: Sequence[Probe], shift: int) -> set[P
     return probes
 
 
-def find_splitters(sizes: DataFrame, n_shards: int, tolerance: float, n_ranges: int) -> tuple[list[Probe], list[Probe]]:
+def find_splitters(sizes: DataFrame, n_shards: int, tolerance: float, n_ranges: int) -> Splitters:
     """Splitters of the rows ``(key, size)`` into shards of equal bytes, and rough ones into ranges of equal work."""
     probes = sorted(_probe_cells(sizes, [Probe(LOWEST_KEY, 0, 0)], KEY_BITS - STEP_BITS))
     if not probes:
-        return [], []
+        return Splitters([], [], [])
     total = probes[-1]
 
     def share_of_bytes(probe: Probe) -> float:
@@ -99,7 +111,13 @@ def find_splitters(sizes: DataFrame, n_shards: int, tolerance: float, n_ranges:
         if not starts:
             break
         probes = sorted({*probes, *_probe_cells(sizes, sorted(starts), shift)})
-    return [boundary.nearest(probes) for boundary in shards], [boundary.nearest(probes) for boundary in ranges]
+    # The last cells hold one key each, so a range boundary that is still unsettled lies deep within a single key.
+    crowds = sorted({boundary.bracket(probes) for boundary in ranges if not boundary.is_settled(probes)})
+    return Splitters(
+        [boundary.nearest(probes) for boundary in shards],
+        [boundary.nearest(probes) for boundary in ranges] + [end for crowd in crowds for end in crowd],
+        [below.key for below, _ in crowds],
+    )
 
 
 def _with_range(rows: DataFrame, start_keys: Sequence[int]) -> DataFrame:
@@ -112,6 +130,20 @@ def _with_range(rows: DataFrame, start_keys: Sequence[int]) -> DataFrame:
     return rows
 
 
+def _with_place(rows: DataFrame, start_keys: Sequence[int], crowded_keys: Sequence[int]) -> DataFrame:
+    """Add each row's ``range`` and its gapless ``place`` in it."""
+    order, is_crowded = ["key", "has_id", "doc_id", "size"], F.col("key").isin(crowded_keys)
+    rows = rows.withColumn("has_id", F.col("doc_id").isNotNull())
+    place = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    placed = _with_range(rows.where(~is_crowded), start_keys).withColumn("place", place)
+    if not crowded_keys:
+        return placed
+    # Storing fixes the number that tells repeated rows apart, also for a task that runs again.
+    numbered = rows.where(is_crowded).withColumn("copy", F.monotonically_increasing_id())
+    crowds = with_rank(stage(_with_range(numbered, start_keys)), [*order, "copy"], "place", by=["range"])
+    return placed.unionByName(crowds.drop("copy"))
+
+
 def assign_shards(docs: DataFrame, n_shards: int, *, key: Column | None = None, tolerance: float = 0.005) -> DataFrame:
     """Add ``size``, ``shard`` (from 0) and ``slot``, the row's gapless position in its shard.
 
@@ -121,8 +153,8 @@ def assign_shards(docs: DataFrame, n_shards: int, *, key: Column | None = None,
 
     By default the key is ``content_key``: equal texts share a shard unless the tolerance requires
     cutting their group. Rows with equal keys, such as repeated rows, share a shard and take
-    consecutive slots in order of id. A text of any length stays whole, other columns pass whatever
-    their names, and an empty table stays empty.
+    consecutive slots in order of id, null first; if they are many, several tasks number them. A text of
+    any length stays whole, other columns pass whatever their names, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard, not {n_shards}")
@@ -133,19 +165,18 @@ def assign_shards(docs: DataFrame, n_shards: int, *, key: Column | None = None,
         "doc_id",
     )
     n_ranges = RANGES_PER_TASK * shuffle_partitions(docs.sparkSession)
-    shard_splitters, range_splitters = find_splitters(stage(rows.select("key", "size")), n_shards, tolerance, n_ranges)
+    splitters = find_splitters(stage(rows.select("key", "size")), n_shards, tolerance, n_ranges)
 
-    shard_starts = [Probe(LOWEST_KEY, 0, 0), *shard_splitters]
-    starts = sorted(start for start in {*shard_starts, *range_splitters} if start.key < KEY_LIMIT)
+    shard_starts = [Probe(LOWEST_KEY, 0, 0), *splitters.shards]
+    starts = sorted(start for start in {*shard_starts, *splitters.ranges} if start.key < KEY_LIMIT)
     shards = [bisect_right(shard_starts, start) - 1 for start in starts]
     first_slots = [start.n_rows - shard_starts[shard].n_rows for start, shard in zip(starts, shards)]
-    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "doc_id", "size")) - 1
     results = {
         "size": F.col("size"),
         "shard": F.get(literal_array(shards, "int"), "range"),
         "slot": F.get(literal_array(first_slots, "long"), "range") + F.col("place"),
     }
-    return unpacked(_with_range(rows, [start.key for start in starts]).withColumn("place", place), results)
+    return unpacked(_with_place(rows, [start.key for start in starts], splitters.crowded_keys), results)
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, *, tolerance: float = 0.005) -> None:

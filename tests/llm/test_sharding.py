@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
@@ -40,6 +40,28 @@ def test_a_group_of_a_third_of_the_rows_is_cut_and_small_groups_are_not(spark):
     assert_same(rows_of(assign_shards(docs.repartition(3), 7, tolerance=0.002)), rows)
 
 
+@pytest.mark.parametrize("shared_id", ["NULL", "7"])
+def test_a_row_repeated_as_a_third_of_the_table_is_numbered_by_several_tasks(spark, shared_id):
+    columns = f"IF(id % 3 = 0, {shared_id}, id) AS doc_id", "IF(id % 3 = 0, 'again', string(id)) AS text"
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = uncoalesced.range(30_000).selectExpr(*columns)
+    rows = rows_of(assign_shards(docs, 4).withColumn("task", F.spark_partition_id()))
+    assert_same([row[:2] for row in rows], rows_of(docs))
+    shard_sizes(row[2:5] for row in rows)
+    shards, slots, tasks = zip(*(row[3:] for row in rows if row[1] == "again"))
+    assert len(set(shards)) == 1 and max(slots) - min(slots) == 9_999
+    assert max(Counter(tasks).values()) < 2_500
+
+
+def test_crowded_keys_keep_the_order_of_their_ids(spark):
+    key = f"CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 2000 WHEN 2 THEN {2**63 - 1} ELSE id END AS copy"
+    docs = spark.range(4_000).selectExpr("IF(id < 8, NULL, id * 37 % 4001) AS doc_id", "'same' AS text", key)
+    placed = sorted(rows_of(assign_shards(docs, 5, key=F.col("copy"))), key=lambda row: row[4:])
+    shard_sizes(row[3:] for row in placed)
+    assert [row[:3] for row in placed] == rows_of(docs.orderBy("copy", "doc_id"))
+
+
 def test_shards_and_slots_follow_a_given_key(spark):
     ids = [None, -(2**63), *range(-500, 497), 2**63 - 1]
     sharded = assign_shards(corpus(spark, [(doc_id, "same") for doc_id in ids]), 4, key=F.col("doc_id"), tolerance=0)
