@@ -33,6 +33,7 @@ from tablewright.scratch import measured, stage
 SHINGLES_PER_PLACE = 250
 CROWDED_BUCKET = 200
 CAN_LINK = "n_shingles > 0 AND doc_id IS NOT NULL"
+TEXT_KEY = ("node", "text_hash")
 
 
 def _buckets(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
@@ -56,6 +57,12 @@ def _buckets(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     return members.where("group = chosen").drop("chosen")
 
 
+def _with_sketches(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give members of buckets their ``n_shingles`` and ``signature``. Those of all other texts stay where they are."""
+    sketches = texts.select(*TEXT_KEY, "n_shingles", "signature")
+    return Lookup(members, TEXT_KEY).join_sparse(sketches, "inner", null_matters=False)
+
+
 def _links_in_crowds(rows: DataFrame, crowded: DataFrame, similarity: ShingleSimilarity, chunk_size: int) -> DataFrame:
     """Spanning links among the texts of crowded buckets."""
     wanted = crowded.selectExpr("node AS doc_id", "text_hash", "node", "n_shingles", "signature")
@@ -70,8 +77,7 @@ def _links_in_buckets(
     rows: DataFrame, texts: DataFrame, buckets: DataFrame, similarity: ShingleSimilarity, chunk_size: int
 ) -> DataFrame:
     """Spanning links for the pairs of a bucket that survive the posterior test and that the full sets confirm."""
-    candidates = buckets.join(texts.select("node", "text_hash", "signature"), ["node", "text_hash"])
-    candidates = candidates.withColumn("n_chunks", F.ceil(F.col("group_size") / chunk_size))
+    candidates = _with_sketches(buckets, texts).withColumn("n_chunks", F.ceil(F.col("group_size") / chunk_size))
     neighbourhoods = connected_components(spanning_links(candidates, ["signature"], similarity.posterior_test))
     neighbours = attach(texts, neighbourhoods, ["node"], "inner", null_matters=False)
     places = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
@@ -92,7 +98,7 @@ def _components(rows: DataFrame, texts: DataFrame, similarity: ShingleSimilarity
     buckets, has_crowds = measured(stage, _buckets(texts, similarity), F.max(is_crowded))
     links = _links_in_buckets(rows, texts, buckets.where(~is_crowded), similarity, chunk_size)
     if has_crowds:
-        crowded = texts.join(buckets.where(is_crowded), ["node", "text_hash"], "left_semi")
+        crowded = _with_sketches(buckets.where(is_crowded).select(*TEXT_KEY).distinct(), texts)
         links = links.union(_links_in_crowds(rows, crowded, similarity, chunk_size))
     return connected_components(links)
 
