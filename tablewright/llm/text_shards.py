@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tablewright.llm.components import connected_components
 from tablewright.llm.group_links import map_groups
 from tablewright.llm.rare_shingles import shared_rare_shingles, with_members
-from tablewright.operators.joins import GROUP_ROWS, attach, with_group_stats
+from tablewright.operators.joins import GROUP_ROWS, Lookup, attach, with_group_stats
 from tablewright.scratch import materialize, measured, stage
 
 SHARD_SHINGLES = 200_000
@@ -29,6 +29,7 @@ LEAST_SHARD_SHARE = 1 / 1000
 # So many connected strays first send one scout, whose link may spare all of them the journey.
 SCOUTING_STRAYS = 32
 STRAYS_PER_SALT = 1024
+MEETING = ("shard", "party", "is_visitor", "root")
 
 # Gets a shard's key and rows of ``is_visitor``, a root and the payload as bytes, own texts first. It searches
 # the own texts for each visitor or, without any, for each other, and returns links between roots.
@@ -73,8 +74,10 @@ class TextShards:
         return components
 
     def _links(self, meetings: DataFrame) -> DataFrame:
+        """Run the searches. The meetings go to the texts, so that a text which has none is never shuffled."""
         texts = self._sets.select("member", *(F.col(name).cast("binary") for name in self._payload))
-        dealt = meetings.join(texts, "member").select("shard", "party", "is_visitor", "root", *self._payload)
+        invited = Lookup(meetings.select(*MEETING, "member"), ["member"])
+        dealt = invited.join_sparse(texts, "inner", null_matters=False).select(*MEETING, *self._payload)
         return materialize(map_groups(dealt, 2, self._search, StructType.fromDDL("node long, root long")))
 
     def _contested(self, components: DataFrame) -> tuple[DataFrame, DataFrame]:
