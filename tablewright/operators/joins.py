@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, MapType, StringType, StructType
 
 from tablewright.functions.columns import col, cols, quote
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, measured
 from tablewright.session import broadcast_limit, shuffle_partitions
 
 GROUP_ROWS = "_group_rows"
@@ -129,6 +129,11 @@ def attach(
     return Lookup(groups, by).join(df, how, null_matters=null_matters)
 
 
+def _group_aggregates(stats: Mapping[str, Column], by: Sequence[str]) -> list[Column]:
+    is_group = F.expr(" AND ".join(f"{quote(name)} IS NOT NULL" for name in by))
+    return [F.count("*").alias(GROUP_ROWS), *(F.when(is_group, value).alias(name) for name, value in stats.items())]
+
+
 def with_group_stats(df: DataFrame, stats: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Put aggregates of each row's group beside it; without ``by``, those of the whole table.
 
@@ -139,10 +144,19 @@ def with_group_stats(df: DataFrame, stats: Mapping[str, Column], by: Sequence[st
         summary = df.agg(*(value.alias(name) for name, value in stats.items()))
         values = summary.first()
         return df.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
-    is_group = F.expr(" AND ".join(f"{quote(name)} IS NOT NULL" for name in by))
-    aggregates = [F.when(is_group, value).alias(name) for name, value in stats.items()]
-    groups = df.groupBy(cols(by)).agg(F.count("*").alias(GROUP_ROWS), *aggregates)
-    return attach(df, groups, by, null_matters=False)
+    return attach(df, df.groupBy(cols(by)).agg(*_group_aggregates(stats, by)), by, null_matters=False)
+
+
+def with_table_and_group_stats(
+    df: DataFrame, of_table: Mapping[str, Column], of_group: Mapping[str, Column], by: Sequence[str]
+) -> DataFrame:
+    """What ``with_group_stats`` gives with numeric aggregates of the table and of groups, from one pass for both."""
+    aggregates = [value.alias(name) for name, value in of_table.items()] + _group_aggregates(of_group, by)
+    both = df.groupingSets([cols(by), []], *cols(by)).agg((F.grouping_id() > 0).alias("_is_table"), *aggregates)
+    both, *values = measured(materialize, both, *(F.max(F.when(F.col("_is_table"), col(name))) for name in of_table))
+    constants = {name: F.lit(value).cast(both.schema[name].dataType) for name, value in zip(of_table, values)}
+    groups = both.where("NOT _is_table").drop("_is_table", *of_table)
+    return attach(df, groups, by, null_matters=False).withColumns(constants)
 
 
 def _request_counts(requests: DataFrame, key: str) -> DataFrame:

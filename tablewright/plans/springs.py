@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import cols, present
 from tablewright.operators import impute
-from tablewright.operators.joins import with_group_stats
+from tablewright.operators.joins import with_table_and_group_stats
 from tablewright.operators.ranking import distinct_in_order
 from tablewright.plans.job import JobResult, variants
 from tablewright.schema import ROW_ID
@@ -34,10 +34,10 @@ TREATMENTS = {
 
 
 def _all_treatments(tests: DataFrame) -> DataFrame:
-    """The rows under all ``TREATMENTS``, from one pass for the table's statistics and one for the classes'."""
+    """The rows under all ``TREATMENTS``, from one pass for the statistics of the table and of its classes."""
     mean, class_mean = (impute.mean_fill(SPRING_MEASURES, name) for name in ("mean", "class_mean"))
     regression = impute.regression_fill(*SPRING_MEASURES)
-    known = with_group_stats(with_group_stats(tests, {**mean.stats, **regression.stats}), class_mean.stats, ["verdict"])
+    known = with_table_and_group_stats(tests, {**mean.stats, **regression.stats}, class_mean.stats, ["verdict"])
     changes = {
         "drop": {},
         "constant": {name: F.coalesce(present(tests, name), F.lit(zero)) for name, zero in _zeros(tests).items()},

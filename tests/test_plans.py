@@ -70,7 +70,7 @@ def test_ranking_shuffles_once_and_the_wavelet_transform_once_more(spark, sample
     ("query", "table", "most"),
     [
         (ports.port_normalization_job, "port_traffic", 2),
-        (springs.spring_missing_values_job, "spring_tests", 3),
+        (springs.spring_missing_values_job, "spring_tests", 2),
         (flowers.flower_tree_job, "flowers", 4),
     ],
 )

@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.operators.joins import GROUP_ROWS, Lookup, take_rows, unmatched_requests, with_group_stats
+from tablewright.operators.joins import (
+    GROUP_ROWS,
+    Lookup,
+    take_rows,
+    unmatched_requests,
+    with_group_stats,
+    with_table_and_group_stats,
+)
 from tablewright.operators.ranges import RANGE, with_ranges
 from tablewright.operators.ranking import first_rows, values_at_ranks, with_rank, with_running_totals
 from tablewright.operators.upsert import latest_rows, upsert
@@ -94,6 +101,14 @@ def test_group_stats_reach_every_row_and_skip_null_groups(spark, either_join):
     assert_rows(stats, [(*row, sums.get(row[1])) for row in skewed_rows()])
 
 
+@pytest.mark.parametrize("n_copies", [0, 3])
+def test_one_pass_tells_the_table_from_its_null_group(spark, either_join, n_copies):
+    expected = [("가", 1.0, 2.0, 5.0), ("가", 3.0, 2.0, 5.0), ("나", None, None, 5.0), (None, 11.0, None, 5.0)]
+    rows = small_frame(spark, [row[:2] for row in expected] * n_copies, "`도.시` string, x double")
+    found = with_table_and_group_stats(rows, {"mean": F.avg("x")}, {"group_mean": F.avg("x")}, ["도.시"])
+    assert_rows(found, expected * n_copies)
+
+
 def test_a_hot_group_is_never_gathered_in_one_task(spark, either_join):
     rows = spark.range(0, 90_000, 1, 6).selectExpr("id", "IF(id % 3 = 0, -1, id) AS site")
     joined = with_group_stats(rows, {"mean": F.avg("id")}, ["site"]).withColumn("task", F.spark_partition_id())
