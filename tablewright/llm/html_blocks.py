@@ -33,16 +33,23 @@ ENDED_BY = {
 }
 # Words in a class, id or role that mark an element as the site's furniture.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments complementary
+    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related share sidebar social sponsor sponsored subscribe""".split()
 )
-# Words that say only where or how an element is laid out, and so leave a furniture word its meaning.
+# Words that say only where, how or for whom an element is laid out, and so leave a furniture word its meaning.
 LAYOUT_WORDS = frozenset(
     """area articles bar block body bottom box button buttons container content form global inner item items left link
-    links list main outer page panel posts primary right secondary section site slot top unit widget wrap
-    wrapper""".split()
+    links list main outer page panel posts primary reader readers respond right secondary section site slot thread top
+    unit user widget wrap wrapper""".split()
 )
+# The tags and words of furniture that brings titles and articles of its own.
+OTHER_TEXTS = frozenset("aside comment commentlist comments complementary footer nav related".split())
+# Words for the element that holds a story, and class names that themes give to the wrappers around it.
+STORY_WORDS = frozenset("article entry post story".split())
+WRAPPER_NAMES = STORY_WORDS | frozenset("content main page wrap wrapper".split())
+# Inside these elements, a header heads a part of the text and not the site.
+SECTIONS = frozenset("article main section".split())
 LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Such a reference names no character, and Python refuses to convert so many digits.
@@ -52,11 +59,15 @@ SENTENCE_ENDS = tuple(".!?。")
 
 
 class Mark(IntEnum):
-    """How clearly tag, role, class or id call an element furniture. ``top-ad`` is clear, ``has-sidebar`` is not."""
+    """How clearly tag, role, class or id call an element furniture. ``top-ad`` is clear, ``has-sidebar`` is not.
+
+    ``comments`` is firm: even a title or an article inside it is most likely not the page's own.
+    """
 
     NONE = 0
     DOUBTFUL = 1
     CLEAR = 2
+    FIRM = 3
 
 
 class Block(NamedTuple):
@@ -70,7 +81,11 @@ class Block(NamedTuple):
 
 @dataclass
 class Element:
-    """A block-level element that holds the blocks from ``first`` up to ``end``."""
+    """A block-level element that holds the blocks from ``first`` up to ``end``.
+
+    It ``holds_article`` if the main element or a titled article lies inside, and ``may_wrap`` the story
+    if any article is its child or if it has a wrapper's class name.
+    """
 
     tag: str
     label: str = ""
@@ -80,11 +95,34 @@ class Element:
     is_main: bool = False
     holds_title: bool = False
     holds_article: bool = False
+    may_wrap: bool = False
+    in_story: bool = False
     end: int = 0
     hash: int = 0
     content: list[str] = field(default_factory=list)
 
 
+def _label_words(tag: str, values: dict[str, str]) -> list[set[str]]:
+    """The words of each class name, role and id. Those of the whole page say nothing about any one part of it."""
+    if not values or (tag in ROOTS and tag != "article"):
+        return []
+    # The id of a heading or paragraph is an anchor, often made of its own words.
+    attributes = ("class", "role") if tag in PROSE else ("class", "role", "id")
+    names = " ".join(values.get(attribute, "") for attribute in attributes).split()
+    return [set(map(str.lower, LABEL_WORD.findall(name))) for name in names]
+
+
+def _mark(tag: str, labels: list[set[str]], heads_text: bool) -> Mark:
+    excused, mark = {"header"} if heads_text else set(), Mark.NONE
+    clear = {tag} - excused if tag in FURNITURE else set()
+    for words in (label - LAYOUT_WORDS - excused for label in labels):
+        if words <= FURNITURE_WORDS:
+            clear |= words
+        elif words & FURNITURE_WORDS:
+            mark = Mark.DOUBTFUL
+    return Mark.FIRM if clear & OTHER_TEXTS else Mark.CLEAR if clear else mark
+
+
 def _visible_text(pieces: list[tuple[str, bool]]) -> str:
     """A block's text. A piece in inline furniture goes, unless a sentence runs into it or on from it."""
     kept = []
@@ -127,16 +165,21 @@ class Page(HTMLParser):
             self.handle_endtag(inner)
         values = {name: value or "" for name, value in attrs}
         is_unseen = tag in UNSEEN or "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
-        mark = self._mark(tag, values)
+        labels = _label_words(tag, values)
+        in_story = self._elements[-1].in_story or any(words & STORY_WORDS for words in labels)
+        mark = _mark(tag, labels, heads_text=in_story or tag in HEADINGS or tag in ("th", "thead", "tr"))
         if tag in BLOCKS:
             self._end_block()
             label = f"{tag}.{values.get('class', '')}"
             path = xxh3_64_intdigest(label.encode(), self._elements[-1].path)
             is_main = tag == "main" or values.get("role") == "main"
-            mark = Mark.CLEAR if self._furniture_depth else mark
-            self._elements.append(Element(tag, label, path, len(self.blocks), mark, is_main, tag == "h1"))
+            mark = max(mark, Mark.CLEAR) if self._furniture_depth else mark
+            element = Element(tag, label, path, len(self.blocks), mark, is_main, tag == "h1")
+            element.may_wrap = not WRAPPER_NAMES.isdisjoint(values.get("class", "").split())
+            element.in_story = in_story or is_main or tag in SECTIONS
+            self._elements.append(element)
         is_code = self._open_count["pre"] or self._open_count["code"]
-        is_inline_furniture = mark == Mark.CLEAR and tag not in BLOCKS and not is_code
+        is_inline_furniture = mark >= Mark.CLEAR and tag not in BLOCKS and not is_code
         self._open.append((tag, tag in BLOCKS, is_unseen, is_inline_furniture))
         self._open_count[tag] += 1
         self._unseen_depth += is_unseen
@@ -164,19 +207,6 @@ class Page(HTMLParser):
             self._pop()
         self._end_block()
 
-    def _mark(self, tag: str, values: dict[str, str]) -> Mark:
-        # An article's own header holds its title.
-        excused = {"header"} if self._open_count["article"] else set()
-        mark = Mark.CLEAR if tag in FURNITURE and tag not in excused else Mark.NONE
-        if values and (tag not in ROOTS or tag == "article"):
-            # The id of a heading or paragraph is an anchor, often made of its own words.
-            attributes = ("class", "role") if tag in PROSE else ("class", "role", "id")
-            for name in " ".join(values.get(attribute, "") for attribute in attributes).split():
-                words = set(map(str.lower, LABEL_WORD.findall(name))) - LAYOUT_WORDS - excused
-                if words & FURNITURE_WORDS:
-                    mark = max(mark, Mark.CLEAR if words <= FURNITURE_WORDS else Mark.DOUBTFUL)
-        return mark
-
     def _end_block(self) -> None:
         if self._pending and (text := _visible_text(self._pending)):
             owner = self._elements[-1]
@@ -205,3 +235,4 @@ class Page(HTMLParser):
         parent.holds_title |= element.holds_title
         is_article = element.is_main or (element.tag == "article" and element.holds_title)
         parent.holds_article |= element.holds_article or is_article
+        parent.may_wrap |= element.tag == "article"

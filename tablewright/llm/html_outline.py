@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from heapq import nlargest
 from itertools import accumulate
@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from tablewright.llm.html_blocks import HEADINGS, PROSE, Element, Mark, Page
+from tablewright.llm.html_blocks import HEADINGS, PROSE, Block, Element, Mark, Page
 
 # The rest of an article is known by two of its longest blocks, which are looked for among so many.
 LONGEST_BLOCKS = 8
+PLAIN_TITLE = 2
 
 
 class Subtree(NamedTuple):
@@ -37,6 +38,13 @@ class Outline(NamedTuple):
     subtrees: list[Subtree]
 
 
+class _Weight(NamedTuple):
+    """``title`` is ``PLAIN_TITLE`` with an ``h1`` that is no link, 1 with any other ``h1`` or an ``h2``, else 0."""
+
+    title: int
+    n_chars: int
+
+
 def _covered(page: Page, elements: Iterable[Element]) -> bytearray:
     flags = bytearray(len(page.blocks))
     for element in elements:
@@ -51,35 +59,64 @@ def _chars_before(page: Page, left_out: Iterable[Element]) -> list[int]:
     return list(accumulate(sizes, initial=0))
 
 
+def _has_story(page: Page, left_out: Iterable[Element]) -> bool:
+    """Whether text with a heading, or the text of an article, lies outside the given elements."""
+    in_article = _covered(page, (element for element in page.elements if element.tag == "article"))
+    kept = [number for number, out in enumerate(_covered(page, left_out)) if not (out or page.blocks[number].is_link)]
+    text = [number for number in kept if page.blocks[number].tag not in HEADINGS]
+    return 0 < len(text) < len(kept) or any(in_article[number] for number in text)
+
+
 def _furniture(page: Page) -> list[Element]:
-    """The clearly marked elements, but for a form or one with the title that wraps most of the page's text."""
-    marked = [element for element in page.elements if element.mark == Mark.CLEAR and not element.holds_article]
-    wrappers = [element for element in marked if element.holds_title or element.tag == "form"]
-    if not wrappers:
-        return marked
-    plain = [element for element in marked if not (element.holds_title or element.tag == "form")]
+    """The clearly marked elements, but for those that wrap the story.
+
+    A wrapper holds the article, or it is a form or holds the title and has most of the page's text. A firmly
+    marked element is one only if no story lies outside it, and an untitled one only if no text does.
+    """
+    plain, wrappers, firm = [], [], []
+    for element in (element for element in page.elements if element.mark >= Mark.CLEAR):
+        is_titled = element.holds_title or element.holds_article
+        if element.mark == Mark.FIRM:
+            (firm if is_titled else plain).append(element)
+        else:
+            (wrappers if is_titled or element.tag == "form" else plain).append(element)
+    (plain if firm and _has_story(page, plain + firm) else wrappers).extend(firm)
     before = _chars_before(page, plain)
-    return plain + [element for element in wrappers if 2 * (before[element.end] - before[element.first]) <= before[-1]]
+    if not before[-1]:
+        plain = [element for element in plain if element.mark == Mark.FIRM or not element.may_wrap]
+    doubted = (element for element in wrappers if not element.holds_article)
+    return plain + [element for element in doubted if 2 * (before[element.end] - before[element.first]) <= before[-1]]
+
+
+def _weight(blocks: list[Block]) -> _Weight:
+    has_title = any(block.tag == "h1" and not block.is_link for block in blocks)
+    has_heading = any(block.tag in ("h1", "h2") for block in blocks)
+    return _Weight(has_title + has_heading, sum(len(block.text) for block in blocks if not block.is_link))
 
 
 def _main_article(page: Page, furniture: list[Element], articles: list[Element]) -> Element | None:
-    """The article with most text of its own, a title counting double, unless the rest of the page outweighs it."""
-    before, weights, inner = _chars_before(page, furniture), [], []
-    for article in articles:
-        n_chars = before[article.end] - before[article.first]
-        while inner and inner[-1].first >= article.first:
-            nested = inner.pop()
-            n_chars -= before[nested.end] - before[nested.first]
-        inner.append(article)
-        weights.append((bool(n_chars and article.holds_title), n_chars))
-    has_title, n_chars = max(weights, default=(False, 0))
-    if not n_chars:
+    """The article with the best title and then the most text of its own, unless the rest of the page outweighs it.
+
+    An article inside one with as good a title is a comment on it.
+    """
+    owners: list[int | None] = [None] * len(page.blocks)
+    for number, article in reversed(list(enumerate(articles))):
+        owners[article.first : article.end] = [number] * (article.end - article.first)
+    own_blocks = defaultdict(list)
+    for block, owner, out in zip(page.blocks, owners, _covered(page, furniture)):
+        if not out:
+            own_blocks[owner].append(block)
+    rest = _weight(own_blocks.pop(None, []))
+    weights = {number: weight for number in sorted(own_blocks) if (weight := _weight(own_blocks[number])).n_chars}
+    if not weights:
         return None
-    is_out = _covered(page, furniture + articles)
-    rest = [block for block, out in zip(page.blocks, is_out) if not (out or block.is_link)]
-    rest_has_title, rest_chars = any(block.tag == "h1" for block in rest), sum(len(block.text) for block in rest)
-    is_main = (has_title and not rest_has_title) or n_chars * (1 + has_title) >= rest_chars
-    return articles[weights.index(max(weights))] if is_main else None
+    best = max(weights, key=weights.get)
+    for number, weight in weights.items():
+        if number > best and articles[number].first <= articles[best].first and weight.title >= weights[best].title > 0:
+            best = number
+    main, n_chars = articles[best], weights[best].n_chars
+    is_main = (main.holds_title and rest.title < PLAIN_TITLE) or n_chars * (1 + main.holds_title) >= rest.n_chars
+    return main if is_main else None
 
 
 def _main_blocks(page: Page) -> tuple[list[bool], Element | None]:

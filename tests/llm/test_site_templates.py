@@ -55,6 +55,43 @@ def test_markup_alone(page, blocks):
     assert [block for block in outline(page).blocks if block] == blocks
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<header>Site</header><main><header><h1>Title</h1></header>{story}</main>",
+        "<main><div class=page-header><h1>Title</h1></div>{story}</main>",
+        "<header><h1>Site</h1></header><div class=post><header><h1>Title</h1></header>{story}</div>",
+        "<body class=single-post><header>Site</header><header class=entry-header><h1>Title</h1></header>{story}",
+        "<section class=header>Site</section><section><header><h2>Title</h2></header>{story}</section>",
+        "<h2 class=section-header>Title</h2>{story}",
+        "<table><tr class=header><th>Title</table>{story}",
+        "<div class='wrapper sidebar-left'><h2>Title</h2>{story}<div class=sidebar>Most read</div></div>",
+        "<div class=sidebar-right><article><h2>Title</h2>{story}</article></div>",
+        "<div class='post comments'><h1>Title</h1>{story}</div>",
+        "<nav><a>Home</a><article><h1>Title</h1>{story}</article>",
+        "<article><h2>Title</h2>{story}</article><article><h1><a>Next</a></h1><p>teaser</article>",
+        "<article><h2>Title</h2>{story}</article><aside><article><h1>Next</h1>{longer}</article></aside>",
+        "<div><h1>Title</h1>{story}</div><aside><p>Most read<article><h1>Next</h1>{longer}</article></aside>",
+        "<div><h1>Title</h1>{story}</div><div id=comments><h1>Comments</h1>{longer}</div>",
+        "<article><h1>Title</h1>{story}<div class=comments><article><h1>Kim</h1>{longer}</article></div></article>",
+        "<article><h1>Title</h1>{story}<article><h1>Kim</h1>{longer}</article></article>",
+        "<article><h1><a>Title</a></h1>{story}<article>{longer}</article></article>",
+        "<article><h1>Title</h1>{story}<div class=reader-comments>{longer}</div><ol class=commentlist><li>Yes",
+    ],
+)
+def test_a_story_keeps_its_headings_and_is_not_mistaken_for_what_lies_around_it(page):
+    story = "The harbour opened at dawn."
+    blocks = outline(page.format(story=f"<p>{story}</p>", longer=f"<p>{prose(1, 40)}</p>")).blocks
+    assert [block for block in blocks if block] == ["Title", story]
+
+
+@pytest.mark.parametrize(
+    "page", ["<div class=sidebar><h2>Most read</h2><p>teaser</div>", "<div id=comments><article><p>reply</div>"]
+)
+def test_a_page_of_nothing_but_furniture_has_no_text(page):
+    assert not any(outline(page).blocks)
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS.split())).map("".join))
 def test_any_tag_soup_has_an_outline(page):
     blocks, _, subtrees = outline(page)
