@@ -5,6 +5,9 @@ any other. When the centres drift, the distance to its own grows by that centre'
 distance to another shrinks by that one's at most. A row whose margin exceeds both together stays. The
 rows are stored in order of margin, so a pass reads just the thin band along the borders, and corrects
 the stored sums by the rows that crossed.
+
+A row also keeps its rival, the second nearest centre, and an outer margin to all the others (Drake and
+Hamerly, 2012). Unless it lies where three clusters meet, only its rival's drift then counts against it.
 """
 
 from __future__ import annotations
@@ -22,9 +25,17 @@ from tablewright.scratch import stage
 
 # Distances are spelled out and compiled up to so many terms and from so many rows. Otherwise a lambda costs less.
 MAX_PLAIN_TERMS, MIN_PLAIN_ROWS = 400, 100_000
-FIRST_BAND_SHARE = 0.05
+FIRST_BAND_SHARE = 0.02
 ROUNDING_ALLOWANCE = 1e-9
 
+# A row that is equally near to two centres has no single rival, and so no outer margin to spare it.
+_BOUNDS = (
+    "sqrt(_rising[0]) AS upper",
+    "int(array_position(_gaps, get(_rising, 1)) - 1) AS rival",
+    "sqrt(get(_rising, 1)) - sqrt(_rising[0]) AS margin",
+    "IF(get(_rising, 1) = _rising[0], 0D, sqrt(get(_rising, 2)) - sqrt(_rising[0])) AS outer_margin",
+)
+
 
 def coordinate(name: str) -> Column:
     """A feature as a double that is never null, which spares every term of a distance its test for that."""
@@ -73,10 +84,8 @@ class BoundedRows:
     """All points, measured against some anchors. ``stored`` is that assignment."""
 
     def __init__(self, points: DataFrame, axes: Sequence[str], anchors: np.ndarray) -> None:
-        second = "array_min(concat(slice(_gaps, 1, home), slice(_gaps, home + 2, size(_gaps))))"
-        bounds = "sqrt(array_min(_gaps)) AS upper", f"sqrt({second}) - sqrt(array_min(_gaps)) AS margin"
-        rows = with_nearest(points, axes, anchors, "home")
-        self._axes, self._rows = axes, stage(rows.selectExpr(*axes, "home", *bounds).sortWithinPartitions("margin"))
+        rows = with_nearest(points, axes, anchors, "home").withColumn("_rising", F.sort_array("_gaps"))
+        self._axes, self._rows = axes, stage(rows.selectExpr(*axes, "home", *_BOUNDS).sortWithinPartitions("margin"))
         found = as_matrix(self._rows.groupBy("home").agg(F.count("*"), F.max("upper"), *map(F.sum, axes)))
         totals = np.zeros((len(anchors), found.shape[1]))
         totals[found[:, 0].astype(int)] = found
@@ -86,10 +95,7 @@ class BoundedRows:
     def assign(self, anchors: np.ndarray, earlier: Assignment | None = None) -> Assignment:
         """The exact assignment of all rows to new anchors, and how many moved since an ``earlier`` one."""
         earlier = earlier or self.stored
-        limits = np.maximum(self._unsafe_margins(anchors), self._unsafe_margins(earlier.anchors))
-        margin = F.col("margin")
-        band = self._rows.where(margin <= float(limits.max()))
-        band = band.where(margin <= F.get(literal_array(limits.tolist(), "double"), "home"))
+        band = self._band(*np.maximum(self._drifts_and_limits(anchors), self._drifts_and_limits(earlier.anchors)))
         if earlier is self.stored:
             band = band.withColumn("earlier", F.col("home"))
         else:
@@ -105,8 +111,15 @@ class BoundedRows:
                 sums[[home, cluster]] += [-moved_sums, moved_sums]
         return Assignment(anchors, flows, sums, self._band_rows, int(found[:, 3].sum()))
 
-    def _unsafe_margins(self, anchors: np.ndarray) -> np.ndarray:
-        """For each cluster, the margin up to which its rows may have another nearest anchor.
+    def _band(self, drifts: np.ndarray, limits: np.ndarray) -> DataFrame:
+        """The rows that may have moved. The first condition reaches the scan, which skips the wider margins."""
+        drift, limit = literal_array(drifts.tolist(), "double"), F.get(literal_array(limits.tolist(), "double"), "home")
+        may_join_rival = F.col("margin") <= F.least(F.get(drift, "home") + F.get(drift, "rival"), limit)
+        near_borders = self._rows.where(F.col("margin") <= float(limits.max()))
+        return near_borders.where(may_join_rival | (F.col("outer_margin") <= limit))
+
+    def _drifts_and_limits(self, anchors: np.ndarray) -> np.ndarray:
+        """For each cluster, its anchor's drift, and the margin up to which its rows may have another nearest anchor.
 
         An anchor over twice the cluster's radius away takes none of its rows, however far it drifted.
         """
@@ -114,4 +127,4 @@ class BoundedRows:
         reach = (self._radii + drifts) * (1 + ROUNDING_ALLOWANCE)
         is_rival = np.array([np.linalg.norm(anchors - anchor, axis=1) for anchor in anchors]) <= 2 * reach[:, None]
         np.fill_diagonal(is_rival, False)
-        return drifts + (is_rival * drifts).max(axis=1) + ROUNDING_ALLOWANCE * reach
+        return np.array([drifts, drifts + (is_rival * drifts).max(axis=1)]) + ROUNDING_ALLOWANCE * reach

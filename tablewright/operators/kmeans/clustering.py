@@ -19,7 +19,7 @@ from tablewright.operators.kmeans.seeding import starting_centres
 # Centres creep, so they are moved past their means. Any factor below 2 still lowers the cost.
 OVERSHOOT = 1.8
 # Once a pass has to measure this share of the rows, all are measured and stored afresh.
-STALE_SHARE = 0.5
+STALE_SHARE = 0.25
 # A distance must pass its limit by this much, so that rounding cannot make an outlier.
 OUTLIER_MARGIN = 1e-9
 

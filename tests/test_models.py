@@ -171,6 +171,22 @@ def test_bounds_give_the_exact_assignment_and_spare_most_rows(spark, n_axes):
         earlier, before = found, nearest
 
 
+def test_rows_equally_near_to_several_centres_go_to_the_first(spark):
+    points, random = np.indices((21, 21), float).reshape(2, -1).T, np.random.default_rng(1)
+    corners = np.array([[5, 5], [5, 15], [15, 5], [15, 15]], float)
+    rows = BoundedRows(labelled_table(spark, points, [""] * len(points)), ["x0", "x1"], corners)
+    for anchors in (corners, corners + [[0, 0], [0, 0], [0, 0], [-1, -1]], corners + random.integers(-2, 3, (4, 2))):
+        nearest = brute_force.squared_distances(points, anchors).argmin(axis=1)
+        assert rows.assign(anchors).sums.tolist() == [points[nearest == no].sum(axis=0).tolist() for no in range(4)]
+
+
+def test_a_drifting_centre_leaves_the_far_border_of_its_neighbour_unmeasured(spark):
+    points = np.arange(3000.0)[:, None] + 0.5
+    rows = BoundedRows(labelled_table(spark, points, [""] * 3000), ["x0"], np.array([[500.0], [1500.0], [2500.0]]))
+    found = rows.assign(np.array([[500.0], [1500.0], [2400.0]]))
+    assert (found.sizes.tolist(), found.n_measured) == ([1000, 950, 1050], 100)
+
+
 def test_outliers_are_the_rows_far_from_their_converged_cluster(spark, data_dir, warehouse):
     job = outliers.run_footfall_outlier_cleaning(spark, table_path(data_dir, FOOTFALL), warehouse)
     rows, result = complete_rows(data_dir, "footfall", FOOTFALL_COUNTS), by_row_id(job.table)
