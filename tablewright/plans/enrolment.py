@@ -12,6 +12,7 @@ from tablewright.operators.discretize.labels import LABELS, label_intervals
 from tablewright.operators.discretize.natural import natural_edges
 from tablewright.plans.job import JobResult, tagged_union
 from tablewright.schema import ROW_ID
+from tablewright.scratch import materialize
 from tablewright.session import run_together
 from tablewright.sources.datasets import UNIVERSITIES
 from tablewright.sources.readers import Source, read_source, read_table, table_path
@@ -89,9 +90,9 @@ def run_enrolment_discretization(
     schools, bad_lines = _load(spark, path, warehouse)
     by_entropy, by_merging, by_rule = run_together(
         spark,
-        lambda: entropy.entropy_cuts(_reported(schools), "enrolled", threshold=threshold),
+        lambda: materialize(entropy.entropy_cuts(_reported(schools), "enrolled", threshold=threshold)),
         lambda: _merged_cuts(schools, warehouse, size, significance),
-        lambda: _natural_edges(schools),
+        lambda: materialize(_natural_edges(schools)),
     )
     cuts = {
         "entropy": by_entropy,
